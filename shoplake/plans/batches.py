@@ -1,0 +1,32 @@
+"""Batches of raw rows, cut by when the lake got them."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import datetime
+from itertools import pairwise
+
+from shoplake.functions.times import instant, micros
+from shoplake.sources.raw import RawTables
+
+
+@dataclass(frozen=True)
+class Batch:
+    """The rows stored from ``since`` until before ``until``; None leaves that end open."""
+
+    since: datetime | None = None
+    until: datetime | None = None
+
+    @property
+    def name(self) -> str:
+        """Identifies the batch in folder and marker names."""
+        return "-to-".join("open" if end is None else str(micros(end)) for end in (self.since, self.until))
+
+    def of(self, raw: RawTables) -> RawTables:
+        ends = ((">=", self.since), ("<", self.until))
+        conditions = [f"stored_at {compare} {instant(end)}" for compare, end in ends if end is not None]
+        return raw.where(" AND ".join(conditions) or "true")
+
+
+def cut_at(borders: Sequence[datetime]) -> list[Batch]:
+    """Batches that together hold every row once."""
+    return [Batch(since, until) for since, until in pairwise([None, *sorted(borders), None])]

@@ -1,0 +1,47 @@
+"""The warehouse: a folder with one Parquet table per model."""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shoplake.functions.columns import named, total
+from shoplake.models.marts import MARTS, Mart
+from shoplake.models.reports import REPORTS, Report
+from shoplake.sources.files import Location
+from shoplake.sources.scratch import work_folder
+from shoplake.sources.table import StoredTable
+
+
+class Warehouse:
+    """Names the tables under one path. Jobs write only to a table's own subfolder."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.location = Location(spark, path)
+
+    @classmethod
+    def fresh(cls, spark: SparkSession) -> "Warehouse":
+        """An empty warehouse in a new work folder."""
+        return cls(spark, work_folder(spark, "warehouse"))
+
+    def table(self, name: str, schema: str, partition_by: Sequence[str] = ()) -> StoredTable:
+        return StoredTable(self.spark, (self.location / name).path, schema, partition_by)
+
+    def __getitem__(self, model: Mart | Report) -> StoredTable:
+        return self.table(model.name, model.schema, model.partition_by)
+
+    def create_views(self) -> None:
+        """Expose the stored marts and reports to SQL under their names."""
+        for model in (*MARTS, *REPORTS):
+            self[model].read().createOrReplaceTempView(model.name)
+
+    def control_totals(self) -> DataFrame:
+        """Each stored mart and report with its row count and the sum of one telling column."""
+        totals = [
+            self[model]
+            .read()
+            .select(*named(table_name=f"'{model.name}'", row_count="count(*)", control_sum=total(model.control_column)))
+            for model in (*MARTS, *REPORTS)
+        ]
+        return reduce(DataFrame.unionByName, totals)

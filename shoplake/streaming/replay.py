@@ -1,0 +1,53 @@
+"""Feeding stored history to a streaming job in the order it arrived, to backfill the job's tables."""
+
+import math
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from shoplake.functions.times import instant
+from shoplake.session import concurrently
+from shoplake.sources.snapshot import table_path
+
+MIN_SLICES = 2
+ROWS_PER_CORE_AND_SLICE = 2_000_000
+
+
+def _borders(tables: Sequence[DataFrame], arrival: str, slices: int | None) -> list[int]:
+    """Equally spaced times, in microseconds, from the first arrival to just after the last."""
+    arrivals = reduce(DataFrame.union, (table.selectExpr(f"unix_micros({arrival}) AS at") for table in tables))
+    first, last, rows = arrivals.selectExpr("coalesce(min(at), 0)", "coalesce(max(at), 0)", "count(*)").first()
+    cores = arrivals.sparkSession.sparkContext.defaultParallelism
+    slices = slices or max(MIN_SLICES, math.ceil(rows / (cores * ROWS_PER_CORE_AND_SLICE)))
+    return [first + (last + 1 - first) * number // slices for number in range(slices + 1)]
+
+
+def replay(
+    tables: Mapping[str, DataFrame],
+    arrival: str,
+    feed: str,
+    start_job: Callable[[], Sequence[StreamingQuery]],
+    slices: int | None = None,
+) -> None:
+    """Add the ``tables`` to the snapshot folder ``feed`` one slice of ``arrival`` time after another.
+
+    After each slice the job is started from its checkpoint, catches up and stops. Without a given
+    number of ``slices``, it grows with the history, which keeps each batch and its state bounded.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    for since, until in pairwise(_borders(list(tables.values()), arrival, slices)):
+        arrived = f"{arrival} >= {instant(since)} AND {arrival} < {instant(until)}"
+        concurrently(
+            spark,
+            [partial(rows.where(arrived).write.parquet, table_path(feed, name), "append") for name, rows in tables.items()],
+        )
+        streams = start_job()
+        try:
+            for stream in streams:
+                stream.awaitTermination()
+        finally:
+            for stream in streams:
+                stream.stop()
