@@ -170,7 +170,7 @@ class StoredTable:
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
     def _scan(self, folder: Location) -> DataFrame:
-        if not folder.exists():
+        if not folder.exists() or (self.partition_by and not self.partition_values()):
             return self._empty()
         reader = self.spark.read.schema(self.schema).option("basePath", self.location.path)
         with across_folders(self.spark):
