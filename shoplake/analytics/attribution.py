@@ -1,10 +1,15 @@
 """Crediting purchases to advertising. No model pairs up a user's clicks with their purchases."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from datetime import timedelta
 
-from shoplake.functions.columns import named, total
-from shoplake.functions.times import WEEK, micros_between, period_number, shifted
-from shoplake.models.staging import staged
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from shoplake.functions.columns import as_rows
+from shoplake.functions.measures import share_of, total
+from shoplake.functions.times import MICROSECOND, WEEK, period_number, shifted
+from shoplake.models.staging import CAMPAIGN, staged
 from shoplake.operators.chains import removal_effects
 from shoplake.operators.joins import lookup
 from shoplake.operators.timeline import running, successions
@@ -12,133 +17,158 @@ from shoplake.schema import AD_CLICK, PURCHASE
 from shoplake.sources.raw import RawTables
 from shoplake.sources.scratch import materialize
 
-_CAMPAIGN = ("ad_source", "campaign_id")
+# Running totals are kept as decimals, so that the difference of two of them is exact.
+_EXACT = "decimal(33, 15)"
 
 
 def _of_known_users(raw: RawTables, event_type: str) -> DataFrame:
-    return staged(raw, event_type).where("user_id IS NOT NULL")
+    return staged(raw, event_type).where(F.col("user_id").isNotNull())
+
+
+def _clicks_per_campaign(raw: RawTables) -> DataFrame:
+    return staged(raw, AD_CLICK).groupBy(*CAMPAIGN).agg(F.count_distinct("event_id").alias("total_clicks"))
 
 
 def ad_and_other_traffic(sessions: DataFrame) -> DataFrame:
     """Conversion, bounces and revenue per day, for user-days with and without an ad click."""
-    return sessions.groupBy("session_date", "is_ad_traffic").agg(
-        *named(
-            user_days="count(*)",
-            buyer_rate="avg(int(is_buyer))",
-            bounce_rate="avg(int(is_bounce))",
-            revenue=total("total_session_revenue"),
-            revenue_per_user_day=f"{total('total_session_revenue')} / count(*)",
+    return (
+        sessions.groupBy("session_date", "is_ad_traffic")
+        .agg(
+            F.count("*").alias("user_days"),
+            share_of("is_buyer").alias("buyer_rate"),
+            share_of("is_bounce").alias("bounce_rate"),
+            total("total_session_revenue").alias("revenue"),
         )
+        .withColumn("revenue_per_user_day", F.col("revenue") / F.col("user_days"))
     )
 
 
-def last_click(raw: RawTables, lookback: int = WEEK) -> DataFrame:
-    """Every purchase with its buyer's latest ad click in the ``lookback`` microseconds up to it.
+def last_click(raw: RawTables, lookback: timedelta = WEEK) -> DataFrame:
+    """Every purchase with its buyer's latest ad click in the ``lookback`` up to it.
 
     This is an as-of join: clicks and purchases share one timeline, along which the latest click is
     carried forward. Clicks at the same instant go to the smallest source and campaign.
     """
     moment = ["user_id", "occurred_at"]
-    clicks = _of_known_users(raw, AD_CLICK).selectExpr(
-        *moment, "struct(occurred_at AS clicked_at, ad_source, campaign_id) AS click"
-    )
-    moments = (
-        clicks.unionByName(_of_known_users(raw, PURCHASE).select(*moment), allowMissingColumns=True)
+    click = F.struct(F.col("occurred_at").alias("clicked_at"), *CAMPAIGN)
+    moments = materialize(
+        _of_known_users(raw, AD_CLICK)
+        .select(*moment, click.alias("click"))
+        .unionByName(_of_known_users(raw, PURCHASE).select(*moment), allowMissingColumns=True)
         .groupBy(*moment)
-        .agg(*named(click="min(click)", has_purchase="bool_or(click IS NULL)"))
+        .agg(F.min("click").alias("click"), F.bool_or(F.isnull("click")).alias("has_purchase")),
+        "click-timeline",
     )
     credited = (
-        running(moments, "user_id", "occurred_at", "max", {"latest": "click"}, wanted="has_purchase")
-        .where(f"{micros_between('latest.clicked_at', 'occurred_at')} <= {lookback}")
+        running(moments, "user_id", "occurred_at", F.max, {"latest": F.col("click")})
+        .where(F.col("has_purchase") & (F.col("occurred_at") <= shifted("latest.clicked_at", lookback)))
         .select(*moment, "latest.*")
     )
-    return lookup(staged(raw, PURCHASE), credited, moment, "left").selectExpr(
-        "event_id AS transaction_id", "user_id", "occurred_at AS transaction_time", "price AS revenue", "clicked_at", *_CAMPAIGN
+    return lookup(staged(raw, PURCHASE), credited, moment, "left").select(
+        F.col("event_id").alias("transaction_id"),
+        "user_id",
+        F.col("occurred_at").alias("transaction_time"),
+        F.col("price").alias("revenue"),
+        "clicked_at",
+        *CAMPAIGN,
     )
 
 
-def _campaign_spans(raw: RawTables, lookback: int) -> DataFrame:
-    """When each campaign starts (``change`` 1) and stops (-1) counting for a user's purchases.
-
-    Clicks within one period of ``lookback`` cover an unbroken span, so the first and last describe it.
-    A span is cut off where the campaign's next begins.
-    """
-    next_start = "lead(first_click) OVER (PARTITION BY user_id, ad_source, campaign_id ORDER BY first_click)"
+def campaign_returns(raw: RawTables, lookback: timedelta = WEEK) -> DataFrame:
+    """What a click on each campaign is worth: the orders and revenue that it wins by :func:`last_click`."""
+    won = last_click(raw, lookback).groupBy(*CAMPAIGN).agg(F.count("*").alias("orders"), total("revenue").alias("won"))
     return (
-        _of_known_users(raw, AD_CLICK)
-        .groupBy("user_id", *_CAMPAIGN, *named(period=period_number("occurred_at", lookback)))
-        .agg(*named(first_click="min(occurred_at)", last_click="max(occurred_at)"))
-        .selectExpr("*", f"least({shifted('last_click', lookback + 1)}, {next_start}) AS over_at")
-        .selectExpr("user_id", *_CAMPAIGN, "stack(2, first_click, 1, over_at, -1) AS (occurred_at, change)")
+        _clicks_per_campaign(raw)
+        .join(won, list(CAMPAIGN), "left")
+        .select(*CAMPAIGN, "total_clicks", F.zeroifnull("orders").alias("orders"), F.zeroifnull("won").alias("revenue"))
+        .withColumn("revenue_per_click", F.try_divide("revenue", "total_clicks"))
     )
 
 
-def linear(raw: RawTables, lookback: int = WEEK) -> DataFrame:
+def linear(raw: RawTables, lookback: timedelta = WEEK) -> DataFrame:
     """Each campaign's credit when a purchase is shared equally among the campaigns clicked before it.
 
     One sweep along each user's timeline counts the campaigns in force at every purchase. A second adds
     up what one share has been worth so far; a campaign earns that total at the end of its span less
-    the total at its start. The totals are decimals, so that the difference is exact.
+    the total at its start.
     """
+    change, campaigns = F.col("change"), F.col("campaigns")
     purchases = (
-        _of_known_users(raw, PURCHASE).groupBy("user_id", "occurred_at").agg(*named(orders="count(*)", revenue=total("price")))
+        _of_known_users(raw, PURCHASE)
+        .groupBy("user_id", "occurred_at")
+        .agg(F.count("*").alias("orders"), total("price").alias("revenue"))
     )
     timeline = _campaign_spans(raw, lookback).unionByName(purchases, allowMissingColumns=True)
-    sweep = {"key": "user_id", "time": "occurred_at", "function": "sum", "ties": ["change NULLS LAST"]}
-    shares = materialize(
-        running(materialize(timeline, "campaign-spans"), measures={"campaigns": "change"}, **sweep)
-        .where("change IS NOT NULL OR campaigns > 0")
-        .selectExpr(
-            "*",
-            "CAST(try_divide(orders, campaigns) AS decimal(30, 15)) AS order_share",
-            "try_cast(try_divide(revenue, campaigns) AS decimal(30, 15)) AS revenue_share",
-        ),
-        "purchase-shares",
-    )
-    totals = {
-        "touched_orders": "orders",
-        "credited_orders": "order_share",
-        "credited_revenue": "revenue_share",
-        "not_numbers": "int(revenue IS NOT NULL AND revenue_share IS NULL)",
+    counted = _swept(timeline, {"campaigns": change}).where(change.isNotNull() | (campaigns > 0))
+
+    revenue_share = F.try_divide("revenue", campaigns).try_cast(_EXACT)
+    worth = {
+        "touched_orders": F.col("orders"),
+        "credited_orders": F.try_divide("orders", campaigns).cast(_EXACT),
+        "credited_revenue": revenue_share,
+        "not_numbers": (F.col("revenue").isNotNull() & revenue_share.isNull()).cast("int"),
     }
     credit = (
-        running(shares, measures=totals, wanted="change IS NOT NULL", **sweep)
-        .groupBy(*_CAMPAIGN)
-        .agg(*named(**{name: f"sum(IF(change < 0, {name}, -{name}))" for name in totals}))
+        _swept(counted, worth)
+        .where(change.isNotNull())
+        .groupBy(*CAMPAIGN)
+        .agg(*(F.sum(F.when(change < 0, F.col(name)).otherwise(-F.col(name))).alias(name) for name in worth))
     )
-    clicks = staged(raw, AD_CLICK).groupBy(*_CAMPAIGN).agg(*named(total_clicks="count(DISTINCT event_id)"))
-    return clicks.join(credit, list(_CAMPAIGN), "left").selectExpr(
-        *clicks.columns,
-        "coalesce(touched_orders, 0) AS touched_orders",
-        "coalesce(double(credited_orders), 0) AS credited_orders",
-        "IF(not_numbers > 0, double('NaN'), coalesce(double(credited_revenue), 0)) AS credited_revenue",
+    revenue = F.when(F.col("not_numbers") > 0, float("nan")).otherwise(F.col("credited_revenue").cast("double"))
+    return (
+        _clicks_per_campaign(raw)
+        .join(credit, list(CAMPAIGN), "left")
+        .select(
+            *CAMPAIGN,
+            "total_clicks",
+            F.zeroifnull("touched_orders").alias("touched_orders"),
+            F.zeroifnull(F.col("credited_orders").cast("double")).alias("credited_orders"),
+            F.zeroifnull(revenue).alias("credited_revenue"),
+        )
     )
 
 
+def _campaign_spans(raw: RawTables, lookback: timedelta) -> DataFrame:
+    """When each campaign starts (``change`` 1) and stops (-1) counting for a user's purchases.
+
+    Clicks within one period of ``lookback`` cover an unbroken span, so the first and last describe it.
+    A span is cut off where the campaign's next begins.
+    """
+    next_start = F.lead("first_click").over(Window.partitionBy("user_id", *CAMPAIGN).orderBy("first_click"))
+    ends = as_rows({"occurred_at": "first_click", "change": F.lit(1)}, {"occurred_at": "over_at", "change": F.lit(-1)})
+    return (
+        _of_known_users(raw, AD_CLICK)
+        .groupBy("user_id", *CAMPAIGN, period_number("occurred_at", lookback).alias("period"))
+        .agg(F.min("occurred_at").alias("first_click"), F.max("occurred_at").alias("last_click"))
+        .withColumn("over_at", F.least(shifted("last_click", lookback + MICROSECOND), next_start))
+        .select("user_id", *CAMPAIGN, ends)
+    )
+
+
+def _swept(timeline: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
+    """Running sums along each user's timeline. At one instant, spans begin and end before purchases count."""
+    stored = materialize(timeline, "campaign-timeline")
+    return running(stored, "user_id", "occurred_at", F.sum, measures, ties=[F.asc_nulls_last("change")])
+
+
 def markov(raw: RawTables) -> DataFrame:
     """Value each ad source by how far the chance of a first purchase falls without it.
 
     Users' paths through sources, up to their first purchase, are reduced to counted steps between
     sources; these define a Markov chain that ends in a purchase or a loss.
     """
-    first_purchases = _of_known_users(raw, PURCHASE).groupBy("user_id").agg(*named(bought_at="min(occurred_at)"))
+    first_purchases = _of_known_users(raw, PURCHASE).groupBy("user_id").agg(F.min("occurred_at").alias("bought_at"))
     clicks = (
         lookup(_of_known_users(raw, AD_CLICK), first_purchases, ["user_id"], "left")
-        .where("bought_at IS NULL OR occurred_at <= bought_at")
-        .selectExpr("user_id", "bought_at IS NOT NULL AS bought", "occurred_at", "ad_source")
-    )
-    steps = materialize(
-        successions(clicks, ["user_id", "bought"], "occurred_at", "ad_source").selectExpr(
-            "user_id", "origin", "target", "target IS NULL AND bought AS success"
-        ),
-        "click-paths",
+        .withColumn("bought", F.col("bought_at").isNotNull())
+        .where(~F.col("bought") | (F.col("occurred_at") <= F.col("bought_at")))
     )
-    paths = steps.groupBy(*named(state="target")).agg(*named(path_count="count(DISTINCT user_id)"))
-    effects = removal_effects(steps.groupBy("origin", "target", "success").agg(*named(steps="count(*)")))
-    return paths.join(effects, "state").selectExpr(
-        "state AS ad_source",
-        "path_count",
-        "base_probability",
-        "probability_without",
-        "1 - try_divide(probability_without, base_probability) AS removal_effect",
+    steps = materialize(successions(clicks, ["user_id", "bought"], "occurred_at", "ad_source"), "click-paths")
+    success = F.col("bought") & F.col("target").isNull()
+    chain = steps.groupBy("origin", "target", success.alias("success")).agg(F.count("*").alias("steps"))
+    return (
+        steps.groupBy(F.col("target").alias("ad_source"))
+        .agg(F.count_distinct("user_id").alias("path_count"))
+        .join(removal_effects(chain).withColumnRenamed("state", "ad_source"), "ad_source")
+        .withColumn("removal_effect", 1 - F.try_divide("probability_without", "base_probability"))
     )

@@ -2,10 +2,11 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions.columns import PURCHASE_REVENUE, comparable, named, total
+from shoplake.functions.columns import added_up, aliased
+from shoplake.functions.measures import comparable, first_time_of, purchase_revenue, total, total_if
 from shoplake.functions.times import seconds_between, utc_date, utc_week
 from shoplake.models.reports import customer_segment
 from shoplake.models.staging import staged
@@ -17,10 +18,11 @@ from shoplake.sources.raw import RawTables
 from shoplake.sources.scratch import materialize
 
 _ACTIVE_WITHIN_DAYS = {"daily_users": 1, "weekly_users": 7, "monthly_users": 28}
+_QUINTILE_BORDERS = {f"border_{fifth}": Fraction(fifth, 5) for fifth in range(1, 5)}
 
 
-def _known_events(raw: RawTables) -> DataFrame:
-    return raw.events().where("user_id IS NOT NULL")
+def _events_of_known_users(raw: RawTables) -> DataFrame:
+    return raw.events().where(F.col("user_id").isNotNull())
 
 
 def buyers(raw: RawTables) -> DataFrame:
@@ -29,15 +31,13 @@ def buyers(raw: RawTables) -> DataFrame:
         staged(raw, PURCHASE)
         .groupBy("user_id")
         .agg(
-            *named(
-                first_seen_date="min(date_key)",
-                last_seen_date="max(date_key)",
-                total_visit_days="count(DISTINCT date_key)",
-                lifetime_orders="count(*)",
-                lifetime_revenue=total("price"),
-            )
+            F.min("date_key").alias("first_seen_date"),
+            F.max("date_key").alias("last_seen_date"),
+            F.count_distinct("date_key").alias("total_visit_days"),
+            F.count("*").alias("lifetime_orders"),
+            total("price").alias("lifetime_revenue"),
         )
-        .selectExpr("*", f"{customer_segment('lifetime_revenue')} AS customer_segment")
+        .withColumn("customer_segment", customer_segment("lifetime_revenue"))
     )
 
 
@@ -47,40 +47,36 @@ def wait_for_first_purchase(raw: RawTables) -> DataFrame:
     Users are grouped by their first week and by whether an ad click was their first event.
     """
     cohort = ["cohort_week", "via_ad"]
+    started_at = F.min("timestamp")
     users = materialize(
-        _known_events(raw)
+        _events_of_known_users(raw)
         .groupBy("user_id")
         .agg(
-            *named(
-                started_at="min(timestamp)",
-                clicked_at=f"min(timestamp) FILTER (WHERE event_type = '{AD_CLICK}')",
-                bought_at=f"min(timestamp) FILTER (WHERE event_type = '{PURCHASE}')",
-            )
+            utc_week(started_at).alias("cohort_week"),
+            first_time_of(AD_CLICK).eqNullSafe(started_at).alias("via_ad"),
+            seconds_between(started_at, first_time_of(PURCHASE)).alias("wait"),
         )
-        .selectExpr(
-            f"{utc_week('started_at')} AS cohort_week",
-            "clicked_at <=> started_at AS via_ad",
-            f"{seconds_between('started_at', 'bought_at')} AS wait",
-        ),
+        .drop("user_id"),
         "first-purchases",
     )
+    sizes = users.groupBy(*cohort).agg(F.count("*").alias("user_count"), F.count("wait").alias("buyers"))
     waits = exact_quantiles(users, cohort, "wait", {"median_seconds": Fraction(1, 2), "p90_seconds": Fraction(9, 10)})
-    return users.groupBy(*cohort).agg(*named(user_count="count(*)", buyers="count(wait)")).join(waits, cohort, "left")
+    return sizes.join(waits, cohort, "left")
 
 
 def weekly_retention(raw: RawTables) -> DataFrame:
     """For users who started in the same week: how many are active in each later week, and what they spend."""
+    cohort_size = F.max("active_users").over(Window.partitionBy("cohort_week"))
     return (
-        _known_events(raw)
-        .groupBy("user_id", *named(week=utc_week("timestamp")))
-        .agg(*named(revenue=PURCHASE_REVENUE))
-        .selectExpr("*", "min(week) OVER (PARTITION BY user_id) AS cohort_week")
-        .groupBy("cohort_week", *named(weeks_since="int(datediff(week, cohort_week) div 7)"))
-        .agg(*named(active_users="count(*)", revenue="sum(revenue)"))
-        .selectExpr("*", "max(active_users) OVER (PARTITION BY cohort_week) AS cohort_size")
-        .selectExpr(
-            "cohort_week", "weeks_since", "cohort_size", "active_users", "active_users / cohort_size AS retention", "revenue"
-        )
+        _events_of_known_users(raw)
+        .groupBy("user_id", utc_week("timestamp").alias("week"))
+        .agg(purchase_revenue().alias("revenue"))
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+        .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since"))
+        .agg(F.count("*").alias("active_users"), F.sum("revenue").alias("revenue"))
+        .withColumn("cohort_size", cohort_size)
+        .withColumn("retention", F.col("active_users") / F.col("cohort_size"))
+        .select("cohort_week", "weeks_since", "cohort_size", "active_users", "retention", "revenue")
     )
 
 
@@ -91,27 +87,27 @@ def active_users(raw: RawTables) -> DataFrame:
     So it is enough to count user-days by date and length of absence, and only that small table, not
     every user-day, is spread over the following days.
     """
-    longest = max(_ACTIVE_WITHIN_DAYS.values())
-    by_date = "OVER (PARTITION BY user_id ORDER BY date)"
+    longest = F.lit(max(_ACTIVE_WITHIN_DAYS.values()))
+    by_date, age = Window.partitionBy("user_id").orderBy("date"), F.col("age")
     return (
-        _known_events(raw)
-        .selectExpr("user_id", f"{utc_date('timestamp')} AS date")
+        _events_of_known_users(raw)
+        .select("user_id", utc_date("timestamp").alias("date"))
         .distinct()
-        .selectExpr(
+        .select(
             "date",
-            f"least(datediff(lead(date) {by_date}, date), {longest}) AS days_to_next",
-            f"lag(date) {by_date} IS NULL AS is_new",
+            F.least(F.datediff(F.lead("date").over(by_date), "date"), longest).alias("days_to_next"),
+            F.lag("date").over(by_date).isNull().alias("is_new"),
         )
         .groupBy("date", "days_to_next")
-        .agg(*named(users="count(*)", new_users="count_if(is_new)"))
-        .selectExpr("*", "explode(sequence(0, days_to_next - 1)) AS age")
-        .groupBy(*named(activity_date="date_add(date, age)"))
+        .agg(F.count("*").alias("users"), F.count_if("is_new").alias("new_users"))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("days_to_next") - 1)))
+        .groupBy(F.date_add("date", age).alias("activity_date"))
         .agg(
-            *named(**{name: f"sum(IF(age < {days}, users, 0))" for name, days in _ACTIVE_WITHIN_DAYS.items()}),
-            *named(new_users="sum(IF(age = 0, new_users, 0))"),
+            *(total_if(age < days, "users").alias(name) for name, days in _ACTIVE_WITHIN_DAYS.items()),
+            total_if(age == 0, "new_users").alias("new_users"),
         )
-        .where("daily_users > 0")
-        .selectExpr("*", "daily_users / monthly_users AS stickiness")
+        .where(F.col("daily_users") > 0)
+        .withColumn("stickiness", F.col("daily_users") / F.col("monthly_users"))
     )
 
 
@@ -124,52 +120,58 @@ def rfm(raw: RawTables) -> DataFrame:
     per_user = materialize(
         staged(raw, PURCHASE)
         .groupBy("user_id")
-        .agg(*named(last_day="max(unix_date(date_key))", order_count="count(*)", revenue=total("price"))),
+        .agg(F.max("date_key").alias("last_date"), F.count("*").alias("order_count"), total("price").alias("revenue")),
         "buyers",
     )
-    known = per_user.where("user_id IS NOT NULL")
-    measures = {"r_score": "double(last_day)", "f_score": "double(order_count)", "m_score": comparable("revenue")}
-    stacked = ", ".join(f"'{score}', {value}" for score, value in measures.items())
-    quintiles = exact_quantiles(
-        known.selectExpr(f"stack({len(measures)}, {stacked}) AS (score, amount)"),
-        ["score"],
-        "amount",
-        {f"border_{fifth}": Fraction(fifth, 5) for fifth in range(1, 5)},
-    )
-    borders = {score: values for score, *values in quintiles.collect()}
-    scores = [
-        sum(((F.expr(value) > border).cast("int") for border in borders.get(score, ())), F.lit(1)).alias(score)
-        for score, value in measures.items()
-    ]
-    recency = per_user.selectExpr("max(last_day)").scalar() - F.col("last_day")
-    return known.select("user_id", recency.alias("recency_days"), "order_count", "revenue", *scores)
+    known = per_user.where(F.col("user_id").isNotNull())
+    merits = {"r_score": F.unix_date("last_date"), "f_score": F.col("order_count"), "m_score": comparable("revenue")}
+    stacked = known.select(*aliased(merits)).unpivot([], list(merits), "score", "merit")
+    borders = {name: at for name, *at in exact_quantiles(stacked, ["score"], "merit", _QUINTILE_BORDERS).collect()}
+
+    def score(name: str) -> Column:
+        passed = ((merits[name] > border).cast("int") for border in borders.get(name, ()))
+        return added_up([F.lit(1), *passed]).alias(name)
+
+    recency = F.datediff(per_user.agg(F.max("last_date")).scalar(), "last_date")
+    return known.select("user_id", recency.alias("recency_days"), "order_count", "revenue", *map(score, merits))
 
 
 def identities(raw: RawTables) -> DataFrame:
     """Join the user ids that are connected through shared visits, such as a guest and the account they sign in to.
 
     The ids of a visit are linked to its smallest one, not to each other, so a visit with many ids
-    yields as many edges and no more.
+    yields as many edges and no more. Most ids have no link and never enter the graph.
     """
     presences = materialize(
-        raw.events().where("user_id != ''").groupBy("user_id", "session_id").agg(*named(revenue=PURCHASE_REVENUE)),
+        raw.events()
+        .where(F.col("user_id") != "")
+        .groupBy("user_id", "session_id")
+        .agg(purchase_revenue().alias("revenue")),
         "presences",
     )
-    in_visits = presences.where("session_id != ''")
-    shared = in_visits.groupBy("session_id").agg(*named(b="min(user_id)", users="count(*)")).where("users > 1")
-    labels = connected_components(lookup(in_visits, shared, ["session_id"]).selectExpr("user_id AS a", "b"))
+    in_visits = presences.where(F.col("session_id") != "")
+    shared_visits = (
+        in_visits.groupBy("session_id")
+        .agg(F.min("user_id").alias("smallest_id"), F.count("*").alias("users"))
+        .where(F.col("users") > 1)
+    )
+    links = lookup(in_visits, shared_visits, ["session_id"]).select("user_id", "smallest_id")
+    labels = connected_components(links.toDF("a", "b")).withColumnRenamed("node", "user_id")
     users = materialize(
-        presences.groupBy("user_id")
-        .agg(*named(revenue="sum(revenue)"))
-        .join(labels.withColumnRenamed("node", "user_id"), "user_id", "left")
-        .selectExpr("user_id", "revenue", "label IS NOT NULL AS linked", "coalesce(label, user_id) AS label"),
+        presences.groupBy("user_id").agg(F.sum("revenue").alias("revenue")).join(labels, "user_id", "left"),
         "labelled-users",
     )
-    linked = users.where("linked")
+
+    linked = users.where(F.col("label").isNotNull())
     totals = linked.groupBy("label").agg(
-        *named(identity_id="min(user_id)", identity_size="count(*)", identity_revenue="sum(revenue)")
+        F.min("user_id").alias("identity_id"),
+        F.count("*").alias("identity_size"),
+        F.sum("revenue").alias("identity_revenue"),
     )
-    alone = users.where("NOT linked").selectExpr(
-        "user_id", "user_id AS identity_id", "1L AS identity_size", "revenue AS identity_revenue"
+    alone = users.where(F.col("label").isNull()).select(
+        "user_id",
+        F.col("user_id").alias("identity_id"),
+        F.lit(1).alias("identity_size"),
+        F.col("revenue").alias("identity_revenue"),
     )
     return alone.unionByName(lookup(linked, totals, ["label"]).select(*alone.columns))

@@ -4,34 +4,39 @@ import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shoplake.functions.columns import named
+from shoplake.functions.columns import as_rows
+from shoplake.functions.measures import total
 from shoplake.operators.cooccurrence import sized_members, top_partners
 from shoplake.operators.itemsets import frequent_sets
 from shoplake.operators.timeline import successions
 from shoplake.operators.walks import page_rank
-from shoplake.schema import ADD_TO_CART, PURCHASE
+from shoplake.schema import ADD_TO_CART, PAGE_VIEW, PURCHASE
 from shoplake.sources.raw import RawTables
 from shoplake.sources.scratch import materialize
 
-_KNOWN = "user_id IS NOT NULL AND product_id IS NOT NULL"
+
+def _with_user_and_product(raw: RawTables, *event_types: str) -> DataFrame:
+    return raw.events(*event_types).where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
 
 
 def also_viewed(raw: RawTables, top: int = 10, min_shared_users: int = 2) -> DataFrame:
     """For each product, the ``top`` others with the most viewers in common, and the lift over chance."""
-    viewers = sized_members(raw.page_views.where(_KNOWN).selectExpr("user_id AS group", "product_id AS item"))
-    reach = viewers.groupBy("item").agg(*named(viewers="count(*)"))
+    views = _with_user_and_product(raw, PAGE_VIEW)
+    viewers = sized_members(views.select(F.col("user_id").alias("group"), F.col("product_id").alias("item")))
+    reach = viewers.groupBy("item").agg(F.count("*").cast("double").alias("viewers"))
+    by_chance = F.col("viewers") * F.col("partner_viewers") / viewers.agg(F.count_distinct("group")).scalar()
     return (
         top_partners(viewers, top, min_shared_users)
         .join(reach, "item")
-        .join(reach.selectExpr("item AS partner", "viewers AS partner_viewers"), "partner")
-        .withColumn("all_users", viewers.selectExpr("count(DISTINCT group)").scalar())
-        .selectExpr(
-            "item AS product_id",
-            "rank AS affinity_rank",
-            "partner AS other_product_id",
-            "shared AS shared_users",
-            "double(shared) * all_users / (double(viewers) * partner_viewers) AS lift",
+        .join(reach.toDF("partner", "partner_viewers"), "partner")
+        .select(
+            F.col("item").alias("product_id"),
+            F.col("rank").alias("affinity_rank"),
+            F.col("partner").alias("other_product_id"),
+            F.col("shared").alias("shared_users"),
+            (F.col("shared") / by_chance).alias("lift"),
         )
     )
 
@@ -40,31 +45,36 @@ def bundles(
     raw: RawTables, max_size: int = 4, min_baskets: int = 4, min_support: Fraction = Fraction(1, 1000)
 ) -> DataFrame:
     """The sets of products that many users put in their carts or bought, at whatever time."""
+    chosen = _with_user_and_product(raw, ADD_TO_CART, PURCHASE)
     members = materialize(
-        raw.events(ADD_TO_CART, PURCHASE).where(_KNOWN).selectExpr("user_id AS basket", "product_id AS item").distinct(),
-        "baskets",
+        chosen.select(F.col("user_id").alias("basket"), F.col("product_id").alias("item")).distinct(), "baskets"
     )
-    baskets = members.select("basket").distinct().count()
-    return frequent_sets(members, max(min_baskets, math.ceil(baskets * min_support)), max_size).selectExpr(
-        "items AS product_ids", "size(items) AS set_size", "baskets", f"try_divide(baskets, {baskets}) AS support"
+    all_baskets = members.select("basket").distinct().count()
+    return frequent_sets(members, max(min_baskets, math.ceil(all_baskets * min_support)), max_size).select(
+        F.col("items").alias("product_ids"),
+        F.size("items").alias("set_size"),
+        "baskets",
+        F.try_divide("baskets", F.lit(all_baskets)).alias("support"),
     )
 
 
 def navigation_rank(raw: RawTables) -> DataFrame:
     """Each viewed product's PageRank in the graph of users' moves from one product page to the next."""
     moves = materialize(
-        successions(raw.page_views.where(_KNOWN), ["user_id"], "timestamp", "product_id")
-        .where("origin IS NOT NULL AND target IS NOT NULL")
+        successions(_with_user_and_product(raw, PAGE_VIEW), ["user_id"], "timestamp", "product_id")
+        .dropna(subset=["origin", "target"])
         .groupBy("origin", "target")
-        .agg(*named(steps="count(*)")),
+        .agg(F.count("*").alias("steps")),
         "moves",
     )
-    viewed = raw.page_views.where("product_id IS NOT NULL").selectExpr("product_id", "0L", "0L")
+    arriving = {"node": "target", "moves_in": "steps", "moves_out": F.lit(0)}
+    leaving = {"node": "origin", "moves_in": F.lit(0), "moves_out": "steps"}
     products = materialize(
-        moves.selectExpr("stack(2, target, steps, 0L, origin, 0L, steps) AS (node, moves_in, moves_out)")
-        .union(viewed)
+        raw.page_views.select(F.col("product_id").alias("node"))
+        .where(F.col("node").isNotNull())
+        .unionByName(moves.select(as_rows(arriving, leaving)), allowMissingColumns=True)
         .groupBy("node")
-        .agg(*named(moves_in="sum(moves_in)", moves_out="sum(moves_out)")),
+        .agg(total("moves_in").alias("moves_in"), total("moves_out").alias("moves_out")),
         "products",
     )
     return products.join(page_rank(products, moves), "node").withColumnRenamed("node", "product_id")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.analytics import attribution, customers, products, sales, sketches, traffic, visits
 from shoplake.models.marts import user_sessions
-from shoplake.plans.warehouse import Warehouse
 from shoplake.sources.snapshot import raw_tables
+from shoplake.sources.warehouse import Warehouse
 
 
 def visit_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,6 +13,11 @@ def visit_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.visits(raw_tables(spark, data_dir))
 
 
+def journey_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily shares of visits that only click an ad, browse, leave a cart or buy."""
+    return visits.journey_mix(visits.visits(raw_tables(spark, data_dir)))
+
+
 def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, the visits that viewed, carted and bought it, in that order."""
     return visits.product_funnel(raw_tables(spark, data_dir))
@@ -88,6 +93,11 @@ def last_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.last_click(raw_tables(spark, data_dir))
 
 
+def campaign_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's clicks beside the orders and revenue that it wins by last click."""
+    return attribution.campaign_returns(raw_tables(spark, data_dir))
+
+
 def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's equal share of the purchases that followed its clicks within seven days."""
     return attribution.linear(raw_tables(spark, data_dir))
@@ -140,5 +150,5 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily reach summaries per campaign, and estimate users per day, week and overall from them."""
-    summaries = Warehouse.fresh(spark).table("campaign_reach_summaries", sketches.REACH_SUMMARY_SCHEMA)
-    return sketches.reach(summaries.overwrite(sketches.daily_reach_summaries(raw_tables(spark, data_dir))).read())
+    summaries = sketches.daily_reach_summaries(raw_tables(spark, data_dir))
+    return sketches.reach(Warehouse.fresh(spark).store(sketches.REACH_SUMMARIES, summaries))

@@ -1,13 +1,20 @@
 """Sales figures for dashboards, straight from all purchases."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from shoplake.functions.columns import comparable, named, total
+from shoplake.functions.measures import comparable, total
 from shoplake.functions.times import utc_date, utc_week
 from shoplake.operators.joins import lookup
 from shoplake.operators.ranking import top_per_group
 from shoplake.sources.raw import RawTables
 
+_CUBE_DIMENSIONS = ("sale_week", "category", "location", "device")
+
+
+def _weekly_purchases(raw: RawTables) -> DataFrame:
+    return raw.purchases.withColumn("sale_week", utc_week("timestamp"))
+
 
 def revenue_trend(raw: RawTables) -> DataFrame:
     """Revenue per day with its 7-day mean, its running total and the figure of a week earlier.
@@ -15,18 +22,25 @@ def revenue_trend(raw: RawTables) -> DataFrame:
     The windows run after the aggregation, over one row per calendar day.
     """
 
-    def revenue_of(days: str) -> str:
-        return f"sum(revenue) OVER (ORDER BY unix_date(sale_date) RANGE BETWEEN {days})"
+    def revenue_of_days(first: int, last: int) -> Column:
+        return F.sum("revenue").over(Window.orderBy("day_number").rangeBetween(first, last))
 
     return (
-        raw.purchases.groupBy(*named(sale_date=utc_date("timestamp")))
-        .agg(*named(order_count="count(*)", buyers="count(DISTINCT user_id)", revenue=total("price")))
-        .selectExpr(
-            "*",
-            f"{revenue_of('6 PRECEDING AND CURRENT ROW')} / 7 AS revenue_7d_mean",
-            f"{revenue_of('UNBOUNDED PRECEDING AND CURRENT ROW')} AS running_revenue",
-            f"{revenue_of('7 PRECEDING AND 7 PRECEDING')} AS revenue_week_before",
+        raw.purchases.groupBy(utc_date("timestamp").alias("sale_date"))
+        .agg(
+            F.count("*").alias("order_count"),
+            F.count_distinct("user_id").alias("buyers"),
+            total("price").alias("revenue"),
+        )
+        .withColumn("day_number", F.unix_date("sale_date"))
+        .withColumns(
+            {
+                "revenue_7d_mean": revenue_of_days(-6, 0) / 7,
+                "running_revenue": revenue_of_days(Window.unboundedPreceding, 0),
+                "revenue_week_before": revenue_of_days(-7, -7),
+            }
         )
+        .drop("day_number")
     )
 
 
@@ -36,20 +50,18 @@ def cube(raw: RawTables) -> DataFrame:
     The bits of ``rolled_up`` tell which of the four are left out, the week being the highest. Purchases
     are summed per buyer first, so that a heavy buyer's rows are not copied sixteen times.
     """
-    dimensions = ("category", "location", "device")
     return (
-        raw.purchases.groupBy(*named(sale_week=utc_week("timestamp")), *dimensions, "user_id")
-        .agg(*named(orders="count(*)", revenue="sum(price)"))
-        .cube("sale_week", *dimensions)
+        _weekly_purchases(raw)
+        .groupBy(*_CUBE_DIMENSIONS, "user_id")
+        .agg(F.count("*").alias("orders"), F.sum("price").alias("revenue"))
+        .cube(*_CUBE_DIMENSIONS)
         .agg(
-            *named(
-                rolled_up="int(grouping_id())",
-                order_count="sum(orders)",
-                buyers="count(DISTINCT user_id)",
-                revenue=total("revenue"),
-            )
+            F.grouping_id().cast("int").alias("rolled_up"),
+            F.sum("orders").alias("order_count"),
+            F.count_distinct("user_id").alias("buyers"),
+            total("revenue").alias("revenue"),
         )
-        .select("rolled_up", "sale_week", *dimensions, "order_count", "buyers", "revenue")
+        .select("rolled_up", *_CUBE_DIMENSIONS, "order_count", "buyers", "revenue")
     )
 
 
@@ -57,11 +69,12 @@ def regional_best_sellers(raw: RawTables, top: int = 5) -> DataFrame:
     """The ``top`` products by revenue of each week and location, with their share of all units sold there."""
     market = ["sale_week", "location"]
     sales = (
-        raw.purchases.where("product_id IS NOT NULL")
-        .groupBy(*named(sale_week=utc_week("timestamp")), "location", "product_id")
-        .agg(*named(units_sold="count(*)", revenue=total("price")))
-    )
-    best = top_per_group(sales, market, f"{comparable('revenue')} DESC, product_id", top, "sales_rank")
-    return lookup(best, sales.groupBy(*market).agg(*named(all_units="sum(units_sold)")), market).selectExpr(
-        *market, "sales_rank", "product_id", "units_sold", "revenue", "units_sold / all_units AS unit_share"
+        _weekly_purchases(raw)
+        .where(F.col("product_id").isNotNull())
+        .groupBy(*market, "product_id")
+        .agg(F.count("*").alias("units_sold"), total("price").alias("revenue"))
     )
+    best = top_per_group(sales, market, [comparable("revenue").desc(), "product_id"], top, "sales_rank")
+    markets = sales.groupBy(*market).agg(F.sum("units_sold").alias("all_units"))
+    unit_share = (F.col("units_sold") / F.col("all_units")).alias("unit_share")
+    return lookup(best, markets, market).select(*market, "sales_rank", "product_id", "units_sold", "revenue", unit_share)

@@ -1,42 +1,60 @@
 """Estimates from mergeable summaries of bounded size, where exact answers would shuffle every id."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shoplake.functions.columns import named
-from shoplake.models.staging import staged
+from shoplake.functions.columns import as_rows
+from shoplake.models.staging import CAMPAIGN, staged
 from shoplake.schema import AD_CLICK
 from shoplake.sources.raw import RawTables
 from shoplake.sources.scratch import materialize
+from shoplake.sources.warehouse import TableSpec
 
-REACH_SUMMARY_SCHEMA = "ad_source string, campaign_id string, click_date date, click_rows bigint, users binary"
+REACH_SUMMARIES = TableSpec(
+    name="campaign_reach_summaries",
+    schema="ad_source string, campaign_id string, click_date date, click_rows bigint, users binary",
+)
 
-# Sketches skip empty strings, but an empty id is a user too, so they are fed a hash of the id.
-_USER = "IF(user_id IS NULL, NULL, xxhash64(user_id))"
 # Standard errors: 0.8% for HyperLogLog with 2^14 registers, 0.4% for a theta sketch of 2^16 entries.
 _HLL_LOG_SIZE = 14
 _THETA_LOG_SIZE = 16
 _QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
+_QUANTILE_ACCURACY = 2000
+_MERGE_GROUPS = 256
+
+
+def _sketched_user() -> Column:
+    """Sketches skip empty strings, but an empty id is a user too, so they are fed a hash of the id."""
+    return F.when(F.col("user_id").isNotNull(), F.xxhash64("user_id"))
+
+
+def _merge_group() -> Column:
+    """Sketches over a whole table are merged in two levels, so that no task takes in one from every other."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
 
 
 def daily_reach_summaries(raw: RawTables) -> DataFrame:
     """Per campaign and day, the clicks and a HyperLogLog sketch of the users (16 kB at most)."""
     return (
         staged(raw, AD_CLICK)
-        .groupBy("ad_source", "campaign_id", *named(click_date="date_key"))
-        .agg(*named(click_rows="count(*)", users=f"hll_sketch_agg({_USER}, {_HLL_LOG_SIZE})"))
+        .groupBy(*CAMPAIGN, F.col("date_key").alias("click_date"))
+        .agg(F.count("*").alias("click_rows"), F.hll_sketch_agg(_sketched_user(), _HLL_LOG_SIZE).alias("users"))
     )
 
 
 def reach(summaries: DataFrame) -> DataFrame:
     """Distinct users of each campaign per day, per week and overall, from the daily summaries alone."""
-    campaign = ("ad_source", "campaign_id")
-    days = summaries.selectExpr(*campaign, "'day' AS grain", "click_date AS period_start", "click_rows", "users")
+    days = summaries.select(
+        *CAMPAIGN, F.lit("day").alias("grain"), F.col("click_date").alias("period_start"), "click_rows", "users"
+    )
+    week = {"grain": F.lit("week"), "period_start": F.trunc("click_date", "week")}
+    overall = {"grain": F.lit("all"), "period_start": F.lit(None).cast("date")}
     longer_periods = (
-        summaries.selectExpr("*", "stack(2, 'week', trunc(click_date, 'week'), 'all', NULL) AS (grain, period_start)")
-        .groupBy(*campaign, "grain", "period_start")
-        .agg(*named(click_rows="sum(click_rows)", users="hll_union_agg(users)"))
+        summaries.select("*", as_rows(week, overall))
+        .groupBy(*CAMPAIGN, "grain", "period_start")
+        .agg(F.sum("click_rows").alias("click_rows"), F.hll_union_agg("users").alias("users"))
     )
-    return days.unionByName(longer_periods).selectExpr("*", "hll_sketch_estimate(users) AS users_reached").drop("users")
+    return days.unionByName(longer_periods).withColumn("users_reached", F.hll_sketch_estimate("users")).drop("users")
 
 
 def audience_overlap(raw: RawTables) -> DataFrame:
@@ -46,37 +64,33 @@ def audience_overlap(raw: RawTables) -> DataFrame:
     """
     audiences = materialize(
         staged(raw, AD_CLICK)
-        .where("user_id IS NOT NULL")
+        .where(F.col("user_id").isNotNull())
+        .groupBy("ad_source", _merge_group())
+        .agg(F.theta_sketch_agg(_sketched_user(), _THETA_LOG_SIZE).alias("users"))
         .groupBy("ad_source")
-        .agg(*named(users=f"theta_sketch_agg({_USER}, {_THETA_LOG_SIZE})")),
+        .agg(F.theta_union_agg("users", _THETA_LOG_SIZE).alias("users")),
         "audiences",
     )
-    first, second = (audiences.selectExpr(f"ad_source AS source_{side}", f"users AS {side}") for side in "ab")
     pairs = (
-        audiences.selectExpr("collect_list(ad_source) AS sources")
-        .selectExpr("explode(sources) AS source_a", "sources")
-        .selectExpr("source_a", "explode(filter(sources, other -> other > source_a)) AS source_b")
+        audiences.agg(F.collect_list("ad_source").alias("sources"))
+        .select(F.explode("sources").alias("source_a"), "sources")
+        .select("source_a", F.explode("sources").alias("source_b"))
+        .where(F.col("source_a") < F.col("source_b"))
     )
+    both = F.theta_sketch_estimate(F.theta_intersection("users_a", "users_b"))
     return (
-        pairs.join(first, "source_a")
-        .join(second, "source_b")
-        .selectExpr("*", f"theta_sketch_estimate(theta_union(a, b, {_THETA_LOG_SIZE})) AS either_users")
-        .selectExpr(
-            "source_a",
-            "source_b",
-            "either_users",
-            "least(theta_sketch_estimate(theta_intersection(a, b)), either_users) AS both_users",
-        )
+        pairs.join(audiences.toDF("source_a", "users_a"), "source_a")
+        .join(audiences.toDF("source_b", "users_b"), "source_b")
+        .withColumn("either_users", F.theta_sketch_estimate(F.theta_union("users_a", "users_b", _THETA_LOG_SIZE)))
+        .select("source_a", "source_b", "either_users", F.least(both, "either_users").alias("both_users"))
     )
 
 
 def time_spent_quantiles(sessions: DataFrame) -> DataFrame:
     """Median and tail of the seconds that buyers and others spend per day, within 0.05% in rank."""
-    shares = ", ".join(map(str, _QUANTILES.values()))
-    return (
-        sessions.groupBy("session_date", "is_buyer")
-        .agg(*named(user_days="count(*)", at=f"percentile_approx(session_duration_seconds, array({shares}), 2000)"))
-        .selectExpr("session_date", "is_buyer", "user_days", *(f"at[{i}] AS {name}" for i, name in enumerate(_QUANTILES)))
+    quantiles = F.percentile_approx("session_duration_seconds", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    return sessions.groupBy("session_date", "is_buyer").agg(
+        F.count("*").alias("user_days"), *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES))
     )
 
 
@@ -88,11 +102,23 @@ def heavy_hitters(
     Each column gets a frequent-items sketch large enough to be off by under a tenth of ``share``.
     Reporting from nine tenths on thus misses no heavy value and admits none below eight tenths.
     """
-    most, tracked = int(2 / share), int(40 / share)
-    sketches = ", ".join(f"'{column}', approx_top_k({column}, {most}, {tracked})" for column in columns)
+    reported, tracked = F.lit(int(2 / share)), F.lit(int(40 / share))
+
+    def top_values(column: str) -> dict[str, Column]:
+        return {"column_name": F.lit(column), "top": F.call_function("approx_top_k_estimate", column, reported)}
+
     return (
-        raw.page_views.select(*named(total_views="count(*)", top=f"map({sketches})"))
-        .selectExpr("total_views", "explode(top) AS (column_name, values)")
-        .selectExpr("column_name", "inline(values) AS (hot_value, estimated_views)", "total_views")
-        .where(f"hot_value IS NOT NULL AND estimated_views >= {0.9 * share}D * total_views")
+        raw.page_views.groupBy(_merge_group())
+        .agg(
+            F.count("*").alias("views"),
+            *(F.call_function("approx_top_k_accumulate", column, tracked).alias(column) for column in columns),
+        )
+        .groupBy(F.lit("all"))
+        .agg(
+            F.sum("views").alias("total_views"),
+            *(F.call_function("approx_top_k_combine", column, tracked).alias(column) for column in columns),
+        )
+        .select(as_rows(*map(top_values, columns)), "total_views")
+        .select("column_name", F.inline("top").alias("hot_value", "estimated_views"), "total_views")
+        .where(F.col("hot_value").isNotNull() & (F.col("estimated_views") >= F.col("total_views") * share * 0.9))
     )

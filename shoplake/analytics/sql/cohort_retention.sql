@@ -1,6 +1,6 @@
 WITH events AS (
     SELECT *, date_trunc('week', min(ts) OVER (PARTITION BY user_id))::DATE AS cohort_week
-    FROM {{all_events}} WHERE user_id IS NOT NULL
+    FROM {{raw_events}} WHERE user_id IS NOT NULL
 ),
 cohorts AS (SELECT cohort_week, count(DISTINCT user_id) AS cohort_size FROM events GROUP BY cohort_week)
 SELECT cohort_week, ((utc_date - cohort_week) // 7)::INT AS weeks_since, cohort_size,

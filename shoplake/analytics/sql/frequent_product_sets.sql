@@ -1,5 +1,5 @@
 WITH held AS (
-    SELECT DISTINCT user_id, product_id FROM {{all_events}}
+    SELECT DISTINCT user_id, product_id FROM {{raw_events}}
     WHERE kind IN ('add_to_cart', 'purchase') AND user_id IS NOT NULL AND product_id IS NOT NULL
 ),
 sizes AS (SELECT count(DISTINCT user_id) AS n, greatest(4, (n + 999) // 1000) AS needed FROM held),

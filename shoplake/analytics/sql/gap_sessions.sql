@@ -1,6 +1,6 @@
 WITH paused AS (
     SELECT *, ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts) + INTERVAL 30 MINUTES AS after_pause
-    FROM {{all_events}} WHERE user_id IS NOT NULL
+    FROM {{raw_events}} WHERE user_id IS NOT NULL
 ),
 numbered AS (
     SELECT *, (1 + count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY ts))::INT AS session_number

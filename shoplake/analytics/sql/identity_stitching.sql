@@ -1,4 +1,4 @@
-WITH RECURSIVE events AS (SELECT * FROM {{all_events}} WHERE user_id != ''),
+WITH RECURSIVE events AS (SELECT * FROM {{raw_events}} WHERE user_id != ''),
 present AS (SELECT DISTINCT user_id, session_id FROM events WHERE session_id != ''),
 links AS (SELECT DISTINCT x.user_id AS a, y.user_id AS b FROM present x JOIN present y USING (session_id)),
 reachable (user_id, other) AS (

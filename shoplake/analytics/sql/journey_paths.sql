@@ -1,6 +1,6 @@
 WITH steps AS (
     SELECT *, list_position(['ad_click', 'page_view', 'add_to_cart', 'purchase'], kind) AS stage
-    FROM {{all_events}}
+    FROM {{raw_events}}
     WHERE user_id IS NOT NULL
     QUALIFY kind IS DISTINCT FROM lag(kind) OVER (PARTITION BY user_id, utc_date ORDER BY ts, stage)
 ),

@@ -1,6 +1,6 @@
 WITH active AS (
     SELECT DISTINCT user_id, utc_date, min(utc_date) OVER (PARTITION BY user_id) AS first_date
-    FROM {{all_events}} WHERE user_id IS NOT NULL
+    FROM {{raw_events}} WHERE user_id IS NOT NULL
 )
 SELECT activity_date,
        count(DISTINCT user_id) FILTER (utc_date = activity_date) AS daily_users,

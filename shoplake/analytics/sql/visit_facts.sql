@@ -7,6 +7,6 @@ SELECT session_id,
        bool_or(kind = 'ad_click') AS from_ad,
        CASE WHEN bool_or(kind = 'purchase') THEN 'purchase' WHEN bool_or(kind = 'add_to_cart') THEN 'cart_abandon'
             WHEN bool_or(kind = 'page_view') THEN 'browse' ELSE 'ad_click_only' END AS journey_type
-FROM {{all_events}}
+FROM {{raw_events}}
 WHERE session_id IS NOT NULL
 GROUP BY session_id

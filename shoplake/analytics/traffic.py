@@ -1,40 +1,45 @@
 """Traffic that is out of the ordinary: users who are too fast, and hours that are too busy or too quiet."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
 
-from shoplake.functions.columns import named
-from shoplake.functions.times import DAY, HOUR, SECOND, period_number, utc_date, utc_hour
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from shoplake.functions.times import DAY, HOUR, MINUTE, micros, period_number, shifted, utc_date, utc_hour
 from shoplake.operators.timeline import SLOT
 from shoplake.sources.raw import RawTables
 
 
-def bursts(raw: RawTables, min_views: int = 15, within_seconds: int = 60) -> DataFrame:
-    """User-days with at least ``min_views`` page views, at different times, within a sliding span.
+def bursts(raw: RawTables, min_views: int = 15, within: timedelta = MINUTE) -> DataFrame:
+    """User-days with at least ``min_views`` page views, at different times, ``within`` a sliding span.
 
     Timelines are cut into slots, and a view near the end of a slot is copied into the next, so every
     slot can be counted on its own. The count is the difference of two running counts; a sliding frame
     would recount the whole span for every view.
     """
-    span = within_seconds * SECOND
-    slot = max(SLOT, span)
+    width = max(SLOT, within)
+    own_slot, last_slot_reached = period_number("timestamp", width), period_number(shifted("timestamp", within), width)
 
-    def views_until(end: str) -> str:
-        return f"count(*) OVER (PARTITION BY user_id, slot ORDER BY micros RANGE BETWEEN UNBOUNDED PRECEDING AND {end})"
+    def views_until(offset: int) -> Column:
+        in_slot = Window.partitionBy("user_id", "slot").orderBy("micros")
+        return F.count("*").over(in_slot.rangeBetween(Window.unboundedPreceding, offset))
 
+    peak = F.max(F.struct("burst", (-F.col("micros")).alias("earliness")))
     return (
-        raw.page_views.where("user_id IS NOT NULL")
+        raw.page_views.where(F.col("user_id").isNotNull())
         .select("user_id", "timestamp")
         .distinct()
-        .selectExpr("user_id", "unix_micros(timestamp) AS micros", f"{period_number('timestamp', slot)} AS own")
-        .selectExpr("*", f"explode(IF(pmod(micros, {slot}) + {span} > {slot}, array(own, own + 1), array(own))) AS slot")
-        .selectExpr("*", f"{views_until('CURRENT ROW')} - {views_until(f'{span} PRECEDING')} AS burst")
-        .where("slot = own")
-        .groupBy("user_id", *named(view_date=utc_date("timestamp_micros(micros)")))
-        .agg(*named(view_count="count(*)", peak="max(struct(burst, -micros AS earliness))"))
-        .where(f"peak.burst >= {min_views}")
-        .selectExpr(
-            "user_id", "view_date", "view_count", "peak.burst AS peak_burst", "timestamp_micros(-peak.earliness) AS peak_at"
+        .withColumn("slot", F.explode(F.sequence(own_slot, last_slot_reached)))
+        .withColumn("micros", F.unix_micros("timestamp"))
+        .withColumn("burst", views_until(0) - views_until(-micros(within)))
+        .where(F.col("slot") == own_slot)
+        .groupBy("user_id", utc_date("timestamp").alias("view_date"))
+        .agg(
+            F.count("*").alias("view_count"),
+            peak["burst"].alias("peak_burst"),
+            F.timestamp_micros(-peak["earliness"]).alias("peak_at"),
         )
+        .where(F.col("peak_burst") >= min_views)
     )
 
 
@@ -43,19 +48,20 @@ def unusual_hours(raw: RawTables, factor: float = 2, margin: int = 5) -> DataFra
 
     Hours without any view are filled in, since an outage is what they would otherwise hide.
     """
-    status = f"""CASE WHEN view_count > {factor} * usual_views + {margin} THEN 'spike'
-        WHEN usual_views > {factor} * view_count + {margin} THEN 'drop' ELSE 'normal' END"""
+    day, hour, views, usual = F.col("day"), F.col("hour"), F.col("view_count"), F.col("usual_views")
+    status = F.when(views > usual * factor + margin, "spike").when(usual > views * factor + margin, "drop")
     return (
-        raw.page_views.groupBy(*named(day=period_number("timestamp", DAY), hour=utc_hour("timestamp")))
-        .agg(*named(views="count(*)"))
-        .groupBy("day")
-        .agg(*named(views="map_from_entries(collect_list(struct(hour, views)))"))
-        .selectExpr("*", "explode(sequence(0, 23)) AS hour")
-        .selectExpr("day", "hour", "coalesce(try_element_at(views, hour), 0) AS view_count")
-        .selectExpr(
-            f"timestamp_micros((day * 24 + hour) * {HOUR}) AS hour_start",
-            "view_count",
-            "median(view_count) OVER (PARTITION BY pmod(day, 7), hour) AS usual_views",
+        raw.page_views.groupBy(period_number("timestamp", DAY).alias("day"), utc_hour("timestamp").alias("hour"))
+        .count()
+        .groupBy(day)
+        .agg(F.map_from_entries(F.collect_list(F.struct(hour, "count"))).alias("by_hour"))
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .withColumn("view_count", F.zeroifnull(F.try_element_at("by_hour", hour)))
+        .withColumn("usual_views", F.median(views).over(Window.partitionBy(F.pmod(day, F.lit(7)), hour)))
+        .select(
+            F.timestamp_micros((day * 24 + hour) * micros(HOUR)).alias("hour_start"),
+            views,
+            usual,
+            status.otherwise("normal").alias("status"),
         )
-        .selectExpr("*", f"{status} AS status")
     )

@@ -1,107 +1,109 @@
 """What happens within a visit: how far it gets, in which order, and what is left in the cart."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
 
-from shoplake.functions.columns import PURCHASE_REVENUE, events_of, named, quoted
-from shoplake.functions.times import MINUTE, micros_between, period_number, seconds_between, utc_date
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from shoplake.functions.measures import count_of, is_type, last_known, purchase_revenue, share_of
+from shoplake.functions.times import DAY, MINUTE, micros, period_number, seconds_between, shifted, utc_date
 from shoplake.operators.joins import lookup
+from shoplake.operators.timeline import SLOT
 from shoplake.schema import AD_CLICK, ADD_TO_CART, EVENT_TYPES, PAGE_VIEW, PURCHASE
 from shoplake.sources.raw import RawTables
 from shoplake.sources.scratch import materialize
 
+# What a visit is called after the furthest step that it reached, from the last step to the first.
+JOURNEY_TYPES = {PURCHASE: "purchase", ADD_TO_CART: "cart_abandon", PAGE_VIEW: "browse", AD_CLICK: "ad_click_only"}
+
 
 def visits(raw: RawTables) -> DataFrame:
     """One row per ``session_id``, unbroken by midnight. Its user is the last one seen, as guests sign in."""
-    journey_type = f"""CASE WHEN {events_of(PURCHASE)} > 0 THEN 'purchase'
-        WHEN {events_of(ADD_TO_CART)} > 0 THEN 'cart_abandon'
-        WHEN {events_of(PAGE_VIEW)} > 0 THEN 'browse' ELSE 'ad_click_only' END"""
+    started_at, ended_at = F.min("timestamp"), F.max("timestamp")
+    journey_type = F.coalesce(*(F.when(count_of(step) > 0, journey) for step, journey in JOURNEY_TYPES.items()))
     return (
         raw.events()
-        .where("session_id IS NOT NULL")
+        .where(F.col("session_id").isNotNull())
         .groupBy("session_id")
         .agg(
-            *named(
-                user_id="max(IF(user_id IS NULL, NULL, struct(timestamp, user_id))).user_id",
-                started_at="min(timestamp)",
-                ended_at="max(timestamp)",
-                duration_seconds=seconds_between("min(timestamp)", "max(timestamp)"),
-                spans_midnight=f"{utc_date('min(timestamp)')} != {utc_date('max(timestamp)')}",
-                event_count="count(*)",
-                revenue=PURCHASE_REVENUE,
-                from_ad=f"{events_of(AD_CLICK)} > 0",
-                journey_type=journey_type,
-            )
+            last_known("user_id", "timestamp")["value"].alias("user_id"),
+            started_at.alias("started_at"),
+            ended_at.alias("ended_at"),
+            seconds_between(started_at, ended_at).alias("duration_seconds"),
+            (utc_date(started_at) != utc_date(ended_at)).alias("spans_midnight"),
+            F.count("*").alias("event_count"),
+            purchase_revenue().alias("revenue"),
+            (count_of(AD_CLICK) > 0).alias("from_ad"),
+            journey_type.alias("journey_type"),
         )
     )
 
 
+def journey_mix(visit_facts: DataFrame) -> DataFrame:
+    """Per day on which they started: the shares of :func:`visits` by journey type, from an ad, and past midnight.
+
+    The mix is steady in a healthy shop, so a jump points to a front end that stopped sending some event.
+    """
+    return visit_facts.groupBy(utc_date("started_at").alias("visit_date")).agg(
+        F.count("*").alias("visits"),
+        *(share_of(F.col("journey_type") == journey).alias(f"{journey}_share") for journey in JOURNEY_TYPES.values()),
+        share_of("from_ad").alias("from_ad_share"),
+        share_of("spans_midnight").alias("overnight_share"),
+    )
+
+
 def product_funnel(raw: RawTables) -> DataFrame:
     """Per product, the visits that viewed it, then added it to the cart, then bought it.
 
-    A visit bought if any cart add lies between its first view and its last purchase. So those two
-    times are all that is needed of views and purchases, and no visit's events are ever sorted.
+    Each step is reduced to the one time that decides the next, so no visit's events are ever sorted.
     """
     pair = ["session_id", "product_id"]
-    known = raw.where("session_id IS NOT NULL AND product_id IS NOT NULL")
-    viewed = (
-        known.events(PAGE_VIEW, PURCHASE)
-        .groupBy(*pair)
-        .agg(
-            *named(
-                first_view=f"min(timestamp) FILTER (WHERE event_type = '{PAGE_VIEW}')",
-                last_purchase=f"max(timestamp) FILTER (WHERE event_type = '{PURCHASE}')",
-            )
-        )
-        .where("first_view IS NOT NULL")
-    )
-    viewed = materialize(viewed, "viewed-products")
+    known = raw.where(F.col("session_id").isNotNull() & F.col("product_id").isNotNull())
+    viewed = known.page_views.groupBy(*pair).agg(F.min("timestamp").alias("viewed_at"))
     carted = (
-        lookup(known.cart_adds.select(*pair, "timestamp"), viewed, pair)
-        .where("timestamp >= first_view")
+        lookup(known.cart_adds, viewed, pair)
         .groupBy(*pair)
-        .agg(*named(bought="bool_or(timestamp <= last_purchase)"))
+        .agg(F.min(F.when(F.col("timestamp") >= F.col("viewed_at"), F.col("timestamp"))).alias("carted_at"))
     )
+    bought = known.purchases.groupBy(*pair).agg(F.max("timestamp").alias("bought_at"))
     return (
-        viewed.selectExpr("product_id", "false AS carted", "false AS bought")
-        .unionByName(carted.selectExpr("product_id", "true AS carted", "bought"))
+        viewed.unionByName(carted.join(bought, pair, "left"), allowMissingColumns=True)
         .groupBy("product_id")
-        .agg(*named(viewed_visits="count_if(NOT carted)", carted_visits="count_if(carted)", bought_visits="count_if(bought)"))
-        .selectExpr(
-            "*", "carted_visits / viewed_visits AS cart_rate", "try_divide(bought_visits, carted_visits) AS buy_rate"
+        .agg(
+            F.count("viewed_at").alias("viewed_visits"),
+            F.count("carted_at").alias("carted_visits"),
+            F.count_if(F.col("bought_at") >= F.col("carted_at")).alias("bought_visits"),
         )
+        .withColumn("cart_rate", F.try_divide("carted_visits", "viewed_visits"))
+        .withColumn("buy_rate", F.try_divide("bought_visits", "carted_visits"))
     )
 
 
-def sessions_by_pause(raw: RawTables, pause_minutes: int = 30) -> DataFrame:
-    """Each user's events cut into sessions wherever they pause for more than ``pause_minutes``.
+def sessions_by_pause(raw: RawTables, pause: timedelta = 30 * MINUTE) -> DataFrame:
+    """Each user's events cut into sessions wherever they rest for longer than ``pause``.
 
-    No such pause fits into a slot of that length. Events are therefore summed per slot first, and the
-    window that finds the pauses sees a few dozen rows per user and day at most.
+    No such rest fits into a slot of that length. Events are therefore summed per slot first, and the
+    window that finds the rests sees a few dozen rows per user and day at most.
     """
-    pause = pause_minutes * MINUTE
-    by_time = "OVER (PARTITION BY user_id ORDER BY slot)"
+    by_time = Window.partitionBy("user_id").orderBy("slot")
     return (
         raw.events()
-        .where("user_id IS NOT NULL")
-        .groupBy("user_id", *named(slot=period_number("timestamp", pause)))
+        .where(F.col("user_id").isNotNull())
+        .groupBy("user_id", period_number("timestamp", pause).alias("slot"))
         .agg(
-            *named(
-                started_at="min(timestamp)",
-                ended_at="max(timestamp)",
-                event_count="count(*)",
-                purchases=events_of(PURCHASE),
-                revenue=PURCHASE_REVENUE,
-            )
+            F.min("timestamp").alias("started_at"),
+            F.max("timestamp").alias("ended_at"),
+            F.count("*").alias("event_count"),
+            count_of(PURCHASE).alias("purchases"),
+            purchase_revenue().alias("revenue"),
         )
-        .selectExpr("*", f"{micros_between(f'lag(ended_at) {by_time}', 'started_at')} > {pause} AS after_pause")
-        .selectExpr("*", f"int(1 + count_if(after_pause) {by_time}) AS session_number")
+        .withColumn("follows_a_rest", F.col("started_at") > shifted(F.lag("ended_at").over(by_time), pause))
+        .withColumn("session_number", (F.count_if("follows_a_rest").over(by_time) + 1).cast("int"))
         .groupBy("user_id", "session_number")
         .agg(
-            *named(
-                started_at="min(started_at)",
-                ended_at="max(ended_at)",
-                **{name: f"sum({name})" for name in ("event_count", "purchases", "revenue")},
-            )
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            *(F.sum(name).alias(name) for name in ("event_count", "purchases", "revenue")),
         )
     )
 
@@ -109,50 +111,54 @@ def sessions_by_pause(raw: RawTables, pause_minutes: int = 30) -> DataFrame:
 def open_carts(raw: RawTables) -> DataFrame:
     """Products that a user put in the cart and has not bought since."""
     pair = ["user_id", "product_id"]
-    known = raw.where("user_id IS NOT NULL AND product_id IS NOT NULL")
-    bought = known.purchases.groupBy(*pair).agg(*named(last_purchase="max(timestamp)"))
+    known = raw.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
+    bought = known.purchases.groupBy(*pair).agg(F.max("timestamp").alias("bought_at"))
     return (
-        lookup(known.cart_adds.select(*pair, "timestamp", "price"), bought, pair, "left")
-        .where("last_purchase IS NULL OR timestamp > last_purchase")
+        lookup(known.cart_adds, bought, pair, "left")
+        .where(F.col("bought_at").isNull() | (F.col("timestamp") > F.col("bought_at")))
         .groupBy(*pair)
         .agg(
-            *named(
-                open_adds="count(*)",
-                first_added_at="min(timestamp)",
-                last_added_at="max(timestamp)",
-                last_price="max(struct(timestamp, price)).price",
-                bought_before="count(last_purchase) > 0",
-            )
+            F.count("*").alias("open_adds"),
+            F.min("timestamp").alias("first_added_at"),
+            F.max("timestamp").alias("last_added_at"),
+            F.max(F.struct("timestamp", "price"))["price"].alias("last_price"),
+            (F.count("bought_at") > 0).alias("bought_before"),
         )
     )
 
 
+def _without_runs(digits: Column) -> Column:
+    return F.regexp_replace(digits, r"(.)\1++", "$1")
+
+
 def daily_paths(raw: RawTables) -> DataFrame:
     """How many user-days follow each sequence of event types, with runs of one type collapsed.
 
-    A path is spelled with one digit per step. It is collapsed minute by minute first, so that the task
+    A path is spelled with one digit per step. It is collapsed slot by slot first, so that the task
     which assembles a day receives no more than the path itself, however busy the user was.
     """
-    types = f"array({quoted(EVENT_TYPES)})"
-
-    def collapsed(order: str, steps: str) -> str:
-        joined = f"array_join(sort_array(collect_set(struct({order}, {steps} AS steps))).steps, '')"
-        return rf"regexp_replace({joined}, r'(.)\1++', '$1')"
-
-    spelled = "steps"
-    for digit, event_type in enumerate(EVENT_TYPES, start=1):
-        spelled = f"replace({spelled}, '{digit}', '>{event_type}')"
+    digit = F.coalesce(*(F.when(is_type(event_type), number) for number, event_type in enumerate(EVENT_TYPES)))
+    # One number per event sorts by time, then in funnel order, and ends in the event's digit.
+    sort_code = F.pmod(F.unix_micros("timestamp"), F.lit(micros(SLOT))) * 10 + digit
+    slot_digits = F.transform(F.sort_array(F.collect_set(sort_code)), lambda code: (code % 10).cast("string"))
+    day_digits = F.sort_array(F.collect_list(F.struct("slot", "steps")))["steps"]
     paths = materialize(
         raw.events()
-        .where("user_id IS NOT NULL")
-        .groupBy("user_id", *named(date=utc_date("timestamp"), minute=period_number("timestamp", MINUTE)))
-        .agg(*named(steps=collapsed("timestamp", f"string(array_position({types}, event_type))")))
-        .groupBy("user_id", "date")
-        .agg(*named(steps=collapsed("minute", "steps")))
+        .where(F.col("user_id").isNotNull())
+        .groupBy("user_id", period_number("timestamp", DAY).alias("day"), period_number("timestamp", SLOT).alias("slot"))
+        .agg(_without_runs(F.array_join(slot_digits, "")).alias("steps"))
+        .groupBy("user_id", "day")
+        .agg(_without_runs(F.array_join(day_digits, "")).alias("steps"))
         .groupBy("steps")
-        .agg(*named(user_days="count(*)")),
+        .agg(F.count("*").alias("user_days")),
         "paths",
     )
-    return paths.withColumn("all_days", paths.selectExpr("sum(user_days)").scalar()).selectExpr(
-        f"substr({spelled}, 2) AS path", "length(steps) AS step_count", "user_days", "user_days / all_days AS share"
+    spelled = F.col("steps")
+    for number, event_type in enumerate(EVENT_TYPES):
+        spelled = F.replace(spelled, F.lit(str(number)), F.lit(f">{event_type}"))
+    return paths.select(
+        F.substr(spelled, F.lit(2)).alias("path"),
+        F.length("steps").alias("step_count"),
+        "user_days",
+        (F.col("user_days") / paths.agg(F.sum("user_days")).scalar()).alias("share"),
     )

@@ -1 +1 @@
-"""Reusable expressions. Each takes and returns Spark SQL text, so they nest and run in the JVM."""
+"""Reusable column expressions. All are built from Spark's own functions, so they run in the JVM."""

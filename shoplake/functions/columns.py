@@ -1,44 +1,45 @@
-"""Naming expressions, and the conventions for money that all tables share."""
+"""General helpers for building columns."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ColumnOrName = Column | str
 
-def named(**expressions: str) -> list[Column]:
-    """Turn ``name="SQL expression"`` pairs into columns for ``select``, ``groupBy`` or ``agg``."""
-    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
 
+def as_column(column: ColumnOrName) -> Column:
+    """The column itself, or the one of that name."""
+    return F.col(column) if isinstance(column, str) else column
 
-def computed_once(**expressions: str) -> Column:
-    """Like :func:`named`, for costly expressions that later filters refer to.
-
-    Catalyst copies a projected expression into every predicate that it pushes down. It pushes
-    nothing through a generator, so emitting the values as a one-row table evaluates them once.
-    """
-    fields = ", ".join(f"'{name}', {sql}" for name, sql in expressions.items())
-    return F.expr(f"inline(array(named_struct({fields})))")
 
+def aliased(columns: Mapping[str, ColumnOrName]) -> list[Column]:
+    """The columns under the names that they are listed by."""
+    return [as_column(column).alias(name) for name, column in columns.items()]
 
-def quoted(words: Iterable[str]) -> str:
-    """List constants of the library as SQL strings. Not meant for values that come from data."""
-    return ", ".join(f"'{word}'" for word in words)
 
+def added_up(columns: Iterable[ColumnOrName]) -> Column:
+    """The sum of several columns within each row."""
+    return reduce(add, map(as_column, columns))
 
-def total(amount: str) -> str:
-    """Sum of the non-null amounts, 0 without any."""
-    return f"coalesce(sum({amount}), 0D)"
 
+def floor_div(number: Column, divisor: int) -> Column:
+    """Whole-number division, rounded down. Unlike ``floor(a / b)`` it is exact for every bigint."""
+    step = F.lit(divisor)
+    return F.call_function("div", number - F.pmod(number, step), step)
 
-def comparable(amount: str) -> str:
-    """A sum of doubles without the noise that the order of adding leaves, fit to rank or threshold."""
-    return f"round({amount}, 6)"
 
+def as_rows(*rows: Mapping[str, ColumnOrName]) -> Column:
+    """For ``select``: turn each input row into one row per mapping, with the mappings' keys as columns."""
+    return F.inline(F.array(*(F.struct(*aliased(row)) for row in rows)))
 
-def events_of(event_type: str) -> str:
-    """Number of events of one type in a group of mixed events."""
-    return f"count_if(event_type = '{event_type}')"
 
+def evaluated_once(**columns: Column) -> Column:
+    """For ``select``: costly columns that later filters refer to.
 
-PURCHASE_REVENUE = total("IF(event_type = 'purchase', price, NULL)")
+    Catalyst copies a projected expression into every predicate that it pushes down. It pushes
+    nothing through a generator, so emitting the values as a single row evaluates them once.
+    """
+    return as_rows(columns)

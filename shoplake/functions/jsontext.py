@@ -1,109 +1,105 @@
-"""Strict decoding, reading and writing of JSON text with built-in expressions only.
+"""Strict decoding, reading and writing of JSON text.
 
-Spark's own readers are lenient: they skip bad base64 characters, ignore whatever follows the first
+Spark's own readers are lenient: they skip white space in base64, ignore whatever follows the first
 JSON value and do not tell ``0`` from ``"0"``. These expressions close those gaps and never raise.
 """
 
 from collections.abc import Sequence
 
-_PADDED_BASE64 = r"^[A-Za-z0-9+/]*+={0,2}\z"
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shoplake.functions.columns import ColumnOrName
+
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+_UTC_MICROS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_EMPTY_UNLESS_QUOTED = ("false", "0", "-0", "0.0", "-0.0", "[]", "{}")
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NAME_OR_STRING = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")'
-_NUMBER = r"^-?\d[\d.eE+-]*+\z"
-_EMPTY_UNLESS_QUOTED = r"^(?:false|-?0(?:\.0)?|\[\]|\{\})\z"
-
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_UTC_MICROS = r"map('timeZone', 'UTC', 'timestampFormat', 'yyyy-MM-dd\'T\'HH:mm:ss.SSSSSSXXX')"
 
 
-def decode_base64_text(data: str) -> str:
-    """The text in padded standard base64 of UTF-8, or null for anything else."""
-    return (
-        f"CASE WHEN octet_length({data}) % 4 = 0 AND {data} RLIKE r'{_PADDED_BASE64}' "
-        f"THEN try_validate_utf8(string(unbase64({data}))) END"
+def with_decoded_text(rows: DataFrame, name: str, data: Column) -> DataFrame:
+    """Add the text that ``data`` holds as padded standard base64 of UTF-8; null for any other data."""
+    decoded = F.col(name)
+    padding = F.when(data.endswith("=="), 2).when(data.endswith("="), 1).otherwise(0)
+    # Four characters stand for three bytes only if no white space was skipped and no padding left out.
+    is_exact = F.octet_length(data) / 4 == (F.octet_length(decoded) + padding) / 3
+    return rows.withColumn(name, F.try_to_binary(data, F.lit("base64"))).withColumn(
+        name, F.when(is_exact, F.try_validate_utf8(decoded.cast("string")))
     )
 
 
-def encode_base64_text(text: str) -> str:
-    """Padded standard base64 of the UTF-8 text, on one line."""
-    return rf"replace(base64(binary({text})), '\r\n', '')"
-
+def encode_base64(content: Column) -> Column:
+    """Padded standard base64 of bytes or of UTF-8 text, on one line."""
+    return F.replace(F.base64(content.cast("binary")), F.lit("\r\n"))
 
-def _all_text(fields: Sequence[str]) -> str:
-    return "struct<" + ", ".join(f"{name}: string" for name in fields) + ">"
 
+def with_object_fields(rows: DataFrame, name: str, text: Column, fields: Sequence[str]) -> DataFrame:
+    """Add a struct of some top-level ``fields``; null unless the whole ``text`` is exactly one JSON object.
 
-def text_fields(text: str, fields: Sequence[str]) -> str:
-    """A struct of top-level fields of a JSON object; non-strings come as their JSON text.
+    Non-strings come as their JSON text. Names are case-sensitive and the last of repeated names counts.
 
-    Names are case-sensitive and the last of repeated names counts.
+    The text is parsed as the first item of an array that ends with a seal, the hash of the text. The seal
+    comes out second only if the text was a single value with nothing after it.
     """
-    return f"from_json({text}, '{_all_text(fields)}', {_STRICT})"
-
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    item_schema = ", ".join(f"{field}: string" for field in (*fields, "_seal"))
+    return rows.withColumn(name, F.from_json(sealed, f"array<struct<{item_schema}>>", STRICT_JSON)).withColumn(
+        name, F.when(F.get(name, 1)["_seal"] == seal, F.get(name, 0))
+    )
 
-def sole_object_fields(text: str, fields: Sequence[str]) -> str:
-    """Like :func:`text_fields`, but null unless the whole text is exactly one JSON object.
 
-    The text is parsed as the first item of an array that ends with a seal, the hash of the text.
-    The seal comes out second only if the text was a single value with nothing after it.
-    """
-    seal = f"string(xxhash64({text}))"
-    sealed = f"""concat('[', {text}, ',{{"{fields[0]}":"', {seal}, '"}}]')"""
-    items = f"from_json({sealed}, 'array<{_all_text(fields)}>', {_STRICT})"
-    return f"transform(array({items}), items -> IF(get(items, 1).{fields[0]} = {seal}, items[0], NULL))[0]"
+def skeleton(text: Column) -> Column:
+    """The JSON with every string value emptied: a field then reads as '' only if it is a string."""
+    return F.regexp_replace(text, _NAME_OR_STRING, "$1$2$3")
 
 
-def _with_strings_blanked(text: str) -> str:
-    """The JSON with every string value emptied: a field then reads as '' only if it is a string."""
-    return f"regexp_replace({text}, r'{_NAME_OR_STRING}', '$1$2$3')"
+def is_empty_field(text: Column, field: str, value: Column) -> Column:
+    """Whether a field, read as the string ``value``, is absent, null, false, 0 or an empty string, array or object.
 
+    The text is parsed a second time only for the few values whose quotes decide the matter.
+    """
+    is_string = F.from_json(skeleton(text), f"{field} string", STRICT_JSON)[field] == ""
+    return value.isNull() | (value == "") | (value.isin(*_EMPTY_UNLESS_QUOTED) & ~is_string)
 
-def _is_string(text: str, field: str) -> str:
-    return f"({text_fields(_with_strings_blanked(text), [field])}.{field} = '')"
 
+def field_json(text: Column, field: str) -> Column:
+    """One top-level field as JSON, so that a string keeps its quotes. The last of repeated names counts."""
+    return F.to_json(F.from_json(text, f"{field} variant", STRICT_JSON)[field])
 
-def is_empty_field(text: str, field: str, value: str) -> str:
-    """Whether a field, read as ``value``, is absent, null, false, 0 or an empty string, array or object."""
-    looks_empty = f"{value} RLIKE r'{_EMPTY_UNLESS_QUOTED}'"
-    return f"IF({looks_empty}, NOT {_is_string(text, field)}, coalesce({value}, '') = '')"
 
+def top_level_fields(text: Column) -> Column:
+    """An array of ``(key, value)`` for all top-level fields in their order, repeated names included."""
+    return F.map_entries(F.from_json(text, "map<string, string>", STRICT_JSON))
 
-def number_field(text: str, field: str, value: str) -> str:
-    """A field, read as ``value``, as a double; null unless it is a JSON number.
 
-    The text is parsed a second time only if the digits might stand between quotes.
-    """
-    maybe_quoted = rf"""contains({text}, concat('"', {value}, '"')) OR contains({text}, r'\u00')"""
+def json_type(value: Column) -> Column:
+    """The JSON type of a value among the :func:`top_level_fields` of a :func:`skeleton`."""
     return (
-        f"CASE WHEN {value} IS NULL OR {value} NOT RLIKE r'{_NUMBER}' THEN NULL "
-        f"WHEN IF({maybe_quoted}, {_is_string(text, field)}, false) THEN NULL "
-        f"ELSE try_cast({value} AS double) END"
+        F.when(value.isNull(), "null")
+        .when(value == "", "string")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.startswith("["), "array")
+        .when(value.startswith("{"), "object")
+        .otherwise("number")
     )
 
 
-def field_types(text: str) -> str:
-    """An array of ``(field_name, json_type)`` for the top-level fields, repeated names included."""
-    return f"""transform(
-        map_entries(from_json({_with_strings_blanked(text)}, 'map<string, string>', {_STRICT})),
-        field -> named_struct('field_name', field.key, 'json_type', CASE
-            WHEN field.value IS NULL THEN 'null'
-            WHEN field.value = '' THEN 'string'
-            WHEN field.value IN ('true', 'false') THEN 'boolean'
-            WHEN startswith(field.value, '[') THEN 'array'
-            WHEN startswith(field.value, '{{') THEN 'object'
-            ELSE 'number' END))"""
-
-
-def json_object(columns: Sequence[str]) -> str:
+def json_object(*columns: ColumnOrName) -> Column:
     """One line of JSON with the non-null columns; timestamps are ISO 8601 in UTC, to the microsecond."""
-    return f"to_json(struct({', '.join(columns)}), {_UTC_MICROS})"
+    return F.to_json(F.struct(*columns), _UTC_MICROS)
 
 
-def extended(text: str, more: str) -> str:
+def extended(text: Column, more: Column) -> Column:
     """A non-empty JSON object on one line, with the fields of the object ``more`` added last.
 
-    Nothing is re-serialized, so unknown fields and the spelling of numbers survive. In strict JSON a
-    raw line break can only stand between tokens, where a space means the same.
+    Nothing is serialized again, so unknown fields and the spelling of numbers survive. In strict JSON
+    a raw line break can only stand between tokens, where a space means the same.
     """
-    one_line = rf"replace(replace(trim(BOTH ' \t\r\n' FROM {text}), '\n', ' '), '\r', ' ')"
-    return f"transform(array({one_line}), line -> concat(left(line, length(line) - 1), ',', substr({more}, 2)))[0]"
+    after_closing_brace = F.substring_index(text, "}", -1)
+    line = F.left(text, F.length(text) - F.length(after_closing_brace) - 1)
+    for line_break in "\n\r":
+        line = F.replace(line, F.lit(line_break), F.lit(" "))
+    return F.concat(line, F.lit(","), F.substr(more, F.lit(2)))

@@ -5,11 +5,17 @@ Everything is computed on microseconds since the epoch, so the session's time zo
 
 from datetime import UTC, date, datetime, timedelta
 
-SECOND = 1_000_000
-MINUTE = 60 * SECOND
-HOUR = 60 * MINUTE
-DAY = 24 * HOUR
-WEEK = 7 * DAY
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from shoplake.functions.columns import ColumnOrName, floor_div
+
+MICROSECOND = timedelta(microseconds=1)
+SECOND = timedelta(seconds=1)
+MINUTE = timedelta(minutes=1)
+HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
+WEEK = timedelta(weeks=1)
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -18,78 +24,86 @@ _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _ISO_8601 = rf"^(?!0000)\d{{4}}-\d\d-\d\d(?:[T ]{_CLOCK}(?::[0-5]\d(?:\.\d+)?)?(?:Z|[+-]{_CLOCK})?)?\z"
 
 
-def micros(moment: date | datetime) -> int:
+def micros(span: timedelta) -> int:
+    """The length of a span in microseconds."""
+    return span // MICROSECOND
+
+
+def epoch_micros(moment: date | datetime) -> int:
     """Microseconds since the epoch. A date means its UTC midnight; a naive time is taken as UTC."""
     if not isinstance(moment, datetime):
         moment = datetime(moment.year, moment.month, moment.day)
-    return (moment.replace(tzinfo=moment.tzinfo or UTC) - _EPOCH) // timedelta(microseconds=1)
-
-
-def instant(moment: date | datetime | int) -> str:
-    """A timestamp constant, which filters push down to the scan. An int counts microseconds."""
-    return f"timestamp_micros({moment if isinstance(moment, int) else micros(moment)}L)"
+    return micros(moment.replace(tzinfo=moment.tzinfo or UTC) - _EPOCH)
 
 
-def _floored(timestamp: str, width: int) -> str:
-    return f"(unix_micros({timestamp}) - pmod(unix_micros({timestamp}), {width}L))"
+def instant(moment: date | datetime | int) -> Column:
+    """A timestamp constant, which filters push down to the scan. An int counts microseconds since the epoch."""
+    return F.timestamp_micros(F.lit(moment if isinstance(moment, int) else epoch_micros(moment)))
 
 
-def period_number(timestamp: str, width: int) -> str:
-    """Which period of ``width`` microseconds since the epoch holds the timestamp."""
-    return f"({_floored(timestamp, width)} div {width}L)"
+def period_number(timestamp: ColumnOrName, width: timedelta, origin: datetime | None = None) -> Column:
+    """Which period of this ``width`` holds the timestamp. Period 0 begins at ``origin``, by default the epoch."""
+    elapsed = F.unix_micros(timestamp)
+    return floor_div(elapsed - epoch_micros(origin) if origin else elapsed, micros(width))
 
 
-def period_start(timestamp: str, width: int) -> str:
-    """The beginning of the period of ``width`` microseconds that holds the timestamp."""
-    return f"timestamp_micros({_floored(timestamp, width)})"
+def period_start(timestamp: ColumnOrName, width: timedelta) -> Column:
+    """The beginning of the period of this ``width`` that holds the timestamp."""
+    return F.timestamp_micros(period_number(timestamp, width) * micros(width))
 
 
-def utc_date(timestamp: str) -> str:
+def utc_date(timestamp: ColumnOrName) -> Column:
     """The UTC calendar date of a timestamp."""
-    return f"date_from_unix_date(int({period_number(timestamp, DAY)}))"
+    return F.date_from_unix_date(period_number(timestamp, DAY).cast("int"))
 
 
-def utc_hour(timestamp: str) -> str:
+def utc_hour(timestamp: ColumnOrName) -> Column:
     """The UTC hour of the day, 0 to 23."""
-    return f"int(pmod({period_number(timestamp, HOUR)}, 24))"
+    return F.pmod(period_number(timestamp, HOUR), F.lit(24)).cast("int")
 
 
-def utc_week(timestamp: str) -> str:
+def utc_week(timestamp: ColumnOrName) -> Column:
     """The Monday of the UTC week of a timestamp."""
-    return f"trunc({utc_date(timestamp)}, 'week')"
+    return F.trunc(utc_date(timestamp), "week")
 
 
-def utc_month(timestamp: str) -> str:
+def utc_month(timestamp: ColumnOrName) -> Column:
     """The first day of the UTC month of a timestamp."""
-    return f"trunc({utc_date(timestamp)}, 'month')"
+    return F.trunc(utc_date(timestamp), "month")
 
 
-def shifted(timestamp: str, by: int | str) -> str:
-    """A timestamp moved by a number of microseconds, untouched by daylight saving."""
-    return f"timestamp_micros(unix_micros({timestamp}) + ({by}))"
+def utc_midnight(day: ColumnOrName) -> Column:
+    """The instant at which a date begins in UTC."""
+    return F.timestamp_micros(F.unix_date(day) * micros(DAY))
 
 
-def micros_between(start: str, end: str) -> str:
-    """Microseconds elapsed from ``start`` to ``end``."""
-    return f"(unix_micros({end}) - unix_micros({start}))"
+def shifted(timestamp: ColumnOrName, by: timedelta) -> Column:
+    """A timestamp moved by an exact span, untouched by daylight saving."""
+    return F.timestamp_micros(F.unix_micros(timestamp) + micros(by))
 
 
-def seconds_between(start: str, end: str) -> str:
-    """Whole seconds elapsed from ``start`` to a later ``end``, rounded down."""
-    return f"({micros_between(start, end)} div {SECOND})"
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Whole seconds elapsed from ``start`` to ``end``, rounded down."""
+    return floor_div(F.unix_micros(end) - F.unix_micros(start), micros(SECOND))
 
 
-def parse_iso(text: str) -> str:
+def parse_iso(text: Column) -> Column:
     """The instant that an ISO 8601 text names, cut to microseconds, or null if it names none.
 
     No offset means UTC and no time means midnight. A plain cast would not do: it takes ``2026-1-9``
     and a bare year, and refuses ``12:00Z`` and offsets beyond 18 hours.
     """
-    has_offset = f"(length({text}) > 16 AND substr({text}, -6, 1) IN ('+', '-'))"
-    wall_clock = f"IF({has_offset}, left({text}, length({text}) - 6), trim(TRAILING 'Z' FROM {text}))"
-    in_full = f"concat({wall_clock}, substr('0000-00-00T00:00:00', length({wall_clock}) + 1), 'Z')"
-    sign = f"IF(substr({text}, -6, 1) = '-', 1, -1)"
-    minutes = f"(int(substr({text}, -5, 2)) * 60 + int(right({text}, 2)))"
-    to_utc = f"IF({has_offset}, {sign} * {minutes} * {MINUTE}L, 0)"
-    moment = shifted(f"try_cast({in_full} AS timestamp)", to_utc)
-    return f"CASE WHEN {text} RLIKE r'{_ISO_8601}' THEN {moment} END"
+    sign = F.substring(text, -6, 1)
+    has_offset = sign.isin("+", "-") & (F.substring(text, -3, 1) == ":")
+    offset_minutes = F.substring(text, -5, 2).cast("bigint") * 60 + F.substring(text, -2, 2).cast("bigint")
+    offset = F.when(sign == "-", -offset_minutes).otherwise(offset_minutes) * micros(MINUTE)
+    local_time = _read_as_utc(F.left(text, F.length(text) - len("+00:00")))
+    moment = F.when(has_offset, F.timestamp_micros(F.unix_micros(local_time) - offset)).otherwise(
+        _read_as_utc(F.substring_index(text, "Z", 1))
+    )
+    return F.when(text.rlike(_ISO_8601), moment)
+
+
+def _read_as_utc(wall_clock: Column) -> Column:
+    left_out = F.substr(F.lit("0000-00-00T00:00:00"), F.length(wall_clock) + 1)
+    return F.concat(wall_clock, left_out, F.lit("Z")).try_cast("timestamp")

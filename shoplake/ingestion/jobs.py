@@ -1,68 +1,62 @@
 """Batch jobs that bring messages into the lake. Each can be run again after a stop at any point."""
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shoplake.functions.columns import computed_once
-from shoplake.functions.jsontext import extended, json_object, sole_object_fields
+from shoplake.functions.columns import aliased
+from shoplake.functions.jsontext import extended, json_object, with_object_fields
 from shoplake.ingestion.validation import (
-    IS_ACCEPTED,
+    ACCEPTED,
     accepted_events,
+    has_verdict,
     judge_messages,
     judge_text,
     rejected_records,
 )
-from shoplake.sources.lake import ADDRESS_ID, DATE_FOLDERS, Lake
+from shoplake.schema import DATE_FOLDERS
+from shoplake.sources.folders import date_parts
+from shoplake.sources.lake import Lake, address_id
 from shoplake.sources.quarantine import Quarantine
 from shoplake.sources.scratch import cached, materialize
 
+DEFAULT_LOAD = "backlog"
 
-def _route(
-    messages: DataFrame,
-    store: Callable[[DataFrame], DataFrame | None],
-    quarantine: Quarantine | None,
-    load: str,
-    may_repeat: bool,
-) -> DataFrame | None:
+
+@contextmanager
+def _sound_events(messages: DataFrame, quarantine: Quarantine | None, load: str) -> Iterator[DataFrame]:
+    """Judge the messages once, quarantine the rejects, and hand on the rest."""
     with cached(judge_messages(messages)) as judged:
         if quarantine is not None:
-            quarantine.add(rejected_records(judged), load, may_repeat)
-        return store(accepted_events(judged))
+            quarantine.add(rejected_records(judged), load)
+        yield accepted_events(judged)
 
 
-def ingest(
-    messages: DataFrame,
-    lake: Lake,
-    quarantine: Quarantine | None = None,
-    load: str = "backlog",
-    may_repeat: bool = True,
-) -> None:
-    """Append sound messages to the lake and the others to the quarantine; without one they are skipped.
+def ingest(messages: DataFrame, lake: Lake, quarantine: Quarantine | None = None, load: str = DEFAULT_LOAD) -> None:
+    """Add sound messages to the lake and the others to the quarantine; without one they are skipped.
 
-    ``load`` names this input, so that running it again adds nothing. Pass ``may_repeat=False`` for an
-    input that is known to be new, which saves looking at what is stored.
+    ``load`` names this input, so that running it again adds nothing. Give each new input a new name:
+    it is then simply appended, with no look at what is stored.
     """
-    _route(messages, lambda events: lake.append(events, may_repeat), quarantine, load, may_repeat)
+    with _sound_events(messages, quarantine, load) as events:
+        lake.add(events, load)
 
 
 def merge_backlog(
-    messages: DataFrame, lake: Lake, quarantine: Quarantine | None = None, load: str = "backlog"
+    messages: DataFrame, lake: Lake, quarantine: Quarantine | None = None, load: str = DEFAULT_LOAD
 ) -> DataFrame:
     """Like :func:`ingest`, but rewrite the affected folders, so that overwritten copies are gone at once.
 
     Returns the addresses at which a stored event was replaced.
     """
-
-    def upsert(events: DataFrame) -> DataFrame:
-        dates = [f"{part}(folder_date) AS {part}" for part in DATE_FOLDERS]
-        incoming = events.selectExpr("event_type AS folder_type", *dates, "event_id")
-        stored = lake.copies(beside=events).selectExpr("folder_type", *DATE_FOLDERS, f"{ADDRESS_ID} AS event_id")
+    with _sound_events(messages, quarantine, load) as events:
+        incoming = events.select("event_id", "event_type", *aliased(date_parts("folder_date")))
+        stored = lake.copies(beside=events).select(address_id().alias("event_id"), "folder_type", *DATE_FOLDERS)
         replaced = materialize(stored.distinct().intersect(incoming.distinct()), "replaced-addresses")
         lake.upsert(events)
-        return replaced
-
-    return _route(messages, upsert, quarantine, load, may_repeat=True)
+    return replaced
 
 
 def judge_again(records: DataFrame) -> DataFrame:
@@ -71,15 +65,15 @@ def judge_again(records: DataFrame) -> DataFrame:
     An object whose timestamp is absent, null or empty is repaired with the time it failed at, the
     closest thing known to when it happened.
     """
-    fields = sole_object_fields("payload", ("timestamp",))
-    stamped = extended("payload", json_object(["failed_at AS timestamp"]))
-    prepared = (
-        records.select("*", computed_once(_payload=fields))
-        .selectExpr("*", "_payload IS NOT NULL AND coalesce(_payload.timestamp, '') = '' AS _timeless")
-        .selectExpr("*", f"IF(_timeless, {stamped}, payload) AS text")
+    payload, fields, is_timeless = F.col("payload"), F.col("_payload"), F.col("_is_timeless")
+    stamped = extended(payload, json_object(F.col("failed_at").alias("timestamp")))
+    texts = (
+        with_object_fields(records, "_payload", payload, ["timestamp"])
+        .withColumn("_is_timeless", fields.isNotNull() & (F.coalesce(fields["timestamp"], F.lit("")) == ""))
+        .withColumn("text", F.when(is_timeless, stamped).otherwise(payload))
     )
-    outcome = f"CASE WHEN NOT {IS_ACCEPTED} THEN 'still_bad' WHEN _timeless THEN 'repaired' ELSE 'recovered' END"
-    return judge_text(prepared).selectExpr("*", f"{outcome} AS outcome").drop("_payload", "_timeless")
+    outcome = F.when(~has_verdict(ACCEPTED), "still_bad").when(is_timeless, "repaired").otherwise("recovered")
+    return judge_text(texts).withColumn("outcome", outcome).drop("_payload", "_is_timeless")
 
 
 def replay_quarantine(quarantine: Quarantine, lake: Lake) -> DataFrame:
@@ -88,7 +82,7 @@ def replay_quarantine(quarantine: Quarantine, lake: Lake) -> DataFrame:
     The lake is written first. A stop before the quarantine is rewritten only means that the next replay
     writes the same events to the same addresses.
     """
-    outcomes = materialize(judge_again(quarantine.records()), "replay-outcomes")
-    lake.upsert(outcomes.where(IS_ACCEPTED).withColumnRenamed("failed_at", "stored_at"))
-    quarantine.drop(outcomes, IS_ACCEPTED)
+    outcomes = materialize(judge_again(quarantine.records_for_update()), "replay-outcomes")
+    lake.upsert(outcomes.where(has_verdict(ACCEPTED)).withColumnRenamed("failed_at", "stored_at"))
+    quarantine.drop(outcomes, has_verdict(ACCEPTED))
     return outcomes

@@ -3,18 +3,19 @@
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.functions.times import utc_date
 from shoplake.ingestion.jobs import ingest, merge_backlog, replay_quarantine
-from shoplake.ingestion.validation import judge_messages
-from shoplake.schema import EVENT_COLUMNS, RAW_COLUMNS
+from shoplake.ingestion.validation import ADDRESS_COLUMNS, judge_messages
+from shoplake.schema import DATE_FOLDERS, EVENT_COLUMNS, RAW_COLUMNS
 from shoplake.sources import snapshot, topic
-from shoplake.sources.lake import ADDRESS_ID, DATE_FOLDERS, Lake
+from shoplake.sources.lake import Lake, address_id
 from shoplake.sources.quarantine import RETENTION, Quarantine
 from shoplake.sources.raw import RawTables
 from shoplake.sources.scratch import work_folder
 
-_ADDRESSED = ("event_type", "event_id", "folder_date", "occurred_at")
+EXPIRY_AS_OF = datetime(2026, 2, 2, tzinfo=UTC)
 
 
 def _new_lake(spark: SparkSession) -> Lake:
@@ -33,12 +34,12 @@ def _restored_quarantine(spark: SparkSession, data_dir: str) -> Quarantine:
 
 def _exposed_rows(raw: RawTables) -> DataFrame:
     raw.create_views()
-    return raw.events(type_column="table_type").select(*EVENT_COLUMNS, *DATE_FOLDERS)
+    return raw.events(type_column="folder_type").select(*EVENT_COLUMNS, *DATE_FOLDERS)
 
 
 def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every delivery and, if it is accepted, its lake address and event time."""
-    return judge_messages(snapshot.topic_messages(spark, data_dir)).select("message_id", "verdict", *_ADDRESSED)
+    return judge_messages(snapshot.topic_messages(spark, data_dir)).select("message_id", "verdict", *ADDRESS_COLUMNS)
 
 
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _new_lake(spark)
     lake.import_history(snapshot.raw_tables(spark, data_dir))
     lake.compact()
-    return lake.copies().select("folder_type", *RAW_COLUMNS)
+    return lake.raw_tables(every_copy=True).events(type_column="folder_type").select("folder_type", *RAW_COLUMNS)
 
 
 def lake_backlog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,16 +77,19 @@ def lake_backlog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _new_lake(spark)
     lake.import_history(snapshot.raw_tables(spark, data_dir), keep_greatest=("stored_at", "timestamp", "price"))
     replaced = merge_backlog(snapshot.topic_messages(spark, data_dir), lake, _new_quarantine(spark))
-    merged = lake.copies().selectExpr(
-        "folder_type", *DATE_FOLDERS, f"{ADDRESS_ID} AS event_id", "timestamp", "price", "message_id"
-    )
-    return merged.join(replaced.selectExpr("*", "true AS replaced"), replaced.columns, "left").selectExpr(
-        "folder_type AS event_type",
-        *DATE_FOLDERS,
-        "event_id",
-        "timestamp AS occurred_at",
-        "price",
-        "CASE WHEN replaced THEN 'replaced' WHEN message_id IS NULL THEN 'kept' ELSE 'inserted' END AS outcome",
+    outcome = F.when(F.col("replaced"), "replaced").when(F.col("message_id").isNull(), "kept").otherwise("inserted")
+    return (
+        lake.copies()
+        .withColumn("event_id", address_id())
+        .join(replaced.withColumn("replaced", F.lit(True)), replaced.columns, "left")
+        .select(
+            F.col("folder_type").alias("event_type"),
+            *DATE_FOLDERS,
+            "event_id",
+            F.col("timestamp").alias("occurred_at"),
+            "price",
+            outcome.alias("outcome"),
+        )
     )
 
 
@@ -96,20 +100,16 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_retention(
-    spark: SparkSession,
-    data_dir: str,
-    as_of: datetime = datetime(2026, 2, 2, tzinfo=UTC),
-    retention: timedelta = RETENTION,
+    spark: SparkSession, data_dir: str, as_of: datetime = EXPIRY_AS_OF, retention: timedelta = RETENTION
 ) -> DataFrame:
     """Store the quarantined records, expire the old ones, and return those that remain."""
     quarantine = _restored_quarantine(spark, data_dir)
     quarantine.expire(as_of, retention)
-    return quarantine.records().selectExpr(
-        "record_id", f"{utc_date('failed_at')} AS failed_date", "failed_at", "error", "payload"
-    )
+    failed_date = utc_date("failed_at").alias("failed_date")
+    return quarantine.records().select("record_id", failed_date, "failed_at", "error", "payload")
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the quarantined records into a lake and return what became of each."""
     outcomes = replay_quarantine(_restored_quarantine(spark, data_dir), _new_lake(spark))
-    return outcomes.select("record_id", "outcome", *_ADDRESSED)
+    return outcomes.select("record_id", "outcome", *ADDRESS_COLUMNS)

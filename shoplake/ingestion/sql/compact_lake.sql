@@ -1,6 +1,6 @@
 SELECT kind AS folder_type, event_id, event_type, session_id, user_id, ts AS "timestamp", device, location,
        product_id, product_name, category, price, ad_source, campaign_id, year, month, day, stored AS stored_at
-FROM {{all_events}}
+FROM {{raw_events}}
 QUALIFY row_number() OVER (
     PARTITION BY kind, year, month, day, coalesce(event_id, 'unknown')
     ORDER BY stored DESC, event_id DESC, event_type DESC, session_id DESC, user_id DESC, ts DESC, device DESC,

@@ -1,6 +1,6 @@
 WITH held AS (
     SELECT kind AS event_type, year, month, day, coalesce(e.event_id, 'unknown') AS event_id, ts, price
-    FROM {{all_events}} e
+    FROM {{raw_events}} e
     QUALIFY row_number() OVER (
         PARTITION BY kind, year, month, day, coalesce(e.event_id, 'unknown')
         ORDER BY stored DESC, ts DESC, price DESC NULLS LAST) = 1

@@ -3,26 +3,40 @@
 It is a narrow projection of built-in expressions: no shuffle, no Python, and no input makes it raise.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.columns import computed_once
-from shoplake.functions.jsontext import decode_base64_text, is_empty_field, sole_object_fields
+from shoplake.functions.columns import evaluated_once
+from shoplake.functions.jsontext import is_empty_field, with_decoded_text, with_object_fields
 from shoplake.functions.times import parse_iso
-from shoplake.schema import UNKNOWN_EVENT_ID
+from shoplake.schema import RAW_COLUMNS, UNKNOWN_EVENT_ID
+from shoplake.sources.bodies import parse_bodies
+from shoplake.sources.folders import date_parts
+from shoplake.sources.raw import MixedRawTables, RawTables
 
 ACCEPTED = "accepted"
-IS_ACCEPTED = f"verdict = '{ACCEPTED}'"
-
-# The verdicts on a rejected message, in the order they are tried, and the error that each records.
-REJECTIONS = {
-    "undecodable": "Data is not base64 of UTF-8 text",
-    "not_object": "Text is not exactly one JSON object",
-    "missing_field": "Missing 'timestamp' or 'event_type'",
-    "bad_timestamp": "Field 'timestamp' is not an ISO 8601 date or time",
+UNDECODABLE = "undecodable"
+NOT_OBJECT = "not_object"
+MISSING_FIELD = "missing_field"
+BAD_TIMESTAMP = "bad_timestamp"
+
+# The error that each rejection records in the quarantine, and the payload of a message without a text.
+ERRORS = {
+    UNDECODABLE: "Data is not base64 of UTF-8 text",
+    NOT_OBJECT: "Text is not exactly one JSON object",
+    MISSING_FIELD: "Missing 'timestamp' or 'event_type'",
+    BAD_TIMESTAMP: "Field 'timestamp' is not an ISO 8601 date or time",
 }
 UNKNOWN_PAYLOAD = "Unknown payload"
 
+REJECTIONS = tuple(ERRORS)
+ADDRESS_COLUMNS = ("event_type", "event_id", "folder_date", "occurred_at")
+
+
+def has_verdict(verdict: str) -> Column:
+    """Whether a judged row got this verdict."""
+    return F.col("verdict") == verdict
+
 
 def judge_text(rows: DataFrame) -> DataFrame:
     """Judge the JSON in column ``text``, where null stands for data that could not be decoded.
@@ -31,38 +45,39 @@ def judge_text(rows: DataFrame) -> DataFrame:
     ``folder_date``. The last is the date as the client wrote it, which need not be the UTC date.
     Only the type and the time are checked; whatever else the object holds is stored as it is.
     """
-    fields = sole_object_fields("text", ("event_id", "event_type", "timestamp"))
-    missing = " OR ".join(is_empty_field("text", name, f"_fields.{name}") for name in ("timestamp", "event_type"))
-    verdict = f"""CASE
-        WHEN text IS NULL THEN 'undecodable'
-        WHEN _fields IS NULL THEN 'not_object'
-        WHEN {missing} THEN 'missing_field'
-        WHEN _instant IS NULL THEN 'bad_timestamp'
-        ELSE '{ACCEPTED}' END"""
+    text, fields, moment = F.col("text"), F.col("_fields"), F.col("_moment")
+    event_id, event_type, timestamp = fields["event_id"], fields["event_type"], fields["timestamp"]
+    lacks_a_field = is_empty_field(text, "timestamp", timestamp) | is_empty_field(text, "event_type", event_type)
+    verdict = (
+        F.when(text.isNull(), UNDECODABLE)
+        .when(fields.isNull(), NOT_OBJECT)
+        .when(lacks_a_field, MISSING_FIELD)
+        .when(moment.isNull(), BAD_TIMESTAMP)
+        .otherwise(ACCEPTED)
+    )
     address = {
-        "event_type": "_fields.event_type",
-        "event_id": f"coalesce(_fields.event_id, '{UNKNOWN_EVENT_ID}')",
-        "folder_date": "try_cast(left(_fields.timestamp, 10) AS date)",
-        "occurred_at": "_instant",
+        "event_type": event_type,
+        "event_id": F.coalesce(event_id, F.lit(UNKNOWN_EVENT_ID)),
+        "folder_date": F.substring(timestamp, 1, len("YYYY-MM-DD")).try_cast("date"),
+        "occurred_at": moment,
     }
     return (
-        rows.select("*", computed_once(_fields=fields))
-        .selectExpr("*", f"{parse_iso('_fields.timestamp')} AS _instant")
-        .select("*", computed_once(verdict=verdict))
-        .selectExpr(
-            *rows.columns, "verdict", *(f"IF({IS_ACCEPTED}, {sql}, NULL) AS {name}" for name, sql in address.items())
-        )
+        with_object_fields(rows, "_fields", text, ("event_id", "event_type", "timestamp"))
+        .withColumn("_moment", parse_iso(timestamp))
+        .select("*", evaluated_once(verdict=verdict))
+        .withColumns({name: F.when(has_verdict(ACCEPTED), value) for name, value in address.items()})
+        .drop("_fields", "_moment")
     )
 
 
 def judge_messages(messages: DataFrame) -> DataFrame:
     """Decode each message's ``data`` into ``text`` and judge it; see :func:`judge_text`."""
-    return judge_text(messages.selectExpr("message_id", "publish_time", f"{decode_base64_text('data')} AS text"))
+    return judge_text(with_decoded_text(messages, "text", F.col("data")).select("message_id", "publish_time", "text"))
 
 
 def accepted_events(judged: DataFrame) -> DataFrame:
     """The accepted messages, ready for the lake."""
-    return judged.where(IS_ACCEPTED).withColumnRenamed("publish_time", "stored_at")
+    return judged.where(has_verdict(ACCEPTED)).withColumnRenamed("publish_time", "stored_at")
 
 
 def rejected_records(judged: DataFrame) -> DataFrame:
@@ -70,15 +85,21 @@ def rejected_records(judged: DataFrame) -> DataFrame:
 
     They are dated by their publish time, not by the clock, so a repeated run files them identically.
     """
-    errors = F.create_map(*(F.lit(text) for pair in REJECTIONS.items() for text in pair))
-    return (
-        judged.where(f"NOT {IS_ACCEPTED}")
-        .withColumn("error", errors[F.col("verdict")])
-        .selectExpr(
-            "message_id",
-            "publish_time AS failed_at",
-            "verdict AS reason",
-            "error",
-            f"coalesce(text, '{UNKNOWN_PAYLOAD}') AS payload",
-        )
+    return judged.where(~has_verdict(ACCEPTED)).select(
+        "message_id",
+        F.col("publish_time").alias("failed_at"),
+        F.col("verdict").alias("reason"),
+        F.coalesce(*(F.when(has_verdict(verdict), error) for verdict, error in ERRORS.items())).alias("error"),
+        F.coalesce("text", F.lit(UNKNOWN_PAYLOAD)).alias("payload"),
+    )
+
+
+def as_raw_tables(messages: DataFrame) -> RawTables:
+    """The accepted deliveries as raw tables with an extra ``message_id``, for jobs that cannot wait for the lake."""
+    events = accepted_events(judge_messages(messages))
+    kept = (F.col("event_type").alias("judged_type"), "folder_date", "stored_at", "message_id")
+    # Taking the type from the verdict lets a filter on it run before the bodies are parsed in full.
+    rows = parse_bodies(events, "text", *kept).withColumns(
+        {"event_type": F.col("judged_type"), **date_parts("folder_date")}
     )
+    return MixedRawTables(rows.select(*RAW_COLUMNS, "message_id"))

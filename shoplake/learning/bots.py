@@ -4,10 +4,11 @@ Most users are people, so the bulk of users shows what is normal for each trait.
 quantiles, which scripted users cannot shift however much traffic they make.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shoplake.functions.columns import named
-from shoplake.functions.times import DAY, MINUTE, period_number
+from shoplake.functions.columns import added_up
+from shoplake.functions.times import DAY, MINUTE, period_number, utc_hour
 from shoplake.sources.raw import RawTables
 from shoplake.sources.scratch import materialize
 
@@ -27,36 +28,32 @@ _MIN_LOG_SPREAD = 0.35
 
 def user_traits(raw: RawTables) -> DataFrame:
     """The traits of every known user. Copies of an event count once, and all are summed per day first."""
-    events = raw.events().where("user_id IS NOT NULL")
+    user_day = ["user_id", "day"]
+    events = raw.events().where(F.col("user_id").isNotNull()).withColumn("day", period_number("timestamp", DAY))
+    hour_bit = F.pow(2, utc_hour("timestamp")).cast("int")
     pace = (
-        events.groupBy("user_id", *named(day=period_number("timestamp", DAY), minute=period_number("timestamp", MINUTE)))
-        .agg(*named(events="count(DISTINCT timestamp)"))
-        .groupBy("user_id", "day")
+        events.groupBy(*user_day, period_number("timestamp", MINUTE), hour_bit.alias("hour_bit"))
+        .agg(F.count_distinct("timestamp").alias("events"))
+        .groupBy(*user_day)
         .agg(
-            *named(
-                events="sum(events)",
-                peak="max(events)",
-                minutes="count(*)",
-                hours="bit_or(shiftleft(1, int(pmod(minute, 1440) div 60)))",
-            )
+            F.sum("events").alias("events"),
+            F.max("events").alias("peak"),
+            F.count("*").alias("minutes"),
+            F.bit_or("hour_bit").alias("hour_bits"),
         )
     )
-    breadth = events.groupBy("user_id", *named(day=period_number("timestamp", DAY))).agg(
-        *named(products="count(DISTINCT product_id)")
-    )
+    breadth = events.groupBy(*user_day).agg(F.count_distinct("product_id").alias("products"))
     return (
-        pace.join(breadth, ["user_id", "day"])
+        pace.join(breadth, user_day)
         .groupBy("user_id")
         .agg(
-            *named(
-                events="sum(events)",
-                peak_events_per_minute="max(peak)",
-                events_per_active_minute="sum(events) / sum(minutes)",
-                peak_products_per_day="max(products)",
-                products_per_active_day="avg(products)",
-                active_hours_per_day="avg(bit_count(hours))",
-                hours_of_day_seen="bit_count(bit_or(hours))",
-            )
+            F.sum("events").alias("events"),
+            F.max("peak").alias("peak_events_per_minute"),
+            (F.sum("events") / F.sum("minutes")).alias("events_per_active_minute"),
+            F.max("products").alias("peak_products_per_day"),
+            F.avg("products").alias("products_per_active_day"),
+            F.avg(F.bit_count("hour_bits")).alias("active_hours_per_day"),
+            F.bit_count(F.bit_or("hour_bits")).alias("hours_of_day_seen"),
         )
     )
 
@@ -68,18 +65,18 @@ def score_users(raw: RawTables) -> DataFrame:
     logarithm lies above the median. Being slower or narrower than usual is not held against anyone.
     """
     users = materialize(user_traits(raw), "user-traits")
-    logs = {trait: f"ln(greatest({trait}, 1))" for traits in TRAITS.values() for trait in traits}
-    norms = users.select(*named(**{trait: f"percentile_approx({log}, array(0.5, 0.95))" for trait, log in logs.items()})).first()
+    logs = {trait: F.ln(F.greatest(trait, F.lit(1))) for traits in TRAITS.values() for trait in traits}
+    norms = users.agg(*(F.percentile_approx(log, [0.5, 0.95]).alias(trait) for trait, log in logs.items())).first()
 
-    def excess(trait: str) -> str:
+    def excess(trait: str) -> Column:
         middle, high = norms[trait] or (0.0, 0.0)
         spread = max((high - middle) / _Z_OF_95TH_PERCENTILE, _MIN_LOG_SPREAD)
-        return f"greatest(({logs[trait]} - {middle:.17e}) / {spread:.17e}, 0)"
+        return F.greatest((logs[trait] - middle) / spread, F.lit(0))
 
-    deviations = {f"{aspect}_deviation": f"({' + '.join(map(excess, traits))}) / {len(traits)}" for aspect, traits in TRAITS.items()}
-    squared = " + ".join(f"pow({name}, 2)" for name in deviations)
+    deviations = {f"{aspect}_deviation": added_up(map(excess, traits)) / len(traits) for aspect, traits in TRAITS.items()}
+    overall_squared = added_up(F.col(name) ** 2 for name in deviations)
     return (
-        users.select("*", *named(**deviations))
-        .selectExpr("*", f"1 - pow(2, -({squared}) / {SUSPECT_DEVIATION**2}D) AS bot_score")
-        .selectExpr("*", "bot_score >= 0.5 AS is_suspect")
+        users.withColumns(deviations)
+        .withColumn("bot_score", 1 - F.pow(0.5, overall_squared / SUSPECT_DEVIATION**2))
+        .withColumn("is_suspect", F.col("bot_score") >= 0.5)
     )

@@ -1,45 +1,46 @@
-"""Logistic regression over features written as SQL expressions."""
+"""Logistic regression over features given as columns."""
 
 from collections.abc import Callable, Mapping
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _HASHED_FEATURES = 2**12
 _RIDGE = 10.0
 _MAX_PASSES = 25
+_TOLERANCE = 1e-4
 
 
-def fit_probability(cases: DataFrame, label: str, features: Mapping[str, str]) -> Callable[[DataFrame, str], DataFrame]:
+def _vectorized(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
+    inputs = {f"_{name}": feature for name, feature in features.items()}
+    values = rows.withColumns(inputs)
+    numbers = {name: F.col(name).cast("double") for name, kind in values.dtypes if name in inputs and kind != "string"}
+    finite = {name: F.when(F.abs(number) < float("inf"), number).otherwise(0) for name, number in numbers.items()}
+    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=list(inputs), outputCol="features")
+    return hasher.transform(values.withColumns(finite))
+
+
+def fit_probability(
+    cases: DataFrame, label: Column, features: Mapping[str, Column]
+) -> Callable[[DataFrame, str], DataFrame]:
     """Learn the chance of the boolean ``label``; return a function that adds it to rows as a named column.
 
     Text features are categories. They are hashed, so there is no vocabulary to collect and an unseen
     value does no harm. A number that is null or not finite counts as 0. The ridge penalty has a fixed
     total weight and so fades as cases grow. Without both outcomes the smoothed base rate is predicted.
     """
-    columns = [f"_{name}" for name in features]
-    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=columns, outputCol="features")
-
-    def vectorized(rows: DataFrame) -> DataFrame:
-        values = rows.selectExpr("*", *(f"{sql} AS _{name}" for name, sql in features.items()))
-        kinds = dict(values.dtypes)
-        cleaned = [
-            name if kinds[name] == "string" else f"IF(abs(double({name})) < double('inf'), double({name}), 0) AS {name}"
-            for name in columns
-        ]
-        return hasher.transform(values.selectExpr(*rows.columns, *cleaned))
-
-    count, positives = cases.selectExpr("count(*)", f"count_if({label})").first()
+    count, positives = cases.agg(F.count("*"), F.count_if(label)).first()
     if positives in (0, count):
         return lambda rows, name: rows.withColumn(name, F.lit((positives + 1) / (count + 2)))
 
-    training = vectorized(cases).selectExpr("features", f"double({label}) AS label")
-    model = LogisticRegression(regParam=_RIDGE / count, maxIter=_MAX_PASSES, tol=1e-4).fit(training)
+    training = _vectorized(cases, features).select("features", label.cast("double").alias("label"))
+    model = LogisticRegression(regParam=_RIDGE / count, maxIter=_MAX_PASSES, tol=_TOLERANCE).fit(training)
 
     def predict(rows: DataFrame, name: str) -> DataFrame:
-        return model.transform(vectorized(rows)).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+        chance = vector_to_array("probability")[1]
+        return model.transform(_vectorized(rows, features)).select(*rows.columns, chance.alias(name))
 
     return predict

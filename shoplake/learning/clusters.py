@@ -5,21 +5,71 @@ users. Spark's own k-means ignores weights when it seeds, and would start from t
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shoplake.functions.columns import events_of, named
+from shoplake.functions.columns import added_up
+from shoplake.functions.measures import count_of
 from shoplake.schema import AD_CLICK, ADD_TO_CART, PAGE_VIEW, PURCHASE
 from shoplake.sources.raw import RawTables
-from shoplake.sources.scratch import cached, materialize
+from shoplake.sources.scratch import materialize
 
 COUNTS = {"page_views": PAGE_VIEW, "cart_adds": ADD_TO_CART, "purchases": PURCHASE, "ad_clicks": AD_CLICK}
-
 SEED_POINTS = 5000
+
 _RESTARTS = 30
 _MAX_STEPS = 30
 _MIN_GAIN = 1e-3
 
 
+def segment_users(raw: RawTables, segments: int = 5, seed_points: int = SEED_POINTS) -> DataFrame:
+    """Each user's event counts, ``cluster`` and ``distance`` from that cluster's mean.
+
+    The centers start from the ``seed_points`` most common points and are then moved, on all points,
+    until a step gains next to nothing.
+    """
+    users = materialize(
+        raw.events()
+        .where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(*(count_of(event_type).alias(name) for name, event_type in COUNTS.items())),
+        "user-counts",
+    )
+    points = materialize(users.groupBy(*COUNTS).agg(F.count("*").alias("users")), "distinct-points")
+    common = np.array(points.orderBy("users", *COUNTS, ascending=False).take(seed_points), dtype=float)
+    if not len(common):
+        return users.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
+
+    centers = _starting_centers(np.log1p(common[:, :-1]), common[:, -1], min(segments, len(common)))
+    means, cost = _cluster_means(points, centers)
+    for _ in range(_MAX_STEPS):
+        next_means, next_cost = _cluster_means(points, means)
+        if len(next_means) < len(means) or next_cost >= cost * (1 - _MIN_GAIN):
+            break
+        centers, means, cost = means, next_means, next_cost
+    distance = F.sqrt(_squared_distances(means)[F.col("cluster")])
+    return _assigned(users, centers).select(*users.columns, "cluster", distance.alias("distance"))
+
+
+def _squared_distances(centers: np.ndarray) -> Column:
+    point = [F.log1p(name) for name in COUNTS]
+    return F.array(*(added_up((axis - at) ** 2 for axis, at in zip(point, center)) for center in centers.tolist()))
+
+
+def _assigned(rows: DataFrame, centers: np.ndarray) -> DataFrame:
+    nearest = F.array_position("gaps", F.array_min("gaps")).cast("int") - 1
+    return rows.withColumn("gaps", _squared_distances(centers)).withColumn("cluster", nearest)
+
+
+def _cluster_means(points: DataFrame, centers: np.ndarray) -> tuple[np.ndarray, float]:
+    """One step of Lloyd's algorithm over all points: the mean of each cluster, and the cost before the move."""
+    users = F.col("users")
+    mean = F.array(*(F.sum(users * F.log1p(name)) / F.sum(users) for name in COUNTS))
+    cost = F.sum(users * F.array_min("gaps"))
+    clusters = _assigned(points, centers).groupBy("cluster").agg(mean.alias("mean"), cost.alias("cost")).collect()
+    return np.array([cluster.mean for cluster in sorted(clusters)]), sum(cluster.cost for cluster in clusters)
+
+
 def _starting_centers(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
     """The best of several short weighted k-means++ runs. Each of its centers is nearest to some point."""
     random = np.random.default_rng(0)
@@ -42,52 +92,5 @@ def _starting_centers(points: np.ndarray, weights: np.ndarray, count: int) -> np
             centers = moved
         return centers
 
-    return min((attempt() for _ in range(_RESTARTS)), key=lambda centers: weights @ squared_distances(centers).min(axis=1))
-
-
-def _squared_distances(centers: np.ndarray) -> str:
-    each = (" + ".join(f"pow(log1p({name}) - {at:.17e}, 2)" for name, at in zip(COUNTS, center)) for center in centers)
-    return f"array({', '.join(each)})"
-
-
-def _assigned(rows: DataFrame, centers: np.ndarray) -> DataFrame:
-    return rows.selectExpr("*", f"{_squared_distances(centers)} AS gaps").selectExpr(
-        "*", "int(array_position(gaps, array_min(gaps))) - 1 AS cluster"
-    )
-
-
-def _means(points: DataFrame, centers: np.ndarray) -> tuple[np.ndarray, float]:
-    """One step of Lloyd's algorithm over all points: the mean of each cluster, and the cost before the move."""
-    means = {name: f"sum(users * log1p({name})) / sum(users)" for name in COUNTS}
-    clusters = sorted(
-        _assigned(points, centers).groupBy("cluster").agg(*named(**means, cost="sum(users * array_min(gaps))")).collect()
-    )
-    return np.array([[row[name] for name in COUNTS] for row in clusters]), sum(row.cost for row in clusters)
-
-
-def segment_users(raw: RawTables, segments: int = 5, seed_points: int = SEED_POINTS) -> DataFrame:
-    """Each user's event counts, ``cluster`` and ``distance`` from that cluster's mean.
-
-    The centers start from the ``seed_points`` most common points and are then moved, on all points,
-    until a step gains next to nothing.
-    """
-    users = materialize(
-        raw.events()
-        .where("user_id IS NOT NULL")
-        .groupBy("user_id")
-        .agg(*named(**{name: events_of(kind) for name, kind in COUNTS.items()})),
-        "user-counts",
-    )
-    with cached(users.groupBy(*COUNTS).agg(*named(users="count(*)"))) as points:
-        common = np.array(points.orderBy("users", *COUNTS, ascending=False).take(seed_points), dtype=float)
-        if not len(common):
-            return users.selectExpr("*", "0 AS cluster", "0D AS distance")
-        centers = _starting_centers(np.log1p(common[:, :-1]), common[:, -1], min(segments, len(common)))
-        means, cost = _means(points, centers)
-        for _ in range(_MAX_STEPS):
-            next_means, next_cost = _means(points, means)
-            if len(next_means) < len(means) or next_cost >= cost * (1 - _MIN_GAIN):
-                break
-            centers, means, cost = means, next_means, next_cost
-    distance = f"sqrt({_squared_distances(means)}[cluster]) AS distance"
-    return _assigned(users, centers).selectExpr(*users.columns, "cluster", distance)
+    attempts = [attempt() for _ in range(_RESTARTS)]
+    return min(attempts, key=lambda centers: weights @ squared_distances(centers).min(axis=1))

@@ -2,9 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shoplake.functions.columns import named
+from shoplake.functions.measures import is_type
 from shoplake.functions.times import instant
 from shoplake.learning.classifier import fit_probability
 from shoplake.operators.joins import lookup
@@ -13,79 +14,91 @@ from shoplake.schema import AD_CLICK, PAGE_VIEW, PURCHASE, UNKNOWN_SOURCE
 from shoplake.sources.raw import RawTables
 from shoplake.sources.scratch import materialize
 
-FEATURES = {
-    "device": "device",
-    "ad_source": "ad_source",
-    "views": "string(least(views, 8))",
-    "price": "log1p(coalesce(list_price, price))",
-    "discount": "least(greatest(1 - try_divide(price, list_price), 0), 0.5)",
-    "earlier_orders": "log1p(least(earlier_orders, 20))",
-    "earlier_carts": "log1p(least(earlier_carts, 20))",
-    "earlier_conversion": "least((earlier_orders + 1) / (earlier_carts + 2), 1) - 0.5",
-}
 
+def score_carts(raw: RawTables, catalog: DataFrame, split: datetime) -> DataFrame:
+    """Learn from the visits decided before ``split`` and give each later one its ``score``."""
+    cases = materialize(cart_cases(raw, catalog), "cart-cases")
+    is_past = F.col("decided_at") < instant(split)
+    predict = fit_probability(cases.where(is_past), F.col("purchased"), _features())
+    return predict(cases.where(~is_past), "score").select("session_id", "decided_at", "purchased", "score")
+
+
+def _features() -> dict[str, Column]:
+    """Counts level off, so that a scripted user's thousands weigh no more than a loyal customer's dozens."""
+    orders, carts = F.col("earlier_orders"), F.col("earlier_carts")
+    discount = 1 - F.try_divide("price", "list_price")
+    return {
+        "device": F.col("device"),
+        "ad_source": F.col("ad_source"),
+        "views": F.least("views", F.lit(8)).cast("string"),
+        "price": F.log1p(F.coalesce("list_price", "price")),
+        "discount": F.least(F.greatest(discount, F.lit(0)), F.lit(0.5)),
+        "earlier_orders": F.log1p(F.least(orders, F.lit(20))),
+        "earlier_carts": F.log1p(F.least(carts, F.lit(20))),
+        "earlier_conversion": F.least((orders + 1) / (carts + 2), F.lit(1)) - 0.5,
+    }
 
-def cart_decisions(raw: RawTables, catalog: DataFrame) -> DataFrame:
+
+def cart_cases(raw: RawTables, catalog: DataFrame) -> DataFrame:
     """One row per visit with a cart add: what was known at the first one, and whether it ``purchased``.
 
     The user's history is taken as of that moment and never includes the visit's own purchases,
     not even those that a wrong clock dates before the cart add.
     """
+    first_add = F.min(F.struct(F.col("timestamp").alias("decided_at"), "user_id", "device", "product_id", "price"))
     decisions = materialize(
-        raw.cart_adds.where("session_id IS NOT NULL")
+        raw.cart_adds.where(F.col("session_id").isNotNull())
         .groupBy("session_id")
-        .agg(*named(first="min(struct(timestamp AS decided_at, user_id, device, product_id, price))"))
+        .agg(first_add.alias("first"))
         .select("session_id", "first.*"),
         "cart-decisions",
     )
-    in_visit = raw.events(AD_CLICK, PAGE_VIEW, PURCHASE).selectExpr(
-        "session_id", "event_type", "timestamp", "user_id AS actor", f"coalesce(ad_source, '{UNKNOWN_SOURCE}') AS ad_source"
-    )
-
-    def so_far(event_type: str) -> str:
-        return f"event_type = '{event_type}' AND timestamp <= decided_at"
-
-    visits = (
-        lookup(in_visit, decisions.select("session_id", "decided_at", "user_id"), ["session_id"])
-        .groupBy("session_id")
-        .agg(
-            *named(
-                purchased=f"bool_or(event_type = '{PURCHASE}')",
-                views=f"count_if({so_far(PAGE_VIEW)})",
-                ad_source=f"min(ad_source) FILTER (WHERE {so_far(AD_CLICK)})",
-                own_orders=f"count_if({so_far(PURCHASE)} AND actor = user_id)",
-            )
-        )
-    )
-    moments = (
-        decisions.selectExpr("user_id", "decided_at", "1 AS carts", "0 AS orders")
-        .union(raw.purchases.selectExpr("user_id", "timestamp", "0", "1"))
-        .where("user_id IS NOT NULL")
-        .groupBy("user_id", "decided_at")
-        .agg(*named(carts="sum(carts)", orders="sum(orders)"))
-    )
-    history = running(moments, "user_id", "decided_at", "sum", {"all_carts": "carts", "all_orders": "orders"}, wanted="carts > 0")
+    in_context = decisions.join(_rest_of_visit(raw, decisions), "session_id", "left")
     return (
-        lookup(decisions.join(visits, "session_id", "left"), history, ["user_id", "decided_at"], "left")
-        .join(catalog.selectExpr("product_id", "price AS list_price"), "product_id", "left")
-        .selectExpr(
+        lookup(in_context, _user_history(raw, decisions), ["user_id", "decided_at"], "left")
+        .join(catalog.select("product_id", F.col("price").alias("list_price")), "product_id", "left")
+        .fillna({"purchased": False, "views": 0, "own_orders": 0, "orders_so_far": 0, "carts_so_far": 1})
+        .select(
             "session_id",
             "decided_at",
-            "purchased IS TRUE AS purchased",
+            "purchased",
             "device",
             "ad_source",
             "price",
             "list_price",
-            "coalesce(views, 0) AS views",
-            "coalesce(all_carts - 1, 0) AS earlier_carts",
-            "coalesce(all_orders, 0) - coalesce(own_orders, 0) AS earlier_orders",
+            "views",
+            (F.col("carts_so_far") - 1).alias("earlier_carts"),
+            (F.col("orders_so_far") - F.col("own_orders")).alias("earlier_orders"),
         )
     )
 
 
-def score_carts(raw: RawTables, catalog: DataFrame, split: datetime) -> DataFrame:
-    """Learn from the visits decided before ``split`` and give each later one its ``score``."""
-    cases = materialize(cart_decisions(raw, catalog), "cart-cases")
-    predict = fit_probability(cases.where(f"decided_at < {instant(split)}"), "purchased", FEATURES)
-    scored = predict(cases.where(f"decided_at >= {instant(split)}"), "score")
-    return scored.select("session_id", "decided_at", "purchased", "score")
+def _rest_of_visit(raw: RawTables, decisions: DataFrame) -> DataFrame:
+    """Per visit: whether it ever purchased, and its views, ad source and own orders up to the decision."""
+    so_far = F.col("timestamp") <= F.col("decided_at")
+    deciders = decisions.select("session_id", "decided_at", F.col("user_id").alias("decider"))
+    ad_source = F.when(so_far & is_type(AD_CLICK), F.coalesce("ad_source", F.lit(UNKNOWN_SOURCE)))
+    return (
+        lookup(raw.events(AD_CLICK, PAGE_VIEW, PURCHASE), deciders, ["session_id"])
+        .groupBy("session_id")
+        .agg(
+            F.bool_or(is_type(PURCHASE)).alias("purchased"),
+            F.count_if(so_far & is_type(PAGE_VIEW)).alias("views"),
+            F.min(ad_source).alias("ad_source"),
+            F.count_if(so_far & is_type(PURCHASE) & (F.col("user_id") == F.col("decider"))).alias("own_orders"),
+        )
+    )
+
+
+def _user_history(raw: RawTables, decisions: DataFrame) -> DataFrame:
+    """At each moment of a decision: how many carts the user has started, and how many orders placed, so far."""
+    carts = decisions.select("user_id", "decided_at", F.lit(True).alias("is_cart"))
+    moments = materialize(
+        carts.union(raw.purchases.select("user_id", "timestamp", F.lit(False)))
+        .where(F.col("user_id").isNotNull())
+        .groupBy("user_id", "decided_at")
+        .agg(F.count_if("is_cart").alias("carts"), F.count_if(~F.col("is_cart")).alias("orders")),
+        "cart-timeline",
+    )
+    totals = {"carts_so_far": F.col("carts"), "orders_so_far": F.col("orders")}
+    return running(moments, "user_id", "decided_at", F.sum, totals).where(F.col("carts") > 0)

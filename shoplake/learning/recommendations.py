@@ -11,9 +11,10 @@ exact top list without scoring every product for every user.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from shoplake.functions.columns import named
+from shoplake.functions.columns import as_rows
 from shoplake.functions.times import instant
 from shoplake.operators.joins import lookup
 from shoplake.operators.ranking import top_per_group
@@ -23,62 +24,70 @@ from shoplake.sources.scratch import materialize
 
 # Everybody's mix of categories counts for as much as this many of the user's own products.
 PRIOR_PRODUCTS = 3
+# Every product counts as met by this many more users, so that one which nobody met still has a share.
+PRIOR_USERS = 0.01
 
 _WHOLE_CATALOG = 0
 
 
-def _shelves(met: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each product's ``position`` on its category's ``shelf`` and on that of the whole catalog.
-
-    The windows run over the catalog, which does not grow with traffic.
-    """
-    users = met.groupBy("product_id").agg(*named(users="count(*)"))
-    best_first = "ORDER BY weight DESC, product_id"
-    return (
-        catalog.join(users, "product_id", "left")
-        .selectExpr("product_id", "category", "coalesce(users, 0) + 0.01D AS weight")
-        .selectExpr(
-            "product_id",
-            "weight / sum(weight) OVER (PARTITION BY category) AS category_share",
-            "weight / sum(weight) OVER () AS catalog_share",
-            "dense_rank() OVER (ORDER BY category) AS category_shelf",
-            f"row_number() OVER (PARTITION BY category {best_first}) AS in_category",
-            f"row_number() OVER ({best_first}) AS in_catalog",
-        )
-        .selectExpr(
-            "product_id",
-            "category_share",
-            "catalog_share",
-            f"stack(2, category_shelf, in_category, {_WHOLE_CATALOG}, in_catalog) AS (shelf, position)",
-        )
-    )
-
-
 def recommend(raw: RawTables, catalog: DataFrame, until: datetime, picks: int = 10) -> DataFrame:
     """The best ``picks`` unseen products for every user who met a catalog product before ``until``."""
     met = materialize(
         raw.events(*PRODUCT_EVENT_TYPES)
-        .where(f"user_id IS NOT NULL AND timestamp < {instant(until)}")
+        .where(F.col("user_id").isNotNull() & (F.col("timestamp") < instant(until)))
         .select("user_id", "product_id")
         .join(catalog, "product_id", "left_semi")
         .distinct(),
         "interactions",
     )
     shelves = materialize(_shelves(met, catalog), "shelves")
-    first_unseen = f"slice(array_except(sequence(1, size(seen) + {picks}), seen), 1, {picks})"
-    candidates = (
-        lookup(met, shelves.select("product_id", "shelf", "position"), ["product_id"])
-        .groupBy("user_id", "shelf")
-        .agg(*named(seen="collect_list(position)"))
-        .selectExpr("user_id", "shelf", "size(seen) AS met_here", f"{first_unseen} AS unseen")
-        .selectExpr("*", "max(met_here) OVER (PARTITION BY user_id) AS met_in_all")
-        .selectExpr("user_id", "shelf", "met_here", "met_in_all", "explode(unseen) AS position")
-    )
-    own_taste = f"IF(shelf = {_WHOLE_CATALOG}, 0, met_here) * category_share"
+    own_taste = F.when(F.col("shelf") == _WHOLE_CATALOG, 0).otherwise(F.col("met_here") * F.col("category_share"))
+    score = (own_taste + F.col("catalog_share") * PRIOR_PRODUCTS) / (F.col("met_in_all") + PRIOR_PRODUCTS)
     scored = (
-        lookup(candidates, shelves, ["shelf", "position"])
+        lookup(_first_unseen(met, shelves, picks), shelves, ["shelf", "position"])
         .groupBy("user_id", "product_id")
-        .agg(*named(score=f"max(({own_taste} + {PRIOR_PRODUCTS} * catalog_share) / (met_in_all + {PRIOR_PRODUCTS}))"))
+        .agg(F.max(score).alias("score"))
     )
-    best = top_per_group(scored, ["user_id"], "score DESC, product_id", picks, "pick_rank")
+    best = top_per_group(scored, ["user_id"], [F.desc("score"), "product_id"], picks, "pick_rank")
     return best.select("user_id", "pick_rank", "product_id", "score")
+
+
+def _shelves(met: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each product's ``position`` on its category's ``shelf`` and on that of the whole catalog.
+
+    The windows run over the catalog, which does not grow with traffic.
+    """
+    weight = F.col("weight")
+    in_category, in_catalog = Window.partitionBy("category"), Window.partitionBy()
+    best_first = (weight.desc(), "product_id")
+    category_place = {"shelf": "category_number", "position": "category_position"}
+    catalog_place = {"shelf": F.lit(_WHOLE_CATALOG), "position": "catalog_position"}
+    return (
+        catalog.join(met.groupBy("product_id").count(), "product_id", "left")
+        .withColumn("weight", F.zeroifnull("count") + PRIOR_USERS)
+        .withColumns(
+            {
+                "category_share": weight / F.sum(weight).over(in_category),
+                "category_position": F.row_number().over(in_category.orderBy(*best_first)),
+                "category_number": F.dense_rank().over(in_catalog.orderBy("category")),
+                "catalog_share": weight / F.sum(weight).over(in_catalog),
+                "catalog_position": F.row_number().over(in_catalog.orderBy(*best_first)),
+            }
+        )
+        .select("product_id", "category_share", "catalog_share", as_rows(category_place, catalog_place))
+    )
+
+
+def _first_unseen(met: DataFrame, shelves: DataFrame, picks: int) -> DataFrame:
+    """The first ``picks`` unseen positions on each shelf that a user knows. No list is longer than the catalog."""
+    met_here = F.size("seen")
+    unseen = F.slice(F.array_except(F.sequence(F.lit(1), met_here + picks), "seen"), 1, picks)
+    return (
+        lookup(met, shelves.select("product_id", "shelf", "position"), ["product_id"])
+        .repartition("user_id")
+        .groupBy("user_id", "shelf")
+        .agg(F.collect_list("position").alias("seen"))
+        .withColumn("met_here", met_here)
+        .withColumn("met_in_all", F.max("met_here").over(Window.partitionBy("user_id")))
+        .select("user_id", "shelf", "met_here", "met_in_all", F.explode(unseen).alias("position"))
+    )

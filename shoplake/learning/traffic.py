@@ -3,26 +3,71 @@
 Past weeks are brought to the coming week's level, and flash sales and outages are clipped. An hour of the
 week is then estimated in two ways: by its own mean, and, more smoothly, by its weekday's level times its
 hour's. Each location blends the two by how much of their difference is more than noise.
+
+``hour`` counts from the start of the forecast, so the past is negative; ``slot`` is the hour of the week.
 """
 
 import math
 from datetime import datetime
 from statistics import median
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from shoplake.functions.columns import named
-from shoplake.functions.times import HOUR, WEEK, instant, micros
+from shoplake.functions.columns import floor_div
+from shoplake.functions.measures import total_if
+from shoplake.functions.times import HOUR, WEEK, epoch_micros, instant, micros, period_number
 from shoplake.sources.raw import RawTables
 from shoplake.sources.scratch import materialize
 
-HOURS_PER_WEEK = 168
+HOURS_PER_WEEK = WEEK // HOUR
 HISTORY_WEEKS = 8
 
+_OLDEST_HOUR = -HISTORY_WEEKS * HOURS_PER_WEEK
 _CLIP_SIGMAS = 3
 _MAX_WEEKLY_GROWTH = 0.2
 
 
+def forecast_week(raw: RawTables, start: datetime) -> DataFrame:
+    """The 168 hours from ``start`` for each location seen before: the forecast, the truth, and the week before.
+
+    After one aggregation of the views, a location has at most one row per hour of nine weeks.
+    """
+    counts = materialize(_hourly_views(raw, start), "hourly-views")
+    history = counts.where(F.col("hour").between(_OLDEST_HOUR, -1))
+    views_by_day = dict(history.groupBy(floor_div(F.col("hour"), 24)).sum("views").collect())
+    hours = _with_quiet_hours(counts, first_hour=24 * min([*views_by_day, -7]))
+    slots = _slot_means(hours, _weekly_growth(views_by_day))
+    return _blended(slots).select(
+        "location",
+        F.timestamp_micros(F.col("slot") * micros(HOUR) + epoch_micros(start)).alias("hour_start"),
+        "actual_views",
+        "week_before_views",
+        "predicted_views",
+    )
+
+
+def _hourly_views(raw: RawTables, start: datetime) -> DataFrame:
+    """Anything older than the history is lumped into one hour, where it only makes its location known."""
+    hour = F.greatest(period_number("timestamp", HOUR, origin=start), F.lit(_OLDEST_HOUR - 1))
+    return (
+        raw.page_views.where(F.col("timestamp") < instant(start + WEEK))
+        .groupBy("location", hour.alias("hour"))
+        .agg(F.count("*").alias("views"))
+    )
+
+
+def _with_quiet_hours(counts: DataFrame, first_hour: int) -> DataFrame:
+    """Every hour from ``first_hour`` to the end of the forecast, for the locations that have a past."""
+    return (
+        counts.groupBy("location")
+        .agg(F.min("hour").alias("since"), F.map_from_entries(F.collect_list(F.struct("hour", "views"))).alias("known"))
+        .where(F.col("since") < 0)
+        .withColumn("hour", F.explode(F.sequence(F.lit(first_hour), F.lit(HOURS_PER_WEEK - 1))))
+        .select("location", "hour", F.zeroifnull(F.try_element_at("known", "hour")).alias("views"))
+    )
+
+
 def _weekly_growth(views_by_day: dict[int, int]) -> float:
     """The log growth per week: the median over pairs of equal weekdays, so that odd days do not count."""
     slopes = [
@@ -34,56 +79,36 @@ def _weekly_growth(views_by_day: dict[int, int]) -> float:
     return max(-_MAX_WEEKLY_GROWTH, min(median(slopes or [0.0]), _MAX_WEEKLY_GROWTH))
 
 
-def forecast_week(raw: RawTables, start: datetime) -> DataFrame:
-    """The 168 hours from ``start`` for each location seen before: the forecast, the truth, and the week before.
-
-    After one aggregation of the views, a location has at most one row per hour of nine weeks.
-    """
-    oldest = -HISTORY_WEEKS * HOURS_PER_WEEK
-    # Anything older than the history is lumped into one hour, where it only makes its location known.
-    hour = f"int(greatest(floor((unix_micros(timestamp) - {micros(start)}L) / {HOUR}), {oldest - 1}))"
-    counts = materialize(
-        raw.page_views.where(f"timestamp < {instant(micros(start) + WEEK)}")
-        .groupBy("location", *named(hour=hour))
-        .agg(*named(views="count(*)")),
-        "hourly-views",
+def _slot_means(hours: DataFrame, weekly_growth: float) -> DataFrame:
+    """Per hour of the week: the ``mean`` of its past, grown and clipped, and the ``noise`` variance of that mean."""
+    hour, slot, level, usual = F.col("hour"), F.col("slot"), F.col("level"), F.col("usual")
+    # Counts vary in proportion to their size, by a factor that is measured over the whole location.
+    dispersion = F.avg((level - usual) ** 2 / (usual + 1)).over(Window.partitionBy("location"))
+    leeway = F.sqrt((usual + 1) * F.col("dispersion")) * _CLIP_SIGMAS
+    clipped = F.when(hour < 0, F.least(F.greatest(level, usual - leeway), usual + leeway))
+    return (
+        hours.withColumn("slot", F.pmod(hour, F.lit(HOURS_PER_WEEK)))
+        .withColumn("level", F.when(hour < 0, F.col("views") * F.exp((slot - hour) / HOURS_PER_WEEK * weekly_growth)))
+        .withColumn("usual", F.median(level).over(Window.partitionBy("location", slot)))
+        .withColumn("dispersion", dispersion)
+        .groupBy("location", slot)
+        .agg(
+            total_if(hour >= 0, "views").alias("actual_views"),
+            total_if(hour.between(-HOURS_PER_WEEK, -1), "views").alias("week_before_views"),
+            F.avg(clipped).alias("mean"),
+            F.try_divide(F.var_samp(clipped), F.count(clipped)).alias("noise"),
+        )
     )
-    days = dict(counts.where(f"hour BETWEEN {oldest} AND -1").groupBy(*named(day="floor(hour / 24)")).sum("views").collect())
-    first_hour = 24 * min([*days, -7])
-    growth = _weekly_growth(days) / HOURS_PER_WEEK
 
-    def over(*columns: str) -> str:
-        return f"OVER (PARTITION BY {', '.join(['location', *columns])})"
 
+def _blended(slots: DataFrame) -> DataFrame:
+    mean, smooth, trust = F.col("mean"), F.col("smooth"), F.col("trust")
+    location = Window.partitionBy("location")
+    weekday_level = F.avg(mean).over(Window.partitionBy("location", floor_div(F.col("slot"), 24)))
+    hour_level = F.avg(mean).over(Window.partitionBy("location", F.col("slot") % 24))
+    share_of_noise = F.try_divide(F.sum("noise").over(location), F.sum((mean - smooth) ** 2).over(location))
     return (
-        counts.groupBy("location")
-        .agg(*named(known="min(hour) < 0", by_hour="map_from_entries(collect_list(struct(hour, views)))"))
-        .where("known")
-        .selectExpr("*", f"explode(sequence({first_hour}, {HOURS_PER_WEEK - 1})) AS hour")
-        .selectExpr("location", "hour", f"pmod(hour, {HOURS_PER_WEEK}) AS slot", "coalesce(by_hour[hour], 0) AS views")
-        .selectExpr("*", f"IF(hour < 0, views * exp({growth:.17e} * (slot - hour)), NULL) AS level")
-        .selectExpr("*", f"median(level) {over('slot')} AS usual")
-        .selectExpr("*", f"{_CLIP_SIGMAS} * sqrt((usual + 1) * avg(pow(level - usual, 2) / (usual + 1)) {over()}) AS leeway")
-        .selectExpr("*", "IF(hour < 0, least(greatest(level, usual - leeway), usual + leeway), NULL) AS clipped")
-        .groupBy("location", "slot")
-        .agg(
-            *named(
-                actual_views="max(IF(hour >= 0, views, 0))",
-                week_before_views=f"max(IF(hour = slot - {HOURS_PER_WEEK}, views, 0))",
-                own="avg(clipped)",
-                noise="var_samp(clipped) / count(clipped)",
-            )
-        )
-        .selectExpr(
-            "*",
-            f"coalesce(try_divide(avg(own) {over('slot div 24')} * avg(own) {over('slot % 24')}, avg(own) {over()}), 0) AS smooth",
-        )
-        .selectExpr("*", f"greatest(1 - try_divide(sum(noise) {over()}, sum(pow(own - smooth, 2)) {over()}), 0) AS trust")
-        .selectExpr(
-            "location",
-            f"timestamp_micros({micros(start)}L + slot * {HOUR}L) AS hour_start",
-            "actual_views",
-            "week_before_views",
-            "trust * own + (1 - trust) * smooth AS predicted_views",
-        )
+        slots.withColumn("smooth", F.zeroifnull(F.try_divide(weekday_level * hour_level, F.avg(mean).over(location))))
+        .withColumn("trust", F.greatest(1 - share_of_noise, F.lit(0)))
+        .withColumn("predicted_views", trust * mean + (1 - trust) * smooth)
     )

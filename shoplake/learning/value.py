@@ -6,10 +6,11 @@ learns what they did next. It is then applied to the same description as of the
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shoplake.functions.columns import named, total
-from shoplake.functions.times import DAY, instant, micros
+from shoplake.functions.measures import count_of, is_type, purchase_revenue, total_if
+from shoplake.functions.times import DAY, instant, period_number
 from shoplake.learning.classifier import fit_probability
 from shoplake.schema import ADD_TO_CART, PURCHASE
 from shoplake.sources.raw import RawTables
@@ -20,59 +21,6 @@ _MEMORY_DAYS = 28
 # A user's own order value counts for as much as the shop's once they have this many orders.
 _PRIOR_ORDERS = 3
 
-FEATURES = {
-    "active_days": "log1p(active_days)",
-    "cart_days": "log1p(cart_days)",
-    "order_days": "log1p(order_days)",
-    "recency": "log1p(days_since_last)",
-    "returned": "days_since_first > days_since_last",
-    "habit": "active_days / (least(days_since_first, 28) + 7)",
-}
-
-
-def user_states(raw: RawTables, split: datetime, horizon_days: int) -> DataFrame:
-    """Each user as of ``days_back`` before the split, 0 or the horizon, with what they bought in the horizon after."""
-    bought = f"event_type = '{PURCHASE}'"
-    days = (
-        raw.events()
-        .where(f"user_id IS NOT NULL AND timestamp < {instant(micros(split) + horizon_days * DAY)}")
-        .groupBy("user_id", *named(day=f"floor((unix_micros(timestamp) - {micros(split)}L) / {DAY})"))
-        .agg(
-            *named(
-                carts=f"count_if(event_type = '{ADD_TO_CART}')",
-                orders=f"count_if({bought})",
-                revenue=total(f"IF({bought}, price, NULL)"),
-                spent=total(f"IF({bought} AND price > 0 AND price < double('inf'), price, NULL)"),
-            )
-        )
-    )
-
-    def fading(amount: str) -> str:
-        return f"sum(IF(age > 0, {amount} * exp(-age / {_MEMORY_DAYS}), 0))"
-
-    return (
-        days.selectExpr("*", f"explode(array(0, {horizon_days})) AS days_back")
-        .selectExpr("*", "-day - days_back AS age")
-        .where(f"age > -{horizon_days}")
-        .groupBy("user_id", "days_back")
-        .agg(
-            *named(
-                days_since_last="min(age) FILTER (WHERE age > 0)",
-                days_since_first="max(age)",
-                active_days=fading("1"),
-                cart_days=fading("sign(carts)"),
-                order_days=fading("sign(orders)"),
-                recent_orders=fading("orders"),
-                recent_spent=fading("spent"),
-                past_revenue="sum(IF(age > 0, revenue, 0))",
-                actual_orders="sum(IF(age > 0, 0, orders))",
-                actual_revenue="sum(IF(age > 0, 0, revenue))",
-                actual_spent="sum(IF(age > 0, 0, spent))",
-            )
-        )
-        .where("days_since_last IS NOT NULL")
-    )
-
 
 def forecast_value(raw: RawTables, split: datetime, horizon_days: int = 14) -> DataFrame:
     """Each user seen before ``split`` with the prediction for the horizon, beside what really happened.
@@ -82,18 +30,76 @@ def forecast_value(raw: RawTables, split: datetime, horizon_days: int = 14) -> D
     the horizon before the split.
     """
     states = materialize(user_states(raw, split, horizon_days), "user-states")
-    past, present = states.where("days_back > 0"), states.where("days_back = 0")
-    predict = fit_probability(past, "actual_orders > 0", FEATURES)
-
-    (shop_value,) = present.selectExpr("coalesce(try_divide(sum(recent_spent), sum(recent_orders)), 0)").first()
-    order_value = f"(recent_spent + {_PRIOR_ORDERS * shop_value}D) / (recent_orders + {_PRIOR_ORDERS})"
-    expected = f"buy_probability * {order_value} * (1 + recent_orders * {horizon_days / _MEMORY_DAYS}D)"
-    (calibration,) = predict(past, "buy_probability").selectExpr(f"try_divide(sum(actual_spent), sum({expected}))").first()
-    return predict(present, "buy_probability").selectExpr(
+    past, present = states.where(F.col("days_back") > 0), states.where(F.col("days_back") == 0)
+    predict = fit_probability(past, F.col("actual_orders") > 0, _features())
+
+    orders, spent = F.col("recent_orders"), F.col("recent_spent")
+    (shop_order_value,) = present.agg(F.zeroifnull(F.try_divide(F.sum(spent), F.sum(orders)))).first()
+    order_value = (spent + _PRIOR_ORDERS * shop_order_value) / (orders + _PRIOR_ORDERS)
+    expected = F.col("buy_probability") * order_value * (1 + orders * horizon_days / _MEMORY_DAYS)
+    (calibration,) = predict(past, "buy_probability").agg(F.try_divide(F.sum("actual_spent"), F.sum(expected))).first()
+    return predict(present, "buy_probability").select(
         "user_id",
         "past_revenue",
         "actual_orders",
         "actual_revenue",
         "buy_probability",
-        f"{calibration or 1}D * {expected} AS predicted_revenue",
+        (expected * (calibration or 1)).alias("predicted_revenue"),
+    )
+
+
+def _features() -> dict[str, Column]:
+    days_known = F.least("days_since_first", F.lit(_MEMORY_DAYS))
+    return {
+        "active_days": F.log1p("active_days"),
+        "cart_days": F.log1p("cart_days"),
+        "order_days": F.log1p("order_days"),
+        "recency": F.log1p("days_since_last"),
+        "returned": F.col("days_since_first") > F.col("days_since_last"),
+        "habit": F.col("active_days") / (days_known + 7),
+    }
+
+
+def _user_days(raw: RawTables, split: datetime, horizon_days: int) -> DataFrame:
+    """Each user's activity per ``day``, counted from the split. ``spent`` is revenue without impossible prices."""
+    is_sound_sale = is_type(PURCHASE) & (F.col("price") > 0) & (F.col("price") < float("inf"))
+    return (
+        raw.events()
+        .where(F.col("user_id").isNotNull() & (F.col("timestamp") < instant(split + horizon_days * DAY)))
+        .groupBy("user_id", period_number("timestamp", DAY, origin=split).alias("day"))
+        .agg(
+            count_of(ADD_TO_CART).alias("carts"),
+            count_of(PURCHASE).alias("orders"),
+            purchase_revenue().alias("revenue"),
+            total_if(is_sound_sale, "price").alias("spent"),
+        )
+    )
+
+
+def user_states(raw: RawTables, split: datetime, horizon_days: int) -> DataFrame:
+    """Each user as of ``days_back`` before the split, 0 or the horizon, with what they bought in the horizon after."""
+    age = F.col("age")
+    is_known = age > 0
+
+    def fading(amount: Column) -> Column:
+        return total_if(is_known, amount * F.exp(-age / _MEMORY_DAYS))
+
+    return (
+        _user_days(raw, split, horizon_days)
+        .withColumn("days_back", F.explode(F.lit([0, horizon_days])))
+        .withColumn("age", -F.col("day") - F.col("days_back"))
+        .where(age > -horizon_days)
+        .groupBy("user_id", "days_back")
+        .agg(
+            F.min(F.when(is_known, age)).alias("days_since_last"),
+            F.max(age).alias("days_since_first"),
+            fading(F.lit(1)).alias("active_days"),
+            fading(F.sign("carts")).alias("cart_days"),
+            fading(F.sign("orders")).alias("order_days"),
+            fading(F.col("orders")).alias("recent_orders"),
+            fading(F.col("spent")).alias("recent_spent"),
+            total_if(is_known, "revenue").alias("past_revenue"),
+            *(total_if(~is_known, name).alias(f"actual_{name}") for name in ("orders", "revenue", "spent")),
+        )
+        .where(F.col("days_since_last").isNotNull())
     )

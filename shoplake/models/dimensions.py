@@ -1,23 +1,15 @@
 """Dimensions and keyed tables: the product catalog and its history, user profiles and current sales."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions.columns import PURCHASE_REVENUE, events_of, named
+from shoplake.functions.measures import is_type, last_known, total
 from shoplake.models.staging import staged
 from shoplake.operators.ranking import greatest_per_key
 from shoplake.schema import AD_CLICK, PAGE_VIEW, PRODUCT_EVENT_TYPES, PURCHASE
+from shoplake.sources.keyed import KeyedSpec
 from shoplake.sources.raw import RawTables
-
-PRODUCT_HISTORY_SCHEMA = """product_id string, version int, product_name string, category string, price double,
-    valid_from date, valid_to date, is_current boolean"""
-USER_PROFILE_SCHEMA = """user_id string, first_seen_at timestamp, last_seen_at timestamp, event_count bigint,
-    order_count bigint, revenue double, last_device string, last_location string,
-    last_device_at timestamp, last_location_at timestamp"""
-CURRENT_SALES_SCHEMA = """transaction_id string, user_id string, transaction_time timestamp,
-    product_name string, revenue double, location string, first_stored_at timestamp, updated_at timestamp"""
-
-_LAST_KNOWN = ("device", "location")
+from shoplake.sources.warehouse import TableSpec
 
 
 def with_catalog(raw: RawTables, catalog: DataFrame) -> DataFrame:
@@ -26,21 +18,17 @@ def with_catalog(raw: RawTables, catalog: DataFrame) -> DataFrame:
     There is no broadcast hint: Spark broadcasts the catalog while its measured size allows, and
     otherwise shuffles and splits hot products. Ad clicks have no product and bypass the join.
     """
-    columns = ("event_type", "event_id", "timestamp AS occurred_at", "product_id", "price")
-    listed = catalog.selectExpr(
+    columns = ("event_type", "event_id", F.col("timestamp").alias("occurred_at"), "product_id", "price")
+    listed = catalog.select(
         "product_id",
-        "true AS in_catalog",
-        "product_name AS catalog_name",
-        "category AS catalog_category",
-        "price AS list_price",
-    )
-    enriched = raw.events(*PRODUCT_EVENT_TYPES).selectExpr(*columns).join(listed, "product_id", "left")
-    return (
-        raw.events(AD_CLICK)
-        .selectExpr(*columns)
-        .unionByName(enriched, allowMissingColumns=True)
-        .withColumn("in_catalog", F.expr("in_catalog IS NOT NULL"))
+        F.lit(True).alias("in_catalog"),
+        F.col("product_name").alias("catalog_name"),
+        F.col("category").alias("catalog_category"),
+        F.col("price").alias("list_price"),
     )
+    enriched = raw.events(*PRODUCT_EVENT_TYPES).select(*columns).join(listed, "product_id", "left")
+    clicks = raw.events(AD_CLICK).select(*columns)
+    return clicks.unionByName(enriched, allowMissingColumns=True).fillna({"in_catalog": False})
 
 
 def product_history(raw: RawTables) -> DataFrame:
@@ -52,90 +40,107 @@ def product_history(raw: RawTables) -> DataFrame:
     state = ("product_name", "category", "price")
     sightings = (
         staged(raw, PAGE_VIEW)
-        .where("product_id IS NOT NULL AND price IS NOT NULL")
+        .where(F.col("product_id").isNotNull() & F.col("price").isNotNull())
         .groupBy("product_id", "date_key", *state)
-        .agg(*named(views="count(*)"))
+        .count()
     )
-    by_day = "OVER (PARTITION BY product_id ORDER BY date_key)"
-    unchanged = " AND ".join(f"lag({name}) {by_day} <=> {name}" for name in state)
+    by_day = Window.partitionBy("product_id").orderBy("date_key")
     return (
-        greatest_per_key(sightings, ("product_id", "date_key"), ("views", "price", "product_name", "category"))
-        .selectExpr("*", f"{unchanged} AS unchanged")
-        .where("NOT unchanged")
-        .selectExpr(
+        greatest_per_key(sightings, ["product_id", "date_key"], ["count", "price", "product_name", "category"])
+        .withColumn("state_before", F.lag(F.struct(*state)).over(by_day))
+        .where(~F.struct(*state).eqNullSafe(F.col("state_before")))
+        .select(
             "product_id",
-            f"row_number() {by_day} AS version",
+            F.row_number().over(by_day).alias("version"),
             *state,
-            "date_key AS valid_from",
-            f"lead(date_key) {by_day} AS valid_to",
+            F.col("date_key").alias("valid_from"),
+            F.lead("date_key").over(by_day).alias("valid_to"),
         )
-        .selectExpr("*", "valid_to IS NULL AS is_current")
+        .withColumn("is_current", F.col("valid_to").isNull())
     )
 
 
-def _profiles(rows: DataFrame, measures: dict[str, str], last_known: dict[str, tuple[str, str]]) -> DataFrame:
-    latest = {
-        name: f"max(IF({value} IS NULL, NULL, struct({seen_at} AS at, {value} AS value)))"
-        for name, (value, seen_at) in last_known.items()
-    }
+PRODUCT_HISTORY = TableSpec(
+    name="dim_product_history",
+    schema="""product_id string, version int, product_name string, category string, price double,
+        valid_from date, valid_to date, is_current boolean""",
+)
+
+
+def profile_changes(raw: RawTables) -> DataFrame:
+    """Each event of a known user as the profile that it alone would give."""
+    moment, is_order = F.col("timestamp"), is_type(PURCHASE)
     return (
-        rows.groupBy("user_id")
-        .agg(*named(**measures, **latest))
-        .selectExpr(
+        raw.events()
+        .where(F.col("user_id").isNotNull())
+        .select(
             "user_id",
-            *measures,
-            *(f"{name}.value AS last_{name}" for name in latest),
-            *(f"{name}.at AS last_{name}_at" for name in latest),
+            moment.alias("first_seen_at"),
+            moment.alias("last_seen_at"),
+            F.lit(1).alias("event_count"),
+            is_order.cast("int").alias("order_count"),
+            F.when(is_order, F.col("price")).alias("revenue"),
+            F.col("device").alias("last_device"),
+            F.col("location").alias("last_location"),
+            moment.alias("last_device_at"),
+            moment.alias("last_location_at"),
         )
     )
 
 
-def user_profiles(raw: RawTables) -> DataFrame:
-    """One profile per known user.
+def _combine_profiles() -> list[Column]:
+    """The last device and location keep the time they were seen, so a late event never overwrites newer ones."""
+    device = last_known("last_device", "last_device_at")
+    location = last_known("last_location", "last_location_at")
+    return [
+        F.min("first_seen_at").alias("first_seen_at"),
+        F.max("last_seen_at").alias("last_seen_at"),
+        *(total(name).alias(name) for name in ("event_count", "order_count", "revenue")),
+        device["value"].alias("last_device"),
+        location["value"].alias("last_location"),
+        device["seen_at"].alias("last_device_at"),
+        location["seen_at"].alias("last_location_at"),
+    ]
 
-    The last device and location come with the time they were seen, so that profiles of different
-    batches can be combined without a late event overwriting a newer value.
-    """
-    measures = {
-        "first_seen_at": "min(timestamp)",
-        "last_seen_at": "max(timestamp)",
-        "event_count": "count(*)",
-        "order_count": events_of(PURCHASE),
-        "revenue": PURCHASE_REVENUE,
-    }
-    events = raw.events().where("user_id IS NOT NULL")
-    return _profiles(events, measures, {name: (name, "timestamp") for name in _LAST_KNOWN})
-
-
-def combine_user_profiles(parts: DataFrame) -> DataFrame:
-    """Fold profiles that were computed from different events into one per user."""
-    measures = {
-        "first_seen_at": "min(first_seen_at)",
-        "last_seen_at": "max(last_seen_at)",
-        **{name: f"sum({name})" for name in ("event_count", "order_count", "revenue")},
-    }
-    return _profiles(parts, measures, {name: (f"last_{name}", f"last_{name}_at") for name in _LAST_KNOWN})
+
+USER_PROFILES = KeyedSpec(
+    name="dim_user",
+    schema="""user_id string, first_seen_at timestamp, last_seen_at timestamp, event_count bigint,
+        order_count bigint, revenue double, last_device string, last_location string,
+        last_device_at timestamp, last_location_at timestamp""",
+    key="user_id",
+    combine=_combine_profiles,
+)
 
 
 def sale_versions(raw: RawTables) -> DataFrame:
     """Every stored copy of a purchase, as one version of its transaction."""
-    return raw.purchases.selectExpr(
-        "event_id AS transaction_id",
+    return raw.purchases.select(
+        F.col("event_id").alias("transaction_id"),
         "user_id",
-        "timestamp AS transaction_time",
+        F.col("timestamp").alias("transaction_time"),
         "product_name",
-        "price AS revenue",
+        F.col("price").alias("revenue"),
         "location",
-        "stored_at AS first_stored_at",
-        "stored_at AS updated_at",
+        F.col("stored_at").alias("first_stored_at"),
+        F.col("stored_at").alias("updated_at"),
     )
 
 
-def current_sales(versions: DataFrame) -> DataFrame:
-    """The last stored version of each transaction. Ties go by content, so the order of input never matters."""
-    latest = "max(struct(updated_at, transaction_time, revenue, user_id, product_name, location))"
-    return (
-        versions.groupBy("transaction_id")
-        .agg(*named(latest=latest, first_stored_at="min(first_stored_at)"))
-        .select("transaction_id", "first_stored_at", "latest.*")
-    )
+def _combine_versions() -> list[Column]:
+    """The last stored version wins. Ties go by content, so the order of input never matters."""
+    precedence = ("updated_at", "transaction_time", "revenue", "user_id", "product_name", "location")
+    winner = F.max(F.struct(*precedence))
+    return [F.min("first_stored_at").alias("first_stored_at"), *(winner[name].alias(name) for name in precedence)]
+
+
+CURRENT_SALES = KeyedSpec(
+    name="current_sales",
+    schema="""transaction_id string, user_id string, transaction_time timestamp, product_name string,
+        revenue double, location string, first_stored_at timestamp, updated_at timestamp""",
+    key="transaction_id",
+    combine=_combine_versions,
+)
+SALES_WITHOUT_ID = TableSpec(
+    name="sales_without_id", schema=f"{CURRENT_SALES.schema}, load string", partition_by=("load",)
+)

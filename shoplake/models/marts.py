@@ -2,15 +2,20 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shoplake.functions.columns import PURCHASE_REVENUE, events_of, named
+from shoplake.functions.columns import added_up
+from shoplake.functions.measures import count_of, total
 from shoplake.functions.times import seconds_between
-from shoplake.models.staging import staged
+from shoplake.models.staging import CAMPAIGN, staged, staged_together, user_activity
 from shoplake.schema import AD_CLICK, ADD_TO_CART, EVENT_TYPES, PAGE_VIEW, PRODUCT_EVENT_TYPES, PURCHASE
 from shoplake.sources.raw import RawTables
+from shoplake.sources.warehouse import TableSpec
+
+# What a cart add or a purchase must share with a page view to be counted beside it.
+PRODUCT_DAY = ("date_key", "location", "product_id")
 
 _SESSION_COUNTS = {
     "total_page_views": PAGE_VIEW,
@@ -20,46 +25,18 @@ _SESSION_COUNTS = {
 }
 
 
-def _staged_events(raw: RawTables, event_types: tuple[str, ...], *columns: str) -> DataFrame:
-    """Several staging models as one. Only a purchase brings money, so the others get a price of 0."""
-    parts = [
-        staged(raw, kind).selectExpr(
-            *columns, f"'{kind}' AS event_type", "price" if kind == PURCHASE else "0D AS price"
-        )
-        for kind in event_types
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def user_activity(raw: RawTables) -> DataFrame:
-    """Every event of every type, reduced to who did what, when, and for how much."""
-    return _staged_events(raw, EVENT_TYPES, "date_key AS session_date", "user_id", "occurred_at")
-
-
-def _describe_user_days(totals: DataFrame) -> DataFrame:
-    return totals.selectExpr(
-        "session_date",
-        "user_id",
-        "session_start_at",
-        "session_end_at",
-        f"{seconds_between('session_start_at', 'session_end_at')} AS session_duration_seconds",
-        *_SESSION_COUNTS,
-        "total_session_revenue",
-        "total_purchases > 0 AS is_buyer",
-        "total_ad_clicks > 0 AS is_ad_traffic",
-        f"total_purchases = 0 AND {' + '.join(_SESSION_COUNTS)} = 1 AS is_bounce",
-    )
+def user_sessions(raw: RawTables) -> DataFrame:
+    """Each user's activity per UTC day. A "session" here is that day; ``session_id`` plays no role."""
+    return user_days(user_activity(raw))
 
 
 def user_days(activity: DataFrame) -> DataFrame:
-    """Summarize :func:`user_activity` per UTC date and user. All events without a user form one user."""
-    totals = activity.groupBy("session_date", "user_id").agg(
-        *named(
-            session_start_at="min(occurred_at)",
-            session_end_at="max(occurred_at)",
-            total_session_revenue="sum(price)",
-            **{name: events_of(kind) for name, kind in _SESSION_COUNTS.items()},
-        )
+    """Summarize staged user activity per UTC date and user. All events without a user form one user."""
+    totals = activity.groupBy(F.col("date_key").alias("session_date"), "user_id").agg(
+        F.min("occurred_at").alias("session_start_at"),
+        F.max("occurred_at").alias("session_end_at"),
+        *(count_of(event_type).alias(name) for name, event_type in _SESSION_COUNTS.items()),
+        F.sum("revenue").alias("total_session_revenue"),
     )
     return _describe_user_days(totals)
 
@@ -67,18 +44,27 @@ def user_days(activity: DataFrame) -> DataFrame:
 def combine_user_days(parts: DataFrame) -> DataFrame:
     """Add up rows of :func:`user_days` that were computed from different events of the same user-day."""
     totals = parts.groupBy("session_date", "user_id").agg(
-        *named(
-            session_start_at="min(session_start_at)",
-            session_end_at="max(session_end_at)",
-            **{name: f"sum({name})" for name in (*_SESSION_COUNTS, "total_session_revenue")},
-        )
+        F.min("session_start_at").alias("session_start_at"),
+        F.max("session_end_at").alias("session_end_at"),
+        *(F.sum(name).alias(name) for name in (*_SESSION_COUNTS, "total_session_revenue")),
     )
     return _describe_user_days(totals)
 
 
-def user_sessions(raw: RawTables) -> DataFrame:
-    """Each user's activity per UTC day. A "session" here is that day; ``session_id`` plays no role."""
-    return user_days(user_activity(raw))
+def _describe_user_days(totals: DataFrame) -> DataFrame:
+    is_buyer = F.col("total_purchases") > 0
+    return totals.select(
+        "session_date",
+        "user_id",
+        "session_start_at",
+        "session_end_at",
+        seconds_between("session_start_at", "session_end_at").alias("session_duration_seconds"),
+        *_SESSION_COUNTS,
+        "total_session_revenue",
+        is_buyer.alias("is_buyer"),
+        (F.col("total_ad_clicks") > 0).alias("is_ad_traffic"),
+        ((added_up(_SESSION_COUNTS) == 1) & ~is_buyer).alias("is_bounce"),
+    )
 
 
 def daily_product_performance(raw: RawTables) -> DataFrame:
@@ -88,30 +74,29 @@ def daily_product_performance(raw: RawTables) -> DataFrame:
     and a product viewed under two names gets its sales under both; the revenue reconciliation
     measures both effects. The conversion rate is null, not 0, without purchases.
     """
-    key = ["date_key", "location", "product_id"]
-    views = staged(raw, PAGE_VIEW).groupBy(*key, "product_name", "category").agg(*named(total_views="count(*)"))
+    views = staged(raw, PAGE_VIEW).groupBy(*PRODUCT_PERFORMANCE.key).agg(F.count("*").alias("total_views"))
     outcomes = (
-        _staged_events(raw, (ADD_TO_CART, PURCHASE), *key)
-        .groupBy(*key)
-        .agg(*named(adds=events_of(ADD_TO_CART), purchases=events_of(PURCHASE), revenue=PURCHASE_REVENUE))
+        staged_together(raw, (ADD_TO_CART, PURCHASE), *PRODUCT_DAY)
+        .groupBy(*PRODUCT_DAY)
+        .agg(count_of(ADD_TO_CART).alias("adds"), count_of(PURCHASE).alias("sales"), total("revenue").alias("revenue"))
     )
-    return views.join(outcomes, key, "left").selectExpr(
+    return views.join(outcomes, list(PRODUCT_DAY), "left").select(
         *views.columns,
-        "coalesce(adds, 0) AS total_adds",
-        "coalesce(purchases, 0) AS total_purchases",
-        "coalesce(revenue, 0) AS daily_revenue",
-        "nullif(purchases, 0) / total_views AS view_to_purchase_rate",
+        F.zeroifnull("adds").alias("total_adds"),
+        F.zeroifnull("sales").alias("total_purchases"),
+        F.zeroifnull("revenue").alias("daily_revenue"),
+        (F.nullifzero("sales") / F.col("total_views")).alias("view_to_purchase_rate"),
     )
 
 
 def sales_transactions(raw: RawTables) -> DataFrame:
     """One transaction per purchase event, repeats and nulls included."""
-    return staged(raw, PURCHASE).selectExpr(
-        "event_id AS transaction_id",
+    return staged(raw, PURCHASE).select(
+        F.col("event_id").alias("transaction_id"),
         "user_id",
-        "occurred_at AS transaction_time",
+        F.col("occurred_at").alias("transaction_time"),
         "product_name",
-        "price AS revenue",
+        F.col("price").alias("revenue"),
         "location",
     )
 
@@ -123,78 +108,77 @@ def ad_campaigns(raw: RawTables) -> DataFrame:
     """
     return (
         staged(raw, AD_CLICK)
-        .withColumnRenamed("date_key", "click_date")
-        .groupBy(*AD_CAMPAIGNS.key)
-        .agg(*named(total_clicks="count(DISTINCT event_id)", unique_users_reached="count(DISTINCT user_id)"))
+        .groupBy(F.col("date_key").alias("click_date"), *CAMPAIGN, "location")
+        .agg(
+            F.count_distinct("event_id").alias("total_clicks"),
+            F.count_distinct("user_id").alias("unique_users_reached"),
+        )
     )
 
 
-@dataclass(frozen=True)
-class Mart:
-    """A fact table: how and from what it is built, its key, and the column that tells how far it is loaded.
+@dataclass(frozen=True, kw_only=True)
+class Mart(TableSpec):
+    """A fact table: how and from what it is built, and its key.
 
-    A ``daily`` mart is stored by its ``time_column``, a date. The others only ever grow.
+    ``time_column`` tells how far the table is loaded, and the sum of ``control_column`` is its checksum.
     """
 
-    name: str
     build: Callable[[RawTables], DataFrame]
     event_types: tuple[str, ...]
     key: tuple[str, ...]
     time_column: str
-    daily: bool
     control_column: str
-    schema: str
 
     @property
-    def partition_by(self) -> tuple[str, ...]:
-        return (self.time_column,) if self.daily else ()
+    def is_daily(self) -> bool:
+        """Whether the table is stored by day, so that days can be replaced. The others only ever grow."""
+        return self.partition_by == (self.time_column,)
 
 
 USER_SESSIONS = Mart(
     name="fct_user_sessions",
+    schema="""session_date date, user_id string, session_start_at timestamp, session_end_at timestamp,
+        session_duration_seconds bigint, total_page_views bigint, total_cart_adds bigint,
+        total_purchases bigint, total_ad_clicks bigint, total_session_revenue double,
+        is_buyer boolean, is_ad_traffic boolean, is_bounce boolean""",
+    partition_by=("session_date",),
     build=user_sessions,
     event_types=EVENT_TYPES,
     key=("session_date", "user_id"),
     time_column="session_date",
-    daily=True,
     control_column="total_session_revenue",
-    schema="""session_date date, user_id string, session_start_at timestamp, session_end_at timestamp,
-        session_duration_seconds bigint, total_page_views bigint, total_cart_adds bigint,
-        total_purchases bigint, total_ad_clicks bigint, total_session_revenue double,
-        is_buyer boolean, is_ad_traffic boolean, is_bounce boolean""",
 )
 PRODUCT_PERFORMANCE = Mart(
     name="fct_daily_product_performance",
+    schema="""date_key date, location string, product_id string, product_name string, category string,
+        total_views bigint, total_adds bigint, total_purchases bigint, daily_revenue double,
+        view_to_purchase_rate double""",
+    partition_by=("date_key",),
     build=daily_product_performance,
     event_types=PRODUCT_EVENT_TYPES,
-    key=("date_key", "location", "product_id", "product_name", "category"),
+    key=(*PRODUCT_DAY, "product_name", "category"),
     time_column="date_key",
-    daily=True,
     control_column="daily_revenue",
-    schema="""date_key date, location string, product_id string, product_name string, category string,
-        total_views bigint, total_adds bigint, total_purchases bigint, daily_revenue double,
-        view_to_purchase_rate double""",
 )
 SALES_TRANSACTIONS = Mart(
     name="fct_sales_transactions",
+    schema="""transaction_id string, user_id string, transaction_time timestamp, product_name string,
+        revenue double, location string""",
     build=sales_transactions,
     event_types=(PURCHASE,),
     key=("transaction_id",),
     time_column="transaction_time",
-    daily=False,
     control_column="revenue",
-    schema="""transaction_id string, user_id string, transaction_time timestamp, product_name string,
-        revenue double, location string""",
 )
 AD_CAMPAIGNS = Mart(
     name="fct_ad_campaigns",
+    schema="""click_date date, ad_source string, campaign_id string, location string,
+        total_clicks bigint, unique_users_reached bigint""",
+    partition_by=("click_date",),
     build=ad_campaigns,
     event_types=(AD_CLICK,),
-    key=("click_date", "ad_source", "campaign_id", "location"),
+    key=("click_date", *CAMPAIGN, "location"),
     time_column="click_date",
-    daily=True,
     control_column="total_clicks",
-    schema="""click_date date, ad_source string, campaign_id string, location string,
-        total_clicks bigint, unique_users_reached bigint""",
 )
 MARTS = (USER_SESSIONS, PRODUCT_PERFORMANCE, SALES_TRANSACTIONS, AD_CAMPAIGNS)

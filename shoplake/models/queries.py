@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.models import dimensions, marts, reports, staging
-from shoplake.plans.warehouse import Warehouse
 from shoplake.schema import AD_CLICK, ADD_TO_CART, PAGE_VIEW, PURCHASE
 from shoplake.sources import snapshot
+from shoplake.sources.warehouse import Warehouse
 
 
 def _stored_mart(mart: marts.Mart, spark: SparkSession, data_dir: str) -> DataFrame:
-    return Warehouse.fresh(spark)[mart].overwrite(mart.build(snapshot.raw_tables(spark, data_dir))).read()
+    return Warehouse.fresh(spark).store(mart, mart.build(snapshot.raw_tables(spark, data_dir)))
 
 
 def _stored_report(report: reports.Report, spark: SparkSession, data_dir: str) -> DataFrame:
     raw = snapshot.raw_tables(spark, data_dir)
     source = report.source.build(raw) if report.source else staging.staged(raw, PAGE_VIEW)
-    return report.ordered(Warehouse.fresh(spark)[report].overwrite(report.build(source)).read())
+    return Warehouse.fresh(spark).store(report, report.build(source)).orderBy(report.order())
 
 
 def stg_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +38,11 @@ def stg_ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.create_view(snapshot.raw_tables(spark, data_dir), AD_CLICK)
 
 
+def all_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four staging views as one log of who did what, when, and for how much."""
+    return staging.user_activity(snapshot.raw_tables(spark, data_dir))
+
+
 def fct_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's activity per day."""
     return _stored_mart(marts.USER_SESSIONS, spark, data_dir)
@@ -90,5 +95,5 @@ def enrich_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each product had one name, category and price."""
-    table = Warehouse.fresh(spark).table("dim_product_history", dimensions.PRODUCT_HISTORY_SCHEMA)
-    return table.overwrite(dimensions.product_history(snapshot.raw_tables(spark, data_dir))).read()
+    history = dimensions.product_history(snapshot.raw_tables(spark, data_dir))
+    return Warehouse.fresh(spark).store(dimensions.PRODUCT_HISTORY, history)

@@ -3,37 +3,37 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions.columns import comparable, named, quoted
+from shoplake.functions.columns import ColumnOrName
+from shoplake.functions.measures import comparable, share_of
 from shoplake.functions.times import utc_hour
 from shoplake.models.marts import PRODUCT_PERFORMANCE, USER_SESSIONS, Mart
+from shoplake.sources.warehouse import TableSpec
 
 # The lifetime revenue above which a buyer is a VIP or a regular, and the length of the top list.
 VIP_REVENUE = 500
 REGULAR_REVENUE = 100
 TOP_CUSTOMERS = 1000
 
-_WEEKDAYS = f"array({quoted(['Sunday', 'Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday'])})"
+_WEEKDAYS = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
 
 
-def customer_segment(revenue: str) -> str:
+def customer_segment(revenue: ColumnOrName) -> Column:
     """The segment that a lifetime revenue falls in; an unknown revenue counts as the lowest."""
     amount = comparable(revenue)
-    return f"IF({amount} > {VIP_REVENUE}, 'VIP', IF({amount} > {REGULAR_REVENUE}, 'Regular', 'One-Time'))"
+    return F.when(amount > VIP_REVENUE, "VIP").when(amount > REGULAR_REVENUE, "Regular").otherwise("One-Time")
 
 
 def user_engagement(sessions: DataFrame) -> DataFrame:
     """Per day: the share of user-days that bounce, and the mean seconds spent by buyers, others and all."""
-    mean_time = "avg(session_duration_seconds)"
+    is_buyer, seconds = F.col("is_buyer"), F.col("session_duration_seconds")
     return sessions.groupBy("session_date").agg(
-        *named(
-            bounce_rate="avg(int(is_bounce))",
-            avg_time_buyers=f"{mean_time} FILTER (WHERE is_buyer)",
-            avg_time_browsers=f"{mean_time} FILTER (WHERE NOT is_buyer)",
-            avg_time_overall=mean_time,
-        )
+        share_of("is_bounce").alias("bounce_rate"),
+        F.avg(F.when(is_buyer, seconds)).alias("avg_time_buyers"),
+        F.avg(F.when(~is_buyer, seconds)).alias("avg_time_browsers"),
+        F.avg(seconds).alias("avg_time_overall"),
     )
 
 
@@ -41,8 +41,8 @@ def top_products(performance: DataFrame) -> DataFrame:
     """Units, revenue and mean price per product name and category."""
     return (
         performance.groupBy("product_name", "category")
-        .agg(*named(units_sold="sum(total_purchases)", total_revenue="sum(daily_revenue)"))
-        .selectExpr("*", "try_divide(total_revenue, units_sold) AS avg_price_point")
+        .agg(F.sum("total_purchases").alias("units_sold"), F.sum("daily_revenue").alias("total_revenue"))
+        .withColumn("avg_price_point", F.try_divide("total_revenue", "units_sold"))
     )
 
 
@@ -50,109 +50,99 @@ def regional_performance(performance: DataFrame) -> DataFrame:
     """Page views, revenue and revenue per view for each location."""
     return (
         performance.groupBy("location")
-        .agg(*named(traffic="sum(total_views)", total_revenue="sum(daily_revenue)"))
-        .selectExpr("*", "try_divide(total_revenue, traffic) AS revenue_per_view")
+        .agg(F.sum("total_views").alias("traffic"), F.sum("daily_revenue").alias("total_revenue"))
+        .withColumn("revenue_per_view", F.try_divide("total_revenue", "traffic"))
     )
 
 
+def _most_valuable_first() -> list[Column]:
+    return [comparable("lifetime_revenue").desc(), F.asc("user_id")]
+
+
 def customer_ltv(sessions: DataFrame, top: int = TOP_CUSTOMERS) -> DataFrame:
     """The ``top`` buyers by lifetime revenue. ``first_seen_date`` is the first day with a purchase."""
     return (
         sessions.where("is_buyer")
         .groupBy("user_id")
         .agg(
-            *named(
-                first_seen_date="min(session_date)",
-                lifetime_orders="sum(total_purchases)",
-                lifetime_revenue="sum(total_session_revenue)",
-            )
+            F.min("session_date").alias("first_seen_date"),
+            F.sum("total_purchases").alias("lifetime_orders"),
+            F.sum("total_session_revenue").alias("lifetime_revenue"),
         )
-        .transform(CUSTOMER_LTV.ordered)
+        .orderBy(_most_valuable_first())
         .limit(top)
-        .selectExpr(
-            "*",
-            "lifetime_revenue / lifetime_orders AS avg_order_value",
-            f"{customer_segment('lifetime_revenue')} AS customer_segment",
-        )
+        .withColumn("avg_order_value", F.try_divide("lifetime_revenue", "lifetime_orders"))
+        .withColumn("customer_segment", customer_segment("lifetime_revenue"))
     )
 
 
 def peak_traffic_hours(page_views: DataFrame) -> DataFrame:
     """Page views per UTC weekday and hour, ranked. The ranking sees at most the 168 hours of a week."""
     return (
-        page_views.groupBy(*named(weekday="dayofweek(date_key)", hour_of_day=utc_hour("occurred_at")))
-        .agg(*named(total_events="count(*)"))
-        .selectExpr(
-            f"element_at({_WEEKDAYS}, weekday) AS day_name",
+        page_views.groupBy(F.dayofweek("date_key").alias("weekday"), utc_hour("occurred_at").alias("hour_of_day"))
+        .agg(F.count("*").alias("total_events"))
+        .select(
+            F.element_at(F.lit(_WEEKDAYS), F.col("weekday")).alias("day_name"),
             "hour_of_day",
             "total_events",
-            "rank() OVER (ORDER BY total_events DESC) AS traffic_rank",
+            F.rank().over(Window.orderBy(F.desc("total_events"))).alias("traffic_rank"),
         )
     )
 
 
-@dataclass(frozen=True)
-class Report:
-    """A report table. ``source`` is the mart that it reads, or None for the staged page views.
+@dataclass(frozen=True, kw_only=True)
+class Report(TableSpec):
+    """A report table. ``source`` is the mart that it is built from, or None for the staged page views.
 
-    Files keep no order, so readers sort: first by ``descending``, then by ``ascending``.
+    Files keep no order, so readers sort by ``order``. The sum of ``control_column`` is the table's checksum.
     """
 
-    name: str
     build: Callable[[DataFrame], DataFrame]
     source: Mart | None
+    order: Callable[[], list[Column]]
     control_column: str
-    schema: str
-    descending: tuple[str, ...] = ()
-    ascending: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
-
-    def ordered(self, rows: DataFrame) -> DataFrame:
-        return rows.orderBy(*(F.expr(key).desc() for key in self.descending), *map(F.expr, self.ascending))
 
 
 USER_ENGAGEMENT = Report(
     name="rpt_user_engagement",
+    schema="""session_date date, bounce_rate double, avg_time_buyers double, avg_time_browsers double,
+        avg_time_overall double""",
     build=user_engagement,
     source=USER_SESSIONS,
+    order=lambda: [F.desc("session_date")],
     control_column="bounce_rate",
-    schema="""session_date date, bounce_rate double, avg_time_buyers double, avg_time_browsers double,
-        avg_time_overall double""",
-    descending=("session_date",),
 )
 TOP_PRODUCTS = Report(
     name="rpt_top_products",
+    schema="product_name string, category string, units_sold bigint, total_revenue double, avg_price_point double",
     build=top_products,
     source=PRODUCT_PERFORMANCE,
+    order=lambda: [F.desc("total_revenue")],
     control_column="total_revenue",
-    schema="""product_name string, category string, units_sold bigint, total_revenue double,
-        avg_price_point double""",
-    descending=("total_revenue",),
 )
 REGIONAL_PERFORMANCE = Report(
     name="rpt_regional_performance",
+    schema="location string, traffic bigint, total_revenue double, revenue_per_view double",
     build=regional_performance,
     source=PRODUCT_PERFORMANCE,
+    order=lambda: [F.desc("total_revenue")],
     control_column="traffic",
-    schema="location string, traffic bigint, total_revenue double, revenue_per_view double",
-    descending=("total_revenue",),
 )
 CUSTOMER_LTV = Report(
     name="rpt_customer_ltv",
+    schema="""user_id string, first_seen_date date, lifetime_orders bigint, lifetime_revenue double,
+        avg_order_value double, customer_segment string""",
     build=customer_ltv,
     source=USER_SESSIONS,
+    order=_most_valuable_first,
     control_column="lifetime_revenue",
-    schema="""user_id string, first_seen_date date, lifetime_orders bigint, lifetime_revenue double,
-        avg_order_value double, customer_segment string""",
-    descending=(comparable("lifetime_revenue"),),
-    ascending=("user_id",),
 )
 PEAK_TRAFFIC_HOURS = Report(
     name="rpt_peak_traffic_hours",
+    schema="day_name string, hour_of_day int, total_events bigint, traffic_rank int",
     build=peak_traffic_hours,
     source=None,
+    order=lambda: [F.array_position(F.lit(_WEEKDAYS), F.col("day_name")), F.asc("hour_of_day")],
     control_column="total_events",
-    schema="day_name string, hour_of_day int, total_events bigint, traffic_rank int",
-    ascending=(f"array_position({_WEEKDAYS}, day_name)", "hour_of_day"),
 )
 REPORTS = (USER_ENGAGEMENT, TOP_PRODUCTS, REGIONAL_PERFORMANCE, CUSTOMER_LTV, PEAK_TRAFFIC_HOURS)

@@ -1,4 +1,4 @@
-WITH events AS {{all_events}},
+WITH events AS {{raw_events}},
 viewed AS (
     SELECT utc_date AS date_key, location, product_id, product_name, category, count(*) AS total_views
     FROM events WHERE kind = 'page_view' GROUP BY ALL

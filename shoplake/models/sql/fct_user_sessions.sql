@@ -11,5 +11,5 @@ SELECT utc_date AS session_date,
        total_purchases > 0 AS is_buyer,
        total_ad_clicks > 0 AS is_ad_traffic,
        count(*) = 1 AND NOT is_buyer AS is_bounce
-FROM {{all_events}}
+FROM {{raw_events}}
 GROUP BY utc_date, user_id

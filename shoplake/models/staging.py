@@ -1,9 +1,12 @@
 """Staging: each raw table reduced to the columns that the marts use, with event time and UTC date."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shoplake.functions.times import utc_date
-from shoplake.schema import AD_CLICK, ADD_TO_CART, ORGANIC_CAMPAIGN, PAGE_VIEW, PURCHASE, UNKNOWN_SOURCE
+from shoplake.schema import AD_CLICK, ADD_TO_CART, EVENT_TYPES, ORGANIC_CAMPAIGN, PAGE_VIEW, PURCHASE, UNKNOWN_SOURCE
 from shoplake.sources.raw import RawTables
 
 VIEW_NAMES = {
@@ -12,21 +15,44 @@ VIEW_NAMES = {
     PURCHASE: "stg_purchase",
     AD_CLICK: "stg_ad_clicks",
 }
+CAMPAIGN = ("ad_source", "campaign_id")
 
 _IDS = ("event_id", "session_id", "user_id")
 _PRODUCT = ("product_id", "product_name", "category", "price")
-_TIME = ("timestamp AS occurred_at", f"{utc_date('timestamp')} AS date_key")
-CAMPAIGN_WITH_DEFAULTS = (
-    f"coalesce(ad_source, '{UNKNOWN_SOURCE}') AS ad_source",
-    f"coalesce(campaign_id, '{ORGANIC_CAMPAIGN}') AS campaign_id",
-)
+
+
+def campaign_with_defaults() -> list[Column]:
+    """A click's source and campaign. Only nulls are replaced; empty text stays."""
+    return [
+        F.coalesce("ad_source", F.lit(UNKNOWN_SOURCE)).alias("ad_source"),
+        F.coalesce("campaign_id", F.lit(ORGANIC_CAMPAIGN)).alias("campaign_id"),
+    ]
 
 
 def staged(raw: RawTables, event_type: str) -> DataFrame:
     """One staged row per raw row. Nothing is cleaned, except that ad clicks get defaults for nulls."""
+    time = (F.col("timestamp").alias("occurred_at"), utc_date("timestamp").alias("date_key"))
     if event_type == AD_CLICK:
-        return raw.ad_clicks.selectExpr(*_IDS, *_TIME, "device", "location", *CAMPAIGN_WITH_DEFAULTS)
-    return raw[event_type].selectExpr(*_IDS, *_PRODUCT, "location", "device", *_TIME)
+        return raw.ad_clicks.select(*_IDS, *time, "device", "location", *campaign_with_defaults())
+    return raw[event_type].select(*_IDS, *_PRODUCT, "location", "device", *time)
+
+
+def staged_together(raw: RawTables, event_types: tuple[str, ...], *columns: str) -> DataFrame:
+    """``columns`` of several staging models as one table, with ``event_type`` and ``revenue``.
+
+    Only a purchase brings money: its revenue is its price, even if unknown, and that of other events is 0.
+    """
+    parts = []
+    for event_type in event_types:
+        revenue = F.col("price") if event_type == PURCHASE else F.lit(0.0)
+        tag = F.lit(event_type).alias("event_type")
+        parts.append(staged(raw, event_type).select(*columns, tag, revenue.alias("revenue")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def user_activity(raw: RawTables) -> DataFrame:
+    """Every event of every type, reduced to who did what, when, and for how much."""
+    return staged_together(raw, EVENT_TYPES, "user_id", "occurred_at", "date_key")
 
 
 def create_view(raw: RawTables, event_type: str) -> DataFrame:
@@ -37,5 +63,6 @@ def create_view(raw: RawTables, event_type: str) -> DataFrame:
 
 
 def create_views(raw: RawTables) -> None:
+    """Expose all four staging models to SQL."""
     for event_type in VIEW_NAMES:
         create_view(raw, event_type)

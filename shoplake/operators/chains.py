@@ -7,16 +7,18 @@ a null target the end, which is a success or not.
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shoplake.functions.columns import named
+from shoplake.functions.measures import total_if
 from shoplake.operators.joins import lookup
 from shoplake.operators.walks import with_shares
 from shoplake.sources.scratch import materialize
 
-# A matrix of this many states takes 32 MB and is inverted in about a second.
-MAX_DENSE_STATES = 2000
+# The matrix of this many states takes 2 MB and is inverted in a moment.
+MAX_DENSE_STATES = 500
+
 _NEGLIGIBLE = 1e-10
-_STEPS_PER_JOB = 4
+_STEPS_PER_CHECK = 4
 
 
 def removal_effects(steps: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
@@ -25,48 +27,60 @@ def removal_effects(steps: DataFrame, max_dense_states: int = MAX_DENSE_STATES)
     The size of a chain depends on its states, not on the walks behind it. A small one is solved as a
     matrix; one with more than ``max_dense_states`` is iterated on the cluster.
     """
-    chain = materialize(with_shares(steps), "chain")
-    states = chain.where("target IS NOT NULL").selectExpr("target AS state").distinct()
-    return _solved(chain) if states.count() <= max_dense_states else _iterated(chain, states)
+    steps = materialize(steps, "chain")
+    (states,) = steps.agg(F.count_distinct("target")).first()
+    return _solved(steps) if states <= max_dense_states else _iterated(steps)
 
 
-def _solved(chain: DataFrame) -> DataFrame:
+def _solved(steps: DataFrame) -> DataFrame:
     """One inverse answers for all states: removing one loses the walks that reach it and then succeed."""
-    edges = chain.collect()
+    edges = steps.collect()
     states = sorted({edge.target for edge in edges} - {None})
     index = {state: number for number, state in enumerate([None, *states])}
-    moves, wins = np.zeros((len(index), len(index))), np.zeros(len(index))
+    moves, wins, leaving = np.zeros((len(index), len(index))), np.zeros(len(index)), np.zeros(len(index))
     for edge in edges:
+        origin = index[edge.origin]
+        leaving[origin] += edge.steps
         if edge.target is not None:
-            moves[index[edge.origin], index[edge.target]] = edge.share
+            moves[origin, index[edge.target]] += edge.steps
         elif edge.success:
-            wins[index[edge.origin]] = edge.share
-    expected_visits = np.linalg.inv(np.eye(len(index)) - moves)
-    success_from = expected_visits @ wins
+            wins[origin] += edge.steps
+    leaving = np.maximum(leaving, 1)
+    expected_visits = np.linalg.inv(np.eye(len(index)) - moves / leaving[:, None])
+    success_from = expected_visits @ (wins / leaving)
     reached = expected_visits[0] / expected_visits.diagonal()
     effects = {
         "state": pa.array(states, pa.string()),
         "base_probability": np.full(len(states), success_from[0]),
         "probability_without": np.maximum(success_from[0] - reached * success_from, 0)[1:],
     }
-    return chain.sparkSession.createDataFrame(pa.table(effects))
+    return steps.sparkSession.createDataFrame(pa.table(effects))
 
 
-def _iterated(chain: DataFrame, states: DataFrame) -> DataFrame:
-    """Push probability through the chain once per removed state (null: none) until next to none is left."""
-    scenarios = states.union(chain.sparkSession.sql("SELECT CAST(NULL AS string)"))
-    mass = scenarios.selectExpr("state AS removed", "CAST(NULL AS string) AS origin", "false AS won", "1D AS p")
-    moving, won = 1.0, 0.0
-    while moving > _NEGLIGIBLE * max(won, _NEGLIGIBLE):
-        for _ in range(_STEPS_PER_JOB):
+def _iterated(steps: DataFrame) -> DataFrame:
+    """Push probability through the chain once per ``removed`` state (null: none) until next to none still moves."""
+    target, won, removed = F.col("target"), F.col("won"), F.col("removed")
+    chain = materialize(with_shares(steps).withColumn("won", F.lit(False)), "chain-shares")
+    scenarios = chain.select(target.alias("removed")).distinct()
+    mass = scenarios.withColumns({"origin": F.lit(None).cast("string"), "won": F.lit(False), "mass": F.lit(1.0)})
+    survives = won | F.col("success") | (target.isNotNull() & ~target.eqNullSafe(removed))
+    moving, base = 1.0, 0.0
+    while moving > _NEGLIGIBLE * max(base, _NEGLIGIBLE):
+        for _ in range(_STEPS_PER_CHECK):
             mass = (
-                lookup(mass, chain.selectExpr("*", "false AS won"), ["origin", "won"], "left")
-                .where("won OR success OR (target IS NOT NULL AND target IS DISTINCT FROM removed)")
-                .groupBy("removed", *named(origin="target", won="won OR success"))
-                .agg(*named(p="sum(p * coalesce(share, 1))"))
+                lookup(mass, chain, ["origin", "won"], "left")
+                .where(survives)
+                .groupBy(removed, target.alias("origin"), (won | F.col("success")).alias("won"))
+                .agg(F.sum(F.col("mass") * F.coalesce("share", F.lit(1.0))).alias("mass"))
             )
         mass = materialize(mass, "chain-mass")
-        moving, won = (p or 0 for p in mass.where("removed IS NULL").selectExpr("sum(p * int(NOT won))", "sum(p * int(won))").first())
-    return states.join(mass.where("won").selectExpr("removed AS state", "p"), "state", "left").selectExpr(
-        "state", f"{won}D AS base_probability", "coalesce(p, 0) AS probability_without"
+        moving, base = mass.where(removed.isNull()).agg(total_if(~won, "mass"), total_if(won, "mass")).first()
+    return (
+        scenarios.where(removed.isNotNull())
+        .join(mass.where(won), "removed", "left")
+        .select(
+            removed.alias("state"),
+            F.lit(base).alias("base_probability"),
+            F.zeroifnull("mass").alias("probability_without"),
+        )
     )

@@ -1,22 +1,12 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shoplake.functions.columns import named
 from shoplake.operators.joins import lookup
 from shoplake.sources.scratch import materialize
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
-
-
-def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in one column by their labels, where they have one."""
-    labelled = lookup(rows, labels.selectExpr(f"node AS {column}", "label AS _new"), [column], "left")
-    return labelled.selectExpr(*(f"coalesce(_new, {name}) AS {name}" if name == column else name for name in rows.columns))
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the edges ``(a, b)`` a ``label``: some node of its component, the same for all.
 
@@ -24,16 +14,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a constant share of the nodes, and a finished component has no edges left. So even a long chain needs
     only logarithmically many steps, each on a smaller graph. A node linked only to itself is left out.
     """
-    edges = _simple(edges)
+    edges = _without_loops_or_repeats(edges)
     contractions = []
     while not edges.isEmpty():
-        step = len(contractions)
-        least_hash = f"min(least(struct(xxhash64({step}, a) AS hash, a AS node), struct(xxhash64({step}, b) AS hash, b AS node)))"
-        names = edges.selectExpr("explode(array(a, b)) AS node", "a", "b").groupBy("node").agg(*named(label=f"{least_hash}.node"))
-        contractions.append(materialize(names, "contraction"))
-        edges = _simple(_renamed(_renamed(edges, "a", contractions[-1]), "b", contractions[-1]))
+        names = _new_names(edges, seed=len(contractions))
+        contractions.append(names)
+        edges = _without_loops_or_repeats(_renamed(_renamed(edges, "a", names), "b", names))
 
-    labels = contractions.pop() if contractions else edges.selectExpr("a AS node", "b AS label")
+    labels = contractions.pop() if contractions else edges.toDF("node", "label")
     for names in reversed(contractions):
         labels = _renamed(names, "label", labels)
     return labels
+
+
+def _without_loops_or_repeats(edges: DataFrame) -> DataFrame:
+    ends = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return materialize(edges.where(F.col("a") != F.col("b")).select(*ends).distinct(), "edges")
+
+
+def _new_names(edges: DataFrame, seed: int) -> DataFrame:
+    def with_hash(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name"))
+
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*map(with_hash, "ab")).alias("offer"))
+    return materialize(offers.groupBy("node").agg(F.min("offer")["name"].alias("label")), "contraction")
+
+
+def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    """Replace the nodes in one column by their labels, where they have one."""
+    labelled = lookup(rows, names.toDF(column, "_name"), [column], "left")
+    return labelled.withColumn(column, F.coalesce("_name", column)).drop("_name")

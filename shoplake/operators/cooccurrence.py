@@ -1,6 +1,6 @@
 """The items that most often share a group with each item, exactly, even if some groups hold nearly all items.
 
-Pairing up a group takes time quadratic in its size, so only small groups are paired outright. Their
+Pairing up a group takes time quadratic in its size, so only small groups are counted outright. Their
 counts give each item a *floor*: the count that a partner needs to enter its top list. A partner that
 reaches the floor must occur in some group other than the item's ``floor - 1`` largest ones. Those are
 therefore never paired, only probed for partners found elsewhere (the prefix filter of Chaudhuri,
@@ -8,78 +8,94 @@ Ganti and Kaushik, ICDE 2006). What remains of the large groups is joined in til
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shoplake.functions.columns import named
+from shoplake.functions.columns import as_rows
 from shoplake.operators.joins import lookup
 from shoplake.operators.ranking import top_per_group
 from shoplake.sources.scratch import materialize
 
 SMALL_GROUP = 128
-_MAX_PROBES = 32
+
+# An item probes at most this many of its largest groups; its other large groups go through the tiles.
+_MAX_PROBES = 8
 
 
 def sized_members(members: DataFrame) -> DataFrame:
     """The distinct rows of ``(group, item)`` with the ``size`` of their group, stored for repeated use."""
     members = members.distinct()
-    sizes = members.groupBy("group").agg(*named(size="count(*)"))
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
     return materialize(lookup(members, sizes, ["group"]), "members")
 
 
-def _counts_in_small_groups(small: DataFrame) -> DataFrame:
-    return (
-        small.groupBy("group")
-        .agg(*named(items="collect_list(item)"))
-        .selectExpr("explode(items) AS a", "items")
-        .selectExpr("a", "explode(items) AS b")
-        .where("a < b")
-        .groupBy("a", "b")
-        .agg(*named(shared="count(*)"))
-        .selectExpr("stack(2, a, b, b, a) AS (item, partner)", "shared")
+def top_partners(members: DataFrame, count: int, min_shared: int, small_group: int = SMALL_GROUP) -> DataFrame:
+    """For each ``item`` of :func:`sized_members`, its ``count`` best partners with ``shared`` groups and ``rank``.
+
+    A partner needs ``min_shared`` groups in common; ties go to the smaller partner.
+    """
+    shared, probed = F.col("shared"), F.col("probed")
+    large = members.where(F.col("size") > small_group)
+    in_small = materialize(_shared_in_small_groups(members.where(F.col("size").between(2, small_group))), "partners")
+    probes = materialize(_groups_to_probe(large, in_small, count, min_shared), "probes")
+
+    unprobed = lookup(large, probes, ["item"], "left").where(probed.isNull() | ~F.array_contains(probed, F.col("group")))
+    found = (
+        in_small.unionByName(_meetings_by_tile(unprobed, large, small_group))
+        .groupBy("item", "partner")
+        .agg(F.sum(shared).alias("shared"))
     )
+    may_reach_floor = F.coalesce(shared + F.array_size(probed) >= F.col("floor"), shared >= min_shared)
+    membership = large.select("group", F.col("item").alias("partner"), F.lit(True).alias("is_member"))
+    exact = (
+        lookup(found, probes, ["item"], "left")
+        .where(may_reach_floor)
+        .select("item", "partner", shared, F.explode_outer(probed).alias("group"))
+        .join(membership, ["group", "partner"], "left")
+        .groupBy("item", "partner")
+        .agg((F.max(shared) + F.count("is_member")).alias("shared"))
+        .where(shared >= min_shared)
+    )
+    return top_per_group(exact, ["item"], [shared.desc(), "partner"], count, "rank")
 
 
-def _meetings_by_tile(askers: DataFrame, large: DataFrame, tile_size: int) -> DataFrame:
-    tiles = f"ceil(size / {tile_size})"
-    contents = large.groupBy("group", *named(tile=f"pmod(xxhash64(item), {tiles})")).agg(*named(items="collect_list(item)"))
+def _shared_in_small_groups(small: DataFrame) -> DataFrame:
     return (
-        askers.selectExpr("group", "item", f"explode(sequence(0L, {tiles} - 1)) AS tile")
-        .join(contents, ["group", "tile"])
-        .selectExpr("item", "explode(items) AS partner", "1L AS shared")
-        .where("item != partner")
+        small.groupBy("group")
+        .agg(F.collect_list("item").alias("items"))
+        .select(F.explode("items").alias("a"), "items")
+        .select("a", F.explode("items").alias("b"))
+        .where(F.col("a") < F.col("b"))
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("shared"))
+        .select(as_rows({"item": "a", "partner": "b"}, {"item": "b", "partner": "a"}), "shared")
     )
 
 
-def top_partners(members: DataFrame, count: int, min_shared: int, small_group: int = SMALL_GROUP) -> DataFrame:
-    """For each ``item`` of :func:`sized_members`, its ``count`` best partners with ``shared`` groups and ``rank``.
-
-    A partner needs ``min_shared`` groups in common; ties go to the smaller partner.
-    """
-    large = members.where(f"size > {small_group}")
-    known = materialize(_counts_in_small_groups(members.where(f"size BETWEEN 2 AND {small_group}")), "pairs")
+def _groups_to_probe(large: DataFrame, in_small: DataFrame, count: int, min_shared: int) -> DataFrame:
+    """Each item's ``floor`` and the list of its largest groups, fewer than that floor, which are only ``probed``."""
     floors = (
-        top_per_group(known.where(f"shared > {min_shared}"), ["item"], "shared DESC", count, "rank")
-        .where(f"rank = {count}")
-        .selectExpr("item", "shared AS floor")
+        top_per_group(in_small.where(F.col("shared") > min_shared), ["item"], [F.desc("shared")], count, "rank")
+        .where(F.col("rank") == count)
+        .select("item", F.col("shared").alias("floor"))
     )
-    probes = materialize(
-        top_per_group(large, ["item"], "size DESC, group", _MAX_PROBES, "rank")
+    return (
+        top_per_group(large, ["item"], [F.desc("size"), "group"], _MAX_PROBES, "rank")
         .join(floors, "item", "left")
         .fillna({"floor": min_shared})
-        .where("rank < floor")
+        .where(F.col("rank") < F.col("floor"))
         .groupBy("item", "floor")
-        .agg(*named(probed="collect_list(group)")),
-        "probes",
+        .agg(F.collect_list("group").alias("probed"))
     )
 
-    unprobed = lookup(large, probes, ["item"], "left").where("probed IS NULL OR NOT array_contains(probed, group)")
-    found = known.unionByName(_meetings_by_tile(unprobed, large, small_group))
-    candidates = lookup(found.groupBy("item", "partner").agg(*named(shared="sum(shared)")), probes, ["item"], "left")
-    exact = (
-        candidates.where(f"IF(probed IS NULL, shared >= {min_shared}, shared + size(probed) >= floor)")
-        .selectExpr("item", "partner", "shared", "explode_outer(probed) AS group")
-        .join(large.selectExpr("group", "item AS partner", "true AS present"), ["group", "partner"], "left")
-        .groupBy("item", "partner")
-        .agg(*named(shared="max(shared) + count(present)"))
-        .where(f"shared >= {min_shared}")
+
+def _meetings_by_tile(askers: DataFrame, large: DataFrame, tile_size: int) -> DataFrame:
+    """One row for each other item in an asker's group. Each tile of a group is a join key of its own."""
+    tiles = F.ceil(F.col("size") / tile_size)
+    tile = F.pmod(F.xxhash64("item"), tiles).alias("tile")
+    contents = large.groupBy("group", tile).agg(F.collect_list("item").alias("items"))
+    return (
+        askers.select("group", "item", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"))
+        .join(contents, ["group", "tile"])
+        .select("item", F.explode("items").alias("partner"), F.lit(1).alias("shared"))
+        .where(F.col("item") != F.col("partner"))
     )
-    return top_per_group(exact, ["item"], "shared DESC, partner", count, "rank")

@@ -2,13 +2,16 @@
 
 Spark's FP-growth has no size limit, so a few large baskets with many items in common make it list
 exponentially many sets. Here a set is only ever extended by items that were frequent with its parent.
+
+A row of projected baskets says that so many ``baskets`` hold the frequent set ``prefix``, and that the
+items in ``rest`` may still extend it.
 """
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shoplake.functions.columns import named
 from shoplake.operators.joins import lookup
 from shoplake.sources.scratch import materialize
 
@@ -19,34 +22,47 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFr
     ``members`` holds distinct rows of ``(basket, item)`` with text items and is read twice. Rare items
     are dropped before baskets are assembled, so none is longer than the list of frequent items.
     """
-    enough = f"baskets >= {min_baskets}"
-    frequent_items = members.groupBy("item").agg(*named(baskets="count(*)")).where(enough)
-    # Each row says: so many baskets hold the frequent set `prefix`, and `rest` may still extend it.
+    frequent_items = members.groupBy("item").count().where(F.col("count") >= min_baskets)
     projected = (
         lookup(members, frequent_items, ["item"], "left_semi")
         .groupBy("basket")
-        .agg(*named(rest="sort_array(collect_list(item))"))
-        .selectExpr("CAST(array() AS array<string>) AS prefix", "rest", "1L AS baskets")
+        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+        .select(F.array().cast("array<string>").alias("prefix"), "rest", F.lit(1).alias("baskets"))
     )
     levels = []
     for _ in range(2, max_size + 1):
-        projected = materialize(
-            projected.where("size(rest) > 1")
-            .selectExpr("*", "posexplode(slice(rest, 1, size(rest) - 1)) AS (position, item)")
-            .groupBy(*named(prefix="array_append(prefix, item)", rest="slice(rest, position + 2, size(rest))"))
-            .agg(*named(baskets="sum(baskets)")),
-            "projected-baskets",
-        )
-        found = materialize(
-            projected.selectExpr("prefix", "explode(rest) AS item", "baskets")
-            .groupBy("prefix", "item")
-            .agg(*named(baskets="sum(baskets)"))
-            .where(enough),
-            "frequent-sets",
-        )
-        levels.append(found.selectExpr("array_append(prefix, item) AS items", "baskets"))
-        extensions = found.groupBy("prefix").agg(*named(allowed="collect_list(item)")).where("size(allowed) > 1")
-        projected = lookup(projected, extensions, ["prefix"]).selectExpr(
-            "prefix", "array_intersect(rest, allowed) AS rest", "baskets"
-        )
+        projected = materialize(_with_longer_prefixes(projected), "projected-baskets")
+        extensions = materialize(_frequent_extensions(projected, min_baskets), "frequent-sets")
+        levels.append(extensions.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets"))
+        projected = _narrowed(projected, extensions)
     return reduce(DataFrame.unionByName, levels)
+
+
+def _with_longer_prefixes(projected: DataFrame) -> DataFrame:
+    """Move each item in turn from the rest to the prefix. Equal rows merge, and a large basket's rows spread out."""
+    rest = F.col("rest")
+    return (
+        projected.where(F.size(rest) > 1)
+        .select("*", F.posexplode(F.slice(rest, 1, F.size(rest) - 1)).alias("index", "item"))
+        .groupBy(
+            F.array_append("prefix", F.col("item")).alias("prefix"),
+            F.slice(rest, F.col("index") + 2, F.size(rest)).alias("rest"),
+        )
+        .agg(F.sum("baskets").alias("baskets"))
+    )
+
+
+def _frequent_extensions(projected: DataFrame, min_baskets: int) -> DataFrame:
+    return (
+        projected.select("prefix", F.explode("rest").alias("item"), "baskets")
+        .groupBy("prefix", "item")
+        .agg(F.sum("baskets").alias("baskets"))
+        .where(F.col("baskets") >= min_baskets)
+    )
+
+
+def _narrowed(projected: DataFrame, extensions: DataFrame) -> DataFrame:
+    """Keep in each rest only the items that proved frequent with its prefix."""
+    allowed = extensions.groupBy("prefix").agg(F.collect_list("item").alias("allowed")).where(F.size("allowed") > 1)
+    rest = F.array_intersect("rest", "allowed").alias("rest")
+    return lookup(projected, allowed, ["prefix"]).select("prefix", rest, "baskets")

@@ -11,8 +11,9 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle and
     nothing downstream relies on the join's partitioning. An aggregate on the same keys, before or
-    after the join, silently rules that out. Joining on the keys packed into one struct gives the join
-    shuffles of its own. A small summary is still broadcast once its size has been measured.
+    after a plain join, silently rules that out. A null-safe join is partitioned differently from any
+    aggregate and so has shuffles of its own. A small summary is still broadcast once it has been measured.
     """
-    packed = F.struct(*keys)
-    return rows.withColumn("_key", packed).join(summary.withColumn("_key", packed).drop(*keys), "_key", how).drop("_key")
+    renamed = {key: f"_summary_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(summary_key)) for key, summary_key in renamed.items()]
+    return rows.join(summary.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -2,46 +2,49 @@
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from shoplake.functions.columns import named
 from shoplake.operators.joins import lookup
+from shoplake.sources.scratch import materialize
 
 # Neighbouring bins differ by a thousandth in value; all doubles together fill under 1.5 million bins.
-_BIN = "signum(value) * rint(1000 * log1p(abs(value)))"
+_BINS_PER_LOG_UNIT = 1000
 
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, Fraction]) -> DataFrame:
-    """Per group, the value at position ``ceil(share * n)`` of its n sorted non-null values.
+def _reaches(position: Column, share: Fraction) -> Column:
+    """Whether a position is at least ``share`` of the group's size, in exact arithmetic."""
+    return position * share.denominator >= F.col("_size") * share.numerator
 
-    A histogram over logarithmic bins tells which bin holds each position and how many values lie
-    below it. A second pass then sorts only the distinct values of those bins. ``rows`` is read twice.
-    """
-    by_group = ", ".join(keys)
-    binned = rows.selectExpr(*keys, f"{value} AS value").where("value IS NOT NULL").selectExpr("*", f"{_BIN} AS bin")
 
-    def reaches(position: str, share: Fraction) -> str:
-        return f"({position}) * {share.denominator} >= n * {share.numerator}"
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], column: str, shares: Mapping[str, Fraction]) -> DataFrame:
+    """Per group and named share, the value at position ``ceil(share * n)`` of its n sorted non-null values.
 
-    holds_a_position = " OR ".join(
-        f"({reaches('below + size', share)} AND NOT {reaches('below', share)})" for share in shares.values()
-    )
-    bins = (
-        binned.groupBy(*keys, "bin")
-        .agg(*named(size="count(*)"))
-        .selectExpr(
-            "*",
-            f"sum(size) OVER (PARTITION BY {by_group} ORDER BY bin) - size AS below",
-            f"sum(size) OVER (PARTITION BY {by_group}) AS n",
-        )
+    A histogram over logarithmic bins tells which bin holds each position and how many values lie
+    below it. A second pass over ``rows`` then sorts only the distinct values of those bins.
+    """
+    value, below, count = F.col(column), F.col("_below"), F.col("count")
+    value_bin = F.signum(value) * F.rint(F.log1p(F.abs(value)) * _BINS_PER_LOG_UNIT)
+    binned = rows.where(value.isNotNull()).select(*keys, column, value_bin.alias("_bin"))
+
+    group = Window.partitionBy(*keys)
+    holds_a_position = reduce(or_, (_reaches(below + count, s) & ~_reaches(below, s) for s in shares.values()))
+    wanted_bins = (
+        binned.groupBy(*keys, "_bin")
+        .count()
+        .withColumns({"_below": F.sum(count).over(group.orderBy("_bin")) - count, "_size": F.sum(count).over(group)})
         .where(holds_a_position)
+        .drop("count")
     )
+    position = below + F.sum(count).over(Window.partitionBy(*keys, "_bin").orderBy(value))
     return (
-        lookup(binned, bins, [*keys, "bin"])
-        .groupBy(*keys, "bin", "below", "n", "value")
-        .agg(*named(copies="count(*)"))
-        .selectExpr("*", f"below + sum(copies) OVER (PARTITION BY {by_group}, bin ORDER BY value) AS position")
+        lookup(binned, materialize(wanted_bins, "quantile-bins"), [*keys, "_bin"])
+        .groupBy(*keys, "_bin", "_below", "_size", column)
+        .count()
+        .withColumn("_position", position)
         .groupBy(*keys)
-        .agg(*named(**{name: f"min(value) FILTER (WHERE {reaches('position', s)})" for name, s in shares.items()}))
+        .agg(*(F.min(F.when(_reaches(F.col("_position"), share), value)).alias(name) for name, share in shares.items()))
     )

@@ -6,16 +6,20 @@ so a hot group sends at most ``count`` rows per task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from shoplake.functions.columns import ColumnOrName
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int, rank: str) -> DataFrame:
-    """The first ``count`` rows of each group in the SQL ``order``, numbered from 1 in column ``rank``."""
-    position = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS {rank}"
-    return rows.selectExpr("*", position).where(f"{rank} <= {count}")
 
+def top_per_group(
+    rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName], count: int, rank: str
+) -> DataFrame:
+    """The first ``count`` rows of each group in ``order``, numbered from 1 in column ``rank``."""
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
-def greatest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+
+def greatest_per_key(rows: DataFrame, keys: Sequence[ColumnOrName], by: Sequence[ColumnOrName]) -> DataFrame:
     """One row per key: the greatest when compared on ``by`` from left to right, null lowest."""
-    order = ", ".join(f"{expression} DESC NULLS LAST" for expression in by)
-    return top_per_group(rows, keys, order, 1, "_position").drop("_position")
+    return top_per_group(rows, keys, [F.desc_nulls_last(column) for column in by], 1, "_position").drop("_position")

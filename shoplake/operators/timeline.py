@@ -1,76 +1,77 @@
 """Order-dependent work along each key's timeline, without giving any task a whole key.
 
-A window over ``PARTITION BY user_id`` sorts all of a scripted user's events in one task. Here each
-timeline is cut into short slots that are processed independently. A second window then links the
-slots; it sees a row or two per slot, so its size depends on the calendar and not on the traffic.
-
-Keys must not be null, and callers collapse copies of a row first, since these share a slot.
+A window partitioned by user sorts all of a scripted user's events in one task. Here each timeline is
+cut into short slots that are processed independently. A second window then links the slots; it sees a
+row or two per slot, so its size depends on the calendar and not on the traffic.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from shoplake.functions.columns import named
+from shoplake.functions.columns import as_rows
 from shoplake.functions.times import MINUTE, period_number
 
 SLOT = 15 * MINUTE
 
-_COMBINE = {"sum": "coalesce({0}, 0) + coalesce({1}, 0)", "max": "greatest({0}, {1})"}
-
 
 def running(
     rows: DataFrame,
     key: str,
     time: str,
-    function: str,
-    measures: Mapping[str, str],
-    ties: Sequence[str] = (),
-    wanted: str = "true",
+    aggregate: Callable[[str], Column],
+    measures: Mapping[str, Column],
+    ties: Sequence[Column] = (),
 ) -> DataFrame:
-    """The ``wanted`` rows, each with the ``sum`` or ``max`` of ``measures`` over its key's rows so far.
+    """Add each of ``measures``, aggregated over the key's rows so far. ``rows`` is read twice.
 
-    Rows run by ``time``, then by ``ties``; a row counts itself.
+    ``aggregate`` must be able to fold its own results, like ``F.sum`` and ``F.max``. Rows run by ``time``,
+    then by ``ties``, and a row counts itself. Collapse copies of a row first, since they share a slot.
     """
-    slotted = rows.selectExpr("*", f"{period_number(time, SLOT)} AS _slot")
-    so_far = f"OVER (PARTITION BY {key}, _slot ORDER BY {', '.join([time, *ties])} ROWS UNBOUNDED PRECEDING)"
-    within_slot = slotted.selectExpr(
-        "*", *(f"{function}({sql}) {so_far} AS {name}" for name, sql in measures.items())
-    ).where(wanted)
-
-    earlier = f"OVER (PARTITION BY {key} ORDER BY _slot ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    from_earlier_slots = (
+    slotted = rows.withColumns({"_slot": period_number(time, SLOT), **measures})
+    earlier_slots = Window.partitionBy(key).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    # Like a page of a ledger, a slot opens with a row that brings forward all slots before it.
+    brought_forward = (
         slotted.groupBy(key, "_slot")
-        .agg(*named(_wanted=f"bool_or({wanted})", **{name: f"{function}({sql})" for name, sql in measures.items()}))
-        .selectExpr(key, "_slot", "_wanted", *(f"{function}({name}) {earlier} AS _{name}" for name in measures))
-        .where("_wanted")
+        .agg(*(aggregate(name).alias(name) for name in measures))
+        .withColumns({name: aggregate(name).over(earlier_slots) for name in measures})
+        .where(F.array_contains(F.array(*map(F.isnotnull, measures)), True))
     )
-    return within_slot.join(from_earlier_slots, [key, "_slot"], "left").selectExpr(
-        *rows.columns, *(f"{_COMBINE[function].format(name, '_' + name)} AS {name}" for name in measures)
+    in_slot = Window.partitionBy(key, "_slot").orderBy(F.asc_nulls_first(time), *ties)
+    so_far = in_slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        slotted.unionByName(brought_forward, allowMissingColumns=True)
+        .withColumns({name: aggregate(name).over(so_far) for name in measures})
+        .where(F.col(time).isNotNull())
+        .drop("_slot")
     )
 
 
 def successions(rows: DataFrame, keys: Sequence[str], time: str, item: str) -> DataFrame:
-    """Each step of each key's path through its items, as ``keys``, ``origin`` and ``target``.
+    """Each step of each key's path through its non-null items, as ``keys``, ``origin`` and ``target``.
 
     Items run by ``time``, then by their own value, and staying on an item is no step. A path's first
     step has a null origin and its last one a null target.
     """
-    by_key = ", ".join(keys)
-    in_slot = f"OVER (PARTITION BY {by_key}, {period_number(time, SLOT)} ORDER BY {time}, {item})"
+    in_slot = Window.partitionBy(*keys, "_slot").orderBy(time, item)
     linked = (
         rows.select(*keys, time, item)
         .distinct()
-        .selectExpr("*", f"lag({item}) {in_slot} AS _before", f"lead({item}) {in_slot} AS _after")
+        .withColumn("_slot", period_number(time, SLOT))
+        .withColumns({"_before": F.lag(item).over(in_slot), "_after": F.lead(item).over(in_slot)})
     )
-    inside_slots = linked.where("_before IS NOT NULL").selectExpr(*keys, "_before AS origin", f"{item} AS target")
+    opens_slot, closes_slot = F.col("_before").isNull(), F.col("_after").isNull()
+    within_slots = linked.where(~opens_slot).select(*keys, F.col("_before").alias("origin"), F.col(item).alias("target"))
 
-    along_key = f"OVER (PARTITION BY {by_key} ORDER BY {time}, {item})"
+    along_key = Window.partitionBy(*keys).orderBy(time, item)
+    entering = {"_is_step": opens_slot, "origin": "_previous", "target": item}
+    leaving = {"_is_step": F.col("_next").isNull(), "origin": item, "target": "_next"}
     across_slots = (
-        linked.where("_before IS NULL OR _after IS NULL")
-        .selectExpr("*", f"lag({item}) {along_key} AS _previous", f"lead({item}) {along_key} IS NULL AS _last")
-        .selectExpr(*keys, f"stack(2, _before IS NULL, _previous, {item}, _last, {item}, NULL) AS (_real, origin, target)")
-        .where("_real")
-        .drop("_real")
+        linked.where(opens_slot | closes_slot)
+        .withColumns({"_previous": F.lag(item).over(along_key), "_next": F.lead(item).over(along_key)})
+        .select(*keys, as_rows(entering, leaving))
+        .where("_is_step")
+        .drop("_is_step")
     )
-    return inside_slots.unionByName(across_slots).where("origin IS DISTINCT FROM target")
+    return within_slots.unionByName(across_slots).where(~F.col("origin").eqNullSafe(F.col("target")))

@@ -1,20 +1,31 @@
 """Random walks on a graph of counted steps ``(origin, target, steps)``."""
 
-import math
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shoplake.functions.columns import named
 from shoplake.operators.joins import lookup
 from shoplake.sources.scratch import cached, materialize
 
-_STEPS_PER_JOB = 8
+_STEPS_PER_CHECK = 6
 
 
 def with_shares(edges: DataFrame) -> DataFrame:
     """Replace each edge's ``steps`` by the ``share`` of its origin's steps that they are."""
-    leaving = edges.groupBy("origin").agg(*named(leaving="sum(steps)"))
-    return lookup(edges, leaving, ["origin"]).selectExpr("*", "steps / leaving AS share").drop("steps", "leaving")
+    leaving = edges.groupBy("origin").agg(F.sum("steps").alias("leaving"))
+    share = F.col("steps") / F.col("leaving")
+    return lookup(edges, leaving, ["origin"]).withColumn("share", share).drop("steps", "leaving")
+
+
+def _step(links: DataFrame, weights: DataFrame, damping: float, jump: float) -> DataFrame:
+    """The next weights, and the ``implied_jump`` under which the given ones would have been exact."""
+    inflow = F.sum(F.col("weight") * F.col("share")) * damping
+    own_weight = F.max(F.when(F.col("origin") == F.col("target"), F.col("weight")))
+    return (
+        links.join(weights.hint("shuffle_hash"), "origin")
+        .groupBy("target")
+        .agg((inflow + jump).alias("weight"), (own_weight - inflow).alias("implied_jump"))
+        .withColumnRenamed("target", "origin")
+    )
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, relative_error: float = 5e-4) -> DataFrame:
@@ -22,25 +33,22 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, relativ
 
     The walker follows an edge with probability ``damping`` and otherwise, or at a dead end, jumps
     anywhere. Both kinds of jump land uniformly, so the scores are proportional to the solution of
-    ``x = 1 + damping * inflow(x)`` and no step needs a sum over all nodes.
+    ``weight = jump + damping * inflow`` for any constant ``jump``, and no step needs a sum over all nodes.
 
-    Any ``x`` is the exact solution for the jump weights ``1 - (next x - x)``. Once those are equal to
-    within ``relative_error``, so is every score to its true value, which is the test for stopping.
+    Any weights solve that equation for some uneven jumps. Once those are equal to within
+    ``relative_error``, so is every score to its true value, which is the test for stopping. Going on
+    with their mean spares the many steps that the total weight would need to settle.
     """
-    # A loop without weight keeps every node in the result and hands it its own previous value.
-    loops = nodes.selectExpr("node AS origin", "node AS target", "0D AS share")
-    ranks = nodes.selectExpr("node AS origin", f"{1 / (1 - damping)}D AS x")
+    # A loop without a share keeps every node in the result and hands it its own previous weight.
+    loops = nodes.select(F.col("node").alias("origin"), F.col("node").alias("target"), F.lit(0.0).alias("share"))
+    weights, jump = loops.select("origin", F.lit(1.0).alias("weight")), 1 - damping
     with cached(with_shares(edges).unionByName(loops).repartition("origin")) as links:
-        error = math.inf
-        while error > relative_error:
-            for _ in range(_STEPS_PER_JOB):
-                ranks = (
-                    links.join(ranks.hint("shuffle_hash"), "origin")
-                    .groupBy("target")
-                    .agg(*named(x=f"1 + {damping}D * sum(x * share)", previous="max(IF(origin = target, x, NULL))"))
-                    .withColumnRenamed("target", "origin")
-                )
-            ranks = materialize(ranks, "ranks")
-            low, high, mass = ranks.selectExpr("min(1 - x + previous)", "max(1 - x + previous)", "sum(x)").first()
-            error = 0 if mass is None else high / low - 1 if low > 0 else math.inf
-    return ranks.selectExpr("origin AS node", f"x / {mass or 1}D AS score")
+        while True:
+            for _ in range(_STEPS_PER_CHECK):
+                weights = _step(links, weights, damping, jump)
+            weights = materialize(weights, "walk-weights")
+            implied = F.col("implied_jump")
+            least, jump, most, mass = weights.agg(F.min(implied), F.avg(implied), F.max(implied), F.sum("weight")).first()
+            if mass is None or most <= least * (1 + relative_error):
+                break
+    return weights.select(F.col("origin").alias("node"), (F.col("weight") / (mass or 1)).alias("score"))

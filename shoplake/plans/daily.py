@@ -4,26 +4,29 @@ Stages talk only through stored tables, and none retries. A failure raises and s
 stages; running the job again picks up from whatever was stored.
 """
 
+import logging
 from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from shoplake.ingestion.jobs import ingest
+from shoplake.ingestion.jobs import DEFAULT_LOAD, ingest
 from shoplake.models import staging
 from shoplake.models.marts import MARTS
 from shoplake.models.reports import REPORTS, Report
 from shoplake.plans.incremental import Mode, load_mart
-from shoplake.plans.warehouse import Warehouse
 from shoplake.quality.gate import GRAIN_CHECKS, Check, enforce
 from shoplake.schema import PAGE_VIEW
 from shoplake.session import concurrently
 from shoplake.sources.lake import Lake
 from shoplake.sources.quarantine import Quarantine
 from shoplake.sources.raw import RawTables
+from shoplake.sources.warehouse import Warehouse
 
 LAYERS = ("marts", "reports")
 
+_log = logging.getLogger(__name__)
+
 
 def write_report(report: Report, raw: RawTables, warehouse: Warehouse) -> None:
     """Rebuild one report from its stored mart, or from the staged page views."""
@@ -48,15 +51,18 @@ def run_daily(
         raise ValueError(f"unknown layers: {sorted(unknown)}")
     spark = warehouse.spark
     if "marts" in layers:
+        _log.info("Loading the marts in %s mode", mode.value)
         staging.create_views(raw)
         concurrently(spark, [partial(load_mart, mart, raw, warehouse, mode, late_days) for mart in MARTS])
+    _log.info("Running %d checks on the marts", len(checks))
     enforce(warehouse, checks)
     if "reports" in layers:
+        _log.info("Rebuilding the reports")
         concurrently(spark, [partial(write_report, report, raw, warehouse) for report in REPORTS])
 
 
 def run_from_topic(
-    messages: DataFrame, lake: Lake, quarantine: Quarantine | None, warehouse: Warehouse, load: str = "backlog"
+    messages: DataFrame, lake: Lake, quarantine: Quarantine | None, warehouse: Warehouse, load: str = DEFAULT_LOAD
 ) -> None:
     """The whole platform in one call: ingest the messages, then run the daily job over the lake."""
     ingest(messages, lake, quarantine, load)

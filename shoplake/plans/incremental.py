@@ -4,94 +4,96 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from enum import Enum
 
-from shoplake.functions.times import DAY, instant, period_number
+from pyspark.sql import functions as F
+
+from shoplake.functions.times import DAY, instant, micros, period_number
 from shoplake.models.marts import Mart
-from shoplake.plans.batches import Batch
-from shoplake.plans.warehouse import Warehouse
+from shoplake.sources.batches import Batch
 from shoplake.sources.raw import RawTables
 from shoplake.sources.table import StoredTable
+from shoplake.sources.warehouse import Warehouse
 
 
 class Mode(Enum):
-    """How a load treats what a mart already holds."""
+    """How a load treats what a mart already holds.
 
-    REPLACE = "replace"
-    """Recompute from the newest stored day on and replace those days."""
+    ``REPLACE`` recomputes from the newest stored day on and replaces those days. ``INSERT_ONLY``
+    recomputes the same days but only appends, which stores the newest day a second time. ``FULL``
+    rebuilds the mart from all events.
+    """
 
+    REPLACE = "replace"
     INSERT_ONLY = "insert-only"
-    """Recompute the same days but only append, which stores the newest day a second time."""
-
     FULL = "full"
-    """Rebuild from all events."""
 
 
 class LoadLog:
-    """Remembers the start time of a mart's load until that load has finished.
+    """Remembers the event time from which a mart is being loaded, until that load has finished.
 
     A stopped load may have stored its newest rows but not the older ones. Asking the table where to
     go on would then skip those for good, so the next load starts where the stopped one did.
     """
 
-    _EVERYTHING = "everything"
+    _SINCE = ".since."
+    _THE_BEGINNING = "the-beginning"
 
     def __init__(self, warehouse: Warehouse, mart: Mart):
         self._folder = warehouse.location / "_loads" / mart.name
-        entries = self._folder.names()
-        self._count = len(entries)
-        _, _, start = entries[-1].partition(".since.") if entries else ("", "", "")
-        self.stopped = bool(start)
-        self.stopped_start = None if start in ("", self._EVERYTHING) else int(start)
+        self._entries = self._folder.names()
+
+    def was_stopped(self) -> bool:
+        """Whether the last load began but did not finish."""
+        return bool(self._entries) and self._SINCE in self._entries[-1]
+
+    def stopped_start(self) -> int | None:
+        """Where the stopped load started; None if it was a full one."""
+        start = self._entries[-1].partition(self._SINCE)[2]
+        return None if start == self._THE_BEGINNING else int(start)
 
     @contextmanager
     def loading(self, start: int | None) -> Iterator[None]:
-        (self._folder / f"{self._count:09d}.since.{self._EVERYTHING if start is None else start}").mark()
+        """Log a load from ``start``, and its end if the block completes."""
+        number = len(self._entries)
+        (self._folder / f"{number:09d}{self._SINCE}{self._THE_BEGINNING if start is None else start}").mark()
         yield
-        (self._folder / f"{self._count + 1:09d}.done").mark()
+        (self._folder / f"{number + 1:09d}.done").mark()
 
 
-def next_start(mart: Mart, table: StoredTable) -> int | None:
+def next_start(mart: Mart, table: StoredTable, late_days: int = 0) -> int | None:
     """From which event time on (in microseconds) a mart needs loading; None if it is missing or empty.
 
-    A daily mart starts again with its newest day, which may have been incomplete. The sales
-    mart goes on just after its newest transaction.
+    A daily mart starts again with its newest day, which may have been incomplete. The sales mart goes
+    on just after its newest transaction. Either start moves back by ``late_days``.
     """
-    if not mart.daily:
-        (newest,) = table.read().selectExpr(f"unix_micros(max({mart.time_column}))").first()
-        return None if newest is None else newest + 1
-    for day, value in sorted(table.partition_days().items(), reverse=True):
-        if not table.read_partition(value).isEmpty():
-            return day * DAY
-    return None
-
-
-def load_mart(
-    mart: Mart, raw: RawTables, warehouse: Warehouse, mode: Mode = Mode.REPLACE, late_days: int = 0
-) -> None:
+    if mart.is_daily:
+        newest_day = table.newest_day()
+        return None if newest_day is None else (newest_day - late_days) * micros(DAY)
+    (newest,) = table.read().select(F.unix_micros(F.max(mart.time_column))).first()
+    return None if newest is None else newest + 1 - late_days * micros(DAY)
+
+
+def load_mart(mart: Mart, raw: RawTables, warehouse: Warehouse, mode: Mode = Mode.REPLACE, late_days: int = 0) -> None:
     """Bring one stored mart up to date, reading only the events from :func:`next_start` on.
 
-    Events that arrive later than that are never loaded. ``late_days`` moves the start back to catch
-    those that are at most so many days late; :func:`repair_days` catches all.
+    Events that arrive later than that are never loaded. ``late_days`` catches those that are at most
+    so many days late; :func:`repair_days` catches all.
     """
     if late_days < 0 or (late_days and mode is not Mode.REPLACE):
         raise ValueError("late_days must not be negative, and only works when days are replaced")
-    table = warehouse[mart]
-    log = LoadLog(warehouse, mart)
-    if mode is Mode.FULL or not table.location.exists():
+    table, log = warehouse[mart], LoadLog(warehouse, mart)
+    if mode is Mode.FULL or not table.has_files():
         start = None
     else:
-        start = log.stopped_start if log.stopped else next_start(mart, table)
-    if start is None:
-        with log.loading(None):
-            table.overwrite(mart.build(raw))
-        return
-
-    start -= late_days * DAY
-    rows = mart.build(raw.since(start))
+        start = log.stopped_start() if log.was_stopped() else next_start(mart, table, late_days)
+
     with log.loading(start):
-        if mart.daily and (mode is Mode.REPLACE or log.stopped):
-            table.replace_days(rows, lambda day: day * DAY >= start)
-        elif log.stopped or late_days:
-            table.append(rows.exceptAll(table.read().where(f"{mart.time_column} >= {instant(start)}")))
+        rows = mart.build(raw if start is None else raw.since(start))
+        if start is None:
+            table.overwrite(rows)
+        elif mart.is_daily and (mode is Mode.REPLACE or log.was_stopped()):
+            table.replace_days(rows, lambda day: day * micros(DAY) >= start)
+        elif late_days or log.was_stopped():
+            table.append(rows.exceptAll(table.read().where(F.col(mart.time_column) >= instant(start))))
         else:
             table.append(rows)
 
@@ -101,10 +103,10 @@ def repair_days(mart: Mart, raw: RawTables, warehouse: Warehouse, new: Batch) ->
 
     Returns the rebuilt days, counted from the epoch.
     """
-    if not mart.daily:
+    if not mart.is_daily:
         raise ValueError(f"{mart.name} is not stored by day")
-    touched = new.of(raw).events(*mart.event_types).selectExpr(period_number("timestamp", DAY)).distinct()
-    days = sorted(day for (day,) in touched.collect())
+    touched = new.of(raw).events(*mart.event_types).select(period_number("timestamp", DAY)).distinct()
+    days = {day for (day,) in touched.collect()}
     if days:
         warehouse[mart].replace_days(mart.build(raw.on_days(days)), lambda day: day in days)
-    return days
+    return sorted(days)

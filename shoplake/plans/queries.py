@@ -6,98 +6,108 @@ series of runs leaves behind.
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.models.marts import AD_CAMPAIGNS, PRODUCT_PERFORMANCE, SALES_TRANSACTIONS, USER_SESSIONS, Mart
+from shoplake.models.dimensions import CURRENT_SALES, USER_PROFILES
+from shoplake.models.marts import AD_CAMPAIGNS, MARTS, PRODUCT_PERFORMANCE, SALES_TRANSACTIONS, USER_SESSIONS, Mart
 from shoplake.models.reports import TOP_PRODUCTS
-from shoplake.plans import upserts
-from shoplake.plans.batches import Batch, cut_at
 from shoplake.plans.daily import run_daily, run_from_topic
 from shoplake.plans.incremental import Mode, load_mart, repair_days
-from shoplake.plans.warehouse import Warehouse
-from shoplake.quality.gate import STRICT_CHECKS, GateFailed, results_table
-from shoplake.sources import snapshot
+from shoplake.plans.upserts import merge_sales, merge_users
+from shoplake.quality.gate import GATE_RESULTS, STRICT_CHECKS, GateFailed
+from shoplake.quality.tables import control_totals, grain_report
+from shoplake.session import concurrently
+from shoplake.sources.batches import Batch, cut_at, then_and_now
+from shoplake.sources.keyed import KeyedTable
 from shoplake.sources.lake import Lake
 from shoplake.sources.quarantine import Quarantine
-from shoplake.sources.raw import RawTables
 from shoplake.sources.scratch import work_folder
+from shoplake.sources.snapshot import raw_tables, topic_messages
+from shoplake.sources.warehouse import Warehouse
 
-FIRST_RUN_AT = datetime(2026, 1, 19, 12, tzinfo=UTC)
+FIRST_RUN = datetime(2026, 1, 19, 12, tzinfo=UTC)
+RUN_BEFORE_REPAIR = datetime(2026, 1, 26, tzinfo=UTC)
 BATCH_BORDERS = (datetime(2026, 1, 5, tzinfo=UTC), datetime(2026, 1, 19, tzinfo=UTC))
 
 
-def two_runs(spark: SparkSession, data_dir: str, first_run_at: datetime) -> tuple[RawTables, RawTables]:
-    """The raw tables as a run at ``first_run_at`` saw them, and as they are now."""
-    raw = snapshot.raw_tables(spark, data_dir)
-    return Batch(until=first_run_at).of(raw), raw
-
-
-def _loaded_twice(mart: Mart, spark: SparkSession, data_dir: str, first_run_at: datetime) -> DataFrame:
+def _loaded_twice(mart: Mart, spark: SparkSession, data_dir: str, first_run: datetime, late_days: int = 0) -> DataFrame:
     warehouse = Warehouse.fresh(spark)
-    for raw in two_runs(spark, data_dir, first_run_at):
-        load_mart(mart, raw, warehouse)
+    for raw in then_and_now(raw_tables(spark, data_dir), first_run):
+        load_mart(mart, raw, warehouse, late_days=late_days)
     return warehouse[mart].read()
 
 
-def inc_user_sessions(spark: SparkSession, data_dir: str, first_run_at: datetime = FIRST_RUN_AT) -> DataFrame:
+def inc_user_sessions(spark: SparkSession, data_dir: str, first_run: datetime = FIRST_RUN) -> DataFrame:
     """The user-day table after a first build and an incremental load."""
-    return _loaded_twice(USER_SESSIONS, spark, data_dir, first_run_at)
+    return _loaded_twice(USER_SESSIONS, spark, data_dir, first_run)
 
 
-def inc_daily_product_performance(
-    spark: SparkSession, data_dir: str, first_run_at: datetime = FIRST_RUN_AT
-) -> DataFrame:
+def inc_daily_product_performance(spark: SparkSession, data_dir: str, first_run: datetime = FIRST_RUN) -> DataFrame:
     """The daily product table after a first build and an incremental load."""
-    return _loaded_twice(PRODUCT_PERFORMANCE, spark, data_dir, first_run_at)
+    return _loaded_twice(PRODUCT_PERFORMANCE, spark, data_dir, first_run)
 
 
-def inc_sales_transactions(spark: SparkSession, data_dir: str, first_run_at: datetime = FIRST_RUN_AT) -> DataFrame:
+def inc_sales_transactions(spark: SparkSession, data_dir: str, first_run: datetime = FIRST_RUN) -> DataFrame:
     """The sales table after a first build and an incremental load."""
-    return _loaded_twice(SALES_TRANSACTIONS, spark, data_dir, first_run_at)
+    return _loaded_twice(SALES_TRANSACTIONS, spark, data_dir, first_run)
 
 
-def inc_ad_campaigns(spark: SparkSession, data_dir: str, first_run_at: datetime = FIRST_RUN_AT) -> DataFrame:
+def inc_ad_campaigns(spark: SparkSession, data_dir: str, first_run: datetime = FIRST_RUN) -> DataFrame:
     """The daily campaign table after a first build and an incremental load."""
-    return _loaded_twice(AD_CAMPAIGNS, spark, data_dir, first_run_at)
+    return _loaded_twice(AD_CAMPAIGNS, spark, data_dir, first_run)
 
 
-def late_day_repair(
-    spark: SparkSession, data_dir: str, built_at: datetime = datetime(2026, 1, 26, tzinfo=UTC)
+def inc_sales_with_lookback(
+    spark: SparkSession, data_dir: str, first_run: datetime = FIRST_RUN, late_days: int = 3
 ) -> DataFrame:
-    """The daily product table, built at ``built_at`` and then repaired; ``rebuilt`` marks the repaired days."""
+    """The sales table after an incremental load that also picks up purchases which came a few days late."""
+    return _loaded_twice(SALES_TRANSACTIONS, spark, data_dir, first_run, late_days)
+
+
+def late_day_repair(spark: SparkSession, data_dir: str, first_run: datetime = RUN_BEFORE_REPAIR) -> DataFrame:
+    """The daily product table after a first build and a repair; ``rebuilt`` marks the repaired days."""
     warehouse = Warehouse.fresh(spark)
-    then, now = two_runs(spark, data_dir, built_at)
+    then, now = then_and_now(raw_tables(spark, data_dir), first_run)
     load_mart(PRODUCT_PERFORMANCE, then, warehouse)
-    days = repair_days(PRODUCT_PERFORMANCE, now, warehouse, Batch(since=built_at))
+    days = repair_days(PRODUCT_PERFORMANCE, now, warehouse, Batch(since=first_run))
     return warehouse[PRODUCT_PERFORMANCE].read().withColumn("rebuilt", F.unix_date("date_key").isin(days))
 
 
-def daily_run(spark: SparkSession, data_dir: str, first_run_at: datetime = FIRST_RUN_AT) -> DataFrame:
+def dq_grain(spark: SparkSession, data_dir: str, first_run: datetime = FIRST_RUN) -> DataFrame:
+    """Load the marts twice in insert-only mode and show the repeated keys that this leaves."""
+    warehouse = Warehouse.fresh(spark)
+    for raw in then_and_now(raw_tables(spark, data_dir), first_run):
+        concurrently(spark, [partial(load_mart, mart, raw, warehouse, Mode.INSERT_ONLY) for mart in MARTS])
+    return grain_report(warehouse)
+
+
+def daily_run(spark: SparkSession, data_dir: str, first_run: datetime = FIRST_RUN) -> DataFrame:
     """Control totals of all nine tables after two runs of the daily job."""
     warehouse = Warehouse.fresh(spark)
-    for raw in two_runs(spark, data_dir, first_run_at):
+    for raw in then_and_now(raw_tables(spark, data_dir), first_run):
         run_daily(raw, warehouse)
-    return warehouse.control_totals()
+    return control_totals(warehouse)
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of all nine tables after rebuilding them from every event."""
     warehouse = Warehouse.fresh(spark)
-    run_daily(snapshot.raw_tables(spark, data_dir), warehouse, mode=Mode.FULL)
-    return warehouse.control_totals()
+    run_daily(raw_tables(spark, data_dir), warehouse, mode=Mode.FULL)
+    return control_totals(warehouse)
 
 
 def daily_run_gate_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of the strict gate on a full build, and whether it let the reports through."""
     warehouse = Warehouse.fresh(spark)
     try:
-        run_daily(snapshot.raw_tables(spark, data_dir), warehouse, mode=Mode.FULL, checks=STRICT_CHECKS)
+        run_daily(raw_tables(spark, data_dir), warehouse, mode=Mode.FULL, checks=STRICT_CHECKS)
         reports_written = True
     except GateFailed:
         reports_written = False
-    return results_table(warehouse).read().withColumn("reports_written", F.lit(reports_written))
+    return warehouse[GATE_RESULTS].read().withColumn("reports_written", F.lit(reports_written))
 
 
 def topic_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,21 +115,30 @@ def topic_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "platform")
     warehouse = Warehouse(spark, f"{folder}/warehouse")
     lake, quarantine = Lake(spark, f"{folder}/lake"), Quarantine(spark, f"{folder}/quarantine")
-    run_from_topic(snapshot.topic_messages(spark, data_dir), lake, quarantine, warehouse)
-    return TOP_PRODUCTS.ordered(warehouse[TOP_PRODUCTS].read())
+    run_from_topic(topic_messages(spark, data_dir), lake, quarantine, warehouse)
+    return warehouse[TOP_PRODUCTS].read().orderBy(TOP_PRODUCTS.order())
+
+
+def lake_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user-day table built from a JSON lake that holds the history: copies count once, placeholders count too."""
+    lake, warehouse = Lake(spark, work_folder(spark, "lake")), Warehouse.fresh(spark)
+    lake.initialize()
+    lake.import_history(raw_tables(spark, data_dir))
+    load_mart(USER_SESSIONS, lake.raw_tables(), warehouse)
+    return warehouse[USER_SESSIONS].read()
 
 
 def sales_merge_upsert(spark: SparkSession, data_dir: str, borders: Sequence[datetime] = BATCH_BORDERS) -> DataFrame:
     """The current version of every transaction, after merging the purchases batch by batch."""
-    raw, warehouse = snapshot.raw_tables(spark, data_dir), Warehouse.fresh(spark)
+    raw, warehouse = raw_tables(spark, data_dir), Warehouse.fresh(spark)
     for batch in cut_at(borders):
-        upserts.merge_sales(raw, warehouse, batch)
-    return upserts.sales_table(warehouse).read()
+        merge_sales(raw, warehouse, batch)
+    return KeyedTable(warehouse, CURRENT_SALES).read()
 
 
 def dim_user_upsert(spark: SparkSession, data_dir: str, borders: Sequence[datetime] = BATCH_BORDERS) -> DataFrame:
     """The profile of every user, after merging the events batch by batch."""
-    raw, warehouse = snapshot.raw_tables(spark, data_dir), Warehouse.fresh(spark)
+    raw, warehouse = raw_tables(spark, data_dir), Warehouse.fresh(spark)
     for batch in cut_at(borders):
-        upserts.merge_users(raw, warehouse, batch)
-    return upserts.users_table(warehouse).read().drop("last_device_at", "last_location_at")
+        merge_users(raw, warehouse, batch)
+    return KeyedTable(warehouse, USER_PROFILES).read().drop("last_device_at", "last_location_at")

@@ -1,10 +1,10 @@
 WITH raw_keys AS (
-    SELECT 'fct_user_sessions' AS table_name, [utc_date::TEXT, user_id] AS key, * FROM {{all_events}}
+    SELECT 'fct_user_sessions' AS table_name, [utc_date::TEXT, user_id] AS key, * FROM {{raw_events}}
     UNION ALL SELECT 'fct_daily_product_performance', [utc_date::TEXT, location, product_id, product_name, category], *
-        FROM {{all_events}} WHERE kind = 'page_view'
+        FROM {{raw_events}} WHERE kind = 'page_view'
     UNION ALL SELECT 'fct_ad_campaigns',
                      [utc_date::TEXT, coalesce(ad_source, 'unknown'), coalesce(campaign_id, 'organic'), location], *
-        FROM {{all_events}} WHERE kind = 'ad_click'
+        FROM {{raw_events}} WHERE kind = 'ad_click'
 ),
 first_run AS (SELECT * FROM raw_keys WHERE stored < TIMESTAMP '2026-01-19 12:00:00'),
 cutoffs AS (SELECT table_name, max(utc_date) AS cutoff FROM first_run GROUP BY table_name),

@@ -4,5 +4,5 @@ SELECT coalesce(max(utc_date), '-infinity') AS sessions_from,
        coalesce(max(utc_date) FILTER (kind = 'ad_click'), '-infinity') AS campaigns_from,
        coalesce(max(ts) FILTER (kind = 'purchase'), '-infinity') AS sales_after,
        TIMESTAMP '2026-01-19 12:00:00' AS first_run_at
-FROM {{all_events}}
+FROM {{raw_events}}
 WHERE stored < TIMESTAMP '2026-01-19 12:00:00'

@@ -1,6 +1,6 @@
 SELECT event_id AS transaction_id, user_id, ts AS transaction_time, product_name, price AS revenue, location,
        min(stored) OVER (PARTITION BY event_id) AS first_stored_at, stored AS updated_at
-FROM {{all_events}}
+FROM {{raw_events}}
 WHERE kind = 'purchase' AND event_id IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY event_id

@@ -1,80 +1,33 @@
 """Tables with one row per key, kept current by merging in batches of newly stored events."""
 
-from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.models import dimensions
-from shoplake.plans.batches import Batch
-from shoplake.plans.warehouse import Warehouse
+from shoplake.models.dimensions import CURRENT_SALES, SALES_WITHOUT_ID, USER_PROFILES, profile_changes, sale_versions
+from shoplake.session import concurrently
+from shoplake.sources.batches import Batch
+from shoplake.sources.keyed import KeyedTable
 from shoplake.sources.raw import RawTables
-from shoplake.sources.scratch import cached
-
-
-class KeyedTable:
-    """One row per ``key``; ``combine`` folds several rows of a key into one.
-
-    A key stays in the partition of the load that first brought it. So a merge scans only the key
-    column of the table, and rewrites the current load's partition and those that hold a changed key.
-    """
-
-    def __init__(
-        self, warehouse: Warehouse, name: str, schema: str, key: str, combine: Callable[[DataFrame], DataFrame]
-    ):
-        self._table = warehouse.table(name, f"{schema}, first_load string", ("first_load",))
-        self.location = self._table.location
-        self._key = key
-        self._combine = combine
-
-    def read(self) -> DataFrame:
-        return self._table.read().drop("first_load")
-
-    def upsert(self, changes: DataFrame, load: str, batch: str = "") -> None:
-        """Merge in ``changes``, which have one row per key; new keys are filed under ``load``.
-
-        A batch with a name is applied exactly once.
-        """
-        table, key = self._table, self._key
-        table.recover()
-        if table.has_applied(batch):
-            return
-        if not table.partition_values():
-            table.rewrite(changes.withColumn("first_load", F.lit(load)), batch)
-            return
-        with cached(changes):
-            stored = table.read()
-            holding_changes = table.partitions_of(stored.join(changes, key, "left_semi"))
-            affected = stored.where(holding_changes | (F.col("first_load") == load))
-            merged = self._combine(affected.drop("first_load").unionByName(changes))
-            filed = merged.join(affected.select(key, "first_load"), key, "left").fillna({"first_load": load})
-            table.rewrite(filed, batch)
-
-
-def sales_table(warehouse: Warehouse) -> KeyedTable:
-    """Each transaction once, in its last stored version."""
-    return KeyedTable(
-        warehouse, "current_sales", dimensions.CURRENT_SALES_SCHEMA, "transaction_id", dimensions.current_sales
-    )
-
-
-def users_table(warehouse: Warehouse) -> KeyedTable:
-    """One profile per user."""
-    return KeyedTable(
-        warehouse, "dim_user", dimensions.USER_PROFILE_SCHEMA, "user_id", dimensions.combine_user_profiles
-    )
+from shoplake.sources.warehouse import Warehouse
 
 
 def merge_sales(raw: RawTables, warehouse: Warehouse, batch: Batch) -> None:
     """Merge a batch of purchases: late ones are added, corrections applied and copies dropped.
 
     Purchases without an id cannot be merged and go to the table ``sales_without_id``. Merging a
-    version twice changes nothing, so batches may overlap or be replayed.
+    version twice changes nothing, so batches may be replayed.
     """
-    versions = dimensions.sale_versions(batch.of(raw))
-    set_aside = warehouse.table("sales_without_id", f"{dimensions.CURRENT_SALES_SCHEMA}, load string", ("load",))
-    set_aside.replace_partitions(versions.where("transaction_id IS NULL").withColumn("load", F.lit(batch.name)))
-    sales_table(warehouse).upsert(dimensions.current_sales(versions.where("transaction_id IS NOT NULL")), batch.name)
+    versions = sale_versions(batch.of(raw))
+    has_id = F.col("transaction_id").isNotNull()
+    set_aside = versions.where(~has_id).withColumn("load", F.lit(batch.name))
+    concurrently(
+        warehouse.spark,
+        [
+            partial(KeyedTable(warehouse, CURRENT_SALES).upsert, versions.where(has_id), batch.name),
+            partial(warehouse[SALES_WITHOUT_ID].replace_partitions, set_aside),
+        ],
+    )
 
 
 def merge_users(raw: RawTables, warehouse: Warehouse, batch: Batch) -> None:
@@ -82,4 +35,4 @@ def merge_users(raw: RawTables, warehouse: Warehouse, batch: Batch) -> None:
 
     Counts add up, so batches must not overlap. One that was merged before is skipped.
     """
-    users_table(warehouse).upsert(dimensions.user_profiles(batch.of(raw)), batch.name, batch.name)
+    KeyedTable(warehouse, USER_PROFILES).upsert(profile_changes(batch.of(raw)), batch.name, exactly_once=True)

@@ -1,15 +1,28 @@
 """Audits that explain why the lake, the marts and the books differ."""
 
-from pyspark.sql import DataFrame
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions.columns import PURCHASE_REVENUE, named, quoted, total
-from shoplake.functions.times import DAY, micros_between, period_number, utc_date
-from shoplake.models.marts import AD_CAMPAIGNS, PRODUCT_PERFORMANCE, SALES_TRANSACTIONS, USER_SESSIONS
+from shoplake.functions.columns import aliased
+from shoplake.functions.measures import purchase_revenue, total, total_if
+from shoplake.functions.times import DAY, seconds_between, shifted, utc_date
+from shoplake.models.marts import (
+    AD_CAMPAIGNS,
+    PRODUCT_DAY,
+    PRODUCT_PERFORMANCE,
+    SALES_TRANSACTIONS,
+    USER_SESSIONS,
+    Mart,
+)
 from shoplake.models.staging import staged
-from shoplake.schema import AD_CLICK, EVENT_TYPES, PAGE_VIEW, PURCHASE
-from shoplake.sources.lake import ADDRESS_ID, DATE_FOLDERS
+from shoplake.operators.quantiles import exact_quantiles
+from shoplake.schema import AD_CLICK, DATE_FOLDERS, EVENT_TYPES, PAGE_VIEW, PURCHASE
+from shoplake.sources.folders import date_parts
+from shoplake.sources.lake import address_id
 from shoplake.sources.raw import RawTables
+from shoplake.sources.scratch import materialize
 
 # The event types that give a mart rows, and so move the point that its next load starts from.
 _ADVANCED_BY = {
@@ -18,56 +31,93 @@ _ADVANCED_BY = {
     AD_CAMPAIGNS: (AD_CLICK,),
     SALES_TRANSACTIONS: (PURCHASE,),
 }
+_DELAY_QUANTILES = {
+    "p50_seconds": Fraction(1, 2),
+    "p95_seconds": Fraction(95, 100),
+    "p99_seconds": Fraction(99, 100),
+    "max_seconds": Fraction(1),
+}
 
 
 def folder_audit(raw: RawTables) -> DataFrame:
     """Per lake folder: size, copies that compaction would drop, misdated, late and early rows, and freshness."""
-    in_own_folder = " AND ".join(f"{part}({utc_date('timestamp')}) = {part}" for part in DATE_FOLDERS)
+    stored_at = F.col("stored_at")
+    is_off_date = F.struct(*aliased(date_parts(utc_date("timestamp")))) != F.struct(*DATE_FOLDERS)
     return (
         raw.events()
         .groupBy("event_type", *DATE_FOLDERS)
         .agg(
-            *named(
-                row_count="count(*)",
-                surplus_rows=f"count(*) - count(DISTINCT {ADDRESS_ID})",
-                off_date_rows=f"count_if(NOT ({in_own_folder}))",
-                late_rows=f"count_if({micros_between('timestamp', 'stored_at')} > {DAY})",
-                early_rows="count_if(stored_at < timestamp)",
-                last_stored_at="max(stored_at)",
-            )
+            F.count("*").alias("row_count"),
+            (F.count("*") - F.count_distinct(address_id())).alias("surplus_rows"),
+            F.count_if(is_off_date).alias("off_date_rows"),
+            F.count_if(stored_at > shifted("timestamp", DAY)).alias("late_rows"),
+            F.count_if(stored_at < F.col("timestamp")).alias("early_rows"),
+            F.max(stored_at).alias("last_stored_at"),
         )
     )
 
 
-def missed_by_nightly_loads(raw: RawTables) -> DataFrame:
-    """The events, and their revenue, that loads at every UTC midnight would never bring into each mart.
+def arrival_delays(raw: RawTables) -> DataFrame:
+    """Per day of arrival, exact quantiles of the seconds that events took to reach the lake.
 
-    A first pass finds how far each mart had got before every day of arrival. That table has one row
-    per calendar day, whatever the traffic, so it is scanned in one window and broadcast.
+    They show outages, and tell how many ``late_days`` an incremental load needs.
     """
-    events = raw.events().selectExpr(
-        "event_type", "timestamp", "price", f"{period_number('stored_at', DAY)} AS arrival_day"
+    delays = raw.events().select(
+        utc_date("stored_at").alias("arrival_date"), seconds_between("timestamp", "stored_at").alias("delay")
     )
+    return exact_quantiles(delays, ["arrival_date"], "delay", _DELAY_QUANTILES)
+
+
+def _loaded_before(arrivals: DataFrame) -> DataFrame:
+    """Per ``arrival_date``, the newest event that each mart had got from earlier days, in a column of its name.
+
+    The window runs over one row per day that the lake has existed.
+    """
     newest = {
-        mart.name: f"max(timestamp) FILTER (WHERE event_type IN ({quoted(types)}))"
-        for mart, types in _ADVANCED_BY.items()
+        mart.name: F.max(F.when(F.col("event_type").isin(*event_types), F.col("newest")))
+        for mart, event_types in _ADVANCED_BY.items()
     }
-    before = "OVER (ORDER BY arrival_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    loaded_until = (
-        events.groupBy("arrival_day")
-        .agg(*named(**newest))
-        .selectExpr("arrival_day", *(f"max({name}) {before} AS {name}" for name in newest))
+    earlier_days = Window.orderBy("arrival_date").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        arrivals.groupBy("arrival_date")
+        .agg(*aliased(newest))
+        .withColumns({name: F.max(name).over(earlier_days) for name in newest})
+    )
+
+
+def missed_by_nightly_loads(raw: RawTables) -> DataFrame:
+    """The events, and their revenue, that loads at every UTC midnight would never bring into each mart.
+
+    A daily mart misses whole dates, so counts by day of arrival and event date are enough. Only the
+    sales mart goes by the exact time, for which the purchases are read again.
+    """
+    dates = {"arrival_date": utc_date("stored_at"), "event_date": utc_date("timestamp")}
+    arrivals = materialize(
+        raw.events()
+        .groupBy(*aliased(dates), "event_type")
+        .agg(F.count("*").alias("rows"), purchase_revenue().alias("revenue"), F.max("timestamp").alias("newest")),
+        "arrivals",
+    )
+    loaded = _loaded_before(arrivals)
+
+    def name_if_missed(mart: Mart) -> Column:
+        is_behind = F.col("event_date") < utc_date(mart.name)
+        return F.when(F.col("event_type").isin(*mart.event_types) & is_behind, mart.name)
+
+    daily_marts = F.array_compact(F.array(*(name_if_missed(mart) for mart in _ADVANCED_BY if mart.is_daily)))
+    missed_days = arrivals.join(loaded, "arrival_date").select(
+        F.explode(daily_marts).alias("table_name"), "event_date", "rows", "revenue"
+    )
+    missed_sales = (
+        raw.purchases.withColumns(dates)
+        .join(loaded, "arrival_date")
+        .where(F.col("timestamp") <= F.col(SALES_TRANSACTIONS.name))
+        .select(F.lit(SALES_TRANSACTIONS.name), "event_date", F.lit(1), "price")
     )
-    missing_from = []
-    for mart in _ADVANCED_BY:
-        behind = f"{utc_date('timestamp')} < {utc_date(mart.name)}" if mart.daily else f"timestamp <= {mart.name}"
-        missing_from.append(f"IF(event_type IN ({quoted(mart.event_types)}) AND {behind}, '{mart.name}', NULL)")
     return (
-        events.join(F.broadcast(loaded_until), "arrival_day")
-        .selectExpr("event_type", "timestamp", "price", f"explode(array({', '.join(missing_from)})) AS table_name")
-        .where("table_name IS NOT NULL")
-        .groupBy("table_name", *named(event_date=utc_date("timestamp")))
-        .agg(*named(missed_rows="count(*)", missed_revenue=PURCHASE_REVENUE))
+        missed_days.union(missed_sales)
+        .groupBy("table_name", "event_date")
+        .agg(F.sum("rows").alias("missed_rows"), total("revenue").alias("missed_revenue"))
     )
 
 
@@ -77,27 +127,23 @@ def reconcile_revenue(raw: RawTables) -> DataFrame:
     That table loses a purchase whose product nobody viewed there that day, and counts it once for
     every name and category under which it was viewed.
     """
-    key = ["date_key", "location", "product_id"]
-    listings = (
-        staged(raw, PAGE_VIEW)
-        .select(*key, "product_name", "category")
-        .distinct()
-        .groupBy(*key)
-        .agg(*named(listings="count(*)"))
+    viewed_as = staged(raw, PAGE_VIEW).select(*PRODUCT_PERFORMANCE.key).distinct()
+    listed = viewed_as.groupBy(*PRODUCT_DAY).agg(F.count("*").alias("listings"))
+    sales = (
+        staged(raw, PURCHASE).groupBy(*PRODUCT_DAY).agg(F.count("*").alias("orders"), total("price").alias("revenue"))
     )
-    sales = staged(raw, PURCHASE).groupBy(*key).agg(*named(orders="count(*)", revenue=total("price")))
+    listings, revenue = F.col("listings"), F.col("revenue")
+    is_lost, is_multiplied = listings.isNull(), listings > 1
     return (
-        sales.join(listings, key, "left")
+        sales.join(listed, list(PRODUCT_DAY), "left")
         .groupBy("date_key")
         .agg(
-            *named(
-                purchases="sum(orders)",
-                unmatched_purchases="sum(IF(listings IS NULL, orders, 0))",
-                multiplied_purchases="sum(IF(listings > 1, orders, 0))",
-                sales_revenue=total("revenue"),
-                product_revenue=total("listings * revenue"),
-                lost_revenue=total("IF(listings IS NULL, revenue, 0)"),
-                extra_revenue=total("IF(listings > 1, (listings - 1) * revenue, 0)"),
-            )
+            F.sum("orders").alias("purchases"),
+            total_if(is_lost, "orders").alias("unmatched_purchases"),
+            total_if(is_multiplied, "orders").alias("multiplied_purchases"),
+            total(revenue).alias("sales_revenue"),
+            total(listings * revenue).alias("product_revenue"),
+            total_if(is_lost, revenue).alias("lost_revenue"),
+            total_if(is_multiplied, (listings - 1) * revenue).alias("extra_revenue"),
         )
     )

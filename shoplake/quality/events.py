@@ -2,9 +2,10 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shoplake.functions.columns import events_of, named, quoted
+from shoplake.functions.measures import count_of, first_time_of, purchase_revenue
 from shoplake.functions.times import utc_date
 from shoplake.schema import (
     ADD_TO_CART,
@@ -25,48 +26,42 @@ REQUIRED_OF_PRODUCT_EVENTS = ("product_id", "product_name", "category", "price")
 
 def values_out_of_domain(raw: RawTables) -> DataFrame:
     """Each value that is not allowed in its column, with how often and since when it occurs. Nulls pass."""
-    suspects = ", ".join(
-        f"'{column}', IF({column} IN ({quoted(allowed)}), NULL, {column})" for column, allowed in ALLOWED_VALUES.items()
-    )
+    bad_values = {name: F.when(~F.col(name).isin(*allowed), F.col(name)) for name, allowed in ALLOWED_VALUES.items()}
+    tables = [raw[kind].withColumn("table_name", F.lit(table_name(kind))) for kind in EVENT_TYPES]
     return (
-        raw.events(type_column="table_type")
-        .selectExpr(
-            f"concat('{table_name('')}', table_type) AS table_name",
-            f"stack({len(ALLOWED_VALUES)}, {suspects}) AS (column_name, bad_value)",
-            "stored_at",
-        )
-        .where("bad_value IS NOT NULL")
+        reduce(DataFrame.unionByName, tables)
+        .withColumns(bad_values)
+        .where(F.coalesce(*bad_values).isNotNull())
+        .unpivot(["table_name", "stored_at"], list(bad_values), "column_name", "bad_value")
+        .where(F.col("bad_value").isNotNull())
         .groupBy("table_name", "column_name", "bad_value")
-        .agg(*named(failed_rows="count(*)", first_stored_at="min(stored_at)"))
+        .agg(F.count("*").alias("failed_rows"), F.min("stored_at").alias("first_stored_at"))
+    )
+
+
+def _missing_counts(column: str) -> Column:
+    is_empty = F.col(column) == "" if EVENT_FIELDS[column] == "string" else F.lit(False)
+    return F.struct(
+        F.lit(column).alias("column_name"),
+        F.count("*").alias("total_rows"),
+        F.count_if(F.isnull(column)).alias("null_rows"),
+        F.count_if(is_empty).alias("empty_rows"),
     )
 
 
 def completeness(raw: RawTables) -> DataFrame:
     """Null and empty values in each required column, counted in one pass per table."""
+    of_all = [_missing_counts(column) for column in REQUIRED_OF_ALL]
+    of_products = [_missing_counts(column) for column in REQUIRED_OF_PRODUCT_EVENTS]
 
     def of_table(event_type: str) -> DataFrame:
-        required = REQUIRED_OF_ALL + (REQUIRED_OF_PRODUCT_EVENTS if event_type in PRODUCT_EVENT_TYPES else ())
-        counts = ", ".join(
-            f"struct('{column}' AS column_name, count_if({column} IS NULL) AS null_rows, "
-            + (f"count_if({column} = '')" if EVENT_FIELDS[column] == "string" else "0L")
-            + " AS empty_rows)"
-            for column in required
-        )
-        return raw[event_type].select(
-            *named(table_name=f"'{table_name(event_type)}'", total_rows="count(*)", counts=f"array({counts})")
-        )
+        counts = of_all + of_products if event_type in PRODUCT_EVENT_TYPES else of_all
+        return raw[event_type].agg(F.lit(table_name(event_type)).alias("table_name"), F.array(*counts).alias("counts"))
 
     return (
         reduce(DataFrame.unionByName, map(of_table, EVENT_TYPES))
-        .selectExpr("table_name", "total_rows", "inline(counts)")
-        .selectExpr(
-            "table_name",
-            "column_name",
-            "total_rows",
-            "null_rows",
-            "empty_rows",
-            "try_divide(null_rows + empty_rows, total_rows) AS missing_rate",
-        )
+        .select("table_name", F.inline("counts"))
+        .withColumn("missing_rate", F.try_divide(F.col("null_rows") + F.col("empty_rows"), "total_rows"))
     )
 
 
@@ -74,17 +69,15 @@ def broken_funnels(raw: RawTables) -> DataFrame:
     """Visits with a purchase but no page view or no cart add, a sign of lost events."""
     return (
         raw.events(*PRODUCT_EVENT_TYPES)
-        .where("session_id IS NOT NULL")
+        .where(F.col("session_id").isNotNull())
         .groupBy("session_id")
         .agg(
-            *named(
-                page_views=events_of(PAGE_VIEW),
-                cart_adds=events_of(ADD_TO_CART),
-                purchases=events_of(PURCHASE),
-                first_purchase_at=f"min(timestamp) FILTER (WHERE event_type = '{PURCHASE}')",
-            )
+            count_of(PAGE_VIEW).alias("page_views"),
+            count_of(ADD_TO_CART).alias("cart_adds"),
+            count_of(PURCHASE).alias("purchases"),
+            first_time_of(PURCHASE).alias("first_purchase_at"),
         )
-        .where("purchases > 0 AND (page_views = 0 OR cart_adds = 0)")
+        .where((F.col("purchases") > 0) & (F.least("page_views", "cart_adds") == 0))
     )
 
 
@@ -95,33 +88,51 @@ def mixed_visits(raw: RawTables) -> DataFrame:
     """
     return (
         raw.events()
-        .where("session_id IS NOT NULL")
+        .where(F.col("session_id").isNotNull())
         .groupBy("session_id", "user_id", "product_id")
-        .agg(*named(events="count(*)"))
+        .count()
         .groupBy("session_id")
         .agg(
-            *named(
-                user_count="count(DISTINCT user_id)",
-                product_count="count(DISTINCT product_id)",
-                event_count="sum(events)",
-            )
+            F.count_distinct("user_id").alias("user_count"),
+            F.count_distinct("product_id").alias("product_count"),
+            F.sum("count").alias("event_count"),
         )
-        .where("user_count > 1 OR product_count > 1")
+        .where(F.greatest("user_count", "product_count") > 1)
     )
 
 
 def missing_ad_metadata(raw: RawTables) -> DataFrame:
     """Per day, the ad clicks without a source or a campaign, which staging would hide behind defaults."""
-    no_source, no_campaign = (f"coalesce({column}, '') = ''" for column in ("ad_source", "campaign_id"))
+    no_source, no_campaign = (F.coalesce(column, F.lit("")) == "" for column in ("ad_source", "campaign_id"))
     return (
-        raw.ad_clicks.groupBy(*named(click_date=utc_date("timestamp")))
+        raw.ad_clicks.groupBy(utc_date("timestamp").alias("click_date"))
         .agg(
-            *named(
-                click_rows="count(*)",
-                missing_source=f"count_if({no_source})",
-                missing_campaign=f"count_if({no_campaign})",
-                failed_rows=f"count_if({no_source} OR {no_campaign})",
-            )
+            F.count("*").alias("click_rows"),
+            F.count_if(no_source).alias("missing_source"),
+            F.count_if(no_campaign).alias("missing_campaign"),
+            F.count_if(no_source | no_campaign).alias("failed_rows"),
         )
-        .selectExpr("*", "failed_rows / click_rows AS failed_rate")
+        .withColumn("failed_rate", F.col("failed_rows") / F.col("click_rows"))
+    )
+
+
+def implausible_prices(raw: RawTables, catalog: DataFrame, factor: float = 10) -> DataFrame:
+    """Per day, product and ``problem``: the events whose price cannot be right, and the revenue booked from them.
+
+    The marts take prices as they come. A price is ``not_positive``, or ``too_high`` or ``too_low`` if it is
+    off the catalog's list price by more than ``factor``, which no discount explains.
+    """
+    price, list_price = F.col("price"), F.col("list_price")
+    problem = (
+        F.when(price <= 0, "not_positive")
+        .when(price > list_price * factor, "too_high")
+        .when(price * factor < list_price, "too_low")
+    )
+    return (
+        raw.events(*PRODUCT_EVENT_TYPES)
+        .join(catalog.select("product_id", price.alias("list_price")), "product_id", "left")
+        .withColumn("problem", problem)
+        .where(F.col("problem").isNotNull())
+        .groupBy(utc_date("timestamp").alias("event_date"), "product_id", "problem")
+        .agg(F.count("*").alias("failed_rows"), purchase_revenue().alias("booked_revenue"))
     )

@@ -7,10 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.columns import named
-from shoplake.models.marts import AD_CAMPAIGNS, MARTS, PRODUCT_PERFORMANCE, SALES_TRANSACTIONS, USER_SESSIONS, Mart
-from shoplake.plans.warehouse import Warehouse
-from shoplake.sources.table import StoredTable
+from shoplake.models.marts import AD_CAMPAIGNS, PRODUCT_PERFORMANCE, SALES_TRANSACTIONS, USER_SESSIONS, Mart
+from shoplake.quality.tables import key_repeats
+from shoplake.sources.warehouse import TableSpec, Warehouse
+
+# The outcome of the latest run of the gate.
+GATE_RESULTS = TableSpec(name="gate_results", schema="check_name string, failed_rows bigint, passed boolean")
 
 
 class GateFailed(Exception):
@@ -30,30 +32,18 @@ class Check:
     measure: Callable[[DataFrame], DataFrame]
 
 
-def key_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row on how far ``key`` is from being unique. Nulls equal each other."""
-    return (
-        rows.groupBy(*key)
-        .agg(*named(copies="count(*)"))
-        .select(
-            *named(
-                row_count="coalesce(sum(copies), 0)",
-                distinct_keys="count(*)",
-                repeated_keys="count_if(copies > 1)",
-                failed_rows="coalesce(sum(copies) FILTER (WHERE copies > 1), 0)",
-            )
-        )
-    )
+def unique_key(name: str, mart: Mart, ignore_nulls: bool = False) -> Check:
+    """Fails every row that shares the mart's key with another one."""
 
+    def measure(rows: DataFrame) -> DataFrame:
+        return key_repeats(rows.dropna(subset=list(mart.key)) if ignore_nulls else rows, mart.key)
 
-def unique_key(name: str, mart: Mart, among: str = "true") -> Check:
-    """Fails every row that shares the mart's key with another one."""
-    return Check(name, mart, lambda rows: key_repeats(rows.where(among), mart.key))
+    return Check(name, mart, measure)
 
 
 def not_null(name: str, mart: Mart, column: str) -> Check:
     """Fails every row without a value in ``column``."""
-    return Check(name, mart, lambda rows: rows.select(*named(failed_rows=f"count_if({column} IS NULL)")))
+    return Check(name, mart, lambda rows: rows.agg(F.count_if(F.isnull(column)).alias("failed_rows")))
 
 
 GRAIN_CHECKS = (
@@ -63,36 +53,21 @@ GRAIN_CHECKS = (
 )
 STRICT_CHECKS = (
     not_null("sales_id_present", SALES_TRANSACTIONS, "transaction_id"),
-    unique_key("sales_id_unique", SALES_TRANSACTIONS, among="transaction_id IS NOT NULL"),
+    unique_key("sales_id_unique", SALES_TRANSACTIONS, ignore_nulls=True),
     not_null("sales_revenue_present", SALES_TRANSACTIONS, "revenue"),
     *GRAIN_CHECKS,
 )
 
 
-def results_table(warehouse: Warehouse) -> StoredTable:
-    """The outcome of the latest run of the gate."""
-    return warehouse.table("gate_results", "check_name string, failed_rows bigint, passed boolean")
-
-
 def enforce(warehouse: Warehouse, checks: Sequence[Check]) -> None:
-    """Run all checks as one Spark query, store their results, and raise if any failed."""
+    """Run all checks as one Spark query, store their results, and raise :class:`GateFailed` if any failed."""
     if not checks:
         return
+    stored = {mart: warehouse[mart].read() for mart in {check.mart for check in checks}}
     measured = [
-        check.measure(warehouse[check.mart].read()).select(F.lit(check.name).alias("check_name"), "failed_rows")
+        check.measure(stored[check.mart]).select(F.lit(check.name).alias("check_name"), "failed_rows")
         for check in checks
     ]
-    results = reduce(DataFrame.unionByName, measured).selectExpr("*", "failed_rows = 0 AS passed")
-    failed = results_table(warehouse).overwrite(results).read().where("NOT passed").collect()
-    if failed:
+    results = reduce(DataFrame.unionByName, measured).withColumn("passed", F.col("failed_rows") == 0)
+    if failed := warehouse.store(GATE_RESULTS, results).where(~F.col("passed")).collect():
         raise GateFailed({row.check_name: row.failed_rows for row in failed})
-
-
-def grain_report(warehouse: Warehouse) -> DataFrame:
-    """For each stored mart: its rows, its distinct keys, and how many keys repeat."""
-    figures = ("row_count", "distinct_keys", "repeated_keys", "repeated_keys = 0 AS passed")
-    reports = [
-        key_repeats(warehouse[mart].read(), mart.key).selectExpr(f"'{mart.name}' AS table_name", *figures)
-        for mart in MARTS
-    ]
-    return reduce(DataFrame.unionByName, reports)

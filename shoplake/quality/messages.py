@@ -1,11 +1,12 @@
 """Monitoring of what arrives on the topic and what ends up in the quarantine."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shoplake.functions.columns import computed_once, named, quoted
-from shoplake.functions.jsontext import field_types
+from shoplake.functions.columns import evaluated_once
+from shoplake.functions.jsontext import json_type, skeleton, top_level_fields
 from shoplake.functions.times import utc_date
-from shoplake.ingestion.validation import IS_ACCEPTED, judge_messages
+from shoplake.ingestion.validation import ACCEPTED, MISSING_FIELD, has_verdict, judge_messages
 from shoplake.schema import EVENT_COLUMNS, EVENT_FIELDS, EVENT_TYPES
 
 EXPECTED_REJECT_PERCENT = 1
@@ -13,61 +14,74 @@ EXPECTED_REJECT_PERCENT = 1
 
 def routes(messages: DataFrame) -> DataFrame:
     """Where messages end up: in a raw ``table``, ``unrouted`` under a type nobody reads, or in ``quarantine``."""
-    route = f"""CASE WHEN NOT {IS_ACCEPTED} THEN 'quarantine'
-        WHEN event_type IN ({quoted(EVENT_TYPES)}) THEN 'table' ELSE 'unrouted' END"""
+    has_a_table = F.col("event_type").isin(*EVENT_TYPES)
+    route = F.when(~has_verdict(ACCEPTED), "quarantine").when(has_a_table, "table").otherwise("unrouted")
     return (
         judge_messages(messages)
-        .groupBy(*named(route=route), "event_type")
+        .groupBy(route.alias("route"), "event_type")
         .agg(
-            *named(
-                deliveries="count(*)",
-                messages="count(DISTINCT message_id)",
-                stored_events="count(DISTINCT folder_date, event_id)",
-            )
+            F.count("*").alias("deliveries"),
+            F.count_distinct("message_id").alias("messages"),
+            F.count_distinct("folder_date", "event_id").alias("stored_events"),
         )
     )
 
 
 def reject_rate(messages: DataFrame, expected_percent: float = EXPECTED_REJECT_PERCENT) -> DataFrame:
     """The daily share of rejected deliveries, marked where it is above what is expected."""
+    rejected, deliveries = F.col("rejected"), F.col("deliveries")
     return (
         judge_messages(messages)
-        .groupBy(*named(publish_date=utc_date("publish_time")))
+        .groupBy(utc_date("publish_time").alias("publish_date"))
         .agg(
-            *named(
-                deliveries="count(*)",
-                rejected=f"count_if(NOT {IS_ACCEPTED})",
-                missing_field="count_if(verdict = 'missing_field')",
-            )
-        )
-        .selectExpr(
-            "*",
-            "rejected / deliveries AS reject_rate",
-            f"100 * rejected > {expected_percent} * deliveries AS above_expected",
+            F.count("*").alias("deliveries"),
+            F.count_if(~has_verdict(ACCEPTED)).alias("rejected"),
+            F.count_if(has_verdict(MISSING_FIELD)).alias("missing_field"),
         )
+        .withColumn("reject_rate", rejected / deliveries)
+        .withColumn("above_expected", rejected * 100 > deliveries * expected_percent)
     )
 
 
+def _last_of_each_name(fields: Column) -> Column:
+    names = fields["key"]
+
+    def is_last(field: Column, index: Column) -> Column:
+        return index + F.array_position(F.reverse(names), field["key"]) == F.size(names)
+
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), fields).otherwise(F.filter(fields, is_last))
+
+
 def field_drift(messages: DataFrame) -> DataFrame:
     """Every field name and JSON type in accepted messages, judged against the fixed event schema.
 
-    Raw tables silently ignore an ``unknown_field`` and bend or drop one of a ``wrong_type``.
+    Raw tables silently ignore an ``unknown_field`` and bend or drop one of a ``wrong_type``. Most
+    messages differ only in their strings, so they are counted by skeleton before fields are listed.
     """
-    numeric = quoted(name for name, kind in EVENT_FIELDS.items() if kind == "double")
-    last_of_each_name = """IF(size(array_distinct(fields.field_name)) = size(fields), fields,
-        filter(fields, (field, i) -> i + array_position(reverse(fields.field_name), field.field_name) = size(fields)))"""
-    status = f"""CASE WHEN field_name NOT IN ({quoted(EVENT_COLUMNS)}) THEN 'unknown_field'
-        WHEN json_type IN ('null', IF(field_name IN ({numeric}), 'number', 'string')) THEN 'ok'
-        ELSE 'wrong_type' END"""
-    seen = {"deliveries": "count(*)", "first_published": "min(publish_time)", "last_published": "max(publish_time)"}
-    return (
+    name, found_type = F.col("field_name"), F.col("json_type")
+    numeric = [field for field, kind in EVENT_FIELDS.items() if kind == "double"]
+    expected_type = F.when(name.isin(numeric), "number").otherwise("string")
+    status = (
+        F.when(~name.isin(*EVENT_COLUMNS), "unknown_field")
+        .when((found_type == expected_type) | (found_type == "null"), "ok")
+        .otherwise("wrong_type")
+    )
+    skeletons = (
         judge_messages(messages)
-        .where(IS_ACCEPTED)
-        .select("publish_time", computed_once(fields=field_types("text")))
-        .selectExpr("publish_time", f"inline({last_of_each_name})")
-        .groupBy("field_name", "json_type")
-        .agg(*named(**seen))
-        .selectExpr("field_name", "json_type", f"{status} AS status", *seen)
+        .where(has_verdict(ACCEPTED))
+        .groupBy(skeleton(F.col("text")).alias("skeleton"))
+        .agg(F.count("*").alias("count"), F.min("publish_time").alias("first"), F.max("publish_time").alias("last"))
+    )
+    return (
+        skeletons.select("count", "first", "last", evaluated_once(fields=top_level_fields(F.col("skeleton"))))
+        .select("count", "first", "last", F.inline(_last_of_each_name(F.col("fields"))))
+        .withColumns({"field_name": F.col("key"), "json_type": json_type(F.col("value"))})
+        .groupBy("field_name", "json_type", status.alias("status"))
+        .agg(
+            F.sum("count").alias("deliveries"),
+            F.min("first").alias("first_published"),
+            F.max("last").alias("last_published"),
+        )
     )
 
 
@@ -76,22 +90,11 @@ def triage(records: DataFrame) -> DataFrame:
 
     Payloads are compared by their SHA-256, so that the shuffle carries 32 bytes in place of each.
     """
-    return (
-        records.groupBy(
-            *named(
-                failed_date=utc_date("failed_at"),
-                error_kind="substring_index(error, ':', 1)",
-                payload_hash="unhex(sha2(payload, 256))",
-            )
-        )
-        .agg(*named(records="count(*)", length="max(length(payload))", first="min(struct(failed_at, record_id))"))
-        .groupBy("failed_date", "error_kind")
-        .agg(
-            *named(
-                records="sum(records)",
-                distinct_payloads="count(payload_hash)",
-                longest_payload="max(length)",
-                example_record_id="min(first).record_id",
-            )
-        )
+    return records.groupBy(
+        utc_date("failed_at").alias("failed_date"), F.substring_index("error", ":", 1).alias("error_kind")
+    ).agg(
+        F.count("*").alias("records"),
+        F.count_distinct(F.unhex(F.sha2("payload", 256))).alias("distinct_payloads"),
+        F.max(F.length("payload")).alias("longest_payload"),
+        F.min(F.struct("failed_at", "record_id"))["record_id"].alias("example_record_id"),
     )

@@ -1,16 +1,8 @@
 """The checks and audits, run on a snapshot."""
 
-from datetime import datetime
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.models.marts import MARTS
-from shoplake.plans.incremental import Mode, load_mart
-from shoplake.plans.queries import FIRST_RUN_AT, two_runs
-from shoplake.plans.warehouse import Warehouse
-from shoplake.quality import audits, events, gate, messages
-from shoplake.session import concurrently
+from shoplake.quality import audits, events, messages
 from shoplake.sources import snapshot
 
 
@@ -44,12 +36,9 @@ def dq_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.reject_rate(snapshot.topic_messages(spark, data_dir))
 
 
-def dq_grain(spark: SparkSession, data_dir: str, first_run_at: datetime = FIRST_RUN_AT) -> DataFrame:
-    """Load the marts twice in insert-only mode and show the repeated keys that this leaves."""
-    warehouse = Warehouse.fresh(spark)
-    for raw in two_runs(spark, data_dir, first_run_at):
-        concurrently(spark, [partial(load_mart, mart, raw, warehouse, Mode.INSERT_ONLY) for mart in MARTS])
-    return gate.grain_report(warehouse)
+def dq_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices that cannot be right, per day and product, with the revenue booked from them."""
+    return events.implausible_prices(snapshot.raw_tables(spark, data_dir), snapshot.product_catalog(spark, data_dir))
 
 
 def route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +61,11 @@ def lake_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.folder_audit(snapshot.raw_tables(spark, data_dir))
 
 
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long events took to reach the lake, day by day."""
+    return audits.arrival_delays(snapshot.raw_tables(spark, data_dir))
+
+
 def late_events_missed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What nightly incremental loads lose to late arrivals."""
     return audits.missed_by_nightly_loads(snapshot.raw_tables(spark, data_dir))

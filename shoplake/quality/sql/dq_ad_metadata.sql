@@ -4,6 +4,6 @@ SELECT utc_date AS click_date,
        click_rows - count(*) FILTER (campaign_id != '') AS missing_campaign,
        click_rows - count(*) FILTER (ad_source != '' AND campaign_id != '') AS failed_rows,
        failed_rows / click_rows AS failed_rate
-FROM {{all_events}}
+FROM {{raw_events}}
 WHERE kind = 'ad_click'
 GROUP BY utc_date

@@ -4,7 +4,7 @@ WITH required AS (
     FROM unnest(['ad_click', 'page_view', 'add_to_cart', 'purchase']) AS kinds (kind)
 ),
 cells AS (
-    FROM (SELECT COLUMNS(*)::TEXT FROM {{all_events}})
+    FROM (SELECT COLUMNS(*)::TEXT FROM {{raw_events}})
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (kind))))
 )
 SELECT 'raw_' || kind AS table_name, column_name, count(cells.kind) AS total_rows,

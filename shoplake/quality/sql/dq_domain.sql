@@ -1,4 +1,4 @@
-WITH events AS {{all_events}}
+WITH events AS {{raw_events}}
 SELECT 'raw_' || kind AS table_name, column_name, bad_value, count(*) AS failed_rows, min(stored) AS first_stored_at
 FROM (
     SELECT kind, stored, 'event_type' AS column_name, event_type AS bad_value FROM events

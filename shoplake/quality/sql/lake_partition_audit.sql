@@ -5,5 +5,5 @@ SELECT kind AS event_type, year, month, day,
        count(*) FILTER (stored > ts + INTERVAL 24 HOURS) AS late_rows,
        count(*) FILTER (stored < ts) AS early_rows,
        max(stored) AS last_stored_at
-FROM {{all_events}}
+FROM {{raw_events}}
 GROUP BY kind, year, month, day

@@ -1,4 +1,4 @@
-WITH events AS (SELECT *, stored::DATE AS arrival FROM {{all_events}}),
+WITH events AS (SELECT *, stored::DATE AS arrival FROM {{raw_events}}),
 earlier AS (
     SELECT nights.arrival, max(utc_date) AS any_date,
            max(utc_date) FILTER (kind = 'page_view') AS view_date,

@@ -1,5 +1,13 @@
 """The fixed schemas of events, messages and records, and the values that their fields may take."""
 
+from collections.abc import Mapping
+
+
+def ddl(fields: Mapping[str, str]) -> str:
+    """The schema string for columns given as ``{name: type}``."""
+    return ", ".join(f"{name} {kind}" for name, kind in fields.items())
+
+
 AD_CLICK = "ad_click"
 PAGE_VIEW = "page_view"
 ADD_TO_CART = "add_to_cart"
@@ -35,9 +43,10 @@ EVENT_FIELDS = {
 EVENT_COLUMNS = tuple(EVENT_FIELDS)
 
 # A raw table adds the lake folder (the date as the client wrote it) and when the lake got the copy.
-RAW_FIELDS = {**EVENT_FIELDS, "year": "int", "month": "int", "day": "int", "stored_at": "timestamp"}
+DATE_FOLDERS = ("year", "month", "day")
+RAW_FIELDS = {**EVENT_FIELDS, **dict.fromkeys(DATE_FOLDERS, "int"), "stored_at": "timestamp"}
 RAW_COLUMNS = tuple(RAW_FIELDS)
-RAW_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RAW_FIELDS.items())
+RAW_SCHEMA = ddl(RAW_FIELDS)
 
 MESSAGE_SCHEMA = "message_id bigint, publish_time timestamp, data string"
 QUARANTINE_RECORD_SCHEMA = "record_id bigint, failed_at timestamp, error string, payload string"

@@ -5,7 +5,9 @@ from dataclasses import dataclass
 from datetime import datetime
 from itertools import pairwise
 
-from shoplake.functions.times import instant, micros
+from pyspark.sql import functions as F
+
+from shoplake.functions.times import epoch_micros, instant
 from shoplake.sources.raw import RawTables
 
 
@@ -19,14 +21,22 @@ class Batch:
     @property
     def name(self) -> str:
         """Identifies the batch in folder and marker names."""
-        return "-to-".join("open" if end is None else str(micros(end)) for end in (self.since, self.until))
+        return "-to-".join("open" if end is None else str(epoch_micros(end)) for end in (self.since, self.until))
 
     def of(self, raw: RawTables) -> RawTables:
-        ends = ((">=", self.since), ("<", self.until))
-        conditions = [f"stored_at {compare} {instant(end)}" for compare, end in ends if end is not None]
-        return raw.where(" AND ".join(conditions) or "true")
+        """The part of the raw tables that belongs to this batch."""
+        if self.since is not None:
+            raw = raw.where(F.col("stored_at") >= instant(self.since))
+        if self.until is not None:
+            raw = raw.where(F.col("stored_at") < instant(self.until))
+        return raw
 
 
 def cut_at(borders: Sequence[datetime]) -> list[Batch]:
     """Batches that together hold every row once."""
     return [Batch(since, until) for since, until in pairwise([None, *sorted(borders), None])]
+
+
+def then_and_now(raw: RawTables, then: datetime) -> tuple[RawTables, RawTables]:
+    """The raw tables as a run at an earlier time saw them, and as they are."""
+    return Batch(until=then).of(raw), raw

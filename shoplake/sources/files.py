@@ -2,8 +2,10 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -17,37 +19,39 @@ class Location:
         self.path = str(path)
 
     def __truediv__(self, name: str) -> "Location":
+        if name in ("", ".", "..") or "/" in name:
+            raise ValueError(f"{name!r} does not name an entry of {self.path}")
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    @cached_property
+    def _hadoop_path(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self) -> JavaObject:
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
-        file_system, path = self._resolve()
-        return file_system.exists(path)
+        """Whether there is a file or folder here."""
+        return self._file_system.exists(self._hadoop_path)
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
-        file_system, path = self._resolve()
-        if not file_system.exists(path):
+        if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
 
-    def make_folder(self) -> None:
-        file_system, path = self._resolve()
-        file_system.mkdirs(path)
+    def mark(self) -> bool:
+        """Create an empty marker file and tell whether it is new.
 
-    def mark(self) -> None:
-        """Create an empty marker file. It carries its meaning in its name, so it is never half written."""
-        file_system, path = self._resolve()
-        file_system.createNewFile(path)
+        A marker carries its meaning in its name, so it is never half written.
+        """
+        return self._file_system.createNewFile(self._hadoop_path)
 
     @contextmanager
     def new_subfolder(self) -> Iterator["Location"]:
         """Make a uniquely named subfolder, and remove it again if the block ends without an error."""
         folder = self / uuid4().hex
-        folder.make_folder()
+        folder._file_system.mkdirs(folder._hadoop_path)
         yield folder
-        file_system, path = folder._resolve()
-        file_system.delete(path, True)
+        folder._file_system.delete(folder._hadoop_path, True)

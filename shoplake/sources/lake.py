@@ -10,21 +10,19 @@ ingestion just appends the new copy, readers take the latest one, and compaction
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions.columns import computed_once, quoted
-from shoplake.functions.jsontext import extended, json_object, number_field, text_fields
-from shoplake.functions.times import instant, parse_iso
+from shoplake.functions.jsontext import extended, json_object
+from shoplake.functions.times import instant
 from shoplake.operators.ranking import greatest_per_key
-from shoplake.schema import EVENT_COLUMNS, EVENT_TYPES, RAW_FIELDS, UNKNOWN_EVENT_ID
-from shoplake.sources.raw import FOLDER_DATE, RawTables
+from shoplake.schema import DATE_FOLDERS, EVENT_COLUMNS, EVENT_FIELDS, EVENT_TYPES, RAW_COLUMNS, UNKNOWN_EVENT_ID
+from shoplake.sources.bodies import MESSAGE_ID, STORED_AT, parse_bodies, read_bodies
+from shoplake.sources.files import Location
+from shoplake.sources.folders import date_parts, folder_date, folder_names
+from shoplake.sources.raw import RawTables
 from shoplake.sources.table import StoredTable
 
-DATE_FOLDERS = ("year", "month", "day")
-ADDRESS_ID = f"coalesce(event_id, '{UNKNOWN_EVENT_ID}')"
-ADDRESS = ("folder_type", *DATE_FOLDERS, ADDRESS_ID)
-
 # The event that a new lake holds for each type, so that every raw table has a folder to read.
 PLACEHOLDER_DATE = date(2000, 1, 1)
 PLACEHOLDER = {
@@ -35,76 +33,14 @@ PLACEHOLDER = {
     "price": 0.0,
 }
 
-# A message outranks imported history, and a later copy an earlier one. Only history can still tie.
-_PRECEDENCE = (
-    "message_id IS NOT NULL",
-    "stored_at",
-    "message_id",
-    f"IF(message_id IS NULL, struct({', '.join(EVENT_COLUMNS)}), NULL)",
-)
-_ARRIVAL_START = ',"_stored_at":'
-_ARRIVAL = f"substring_index(value, '{_ARRIVAL_START}', -1)"
-_RAW_COLUMNS = [f"CAST({name} AS {kind}) AS {name}" for name, kind in RAW_FIELDS.items()]
-
-
-def date_folders(year: str, month: str, day: str) -> list[str]:
-    """Zero-padded ``year``, ``month`` and ``day`` folder names from three numbers."""
-    parts = zip((year, month, day), (4, 2, 2), DATE_FOLDERS)
-    return [f"format_string('%0{digits}d', {number}) AS {name}" for number, digits, name in parts]
-
-
-def folders_of(day: str) -> list[str]:
-    return date_folders(f"year({day})", f"month({day})", f"day({day})")
-
-
-def _line(body: str) -> str:
-    arrival = """concat('{"_stored_at":', unix_micros(stored_at),
-        ',"_message_id":', coalesce(string(message_id), 'null'), '}')"""
-    return f"{extended(body, arrival)} AS value"
+# Any text can be a type, but not any text is a folder name. Other types than these are filed under their hash.
+_HASHED = "~"
+_NAMEABLE_TYPE = rf"^(?!{_HASHED}|__HIVE_DEFAULT_PARTITION__)[ -~]{{1,80}}\z"
 
 
-def _message_lines(events: DataFrame) -> DataFrame:
-    # Any text can be a type, but not any text is a folder name: such types are filed under their hash.
-    nameable = r"event_type RLIKE r'^(?!~|__HIVE_DEFAULT_PARTITION__)[ -~]{1,80}\z'"
-    folder = f"IF({nameable}, event_type, concat('~', sha2(event_type, 256))) AS event_type"
-    return events.selectExpr(_line("text"), folder, *folders_of("folder_date"))
-
-
-def _history_lines(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", "CAST(NULL AS bigint) AS message_id").selectExpr(
-        _line(json_object(EVENT_COLUMNS)), "folder_type AS event_type", *date_folders(*DATE_FOLDERS)
-    )
-
-
-def typed_fields(text: str, fields: str) -> dict[str, str]:
-    """The event columns from ``fields``, the text fields of the JSON ``text``. A mistyped one is null."""
-    return {
-        **{name: f"{fields}.{name}" for name in EVENT_COLUMNS},
-        "timestamp": parse_iso(f"{fields}.timestamp"),
-        "price": number_field(text, "price", f"{fields}.price"),
-    }
-
-
-def _parsed(lines: DataFrame) -> DataFrame:
-    """Lines read with the fixed event schema."""
-    columns = typed_fields("value", "fields")
-    # JSON has no numbers for these three, so imported history spells them as strings.
-    not_finite = "fields._message_id IS NULL AND fields.price IN ('NaN', 'Infinity', '-Infinity')"
-    columns["price"] = f"IF({not_finite}, double(fields.price), {columns['price']})"
-    columns["stored_at"] = "timestamp_micros(try_cast(fields._stored_at AS bigint))"
-    columns["message_id"] = "try_cast(fields._message_id AS bigint)"
-    fields = text_fields("value", (*EVENT_COLUMNS, "_stored_at", "_message_id"))
-    return lines.selectExpr("value", "event_type AS folder_type", *DATE_FOLDERS, f"{fields} AS fields").select(
-        "value", "folder_type", *DATE_FOLDERS, computed_once(**columns)
-    )
-
-
-def _latest(copies: DataFrame) -> DataFrame:
-    return greatest_per_key(copies, ADDRESS, _PRECEDENCE)
-
-
-def _latest_lines(lines: DataFrame) -> DataFrame:
-    return _latest(_parsed(lines)).selectExpr("value", "folder_type AS event_type", *DATE_FOLDERS)
+def address_id() -> Column:
+    """The id in an event's address. All events without one share an address in their folder."""
+    return F.coalesce("event_id", F.lit(UNKNOWN_EVENT_ID))
 
 
 class Lake:
@@ -116,28 +52,28 @@ class Lake:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
+        self.location = Location(spark, path)
         self._lines = StoredTable(
-            spark,
-            path,
+            self.location,
             "value string, event_type string, year string, month string, day string",
             partition_by=("event_type", *DATE_FOLDERS),
             file_format="text",
         )
-        self.location = self._lines.location
 
     def initialize(self) -> None:
         """Write the placeholder event of each type that has none yet."""
-        day = PLACEHOLDER_DATE
-        values = {
-            **{name: repr(value) for name, value in PLACEHOLDER.items()},
-            **{"year": day.year, "month": day.month, "day": day.day},
-            **{"event_type": "folder_type", "timestamp": instant(day), "stored_at": instant(day)},
+        missing = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(EVENT_TYPES))).alias("folder_type"))
+        if self._lines.has_files():
+            present = _copies(self._lines_on([PLACEHOLDER_DATE])).where(F.col("event_id") == PLACEHOLDER["event_id"])
+            missing = missing.join(present, "folder_type", "left_anti")
+        placeholder = {
+            **{name: F.lit(PLACEHOLDER.get(name)).cast(kind) for name, kind in EVENT_FIELDS.items()},
+            **date_parts(F.lit(PLACEHOLDER_DATE)),
+            "event_type": F.col("folder_type"),
+            "timestamp": instant(PLACEHOLDER_DATE),
+            "stored_at": instant(PLACEHOLDER_DATE),
         }
-        columns = [f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in RAW_FIELDS.items()]
-        present = _parsed(self._on([day])).where(f"event_id = {values['event_id']}")
-        types = self.spark.sql(f"SELECT explode(array({quoted(EVENT_TYPES)})) AS folder_type")
-        missing = types.join(present, "folder_type", "left_anti")
-        self._lines.append(_history_lines(missing.selectExpr("folder_type", *columns)))
+        self._lines.append(_history_lines(missing.withColumns(placeholder)))
 
     def import_history(self, raw: RawTables, keep_greatest: Sequence[str] = ()) -> None:
         """Add raw rows to the folders that they name.
@@ -146,18 +82,18 @@ class Lake:
         """
         rows = raw.events(type_column="folder_type")
         if keep_greatest:
-            rows = greatest_per_key(rows, ADDRESS, (*keep_greatest, *EVENT_COLUMNS))
+            rows = greatest_per_key(rows, _address(), [*keep_greatest, *EVENT_COLUMNS])
         self._lines.append(_history_lines(rows))
 
-    def append(self, events: DataFrame, may_repeat: bool = False) -> None:
-        """Add events without touching stored files. With ``may_repeat``, messages already there are skipped."""
-        lines = _message_lines(events)
-        if may_repeat and self._lines.partition_values():
-            identity = [*self._lines.partition_by, "arrival"]
-            stored = self._lines.read().where(self._lines.partitions_of(lines))
-            lines, stored = (side.selectExpr("*", f"{_ARRIVAL} AS arrival") for side in (lines, stored))
-            lines = lines.join(stored.select(*identity).distinct(), identity, "left_anti")
-        self._lines.append(lines)
+    def add(self, events: DataFrame, load: str) -> None:
+        """Store events as part of the named load, without touching stored files.
+
+        A load that has run before, in whole or in part, is merged in instead, so it leaves no doubles.
+        """
+        if self._lines.begin_load(load):
+            self._lines.append(_message_lines(events))
+        else:
+            self.upsert(events)
 
     def upsert(self, events: DataFrame) -> None:
         """Merge events in, leaving one per address in the folders that they fall in. Others stay untouched."""
@@ -166,21 +102,21 @@ class Lake:
     def compact(self, days: Collection[date] | None = None) -> None:
         """Rewrite the folders of some days (default: all) into few files with one copy per address."""
         self._lines.recover()
-        self._lines.rewrite(_latest_lines(self._lines.read() if days is None else self._on(days)))
+        self._lines.rewrite(_latest_lines(self._lines.read() if days is None else self._lines_on(days)))
 
     def copies(self, beside: DataFrame | None = None) -> DataFrame:
-        """Every stored copy: ``folder_type``, the raw columns and ``message_id``.
+        """Every stored copy of any type: ``folder_type``, the raw columns, ``message_id`` and the JSON ``body``.
 
         ``beside`` restricts the scan to the folders that those events would go to.
         """
         lines = self._lines.read()
         if beside is not None:
             lines = lines.where(self._lines.partitions_of(_message_lines(beside)))
-        return self._described(_parsed(lines)).drop("body")
+        return _described(_copies(lines))
 
     def events(self) -> DataFrame:
-        """The latest copy at each address, with the columns of :meth:`copies` and its JSON ``body``."""
-        return self._described(_latest(_parsed(self._lines.read())))
+        """The latest copy at each address, with the columns of :meth:`copies`."""
+        return _described(_latest(_copies(self._lines.read())))
 
     def raw_tables(self, every_copy: bool = False) -> RawTables:
         """The four raw tables, each over its own folder, with the latest copy at each address.
@@ -189,20 +125,85 @@ class Lake:
         """
 
         def load(event_type: str) -> DataFrame:
-            copies = _parsed(self._lines.read_partition(event_type))
-            return (copies if every_copy else _latest(copies)).selectExpr(*_RAW_COLUMNS)
+            copies = self._copies_of(event_type)
+            return _with_raw_types(copies if every_copy else _latest(copies)).select(*RAW_COLUMNS)
 
         return RawTables(load, foldered_by_time=True)
 
-    def _on(self, days: Collection[date]) -> DataFrame:
-        return self._lines.read().where(F.expr(FOLDER_DATE).isin(list(days)))
-
-    @staticmethod
-    def _described(copies: DataFrame) -> DataFrame:
-        own_length = f"length(value) - length({_ARRIVAL}) - {len(_ARRIVAL_START)}"
-        return copies.selectExpr(
-            "IF(startswith(folder_type, '~'), event_type, folder_type) AS folder_type",
-            *_RAW_COLUMNS,
-            "message_id",
-            f"IF(stored_at IS NULL, value, concat(left(value, {own_length}), '}}')) AS body",
-        )
+    def _copies_of(self, event_type: str) -> DataFrame:
+        folder = self._lines.partition(event_type)
+        if folder.exists() and self._lines.is_settled():
+            return read_bodies(self.spark, folder.path).withColumn("folder_type", F.lit(event_type))
+        return _copies(self._lines.read().where(F.col("event_type") == event_type))
+
+    def _lines_on(self, days: Collection[date]) -> DataFrame:
+        return self._lines.read().where(folder_date().isin(list(days)))
+
+
+def _line(body: Column, message_id: Column) -> Column:
+    """The body with its arrival added. Both fields are always written, so that no client can supply its own."""
+    arrival = F.concat(
+        F.lit(f'{{"{STORED_AT}":'),
+        F.unix_micros("stored_at").cast("string"),
+        F.lit(f',"{MESSAGE_ID}":'),
+        F.coalesce(message_id.cast("string"), F.lit("null")),
+        F.lit("}"),
+    )
+    return extended(body, arrival).alias("value")
+
+
+def _body(line: Column) -> Column:
+    """The line without the arrival that :func:`_line` added. Lines from other writers have none."""
+    separator = f',"{STORED_AT}":'
+    own_length = F.length(line) - F.length(F.substring_index(line, separator, -1)) - len(separator)
+    return F.when(F.col(STORED_AT).isNull(), line).otherwise(F.concat(F.left(line, own_length), F.lit("}")))
+
+
+def _message_lines(events: DataFrame) -> DataFrame:
+    event_type = F.col("event_type")
+    hashed = F.concat(F.lit(_HASHED), F.sha2(event_type, 256))
+    return events.withColumns(date_parts("folder_date")).select(
+        _line(F.col("text"), F.col("message_id")),
+        F.when(event_type.rlike(_NAMEABLE_TYPE), event_type).otherwise(hashed).alias("event_type"),
+        *folder_names(),
+    )
+
+
+def _history_lines(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("body", json_object(*EVENT_COLUMNS)).select(
+        _line(F.col("body"), F.lit(None)), F.col("folder_type").alias("event_type"), *folder_names()
+    )
+
+
+def _copies(lines: DataFrame) -> DataFrame:
+    return parse_bodies(lines, "value", "value", F.col("event_type").alias("folder_type"), *DATE_FOLDERS)
+
+
+def _address() -> list[Column | str]:
+    return [address_id(), "folder_type", *DATE_FOLDERS]
+
+
+def _latest(copies: DataFrame) -> DataFrame:
+    """A message outranks imported history, and a later copy an earlier one. History that still ties goes by content."""
+    from_message = F.col(MESSAGE_ID).isNotNull()
+    content = F.when(~from_message, F.struct(*EVENT_COLUMNS))
+    return greatest_per_key(copies, _address(), [from_message, STORED_AT, MESSAGE_ID, content])
+
+
+def _latest_lines(lines: DataFrame) -> DataFrame:
+    return _latest(_copies(lines)).select("value", F.col("folder_type").alias("event_type"), *DATE_FOLDERS)
+
+
+def _with_raw_types(copies: DataFrame) -> DataFrame:
+    numbers = {part: F.col(part).cast("int") for part in DATE_FOLDERS}
+    return copies.withColumns({**numbers, "stored_at": F.timestamp_micros(STORED_AT)})
+
+
+def _described(copies: DataFrame) -> DataFrame:
+    folder_type = F.col("folder_type")
+    return _with_raw_types(copies).select(
+        F.when(folder_type.startswith(_HASHED), F.col("event_type")).otherwise(folder_type).alias("folder_type"),
+        *RAW_COLUMNS,
+        F.col(MESSAGE_ID).alias("message_id"),
+        _body(F.col("value")).alias("body"),
+    )

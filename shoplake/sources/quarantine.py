@@ -2,23 +2,24 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions.columns import computed_once
-from shoplake.functions.jsontext import json_object, text_fields
-from shoplake.functions.times import instant, utc_date
-from shoplake.sources.lake import DATE_FOLDERS, folders_of
-from shoplake.sources.raw import FOLDER_DATE
+from shoplake.functions.columns import evaluated_once
+from shoplake.functions.jsontext import json_object
+from shoplake.functions.times import instant, utc_date, utc_midnight
+from shoplake.schema import DATE_FOLDERS, ddl
+from shoplake.sources.files import Location
+from shoplake.sources.folders import date_parts, folder_date, folder_names
 from shoplake.sources.table import StoredTable
 
 RETENTION = timedelta(days=14)
 
-# `load` names the ingestion run that wrote a record. Only failed_at, error and payload are required.
+# The fields of a record. `load` names the ingestion run that wrote it. Only error and payload are required.
 _FIELDS = {
     "error": "string",
     "payload": "string",
-    "failed_at": "timestamp",
+    "failed_at": "string",
     "reason": "string",
     "message_id": "bigint",
     "record_id": "bigint",
@@ -26,60 +27,62 @@ _FIELDS = {
 }
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    typed = {name: f"try_cast(fields.{name} AS {kind})" for name, kind in _FIELDS.items()}
-    return (
-        lines.where("value != ''")
-        .selectExpr("*", f"{text_fields('value', tuple(_FIELDS))} AS fields")
-        .select(*lines.columns, computed_once(**typed))
-    )
-
-
 class Quarantine:
     """The quarantine under one path. Records are filed by the UTC date of ``failed_at``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._lines = StoredTable(
-            spark,
-            f"{path}/failed",
+            Location(spark, path) / "failed",
             "value string, year string, month string, day string",
             partition_by=DATE_FOLDERS,
             file_format="text",
         )
 
     def records(self) -> DataFrame:
-        """All records with their fields, their folder and, as ``value``, their line."""
-        return _parsed(self._lines.read())
+        """All records with their fields, their folder and, as ``value``, their line.
+
+        A record that does not say when it failed is dated by its folder.
+        """
+        return (
+            self._lines.read()
+            .where(F.col("value") != "")
+            .select("*", evaluated_once(record=F.from_json("value", ddl(_FIELDS))))
+            .select("value", *DATE_FOLDERS, "record.*")
+            .withColumn("failed_at", F.coalesce(F.col("failed_at").try_cast("timestamp"), utc_midnight(folder_date())))
+        )
+
+    def records_for_update(self) -> DataFrame:
+        """Like :meth:`records`, for a caller that goes on to :meth:`drop` some of them."""
+        self._lines.recover()
+        return self.records()
 
-    def add(self, records: DataFrame, load: str, may_repeat: bool = True) -> None:
+    def add(self, records: DataFrame, load: str) -> None:
         """Store records as part of the named load.
 
-        Equal records are separate deliveries and all kept. But if the load may have run before, in
-        whole or in part, only as many are written as are still missing.
+        Equal records are separate deliveries and all kept. But if the load has run before, in whole
+        or in part, only as many are written as are still missing.
         """
-        records = records.withColumn("load", F.lit(load))
+        records = records.withColumns({"load": F.lit(load), **date_parts(utc_date("failed_at"))})
         fields = [name for name in _FIELDS if name in records.columns]
-        lines = records.selectExpr(f"{json_object(fields)} AS value", *folders_of(utc_date("failed_at")))
-        if may_repeat and self._lines.partition_values():
-            stored = self.records().where(self._lines.partitions_of(lines) & (F.col("load") == load))
-            if not stored.isEmpty():
-                lines = lines.exceptAll(stored.select(*lines.columns))
+        lines = records.select(json_object(*fields).alias("value"), *folder_names())
+        if not self._lines.begin_load(load):
+            written = self.records_for_update().where(self._lines.partitions_of(lines) & (F.col("load") == load))
+            lines = lines.exceptAll(written.select(*lines.columns))
         self._lines.append(lines)
 
     def expire(self, as_of: datetime, retention: timedelta = RETENTION) -> None:
         """Drop the records that are at least ``retention`` old. Younger days are not even read."""
         limit = instant(as_of - retention)
-        self.drop(self.records().where(f"{FOLDER_DATE} <= {utc_date(limit)}"), f"failed_at <= {limit}")
+        self.drop(self.records_for_update().where(folder_date() <= utc_date(limit)), F.col("failed_at") <= limit)
 
-    def drop(self, records: DataFrame, condition: str) -> None:
+    def drop(self, records: DataFrame, condition: Column) -> None:
         """Rewrite the days that have a record which meets ``condition`` without those records.
 
-        ``records`` are whole days of :meth:`records`, with any further columns. A day that loses
-        all its records is overwritten with one blank line, which JSON readers skip.
+        ``records`` are whole days of :meth:`records_for_update`, with any further columns. A day that
+        loses all its records is overwritten with one blank line, which JSON readers skip.
         """
-        self._lines.recover()
-        meets = f"coalesce({condition}, false)"
-        dropped = records.where(meets)
-        kept = records.where(f"NOT {meets}").where(self._lines.partitions_of(dropped))
-        blank_lines = dropped.selectExpr("'' AS value", *DATE_FOLDERS).distinct()
-        self._lines.rewrite(kept.select(*blank_lines.columns).unionByName(blank_lines))
+        is_dropped = F.coalesce(condition, F.lit(False))
+        dropped = records.where(is_dropped)
+        kept = records.where(~is_dropped & self._lines.partitions_of(dropped)).select("value", *DATE_FOLDERS)
+        blank_lines = dropped.select(F.lit("").alias("value"), *DATE_FOLDERS).distinct()
+        self._lines.rewrite(kept.unionByName(blank_lines))

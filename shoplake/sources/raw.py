@@ -3,17 +3,16 @@
 from collections.abc import Callable, Collection
 from functools import cache, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.times import DAY, instant, period_number
+from shoplake.functions.times import DAY, instant, micros, period_number
 from shoplake.schema import AD_CLICK, ADD_TO_CART, EVENT_TYPES, PAGE_VIEW, PURCHASE
-
-# The date of the lake folder that a raw row lies in.
-FOLDER_DATE = "try_cast(concat_ws('-', lpad(year, 4, '0'), month, day) AS date)"
+from shoplake.sources.folders import folder_date
 
 
 def table_name(event_type: str) -> str:
+    """The name of the raw table that holds one type of event."""
     return f"raw_{event_type}"
 
 
@@ -52,27 +51,40 @@ class RawTables:
         tables = [self[kind].withColumn(type_column, F.lit(kind)) for kind in event_types or EVENT_TYPES]
         return reduce(DataFrame.unionByName, tables)
 
-    def where(self, condition: str) -> "RawTables":
+    def where(self, condition: Column) -> "RawTables":
+        """The rows of each table that meet ``condition``."""
         return RawTables(lambda kind: self[kind].where(condition), self._foldered_by_time)
 
     def since(self, start: int) -> "RawTables":
         """The events that happened at or after ``start``, in microseconds since the epoch."""
-        condition = f"timestamp >= {instant(start)}"
+        condition = F.col("timestamp") >= instant(start)
         if self._foldered_by_time:
-            condition += f" AND unix_date({FOLDER_DATE}) >= {start // DAY - 1}"
+            condition &= F.unix_date(folder_date()) >= start // micros(DAY) - 1
         return self.where(condition)
 
     def on_days(self, days: Collection[int]) -> "RawTables":
-        """The events of some UTC dates, given as days since the epoch."""
-        if not days:
-            return self.where("false")
-        condition = f"{period_number('timestamp', DAY)} IN ({', '.join(map(str, days))})"
+        """The events of one or more UTC dates, given as days since the epoch."""
+        condition = period_number("timestamp", DAY).isin(list(days))
         if self._foldered_by_time:
-            folders = sorted({day + offset for day in days for offset in (-1, 0, 1)})
-            condition += f" AND unix_date({FOLDER_DATE}) IN ({', '.join(map(str, folders))})"
-        return self.since(min(days) * DAY).where(condition)
+            condition &= F.unix_date(folder_date()).isin({day + offset for day in days for offset in (-1, 0, 1)})
+        return self.since(min(days) * micros(DAY)).where(condition)
 
     def create_views(self) -> None:
         """Expose the tables to SQL as ``raw_ad_click``, ``raw_page_view`` and so on."""
         for kind in EVENT_TYPES:
             self[kind].createOrReplaceTempView(table_name(kind))
+
+
+class MixedRawTables(RawTables):
+    """Raw tables over one DataFrame that holds all types, which is read once however many are asked for."""
+
+    def __init__(self, rows: DataFrame):
+        super().__init__(self.events)
+        self._rows = rows
+
+    def events(self, *event_types: str, type_column: str = "event_type") -> DataFrame:
+        event_type = F.col("event_type")
+        return self._rows.where(event_type.isin(*(event_types or EVENT_TYPES))).withColumn(type_column, event_type)
+
+    def where(self, condition: Column) -> RawTables:
+        return MixedRawTables(self._rows.where(condition))

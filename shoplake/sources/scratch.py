@@ -30,8 +30,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/shoplake/{purpose}-{uuid4().hex}"
+    """A path that nothing has used yet, in this application's part of the shared folder."""
+    return f"{shared_folder(spark)}/shoplake/{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

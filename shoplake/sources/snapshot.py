@@ -5,11 +5,15 @@ Schemas are always given, so opening a table starts no Spark job.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.schema import CATALOG_SCHEMA, MESSAGE_SCHEMA, QUARANTINE_RECORD_SCHEMA, RAW_SCHEMA
+from shoplake.schema import CATALOG_SCHEMA, QUARANTINE_RECORD_SCHEMA, RAW_SCHEMA
+from shoplake.sources import topic
 from shoplake.sources.raw import RawTables, table_name
 
+TOPIC_TABLE = "topic_messages"
+
 
 def table_path(folder: str, name: str) -> str:
+    """Where a snapshot keeps one table: a Parquet file, or a folder of them."""
     return f"{folder}/{name}.parquet"
 
 
@@ -23,15 +27,18 @@ def raw_tables(spark: SparkSession, folder: str) -> RawTables:
 
 
 def raw_streams(spark: SparkSession, folder: str) -> RawTables:
-    """The raw tables as streams of the files that are added to their folders."""
-    return RawTables(
-        lambda kind: spark.readStream.schema(RAW_SCHEMA).parquet(table_path(folder, table_name(kind)))
-    )
+    """The raw tables as streams of the files that are added anywhere below their folders."""
+
+    def follow(event_type: str) -> DataFrame:
+        path = table_path(folder, table_name(event_type))
+        return spark.readStream.schema(RAW_SCHEMA).parquet(path, recursiveFileLookup=True)
+
+    return RawTables(follow)
 
 
 def topic_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivery of a message that has not been ingested yet."""
-    return _read(spark, folder, "topic_messages", MESSAGE_SCHEMA)
+    return topic.read_folder(spark, table_path(folder, TOPIC_TABLE))
 
 
 def quarantine_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,41 +16,30 @@ _READY = "ready."
 _PUBLISHED = "published"
 
 
-def across_folders(spark: SparkSession) -> AbstractContextManager:
-    """Settings for work whose cost lies in the number of folders rather than in the bytes.
-
-    Folders are listed in one wave of tasks, and a small write is not squeezed into a single task.
-    """
-    return preferring(
-        spark,
-        {
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-                spark.sparkContext.defaultParallelism
-            ),
-        },
-    )
+def _file_settings(spark: SparkSession) -> AbstractContextManager:
+    settings = {
+        # Writing many small folders is slow whatever their size, so it is not squeezed into one task.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+        # Folders are listed by a single wave of tasks, and a few dozen of them by no job at all.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        # Unlike the legacy INT96, this type has Parquet statistics, so time filters skip row groups.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    }
+    return preferring(spark, settings)
 
 
 class StoredTable:
-    """Files with a fixed schema under one path. A table takes one writer at a time.
+    """Files with a fixed schema in one folder. A table takes one writer at a time.
 
     Spark swaps overwritten partitions in one by one, so a stop in the middle leaves a mix. That is
     harmless for rows that can be computed again. Rows that derive from the table itself go through
     :meth:`rewrite`, which saves them under ``_staged`` first; whoever writes next finishes the swap.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
-    ):
-        self.spark = spark
-        self.location = Location(spark, path)
+    def __init__(self, location: Location, schema: str, partition_by: Sequence[str] = (), file_format: str = "parquet"):
+        self.spark = location.spark
+        self.location = location
         self.schema = StructType.fromDDL(schema)
         self.columns = self.schema.names
         self.partition_by = tuple(partition_by)
@@ -58,36 +47,43 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The stored rows; none if nothing was written yet. A stopped rewrite shows as complete."""
-        rows = self._scan(self.location)
+        if self.has_files():
+            with _file_settings(self.spark):
+                rows = self.spark.read.load(self.location.path, self.file_format, self.schema).select(*self.columns)
+        else:
+            rows = self._no_rows()
         for stage, _ in self._unpublished():
             staged = self._staged_rows(stage)
             rows = rows.where(~self.partitions_of(staged)).unionByName(staged)
         return rows
 
-    def read_partition(self, value: str) -> DataFrame:
-        """The rows with one value of the first partition column, without listing the other folders."""
-        if self._unpublished():
-            return self.read().where(F.col(self.partition_by[0]) == value)
-        return self._scan(self._partition(value))
+    def has_files(self) -> bool:
+        """Whether anything has been written yet."""
+        return bool(self._partition_values()) if self.partition_by else self.location.exists()
 
-    def partition_values(self) -> list[str]:
-        """The values of the first partition column, from the names of the folders."""
-        prefix = f"{self.partition_by[0]}="
-        return [name.removeprefix(prefix) for name in self.location.names() if name.startswith(prefix)]
+    def is_settled(self) -> bool:
+        """Whether the folders can be read as they are, because no rewrite is half done."""
+        return not self._unpublished()
 
-    def partition_days(self) -> dict[int, str]:
-        """For a table stored by date: its partition values by their number of days since the epoch."""
-        return {int(np.datetime64(value, "D").astype(int)): value for value in self.partition_values()}
+    def partition(self, value: str) -> Location:
+        """The folder for one value of the first partition column."""
+        return self.location / f"{self.partition_by[0]}={value}"
+
+    def newest_day(self) -> int | None:
+        """For a table stored by date: its last day with a row, counted from the epoch. Older days are not read."""
+        for day, folder in sorted(self._day_folders().items(), reverse=True):
+            if not self.spark.read.load(folder.path, self.file_format, self.schema).isEmpty():
+                return day
+        return None
 
     def partitions_of(self, rows: DataFrame) -> Column:
         """A filter that prunes a scan to the folders that ``rows`` belong in. Collects one name per folder."""
         folder = F.concat_ws("/", *self.partition_by)
         return folder.isin([name for (name,) in rows.select(folder).distinct().collect()])
 
-    def overwrite(self, rows: DataFrame) -> "StoredTable":
+    def overwrite(self, rows: DataFrame) -> None:
         """Replace everything that the table holds."""
         self._save(rows, "overwrite", "static")
-        return self
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files."""
@@ -99,43 +95,54 @@ class StoredTable:
         self.recover()
         self._save(rows, "overwrite", "dynamic")
 
-    def replace_days(self, rows: DataFrame, recomputed: Callable[[int], bool]) -> None:
-        """Like :meth:`replace_partitions`, but a ``recomputed`` day that no row falls in any more is emptied."""
+    def replace_days(self, rows: DataFrame, is_recomputed: Callable[[int], bool]) -> None:
+        """Like :meth:`replace_partitions`, but a recomputed day that no row falls in any more is emptied."""
         self.recover()
-        before = {value: self._partition(value).names() for day, value in self.partition_days().items() if recomputed(day)}
-        self.replace_partitions(rows)
-        for value, files in before.items():
-            if files and files == self._partition(value).names():
-                nothing = self._empty().drop(*self.partition_by)
-                nothing.write.save(self._partition(value).path, self.file_format, "overwrite")
+        before = [(folder, folder.names()) for day, folder in self._day_folders().items() if is_recomputed(day)]
+        self._save(rows, "overwrite", "dynamic")
+        for folder, files in before:
+            if files == folder.names():
+                self._no_rows().drop(*self.partition_by).write.save(folder.path, self.file_format, "overwrite")
 
     def rewrite(self, rows: DataFrame, batch: str = "") -> None:
-        """Replace partitions by rows that were computed from them, all or nothing."""
+        """Replace partitions by rows that were computed from them, all or nothing.
+
+        Call :meth:`recover` before reading those partitions. A named ``batch`` counts as applied from then on.
+        """
+        if not batch and not self.has_files():
+            self._save(rows, "append", "static")
+            return
         with (self.location / "_staged").new_subfolder() as stage:
             rows.select(*self.columns).write.parquet((stage / "rows").path)
             (stage / f"{_READY}{batch}").mark()
             self._publish(stage, batch)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str = "") -> None:
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str = "") -> bool:
         """Upsert: fold ``changes`` into the partitions that they fall in.
 
         ``combine`` gets those partitions' rows together with the changes and returns one row per key.
-        A batch with a name is applied exactly once, however often it is sent.
+        If it adds things up, name the ``batch``: it is then applied exactly once, and sending it
+        again only returns False.
         """
         self.recover()
         if self.has_applied(batch):
-            return
-        if not self.partition_values():
-            self.rewrite(combine(self._empty().unionByName(changes)), batch)
-            return
-        with cached(changes):
-            affected = self.read().where(self.partitions_of(changes))
-            self.rewrite(combine(affected.unionByName(changes)), batch)
+            return False
+        if self.has_files():
+            with cached(changes):
+                affected = self.read().where(self.partitions_of(changes))
+                self.rewrite(combine(affected.unionByName(changes)), batch)
+        else:
+            self.rewrite(combine(changes), batch)
+        return True
 
     def has_applied(self, batch: str) -> bool:
         """Whether a rewrite under this batch name has been completed."""
         return bool(batch) and self._receipt(batch).exists()
 
+    def begin_load(self, load: str) -> bool:
+        """Note that the named load is about to write, and tell whether this is its first attempt."""
+        return (self.location / "_loads" / load).mark()
+
     def recover(self) -> None:
         """Finish a rewrite that an earlier run staged but did not get to swap in."""
         for stage, batch in self._unpublished():
@@ -148,33 +155,31 @@ class StoredTable:
         (stage / _PUBLISHED).mark()
 
     def _unpublished(self) -> list[tuple[Location, str]]:
+        """The rewrites that were saved in full but not swapped in, each with the name of its batch."""
         staged = self.location / "_staged"
         found = []
-        for name in staged.names():
-            entries = (staged / name).names()
-            if _PUBLISHED not in entries:
-                found += [(staged / name, e.removeprefix(_READY)) for e in entries if e.startswith(_READY)]
+        for stage in (staged / name for name in staged.names()):
+            markers = stage.names()
+            if _PUBLISHED not in markers:
+                found += [(stage, marker.removeprefix(_READY)) for marker in markers if marker.startswith(_READY)]
         return found
 
     def _receipt(self, batch: str) -> Location:
         return self.location / "_applied" / batch
 
-    def _partition(self, value: str) -> Location:
-        return self.location / f"{self.partition_by[0]}={value}"
-
     def _staged_rows(self, stage: Location) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet((stage / "rows").path)
 
-    def _empty(self) -> DataFrame:
-        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
-        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+    def _partition_values(self) -> list[str]:
+        prefix = f"{self.partition_by[0]}="
+        return [name.removeprefix(prefix) for name in self.location.names() if name.startswith(prefix)]
+
+    def _day_folders(self) -> dict[int, Location]:
+        # NumPy also reads the years outside 1 to 9999 that a wrong clock can bring about.
+        return {int(np.datetime64(day, "D").astype(int)): self.partition(day) for day in self._partition_values()}
 
-    def _scan(self, folder: Location) -> DataFrame:
-        if not folder.exists() or (self.partition_by and not self.partition_values()):
-            return self._empty()
-        reader = self.spark.read.schema(self.schema).option("basePath", self.location.path)
-        with across_folders(self.spark):
-            return reader.load(folder.path, self.file_format).select(*self.columns)
+    def _no_rows(self) -> DataFrame:
+        return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)).limit(0)
 
     def _save(self, rows: DataFrame, mode: str, overwrite_scope: str) -> None:
         rows = rows.select(*self.columns)
@@ -182,5 +187,5 @@ class StoredTable:
             # Rebalancing gives each folder few files, yet splits a huge one among many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.partitionBy(*self.partition_by).option("partitionOverwriteMode", overwrite_scope)
-        with across_folders(rows.sparkSession):
+        with _file_settings(rows.sparkSession):
             writer.save(self.location.path, self.file_format, mode)

@@ -1,11 +1,16 @@
 """The event topic: messages of ``message_id``, ``publish_time`` and ``data``, the base64 of a JSON event."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplake.functions.jsontext import encode_base64_text, json_object
+from shoplake.functions.jsontext import encode_base64, json_object
+from shoplake.functions.times import parse_iso
 from shoplake.schema import EVENT_COLUMNS, MESSAGE_SCHEMA
 from shoplake.sources.raw import RawTables
 
+_ENVELOPE_SCHEMA = "message struct<data: string, messageId: string, publishTime: string>"
+_KAFKA_PARTITION_BITS = 16
+
 
 def encode_events(raw: RawTables) -> DataFrame:
     """One message per raw row, with ``event_id``, ``event_type`` and ``occurred_at`` as attributes.
@@ -15,14 +20,14 @@ def encode_events(raw: RawTables) -> DataFrame:
     """
     return (
         raw.events(type_column="table_type")
-        .selectExpr(
+        .select(
             "event_id",
             "event_type",
-            "timestamp AS occurred_at",
-            "stored_at AS publish_time",
-            f"{encode_base64_text(json_object(EVENT_COLUMNS))} AS data",
+            F.col("timestamp").alias("occurred_at"),
+            F.col("stored_at").alias("publish_time"),
+            encode_base64(json_object(*EVENT_COLUMNS)).alias("data"),
         )
-        .selectExpr("xxhash64(data, publish_time) AS message_id", "*")
+        .withColumn("message_id", F.xxhash64("data", "publish_time"))
     )
 
 
@@ -34,14 +39,33 @@ def publish(raw: RawTables, folder: str) -> DataFrame:
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The messages in a folder of Parquet files."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(folder)
+    """The messages in a folder of Parquet files.
+
+    Validating a message costs far more than moving it, so too few files to occupy every core are spread out.
+    """
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(folder)
+    cores = spark.sparkContext.defaultParallelism
+    return messages.repartition(cores) if messages.rdd.getNumPartitions() < cores else messages
 
 
 def stream_folder(spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """The messages in a folder as a stream of the files that are added to it."""
+    """The messages in a folder, as a stream of the Parquet files that are added anywhere below it."""
     options = {"maxBytesPerTrigger": max_bytes_per_batch} if max_bytes_per_batch else {}
-    return spark.readStream.schema(MESSAGE_SCHEMA).options(**options).parquet(folder)
+    return spark.readStream.schema(MESSAGE_SCHEMA).options(**options).parquet(folder, recursiveFileLookup=True)
+
+
+def from_envelopes(lines: DataFrame) -> DataFrame:
+    """Messages from text lines, batch or streaming, of the form ``{"message": {data, messageId, publishTime}}``.
+
+    A broken envelope still yields a message, so that it reaches the quarantine: it is identified by its
+    hash and dated when it is read.
+    """
+    message = F.col("envelope.message")
+    return lines.withColumn("envelope", F.from_json("value", _ENVELOPE_SCHEMA)).select(
+        F.coalesce(message["messageId"].try_cast("bigint"), F.xxhash64("value")).alias("message_id"),
+        F.coalesce(parse_iso(message["publishTime"]), F.current_timestamp()).alias("publish_time"),
+        message["data"].alias("data"),
+    )
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
@@ -49,8 +73,8 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
     The id packs the offset above the partition number, so it is unique in a topic and rises with time.
     """
-    return records.selectExpr(
-        "shiftleft(offset, 16) + partition AS message_id",
-        "timestamp AS publish_time",
-        f"{encode_base64_text('value')} AS data",
+    return records.select(
+        (F.shiftleft("offset", _KAFKA_PARTITION_BITS) + F.col("partition")).alias("message_id"),
+        F.col("timestamp").alias("publish_time"),
+        encode_base64(F.col("value")).alias("data"),
     )

@@ -1,109 +1,103 @@
 """Alerts for cart adds that no purchase follows within an hour.
 
 A stream-stream outer join would hold every alert back until its watermark passed, a day too late for
-a reminder. Here an alert is raised as soon as the lake's clock passes its due time, and withdrawn
-if the purchase turns out to have been merely late.
+a reminder. Here an add without a purchase is stored at once, as an alert that stands from its due time
+on. It is withdrawn when the purchase arrives, even if that is after the due time.
 """
 
-from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplake.functions.columns import named
+from shoplake.functions.measures import is_type
 from shoplake.functions.times import DAY, HOUR, instant, period_number, shifted, utc_date
 from shoplake.operators.joins import lookup
-from shoplake.plans.warehouse import Warehouse
 from shoplake.schema import ADD_TO_CART, PURCHASE
 from shoplake.sources.raw import RawTables
-from shoplake.sources.scratch import cached
-from shoplake.streaming.runner import TOO_LATE, start
+from shoplake.sources.warehouse import TableSpec, Warehouse
+from shoplake.streaming.lateness import is_too_late
+from shoplake.streaming.runner import start_batches
 
 PATIENCE = HOUR
 
+CART_EVENTS = TableSpec(
+    name="cart_events",
+    schema="user_id string, product_id string, timestamp timestamp, event_type string, date date",
+    partition_by=("date",),
+)
+CART_ALERTS = TableSpec(
+    name="cart_alerts",
+    schema="user_id string, product_id string, added_at timestamp, due_at timestamp, date date",
+    partition_by=("date",),
+)
 
-def abandoned_adds(events: DataFrame) -> DataFrame:
+
+def unanswered_adds(events: DataFrame) -> DataFrame:
     """The distinct cart adds among ``events`` that no purchase follows within ``PATIENCE``.
 
     Time is cut into periods of that length. Such a purchase exists exactly if the last one in the add's
     period, or the first one in the next, is such a purchase. So adds and purchases are never paired up.
     """
     key = ["user_id", "product_id", "period"]
-    period = period_number("timestamp", PATIENCE)
+    moment, own_period = F.col("timestamp"), period_number("timestamp", PATIENCE)
     purchases = (
-        events.where("is_purchase")
-        .selectExpr("*", "explode(array(0, 1)) AS ahead")
-        .groupBy("user_id", "product_id", *named(period=f"{period} - ahead"))
-        .agg(*named(last_in_period="max(IF(ahead = 0, timestamp, NULL))", first_in_next="min(IF(ahead = 1, timestamp, NULL))"))
+        events.where(is_type(PURCHASE))
+        .withColumn("period", F.explode(F.array(own_period, own_period - 1)))
+        .groupBy(*key)
+        .agg(
+            F.max(F.when(F.col("period") == own_period, moment)).alias("last_in_period"),
+            F.min(F.when(F.col("period") < own_period, moment)).alias("first_in_next"),
+        )
     )
-    adds = events.where("NOT is_purchase").selectExpr(
-        "user_id", "product_id", "day", f"{period} AS period", "timestamp AS added_at", f"{shifted('timestamp', PATIENCE)} AS due_at"
+    adds = events.where(is_type(ADD_TO_CART)).select(
+        "user_id",
+        "product_id",
+        own_period.alias("period"),
+        moment.alias("added_at"),
+        shifted(moment, PATIENCE).alias("due_at"),
     )
+    is_answered = (F.col("last_in_period") >= F.col("added_at")) | (F.col("first_in_next") <= F.col("due_at"))
     return (
         lookup(adds.distinct(), purchases, key, "left")
-        .where("(last_in_period >= added_at OR first_in_next <= due_at) IS NOT TRUE")
-        .select("user_id", "product_id", "added_at", "due_at", "day")
+        .where(~F.coalesce(is_answered, F.lit(False)))
+        .select("user_id", "product_id", "added_at", "due_at")
     )
 
 
-class CartWatch:
-    """The stream and its tables. Alerts are recomputed per day from a log, so repeats of a batch do no harm."""
-
-    def __init__(self, warehouse: Warehouse):
-        ids = "user_id string, product_id string"
-        self._spark = warehouse.spark
-        self._log = warehouse.table("cart_events", f"{ids}, timestamp timestamp, is_purchase boolean, day date", ["day"])
-        self._alerts = warehouse.table("cart_alerts", f"{ids}, added_at timestamp, due_at timestamp, day date", ["day"])
-        self._clock = warehouse.table("cart_clock", "micros bigint")
-
-    def alerts(self) -> DataFrame:
-        """The alerts that stand now."""
-        return self._alerts.read().drop("day")
-
-    def start(self, raw: RawTables, every: str | None = None) -> StreamingQuery:
-        """Follow the streams of cart adds and purchases."""
-        events = (
-            raw.events(ADD_TO_CART, PURCHASE)
-            .where(f"user_id IS NOT NULL AND product_id IS NOT NULL AND NOT {TOO_LATE}")
-            .selectExpr(
-                "user_id",
-                "product_id",
-                "timestamp",
-                "stored_at",
-                f"event_type = '{PURCHASE}' AS is_purchase",
-                f"{utc_date('timestamp')} AS day",
-            )
-        )
-        return start(events.writeStream.foreachBatch(self._advance), self._alerts.location / "_checkpoint", every)
-
-    def settle(self) -> None:
-        """Decide the adds that are still waiting, for when no more events will come."""
-        self._recompute(self._days_waiting_at(self._last_clock()), "true")
-
-    def _advance(self, batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            self._log.append(batch)
-            earliest_add = shifted("timestamp", f"IF(is_purchase, -{PATIENCE}, 0)")
-            arrived, days = batch.selectExpr(
-                "unix_micros(max(stored_at))",
-                f"array_union(collect_set(unix_date(day)), collect_set(unix_date({utc_date(earliest_add)})))",
-            ).first()
-        if arrived is None:
-            return
-        before = self._last_clock()
-        now = arrived if before is None else max(arrived, before)
-        self._recompute({*days, *self._days_waiting_at(before)}, f"due_at <= {instant(now)}")
-        self._clock.overwrite(self._spark.sql(f"SELECT {now}L AS micros"))
-
-    def _last_clock(self) -> int | None:
-        return self._clock.read().selectExpr("max(micros)").first()[0]
-
-    def _days_waiting_at(self, clock: int | None) -> list[int]:
-        return [day for day in self._log.partition_days() if clock is None or day >= (clock - PATIENCE) // DAY]
-
-    def _recompute(self, days: Iterable[int], due: str) -> None:
-        days = set(days)
-        events = self._log.read().where(F.unix_date("day").isin(days | {day + 1 for day in days}))
-        alerts = abandoned_adds(events).where(F.unix_date("day").isin(days)).where(due)
-        self._alerts.replace_days(alerts, lambda day: day in days)
+def _days_decided_by(events: DataFrame) -> set[int]:
+    """The days, counted from the epoch, of the adds among ``events`` and of those that the purchases may answer."""
+    earliest_add = F.when(is_type(PURCHASE), shifted("timestamp", -PATIENCE)).otherwise(F.col("timestamp"))
+    days = events.select(F.explode(F.sequence(period_number(earliest_add, DAY), period_number("timestamp", DAY))))
+    return {day for (day,) in days.distinct().collect()}
+
+
+def start_cart_alerts(raw: RawTables, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Follow cart adds and purchases, and keep the alerts current.
+
+    Each batch is added to a log, from which the days that it bears on are computed anew. A batch that
+    comes twice is in the log twice, which changes no alert.
+    """
+    log, alerts = warehouse[CART_EVENTS], warehouse[CART_ALERTS]
+    events = (
+        raw.events(ADD_TO_CART, PURCHASE)
+        .where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & ~is_too_late())
+        .withColumn("date", utc_date("timestamp"))
+        .select(*log.columns)
+    )
+
+    def store(batch: DataFrame, _number: int) -> None:
+        log.append(batch)
+        days = _days_decided_by(batch)
+        nearby = log.read().where(F.unix_date("date").isin(days | {day + 1 for day in days}))
+        unanswered = unanswered_adds(nearby).withColumn("date", utc_date("added_at"))
+        alerts.replace_days(unanswered.where(F.unix_date("date").isin(days)), lambda day: day in days)
+
+    return start_batches(events, store, alerts.location, every)
+
+
+def standing_alerts(warehouse: Warehouse, as_of: datetime | None = None) -> DataFrame:
+    """The alerts that are due by ``as_of``. Without a time, no more events will come and so all of them are."""
+    alerts = warehouse[CART_ALERTS].read().drop("date")
+    return alerts if as_of is None else alerts.where(F.col("due_at") <= instant(as_of))

@@ -4,127 +4,137 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplake.functions.columns import PURCHASE_REVENUE, events_of, named
-from shoplake.functions.times import MINUTE, period_number, utc_month
-from shoplake.models.marts import USER_SESSIONS, combine_user_days, user_activity, user_days
-from shoplake.models.staging import CAMPAIGN_WITH_DEFAULTS
-from shoplake.operators.ranking import greatest_per_key, top_per_group
-from shoplake.plans.warehouse import Warehouse
+from shoplake.functions.measures import count_of, purchase_revenue
+from shoplake.functions.times import HOUR, period_number, period_start, utc_month, utc_week
+from shoplake.models.marts import USER_SESSIONS, combine_user_days, user_days
+from shoplake.models.staging import CAMPAIGN, campaign_with_defaults, user_activity
+from shoplake.operators.ranking import top_per_group
 from shoplake.schema import AD_CLICK, ADD_TO_CART, PAGE_VIEW, PURCHASE, RAW_SCHEMA
 from shoplake.sources.raw import RawTables
-from shoplake.sources.table import StoredTable
-from shoplake.streaming.runner import TOO_LATE, append_files, on_time, start
-
-CONVERSION_MINUTES = 60
+from shoplake.sources.warehouse import TableSpec, Warehouse
+from shoplake.streaming.lateness import first_sightings, is_too_late, on_time
+from shoplake.streaming.runner import start_appending, start_batches
+
+CONVERSION_WINDOW = HOUR
+
+LIVE_USER_SESSIONS = TableSpec(
+    name="live_user_sessions", schema=USER_SESSIONS.schema, partition_by=USER_SESSIONS.partition_by
+)
+HOURLY_TRAFFIC = TableSpec(
+    name="hourly_traffic",
+    schema="""hour_start timestamp, location string, page_views bigint, cart_adds bigint, purchases bigint,
+        ad_clicks bigint, revenue double, month date""",
+    partition_by=("month",),
+)
+LATE_EVENTS = TableSpec(name="late_events", schema=f"{RAW_SCHEMA}, batch bigint", partition_by=("batch",))
+PRODUCT_WINDOWS = TableSpec(
+    name="product_window_views",
+    schema="window_start timestamp, product_id string, view_count bigint, week date",
+    partition_by=("week",),
+)
+CONVERSIONS = TableSpec(
+    name="click_conversions",
+    schema="""session_id string, click_id string, clicked_at timestamp, ad_source string, campaign_id string,
+        transaction_id string, purchased_at timestamp, revenue double""",
+)
 
 _HOURLY_COUNTS = {"page_views": PAGE_VIEW, "cart_adds": ADD_TO_CART, "purchases": PURCHASE, "ad_clicks": AD_CLICK}
 
 
-def live_user_sessions_table(warehouse: Warehouse) -> StoredTable:
-    return warehouse.table("live_user_sessions", USER_SESSIONS.schema, USER_SESSIONS.partition_by)
-
-
 def start_user_sessions(raw: RawTables, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep user-days current with every event, however late.
 
     Stream state for that could never be dropped, so each batch is summarized and added to the stored days.
     """
-    table = live_user_sessions_table(warehouse)
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        table.merge(user_days(batch), combine_user_days, f"batch-{batch_id}")
-
-    return start(user_activity(raw).writeStream.foreachBatch(add), table.location / "_checkpoint", every)
+    table = warehouse[LIVE_USER_SESSIONS]
 
+    def store(batch: DataFrame, number: int) -> None:
+        table.merge(user_days(batch), combine_user_days, f"batch-{number}")
 
-def _store_updates(counts: DataFrame, table: StoredTable, key: list[str], size: str, every: str | None) -> StreamingQuery:
-    """Upsert the changed rows of a windowed count. Counts only grow, so the greatest ``size`` is the newest."""
+    return start_batches(user_activity(raw), store, table.location, every)
 
-    def upsert(batch: DataFrame, _: int) -> None:
-        changes = batch.selectExpr("*", f"{utc_month(key[0])} AS month")
-        table.merge(changes, lambda rows: greatest_per_key(rows, key, [size]))
 
-    return start(counts.writeStream.outputMode("update").foreachBatch(upsert), table.location / "_checkpoint", every)
+def _count_hours(events: DataFrame) -> DataFrame:
+    return (
+        events.groupBy(period_start("timestamp", HOUR).alias("hour_start"), "location")
+        .agg(*(count_of(kind).alias(name) for name, kind in _HOURLY_COUNTS.items()), purchase_revenue().alias("revenue"))
+        .withColumn("month", utc_month("hour_start"))
+    )
 
 
-def hourly_traffic_table(warehouse: Warehouse) -> StoredTable:
-    counts = ", ".join(f"{name} bigint" for name in _HOURLY_COUNTS)
-    schema = f"hour_start timestamp, location string, {counts}, revenue double, month date"
-    return warehouse.table("hourly_traffic", schema, ["month"])
+def _add_up_hours(parts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in (*_HOURLY_COUNTS, "revenue"))
+    return parts.groupBy("month", "hour_start", "location").agg(*sums)
 
 
 def start_hourly_traffic(raw: RawTables, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Count the events that are on time, and their revenue, per hour and location."""
-    measures = {**{name: events_of(kind) for name, kind in _HOURLY_COUNTS.items()}, "revenue": PURCHASE_REVENUE}
-    counts = (
-        on_time(raw.events(), "event_type", "location", "price")
-        .groupBy(F.window("timestamp", "1 hour"), "location")
-        .agg(*named(**measures))
-        .selectExpr("window.start AS hour_start", "location", *measures)
-    )
-    table = hourly_traffic_table(warehouse)
-    return _store_updates(counts, table, ["hour_start", "location"], " + ".join(_HOURLY_COUNTS), every)
+    """Count events and revenue per hour and location, and set aside those that come too late.
 
+    A watermark would drop late rows unseen, and which ones would depend on where batches end. Here
+    each row is judged by its own two times, and the stored hours are the only state.
+    """
+    hours, late_events = warehouse[HOURLY_TRAFFIC], warehouse[LATE_EVENTS]
 
-def late_events_table(warehouse: Warehouse) -> StoredTable:
-    return warehouse.table("late_events", RAW_SCHEMA)
-
+    def store(batch: DataFrame, number: int) -> None:
+        late_events.replace_partitions(batch.where(is_too_late()).withColumn("batch", F.lit(number)))
+        hours.merge(_count_hours(batch.where(~is_too_late())), _add_up_hours, f"batch-{number}")
 
-def start_late_events(raw: RawTables, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Set aside the events that come too late for the hourly counts and the other windowed streams."""
-    return append_files(raw.events().where(TOO_LATE), late_events_table(warehouse).location, every)
+    return start_batches(raw.events(), store, hours.location, every)
 
 
-def product_windows_table(warehouse: Warehouse) -> StoredTable:
-    schema = "window_start timestamp, product_id string, view_count bigint, month date"
-    return warehouse.table("product_window_views", schema, ["month"])
+def _add_up_windows(parts: DataFrame) -> DataFrame:
+    return (
+        parts.groupBy("window_start", "product_id")
+        .agg(F.sum("view_count").alias("view_count"))
+        .withColumn("week", utc_week("window_start"))
+    )
 
 
 def start_product_windows(raw: RawTables, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Count each product's views, without repeats, in 24-hour windows that start every 6 hours."""
-    counts = (
-        on_time(raw.page_views.where("event_id IS NOT NULL AND product_id IS NOT NULL"), "event_id", "product_id")
-        .dropDuplicates()
-        .groupBy(F.window("timestamp", "24 hours", "6 hours"), "product_id")
-        .agg(*named(view_count="count(*)"))
-        .selectExpr("window.start AS window_start", "product_id", "view_count")
-    )
-    return _store_updates(counts, product_windows_table(warehouse), ["window_start", "product_id"], "view_count", every)
+    table = warehouse[PRODUCT_WINDOWS]
+    identified = raw.page_views.where(F.col("event_id").isNotNull() & F.col("product_id").isNotNull())
+
+    def store(batch: DataFrame, number: int) -> None:
+        window_start = F.window("timestamp", "24 hours", "6 hours")["start"]
+        views = batch.select(window_start.alias("window_start"), "product_id", F.lit(1).alias("view_count"))
+        if not table.merge(_add_up_windows(views), _add_up_windows, f"batch-{number}"):
+            # The table has this batch already, but the stream saves its state only when the batch is read.
+            batch.count()
+
+    return start_batches(first_sightings(on_time(identified, "event_id", "product_id")), store, table.location, every)
 
 
 def trending_products(warehouse: Warehouse, top: int = 5) -> DataFrame:
     """The most viewed products of each window, by the counts stored so far."""
-    counts = product_windows_table(warehouse).read()
-    ranked = top_per_group(counts, ["window_start"], "view_count DESC, product_id", top, "trend_rank")
+    counts = warehouse[PRODUCT_WINDOWS].read()
+    ranked = top_per_group(counts, ["window_start"], [F.desc("view_count"), "product_id"], top, "trend_rank")
     return ranked.select("window_start", "trend_rank", "product_id", "view_count")
 
 
-def conversions_table(warehouse: Warehouse) -> StoredTable:
-    schema = """session_id string, click_id string, clicked_at timestamp, ad_source string, campaign_id string,
-        transaction_id string, purchased_at timestamp, revenue double"""
-    return warehouse.table("click_conversions", schema)
-
-
 def start_conversions(raw: RawTables, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Match each ad click with the purchases of its visit in the following hour, whichever arrives first.
 
-    The hour is part of the join key, and a click is entered under its own and the next. So an endless
-    scripted visit spreads over many tasks, and its events meet only those that are close in time.
+    The hour is part of the join key, and a purchase is entered under its own and the one before. So an
+    endless scripted visit spreads over many tasks, and its events meet only those that are close in time.
     """
-    in_visits = raw.where("session_id IS NOT NULL")
-    period = period_number("timestamp", CONVERSION_MINUTES * MINUTE)
-    clicks = on_time(in_visits.ad_clicks, "session_id", "event_id", "ad_source", "campaign_id").selectExpr(
+    table = warehouse[CONVERSIONS]
+    in_visits = raw.where(F.col("session_id").isNotNull())
+    period = period_number("timestamp", CONVERSION_WINDOW)
+    clicks = on_time(in_visits.ad_clicks, "session_id", "event_id", *CAMPAIGN).select(
         "session_id",
-        f"explode(array({period}, {period} + 1)) AS period",
-        "event_id AS click_id",
-        "timestamp AS clicked_at",
-        *CAMPAIGN_WITH_DEFAULTS,
+        period.alias("period"),
+        F.col("event_id").alias("click_id"),
+        F.col("timestamp").alias("clicked_at"),
+        *campaign_with_defaults(),
     )
-    purchases = on_time(in_visits.purchases, "session_id", "event_id", "price").selectExpr(
-        "session_id", f"{period} AS period", "event_id AS transaction_id", "timestamp AS purchased_at", "price AS revenue"
-    )
-    table = conversions_table(warehouse)
-    matches = clicks.join(purchases, ["session_id", "period"]).where(
-        f"purchased_at >= clicked_at AND purchased_at <= clicked_at + INTERVAL {CONVERSION_MINUTES} MINUTES"
+    purchases = on_time(in_visits.purchases, "session_id", "event_id", "price").select(
+        "session_id",
+        F.explode(F.array(period, period - 1)).alias("period"),
+        F.col("event_id").alias("transaction_id"),
+        F.col("timestamp").alias("purchased_at"),
+        F.col("price").alias("revenue"),
     )
-    return append_files(matches.select(*table.columns), table.location, every)
+    follows_in_time = F.col("purchased_at").between(F.col("clicked_at"), F.col("clicked_at") + F.lit(CONVERSION_WINDOW))
+    matches = clicks.join(purchases, ["session_id", "period"]).where(follows_in_time)
+    return start_appending(matches.select(*table.columns), table.location, every)

@@ -3,22 +3,20 @@
 No message is too late for these, so they keep their state in their tables, not behind a watermark.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplake.functions.columns import named
-from shoplake.functions.jsontext import number_field, text_fields
+from shoplake.functions.columns import added_up
 from shoplake.functions.times import HOUR, period_start, utc_month
 from shoplake.ingestion.jobs import ingest
-from shoplake.ingestion.validation import REJECTIONS, judge_messages
-from shoplake.operators.ranking import greatest_per_key
-from shoplake.plans.upserts import KeyedTable
-from shoplake.plans.warehouse import Warehouse
-from shoplake.schema import PURCHASE
-from shoplake.sources.lake import Lake
+from shoplake.ingestion.validation import REJECTIONS, as_raw_tables, has_verdict, judge_messages
+from shoplake.sources.keyed import KeyedSpec, KeyedTable
+from shoplake.sources.lake import Lake, address_id
 from shoplake.sources.quarantine import Quarantine
-from shoplake.sources.table import StoredTable
-from shoplake.streaming.runner import start
+from shoplake.sources.scratch import cached
+from shoplake.sources.warehouse import TableSpec, Warehouse
+from shoplake.streaming.runner import start_batches
 
 # An hour raises an alert with at least so many rejects, if they are more than this share of deliveries.
 ALERT_MIN_REJECTS = 3
@@ -32,82 +30,80 @@ def start_ingest(
 ) -> StreamingQuery:
     """Validate messages as they arrive and write them to the lake or the quarantine.
 
-    ``name`` tells the checkpoints of different topics apart. Only the first batch after a start can
-    be one that was under way before, so only that one is compared with what is already stored.
+    ``name`` tells the checkpoints of different topics apart. Each batch is a load of its own, so one
+    that comes again after a stop adds only what is still missing.
     """
-    just_started = True
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        nonlocal just_started
-        ingest(batch, lake, quarantine, load=f"{name}-{batch_id}", may_repeat=just_started)
-        just_started = False
+    def store(batch: DataFrame, number: int) -> None:
+        ingest(batch, lake, quarantine, load=f"{name}-{number}")
 
-    return start(messages.writeStream.foreachBatch(store), lake.location / "_checkpoints" / name, every)
+    return start_batches(messages, store, lake.location, every, name)
 
 
-def _last_published(sales: DataFrame) -> DataFrame:
-    return greatest_per_key(sales, ["transaction_id"], ["publish_time", "message_id"])
+def _last_published() -> list[Column]:
+    columns = ("publish_time", "message_id", "user_id", "transaction_time", "product_name", "revenue", "location")
+    winner = F.max(F.struct(*columns))
+    return [winner[name].alias(name) for name in columns]
 
 
-def live_sales_table(warehouse: Warehouse) -> KeyedTable:
-    schema = """transaction_id string, user_id string, transaction_time timestamp, product_name string,
-        revenue double, location string, message_id bigint, publish_time timestamp"""
-    return KeyedTable(warehouse, "live_sales", schema, "transaction_id", _last_published)
+LIVE_SALES = KeyedSpec(
+    name="live_sales",
+    schema="""transaction_id string, user_id string, transaction_time timestamp, product_name string,
+        revenue double, location string, message_id bigint, publish_time timestamp""",
+    key="transaction_id",
+    combine=_last_published,
+)
 
 
 def start_live_sales(messages: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Upsert each purchase by its id; the last published version wins, so a repeated batch changes nothing."""
-    table = live_sales_table(warehouse)
-    sales = (
-        judge_messages(messages)
-        .where(f"event_type = '{PURCHASE}'")
-        .selectExpr("*", f"{text_fields('text', ('user_id', 'product_name', 'price', 'location'))} AS fields")
-        .selectExpr(
-            "event_id AS transaction_id",
-            "fields.user_id",
-            "occurred_at AS transaction_time",
-            "fields.product_name",
-            f"{number_field('text', 'price', 'fields.price')} AS revenue",
-            "fields.location",
-            "message_id",
-            "publish_time",
-        )
+    table = KeyedTable(warehouse, LIVE_SALES)
+    sales = as_raw_tables(messages).purchases.select(
+        address_id().alias("transaction_id"),
+        "user_id",
+        F.col("timestamp").alias("transaction_time"),
+        "product_name",
+        F.col("price").alias("revenue"),
+        "location",
+        "message_id",
+        F.col("stored_at").alias("publish_time"),
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(_last_published(batch), load=str(batch_id // _BATCHES_PER_SALES_PARTITION))
+    def store(batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            table.upsert(batch, load=str(number // _BATCHES_PER_SALES_PARTITION))
 
-    return start(sales.writeStream.foreachBatch(upsert), table.location / "_checkpoint", every)
+    return start_batches(sales, store, table.location, every)
 
 
-def reject_alerts_table(warehouse: Warehouse) -> StoredTable:
-    counts = ", ".join(f"{name} bigint" for name in ("deliveries", *REJECTIONS))
-    return warehouse.table("reject_alerts", f"hour_start timestamp, {counts}, alert boolean, month date", ["month"])
+REJECT_ALERTS = TableSpec(
+    name="reject_alerts",
+    schema="""hour_start timestamp, deliveries bigint, undecodable bigint, not_object bigint,
+        missing_field bigint, bad_timestamp bigint, alert boolean, month date""",
+    partition_by=("month",),
+)
 
 
 def _add_up_hours(parts: DataFrame) -> DataFrame:
-    rejects = f"({' + '.join(REJECTIONS)})"
+    rejects = added_up(REJECTIONS)
+    is_a_burst = (rejects >= ALERT_MIN_REJECTS) & (rejects * 100 > F.col("deliveries") * ALERT_PERCENT)
     return (
         parts.groupBy("hour_start")
-        .agg(*named(**{name: f"sum({name})" for name in ("deliveries", *REJECTIONS)}))
-        .selectExpr(
-            "*",
-            f"{rejects} >= {ALERT_MIN_REJECTS} AND 100 * {rejects} > {ALERT_PERCENT} * deliveries AS alert",
-            f"{utc_month('hour_start')} AS month",
-        )
+        .agg(*(F.sum(name).alias(name) for name in ("deliveries", *REJECTIONS)))
+        .withColumns({"alert": is_a_burst, "month": utc_month("hour_start")})
     )
 
 
 def start_reject_alerts(messages: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Count deliveries and rejects by cause for each hour of publishing, and mark the hours with a burst."""
-    table = reject_alerts_table(warehouse)
-    verdicts = judge_messages(messages).selectExpr(
-        f"{period_start('publish_time', HOUR)} AS hour_start",
-        "1 AS deliveries",
-        *(f"int(verdict = '{verdict}') AS {verdict}" for verdict in REJECTIONS),
+    table = warehouse[REJECT_ALERTS]
+    verdicts = judge_messages(messages).select(
+        period_start("publish_time", HOUR).alias("hour_start"),
+        F.lit(1).alias("deliveries"),
+        *(has_verdict(verdict).cast("int").alias(verdict) for verdict in REJECTIONS),
     )
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        table.merge(_add_up_hours(batch), _add_up_hours, f"batch-{batch_id}")
+    def store(batch: DataFrame, number: int) -> None:
+        table.merge(_add_up_hours(batch), _add_up_hours, f"batch-{number}")
 
-    return start(verdicts.writeStream.foreachBatch(add), table.location / "_checkpoint", every)
+    return start_batches(verdicts, store, table.location, every)

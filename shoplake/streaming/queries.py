@@ -3,56 +3,46 @@
 History is fed in ``slices`` (by default two or more, by its size), with a stop and a restart between them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplake.plans.warehouse import Warehouse
-from shoplake.schema import AD_CLICK, ADD_TO_CART, EVENT_TYPES, PAGE_VIEW, PURCHASE
-from shoplake.sources import snapshot, topic
-from shoplake.sources.lake import ADDRESS_ID, DATE_FOLDERS, Lake, date_folders
+from shoplake.sources import snapshot
+from shoplake.sources.folders import folder_names
+from shoplake.sources.keyed import KeyedTable
+from shoplake.sources.lake import Lake, address_id
 from shoplake.sources.quarantine import Quarantine
-from shoplake.sources.raw import RawTables, table_name
 from shoplake.sources.scratch import work_folder
-from shoplake.streaming import events, messages
-from shoplake.streaming.carts import CartWatch
-from shoplake.streaming.replay import replay
+from shoplake.sources.warehouse import Warehouse
+from shoplake.streaming import backfill, carts, events, messages
 
 
-def _replay_topic(
-    spark: SparkSession, data_dir: str, slices: int | None, job: Callable[[DataFrame], StreamingQuery]
+def _stream_topic(
+    start: Callable[[DataFrame], StreamingQuery], spark: SparkSession, data_dir: str, slices: int | None
 ) -> None:
-    feed = work_folder(spark, "feed")
-    folder = snapshot.table_path(feed, "topic")
-    history = {"topic": snapshot.topic_messages(spark, data_dir)}
-    replay(history, "publish_time", feed, lambda: [job(topic.stream_folder(spark, folder))], slices)
-
-
-def _replay_events(
-    spark: SparkSession,
-    data_dir: str,
-    slices: int | None,
-    event_types: Sequence[str],
-    *jobs: Callable[[RawTables], StreamingQuery],
-) -> None:
-    feed = work_folder(spark, "feed")
-    raw = snapshot.raw_tables(spark, data_dir)
-    history = {table_name(kind): raw[kind] for kind in event_types}
-    replay(history, "stored_at", feed, lambda: [job(snapshot.raw_streams(spark, feed)) for job in jobs], slices)
+    backfill.backfill_from_messages(start, snapshot.topic_messages(spark, data_dir), work_folder(spark, "feed"), slices)
+
+
+def _streamed(stream: backfill.EventStream, spark: SparkSession, data_dir: str, slices: int | None) -> Warehouse:
+    warehouse, history = Warehouse.fresh(spark), snapshot.raw_tables(spark, data_dir)
+    backfill.backfill_from_events(stream, history, warehouse, work_folder(spark, "feed"), slices)
+    return warehouse
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """The lake after ingesting the topic as a stream: the last arrival at each address, with its JSON body."""
     lake = Lake(spark, work_folder(spark, "lake"))
     quarantine = Quarantine(spark, work_folder(spark, "quarantine"))
-    _replay_topic(spark, data_dir, slices, lambda source: messages.start_ingest(source, lake, quarantine))
-    return lake.events().selectExpr(
-        "folder_type AS event_type",
-        *date_folders(*DATE_FOLDERS),
-        f"{ADDRESS_ID} AS event_id",
+    _stream_topic(partial(messages.start_ingest, lake=lake, quarantine=quarantine), spark, data_dir, slices)
+    return lake.events().select(
+        F.col("folder_type").alias("event_type"),
+        *folder_names(),
+        address_id().alias("event_id"),
         "message_id",
-        "timestamp AS occurred_at",
+        F.col("timestamp").alias("occurred_at"),
         "body",
     )
 
@@ -60,55 +50,37 @@ def stream_ingest(spark: SparkSession, data_dir: str, slices: int | None = None)
 def stream_sales_transactions(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """The live sales table: each transaction once, with corrections applied."""
     warehouse = Warehouse.fresh(spark)
-    _replay_topic(spark, data_dir, slices, lambda source: messages.start_live_sales(source, warehouse))
-    return messages.live_sales_table(warehouse).read().drop("publish_time")
+    _stream_topic(partial(messages.start_live_sales, warehouse=warehouse), spark, data_dir, slices)
+    return KeyedTable(warehouse, messages.LIVE_SALES).read().drop("publish_time")
 
 
 def stream_reject_alerts(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """Rejects per hour and cause, with an alert on bursts."""
     warehouse = Warehouse.fresh(spark)
-    _replay_topic(spark, data_dir, slices, lambda source: messages.start_reject_alerts(source, warehouse))
-    return messages.reject_alerts_table(warehouse).read().drop("month")
+    _stream_topic(partial(messages.start_reject_alerts, warehouse=warehouse), spark, data_dir, slices)
+    return warehouse[messages.REJECT_ALERTS].read().drop("month")
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """The user-day table kept by the stream, late events included."""
-    warehouse = Warehouse.fresh(spark)
-    _replay_events(spark, data_dir, slices, EVENT_TYPES, lambda raw: events.start_user_sessions(raw, warehouse))
-    return events.live_user_sessions_table(warehouse).read()
+    return _streamed(backfill.USER_SESSIONS, spark, data_dir, slices)[events.LIVE_USER_SESSIONS].read()
 
 
 def stream_hourly_traffic(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """Events and revenue per hour and location; events over a day late go to a table of their own."""
-    warehouse = Warehouse.fresh(spark)
-    _replay_events(
-        spark,
-        data_dir,
-        slices,
-        EVENT_TYPES,
-        lambda raw: events.start_hourly_traffic(raw, warehouse),
-        lambda raw: events.start_late_events(raw, warehouse),
-    )
-    return events.hourly_traffic_table(warehouse).read().drop("month")
+    return _streamed(backfill.HOURLY_TRAFFIC, spark, data_dir, slices)[events.HOURLY_TRAFFIC].read().drop("month")
 
 
 def stream_trending_products(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """The five most viewed products of every 24-hour window."""
-    warehouse = Warehouse.fresh(spark)
-    _replay_events(spark, data_dir, slices, [PAGE_VIEW], lambda raw: events.start_product_windows(raw, warehouse))
-    return events.trending_products(warehouse)
+    return events.trending_products(_streamed(backfill.PRODUCT_WINDOWS, spark, data_dir, slices))
 
 
 def stream_click_to_purchase(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """Every ad click with each purchase of its visit in the following hour."""
-    warehouse = Warehouse.fresh(spark)
-    _replay_events(spark, data_dir, slices, [AD_CLICK, PURCHASE], lambda raw: events.start_conversions(raw, warehouse))
-    return events.conversions_table(warehouse).read()
+    return _streamed(backfill.CONVERSIONS, spark, data_dir, slices)[events.CONVERSIONS].read()
 
 
 def stream_cart_abandonment(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """The alerts for cart adds that were not bought within an hour."""
-    watch = CartWatch(Warehouse.fresh(spark))
-    _replay_events(spark, data_dir, slices, [ADD_TO_CART, PURCHASE], watch.start)
-    watch.settle()
-    return watch.alerts()
+    return carts.standing_alerts(_streamed(backfill.CART_ALERTS, spark, data_dir, slices))

@@ -1,18 +1,13 @@
-"""Starting streams, and the rules on lateness that the stateful ones share."""
+"""Starting streams, with a checkpoint beside the table that they write."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shoplake.functions.times import DAY, HOUR, SECOND, micros_between
 from shoplake.session import preferring
 from shoplake.sources.files import Location
 
-MAX_LATENESS = DAY
-TOO_LATE = f"{micros_between('timestamp', 'stored_at')} > {MAX_LATENESS}"
-
-# How far a stream may deviate from the order of `stored_at` before stateful jobs lose rows.
-MAX_DISORDER = HOUR
-
 _SETTINGS = {
     # State grows with traffic, so it is kept off the heap and checkpointed by its changes.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,27 +19,25 @@ _SETTINGS = {
 }
 
 
-def start(writer: DataStreamWriter, checkpoint: Location, every: str | None) -> StreamingQuery:
-    """Start a stream that runs ``every`` so often, such as "5 minutes", or else ends when it has caught up."""
-    spark: SparkSession = checkpoint.spark
+def _start(writer: DataStreamWriter, checkpoint: Location, every: str | None) -> StreamingQuery:
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with preferring(spark, _SETTINGS):
+    with preferring(checkpoint.spark, _SETTINGS):
         return triggered.option("checkpointLocation", checkpoint.path).start()
 
 
-def append_files(rows: DataFrame, table: Location, every: str | None) -> StreamingQuery:
-    """Append a stream to a Parquet table. Spark's file sink logs what it commits, so no row comes twice."""
-    return start(rows.writeStream.format("parquet").option("path", table.path), table / "_checkpoint", every)
+def start_batches(
+    rows: DataFrame, store: Callable[[DataFrame, int], None], output: Location, every: str | None, name: str = "stream"
+) -> StreamingQuery:
+    """Hand each batch of new or changed rows, with its number, to ``store``.
 
+    The stream runs ``every`` so often, such as "5 minutes", or else ends when it has caught up. After a
+    stop, the batch that was under way comes again with the same number and rows. Streams that write
+    the same ``output`` need different names.
+    """
+    return _start(rows.writeStream.outputMode("update").foreachBatch(store), output / "_checkpoints" / name, every)
 
-def on_time(events: DataFrame, *columns: str) -> DataFrame:
-    """``timestamp`` and ``columns`` of the raw events that are not too late, with a watermark that drops none.
 
-    Event times come from clients' clocks, and one clock set to next year would push a plain watermark
-    past every honest event. So a second branch, which yields no rows, follows ``stored_at``. Spark
-    goes by the earliest of a query's watermarks, which thus never runs ahead of the lake's own clock.
-    """
-    delay = f"{(MAX_LATENESS + MAX_DISORDER) // SECOND} seconds"
-    lake_clock = events.selectExpr("stored_at AS timestamp").withWatermark("timestamp", delay).where("timestamp IS NULL")
-    kept = events.where(f"NOT {TOO_LATE}").select("timestamp", *columns).withWatermark("timestamp", delay)
-    return kept.unionByName(lake_clock, allowMissingColumns=True)
+def start_appending(rows: DataFrame, output: Location, every: str | None) -> StreamingQuery:
+    """Append a stream to a Parquet table. Spark's file sink logs what it commits, so no row comes twice."""
+    writer = rows.writeStream.format("parquet").option("path", output.path)
+    return _start(writer, output / "_checkpoints" / "stream", every)

@@ -1,2 +1,2 @@
 -- The events that were stored at most 24 hours after they happened.
-SELECT * FROM {{all_events}} WHERE stored <= ts + INTERVAL 24 HOURS
+SELECT * FROM {{raw_events}} WHERE stored <= ts + INTERVAL 24 HOURS
