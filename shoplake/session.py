@@ -19,6 +19,8 @@ T = TypeVar("T")
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job and each batch of a stream repeat more generated classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 _PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
