@@ -76,5 +76,5 @@ def regional_best_sellers(raw: RawTables, top: int = 5) -> DataFrame:
     )
     best = top_per_group(sales, market, [comparable("revenue").desc(), "product_id"], top, "sales_rank")
     markets = sales.groupBy(*market).agg(F.sum("units_sold").alias("all_units"))
-    unit_share = (F.col("units_sold") / F.col("all_units")).alias("unit_share")
-    return lookup(best, markets, market).select(*market, "sales_rank", "product_id", "units_sold", "revenue", unit_share)
+    share = (F.col("units_sold") / F.col("all_units")).alias("unit_share")
+    return lookup(best, markets, market).select(*market, "sales_rank", "product_id", "units_sold", "revenue", share)

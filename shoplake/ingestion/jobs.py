@@ -52,9 +52,9 @@ def merge_backlog(
     Returns the addresses at which a stored event was replaced.
     """
     with _sound_events(messages, quarantine, load) as events:
-        incoming = events.select("event_id", "event_type", *aliased(date_parts("folder_date")))
         stored = lake.copies(beside=events).select(address_id().alias("event_id"), "folder_type", *DATE_FOLDERS)
-        replaced = materialize(stored.distinct().intersect(incoming.distinct()), "replaced-addresses")
+        incoming = events.select("event_id", *aliased({"folder_type": "event_type", **date_parts("folder_date")}))
+        replaced = materialize(stored.distinct().join(incoming.distinct(), stored.columns), "replaced-addresses")
         lake.upsert(events)
     return replaced
 

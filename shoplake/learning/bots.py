@@ -73,7 +73,9 @@ def score_users(raw: RawTables) -> DataFrame:
         spread = max((high - middle) / _Z_OF_95TH_PERCENTILE, _MIN_LOG_SPREAD)
         return F.greatest((logs[trait] - middle) / spread, F.lit(0))
 
-    deviations = {f"{aspect}_deviation": added_up(map(excess, traits)) / len(traits) for aspect, traits in TRAITS.items()}
+    deviations = {
+        f"{aspect}_deviation": added_up(map(excess, traits)) / len(traits) for aspect, traits in TRAITS.items()
+    }
     overall_squared = added_up(F.col(name) ** 2 for name in deviations)
     return (
         users.withColumns(deviations)

@@ -1,18 +1,28 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.operators.joins import lookup
 from shoplake.sources.scratch import materialize
 
+# A task merges this many Arrow batches at a time: a million edges at Spark's default batch size.
+_BATCHES_PER_CHUNK = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the edges ``(a, b)`` a ``label``: some node of its component, the same for all.
 
-    In each step every node takes the name of the neighbour, or itself, with the least hash. That merges
-    a constant share of the nodes, and a finished component has no edges left. So even a long chain needs
-    only logarithmically many steps, each on a smaller graph. A node linked only to itself is left out.
+    In each step every node takes the name with the least hash among the nodes that it reaches within
+    any one chunk of edges. These include its neighbours, so a step merges at least a constant share of
+    the nodes, and a finished component has no edges left. Even a long chain thus needs only
+    logarithmically many steps, each on a smaller graph. A node linked only to itself is left out.
     """
     edges = _without_loops_or_repeats(edges)
     contractions = []
@@ -33,11 +43,23 @@ def _without_loops_or_repeats(edges: DataFrame) -> DataFrame:
 
 
 def _new_names(edges: DataFrame, seed: int) -> DataFrame:
-    def with_hash(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name"))
+    def offer_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+            table = pa.Table.from_batches(chunk)
+            ends = pa.concat_tables(pa.table({"node": table[end], "hash": table[f"{end}_hash"]}) for end in "ab")
+            nodes = ends.sort_by("hash")["node"].unique()
+            a, b = (pc.index_in(table[end], nodes).to_numpy() for end in "ab")
+            root = np.arange(len(nodes))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pa.record_batch({"node": nodes, "name": nodes.take(root)})
 
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*map(with_hash, "ab")).alias("offer"))
-    return materialize(offers.groupBy("node").agg(F.min("offer")["name"].alias("label")), "contraction")
+    hashed = edges.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    offers = hashed.mapInArrow(offer_names, edges.toDF("node", "name").schema)
+    best = F.min(F.struct(F.xxhash64(F.lit(seed), "name"), "name"))["name"]
+    return materialize(offers.groupBy("node").agg(best.alias("label")), "contraction")
 
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:

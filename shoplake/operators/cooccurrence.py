@@ -38,7 +38,8 @@ def top_partners(members: DataFrame, count: int, min_shared: int, small_group: i
     in_small = materialize(_shared_in_small_groups(members.where(F.col("size").between(2, small_group))), "partners")
     probes = materialize(_groups_to_probe(large, in_small, count, min_shared), "probes")
 
-    unprobed = lookup(large, probes, ["item"], "left").where(probed.isNull() | ~F.array_contains(probed, F.col("group")))
+    is_unprobed = probed.isNull() | ~F.array_contains(probed, F.col("group"))
+    unprobed = lookup(large, probes, ["item"], "left").where(is_unprobed)
     found = (
         in_small.unionByName(_meetings_by_tile(unprobed, large, small_group))
         .groupBy("item", "partner")

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions.columns import as_rows
+from shoplake.functions.columns import aliased, as_rows
 from shoplake.functions.times import MINUTE, period_number
 
 SLOT = 15 * MINUTE
@@ -62,7 +62,7 @@ def successions(rows: DataFrame, keys: Sequence[str], time: str, item: str) -> D
         .withColumns({"_before": F.lag(item).over(in_slot), "_after": F.lead(item).over(in_slot)})
     )
     opens_slot, closes_slot = F.col("_before").isNull(), F.col("_after").isNull()
-    within_slots = linked.where(~opens_slot).select(*keys, F.col("_before").alias("origin"), F.col(item).alias("target"))
+    within_slots = linked.where(~opens_slot).select(*keys, *aliased({"origin": "_before", "target": item}))
 
     along_key = Window.partitionBy(*keys).orderBy(time, item)
     entering = {"_is_step": opens_slot, "origin": "_previous", "target": item}

@@ -14,7 +14,7 @@ from shoplake.ingestion.jobs import DEFAULT_LOAD, ingest
 from shoplake.models import staging
 from shoplake.models.marts import MARTS
 from shoplake.models.reports import REPORTS, Report
-from shoplake.plans.incremental import Mode, load_mart
+from shoplake.plans.incremental import Mode, load_mart, next_start
 from shoplake.quality.gate import GRAIN_CHECKS, Check, enforce
 from shoplake.schema import PAGE_VIEW
 from shoplake.session import concurrently
@@ -28,6 +28,17 @@ LAYERS = ("marts", "reports")
 _log = logging.getLogger(__name__)
 
 
+def load_marts(raw: RawTables, warehouse: Warehouse, mode: Mode = Mode.REPLACE, late_days: int = 0) -> None:
+    """Bring all marts up to date side by side, each from its own start.
+
+    They share their events, so the part of a lake that any of them needs is parsed and deduplicated once.
+    """
+    if raw.in_lake:
+        starts = [next_start(mart, warehouse, mode, late_days) for mart in MARTS]
+        raw = (raw if None in starts else raw.since(min(starts))).materialized()
+    concurrently(warehouse.spark, [partial(load_mart, mart, raw, warehouse, mode, late_days) for mart in MARTS])
+
+
 def write_report(report: Report, raw: RawTables, warehouse: Warehouse) -> None:
     """Rebuild one report from its stored mart, or from the staged page views."""
     source = warehouse[report.source].read() if report.source else staging.staged(raw, PAGE_VIEW)
@@ -49,16 +60,15 @@ def run_daily(
     """
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"unknown layers: {sorted(unknown)}")
-    spark = warehouse.spark
     if "marts" in layers:
         _log.info("Loading the marts in %s mode", mode.value)
         staging.create_views(raw)
-        concurrently(spark, [partial(load_mart, mart, raw, warehouse, mode, late_days) for mart in MARTS])
+        load_marts(raw, warehouse, mode, late_days)
     _log.info("Running %d checks on the marts", len(checks))
     enforce(warehouse, checks)
     if "reports" in layers:
         _log.info("Rebuilding the reports")
-        concurrently(spark, [partial(write_report, report, raw, warehouse) for report in REPORTS])
+        concurrently(warehouse.spark, [partial(write_report, report, raw, warehouse) for report in REPORTS])
 
 
 def run_from_topic(

@@ -10,7 +10,6 @@ from shoplake.functions.times import DAY, instant, micros, period_number
 from shoplake.models.marts import Mart
 from shoplake.sources.batches import Batch
 from shoplake.sources.raw import RawTables
-from shoplake.sources.table import StoredTable
 from shoplake.sources.warehouse import Warehouse
 
 
@@ -59,12 +58,19 @@ class LoadLog:
         (self._folder / f"{number + 1:09d}.done").mark()
 
 
-def next_start(mart: Mart, table: StoredTable, late_days: int = 0) -> int | None:
-    """From which event time on (in microseconds) a mart needs loading; None if it is missing or empty.
+def next_start(mart: Mart, warehouse: Warehouse, mode: Mode = Mode.REPLACE, late_days: int = 0) -> int | None:
+    """From which event time on (in microseconds) a mart needs loading; None for all events, as when it is empty.
 
     A daily mart starts again with its newest day, which may have been incomplete. The sales mart goes
     on just after its newest transaction. Either start moves back by ``late_days``.
     """
+    if late_days < 0 or (late_days and mode is not Mode.REPLACE):
+        raise ValueError("late_days must not be negative, and only works when days are replaced")
+    table, log = warehouse[mart], LoadLog(warehouse, mart)
+    if mode is Mode.FULL or not table.has_files():
+        return None
+    if log.was_stopped():
+        return log.stopped_start()
     if mart.is_daily:
         newest_day = table.newest_day()
         return None if newest_day is None else (newest_day - late_days) * micros(DAY)
@@ -78,14 +84,8 @@ def load_mart(mart: Mart, raw: RawTables, warehouse: Warehouse, mode: Mode = Mod
     Events that arrive later than that are never loaded. ``late_days`` catches those that are at most
     so many days late; :func:`repair_days` catches all.
     """
-    if late_days < 0 or (late_days and mode is not Mode.REPLACE):
-        raise ValueError("late_days must not be negative, and only works when days are replaced")
     table, log = warehouse[mart], LoadLog(warehouse, mart)
-    if mode is Mode.FULL or not table.has_files():
-        start = None
-    else:
-        start = log.stopped_start() if log.was_stopped() else next_start(mart, table, late_days)
-
+    start = next_start(mart, warehouse, mode, late_days)
     with log.loading(start):
         rows = mart.build(raw if start is None else raw.since(start))
         if start is None:

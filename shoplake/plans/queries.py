@@ -6,20 +6,18 @@ series of runs leaves behind.
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.models.dimensions import CURRENT_SALES, USER_PROFILES
-from shoplake.models.marts import AD_CAMPAIGNS, MARTS, PRODUCT_PERFORMANCE, SALES_TRANSACTIONS, USER_SESSIONS, Mart
+from shoplake.models.marts import AD_CAMPAIGNS, PRODUCT_PERFORMANCE, SALES_TRANSACTIONS, USER_SESSIONS, Mart
 from shoplake.models.reports import TOP_PRODUCTS
-from shoplake.plans.daily import run_daily, run_from_topic
+from shoplake.plans.daily import load_marts, run_daily, run_from_topic
 from shoplake.plans.incremental import Mode, load_mart, repair_days
 from shoplake.plans.upserts import merge_sales, merge_users
 from shoplake.quality.gate import GATE_RESULTS, STRICT_CHECKS, GateFailed
 from shoplake.quality.tables import control_totals, grain_report
-from shoplake.session import concurrently
 from shoplake.sources.batches import Batch, cut_at, then_and_now
 from shoplake.sources.keyed import KeyedTable
 from shoplake.sources.lake import Lake
@@ -80,7 +78,7 @@ def dq_grain(spark: SparkSession, data_dir: str, first_run: datetime = FIRST_RUN
     """Load the marts twice in insert-only mode and show the repeated keys that this leaves."""
     warehouse = Warehouse.fresh(spark)
     for raw in then_and_now(raw_tables(spark, data_dir), first_run):
-        concurrently(spark, [partial(load_mart, mart, raw, warehouse, Mode.INSERT_ONLY) for mart in MARTS])
+        load_marts(raw, warehouse, Mode.INSERT_ONLY)
     return grain_report(warehouse)
 
 

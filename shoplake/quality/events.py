@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.measures import count_of, first_time_of, purchase_revenue
+from shoplake.functions.columns import as_rows
+from shoplake.functions.measures import count_of, first_time_of, purchase_revenue, total_if
 from shoplake.functions.times import utc_date
 from shoplake.schema import (
     ADD_TO_CART,
@@ -84,18 +85,22 @@ def broken_funnels(raw: RawTables) -> DataFrame:
 def mixed_visits(raw: RawTables) -> DataFrame:
     """Visits with more than one user or more than one product.
 
-    Events are first counted per visit, user and product, so the two distinct counts expand few rows.
+    Each event is entered under its user and under its product, and these entries are counted. Two
+    distinct counts beside a plain one would shuffle three entries per event.
     """
+    is_user, value = F.col("is_user"), F.col("value")
+    entries = as_rows({"is_user": F.lit(True), "value": "user_id"}, {"is_user": F.lit(False), "value": "product_id"})
     return (
         raw.events()
         .where(F.col("session_id").isNotNull())
-        .groupBy("session_id", "user_id", "product_id")
+        .select("session_id", entries)
+        .groupBy("session_id", is_user, value)
         .count()
         .groupBy("session_id")
         .agg(
-            F.count_distinct("user_id").alias("user_count"),
-            F.count_distinct("product_id").alias("product_count"),
-            F.sum("count").alias("event_count"),
+            F.count_if(is_user & value.isNotNull()).alias("user_count"),
+            F.count_if(~is_user & value.isNotNull()).alias("product_count"),
+            total_if(is_user, "count").alias("event_count"),
         )
         .where(F.greatest("user_count", "product_count") > 1)
     )

@@ -17,7 +17,13 @@ STORED_AT = "_stored_at"
 MESSAGE_ID = "_message_id"
 
 _WHOLE_IF_MISTYPED = "_whole_if_mistyped"
-_FIELDS = {**EVENT_FIELDS, "timestamp": "string", STORED_AT: "bigint", MESSAGE_ID: "bigint", _WHOLE_IF_MISTYPED: "string"}
+_FIELDS = {
+    **EVENT_FIELDS,
+    "timestamp": "string",
+    STORED_AT: "bigint",
+    MESSAGE_ID: "bigint",
+    _WHOLE_IF_MISTYPED: "string",
+}
 _OPTIONS = {**STRICT_JSON, "columnNameOfCorruptRecord": _WHOLE_IF_MISTYPED}
 
 # JSON has no numbers for these three doubles, so imported history spells them as strings.

@@ -1,7 +1,7 @@
 """The event lake: JSON lines under ``event_type=T/year=YYYY/month=MM/day=DD``.
 
-A line is the event's own JSON object plus two last fields, ``_stored_at`` and ``_message_id``, that
-say when and how it arrived. Any JSON reader with the event schema can therefore read the folders.
+A line is the event's own JSON object plus a last field or two that say when and how it arrived:
+``_stored_at`` and, for a message, ``_message_id``. Any JSON reader with the event schema can read the folders.
 
 An event's *address* is its folder and its id. Writing to an address again overwrites the event:
 ingestion just appends the new copy, readers take the latest one, and compaction drops the others.
@@ -73,7 +73,7 @@ class Lake:
             "timestamp": instant(PLACEHOLDER_DATE),
             "stored_at": instant(PLACEHOLDER_DATE),
         }
-        self._lines.append(_history_lines(missing.withColumns(placeholder)))
+        self._add_rows(missing.withColumns(placeholder))
 
     def import_history(self, raw: RawTables, keep_greatest: Sequence[str] = ()) -> None:
         """Add raw rows to the folders that they name.
@@ -83,7 +83,7 @@ class Lake:
         rows = raw.events(type_column="folder_type")
         if keep_greatest:
             rows = greatest_per_key(rows, _address(), [*keep_greatest, *EVENT_COLUMNS])
-        self._lines.append(_history_lines(rows))
+        self._add_rows(rows)
 
     def add(self, events: DataFrame, load: str) -> None:
         """Store events as part of the named load, without touching stored files.
@@ -128,7 +128,11 @@ class Lake:
             copies = self._copies_of(event_type)
             return _with_raw_types(copies if every_copy else _latest(copies)).select(*RAW_COLUMNS)
 
-        return RawTables(load, foldered_by_time=True)
+        return RawTables(load, in_lake=True)
+
+    def _add_rows(self, rows: DataFrame) -> None:
+        event, event_type = F.struct(*EVENT_COLUMNS).alias("event"), F.col("folder_type").alias("event_type")
+        self._lines.append(rows.select(event, "stored_at", event_type, *folder_names()), encode=_history_lines)
 
     def _copies_of(self, event_type: str) -> DataFrame:
         folder = self._lines.partition(event_type)
@@ -140,20 +144,20 @@ class Lake:
         return self._lines.read().where(folder_date().isin(list(days)))
 
 
-def _line(body: Column, message_id: Column) -> Column:
-    """The body with its arrival added. Both fields are always written, so that no client can supply its own."""
-    arrival = F.concat(
+def _arrival() -> Column:
+    """A message's arrival as a JSON object. Its fields go last in the line, so no client can supply its own."""
+    stored_at, message_id = F.unix_micros("stored_at").cast("string"), F.col("message_id").cast("string")
+    return F.concat(
         F.lit(f'{{"{STORED_AT}":'),
-        F.unix_micros("stored_at").cast("string"),
+        stored_at,
         F.lit(f',"{MESSAGE_ID}":'),
-        F.coalesce(message_id.cast("string"), F.lit("null")),
+        F.coalesce(message_id, F.lit("null")),
         F.lit("}"),
     )
-    return extended(body, arrival).alias("value")
 
 
 def _body(line: Column) -> Column:
-    """The line without the arrival that :func:`_line` added. Lines from other writers have none."""
+    """The line without the fields on its arrival. Lines from other writers have none."""
     separator = f',"{STORED_AT}":'
     own_length = F.length(line) - F.length(F.substring_index(line, separator, -1)) - len(separator)
     return F.when(F.col(STORED_AT).isNull(), line).otherwise(F.concat(F.left(line, own_length), F.lit("}")))
@@ -163,16 +167,14 @@ def _message_lines(events: DataFrame) -> DataFrame:
     event_type = F.col("event_type")
     hashed = F.concat(F.lit(_HASHED), F.sha2(event_type, 256))
     return events.withColumns(date_parts("folder_date")).select(
-        _line(F.col("text"), F.col("message_id")),
+        extended(F.col("text"), _arrival()).alias("value"),
         F.when(event_type.rlike(_NAMEABLE_TYPE), event_type).otherwise(hashed).alias("event_type"),
         *folder_names(),
     )
 
 
 def _history_lines(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("body", json_object(*EVENT_COLUMNS)).select(
-        _line(F.col("body"), F.lit(None)), F.col("folder_type").alias("event_type"), *folder_names()
-    )
+    return rows.withColumn("value", json_object("event.*", F.unix_micros("stored_at").alias(STORED_AT)))
 
 
 def _copies(lines: DataFrame) -> DataFrame:

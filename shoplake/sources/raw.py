@@ -1,14 +1,16 @@
 """The four raw tables, as one input that every model takes."""
 
 from collections.abc import Callable, Collection
-from functools import cache, reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.times import DAY, instant, micros, period_number
 from shoplake.schema import AD_CLICK, ADD_TO_CART, EVENT_TYPES, PAGE_VIEW, PURCHASE
+from shoplake.session import concurrently
 from shoplake.sources.folders import folder_date
+from shoplake.sources.scratch import materialize
 
 
 def table_name(event_type: str) -> str:
@@ -19,13 +21,13 @@ def table_name(event_type: str) -> str:
 class RawTables:
     """One DataFrame per event type, batch or streaming, each opened on first use.
 
-    ``foldered_by_time`` states that every event lies in the folder of the date in its timestamp,
-    which is at most a day off its UTC date. Filters on event time then also skip whole folders.
+    ``in_lake`` tables are read from the lake's JSON. There every event lies in the folder of the date in
+    its timestamp, which is at most a day off its UTC date, so filters on event time also skip whole folders.
     """
 
-    def __init__(self, load: Callable[[str], DataFrame], foldered_by_time: bool = False):
+    def __init__(self, load: Callable[[str], DataFrame], in_lake: bool = False):
         self._load = cache(load)
-        self._foldered_by_time = foldered_by_time
+        self.in_lake = in_lake
 
     def __getitem__(self, event_type: str) -> DataFrame:
         return self._load(event_type)
@@ -53,22 +55,28 @@ class RawTables:
 
     def where(self, condition: Column) -> "RawTables":
         """The rows of each table that meet ``condition``."""
-        return RawTables(lambda kind: self[kind].where(condition), self._foldered_by_time)
+        return RawTables(lambda kind: self[kind].where(condition), self.in_lake)
 
     def since(self, start: int) -> "RawTables":
         """The events that happened at or after ``start``, in microseconds since the epoch."""
         condition = F.col("timestamp") >= instant(start)
-        if self._foldered_by_time:
+        if self.in_lake:
             condition &= F.unix_date(folder_date()) >= start // micros(DAY) - 1
         return self.where(condition)
 
     def on_days(self, days: Collection[int]) -> "RawTables":
         """The events of one or more UTC dates, given as days since the epoch."""
         condition = period_number("timestamp", DAY).isin(list(days))
-        if self._foldered_by_time:
+        if self.in_lake:
             condition &= F.unix_date(folder_date()).isin({day + offset for day in days for offset in (-1, 0, 1)})
         return self.since(min(days) * micros(DAY)).where(condition)
 
+    def materialized(self) -> "RawTables":
+        """The same rows in Parquet files, for several jobs that would each parse and deduplicate the JSON."""
+        writes = [partial(materialize, self[kind], table_name(kind)) for kind in EVENT_TYPES]
+        copies = dict(zip(EVENT_TYPES, concurrently(self.purchases.sparkSession, writes)))
+        return RawTables(copies.get)
+
     def create_views(self) -> None:
         """Expose the tables to SQL as ``raw_ad_click``, ``raw_page_view`` and so on."""
         for kind in EVENT_TYPES:

@@ -1,15 +1,18 @@
-"""Reading a snapshot: a folder that holds each of the platform's tables as ``<name>.parquet``.
+"""A snapshot: a folder that holds each of the platform's tables as ``<name>.parquet``.
 
 Schemas are always given, so opening a table starts no Spark job.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplake.schema import CATALOG_SCHEMA, QUARANTINE_RECORD_SCHEMA, RAW_SCHEMA
+from shoplake.schema import CATALOG_SCHEMA, EVENT_TYPES, QUARANTINE_RECORD_SCHEMA, RAW_SCHEMA
 from shoplake.sources import topic
+from shoplake.sources.quarantine import Quarantine
 from shoplake.sources.raw import RawTables, table_name
 
 TOPIC_TABLE = "topic_messages"
+QUARANTINE_TABLE = "quarantine_records"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -43,9 +46,19 @@ def topic_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_records(spark: SparkSession, folder: str) -> DataFrame:
     """The deliveries that earlier ingestion could not store."""
-    return _read(spark, folder, "quarantine_records", QUARANTINE_RECORD_SCHEMA)
+    return _read(spark, folder, QUARANTINE_TABLE, QUARANTINE_RECORD_SCHEMA)
 
 
 def product_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The products on sale, one row each."""
     return _read(spark, folder, "product_catalog", CATALOG_SCHEMA)
+
+
+def write(folder: str, raw: RawTables, quarantine: Quarantine | None = None) -> None:
+    """Write the raw tables, and a quarantine's records under new numbers, to a folder that does not hold them yet."""
+    for event_type in EVENT_TYPES:
+        raw[event_type].write.parquet(table_path(folder, table_name(event_type)))
+    if quarantine is not None:
+        number = F.monotonically_increasing_id().alias("record_id")
+        records = quarantine.records().select(number, "failed_at", "error", "payload")
+        records.write.parquet(table_path(folder, QUARANTINE_TABLE))

@@ -15,11 +15,27 @@ from shoplake.sources.scratch import cached
 _READY = "ready."
 _PUBLISHED = "published"
 
+# The most shuffle partitions that Spark keeps exact sizes for, and the settings under which empty ones cost no task.
+_FOLDER_PARTITIONS = 2000
+_MERGING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def _by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Shuffle rows so that each folder gets few files, yet a huge one is split among many tasks.
+
+    Folders that hash to the same partition are split together, which would shred a small folder
+    beside a huge one. Many partitions make that rare.
+    """
+    merges = all(rows.sparkSession.conf.get(setting).lower() == "true" for setting in _MERGING_SETTINGS)
+    return rows.hint("rebalance", *([_FOLDER_PARTITIONS] if merges else []), *partition_by)
+
 
 def _file_settings(spark: SparkSession) -> AbstractContextManager:
     settings = {
         # Writing many small folders is slow whatever their size, so it is not squeezed into one task.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+        # A task has rows for a few folders, which it writes side by side instead of sorting them first.
+        "spark.sql.maxConcurrentOutputFileWriters": "64",
         # Folders are listed by a single wave of tasks, and a few dozen of them by no job at all.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
@@ -85,10 +101,13 @@ class StoredTable:
         """Replace everything that the table holds."""
         self._save(rows, "overwrite", "static")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows in new files."""
+    def append(self, rows: DataFrame, encode: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Add rows in new files.
+
+        ``encode`` derives the stored columns after the shuffle, for rows that are smaller in their own form.
+        """
         self.recover()
-        self._save(rows, "append", "static")
+        self._save(rows, "append", "static", encode)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in and leave the files of all others alone."""
@@ -181,11 +200,12 @@ class StoredTable:
     def _no_rows(self) -> DataFrame:
         return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)).limit(0)
 
-    def _save(self, rows: DataFrame, mode: str, overwrite_scope: str) -> None:
-        rows = rows.select(*self.columns)
+    def _save(
+        self, rows: DataFrame, mode: str, overwrite_scope: str, encode: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
         if self.partition_by:
-            # Rebalancing gives each folder few files, yet splits a huge one among many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = _by_folder(rows, self.partition_by)
+        rows = (encode(rows) if encode else rows).select(*self.columns)
         writer = rows.write.partitionBy(*self.partition_by).option("partitionOverwriteMode", overwrite_scope)
         with _file_settings(rows.sparkSession):
             writer.save(self.location.path, self.file_format, mode)

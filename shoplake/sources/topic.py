@@ -45,7 +45,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     messages = spark.read.schema(MESSAGE_SCHEMA).parquet(folder)
     cores = spark.sparkContext.defaultParallelism
-    return messages.repartition(cores) if messages.rdd.getNumPartitions() < cores else messages
+    return messages.repartition(cores) if len(messages.inputFiles()) < cores else messages
 
 
 def stream_folder(spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:

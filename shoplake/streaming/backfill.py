@@ -84,7 +84,11 @@ def _borders(tables: Collection[DataFrame], arrival: str, slices: int | None) ->
 
 
 def _backfill(
-    tables: Mapping[str, DataFrame], arrival: str, feed: Location, start: Callable[[], StreamingQuery], slices: int | None
+    tables: Mapping[str, DataFrame],
+    arrival: str,
+    feed: Location,
+    start: Callable[[], StreamingQuery],
+    slices: int | None,
 ) -> None:
     def write_slice(name: str, since: int, until: int) -> None:
         arrived = tables[name].where(F.col(arrival).between(instant(since), instant(until - 1)))

@@ -55,9 +55,10 @@ def start_user_sessions(raw: RawTables, warehouse: Warehouse, every: str | None
 
 
 def _count_hours(events: DataFrame) -> DataFrame:
+    counts = (count_of(event_type).alias(name) for name, event_type in _HOURLY_COUNTS.items())
     return (
         events.groupBy(period_start("timestamp", HOUR).alias("hour_start"), "location")
-        .agg(*(count_of(kind).alias(name) for name, kind in _HOURLY_COUNTS.items()), purchase_revenue().alias("revenue"))
+        .agg(*counts, purchase_revenue().alias("revenue"))
         .withColumn("month", utc_month("hour_start"))
     )
 

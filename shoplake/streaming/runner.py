@@ -21,7 +21,9 @@ _SETTINGS = {
 
 def _start(writer: DataStreamWriter, checkpoint: Location, every: str | None) -> StreamingQuery:
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with preferring(checkpoint.spark, _SETTINGS):
+    # State partitions are never merged at run time, and each costs a store to open and commit in every batch.
+    partitions = {"spark.sql.shuffle.partitions": str(checkpoint.spark.sparkContext.defaultParallelism)}
+    with preferring(checkpoint.spark, _SETTINGS | partitions):
         return triggered.option("checkpointLocation", checkpoint.path).start()
 
 
