@@ -58,12 +58,14 @@ TIMESTAMP_TEXTS = [
     "",
 ]
 _TYPE_VALUES = ["Purchase", "purchase ", "promo:open", "a/b=c%20", "..", "_x", "~x", "007", "購入", "x" * 300, "a\nb"]
-_TYPE_VALUES += ["__HIVE_DEFAULT_PARTITION__", "0", "false", "[]", "null", " ", "", None, False, True, 0, 0.0, 7, [], {}, [1]]
+_TYPE_VALUES += ["__HIVE_DEFAULT_PARTITION__", "0", "false", "[]", "null", " ", ""]
+_TYPE_VALUES += [None, False, True, 0, 0.0, 7, [], {}, [1]]
+_NOT_TEXTS = [None, False, True, 0, 1768824000, [], {}, ["x"]]
 _SOUND = '"event_type": "purchase", "timestamp": "2026-01-19T12:00:00"'
 
 TEXTS = [
-    *(json.dumps({"event_id": f"t{i}", "event_type": "page_view", "timestamp": t}) for i, t in enumerate(TIMESTAMP_TEXTS)),
-    *(json.dumps({"event_type": "purchase", "timestamp": t}) for t in (None, False, True, 0, 1768824000, [], {}, ["x"])),
+    *(json.dumps({"event_id": f"at {time}", "event_type": "page_view", "timestamp": time}) for time in TIMESTAMP_TEXTS),
+    *(json.dumps({"event_type": "purchase", "timestamp": time}) for time in _NOT_TEXTS),
     *(json.dumps({"event_type": kind, "timestamp": "2026-01-19"}) for kind in _TYPE_VALUES),
     *(f'{{{_SOUND}, "event_id": {value}}}' for value in ("null", '""', '"unknown"', "12", "true", '{"a":[1]}')),
     *(
@@ -172,5 +174,8 @@ def write_awkward_snapshot(folder: Path) -> str:
     errors = ["broken JSON: at 3: x", "broken JSON", "Broken JSON :", ":", ""]
     failures = [at("2026-01-19") + step * size for step in (-1, 0, 1) for size in (_MICROSECOND, timedelta(days=20))]
     records = [(i, rng.choice(failures), rng.choice(errors), text) for i, text in enumerate(TEXTS + TEXTS[::3])]
-    catalog = [(f"p{i}", rng.choice(_NAMES), rng.choice(["Bath", "Toys", None]), rng.choice([9.5, 0.0, None])) for i in range(2, 15)]
+    catalog = [
+        (f"p{i}", rng.choice(_NAMES), rng.choice(["Bath", "Toys", None]), rng.choice([9.5, 0.0, None]))
+        for i in range(2, 15)
+    ]
     return write_snapshot(folder, events, messages, records, catalog)

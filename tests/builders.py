@@ -34,7 +34,8 @@ def event(kind: str, moment: str | datetime, stored: str | datetime | None = Non
     """A raw row of the table ``kind``, by default stored at once and in the folder of its UTC date."""
     moment = at(moment)
     folder = {"year": moment.year, "month": moment.month, "day": moment.day}
-    return {"kind": kind, "event_type": kind, "timestamp": moment, "stored_at": at(stored or moment), **folder, **fields}
+    times = {"timestamp": moment, "stored_at": at(stored or moment)}
+    return {"kind": kind, "event_type": kind, **times, **folder, **fields}
 
 
 def message(message_id: int, content: dict | str | bytes, published: str | datetime = "2026-02-02 10:00") -> dict:
@@ -46,7 +47,8 @@ def message(message_id: int, content: dict | str | bytes, published: str | datet
 
 def arrow_table(rows: Iterable[dict | tuple], schema: str) -> pa.Table:
     fields = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(",")))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark: SparkSession, rows: Iterable[dict | tuple], schema: str) -> DataFrame:
@@ -74,6 +76,11 @@ def write_snapshot(folder: Path, events=(), messages=(), records=(), catalog=())
     return str(folder)
 
 
+def body(event_id: str, timestamp: str = "2026-01-19T12:00:00", event_type: str = "purchase", **fields) -> dict:
+    """The object of a sound message."""
+    return {"event_id": event_id, "event_type": event_type, "timestamp": timestamp, **fields}
+
+
 def utc(moment: str) -> datetime:
     return at(moment).replace(tzinfo=UTC)
 
@@ -82,3 +89,9 @@ def data_files(folder: Path) -> dict[str, int]:
     """The data files below a folder with their modification times, to tell which ones a job touched."""
     files = (path for path in folder.rglob("part-*") if "_staged" not in path.parts)
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in files}
+
+
+def json_lines(folder: Path) -> list[dict]:
+    """The objects in the data files below a folder, as any JSON reader sees them."""
+    lines = (line for name in data_files(folder) for line in (folder / name).read_bytes().splitlines())
+    return [json.loads(line) for line in lines if line]

@@ -51,14 +51,17 @@ def _same(left: object, right: object) -> bool:
 
 def assert_same_rows(actual, expected, ordered: bool = False) -> None:
     """The same rows, each as often; doubles may differ by the noise of summing in another order."""
-    actual, expected = (rows_of(side) if ordered else sorted(rows_of(side), key=_sort_key) for side in (actual, expected))
+    actual, expected = rows_of(actual), rows_of(expected)
+    if not ordered:
+        actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     """The result has the columns and rows of the plain SQL statement of that name."""
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     expected = run_sql(expected_sql(name), data_dir)
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected)
+    assert actual.column_names == expected.column_names
+    assert_same_rows(actual, expected)

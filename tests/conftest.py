@@ -15,8 +15,7 @@ from tests.builders import write_snapshot
 
 _SETTINGS = {
     "spark.driver.memory": "8g",
-    # Tests are over before the optimizing compiler of the JVM would pay off.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
     # A zone far from UTC and with daylight saving, so that any use of it shows in a result.

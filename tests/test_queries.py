@@ -1,14 +1,15 @@
 """Every query on the shop's data, on awkward data and on none, against its plain SQL in DuckDB."""
 
 from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 
 import pyarrow as pa
 import pytest
 
 from shoplake.catalog import QUERIES, summary
-from shoplake.expected import expected_sql, has_expected_sql
-from tests.compare import assert_same_rows, run_sql
+from shoplake.expected import has_expected_sql
+from tests.compare import assert_matches_sql
+from tests.running import run_ahead
 
 SNAPSHOTS = ("medium", "awkward", "empty")
 WITH_SQL = [name for name in QUERIES if has_expected_sql(name)]
@@ -17,24 +18,16 @@ WITHOUT_SQL = [name for name in QUERIES if not has_expected_sql(name)]
 
 @pytest.fixture(scope="module")
 def results(request, spark, snapshots) -> Iterator[dict[tuple[str, str], Future]]:
-    """The result of each selected case. Small queries leave most cores idle, so several run at a time."""
-
     def run(name: str, snapshot: str) -> pa.Table:
         return QUERIES[name](spark.newSession(), snapshots[snapshot]).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-    cases = [(params["name"], params["snapshot"]) for params in selected]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {case: pool.submit(run, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    yield from run_ahead(request, run)
 
 
 @pytest.mark.parametrize("snapshot", SNAPSHOTS)
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql(results, snapshots, name, snapshot):
-    actual, expected = results[name, snapshot].result(), run_sql(expected_sql(name), snapshots[snapshot])
-    assert actual.column_names == expected.column_names
-    assert_same_rows(actual, expected)
+    assert_matches_sql(results[name, snapshot].result(), name, snapshots[snapshot])
 
 
 @pytest.mark.parametrize("snapshot", ["empty"])
