@@ -1,7 +1,8 @@
 """Strict decoding, reading and writing of JSON text.
 
-Spark's own readers are lenient: they skip white space in base64, ignore whatever follows the first
-JSON value and do not tell ``0`` from ``"0"``. These expressions close those gaps and never raise.
+Spark's own readers are lenient: they skip white space in base64, read on after a torn string, ignore
+whatever follows the first JSON value and do not tell ``0`` from ``"0"``. These expressions close those
+gaps and never raise.
 """
 
 from collections.abc import Sequence
@@ -40,15 +41,19 @@ def with_object_fields(rows: DataFrame, name: str, text: Column, fields: Sequenc
 
     Non-strings come as their JSON text. Names are case-sensitive and the last of repeated names counts.
 
-    The text is parsed as the first item of an array that ends with a seal, the hash of the text. The seal
-    comes out second only if the text was a single value with nothing after it.
+    The text is parsed inside an array, between two seals that hold its hash. The seals come out first and
+    third only if the text was a single value with nothing after it.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    parsed, seal = F.col(name), F.xxhash64(text).cast("string")
+    seal_item = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
+    sealed = F.concat(F.lit('{"items":['), seal_item, F.lit(","), text, F.lit(","), seal_item, F.lit("]}"))
     item_schema = ", ".join(f"{field}: string" for field in (*fields, "_seal"))
-    return rows.withColumn(name, F.from_json(sealed, f"array<struct<{item_schema}>>", STRICT_JSON)).withColumn(
-        name, F.when(F.get(name, 1)["_seal"] == seal, F.get(name, 0))
-    )
+    schema = f"items array<struct<{item_schema}>>, whole_if_broken string"
+    before, value, after = (F.get(parsed["items"], index) for index in range(3))
+    is_intact = parsed["whole_if_broken"].isNull() & (before["_seal"] == seal) & (after["_seal"] == seal)
+    return rows.withColumn(
+        name, F.from_json(sealed, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "whole_if_broken"})
+    ).withColumn(name, F.when(is_intact, value))
 
 
 def skeleton(text: Column) -> Column:

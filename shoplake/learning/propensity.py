@@ -78,14 +78,15 @@ def _rest_of_visit(raw: RawTables, decisions: DataFrame) -> DataFrame:
     so_far = F.col("timestamp") <= F.col("decided_at")
     deciders = decisions.select("session_id", "decided_at", F.col("user_id").alias("decider"))
     ad_source = F.when(so_far & is_type(AD_CLICK), F.coalesce("ad_source", F.lit(UNKNOWN_SOURCE)))
+    events = raw.events(AD_CLICK, PAGE_VIEW, PURCHASE).withColumn("buyer", F.when(is_type(PURCHASE), F.col("user_id")))
     return (
-        lookup(raw.events(AD_CLICK, PAGE_VIEW, PURCHASE), deciders, ["session_id"])
+        lookup(events, deciders, ["session_id"])
         .groupBy("session_id")
         .agg(
             F.bool_or(is_type(PURCHASE)).alias("purchased"),
             F.count_if(so_far & is_type(PAGE_VIEW)).alias("views"),
             F.min(ad_source).alias("ad_source"),
-            F.count_if(so_far & is_type(PURCHASE) & (F.col("user_id") == F.col("decider"))).alias("own_orders"),
+            F.count_if(so_far & (F.col("buyer") == F.col("decider"))).alias("own_orders"),
         )
     )
 

@@ -105,7 +105,7 @@ def repair_days(mart: Mart, raw: RawTables, warehouse: Warehouse, new: Batch) ->
     """
     if not mart.is_daily:
         raise ValueError(f"{mart.name} is not stored by day")
-    touched = new.of(raw).events(*mart.event_types).select(period_number("timestamp", DAY)).distinct()
+    touched = new.of(raw).events(*mart.event_types).select(period_number("timestamp", DAY)).dropna().distinct()
     days = {day for (day,) in touched.collect()}
     if days:
         warehouse[mart].replace_days(mart.build(raw.on_days(days)), lambda day: day in days)

@@ -37,9 +37,16 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
+        return sorted(self._entries())
+
+    def has_entry(self, prefix: str) -> bool:
+        """Whether any name in this folder starts with ``prefix``."""
+        return any(name.startswith(prefix) for name in self._entries())
+
+    def _entries(self) -> Iterator[str]:
+        if self.exists():
+            for status in self._file_system.listStatus(self._hadoop_path):
+                yield status.getPath().getName()
 
     def mark(self) -> bool:
         """Create an empty marker file and tell whether it is new.

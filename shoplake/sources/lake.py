@@ -21,7 +21,7 @@ from shoplake.sources.bodies import MESSAGE_ID, STORED_AT, parse_bodies, read_bo
 from shoplake.sources.files import Location
 from shoplake.sources.folders import date_parts, folder_date, folder_names
 from shoplake.sources.raw import RawTables
-from shoplake.sources.table import StoredTable
+from shoplake.sources.table import NULL_FOLDER, StoredTable
 
 # The event that a new lake holds for each type, so that every raw table has a folder to read.
 PLACEHOLDER_DATE = date(2000, 1, 1)
@@ -35,7 +35,7 @@ PLACEHOLDER = {
 
 # Any text can be a type, but not any text is a folder name. Other types than these are filed under their hash.
 _HASHED = "~"
-_NAMEABLE_TYPE = rf"^(?!{_HASHED}|__HIVE_DEFAULT_PARTITION__)[ -~]{{1,80}}\z"
+_NAMEABLE_TYPE = rf"^(?!{_HASHED}|{NULL_FOLDER})[ -~]{{1,80}}\z"
 
 
 def address_id() -> Column:

@@ -4,13 +4,28 @@ import atexit
 import shutil
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager, suppress
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplake.sources.files import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_intermediate_tables = ExitStack()
+
+
+@atexit.register
+def drop_intermediate_tables() -> None:
+    """Remove the tables that :func:`materialize` has written, after which results built on them cannot be read.
+
+    This happens when the process ends; one that lives long can call it between jobs.
+    """
+    with suppress(Py4JError, ConnectionError):
+        _intermediate_tables.close()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
@@ -29,9 +44,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _application_folder(spark: SparkSession) -> Location:
+    return Location(spark, shared_folder(spark)) / "shoplake" / spark.sparkContext.applicationId
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet, in this application's part of the shared folder."""
-    return f"{shared_folder(spark)}/shoplake/{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
+    return (_application_folder(spark) / f"{purpose}-{uuid4().hex}").path
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -40,7 +59,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike a cache, the files survive the loss of executors, and later joins see their true size.
     """
     spark = rows.sparkSession
-    path = work_folder(spark, purpose)
+    folder = _intermediate_tables.enter_context((_application_folder(spark) / "intermediate").new_subfolder())
+    path = (folder / purpose).path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -12,6 +12,9 @@ from shoplake.session import preferring
 from shoplake.sources.files import Location
 from shoplake.sources.scratch import cached
 
+# What Spark writes in the name of a partition folder for a null value.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 _READY = "ready."
 _PUBLISHED = "published"
 
@@ -75,7 +78,7 @@ class StoredTable:
 
     def has_files(self) -> bool:
         """Whether anything has been written yet."""
-        return bool(self._partition_values()) if self.partition_by else self.location.exists()
+        return self.location.has_entry(f"{self.partition_by[0]}=") if self.partition_by else self.location.exists()
 
     def is_settled(self) -> bool:
         """Whether the folders can be read as they are, because no rewrite is half done."""
@@ -189,13 +192,11 @@ class StoredTable:
     def _staged_rows(self, stage: Location) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet((stage / "rows").path)
 
-    def _partition_values(self) -> list[str]:
-        prefix = f"{self.partition_by[0]}="
-        return [name.removeprefix(prefix) for name in self.location.names() if name.startswith(prefix)]
-
     def _day_folders(self) -> dict[int, Location]:
+        prefix = f"{self.partition_by[0]}="
+        days = [name.removeprefix(prefix) for name in self.location.names() if name.startswith(prefix)]
         # NumPy also reads the years outside 1 to 9999 that a wrong clock can bring about.
-        return {int(np.datetime64(day, "D").astype(int)): self.partition(day) for day in self._partition_values()}
+        return {int(np.datetime64(day, "D").astype(int)): self.partition(day) for day in days if day != NULL_FOLDER}
 
     def _no_rows(self) -> DataFrame:
         return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)).limit(0)

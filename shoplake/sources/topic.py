@@ -12,6 +12,12 @@ _ENVELOPE_SCHEMA = "message struct<data: string, messageId: string, publishTime:
 _KAFKA_PARTITION_BITS = 16
 
 
+def _on_every_core(rows: DataFrame) -> DataFrame:
+    """Coding a message costs far more than moving it, so too few files to occupy every core are spread out."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+
+
 def encode_events(raw: RawTables) -> DataFrame:
     """One message per raw row, with ``event_id``, ``event_type`` and ``occurred_at`` as attributes.
 
@@ -19,7 +25,7 @@ def encode_events(raw: RawTables) -> DataFrame:
     is a hash of the content, so a retried task or a second replay yields redeliveries, not new messages.
     """
     return (
-        raw.events(type_column="table_type")
+        _on_every_core(raw.events(type_column="table_type"))
         .select(
             "event_id",
             "event_type",
@@ -39,13 +45,8 @@ def publish(raw: RawTables, folder: str) -> DataFrame:
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The messages in a folder of Parquet files.
-
-    Validating a message costs far more than moving it, so too few files to occupy every core are spread out.
-    """
-    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(folder)
-    cores = spark.sparkContext.defaultParallelism
-    return messages.repartition(cores) if len(messages.inputFiles()) < cores else messages
+    """The messages in a folder of Parquet files."""
+    return _on_every_core(spark.read.schema(MESSAGE_SCHEMA).parquet(folder, recursiveFileLookup=True))
 
 
 def stream_folder(spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:

@@ -105,6 +105,7 @@ TEXTS = [
     f"[{{{_SOUND}}}]",
     f"﻿{{{_SOUND}}}",
     f"{{{_SOUND}",
+    f'{{{_SOUND}, "event_id": "torn\n}}',
     f"{{{_SOUND}}}".replace('"', "'"),
     '{"Event_Type": "purchase", "Timestamp": "2026-01-19"}',
     '{"event_type": "purchase"}',

@@ -1,12 +1,43 @@
 """Textbook solutions, for results that SQL cannot state."""
 
+import base64
+import json
+import re
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime, timedelta
 
 import numpy as np
 import pandas as pd
 
 
+def judge(data: str) -> tuple[str, int | None]:
+    """The verdict on a message by Python's own parsers, and its time in microseconds since the epoch."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(constant)
+
+    if not re.fullmatch(r"([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?", data):
+        return "undecodable", None
+    try:
+        fields = json.loads(base64.b64decode(data).decode(), parse_constant=refuse)
+    except UnicodeDecodeError:
+        return "undecodable", None
+    except ValueError:
+        fields = None
+    if not isinstance(fields, dict):
+        return "not_object", None
+    if not fields.get("timestamp") or not fields.get("event_type"):
+        return "missing_field", None
+    shape = r"\d{4}-\d\d-\d\d([T ](?!24)\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:[0-5]\d)?)?"
+    try:
+        moment = datetime.fromisoformat(re.fullmatch(shape, fields["timestamp"], re.ASCII)[0])
+    except (TypeError, ValueError):
+        return "bad_timestamp", None
+    elapsed = moment.replace(tzinfo=moment.tzinfo or UTC) - datetime(1970, 1, 1, tzinfo=UTC)
+    return "accepted", elapsed // timedelta(microseconds=1)
+
+
 def stationary_shares(nodes: Sequence[str], steps: Mapping[tuple[str, str], int]) -> dict[str, float]:
     """PageRank with a damping of 0.85, from the full transition matrix."""
     index = {node: number for number, node in enumerate(nodes)}

@@ -107,6 +107,15 @@ def test_a_repair_rebuilds_only_days_with_new_rows(spark, warehouse, tmp_path):
     assert data_files(quiet_day) == untouched
 
 
+def test_a_lake_file_with_an_unreadable_time_does_not_block_later_loads(lake, warehouse, tmp_path):
+    folder = tmp_path / "lake/event_type=purchase/year=2026/month=01/day=19"
+    folder.mkdir(parents=True)
+    (folder / "foreign.json").write_text('{"event_id": "a", "timestamp": "noon"}\n{"timestamp": "2026-01-19"}')
+    for _ in range(2):
+        load_mart(USER_SESSIONS, lake.raw_tables(), warehouse)
+    assert_same_rows(warehouse[USER_SESSIONS].read().select("session_date"), [(None,), (date(2026, 1, 19),)])
+
+
 def test_merged_sales_take_corrections_in_any_order_of_batches(spark, warehouse):
     versions = [sale("2026-01-01"), sale("2026-01-01", "2026-01-09", price=7.0), sale("2026-01-02", event_id=None)]
     early, late = cut_at([utc("2026-01-05")])

@@ -14,7 +14,7 @@ from shoplake.operators.joins import lookup
 from shoplake.operators.ranking import greatest_per_key
 from shoplake.session import preferring
 from shoplake.sources import snapshot
-from shoplake.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
+from shoplake.sources.scratch import CHECKPOINT_SETTING, drop_intermediate_tables, materialize, shared_folder
 from shoplake.sources.warehouse import TableSpec, Warehouse
 from tests.builders import data_files, event, raw_tables
 
@@ -76,12 +76,14 @@ def test_an_incremental_load_does_not_open_older_lake_folders(spark, lake, tmp_p
     assert [row.event_id for row in recent.collect()] == ["written-a-day-earlier"]
 
 
-def test_intermediate_tables_go_to_the_shared_folder(spark, tmp_path):
+def test_intermediate_tables_go_to_the_shared_folder_and_only_they_are_dropped(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
     session.conf.set(CHECKPOINT_SETTING, str(tmp_path))
     assert all(str(tmp_path) in file for file in materialize(session.range(3), "numbers").inputFiles())
-    assert data_files(tmp_path)
+    (tmp_path / "part-of-something-else").touch()
+    drop_intermediate_tables()
+    assert list(data_files(tmp_path)) == ["part-of-something-else"]
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -2,6 +2,7 @@
 
 import base64
 import json
+import random
 from datetime import date
 
 import pytest
@@ -11,6 +12,8 @@ from shoplake.ingestion import queries
 from shoplake.ingestion.validation import ADDRESS_COLUMNS, as_raw_tables, judge_messages, rejected_records
 from shoplake.schema import EVENT_COLUMNS
 from shoplake.sources import snapshot, topic
+from tests.awkward import TEXTS
+from tests.brute_force import judge
 from tests.builders import at, body, frame, message, topic_frame
 from tests.compare import assert_same_rows, rows_of
 
@@ -51,6 +54,24 @@ def test_verdicts(spark, ansi):
     assert rows_of(judged.select("verdict")) == [(verdict,) for _, verdict in VERDICTS]
 
 
+def test_randomly_damaged_messages_are_judged_as_pythons_own_parsers_would(spark):
+    rng = random.Random(2)
+    debris = [bytes([byte]) for byte in b'0123456789{}[]",:.+-=/\\ \t\r\n\x00\x0c\x7f\xc3\xffeETZu'] + 9 * [b""]
+
+    def damaged(content: bytes, times: int) -> bytes:
+        for _ in range(times):
+            spot = rng.randint(0, len(content))
+            content = content[:spot] + rng.choice(debris) + content[spot + rng.randint(0, 1) :]
+        return content
+
+    texts = (damaged(rng.choice(TEXTS).encode(), rng.choice([1, 1, 1, 2, 3])) for _ in range(60_000))
+    data = [damaged(base64.b64encode(text), rng.choice([0] * 9 + [1, 4])).decode("latin-1") for text in texts]
+    judged = judge_messages(topic_frame(spark, [(number, at("2026-02-02"), item) for number, item in enumerate(data)]))
+    verdicts = rows_of(judged.select("message_id", "verdict", F.unix_micros("occurred_at")))
+    assert len(verdicts) == len(data)
+    assert not [(data[number], *verdict) for number, *verdict in verdicts if tuple(verdict) != judge(data[number])]
+
+
 def test_folder_goes_by_the_written_date_and_time_by_the_instant(spark):
     contents = [
         body("west", "2026-01-19T23:30:00-05:00"),
