@@ -1,7 +1,7 @@
 """Crediting purchases to advertising. No model pairs up a user's clicks with their purchases."""
 
-from collections.abc import Mapping
 from datetime import timedelta
+from math import inf
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from shoplake.functions.times import MICROSECOND, WEEK, period_number, shifted
 from shoplake.models.staging import CAMPAIGN, staged
 from shoplake.operators.chains import removal_effects
 from shoplake.operators.joins import lookup
-from shoplake.operators.timeline import running, successions
+from shoplake.operators.timeline import busy_keys, running, successions
 from shoplake.schema import AD_CLICK, PURCHASE
 from shoplake.sources.raw import RawTables
 from shoplake.sources.scratch import materialize
@@ -25,6 +25,10 @@ def _of_known_users(raw: RawTables, event_type: str) -> DataFrame:
     return staged(raw, event_type).where(F.col("user_id").isNotNull())
 
 
+def _is_busy_user(raw: RawTables) -> Column:
+    return busy_keys(raw.events(AD_CLICK, PURCHASE), "user_id")
+
+
 def _clicks_per_campaign(raw: RawTables) -> DataFrame:
     return staged(raw, AD_CLICK).groupBy(*CAMPAIGN).agg(F.count_distinct("event_id").alias("total_clicks"))
 
@@ -51,16 +55,15 @@ def last_click(raw: RawTables, lookback: timedelta = WEEK) -> DataFrame:
     """
     moment = ["user_id", "occurred_at"]
     click = F.struct(F.col("occurred_at").alias("clicked_at"), *CAMPAIGN)
-    moments = materialize(
+    moments = (
         _of_known_users(raw, AD_CLICK)
         .select(*moment, click.alias("click"))
         .unionByName(_of_known_users(raw, PURCHASE).select(*moment), allowMissingColumns=True)
         .groupBy(*moment)
-        .agg(F.min("click").alias("click"), F.bool_or(F.isnull("click")).alias("has_purchase")),
-        "click-timeline",
+        .agg(F.min("click").alias("click"), F.bool_or(F.isnull("click")).alias("has_purchase"))
     )
     credited = (
-        running(moments, "user_id", "occurred_at", F.max, {"latest": F.col("click")})
+        running(moments, "user_id", "occurred_at", _is_busy_user(raw), F.max, {"latest": F.col("click")})
         .where(F.col("has_purchase") & (F.col("occurred_at") <= shifted("latest.clicked_at", lookback)))
         .select(*moment, "latest.*")
     )
@@ -92,29 +95,37 @@ def linear(raw: RawTables, lookback: timedelta = WEEK) -> DataFrame:
     up what one share has been worth so far; a campaign earns that total at the end of its span less
     the total at its start.
     """
-    change, campaigns = F.col("change"), F.col("campaigns")
+    change, campaigns, is_busy = F.col("change"), F.col("campaigns"), _is_busy_user(raw)
+
+    def swept(rows: DataFrame, measures: dict[str, Column]) -> DataFrame:
+        # At one instant, spans begin and end before purchases count.
+        return running(rows, "user_id", "occurred_at", is_busy, F.sum, measures, ties=[change.asc_nulls_last()])
+
     purchases = (
         _of_known_users(raw, PURCHASE)
         .groupBy("user_id", "occurred_at")
         .agg(F.count("*").alias("orders"), total("price").alias("revenue"))
     )
     timeline = _campaign_spans(raw, lookback).unionByName(purchases, allowMissingColumns=True)
-    counted = _swept(timeline, {"campaigns": change}).where(change.isNotNull() | (campaigns > 0))
+    counted = swept(timeline, {"campaigns": change}).where(change.isNotNull() | (campaigns > 0))
 
     revenue_share = F.try_divide("revenue", campaigns).try_cast(_EXACT)
+    # A share that no decimal holds is counted as infinite. NaN counts on both sides, which adds up to NaN again.
+    overflow = F.when(revenue_share.isNull(), F.col("revenue"))
     worth = {
         "touched_orders": F.col("orders"),
         "credited_orders": F.try_divide("orders", campaigns).cast(_EXACT),
         "credited_revenue": revenue_share,
-        "not_numbers": (F.col("revenue").isNotNull() & revenue_share.isNull()).cast("int"),
+        "too_high": (overflow > 0).cast("int"),
+        "too_low": (-overflow > 0).cast("int"),
     }
     credit = (
-        _swept(counted, worth)
+        swept(counted, worth)
         .where(change.isNotNull())
         .groupBy(*CAMPAIGN)
         .agg(*(F.sum(F.when(change < 0, F.col(name)).otherwise(-F.col(name))).alias(name) for name in worth))
     )
-    revenue = F.when(F.col("not_numbers") > 0, float("nan")).otherwise(F.col("credited_revenue").cast("double"))
+    infinities = F.when(F.col("too_high") > 0, inf).otherwise(0) - F.when(F.col("too_low") > 0, inf).otherwise(0)
     return (
         _clicks_per_campaign(raw)
         .join(credit, list(CAMPAIGN), "left")
@@ -123,7 +134,7 @@ def linear(raw: RawTables, lookback: timedelta = WEEK) -> DataFrame:
             "total_clicks",
             F.zeroifnull("touched_orders").alias("touched_orders"),
             F.zeroifnull(F.col("credited_orders").cast("double")).alias("credited_orders"),
-            F.zeroifnull(revenue).alias("credited_revenue"),
+            (F.zeroifnull(F.col("credited_revenue").cast("double")) + infinities).alias("credited_revenue"),
         )
     )
 
@@ -145,12 +156,6 @@ def _campaign_spans(raw: RawTables, lookback: timedelta) -> DataFrame:
     )
 
 
-def _swept(timeline: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
-    """Running sums along each user's timeline. At one instant, spans begin and end before purchases count."""
-    stored = materialize(timeline, "campaign-timeline")
-    return running(stored, "user_id", "occurred_at", F.sum, measures, ties=[F.asc_nulls_last("change")])
-
-
 def markov(raw: RawTables) -> DataFrame:
     """Value each ad source by how far the chance of a first purchase falls without it.
 
@@ -163,7 +168,8 @@ def markov(raw: RawTables) -> DataFrame:
         .withColumn("bought", F.col("bought_at").isNotNull())
         .where(~F.col("bought") | (F.col("occurred_at") <= F.col("bought_at")))
     )
-    steps = materialize(successions(clicks, ["user_id", "bought"], "occurred_at", "ad_source"), "click-paths")
+    paths = successions(clicks, ["user_id", "bought"], "occurred_at", _is_busy_user(raw), "ad_source")
+    steps = materialize(paths, "click-paths")
     success = F.col("bought") & F.col("target").isNull()
     chain = steps.groupBy("origin", "target", success.alias("success")).agg(F.count("*").alias("steps"))
     return (

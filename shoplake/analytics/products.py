@@ -10,7 +10,7 @@ from shoplake.functions.columns import as_rows
 from shoplake.functions.measures import total
 from shoplake.operators.cooccurrence import sized_members, top_partners
 from shoplake.operators.itemsets import frequent_sets
-from shoplake.operators.timeline import successions
+from shoplake.operators.timeline import busy_keys, successions
 from shoplake.operators.walks import page_rank
 from shoplake.schema import ADD_TO_CART, PAGE_VIEW, PURCHASE
 from shoplake.sources.raw import RawTables
@@ -60,8 +60,9 @@ def bundles(
 
 def navigation_rank(raw: RawTables) -> DataFrame:
     """Each viewed product's PageRank in the graph of users' moves from one product page to the next."""
+    views = _with_user_and_product(raw, PAGE_VIEW)
     moves = materialize(
-        successions(_with_user_and_product(raw, PAGE_VIEW), ["user_id"], "timestamp", "product_id")
+        successions(views, ["user_id"], "timestamp", busy_keys(views, "user_id"), "product_id")
         .dropna(subset=["origin", "target"])
         .groupBy("origin", "target")
         .agg(F.count("*").alias("steps")),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.measures import count_of, is_type, last_known, purchase_revenue, share_of
 from shoplake.functions.times import DAY, MINUTE, micros, period_number, seconds_between, shifted, utc_date
 from shoplake.operators.joins import lookup
+from shoplake.operators.timeline import busy_keys
 from shoplake.schema import AD_CLICK, ADD_TO_CART, EVENT_TYPES, PAGE_VIEW, PURCHASE
 from shoplake.sources.raw import RawTables
 from shoplake.sources.scratch import materialize
@@ -133,19 +134,18 @@ def _without_runs(digits: Column) -> Column:
 def daily_paths(raw: RawTables) -> DataFrame:
     """How many user-days follow each sequence of event types, with runs of one type collapsed.
 
-    A path is spelled with one digit per step. It is collapsed minute by minute first, so that the task
-    which assembles a day receives little more than the path itself, however busy the user was.
+    A path is spelled with one digit per step. That of a busy user is collapsed minute by minute first,
+    so that the task which assembles a day receives little more than the path itself.
     """
-    day, minute = period_number("timestamp", DAY), period_number("timestamp", MINUTE)
+    events = raw.events().where(F.col("user_id").isNotNull())
+    minute = F.when(busy_keys(events, "user_id"), period_number("timestamp", MINUTE))
     digit = F.coalesce(*(F.when(is_type(event_type), number) for number, event_type in enumerate(EVENT_TYPES)))
     # One number per event sorts by time, then in funnel order, and ends in the event's digit.
-    sort_code = F.pmod(F.unix_micros("timestamp"), F.lit(micros(MINUTE))) * 10 + digit
+    sort_code = F.pmod(F.unix_micros("timestamp"), F.lit(micros(DAY))) * 10 + digit
     minute_digits = F.transform(F.sort_array(F.collect_set(sort_code)), lambda code: (code % 10).cast("string"))
     day_digits = F.sort_array(F.collect_list(F.struct("minute", "steps")))["steps"]
     paths = materialize(
-        raw.events()
-        .where(F.col("user_id").isNotNull())
-        .groupBy("user_id", day.alias("day"), minute.alias("minute"))
+        events.groupBy("user_id", period_number("timestamp", DAY).alias("day"), minute.alias("minute"))
         .agg(_without_runs(F.array_join(minute_digits, "")).alias("steps"))
         .groupBy("user_id", "day")
         .agg(_without_runs(F.array_join(day_digits, "")).alias("steps"))

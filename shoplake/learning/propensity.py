@@ -9,7 +9,7 @@ from shoplake.functions.measures import is_type
 from shoplake.functions.times import instant
 from shoplake.learning.classifier import fit_probability
 from shoplake.operators.joins import lookup
-from shoplake.operators.timeline import running
+from shoplake.operators.timeline import busy_keys, running
 from shoplake.schema import AD_CLICK, PAGE_VIEW, PURCHASE, UNKNOWN_SOURCE
 from shoplake.sources.raw import RawTables
 from shoplake.sources.scratch import materialize
@@ -94,12 +94,10 @@ def _rest_of_visit(raw: RawTables, decisions: DataFrame) -> DataFrame:
 def _user_history(raw: RawTables, decisions: DataFrame) -> DataFrame:
     """At each moment of a decision: how many carts the user has started, and how many orders placed, so far."""
     carts = decisions.select("user_id", "decided_at", F.lit(True).alias("is_cart"))
-    moments = materialize(
-        carts.union(raw.purchases.select("user_id", "timestamp", F.lit(False)))
-        .where(F.col("user_id").isNotNull())
-        .groupBy("user_id", "decided_at")
-        .agg(F.count_if("is_cart").alias("carts"), F.count_if(~F.col("is_cart")).alias("orders")),
-        "cart-timeline",
+    steps = carts.union(raw.purchases.select("user_id", "timestamp", F.lit(False))).where(F.col("user_id").isNotNull())
+    moments = steps.groupBy("user_id", "decided_at").agg(
+        F.count_if("is_cart").alias("carts"), F.count_if(~F.col("is_cart")).alias("orders")
     )
     totals = {"carts_so_far": F.col("carts"), "orders_so_far": F.col("orders")}
-    return running(moments, "user_id", "decided_at", F.sum, totals).where(F.col("carts") > 0)
+    history = running(moments, "user_id", "decided_at", busy_keys(steps, "user_id"), F.sum, totals)
+    return history.where(F.col("carts") > 0)

@@ -1,8 +1,9 @@
-"""Order-dependent work along each key's timeline, without giving any task a whole key.
+"""Order-dependent work along each key's timeline, without giving any task the whole of a busy key.
 
-A window partitioned by user sorts all of a scripted user's events in one task. Here each timeline is
-cut into short slots that are processed independently. A second window then links the slots; it sees a
-row or two per slot, so its size depends on the calendar and not on the traffic.
+A window partitioned by user sorts all of a scripted user's events in one task. Here the timeline of a
+busy key is cut into short slots that are processed independently. A second window then links the slots;
+it sees a row or two per slot, so its size depends on the calendar and not on the traffic. All other keys
+go through a single window. Which keys count as busy affects only the speed, never the result.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,30 +14,42 @@ from pyspark.sql import functions as F
 from shoplake.functions.columns import aliased, as_rows
 from shoplake.functions.times import MINUTE, period_number
 
-SLOT = 15 * MINUTE
+SLOT = 5 * MINUTE
+
+MIN_BUSY_ROWS = 10_000
+# Any further key holds under a twenty-thousandth of all rows, which one task can sort.
+MAX_BUSY_KEYS = 20_000
+
+
+def busy_keys(rows: DataFrame, key: str) -> Column:
+    """A filter for the keys that have very many ``rows``, measured by one pass over that column."""
+    code = F.xxhash64(key)
+    counts = rows.dropna(subset=key).groupBy(code).count().where(F.col("count") >= MIN_BUSY_ROWS)
+    return code.isin([busy for busy, _ in counts.orderBy(F.desc("count")).take(MAX_BUSY_KEYS)])
 
 
 def running(
     rows: DataFrame,
     key: str,
     time: str,
+    is_busy: Column,
     aggregate: Callable[[str], Column],
     measures: Mapping[str, Column],
     ties: Sequence[Column] = (),
 ) -> DataFrame:
-    """Add each of ``measures``, aggregated over the key's rows so far. ``rows`` is read twice.
+    """Add each of ``measures``, aggregated over the key's rows so far. The rows of busy keys are read twice.
 
     ``aggregate`` must be able to fold its own results, like ``F.sum`` and ``F.max``. Rows run by ``time``,
     then by ``ties``, and a row counts itself. Collapse copies of a row first, since they share a slot.
     """
-    slotted = rows.withColumns({"_slot": period_number(time, SLOT), **measures})
+    slotted = rows.withColumns({"_slot": F.when(is_busy, period_number(time, SLOT)), **measures})
     earlier_slots = Window.partitionBy(key).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
     # Like a page of a ledger, a slot opens with a row that brings forward all slots before it.
     brought_forward = (
-        slotted.groupBy(key, "_slot")
+        slotted.where(is_busy)
+        .groupBy(key, "_slot")
         .agg(*(aggregate(name).alias(name) for name in measures))
         .withColumns({name: aggregate(name).over(earlier_slots) for name in measures})
-        .where(F.array_contains(F.array(*map(F.isnotnull, measures)), True))
     )
     in_slot = Window.partitionBy(key, "_slot").orderBy(F.asc_nulls_first(time), *ties)
     so_far = in_slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -48,15 +61,16 @@ def running(
     )
 
 
-def successions(rows: DataFrame, keys: Sequence[str], time: str, item: str) -> DataFrame:
+def successions(rows: DataFrame, keys: Sequence[str], time: str, is_busy: Column, item: str) -> DataFrame:
     """Each step of each key's path through its non-null items, as ``keys``, ``origin`` and ``target``.
 
     Items run by ``time``, then by their own value, and staying on an item is no step. A path's first
     step has a null origin and its last one a null target.
     """
+    rows = rows.select(*keys, time, item)
     in_slot = Window.partitionBy(*keys, "_slot").orderBy(time, item)
     linked = (
-        rows.select(*keys, time, item)
+        rows.where(is_busy)
         .distinct()
         .withColumn("_slot", period_number(time, SLOT))
         .withColumns({"_before": F.lag(item).over(in_slot), "_after": F.lead(item).over(in_slot)})
@@ -64,12 +78,13 @@ def successions(rows: DataFrame, keys: Sequence[str], time: str, item: str) -> D
     opens_slot, closes_slot = F.col("_before").isNull(), F.col("_after").isNull()
     within_slots = linked.where(~opens_slot).select(*keys, *aliased({"origin": "_before", "target": item}))
 
+    # Each row of a quiet key counts as a slot of its own.
+    slot_ends = linked.where(opens_slot | closes_slot).unionByName(rows.where(~is_busy), allowMissingColumns=True)
     along_key = Window.partitionBy(*keys).orderBy(time, item)
     entering = {"_is_step": opens_slot, "origin": "_previous", "target": item}
     leaving = {"_is_step": F.col("_next").isNull(), "origin": item, "target": "_next"}
     across_slots = (
-        linked.where(opens_slot | closes_slot)
-        .withColumns({"_previous": F.lag(item).over(along_key), "_next": F.lead(item).over(along_key)})
+        slot_ends.withColumns({"_previous": F.lag(item).over(along_key), "_next": F.lead(item).over(along_key)})
         .select(*keys, as_rows(entering, leaving))
         .where("_is_step")
         .drop("_is_step")

@@ -14,7 +14,7 @@ from shoplake.ingestion.jobs import DEFAULT_LOAD, ingest
 from shoplake.models import staging
 from shoplake.models.marts import MARTS
 from shoplake.models.reports import REPORTS, Report
-from shoplake.plans.incremental import Mode, load_mart, next_start
+from shoplake.plans.incremental import LoadLog, Mode, load_mart, next_start
 from shoplake.quality.gate import GRAIN_CHECKS, Check, enforce
 from shoplake.schema import PAGE_VIEW
 from shoplake.session import concurrently
@@ -64,6 +64,8 @@ def run_daily(
         _log.info("Loading the marts in %s mode", mode.value)
         staging.create_views(raw)
         load_marts(raw, warehouse, mode, late_days)
+    elif stopped := [mart.name for mart in MARTS if LoadLog(warehouse, mart).was_stopped()]:
+        raise RuntimeError(f"load the marts first: the last load of {', '.join(stopped)} did not finish")
     _log.info("Running %d checks on the marts", len(checks))
     enforce(warehouse, checks)
     if "reports" in layers:

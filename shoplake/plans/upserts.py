@@ -33,6 +33,9 @@ def merge_sales(raw: RawTables, warehouse: Warehouse, batch: Batch) -> None:
 def merge_users(raw: RawTables, warehouse: Warehouse, batch: Batch) -> None:
     """Add a batch of events to the user profiles, without reading earlier events again.
 
-    Counts add up, so batches must not overlap. One that was merged before is skipped.
+    Counts add up, so a batch that was merged before is skipped, and one that overlaps an earlier one is refused.
     """
-    KeyedTable(warehouse, USER_PROFILES).upsert(profile_changes(batch.of(raw)), batch.name, exactly_once=True)
+    profiles = KeyedTable(warehouse, USER_PROFILES)
+    if any(map(batch.partly_repeats, profiles.applied_loads())):
+        raise ValueError(f"some events of {batch} are already in {USER_PROFILES.name}")
+    profiles.upsert(profile_changes(batch.of(raw)), batch.name, exactly_once=True)

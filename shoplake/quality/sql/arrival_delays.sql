@@ -1,6 +1,6 @@
 WITH sorted AS (
     SELECT stored::DATE AS arrival_date,
-           list_sort(list(floor((epoch_us(stored) - epoch_us(ts)) / 1e6)::BIGINT)) AS delays,
+           list_sort(list(floor((epoch_us(stored) - epoch_us(ts)) * 0.000001)::BIGINT)) AS delays,
            count(*) AS n
     FROM {{raw_events}}
     GROUP BY arrival_date

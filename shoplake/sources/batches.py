@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import pairwise
+from math import inf
 
 from pyspark.sql import functions as F
 
@@ -23,6 +24,11 @@ class Batch:
         """Identifies the batch in folder and marker names."""
         return "-to-".join("open" if end is None else str(epoch_micros(end)) for end in (self.since, self.until))
 
+    def partly_repeats(self, name: str) -> bool:
+        """Whether the batch of that :attr:`name` is a different one that shares some time with this one."""
+        (since, until), (other_since, other_until) = _span(self.name), _span(name)
+        return name != self.name and max(since, other_since) < min(until, other_until)
+
     def of(self, raw: RawTables) -> RawTables:
         """The part of the raw tables that belongs to this batch."""
         if self.since is not None:
@@ -32,6 +38,11 @@ class Batch:
         return raw
 
 
+def _span(name: str) -> tuple[float, float]:
+    since, until = name.split("-to-")
+    return -inf if since == "open" else int(since), inf if until == "open" else int(until)
+
+
 def cut_at(borders: Sequence[datetime]) -> list[Batch]:
     """Batches that together hold every row once."""
     return [Batch(since, until) for since, until in pairwise([None, *sorted(borders), None])]

@@ -38,6 +38,10 @@ class KeyedTable:
         """The current row of every key."""
         return self._table.read().drop(_FIRST_LOAD)
 
+    def applied_loads(self) -> list[str]:
+        """The names of the loads that were applied ``exactly_once``."""
+        return self._table.applied_batches()
+
     def upsert(self, changes: DataFrame, load: str, exactly_once: bool = False) -> None:
         """Fold in ``changes``, any number of rows per non-null key. New keys are filed under ``load``.
 

@@ -63,6 +63,8 @@ class StoredTable:
         self.columns = self.schema.names
         self.partition_by = tuple(partition_by)
         self.file_format = file_format
+        self._stages = location / "_staged"
+        self._receipts = location / "_applied"
 
     def read(self) -> DataFrame:
         """The stored rows; none if nothing was written yet. A stopped rewrite shows as complete."""
@@ -134,7 +136,7 @@ class StoredTable:
         if not batch and not self.has_files():
             self._save(rows, "append", "static")
             return
-        with (self.location / "_staged").new_subfolder() as stage:
+        with self._stages.new_subfolder() as stage:
             rows.select(*self.columns).write.parquet((stage / "rows").path)
             (stage / f"{_READY}{batch}").mark()
             self._publish(stage, batch)
@@ -159,7 +161,11 @@ class StoredTable:
 
     def has_applied(self, batch: str) -> bool:
         """Whether a rewrite under this batch name has been completed."""
-        return bool(batch) and self._receipt(batch).exists()
+        return bool(batch) and (self._receipts / batch).exists()
+
+    def applied_batches(self) -> list[str]:
+        """The names of all batches that readers see, including one that is still to be swapped in."""
+        return self._receipts.names() + [batch for _, batch in self._unpublished() if batch]
 
     def begin_load(self, load: str) -> bool:
         """Note that the named load is about to write, and tell whether this is its first attempt."""
@@ -173,22 +179,18 @@ class StoredTable:
     def _publish(self, stage: Location, batch: str) -> None:
         self._save(self._staged_rows(stage), "overwrite", "dynamic")
         if batch:
-            self._receipt(batch).mark()
+            (self._receipts / batch).mark()
         (stage / _PUBLISHED).mark()
 
     def _unpublished(self) -> list[tuple[Location, str]]:
         """The rewrites that were saved in full but not swapped in, each with the name of its batch."""
-        staged = self.location / "_staged"
         found = []
-        for stage in (staged / name for name in staged.names()):
+        for stage in (self._stages / name for name in self._stages.names()):
             markers = stage.names()
             if _PUBLISHED not in markers:
                 found += [(stage, marker.removeprefix(_READY)) for marker in markers if marker.startswith(_READY)]
         return found
 
-    def _receipt(self, batch: str) -> Location:
-        return self.location / "_applied" / batch
-
     def _staged_rows(self, stage: Location) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet((stage / "rows").path)
 

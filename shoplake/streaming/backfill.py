@@ -6,16 +6,17 @@ it is run again with the same history and feed folder.
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplake.functions.times import instant
+from shoplake.functions.times import HOUR, instant, micros, period_number
 from shoplake.schema import AD_CLICK, ADD_TO_CART, EVENT_TYPES, PAGE_VIEW, PURCHASE, RAW_COLUMNS
 from shoplake.session import concurrently
 from shoplake.sources import snapshot, topic
@@ -72,15 +73,17 @@ def backfill_from_messages(
 
 
 def _borders(tables: Collection[DataFrame], arrival: str, slices: int | None) -> list[int]:
-    """Equally spaced times, in microseconds, from the first arrival to just after the last.
+    """Full hours, in microseconds, that enclose all arrivals and cut them into slices of similar size.
 
     Without a given number of ``slices``, it grows with the history, which keeps each batch and its state bounded.
     """
-    arrivals = reduce(DataFrame.union, (table.select(F.unix_micros(arrival).alias("at")) for table in tables))
-    first, last, rows = arrivals.agg(F.zeroifnull(F.min("at")), F.zeroifnull(F.max("at")), F.count("*")).first()
-    cores = arrivals.sparkSession.sparkContext.defaultParallelism
+    arrivals = reduce(DataFrame.union, (table.select(period_number(arrival, HOUR).alias("hour")) for table in tables))
+    hours, counts = zip(*sorted(arrivals.groupBy("hour").count().collect()) or [(0, 0)])
+    so_far = list(accumulate(counts))
+    rows, cores = so_far[-1], arrivals.sparkSession.sparkContext.defaultParallelism
     slices = slices or max(MIN_SLICES, math.ceil(rows / (cores * ROWS_PER_CORE_AND_SLICE)))
-    return [first + (last + 1 - first) * number // slices for number in range(slices + 1)]
+    ends = {hours[bisect_left(so_far, rows * number // slices)] + 1 for number in range(1, slices + 1)}
+    return [hour * micros(HOUR) for hour in (hours[0], *sorted(ends))]
 
 
 def _backfill(

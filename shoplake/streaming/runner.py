@@ -14,6 +14,8 @@ _SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No output waits for a watermark, so old state can be dropped along with the next batch of data.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }

@@ -154,6 +154,7 @@ def _events(rng: random.Random) -> list[dict]:
     for kind in EVENT_TYPES:
         events.append(event(kind, "1969-12-31 23:59:59.5", "2026-01-06", **ids))
         events.append(event(kind, "2026-03-08 09:30", "2026-01-20", **ids))
+    events.append(event("purchase", "2026-01-13 00:00", **{**ids, "user_id": "u3", "price": float("inf")}))
     events.append(event("purchase", "2026-01-27 00:00", **{**ids, "user_id": "u2", "price": float("nan")}))
     return events
 

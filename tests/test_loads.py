@@ -81,6 +81,8 @@ def test_a_load_that_stored_only_its_newest_day_is_done_again(spark, warehouse,
     with stopped_at(StoredTable, "replace_days", after=True):
         load(spark, warehouse, USER_SESSIONS, FIRST + NEWER)
     shutil.rmtree(tmp_path / "warehouse/fct_user_sessions/session_date=2026-01-06")
+    with pytest.raises(RuntimeError, match="fct_user_sessions did not finish"):
+        run_daily(raw_tables(spark, FIRST), warehouse, layers=["reports"])
     load(spark, warehouse, USER_SESSIONS, FIRST + NEWER)
     assert purchases_by_day(warehouse) == [(1, 1), (3, 1), (5, 2), (6, 1), (7, 1)]
 
@@ -138,6 +140,8 @@ def test_a_batch_of_profile_changes_counts_once_across_a_stop(spark, warehouse,
         return rows_of(KeyedTable(warehouse, USER_PROFILES).read().select("order_count", "revenue", "last_device"))
 
     assert profiles() == [(2, 20.0, "tablet")]
+    with pytest.raises(ValueError, match="already in dim_user"):
+        merge_users(raw, warehouse, Batch(since=utc("2026-01-08")))
     for batch in (late, early):
         merge_users(raw, warehouse, batch)
     assert profiles() == [(2, 20.0, "tablet")]

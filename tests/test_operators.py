@@ -15,7 +15,7 @@ from shoplake.operators.components import connected_components
 from shoplake.operators.cooccurrence import sized_members, top_partners
 from shoplake.operators.itemsets import frequent_sets
 from shoplake.operators.quantiles import exact_quantiles
-from shoplake.operators.timeline import running, successions
+from shoplake.operators.timeline import SLOT, running, successions
 from shoplake.operators.walks import MAX_MATRIX_BYTES, page_rank
 from tests.brute_force import chance_of_success, stationary_shares
 from tests.builders import at, frame
@@ -40,10 +40,12 @@ def members_of(groups: list[set[str]]) -> list[tuple[int, str]]:
     return [(number, item) for number, group in enumerate(groups) for item in group]
 
 
-def test_running_sums_carry_across_slots(spark, rng):
+@pytest.mark.parametrize("busy", ["", "a", "ab"])
+def test_running_sums_carry_across_slots(spark, rng, busy):
     seconds = rng.sample(range(-4000, 4000), 300)
     rows = sorted((rng.choice("aab"), at("1970-01-01") + second * SECOND, rng.randrange(9)) for second in seconds)
-    totals = running(frame(spark, rows, "key string, at timestamp, n int"), "key", "at", F.sum, {"sum": F.col("n")})
+    timelines = frame(spark, rows, "key string, at timestamp, n int")
+    totals = running(timelines, "key", "at", F.col("key").isin(list(busy)), F.sum, {"sum": F.col("n")})
     expected = []
     for key in "ab":
         own = [row for row in rows if row[0] == key]
@@ -51,15 +53,16 @@ def test_running_sums_carry_across_slots(spark, rng):
     assert_same_rows(totals, expected)
 
 
-def test_successions_link_slots_and_skip_repeats(spark, rng):
-    moments = [at("2026-01-01") + rng.randrange(40) * 450 * SECOND for _ in range(120)]
+@pytest.mark.parametrize("busy", ["", "a", "abcd"])
+def test_successions_link_slots_and_skip_repeats(spark, rng, busy):
+    moments = [at("2026-01-01") + rng.randrange(40) * SLOT / 2 for _ in range(120)]
     rows = [(rng.choice("aaabc"), moment, rng.choice(["", "x", "y"])) for moment in moments] + [("d", moments[0], "x")]
     expected = []
     for key, own in groupby(sorted(rows), lambda row: row[0]):
         path = [item for item, _ in groupby(row[2] for row in own)]
         expected += [(key, *step) for step in pairwise([None, *path, None])]
     timelines = frame(spark, rows, "key string, at timestamp, item string")
-    assert_same_rows(successions(timelines, ["key"], "at", "item"), expected)
+    assert_same_rows(successions(timelines, ["key"], "at", F.col("key").isin(list(busy)), "item"), expected)
 
 
 def test_quantiles_are_exact_for_ties_extremes_and_a_null_group(spark, rng):

@@ -8,15 +8,18 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.catalog import QUERIES
 from shoplake.functions.times import epoch_micros
 from shoplake.models import marts
 from shoplake.operators.joins import lookup
 from shoplake.operators.ranking import greatest_per_key
+from shoplake.operators.timeline import busy_keys
 from shoplake.session import preferring
 from shoplake.sources import snapshot
 from shoplake.sources.scratch import CHECKPOINT_SETTING, drop_intermediate_tables, materialize, shared_folder
 from shoplake.sources.warehouse import TableSpec, Warehouse
 from tests.builders import data_files, event, raw_tables
+from tests.compare import assert_matches_sql
 
 ROWS = 120_000
 
@@ -46,6 +49,16 @@ def test_a_lookup_between_two_aggregates_still_splits_the_hot_key(skewed):
     assert min(tasks)[1] >= 8
 
 
+def test_only_the_hot_key_is_measured_as_busy(skewed):
+    assert skewed.where(busy_keys(skewed, "key")).select("key").distinct().collect() == [(0,)]
+
+
+@pytest.mark.parametrize("name", ["last_click_attribution", "linear_attribution", "journey_paths"])
+def test_cutting_busy_users_into_slots_changes_no_result(spark, snapshots, monkeypatch, name):
+    monkeypatch.setattr("shoplake.operators.timeline.MIN_BUSY_ROWS", 8)
+    assert_matches_sql(QUERIES[name](spark, snapshots["awkward"]), name, snapshots["awkward"])
+
+
 def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_one(skewed, tmp_path):
     spec = TableSpec(name="table", schema="value bigint, key bigint", partition_by=("key",))
     Warehouse(skewed.sparkSession, str(tmp_path)).store(spec, skewed.where(F.col("key") <= 1))
