@@ -62,14 +62,16 @@ _EVENT_SOURCES = ("--lake", "--snapshot")
 _MESSAGE_SOURCES = ("--topic", "--envelopes", "--kafka")
 
 
-def _raw(spark: SparkSession, args: Namespace) -> RawTables:
-    if args.snapshot:
-        return snapshot.raw_tables(spark, args.snapshot)
+def _existing_lake(spark: SparkSession, args: Namespace) -> Lake:
     lake = Lake(spark, args.lake)
     if not lake.location.exists():
         # A mistyped path would read as a lake without events, and a full refresh would then empty every table.
         raise SystemExit(f"there is no lake at {args.lake}")
-    return lake.raw_tables()
+    return lake
+
+
+def _raw(spark: SparkSession, args: Namespace) -> RawTables:
+    return snapshot.raw_tables(spark, args.snapshot) if args.snapshot else _existing_lake(spark, args).raw_tables()
 
 
 def _messages(spark: SparkSession, args: Namespace, streaming: bool) -> DataFrame:
@@ -106,7 +108,7 @@ def _import_history(spark: SparkSession, args: Namespace) -> None:
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write a lake and its quarantine as a new snapshot, for the ready-made queries to run on."""
-    snapshot.write(args.snapshot, Lake(spark, args.lake).raw_tables(), _quarantine(spark, args))
+    snapshot.write(args.snapshot, _existing_lake(spark, args).raw_tables(), _quarantine(spark, args))
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -128,7 +130,7 @@ def _stream_ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite lake folders into few files that hold only the last copy of each event."""
-    Lake(spark, args.lake).compact(args.days)
+    _existing_lake(spark, args).compact(args.days)
 
 
 def _expire(spark: SparkSession, args: Namespace) -> None:
@@ -150,9 +152,10 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
 def _repair(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the days of the daily marts that newly stored events belong to, however old."""
     raw, warehouse = _raw(spark, args), Warehouse(spark, args.warehouse)
+    new = _existing_lake(spark, args).written_since(args.since) if args.lake else Batch(since=args.since).of(raw)
     for mart in MARTS:
         if mart.is_daily:
-            days = repair_days(mart, raw, warehouse, Batch(since=args.since))
+            days = repair_days(mart, raw, warehouse, new)
             _log.info("Rebuilt %d days of %s", len(days), mart.name)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.columns import ColumnOrName
 from shoplake.functions.measures import comparable, share_of
-from shoplake.functions.times import utc_hour
+from shoplake.functions.times import utc_date, utc_hour
 from shoplake.models.marts import PRODUCT_PERFORMANCE, USER_SESSIONS, Mart
 from shoplake.sources.warehouse import TableSpec
 
@@ -76,11 +76,15 @@ def customer_ltv(sessions: DataFrame, top: int = TOP_CUSTOMERS) -> DataFrame:
     )
 
 
-def peak_traffic_hours(page_views: DataFrame) -> DataFrame:
-    """Page views per UTC weekday and hour, ranked. The ranking sees at most the 168 hours of a week."""
+def peak_traffic_hours(page_views: DataFrame, weight: str | None = None) -> DataFrame:
+    """Page views per UTC weekday and hour, ranked. The ranking sees at most the 168 hours of a week.
+
+    A row is one view, or as many as its column ``weight`` says.
+    """
+    weekday, hour = F.dayofweek(utc_date("occurred_at")), utc_hour("occurred_at")
     return (
-        page_views.groupBy(F.dayofweek("date_key").alias("weekday"), utc_hour("occurred_at").alias("hour_of_day"))
-        .agg(F.count("*").alias("total_events"))
+        page_views.groupBy(weekday.alias("weekday"), hour.alias("hour_of_day"))
+        .agg((F.sum(weight) if weight else F.count("*")).alias("total_events"))
         .select(
             F.element_at(F.lit(_WEEKDAYS), F.col("weekday")).alias("day_name"),
             "hour_of_day",
@@ -97,7 +101,7 @@ class Report(TableSpec):
     Files keep no order, so readers sort by ``order``. The sum of ``control_column`` is the table's checksum.
     """
 
-    build: Callable[[DataFrame], DataFrame]
+    build: Callable[..., DataFrame]
     source: Mart | None
     order: Callable[[], list[Column]]
     control_column: str

@@ -14,11 +14,12 @@ from shoplake.ingestion.jobs import DEFAULT_LOAD, ingest
 from shoplake.models import staging
 from shoplake.models.marts import MARTS
 from shoplake.models.reports import REPORTS, Report
+from shoplake.plans.hourly import hourly_page_views
 from shoplake.plans.incremental import LoadLog, Mode, load_mart, next_start
 from shoplake.quality.gate import GRAIN_CHECKS, Check, enforce
 from shoplake.schema import PAGE_VIEW
 from shoplake.session import concurrently
-from shoplake.sources.lake import Lake
+from shoplake.sources.lake import Lake, LakeTables
 from shoplake.sources.quarantine import Quarantine
 from shoplake.sources.raw import RawTables
 from shoplake.sources.warehouse import Warehouse
@@ -29,20 +30,30 @@ _log = logging.getLogger(__name__)
 
 
 def load_marts(raw: RawTables, warehouse: Warehouse, mode: Mode = Mode.REPLACE, late_days: int = 0) -> None:
-    """Bring all marts up to date side by side, each from its own start.
-
-    They share their events, so the part of a lake that any of them needs is parsed and deduplicated once.
-    """
-    if raw.in_lake:
-        starts = [next_start(mart, warehouse, mode, late_days) for mart in MARTS]
-        raw = (raw if None in starts else raw.since(min(starts))).materialized()
+    """Bring all marts up to date side by side, each from its own start."""
     concurrently(warehouse.spark, [partial(load_mart, mart, raw, warehouse, mode, late_days) for mart in MARTS])
 
 
 def write_report(report: Report, raw: RawTables, warehouse: Warehouse) -> None:
-    """Rebuild one report from its stored mart, or from the staged page views."""
-    source = warehouse[report.source].read() if report.source else staging.staged(raw, PAGE_VIEW)
-    warehouse[report].overwrite(report.build(source))
+    """Rebuild one report from its stored mart, or from all page views."""
+    if report.source:
+        rows = report.build(warehouse[report.source].read())
+    elif isinstance(raw, LakeTables):
+        rows = report.build(hourly_page_views(raw.lake, warehouse), weight="views")
+    else:
+        rows = report.build(staging.staged(raw, PAGE_VIEW))
+    warehouse[report].overwrite(rows)
+
+
+def _parsed_once(raw: RawTables, warehouse: Warehouse, mode: Mode, late_days: int) -> tuple[RawTables, RawTables]:
+    """The events that the marts need, and all events. The marts share theirs, so a lake's are parsed beforehand."""
+    if not raw.in_lake:
+        return raw, raw
+    starts = [next_start(mart, warehouse, mode, late_days) for mart in MARTS]
+    if None in starts:
+        everything = raw.materialized()
+        return everything, everything
+    return raw.since(min(starts)).materialized(), raw
 
 
 def run_daily(
@@ -63,7 +74,8 @@ def run_daily(
     if "marts" in layers:
         _log.info("Loading the marts in %s mode", mode.value)
         staging.create_views(raw)
-        load_marts(raw, warehouse, mode, late_days)
+        recent, raw = _parsed_once(raw, warehouse, mode, late_days)
+        load_marts(recent, warehouse, mode, late_days)
     elif stopped := [mart.name for mart in MARTS if LoadLog(warehouse, mart).was_stopped()]:
         raise RuntimeError(f"load the marts first: the last load of {', '.join(stopped)} did not finish")
     _log.info("Running %d checks on the marts", len(checks))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.times import DAY, instant, micros, period_number
 from shoplake.models.marts import Mart
-from shoplake.sources.batches import Batch
 from shoplake.sources.raw import RawTables
 from shoplake.sources.warehouse import Warehouse
 
@@ -98,14 +97,14 @@ def load_mart(mart: Mart, raw: RawTables, warehouse: Warehouse, mode: Mode = Mod
             table.append(rows)
 
 
-def repair_days(mart: Mart, raw: RawTables, warehouse: Warehouse, new: Batch) -> list[int]:
-    """Rebuild exactly those days of a daily mart that a ``new`` row belongs to, however old they are.
+def repair_days(mart: Mart, raw: RawTables, warehouse: Warehouse, new: RawTables) -> list[int]:
+    """Rebuild, from all ``raw`` rows, exactly those days of a daily mart that a ``new`` row belongs to.
 
     Returns the rebuilt days, counted from the epoch.
     """
     if not mart.is_daily:
         raise ValueError(f"{mart.name} is not stored by day")
-    touched = new.of(raw).events(*mart.event_types).select(period_number("timestamp", DAY)).dropna().distinct()
+    touched = new.events(*mart.event_types).select(period_number("timestamp", DAY)).dropna().distinct()
     days = {day for (day,) in touched.collect()}
     if days:
         warehouse[mart].replace_days(mart.build(raw.on_days(days)), lambda day: day in days)

@@ -10,10 +10,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.ingestion.jobs import ingest
 from shoplake.models.dimensions import CURRENT_SALES, USER_PROFILES
 from shoplake.models.marts import AD_CAMPAIGNS, PRODUCT_PERFORMANCE, SALES_TRANSACTIONS, USER_SESSIONS, Mart
-from shoplake.models.reports import TOP_PRODUCTS
-from shoplake.plans.daily import load_marts, run_daily, run_from_topic
+from shoplake.models.reports import PEAK_TRAFFIC_HOURS, TOP_PRODUCTS
+from shoplake.plans.daily import load_marts, run_daily, run_from_topic, write_report
 from shoplake.plans.incremental import Mode, load_mart, repair_days
 from shoplake.plans.upserts import merge_sales, merge_users
 from shoplake.quality.gate import GATE_RESULTS, STRICT_CHECKS, GateFailed
@@ -65,12 +66,22 @@ def inc_sales_with_lookback(
     return _loaded_twice(SALES_TRANSACTIONS, spark, data_dir, first_run, late_days)
 
 
+def inc_peak_traffic_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The peak hours of a lake with the history, renewed after ingesting the topic by rereading changed folders."""
+    lake, warehouse = Lake(spark, work_folder(spark, "lake")), Warehouse.fresh(spark)
+    lake.import_history(raw_tables(spark, data_dir))
+    write_report(PEAK_TRAFFIC_HOURS, lake.raw_tables(), warehouse)
+    ingest(topic_messages(spark, data_dir), lake)
+    write_report(PEAK_TRAFFIC_HOURS, lake.raw_tables(), warehouse)
+    return warehouse[PEAK_TRAFFIC_HOURS].read().orderBy(PEAK_TRAFFIC_HOURS.order())
+
+
 def late_day_repair(spark: SparkSession, data_dir: str, first_run: datetime = RUN_BEFORE_REPAIR) -> DataFrame:
     """The daily product table after a first build and a repair; ``rebuilt`` marks the repaired days."""
     warehouse = Warehouse.fresh(spark)
     then, now = then_and_now(raw_tables(spark, data_dir), first_run)
     load_mart(PRODUCT_PERFORMANCE, then, warehouse)
-    days = repair_days(PRODUCT_PERFORMANCE, now, warehouse, Batch(since=first_run))
+    days = repair_days(PRODUCT_PERFORMANCE, now, warehouse, Batch(since=first_run).of(now))
     return warehouse[PRODUCT_PERFORMANCE].read().withColumn("rebuilt", F.unix_date("date_key").isin(days))
 
 

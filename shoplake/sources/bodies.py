@@ -5,11 +5,13 @@ are null and unknown ones are ignored. A mistyped field never costs the row or i
 non-string in a text column becomes its JSON text, and a price that is no number becomes null.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.jsontext import STRICT_JSON, field_json
-from shoplake.functions.times import parse_iso
+from shoplake.functions.times import instant, parse_iso
 from shoplake.schema import DATE_FOLDERS, EVENT_FIELDS, ddl
 
 # The two fields that the lake adds to each body: when it arrived, and in which message if any.
@@ -49,7 +51,10 @@ def parse_bodies(rows: DataFrame, body: str, *kept: Column | str) -> DataFrame:
     return _typed(parsed.select("*", "_body.*").drop("_body"))
 
 
-def read_bodies(spark: SparkSession, folder: str) -> DataFrame:
+def read_bodies(spark: SparkSession, folder: str, written_since: datetime | None = None) -> DataFrame:
     """Like :func:`parse_bodies`, straight from date folders of JSON lines. Only the fields in use are decoded."""
     schema = ddl({**_FIELDS, **dict.fromkeys(DATE_FOLDERS, "string")})
-    return _typed(spark.read.schema(schema).options(**_OPTIONS).json(folder))
+    fields = spark.read.schema(schema).options(**_OPTIONS).json(folder)
+    if written_since is not None:
+        fields = fields.where(F.col("_metadata.file_modification_time") >= instant(written_since))
+    return _typed(fields)

@@ -7,8 +7,8 @@ An event's *address* is its folder and its id. Writing to an address again overw
 ingestion just appends the new copy, readers take the latest one, and compaction drops the others.
 """
 
-from collections.abc import Collection, Sequence
-from datetime import date
+from collections.abc import Callable, Collection, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,27 +123,50 @@ class Lake:
 
         ``every_copy`` skips that choice and its shuffle; on a compacted lake the rows are the same.
         """
+        if every_copy:
+            return RawTables(lambda kind: _raw_rows(self._copies_of(kind)), in_lake=True)
+        return LakeTables(self, lambda kind: _raw_rows(_latest(self._copies_of(kind))))
 
-        def load(event_type: str) -> DataFrame:
-            copies = self._copies_of(event_type)
-            return _with_raw_types(copies if every_copy else _latest(copies)).select(*RAW_COLUMNS)
+    def written_since(self, moment: datetime) -> RawTables:
+        """At least the copies in the files written from ``moment`` on. Older files are normally not opened."""
+        return RawTables(lambda kind: _raw_rows(self._copies_of(kind, moment)), in_lake=True)
 
-        return RawTables(load, in_lake=True)
+    def fingerprints(self, event_type: str) -> DataFrame | None:
+        """Per date folder of a type, a ``fingerprint`` that changes with any of its files, none of which is opened.
+
+        None if there are no folders to go by: before the first event, or while a rewrite is half done.
+        """
+        if (folder := self._settled_folder(event_type)) is None:
+            return None
+        files = self.spark.read.load(folder.path, "binaryFile").withColumns(_folder_numbers())
+        fingerprint = F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("fingerprint")
+        return files.groupBy(*DATE_FOLDERS).agg(fingerprint)
 
     def _add_rows(self, rows: DataFrame) -> None:
         event, event_type = F.struct(*EVENT_COLUMNS).alias("event"), F.col("folder_type").alias("event_type")
         self._lines.append(rows.select(event, "stored_at", event_type, *folder_names()), encode=_history_lines)
 
-    def _copies_of(self, event_type: str) -> DataFrame:
+    def _settled_folder(self, event_type: str) -> Location | None:
         folder = self._lines.partition(event_type)
-        if folder.exists() and self._lines.is_settled():
-            return read_bodies(self.spark, folder.path).withColumn("folder_type", F.lit(event_type))
-        return _copies(self._lines.read().where(F.col("event_type") == event_type))
+        return folder if folder.exists() and self._lines.is_settled() else None
+
+    def _copies_of(self, event_type: str, written_since: datetime | None = None) -> DataFrame:
+        if (folder := self._settled_folder(event_type)) is None:
+            return _copies(self._lines.read().where(F.col("event_type") == event_type))
+        return read_bodies(self.spark, folder.path, written_since).withColumn("folder_type", F.lit(event_type))
 
     def _lines_on(self, days: Collection[date]) -> DataFrame:
         return self._lines.read().where(folder_date().isin(list(days)))
 
 
+class LakeTables(RawTables):
+    """The raw tables over all current events of a ``lake``, so that what is known of its folders holds for them."""
+
+    def __init__(self, lake: Lake, load: Callable[[str], DataFrame]):
+        super().__init__(load, in_lake=True)
+        self.lake = lake
+
+
 def _arrival() -> Column:
     """A message's arrival as a JSON object. Its fields go last in the line, so no client can supply its own."""
     stored_at, message_id = F.unix_micros("stored_at").cast("string"), F.col("message_id").cast("string")
@@ -196,9 +219,16 @@ def _latest_lines(lines: DataFrame) -> DataFrame:
     return _latest(_copies(lines)).select("value", F.col("folder_type").alias("event_type"), *DATE_FOLDERS)
 
 
+def _folder_numbers() -> dict[str, Column]:
+    return {part: F.col(part).cast("int") for part in DATE_FOLDERS}
+
+
 def _with_raw_types(copies: DataFrame) -> DataFrame:
-    numbers = {part: F.col(part).cast("int") for part in DATE_FOLDERS}
-    return copies.withColumns({**numbers, "stored_at": F.timestamp_micros(STORED_AT)})
+    return copies.withColumns({**_folder_numbers(), "stored_at": F.timestamp_micros(STORED_AT)})
+
+
+def _raw_rows(copies: DataFrame) -> DataFrame:
+    return _with_raw_types(copies).select(*RAW_COLUMNS)
 
 
 def _described(copies: DataFrame) -> DataFrame:

@@ -23,6 +23,12 @@ _FOLDER_PARTITIONS = 2000
 _MERGING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def folders_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
+    """A filter that prunes a scan to the folders that ``rows`` belong in. Collects one name per folder."""
+    folder = F.concat_ws("/", *partition_by)
+    return folder.isin([name for (name,) in rows.select(folder).distinct().collect()])
+
+
 def _by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Shuffle rows so that each folder gets few files, yet a huge one is split among many tasks.
 
@@ -98,9 +104,8 @@ class StoredTable:
         return None
 
     def partitions_of(self, rows: DataFrame) -> Column:
-        """A filter that prunes a scan to the folders that ``rows`` belong in. Collects one name per folder."""
-        folder = F.concat_ws("/", *self.partition_by)
-        return folder.isin([name for (name,) in rows.select(folder).distinct().collect()])
+        """A filter that prunes a scan to the partitions that ``rows`` belong in."""
+        return folders_of(rows, self.partition_by)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace everything that the table holds."""

@@ -103,7 +103,8 @@ def test_a_repair_rebuilds_only_days_with_new_rows(spark, warehouse, tmp_path):
     load(spark, warehouse, USER_SESSIONS, FIRST)
     quiet_day = tmp_path / "warehouse/fct_user_sessions/session_date=2026-01-03"
     untouched = data_files(quiet_day)
-    days = repair_days(USER_SESSIONS, raw_tables(spark, FIRST + LATE[:1]), warehouse, Batch(since=utc("2026-01-06")))
+    raw = raw_tables(spark, FIRST + LATE[:1])
+    days = repair_days(USER_SESSIONS, raw, warehouse, new=Batch(since=utc("2026-01-06")).of(raw))
     assert days == [(date(2026, 1, 1) - date(1970, 1, 1)).days]
     assert purchases_by_day(warehouse) == [(1, 2), (3, 1), (5, 1)]
     assert data_files(quiet_day) == untouched

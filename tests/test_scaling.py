@@ -1,5 +1,6 @@
 """What keeps jobs fast on large and skewed data: pruned scans, early limits, split keys and shared folders."""
 
+import os
 import re
 from datetime import date
 from types import SimpleNamespace
@@ -14,12 +15,13 @@ from shoplake.models import marts
 from shoplake.operators.joins import lookup
 from shoplake.operators.ranking import greatest_per_key
 from shoplake.operators.timeline import busy_keys
+from shoplake.plans.hourly import FOLDER_HOURS, hourly_page_views
 from shoplake.session import preferring
 from shoplake.sources import snapshot
 from shoplake.sources.scratch import CHECKPOINT_SETTING, drop_intermediate_tables, materialize, shared_folder
 from shoplake.sources.warehouse import TableSpec, Warehouse
-from tests.builders import data_files, event, raw_tables
-from tests.compare import assert_matches_sql
+from tests.builders import at, data_files, event, raw_tables, utc
+from tests.compare import assert_matches_sql, rows_of
 
 ROWS = 120_000
 
@@ -89,6 +91,27 @@ def test_an_incremental_load_does_not_open_older_lake_folders(spark, lake, tmp_p
     assert [row.event_id for row in recent.collect()] == ["written-a-day-earlier"]
 
 
+def test_only_newly_written_lake_files_are_searched_for_late_events(spark, lake, tmp_path):
+    lake.import_history(raw_tables(spark, [event("purchase", "2026-01-17", event_id="old")]))
+    for name in data_files(tmp_path):
+        os.utime(tmp_path / name, (0, 0))
+    lake.import_history(raw_tables(spark, [event("purchase", "2026-01-17", event_id="late")]))
+    assert [row.event_id for row in lake.written_since(utc("1980-01-01")).purchases.collect()] == ["late"]
+
+
+def test_page_views_are_counted_again_only_in_folders_that_changed(spark, lake, warehouse):
+    def views_by_hour() -> list[tuple]:
+        return sorted(rows_of(hourly_page_views(lake, warehouse).select("occurred_at", "views")))
+
+    assert views_by_hour() == []
+    lake.import_history(raw_tables(spark, [event("page_view", f"2026-01-{day} 08:30") for day in (17, 18)]))
+    assert views_by_hour() == [(at("2026-01-17 08:00"), 1), (at("2026-01-18 08:00"), 1)]
+    correction = event("page_view", "2026-01-18 09:30")
+    lake.import_history(raw_tables(spark, [correction, {**correction, "event_id": "another"}]))
+    assert views_by_hour() == [(at("2026-01-17 08:00"), 1), (at("2026-01-18 09:00"), 2)]
+    assert sorted(rows_of(warehouse[FOLDER_HOURS].read().select("day"))) == [(17,), (18,), (18,)]
+
+
 def test_intermediate_tables_go_to_the_shared_folder_and_only_they_are_dropped(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
