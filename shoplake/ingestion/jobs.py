@@ -6,7 +6,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.columns import aliased
 from shoplake.functions.jsontext import extended, json_object, with_object_fields
 from shoplake.ingestion.validation import (
     ACCEPTED,
@@ -16,9 +15,7 @@ from shoplake.ingestion.validation import (
     judge_text,
     rejected_records,
 )
-from shoplake.schema import DATE_FOLDERS
-from shoplake.sources.folders import date_parts
-from shoplake.sources.lake import Lake, address_id
+from shoplake.sources.lake import Lake
 from shoplake.sources.quarantine import Quarantine
 from shoplake.sources.scratch import cached, materialize
 
@@ -46,17 +43,10 @@ def ingest(messages: DataFrame, lake: Lake, quarantine: Quarantine | None = None
 
 def merge_backlog(
     messages: DataFrame, lake: Lake, quarantine: Quarantine | None = None, load: str = DEFAULT_LOAD
-) -> DataFrame:
-    """Like :func:`ingest`, but rewrite the affected folders, so that overwritten copies are gone at once.
-
-    Returns the addresses at which a stored event was replaced.
-    """
+) -> None:
+    """Like :func:`ingest`, but rewrite the affected folders, so that overwritten copies are gone at once."""
     with _sound_events(messages, quarantine, load) as events:
-        stored = lake.copies(beside=events).select(address_id().alias("event_id"), "folder_type", *DATE_FOLDERS)
-        incoming = events.select("event_id", *aliased({"folder_type": "event_type", **date_parts("folder_date")}))
-        replaced = materialize(stored.distinct().join(incoming.distinct(), stored.columns), "replaced-addresses")
         lake.upsert(events)
-    return replaced
 
 
 def judge_again(records: DataFrame) -> DataFrame:

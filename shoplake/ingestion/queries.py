@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.times import utc_date
 from shoplake.ingestion.jobs import ingest, merge_backlog, replay_quarantine
-from shoplake.ingestion.validation import ADDRESS_COLUMNS, judge_messages
+from shoplake.ingestion.validation import ADDRESS_COLUMNS, accepted_events, judge_messages
+from shoplake.operators.joins import lookup
 from shoplake.schema import DATE_FOLDERS, EVENT_COLUMNS, RAW_COLUMNS
 from shoplake.sources import snapshot, topic
+from shoplake.sources.folders import date_parts
 from shoplake.sources.lake import Lake, address_id
 from shoplake.sources.quarantine import RETENTION, Quarantine
 from shoplake.sources.raw import RawTables
@@ -17,17 +19,11 @@ from shoplake.sources.scratch import work_folder
 
 EXPIRY_AS_OF = datetime(2026, 2, 2, tzinfo=UTC)
 
-
-def _new_lake(spark: SparkSession) -> Lake:
-    return Lake(spark, work_folder(spark, "lake"))
-
-
-def _new_quarantine(spark: SparkSession) -> Quarantine:
-    return Quarantine(spark, work_folder(spark, "quarantine"))
+_ADDRESS = ["event_type", *DATE_FOLDERS, "event_id"]
 
 
 def _restored_quarantine(spark: SparkSession, data_dir: str) -> Quarantine:
-    quarantine = _new_quarantine(spark)
+    quarantine = Quarantine.fresh(spark)
     quarantine.add(snapshot.quarantine_records(spark, data_dir), load="snapshot")
     return quarantine
 
@@ -44,21 +40,21 @@ def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic and return the quarantine: each rejected delivery with its error and payload."""
-    quarantine = _new_quarantine(spark)
-    ingest(snapshot.topic_messages(spark, data_dir), _new_lake(spark), quarantine)
+    quarantine = Quarantine.fresh(spark)
+    ingest(snapshot.topic_messages(spark, data_dir), Lake.fresh(spark), quarantine)
     return quarantine.records().select("message_id", *DATE_FOLDERS, "reason", "error", "payload")
 
 
 def raw_tables_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic and return the four typed raw tables over the resulting lake."""
-    lake = _new_lake(spark)
+    lake = Lake.fresh(spark)
     ingest(snapshot.topic_messages(spark, data_dir), lake)
     return _exposed_rows(lake.raw_tables())
 
 
 def lake_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a lake with its placeholders, load the whole event history, and return all that it holds."""
-    lake = _new_lake(spark)
+    lake = Lake.fresh(spark)
     lake.initialize()
     lake.import_history(snapshot.raw_tables(spark, data_dir))
     return _exposed_rows(lake.raw_tables(every_copy=True))
@@ -66,30 +62,31 @@ def lake_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the history with all its repeats, compact it, and return the one copy left at each address."""
-    lake = _new_lake(spark)
+    lake = Lake.fresh(spark)
     lake.import_history(snapshot.raw_tables(spark, data_dir))
     lake.compact()
     return lake.raw_tables(every_copy=True).events(type_column="folder_type").select("folder_type", *RAW_COLUMNS)
 
 
+def _shared_addresses(history: RawTables, backlog: DataFrame) -> DataFrame:
+    """The addresses that both a stored event and a sound message have."""
+    address = [address_id().alias("event_id"), "event_type", *DATE_FOLDERS]
+    sent = accepted_events(judge_messages(backlog)).withColumns(date_parts("folder_date"))
+    return lookup(history.events().select(*address), sent.select(*address).distinct(), _ADDRESS, "left_semi").distinct()
+
+
 def lake_backlog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic into a lake that holds the history; tell per address what the merge did."""
-    lake = _new_lake(spark)
-    lake.import_history(snapshot.raw_tables(spark, data_dir), keep_greatest=("stored_at", "timestamp", "price"))
-    replaced = merge_backlog(snapshot.topic_messages(spark, data_dir), lake, _new_quarantine(spark))
-    outcome = F.when(F.col("replaced"), "replaced").when(F.col("message_id").isNull(), "kept").otherwise("inserted")
+    history, backlog = snapshot.raw_tables(spark, data_dir), snapshot.topic_messages(spark, data_dir)
+    lake = Lake.fresh(spark)
+    lake.import_history(history, keep_greatest=("stored_at", "timestamp", "price"))
+    merge_backlog(backlog, lake, Quarantine.fresh(spark))
+    outcome = F.when(F.col("message_id").isNull(), "kept").when(F.col("is_shared"), "replaced").otherwise("inserted")
     return (
         lake.copies()
-        .withColumn("event_id", address_id())
-        .join(replaced.withColumn("replaced", F.lit(True)), replaced.columns, "left")
-        .select(
-            F.col("folder_type").alias("event_type"),
-            *DATE_FOLDERS,
-            "event_id",
-            F.col("timestamp").alias("occurred_at"),
-            "price",
-            outcome.alias("outcome"),
-        )
+        .withColumns({"event_id": address_id(), "event_type": F.col("folder_type")})
+        .join(_shared_addresses(history, backlog).withColumn("is_shared", F.lit(True)), _ADDRESS, "left")
+        .select(*_ADDRESS, F.col("timestamp").alias("occurred_at"), "price", outcome.alias("outcome"))
     )
 
 
@@ -111,5 +108,5 @@ def quarantine_retention(
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the quarantined records into a lake and return what became of each."""
-    outcomes = replay_quarantine(_restored_quarantine(spark, data_dir), _new_lake(spark))
+    outcomes = replay_quarantine(_restored_quarantine(spark, data_dir), Lake.fresh(spark))
     return outcomes.select("record_id", "outcome", *ADDRESS_COLUMNS)

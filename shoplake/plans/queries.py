@@ -23,7 +23,6 @@ from shoplake.sources.batches import Batch, cut_at, then_and_now
 from shoplake.sources.keyed import KeyedTable
 from shoplake.sources.lake import Lake
 from shoplake.sources.quarantine import Quarantine
-from shoplake.sources.scratch import work_folder
 from shoplake.sources.snapshot import raw_tables, topic_messages
 from shoplake.sources.warehouse import Warehouse
 
@@ -68,7 +67,7 @@ def inc_sales_with_lookback(
 
 def inc_peak_traffic_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peak hours of a lake with the history, renewed after ingesting the topic by rereading changed folders."""
-    lake, warehouse = Lake(spark, work_folder(spark, "lake")), Warehouse.fresh(spark)
+    lake, warehouse = Lake.fresh(spark), Warehouse.fresh(spark)
     lake.import_history(raw_tables(spark, data_dir))
     write_report(PEAK_TRAFFIC_HOURS, lake.raw_tables(), warehouse)
     ingest(topic_messages(spark, data_dir), lake)
@@ -121,16 +120,14 @@ def daily_run_gate_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top products report after running everything from the topic's messages on."""
-    folder = work_folder(spark, "platform")
-    warehouse = Warehouse(spark, f"{folder}/warehouse")
-    lake, quarantine = Lake(spark, f"{folder}/lake"), Quarantine(spark, f"{folder}/quarantine")
-    run_from_topic(topic_messages(spark, data_dir), lake, quarantine, warehouse)
+    warehouse = Warehouse.fresh(spark)
+    run_from_topic(topic_messages(spark, data_dir), Lake.fresh(spark), Quarantine.fresh(spark), warehouse)
     return warehouse[TOP_PRODUCTS].read().orderBy(TOP_PRODUCTS.order())
 
 
 def lake_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user-day table built from a JSON lake that holds the history: copies count once, placeholders count too."""
-    lake, warehouse = Lake(spark, work_folder(spark, "lake")), Warehouse.fresh(spark)
+    lake, warehouse = Lake.fresh(spark), Warehouse.fresh(spark)
     lake.initialize()
     lake.import_history(raw_tables(spark, data_dir))
     load_mart(USER_SESSIONS, lake.raw_tables(), warehouse)

@@ -21,6 +21,7 @@ from shoplake.sources.bodies import MESSAGE_ID, STORED_AT, parse_bodies, read_bo
 from shoplake.sources.files import Location
 from shoplake.sources.folders import date_parts, folder_date, folder_names
 from shoplake.sources.raw import RawTables
+from shoplake.sources.scratch import work_folder
 from shoplake.sources.table import NULL_FOLDER, StoredTable
 
 # The event that a new lake holds for each type, so that every raw table has a folder to read.
@@ -60,6 +61,11 @@ class Lake:
             file_format="text",
         )
 
+    @classmethod
+    def fresh(cls, spark: SparkSession) -> "Lake":
+        """An empty lake in a new work folder."""
+        return cls(spark, work_folder(spark, "lake"))
+
     def initialize(self) -> None:
         """Write the placeholder event of each type that has none yet."""
         missing = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(EVENT_TYPES))).alias("folder_type"))
@@ -104,15 +110,9 @@ class Lake:
         self._lines.recover()
         self._lines.rewrite(_latest_lines(self._lines.read() if days is None else self._lines_on(days)))
 
-    def copies(self, beside: DataFrame | None = None) -> DataFrame:
-        """Every stored copy of any type: ``folder_type``, the raw columns, ``message_id`` and the JSON ``body``.
-
-        ``beside`` restricts the scan to the folders that those events would go to.
-        """
-        lines = self._lines.read()
-        if beside is not None:
-            lines = lines.where(self._lines.partitions_of(_message_lines(beside)))
-        return _described(_copies(lines))
+    def copies(self) -> DataFrame:
+        """Every stored copy of any type: ``folder_type``, the raw columns, ``message_id`` and the JSON ``body``."""
+        return _described(_copies(self._lines.read()))
 
     def events(self) -> DataFrame:
         """The latest copy at each address, with the columns of :meth:`copies`."""

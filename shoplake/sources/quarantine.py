@@ -11,6 +11,7 @@ from shoplake.functions.times import instant, utc_date, utc_midnight
 from shoplake.schema import DATE_FOLDERS, ddl
 from shoplake.sources.files import Location
 from shoplake.sources.folders import date_parts, folder_date, folder_names
+from shoplake.sources.scratch import work_folder
 from shoplake.sources.table import StoredTable
 
 RETENTION = timedelta(days=14)
@@ -38,6 +39,11 @@ class Quarantine:
             file_format="text",
         )
 
+    @classmethod
+    def fresh(cls, spark: SparkSession) -> "Quarantine":
+        """An empty quarantine in a new work folder."""
+        return cls(spark, work_folder(spark, "quarantine"))
+
     def records(self) -> DataFrame:
         """All records with their fields, their folder and, as ``value``, their line.
 

@@ -34,8 +34,8 @@ def _streamed(stream: backfill.EventStream, spark: SparkSession, data_dir: str,
 
 def stream_ingest(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """The lake after ingesting the topic as a stream: the last arrival at each address, with its JSON body."""
-    lake = Lake(spark, work_folder(spark, "lake"))
-    quarantine = Quarantine(spark, work_folder(spark, "quarantine"))
+    lake = Lake.fresh(spark)
+    quarantine = Quarantine.fresh(spark)
     _stream_topic(partial(messages.start_ingest, lake=lake, quarantine=quarantine), spark, data_dir, slices)
     return lake.events().select(
         F.col("folder_type").alias("event_type"),

@@ -59,9 +59,9 @@ def assert_same_rows(actual, expected, ordered: bool = False) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame | pa.Table, name: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, name: str, data_dir: str, ordered: bool = False) -> None:
     """The result has the columns and rows of the plain SQL statement of that name."""
     actual = result.toArrow() if isinstance(result, DataFrame) else result
     expected = run_sql(expected_sql(name), data_dir)
     assert actual.column_names == expected.column_names
-    assert_same_rows(actual, expected)
+    assert_same_rows(actual, expected, ordered)

@@ -2,16 +2,20 @@
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from shoplake.catalog import QUERIES
 from shoplake.session import build_session
 from shoplake.sources.lake import Lake
 from shoplake.sources.quarantine import Quarantine
 from shoplake.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_snapshot
 from tests.builders import write_snapshot
+from tests.running import run_ahead
 
 _SETTINGS = {
     "spark.driver.memory": "8g",
@@ -44,6 +48,24 @@ def snapshots(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, snapshots) -> Iterator[dict[tuple[str, str], Future]]:
+    def run(name: str, snapshot: str) -> pa.Table:
+        return QUERIES[name](spark.newSession(), snapshots[snapshot]).toArrow()
+
+    yield from run_ahead(request, run)
+
+
+@pytest.fixture
+def result(results, name, snapshot) -> pa.Table:
+    return results[name, snapshot].result()
+
+
+@pytest.fixture
+def data_dir(snapshots, snapshot) -> str:
+    return snapshots[snapshot]
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, f"{tmp_path}/lake")

@@ -4,16 +4,23 @@ import inspect
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import product
 
 import pytest
 
 
+def of_queries(*names: str, on: tuple[str, ...] = ("large", "awkward")) -> pytest.MarkDecorator:
+    """Run a test per query and snapshot. It gets them through the fixtures ``result`` and ``data_dir``."""
+    return pytest.mark.parametrize(("name", "snapshot"), list(product(names, on)))
+
+
 def run_ahead(request: pytest.FixtureRequest, job: Callable) -> Iterator[dict[tuple, Future]]:
-    """For a fixture: start ``job`` for every selected test that uses it, with that test's parameters.
+    """For a module's fixture: start ``job`` for each selected test that uses it, with that test's parameters.
 
     Small Spark jobs leave most cores idle, so running them side by side saves most of the wait.
     """
-    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    in_module = (test for test in request.session.items if test.module is request.module)
+    tests = [test for test in in_module if request.fixturename in test.fixturenames]
     cases = [tuple(test.callspec.params[name] for name in inspect.signature(job).parameters) for test in tests]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {case: pool.submit(job, *case) for case in cases}

@@ -6,15 +6,10 @@ from itertools import combinations, groupby, pairwise
 
 import pytest
 
-from shoplake.analytics import queries
 from shoplake.expected import expected_sql
 from tests.brute_force import chance_of_success, stationary_shares
 from tests.compare import rows_of, run_sql
-
-
-@pytest.fixture(params=["large", "awkward"])
-def data_dir(request, snapshots) -> str:
-    return snapshots[request.param]
+from tests.running import of_queries
 
 
 def model_rows(name: str, columns: str, data_dir: str) -> list[tuple]:
@@ -28,47 +23,51 @@ def paths(rows: list[tuple]) -> dict[str, list[str]]:
     return {user: [item for item, _ in groupby(row[2] for row in own)] for user, own in by_user}
 
 
-def test_campaign_reach(spark, data_dir):
+@of_queries("approx_campaign_reach")
+def test_campaign_reach(result, data_dir):
     users = defaultdict(list)
     for *campaign, day, user in model_rows("stg_ad_clicks", "ad_source, campaign_id, date_key, user_id", data_dir):
         for period in (("day", day), ("week", day - timedelta(days=day.weekday())), ("all", None)):
             users[(*campaign, *period)].append(user)
-    estimates = rows_of(queries.approx_campaign_reach(spark, data_dir))
+    estimates = rows_of(result)
     assert Counter(row[:4] for row in estimates) == Counter(users.keys())
     for *key, click_rows, reached in estimates:
         assert click_rows == len(users[tuple(key)])
         assert reached == pytest.approx(len(set(users[tuple(key)]) - {None}), rel=0.05)
 
 
-def test_audience_overlap(spark, data_dir):
+@of_queries("approx_audience_overlap")
+def test_audience_overlap(result, data_dir):
     audiences = defaultdict(set)
     for source, user in model_rows("stg_ad_clicks", "ad_source, user_id", data_dir):
         if user is not None:
             audiences[source].add(user)
-    estimates = rows_of(queries.approx_audience_overlap(spark, data_dir))
+    estimates = rows_of(result)
     assert sorted(row[:2] for row in estimates) == list(combinations(sorted(audiences), 2))
     for a, b, *sizes in estimates:
         either, both = len(audiences[a] | audiences[b]), len(audiences[a] & audiences[b])
         assert sizes == pytest.approx([either, both], abs=0.03 * either)
 
 
-def test_heavy_hitters(spark, data_dir):
+@of_queries("approx_heavy_hitters")
+def test_heavy_hitters(result, data_dir):
     columns = ("user_id", "session_id", "product_id")
     views = model_rows("stg_page_views", ", ".join(columns), data_dir)
     counts = Counter(pair for view in views for pair in zip(columns, view) if pair[1] is not None)
-    estimates = rows_of(queries.approx_heavy_hitters(spark, data_dir))
+    estimates = rows_of(result)
     assert {row[:2] for row in estimates} >= {key for key, count in counts.items() if count >= 0.01 * len(views)}
     for column, value, estimate, total in estimates:
         assert total == len(views) and counts[column, value] >= 0.008 * total
         assert estimate == pytest.approx(counts[column, value], abs=0.002 * total)
 
 
-def test_quantiles_of_time_spent(spark, data_dir):
+@of_queries("approx_session_quantiles")
+def test_quantiles_of_time_spent(result, data_dir):
     user_days = model_rows("fct_user_sessions", "session_date, is_buyer, session_duration_seconds", data_dir)
     durations = defaultdict(list)
     for *group, seconds in user_days:
         durations[tuple(group)].append(seconds)
-    estimates = rows_of(queries.approx_session_quantiles(spark, data_dir))
+    estimates = rows_of(result)
     assert Counter(row[:2] for row in estimates) == Counter(durations.keys())
     for day, is_buyer, size, *quantiles in estimates:
         ordered = sorted(durations[day, is_buyer])
@@ -78,18 +77,20 @@ def test_quantiles_of_time_spent(spark, data_dir):
             assert any(abs(position - share * size) <= 0.005 * size + 1 for position in positions)
 
 
-def test_navigation_rank(spark, data_dir):
+@of_queries("product_navigation_rank")
+def test_navigation_rank(result, data_dir):
     views = model_rows("stg_page_views", "user_id, occurred_at, product_id", data_dir)
     moves = [move for path in paths(views).values() for move in pairwise(path)]
     scores = stationary_shares(sorted({view[2] for view in views} - {None}), Counter(moves))
     leaving, arriving = (Counter(ends) for ends in zip(*moves))
-    assert sorted(rows_of(queries.product_navigation_rank(spark, data_dir))) == [
+    assert sorted(rows_of(result)) == [
         (product, arriving[product], leaving[product], pytest.approx(score, rel=1e-3))
         for product, score in scores.items()
     ]
 
 
-def test_markov_attribution(spark, data_dir):
+@of_queries("markov_attribution")
+def test_markov_attribution(result, data_dir):
     purchases = model_rows("stg_purchase", "user_id, occurred_at", data_dir)
     bought_at = dict(sorted(purchases, key=lambda purchase: purchase[1], reverse=True))
     clicks = model_rows("stg_ad_clicks", "user_id, occurred_at, ad_source", data_dir)
@@ -103,4 +104,4 @@ def test_markov_attribution(spark, data_dir):
     for source, count in sorted(Counter(source for path in journeys.values() for source in set(path)).items()):
         without = chance_of_success(steps, source)
         expected.append((source, count, *(pytest.approx(x, abs=1e-9) for x in (base, without, 1 - without / base))))
-    assert sorted(rows_of(queries.markov_attribution(spark, data_dir))) == expected
+    assert sorted(rows_of(result)) == expected

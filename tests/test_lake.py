@@ -107,11 +107,11 @@ def test_compaction_that_stops_while_swapping_folders_loses_nothing(filled_lake,
 def test_a_backlog_replaces_stored_events_and_can_be_merged_again_after_a_stop(spark, filled_lake, tmp_path):
     other_day = data_files(tmp_path / JANUARY / "day=06")
     backlog = topic_frame(spark, [message(n, body(name, "2026-01-05", price=n)) for n, name in ((7, "a"), (8, "b"))])
-    assert rows_of(merge_backlog(backlog, filled_lake)) == [("a", "purchase", 2026, 1, 5)]
     with stopped_at(StoredTable, "_publish"):
         merge_backlog(backlog, filled_lake)
-    merge_backlog(backlog, filled_lake)
-    assert stored_prices(tmp_path / JANUARY / "day=05") == [7, 8]
+    for _ in range(2):
+        merge_backlog(backlog, filled_lake)
+        assert stored_prices(tmp_path / JANUARY / "day=05") == [7, 8]
     assert data_files(tmp_path / JANUARY / "day=06") == other_day
 
 

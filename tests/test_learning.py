@@ -6,9 +6,9 @@ from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from shoplake.catalog import QUERIES
 from shoplake.expected import expected_sql
 from shoplake.functions.times import MINUTE, SECOND
 from shoplake.learning import bots, propensity, recommendations, traffic, value
@@ -17,68 +17,67 @@ from shoplake.schema import CATALOG_SCHEMA
 from tests.brute_force import area_under_roc, best_k_means_cost
 from tests.builders import at, event, frame, raw_tables, utc
 from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.running import of_queries
 
-both_snapshots = pytest.mark.parametrize("size", ["large", "awkward"])
 
-
-def over_events(sql: str, data_dir: str):
+def over_events(sql: str, data_dir: str) -> pa.Table:
     return run_sql(f"WITH events AS ({expected_sql('raw_events')}) {sql}", data_dir)
 
 
-def checked(spark, name: str, data_dir: str, facts: str) -> pd.DataFrame:
+def checked(result: pa.Table, data_dir: str, facts: str) -> pd.DataFrame:
     """A query's result, once those of its columns that are plain ``facts`` have been compared with that SQL."""
-    result, expected = QUERIES[name](spark, data_dir).toArrow(), over_events(facts, data_dir)
+    expected = over_events(facts, data_dir)
     assert_same_rows(result.select(expected.column_names), expected)
     return result.to_pandas()
 
 
-@both_snapshots
-def test_purchase_propensity(spark, snapshots, size):
+@of_queries("purchase_propensity")
+def test_purchase_propensity(result, data_dir, snapshot):
     facts = """SELECT session_id, min(ts) FILTER (kind = 'add_to_cart') AS decided_at,
                       bool_or(kind = 'purchase') AS purchased
                FROM events WHERE session_id IS NOT NULL GROUP BY ALL HAVING decided_at >= '2026-01-19'"""
-    cases = checked(spark, "purchase_propensity", snapshots[size], facts)
+    cases = checked(result, data_dir, facts)
     assert cases.score.between(0, 1).all()
-    if size == "large":
+    if snapshot == "large":
         assert area_under_roc(cases.score, cases.purchased) >= 0.68
         assert cases.score.mean() == pytest.approx(cases.purchased.mean(), abs=0.05)
 
 
-@both_snapshots
-def test_customer_value_forecast(spark, snapshots, size):
+@of_queries("customer_value_forecast")
+def test_customer_value_forecast(result, data_dir, snapshot):
     facts = """SELECT user_id,
                       coalesce(sum(price) FILTER (kind = 'purchase' AND ts < '2026-01-19'), 0) AS past_revenue,
                       count(*) FILTER (kind = 'purchase' AND ts >= '2026-01-19') AS actual_orders,
                       coalesce(sum(price) FILTER (kind = 'purchase' AND ts >= '2026-01-19'), 0) AS actual_revenue
                FROM events WHERE user_id IS NOT NULL AND ts < '2026-02-02'
                GROUP BY ALL HAVING min(ts) < '2026-01-19'"""
-    users = checked(spark, "customer_value_forecast", snapshots[size], facts)
+    users = checked(result, data_dir, facts)
     assert users.buy_probability.between(0, 1).all()
     assert users.predicted_revenue.between(0, np.inf, inclusive="left").all()
-    if size == "large":
+    if snapshot == "large":
         assert area_under_roc(users.buy_probability, users.actual_orders > 0) >= 0.68
         assert 0.5 <= users.predicted_revenue.sum() / users.actual_revenue.sum() <= 2
 
 
-@both_snapshots
-def test_traffic_forecast(spark, snapshots, size):
+@of_queries("traffic_forecast")
+def test_traffic_forecast(result, data_dir, snapshot):
     facts = """SELECT location, hour_start,
                       count(*) FILTER (date_trunc('hour', ts) = hour_start) AS actual_views,
                       count(*) FILTER (date_trunc('hour', ts) = hour_start - INTERVAL 7 DAYS) AS week_before_views
                FROM events, range(TIMESTAMP '2026-01-26', TIMESTAMP '2026-02-02', INTERVAL 1 HOUR) AS week(hour_start)
                WHERE kind = 'page_view' GROUP BY ALL HAVING min(ts) < '2026-01-26'"""
-    hours = checked(spark, "traffic_forecast", snapshots[size], facts)
+    hours = checked(result, data_dir, facts)
     assert hours.predicted_views.between(0, np.inf, inclusive="left").all()
-    if size == "large":
+    if snapshot == "large":
         naive_error = np.linalg.norm(hours.week_before_views - hours.actual_views)
         assert np.linalg.norm(hours.predicted_views - hours.actual_views) <= 0.9 * naive_error
 
 
-@both_snapshots
-def test_shopper_clusters(spark, snapshots, size):
+@of_queries("shopper_clusters")
+def test_shopper_clusters(result, data_dir):
     counts = ", ".join(f"count(*) FILTER (kind = '{kind}') AS {name}" for name, kind in COUNTS.items())
     facts = f"SELECT user_id, {counts} FROM events WHERE user_id IS NOT NULL GROUP BY ALL"
-    users = checked(spark, "shopper_clusters", snapshots[size], facts)
+    users = checked(result, data_dir, facts)
     points = np.log1p(users[list(COUNTS)])
     assert set(users.cluster) == set(range(5))
     assert (users.groupby(list(COUNTS)).cluster.nunique() == 1).all()
@@ -86,24 +85,24 @@ def test_shopper_clusters(spark, snapshots, size):
     assert (users.distance**2).sum() <= 1.05 * best_k_means_cost(points.to_numpy(), 5)
 
 
-@both_snapshots
-def test_product_recommendations(spark, snapshots, size):
+@of_queries("product_recommendations")
+def test_product_recommendations(result, data_dir, snapshot):
     sql = """SELECT DISTINCT user_id, product_id, ts < '2026-01-19' FROM events JOIN product_catalog USING (product_id)
              WHERE kind != 'ad_click' AND user_id IS NOT NULL"""
     met, met_later = defaultdict(set), defaultdict(set)
-    for user, product, is_past in rows_of(over_events(sql, snapshots[size])):
+    for user, product, is_past in rows_of(over_events(sql, data_dir)):
         (met if is_past else met_later)[user].add(product)
-    catalog = {product for (product,) in rows_of(run_sql("SELECT product_id FROM product_catalog", snapshots[size]))}
+    catalog = {product for (product,) in rows_of(run_sql("SELECT product_id FROM product_catalog", data_dir))}
 
     picks = defaultdict(dict)
-    for user, rank, product, score in sorted(rows_of(QUERIES["product_recommendations"](spark, snapshots[size]))):
+    for user, rank, product, score in sorted(rows_of(result)):
         assert rank == len(picks[user]) + 1 and 0 < score <= min(picks[user].values(), default=1)
         picks[user][product] = score
     assert set(picks) <= set(met)
     for user, seen in met.items():
         assert set(picks[user]) <= catalog - seen and len(picks[user]) == min(10, len(catalog - seen))
 
-    if size == "large":
+    if snapshot == "large":
         users_of = Counter(product for seen in met.values() for product in seen)
         best_sellers = sorted(catalog, key=lambda product: (-users_of[product], product))
         hits, popular_hits = 0, 0
@@ -174,6 +173,7 @@ def test_scripts_score_as_bots_and_people_do_not(spark):
     assert set(scores.user_id[scores.is_suspect]) == {"scraper", "poller"}
 
 
-def test_the_shops_busiest_user_is_among_few_suspects(spark, snapshots):
-    scores = QUERIES["bot_scores"](spark, snapshots["large"]).toArrow().to_pandas()
+@of_queries("bot_scores", on=("large",))
+def test_the_shops_busiest_user_is_among_few_suspects(result):
+    scores = result.to_pandas()
     assert scores.is_suspect[scores.events.idxmax()] and scores.is_suspect.mean() < 0.01

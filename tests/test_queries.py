@@ -1,39 +1,22 @@
 """Every query on the shop's data, on awkward data and on none, against its plain SQL in DuckDB."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future
-
-import pyarrow as pa
-import pytest
-
 from shoplake.catalog import QUERIES, summary
 from shoplake.expected import has_expected_sql
 from tests.compare import assert_matches_sql
-from tests.running import run_ahead
-
-SNAPSHOTS = ("medium", "awkward", "empty")
-WITH_SQL = [name for name in QUERIES if has_expected_sql(name)]
-WITHOUT_SQL = [name for name in QUERIES if not has_expected_sql(name)]
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, snapshots) -> Iterator[dict[tuple[str, str], Future]]:
-    def run(name: str, snapshot: str) -> pa.Table:
-        return QUERIES[name](spark.newSession(), snapshots[snapshot]).toArrow()
+from tests.running import of_queries
 
-    yield from run_ahead(request, run)
+# The reports whose order leaves no ties open.
+ORDERED = ("rpt_user_engagement", "rpt_customer_ltv", "rpt_peak_traffic_hours")
 
 
-@pytest.mark.parametrize("snapshot", SNAPSHOTS)
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(results, snapshots, name, snapshot):
-    assert_matches_sql(results[name, snapshot].result(), name, snapshots[snapshot])
+@of_queries(*filter(has_expected_sql, QUERIES), on=("medium", "awkward", "empty"))
+def test_query_matches_its_sql(result, name, data_dir):
+    assert_matches_sql(result, name, data_dir, ordered=name in ORDERED)
 
 
-@pytest.mark.parametrize("snapshot", ["empty"])
-@pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_query_without_sql_returns_nothing_from_nothing(results, name, snapshot):
-    assert results[name, snapshot].result().num_rows == 0
+@of_queries(*(name for name in QUERIES if not has_expected_sql(name)), on=("empty",))
+def test_query_without_sql_returns_nothing_from_nothing(result):
+    assert result.num_rows == 0
 
 
 def test_every_query_says_what_it_returns():

@@ -12,10 +12,10 @@ from shoplake.expected import expected_sql
 from shoplake.sources import snapshot, topic
 from shoplake.sources.keyed import KeyedTable
 from shoplake.sources.warehouse import Warehouse
-from shoplake.streaming import backfill, carts, events, messages, queries
+from shoplake.streaming import backfill, carts, events, messages
 from tests.builders import at, data_files, event, raw_tables, utc
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.running import run_ahead
+from tests.running import of_queries, run_ahead
 
 SLICES = 3
 
@@ -91,18 +91,17 @@ def test_ingestion_survives_a_repeated_batch_and_idles_without_news(spark, snaps
     assert data_files(tmp_path) == caught_up
 
 
-@pytest.mark.parametrize("size", ["medium", "awkward"])
-def test_the_streamed_lake_holds_the_whole_body_of_each_last_arrival(spark, snapshots, size):
-    stored = queries.stream_ingest(spark, snapshots[size]).toArrow()
+@of_queries("stream_ingest")
+def test_the_streamed_lake_holds_the_whole_body_of_each_last_arrival(result, data_dir):
     winners = run_sql(
         f"""SELECT event_type, strftime(folder_date, '%Y'), strftime(folder_date, '%m'), strftime(folder_date, '%d'),
                    event_id, message_id, occurred_at
             FROM ({expected_sql("last_arrivals")})""",
-        snapshots[size],
+        data_dir,
     )
-    assert_same_rows(stored.drop_columns("body"), winners)
-    sent = dict(rows_of(run_sql("SELECT message_id, data FROM topic_messages", snapshots[size])))
-    for message_id, text in rows_of(stored.select(["message_id", "body"])):
+    assert_same_rows(result.drop_columns("body"), winners)
+    sent = dict(rows_of(run_sql("SELECT message_id, data FROM topic_messages", data_dir)))
+    for message_id, text in rows_of(result.select(["message_id", "body"])):
         assert "\n" not in text and json.loads(text) == json.loads(base64.b64decode(sent[message_id]))
 
 

@@ -115,8 +115,9 @@ def test_published_messages_decode_to_their_events(spark, snapshots, size):
         fields = json.loads(base64.b64decode(data, validate=True))
         assert None not in fields.values() and set(fields) <= set(EVENT_COLUMNS)
         fields["timestamp"] = at(fields["timestamp"].removesuffix("Z"))
-        if fields.get("price") == "NaN":
-            fields["price"] = float("nan")
+        # JSON has no numbers for these.
+        if fields.get("price") in ("NaN", "Infinity"):
+            fields["price"] = float(fields["price"])
         return tuple(fields.get(name) for name in EVENT_COLUMNS)
 
     published = rows_of(queries.publish_events(spark, snapshots[size]).select("data"))
