@@ -46,6 +46,7 @@ _OPTIONS = {
     "--kafka": {"nargs": 2, "metavar": ("SERVERS", "TOPIC"), "help": "a Kafka topic; needs Spark's Kafka connector"},
     "--load": {"default": jobs.DEFAULT_LOAD, "help": "names this input; under a new name it is simply appended"},
     "--merge": {"action": "store_true", "help": "rewrite the affected folders, dropping overwritten copies at once"},
+    "--name": {"default": "topic", "help": "tells apart the checkpoints of several sources that feed one lake"},
     "--every": {"help": 'keep running at this interval, such as "5 minutes"; by default catch up and stop'},
     "--days": {"nargs": "+", "type": date.fromisoformat, "help": "only these folder dates"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the time to measure age at; by default now"},
@@ -125,7 +126,8 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 def _stream_ingest(spark: SparkSession, args: Namespace) -> None:
     """Ingest messages as they arrive, going on from where the last run stopped."""
     arriving = _messages(spark, args, streaming=True)
-    messages.start_ingest(arriving, Lake(spark, args.lake), _quarantine(spark, args), args.every).awaitTermination()
+    lake, quarantine = Lake(spark, args.lake), _quarantine(spark, args)
+    messages.start_ingest(arriving, lake, quarantine, args.every, args.name).awaitTermination()
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -219,7 +221,7 @@ def _parser() -> ArgumentParser:
     add("export", _export, required=["--lake", "--snapshot"], optional=["--quarantine"])
     add("publish", _publish, _EVENT_SOURCES, ["--topic"])
     add("ingest", _ingest, _MESSAGE_SOURCES, ["--lake"], ["--quarantine", "--load", "--merge"])
-    add("stream-ingest", _stream_ingest, _MESSAGE_SOURCES, ["--lake"], ["--quarantine", "--every"])
+    add("stream-ingest", _stream_ingest, _MESSAGE_SOURCES, ["--lake"], ["--quarantine", "--name", "--every"])
     add("compact", _compact, required=["--lake"], optional=["--days"])
     add("expire", _expire, required=["--quarantine"], optional=["--as-of", "--retention-days"])
     add("replay", _replay, required=["--quarantine", "--lake"])

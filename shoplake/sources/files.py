@@ -56,9 +56,9 @@ class Location:
         return self._file_system.createNewFile(self._hadoop_path)
 
     @contextmanager
-    def new_subfolder(self) -> Iterator["Location"]:
+    def new_subfolder(self, prefix: str = "") -> Iterator["Location"]:
         """Make a uniquely named subfolder, and remove it again if the block ends without an error."""
-        folder = self / uuid4().hex
+        folder = self / f"{prefix}{uuid4().hex}"
         folder._file_system.mkdirs(folder._hadoop_path)
         yield folder
         folder._file_system.delete(folder._hadoop_path, True)

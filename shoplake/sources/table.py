@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
+from secrets import randbits
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from shoplake.sources.scratch import cached
 # What Spark writes in the name of a partition folder for a null value.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-_READY = "ready."
+_READY = "+ready+"
 _PUBLISHED = "published"
 
 # The most shuffle partitions that Spark keeps exact sizes for, and the settings under which empty ones cost no task.
@@ -143,8 +144,9 @@ class StoredTable:
             return
         with self._stages.new_subfolder() as stage:
             rows.select(*self.columns).write.parquet((stage / "rows").path)
-            (stage / f"{_READY}{batch}").mark()
-            self._publish(stage, batch)
+            # The sign that the rows are complete goes before they do, so a half-removed stage is never published.
+            with stage.new_subfolder(prefix=f"{batch}{_READY}"):
+                self._publish(stage, batch)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str = "") -> bool:
         """Upsert: fold ``changes`` into the partitions that they fall in.
@@ -193,7 +195,7 @@ class StoredTable:
         for stage in (self._stages / name for name in self._stages.names()):
             markers = stage.names()
             if _PUBLISHED not in markers:
-                found += [(stage, marker.removeprefix(_READY)) for marker in markers if marker.startswith(_READY)]
+                found += [(stage, marker.rpartition(_READY)[0]) for marker in markers if _READY in marker]
         return found
 
     def _staged_rows(self, stage: Location) -> DataFrame:
@@ -215,5 +217,7 @@ class StoredTable:
             rows = _by_folder(rows, self.partition_by)
         rows = (encode(rows) if encode else rows).select(*self.columns)
         writer = rows.write.partitionBy(*self.partition_by).option("partitionOverwriteMode", overwrite_scope)
+        # Hadoop commits all task output that it finds under this number, even what a killed job left behind.
+        writer = writer.option("mapreduce.job.application.attempt.id", randbits(31))
         with _file_settings(rows.sparkSession):
             writer.save(self.location.path, self.file_format, mode)

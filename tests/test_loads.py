@@ -99,6 +99,14 @@ def test_sales_are_appended_strictly_after_the_newest_and_once_across_a_stop(spa
     assert first_files.items() <= data_files(tmp_path).items()
 
 
+def test_task_output_that_a_killed_job_left_behind_is_never_published(spark, warehouse, tmp_path):
+    load(spark, warehouse, SALES_TRANSACTIONS, FIRST)
+    left_behind = tmp_path / "warehouse/fct_sales_transactions/_temporary/0/task_202601080000_0001_m_000000"
+    SALES_TRANSACTIONS.build(raw_tables(spark, NEWER)).write.parquet(str(left_behind))
+    load(spark, warehouse, SALES_TRANSACTIONS, FIRST + NEWER)
+    assert warehouse[SALES_TRANSACTIONS].read().count() == len(FIRST + NEWER)
+
+
 def test_a_repair_rebuilds_only_days_with_new_rows(spark, warehouse, tmp_path):
     load(spark, warehouse, USER_SESSIONS, FIRST)
     quiet_day = tmp_path / "warehouse/fct_user_sessions/session_date=2026-01-03"
