@@ -12,7 +12,8 @@ from shoplake.functions.times import MICROSECOND, WEEK, period_number, shifted
 from shoplake.models.staging import CAMPAIGN, staged
 from shoplake.operators.chains import removal_effects
 from shoplake.operators.joins import lookup
-from shoplake.operators.timeline import busy_keys, running, successions
+from shoplake.operators.skew import busy_keys
+from shoplake.operators.timeline import running, successions
 from shoplake.schema import AD_CLICK, PURCHASE
 from shoplake.sources.raw import RawTables
 from shoplake.sources.scratch import materialize
@@ -26,7 +27,7 @@ def _of_known_users(raw: RawTables, event_type: str) -> DataFrame:
 
 
 def _is_busy_user(raw: RawTables) -> Column:
-    return busy_keys(raw.events(AD_CLICK, PURCHASE), "user_id")
+    return busy_keys(raw.events(AD_CLICK, PURCHASE).where(F.col("user_id").isNotNull()), "user_id")
 
 
 def _clicks_per_campaign(raw: RawTables) -> DataFrame:

@@ -10,7 +10,8 @@ from shoplake.functions.columns import as_rows
 from shoplake.functions.measures import total
 from shoplake.operators.cooccurrence import sized_members, top_partners
 from shoplake.operators.itemsets import frequent_sets
-from shoplake.operators.timeline import busy_keys, successions
+from shoplake.operators.skew import busy_keys
+from shoplake.operators.timeline import successions
 from shoplake.operators.walks import page_rank
 from shoplake.schema import ADD_TO_CART, PAGE_VIEW, PURCHASE
 from shoplake.sources.raw import RawTables

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.measures import count_of, is_type, last_known, purchase_revenue, share_of
 from shoplake.functions.times import DAY, MINUTE, micros, period_number, seconds_between, shifted, utc_date
 from shoplake.operators.joins import lookup
-from shoplake.operators.timeline import busy_keys
+from shoplake.operators.skew import busy_keys
 from shoplake.schema import AD_CLICK, ADD_TO_CART, EVENT_TYPES, PAGE_VIEW, PURCHASE
 from shoplake.sources.raw import RawTables
 from shoplake.sources.scratch import materialize

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,3 +28,9 @@ QUERIES: dict[str, Query] = {
 def summary(name: str) -> str:
     """One line on what a query returns."""
     return inspect.getdoc(QUERIES[name]).splitlines()[0]
+
+
+def time_parameter(name: str) -> str | None:
+    """The keyword by which a query takes its split, cutoff or as-of time, if it has one."""
+    parameters = inspect.signature(QUERIES[name]).parameters.values()
+    return next((parameter.name for parameter in parameters if parameter.annotation is datetime), None)

@@ -7,8 +7,9 @@ from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.catalog import QUERIES, summary
+from shoplake.catalog import QUERIES, summary, time_parameter
 from shoplake.ingestion import jobs
+from shoplake.ingestion.validation import as_raw_tables
 from shoplake.models import staging
 from shoplake.models.marts import MARTS
 from shoplake.models.reports import REPORTS
@@ -27,7 +28,7 @@ from shoplake.streaming import carts, events, messages
 
 _log = logging.getLogger(__name__)
 
-_TOPIC_STREAMS = {"sales": messages.start_live_sales, "reject-alerts": messages.start_reject_alerts}
+_MESSAGE_STREAMS = {"sales": messages.start_live_sales, "reject-alerts": messages.start_reject_alerts}
 _EVENT_STREAMS = {
     "user-sessions": events.start_user_sessions,
     "hourly-traffic": events.start_hourly_traffic,
@@ -57,6 +58,7 @@ _OPTIONS = {
     "--strict": {"action": "store_true", "help": "also demand that every sale has a price and an id of its own"},
     "--since": {"type": datetime.fromisoformat, "help": "the events that the lake got from this time on"},
     "--until": {"type": datetime.fromisoformat, "help": "the events that the lake got before this time"},
+    "--at": {"type": datetime.fromisoformat, "help": "the query's split, cutoff or as-of time, if it has one"},
     "--output": {"help": "write the result to this new Parquet folder; by default its first rows are shown"},
 }
 _EVENT_SOURCES = ("--lake", "--snapshot")
@@ -168,16 +170,17 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     merge_users(raw, warehouse, batch)
 
 
-def _follow_topic(spark: SparkSession, args: Namespace) -> None:
-    """Keep a live table current from the topic."""
-    arriving = _messages(spark, args, streaming=True)
-    _TOPIC_STREAMS[args.table](arriving, Warehouse(spark, args.warehouse), args.every).awaitTermination()
-
-
-def _follow_events(spark: SparkSession, args: Namespace) -> None:
-    """Keep a live table current from the files that are added to a snapshot's raw tables."""
-    arriving = snapshot.raw_streams(spark, args.snapshot)
-    _EVENT_STREAMS[args.table](arriving, Warehouse(spark, args.warehouse), args.every).awaitTermination()
+def _follow(spark: SparkSession, args: Namespace) -> None:
+    """Keep a live table current, from messages or from the files that are added to a snapshot's raw tables."""
+    if args.table in _MESSAGE_STREAMS:
+        if args.snapshot:
+            raise SystemExit(f"{args.table} is built from messages, not from raw tables")
+        start, source = _MESSAGE_STREAMS[args.table], _messages(spark, args, streaming=True)
+    elif args.snapshot:
+        start, source = _EVENT_STREAMS[args.table], snapshot.raw_streams(spark, args.snapshot)
+    else:
+        start, source = _EVENT_STREAMS[args.table], as_raw_tables(_messages(spark, args, streaming=True))
+    start(source, Warehouse(spark, args.warehouse), args.every).awaitTermination()
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -192,7 +195,10 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a snapshot."""
-    _deliver(QUERIES[args.name](spark, args.snapshot), args)
+    parameter = time_parameter(args.name)
+    if args.at and not parameter:
+        raise SystemExit(f"{args.name} takes no time")
+    _deliver(QUERIES[args.name](spark, args.snapshot, **({parameter: args.at} if args.at else {})), args)
 
 
 def _parser() -> ArgumentParser:
@@ -228,13 +234,11 @@ def _parser() -> ArgumentParser:
     add("daily", _daily, _EVENT_SOURCES, ["--warehouse"], ["--only", "--mode", "--late-days", "--strict"])
     add("repair", _repair, _EVENT_SOURCES, ["--warehouse", "--since"])
     add("merge", _merge, _EVENT_SOURCES, ["--warehouse", "--until"], ["--since"])
-    follow_topic = add("follow-topic", _follow_topic, _MESSAGE_SOURCES, ["--warehouse"], ["--every"])
-    follow_topic.add_argument("table", choices=_TOPIC_STREAMS)
-    follow_events = add("follow-events", _follow_events, required=["--snapshot", "--warehouse"], optional=["--every"])
-    follow_events.add_argument("table", choices=_EVENT_STREAMS)
+    follow = add("follow", _follow, [*_MESSAGE_SOURCES, "--snapshot"], ["--warehouse"], ["--every"])
+    follow.add_argument("table", choices=[*_MESSAGE_STREAMS, *_EVENT_STREAMS])
     sql = add("sql", _sql, _EVENT_SOURCES, optional=["--warehouse", "--output"])
     sql.add_argument("statement")
-    query = add("query", _query, required=["--snapshot"], optional=["--output"])
+    query = add("query", _query, required=["--snapshot"], optional=["--at", "--output"])
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the command 'list'")
     commands.add_parser("list", help="List the ready-made queries.")
     return parser

@@ -9,7 +9,8 @@ from shoplake.functions.measures import is_type
 from shoplake.functions.times import instant
 from shoplake.learning.classifier import fit_probability
 from shoplake.operators.joins import lookup
-from shoplake.operators.timeline import busy_keys, running
+from shoplake.operators.skew import busy_keys
+from shoplake.operators.timeline import running
 from shoplake.schema import AD_CLICK, PAGE_VIEW, PURCHASE, UNKNOWN_SOURCE
 from shoplake.sources.raw import RawTables
 from shoplake.sources.scratch import materialize

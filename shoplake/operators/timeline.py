@@ -3,7 +3,7 @@
 A window partitioned by user sorts all of a scripted user's events in one task. Here the timeline of a
 busy key is cut into short slots that are processed independently. A second window then links the slots;
 it sees a row or two per slot, so its size depends on the calendar and not on the traffic. All other keys
-go through a single window. Which keys count as busy affects only the speed, never the result.
+go through a single window. ``is_busy`` tells the two kinds apart; see :mod:`shoplake.operators.skew`.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -16,17 +16,6 @@ from shoplake.functions.times import MINUTE, period_number
 
 SLOT = 5 * MINUTE
 
-MIN_BUSY_ROWS = 10_000
-# Any further key holds under a twenty-thousandth of all rows, which one task can sort.
-MAX_BUSY_KEYS = 20_000
-
-
-def busy_keys(rows: DataFrame, key: str) -> Column:
-    """A filter for the keys that have very many ``rows``, measured by one pass over that column."""
-    code = F.xxhash64(key)
-    counts = rows.dropna(subset=key).groupBy(code).count().where(F.col("count") >= MIN_BUSY_ROWS)
-    return code.isin([busy for busy, _ in counts.orderBy(F.desc("count")).take(MAX_BUSY_KEYS)])
-
 
 def running(
     rows: DataFrame,

@@ -47,8 +47,9 @@ def test_two_days_from_pushed_messages_to_sql_over_the_reports(run, tmp_path):
     assert rows_of(pq.read_table(tmp_path / "answer")) == [(3, 60.0)]
 
     run("export --lake @lake --quarantine @quarantine --snapshot @snapshot")
-    run("query quarantine_triage --snapshot @snapshot --output @triage")
-    assert rows_of(pq.read_table(tmp_path / "triage", columns=["records", "longest_payload"])) == [(1, len("torn"))]
+    for day, kept in (("2026-02-02", [("torn",)]), ("2026-02-03", [])):
+        run(f"query quarantine_retention --snapshot @snapshot --at {day} --output @{day}")
+        assert rows_of(pq.read_table(tmp_path / day, columns=["payload"])) == kept
     run("expire --quarantine @quarantine --as-of 2026-02-03")
     assert json_lines(tmp_path / "quarantine") == []
 
@@ -59,7 +60,7 @@ def test_history_is_published_ingested_and_followed(run, tmp_path):
     run("ingest --topic @topic --lake @lake --merge")
     assert [line["price"] for line in json_lines(tmp_path / "lake")] == [5.0]
 
-    run("follow-topic sales --topic @topic --warehouse @warehouse")
+    run("follow sales --topic @topic --warehouse @warehouse")
     run("merge --lake @lake --warehouse @warehouse --until 2026-01-20")
     run("repair --lake @lake --warehouse @warehouse --since 2026-01-01")
     revenues = {"live_sales": "revenue", "current_sales": "revenue", "fct_user_sessions": "total_session_revenue"}
@@ -67,6 +68,16 @@ def test_history_is_published_ingested_and_followed(run, tmp_path):
         assert rows_of(pq.read_table(tmp_path / "warehouse" / table, columns=[column])) == [(5.0,)]
 
 
+def test_conversions_are_matched_straight_from_pushed_messages(run, tmp_path):
+    purchase = body("order", "2026-01-19T10:30", session_id="s")
+    late_click = body("click", "2026-01-19T10:00", "ad_click", session_id="s")
+    for name, published, content in (("first", "2026-01-19T10:31", purchase), ("next", "2026-01-20T09:00", late_click)):
+        push(tmp_path / "pushed", name, published, content)
+        run("follow conversions --envelopes @pushed --warehouse @warehouse")
+    matches = pq.read_table(tmp_path / "warehouse/click_conversions", columns=["click_id", "transaction_id"])
+    assert rows_of(matches) == [("click", "order")]
+
+
 def test_a_failed_gate_shows_in_the_exit_status(run, tmp_path):
     write_snapshot(tmp_path / "snapshot", [event("purchase", "2026-01-19")])
     assert run("daily --snapshot @snapshot --warehouse @warehouse --strict") == 1

@@ -14,7 +14,7 @@ from shoplake.functions.times import epoch_micros
 from shoplake.models import marts
 from shoplake.operators.joins import lookup
 from shoplake.operators.ranking import greatest_per_key
-from shoplake.operators.timeline import busy_keys
+from shoplake.operators.skew import busy_keys
 from shoplake.plans.hourly import FOLDER_HOURS, hourly_page_views
 from shoplake.session import preferring
 from shoplake.sources import snapshot
@@ -57,7 +57,7 @@ def test_only_the_hot_key_is_measured_as_busy(skewed):
 
 @pytest.mark.parametrize("name", ["last_click_attribution", "linear_attribution", "journey_paths"])
 def test_cutting_busy_users_into_slots_changes_no_result(spark, snapshots, monkeypatch, name):
-    monkeypatch.setattr("shoplake.operators.timeline.MIN_BUSY_ROWS", 8)
+    monkeypatch.setattr("shoplake.operators.skew.MIN_BUSY_ROWS", 8)
     assert_matches_sql(QUERIES[name](spark, snapshots["awkward"]), name, snapshots["awkward"])
 
 
