@@ -1,11 +1,10 @@
 """A table kept as plain files in Hive-style folders, with writes that can be repeated after a stop."""
 
 from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
 from secrets import randbits
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +22,18 @@ _PUBLISHED = "published"
 _FOLDER_PARTITIONS = 2000
 _MERGING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 
+_FILE_SETTINGS = {
+    # Writing many small folders is slow whatever their size, so it is not squeezed into one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+    # A task has rows for a few folders, which it writes side by side instead of sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "64",
+    # A few dozen folders are listed without a job, and more of them without a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # Unlike the legacy INT96, this type has Parquet statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 
 def folders_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
     """A filter that prunes a scan to the folders that ``rows`` belong in. Collects one name per folder."""
@@ -40,21 +51,6 @@ def _by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *([_FOLDER_PARTITIONS] if merges else []), *partition_by)
 
 
-def _file_settings(spark: SparkSession) -> AbstractContextManager:
-    settings = {
-        # Writing many small folders is slow whatever their size, so it is not squeezed into one task.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
-        # A task has rows for a few folders, which it writes side by side instead of sorting them first.
-        "spark.sql.maxConcurrentOutputFileWriters": "64",
-        # Folders are listed by a single wave of tasks, and a few dozen of them by no job at all.
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-        # Unlike the legacy INT96, this type has Parquet statistics, so time filters skip row groups.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    }
-    return preferring(spark, settings)
-
-
 class StoredTable:
     """Files with a fixed schema in one folder. A table takes one writer at a time.
 
@@ -76,7 +72,7 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The stored rows; none if nothing was written yet. A stopped rewrite shows as complete."""
         if self.has_files():
-            with _file_settings(self.spark):
+            with preferring(self.spark, _FILE_SETTINGS):
                 rows = self.spark.read.load(self.location.path, self.file_format, self.schema).select(*self.columns)
         else:
             rows = self._no_rows()
@@ -219,5 +215,5 @@ class StoredTable:
         writer = rows.write.partitionBy(*self.partition_by).option("partitionOverwriteMode", overwrite_scope)
         # Hadoop commits all task output that it finds under this number, even what a killed job left behind.
         writer = writer.option("mapreduce.job.application.attempt.id", randbits(31))
-        with _file_settings(rows.sparkSession):
+        with preferring(rows.sparkSession, _FILE_SETTINGS):
             writer.save(self.location.path, self.file_format, mode)

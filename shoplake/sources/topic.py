@@ -10,12 +10,13 @@ from shoplake.sources.raw import RawTables
 
 _ENVELOPE_SCHEMA = "message struct<data: string, messageId: string, publishTime: string>"
 _KAFKA_PARTITION_BITS = 16
+_ENOUGH_FILES = 16
 
 
 def _on_every_core(rows: DataFrame) -> DataFrame:
-    """Coding a message costs far more than moving it, so too few files to occupy every core are spread out."""
+    """Coding a message costs far more than moving it, so a handful of files is spread over all cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if len(rows.inputFiles()) < min(cores, _ENOUGH_FILES) else rows
 
 
 def encode_events(raw: RawTables) -> DataFrame:

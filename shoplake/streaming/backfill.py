@@ -26,7 +26,7 @@ from shoplake.sources.warehouse import Warehouse
 from shoplake.streaming import carts, events
 
 MIN_SLICES = 2
-ROWS_PER_CORE_AND_SLICE = 2_000_000
+ROWS_PER_SLICE = 2_000_000_000
 
 _TIMES = ("timestamp", "stored_at")
 
@@ -80,8 +80,8 @@ def _borders(tables: Collection[DataFrame], arrival: str, slices: int | None) ->
     arrivals = reduce(DataFrame.union, (table.select(period_number(arrival, HOUR).alias("hour")) for table in tables))
     hours, counts = zip(*sorted(arrivals.groupBy("hour").count().collect()) or [(0, 0)])
     so_far = list(accumulate(counts))
-    rows, cores = so_far[-1], arrivals.sparkSession.sparkContext.defaultParallelism
-    slices = slices or max(MIN_SLICES, math.ceil(rows / (cores * ROWS_PER_CORE_AND_SLICE)))
+    rows = so_far[-1]
+    slices = slices or max(MIN_SLICES, math.ceil(rows / ROWS_PER_SLICE))
     ends = {hours[bisect_left(so_far, rows * number // slices)] + 1 for number in range(1, slices + 1)}
     return [hour * micros(HOUR) for hour in (hours[0], *sorted(ends))]
 
@@ -97,8 +97,11 @@ def _backfill(
         arrived = tables[name].where(F.col(arrival).between(instant(since), instant(until - 1)))
         arrived.write.parquet(f"{snapshot.table_path(feed.path, name)}/{since}-to-{until}", mode="overwrite")
 
-    for since, until in pairwise(_borders(tables.values(), arrival, slices)):
-        fed, consumed = (feed / "_progress" / f"{since}-to-{until}.{step}" for step in ("fed", "consumed"))
+    spans, progress = list(pairwise(_borders(tables.values(), arrival, slices))), feed / "_progress"
+    if {name.partition(".")[0] for name in progress.names()} - {f"{since}-to-{until}" for since, until in spans}:
+        raise ValueError(f"{feed.path} was fed in other slices, so going on would feed some rows twice")
+    for since, until in spans:
+        fed, consumed = (progress / f"{since}-to-{until}.{step}" for step in ("fed", "consumed"))
         if not fed.exists():
             concurrently(feed.spark, [partial(write_slice, name, since, until) for name in tables])
             fed.mark()

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoplake.session import preferring
@@ -21,11 +21,16 @@ _SETTINGS = {
 }
 
 
+def _state_partitions(spark: SparkSession) -> dict[str, str]:
+    """One per core, where the cores are known. They are never merged, and each is a store to commit in every batch."""
+    context = spark.sparkContext
+    is_local = context.master.startswith("local")
+    return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)} if is_local else {}
+
+
 def _start(writer: DataStreamWriter, checkpoint: Location, every: str | None) -> StreamingQuery:
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    # State partitions are never merged at run time, and each costs a store to open and commit in every batch.
-    partitions = {"spark.sql.shuffle.partitions": str(checkpoint.spark.sparkContext.defaultParallelism)}
-    with preferring(checkpoint.spark, _SETTINGS | partitions):
+    with preferring(checkpoint.spark, _SETTINGS | _state_partitions(checkpoint.spark)):
         return triggered.option("checkpointLocation", checkpoint.path).start()
 
 

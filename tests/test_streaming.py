@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.expected import expected_sql
 from shoplake.sources import snapshot, topic
@@ -15,7 +16,7 @@ from shoplake.sources.warehouse import Warehouse
 from shoplake.streaming import backfill, carts, events, messages
 from tests.builders import at, data_files, event, raw_tables, utc
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.running import of_queries, run_ahead
+from tests.running import of_queries, run_ahead, stopped_at
 
 SLICES = 3
 
@@ -105,6 +106,17 @@ def test_the_streamed_lake_holds_the_whole_body_of_each_last_arrival(result, dat
         assert "\n" not in text and json.loads(text) == json.loads(base64.b64decode(sent[message_id]))
 
 
+def test_a_stopped_backfill_goes_on_but_not_in_other_slices(spark, warehouse, tmp_path):
+    history = raw_tables(spark, [event("page_view", f"2026-01-01 {hour}:00") for hour in (10, 11, 12, 13)])
+    run = partial(backfill.backfill_from_events, backfill.USER_SESSIONS, history, warehouse, f"{tmp_path}/feed")
+    with stopped_at(StreamingQuery, "awaitTermination", after=True):
+        run(slices=2)
+    with pytest.raises(ValueError, match="other slices"):
+        run(slices=4)
+    run(slices=2)
+    assert rows_of(warehouse[events.LIVE_USER_SESSIONS].read().select("total_page_views")) == [(4,)]
+
+
 def test_events_over_a_day_late_are_set_aside(spark, warehouse, tmp_path):
     arrivals = {"just-in-time": "2026-01-02 10:30", "too-late": "2026-01-02 10:30:00.000001"}
     views = [event("page_view", "2026-01-01 10:30", stored, event_id=name) for name, stored in arrivals.items()]
