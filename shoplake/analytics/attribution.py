@@ -11,7 +11,7 @@ from shoplake.functions.measures import share_of, total
 from shoplake.functions.times import MICROSECOND, WEEK, period_number, shifted
 from shoplake.models.staging import CAMPAIGN, staged
 from shoplake.operators.chains import removal_effects
-from shoplake.operators.joins import lookup
+from shoplake.operators.joins import split_lookup
 from shoplake.operators.skew import busy_keys
 from shoplake.operators.timeline import running, successions
 from shoplake.schema import AD_CLICK, PURCHASE
@@ -68,7 +68,7 @@ def last_click(raw: RawTables, lookback: timedelta = WEEK) -> DataFrame:
         .where(F.col("has_purchase") & (F.col("occurred_at") <= shifted("latest.clicked_at", lookback)))
         .select(*moment, "latest.*")
     )
-    return lookup(staged(raw, PURCHASE), credited, moment, "left").select(
+    return split_lookup(staged(raw, PURCHASE), credited, moment, "left").select(
         F.col("event_id").alias("transaction_id"),
         "user_id",
         F.col("occurred_at").alias("transaction_time"),
@@ -164,13 +164,13 @@ def markov(raw: RawTables) -> DataFrame:
     sources; these define a Markov chain that ends in a purchase or a loss.
     """
     first_purchases = _of_known_users(raw, PURCHASE).groupBy("user_id").agg(F.min("occurred_at").alias("bought_at"))
+    is_busy = _is_busy_user(raw)
     clicks = (
-        lookup(_of_known_users(raw, AD_CLICK), first_purchases, ["user_id"], "left")
+        split_lookup(_of_known_users(raw, AD_CLICK), first_purchases, ["user_id"], "left", is_busy)
         .withColumn("bought", F.col("bought_at").isNotNull())
         .where(~F.col("bought") | (F.col("occurred_at") <= F.col("bought_at")))
     )
-    paths = successions(clicks, ["user_id", "bought"], "occurred_at", _is_busy_user(raw), "ad_source")
-    steps = materialize(paths, "click-paths")
+    steps = materialize(successions(clicks, ["user_id", "bought"], "occurred_at", is_busy, "ad_source"), "click-paths")
     success = F.col("bought") & F.col("target").isNull()
     chain = steps.groupBy("origin", "target", success.alias("success")).agg(F.count("*").alias("steps"))
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.measures import count_of, is_type, last_known, purchase_revenue, share_of
 from shoplake.functions.times import DAY, MINUTE, micros, period_number, seconds_between, shifted, utc_date
-from shoplake.operators.joins import lookup
+from shoplake.operators.joins import split_lookup
 from shoplake.operators.skew import busy_keys
 from shoplake.schema import AD_CLICK, ADD_TO_CART, EVENT_TYPES, PAGE_VIEW, PURCHASE
 from shoplake.sources.raw import RawTables
@@ -61,7 +61,7 @@ def product_funnel(raw: RawTables) -> DataFrame:
     known = raw.where(F.col("session_id").isNotNull() & F.col("product_id").isNotNull())
     viewed = known.page_views.groupBy(*pair).agg(F.min("timestamp").alias("viewed_at"))
     carted = (
-        lookup(known.cart_adds, viewed, pair)
+        split_lookup(known.cart_adds, viewed, pair)
         .groupBy(*pair)
         .agg(F.min(F.when(F.col("timestamp") >= F.col("viewed_at"), F.col("timestamp"))).alias("carted_at"))
     )
@@ -114,7 +114,7 @@ def open_carts(raw: RawTables) -> DataFrame:
     known = raw.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
     bought = known.purchases.groupBy(*pair).agg(F.max("timestamp").alias("bought_at"))
     return (
-        lookup(known.cart_adds, bought, pair, "left")
+        split_lookup(known.cart_adds, bought, pair, "left")
         .where(F.col("bought_at").isNull() | (F.col("timestamp") > F.col("bought_at")))
         .groupBy(*pair)
         .agg(

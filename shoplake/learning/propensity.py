@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.measures import is_type
 from shoplake.functions.times import instant
 from shoplake.learning.classifier import fit_probability
-from shoplake.operators.joins import lookup
+from shoplake.operators.joins import lookup, split_lookup
 from shoplake.operators.skew import busy_keys
 from shoplake.operators.timeline import running
 from shoplake.schema import AD_CLICK, PAGE_VIEW, PURCHASE, UNKNOWN_SOURCE
@@ -81,7 +81,7 @@ def _rest_of_visit(raw: RawTables, decisions: DataFrame) -> DataFrame:
     ad_source = F.when(so_far & is_type(AD_CLICK), F.coalesce("ad_source", F.lit(UNKNOWN_SOURCE)))
     events = raw.events(AD_CLICK, PAGE_VIEW, PURCHASE).withColumn("buyer", F.when(is_type(PURCHASE), F.col("user_id")))
     return (
-        lookup(events, deciders, ["session_id"])
+        split_lookup(events, deciders, ["session_id"])
         .groupBy("session_id")
         .agg(
             F.bool_or(is_type(PURCHASE)).alias("purchased"),

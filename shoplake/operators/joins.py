@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.operators.skew import busy_keys
+
 
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to their ``summary`` in a way that lets Spark split hot keys. Null keys match each other.
@@ -17,3 +19,17 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     renamed = {key: f"_summary_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(summary_key)) for key, summary_key in renamed.items()]
     return rows.join(summary.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def split_lookup(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", is_busy: Column | None = None
+) -> DataFrame:
+    """Join raw events to a ``summary`` with one row per key, leaving those of busy keys where they are.
+
+    Spark judges skew by compressed bytes and so overlooks a flood of copies. Here the :func:`busy_keys` of
+    ``rows`` are measured, unless given. They are bounded in number, and only their summaries are broadcast.
+    The rest is a plain join, which shares its shuffle with aggregates on the same keys. Null keys never match.
+    """
+    is_busy = busy_keys(rows, *keys) if is_busy is None else is_busy
+    busy = rows.where(is_busy).join(F.broadcast(summary.where(is_busy)), list(keys), how)
+    return rows.where(~is_busy).join(summary, list(keys), how).unionByName(busy)

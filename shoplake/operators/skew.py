@@ -11,8 +11,8 @@ MIN_BUSY_ROWS = 10_000
 MAX_BUSY_KEYS = 20_000
 
 
-def busy_keys(rows: DataFrame, key: str) -> Column:
-    """A filter for the keys that have very many ``rows``, measured by one pass over that column."""
-    code = F.xxhash64(key)
+def busy_keys(rows: DataFrame, *keys: str) -> Column:
+    """A filter for the values of ``keys`` that have very many ``rows``, measured by one pass over those columns."""
+    code = F.xxhash64(*keys)
     counts = rows.groupBy(code).count().where(F.col("count") >= MIN_BUSY_ROWS)
     return code.isin([busy for busy, _ in counts.orderBy(F.desc("count")).take(MAX_BUSY_KEYS)])

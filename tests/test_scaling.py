@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoplake.catalog import QUERIES
 from shoplake.functions.times import epoch_micros
 from shoplake.models import marts
-from shoplake.operators.joins import lookup
+from shoplake.operators.joins import lookup, split_lookup
 from shoplake.operators.ranking import greatest_per_key
 from shoplake.operators.skew import busy_keys
 from shoplake.plans.hourly import FOLDER_HOURS, hourly_page_views
@@ -55,9 +55,19 @@ def test_only_the_hot_key_is_measured_as_busy(skewed):
     assert skewed.where(busy_keys(skewed, "key")).select("key").distinct().collect() == [(0,)]
 
 
-@pytest.mark.parametrize("name", ["last_click_attribution", "linear_attribution", "journey_paths"])
-def test_cutting_busy_users_into_slots_changes_no_result(spark, snapshots, monkeypatch, name):
-    monkeypatch.setattr("shoplake.operators.skew.MIN_BUSY_ROWS", 8)
+def test_the_rows_of_a_busy_key_are_joined_without_leaving_their_tasks(skewed):
+    copies = skewed.select("key")
+    joined = split_lookup(copies, copies.groupBy("key").count(), ["key"]).withColumn("task", F.spark_partition_id())
+    tasks = joined.groupBy("key").agg(F.size(F.collect_set("task")), F.count("count")).collect()
+    assert sum(rows for _, _, rows in tasks) == ROWS
+    assert min(tasks) == (0, 16, copies.where(F.col("key") == 0).count())
+
+
+@pytest.mark.parametrize(
+    "name", ["last_click_attribution", "linear_attribution", "journey_paths", "ordered_funnel", "abandoned_carts"]
+)
+def test_splitting_busy_keys_changes_no_result(spark, snapshots, monkeypatch, name):
+    monkeypatch.setattr("shoplake.operators.skew.MIN_BUSY_ROWS", 3)
     assert_matches_sql(QUERIES[name](spark, snapshots["awkward"]), name, snapshots["awkward"])
 
 
