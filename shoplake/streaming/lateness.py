@@ -25,8 +25,9 @@ def on_time(events: DataFrame, *columns: str) -> DataFrame:
     """
     delay = f"{(MAX_LATENESS + MAX_DISORDER) // SECOND} seconds"
     kept = events.where(~is_too_late()).select("timestamp", *columns).withWatermark("timestamp", delay)
-    lake_clock = events.select(F.col("stored_at").alias("timestamp")).withWatermark("timestamp", delay)
-    return kept.unionByName(lake_clock.where(F.col("timestamp").isNull()), allowMissingColumns=True)
+    # With nulls for its columns, a later filter on them would be pushed down and starve this watermark.
+    lake_clock = events.select(F.col("stored_at").alias("timestamp"), *columns).withWatermark("timestamp", delay)
+    return kept.unionByName(lake_clock.where(F.col("timestamp").isNull()))
 
 
 def first_sightings(events: DataFrame) -> DataFrame:

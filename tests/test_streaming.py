@@ -7,11 +7,13 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.expected import expected_sql
 from shoplake.sources import snapshot, topic
 from shoplake.sources.keyed import KeyedTable
+from shoplake.sources.raw import RawTables
 from shoplake.sources.warehouse import Warehouse
 from shoplake.streaming import backfill, carts, events, messages
 from tests.builders import at, data_files, event, raw_tables, utc
@@ -50,6 +52,13 @@ def forget_last_commit(folder: Path) -> None:
         (commits / name).unlink()
 
 
+def deliver(spark: SparkSession, folder: Path, stream: backfill.EventStream, arrivals: list[dict]) -> RawTables:
+    """Add events to the raw tables that a stream reads, and return those as streams."""
+    for kind in stream.event_types:
+        raw_tables(spark, arrivals)[kind].write.parquet(f"{folder}/raw_{kind}.parquet", mode="append")
+    return snapshot.raw_streams(spark, str(folder))
+
+
 @pytest.fixture(scope="module")
 def restarted(request, spark, snapshots, tmp_path_factory):
     root, history = tmp_path_factory.mktemp("streams"), snapshots["awkward"]
@@ -127,10 +136,8 @@ def test_events_over_a_day_late_are_set_aside(spark, warehouse, tmp_path):
 
 
 def test_an_alert_stands_from_its_due_time_until_a_late_purchase_withdraws_it(spark, warehouse, tmp_path):
-    def arrive(*arrivals: dict) -> None:
-        for kind in ("add_to_cart", "purchase"):
-            raw_tables(spark, list(arrivals))[kind].write.parquet(f"{tmp_path}/raw_{kind}.parquet", mode="append")
-        carts.start_cart_alerts(snapshot.raw_streams(spark, str(tmp_path)), warehouse).awaitTermination()
+    def arrive(arrival: dict) -> None:
+        carts.start_cart_alerts(deliver(spark, tmp_path, backfill.CART_ALERTS, [arrival]), warehouse).awaitTermination()
 
     arrive(event("add_to_cart", "2026-01-01 23:30", user_id="u", product_id="p"))
     assert carts.standing_alerts(warehouse, utc("2026-01-02 00:29")).isEmpty()
@@ -138,3 +145,22 @@ def test_an_alert_stands_from_its_due_time_until_a_late_purchase_withdraws_it(sp
     assert rows_of(carts.standing_alerts(warehouse, utc("2026-01-02 00:30"))) == [alert]
     arrive(event("purchase", "2026-01-02 00:30", "2026-01-02 09:00", user_id="u", product_id="p"))
     assert carts.standing_alerts(warehouse).isEmpty()
+
+
+@pytest.mark.parametrize("stream", [backfill.CONVERSIONS, backfill.PRODUCT_WINDOWS], ids=["join", "repeats"])
+def test_a_running_stream_forgets_old_events_but_ignores_a_clock_set_to_next_year(spark, warehouse, tmp_path, stream):
+    def arrive(moment: str, stored: str) -> RawTables:
+        ids = {"event_id": "e", "session_id": "s", "product_id": "p"}
+        return deliver(spark, tmp_path, stream, [event(kind, moment, stored, **ids) for kind in stream.event_types])
+
+    query = stream.start(arrive("2027-01-01", stored="2026-01-01"), warehouse, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        for day in ("2026-01-02", "2026-01-05", "2026-01-06", "2026-01-07"):
+            arrive(day, stored=day)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    states = [state for batch in query.recentProgress for state in batch.stateOperators]
+    assert sum(state.numRowsRemoved for state in states) > 0
+    assert sum(state.numRowsDroppedByWatermark for state in states) == 0
