@@ -39,7 +39,7 @@ def as_rows(*rows: Mapping[str, ColumnOrName]) -> Column:
 def evaluated_once(**columns: Column) -> Column:
     """For ``select``: costly columns that later filters refer to.
 
-    Catalyst copies a projected expression into every predicate that it pushes down. It pushes
-    nothing through a generator, so emitting the values as a single row evaluates them once.
+    Catalyst copies a projected expression into every predicate that it pushes down. It cannot push
+    one on a generator's output, so emitting the values as a single row evaluates them once.
     """
     return as_rows(columns)

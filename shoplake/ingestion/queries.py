@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.times import utc_date
 from shoplake.ingestion.jobs import ingest, merge_backlog, replay_quarantine
-from shoplake.ingestion.validation import ADDRESS_COLUMNS, accepted_events, judge_messages
-from shoplake.operators.joins import lookup
+from shoplake.ingestion.validation import ADDRESS_COLUMNS, judge_messages
 from shoplake.schema import DATE_FOLDERS, EVENT_COLUMNS, RAW_COLUMNS
 from shoplake.sources import snapshot, topic
-from shoplake.sources.folders import date_parts
 from shoplake.sources.lake import Lake, address_id
 from shoplake.sources.quarantine import RETENTION, Quarantine
 from shoplake.sources.raw import RawTables
@@ -19,8 +17,6 @@ from shoplake.sources.scratch import work_folder
 
 EXPIRY_AS_OF = datetime(2026, 2, 2, tzinfo=UTC)
 
-_ADDRESS = ["event_type", *DATE_FOLDERS, "event_id"]
-
 
 def _restored_quarantine(spark: SparkSession, data_dir: str) -> Quarantine:
     quarantine = Quarantine.fresh(spark)
@@ -68,25 +64,19 @@ def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.raw_tables(every_copy=True).events(type_column="folder_type").select("folder_type", *RAW_COLUMNS)
 
 
-def _shared_addresses(history: RawTables, backlog: DataFrame) -> DataFrame:
-    """The addresses that both a stored event and a sound message have."""
-    address = [address_id().alias("event_id"), "event_type", *DATE_FOLDERS]
-    sent = accepted_events(judge_messages(backlog)).withColumns(date_parts("folder_date"))
-    return lookup(history.events().select(*address), sent.select(*address).distinct(), _ADDRESS, "left_semi").distinct()
-
-
 def lake_backlog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic into a lake that holds the history; tell per address what the merge did."""
-    history, backlog = snapshot.raw_tables(spark, data_dir), snapshot.topic_messages(spark, data_dir)
-    lake = Lake.fresh(spark)
+    history, lake = snapshot.raw_tables(spark, data_dir), Lake.fresh(spark)
     lake.import_history(history, keep_greatest=("stored_at", "timestamp", "price"))
-    merge_backlog(backlog, lake, Quarantine.fresh(spark))
-    outcome = F.when(F.col("message_id").isNull(), "kept").when(F.col("is_shared"), "replaced").otherwise("inserted")
+    merge_backlog(snapshot.topic_messages(spark, data_dir), lake, Quarantine.fresh(spark))
+
+    held = history.events().select("event_type", *DATE_FOLDERS, address_id().alias("event_id")).distinct()
+    outcome = F.when(F.col("message_id").isNull(), "kept").when(F.col("was_held"), "replaced").otherwise("inserted")
     return (
         lake.copies()
         .withColumns({"event_id": address_id(), "event_type": F.col("folder_type")})
-        .join(_shared_addresses(history, backlog).withColumn("is_shared", F.lit(True)), _ADDRESS, "left")
-        .select(*_ADDRESS, F.col("timestamp").alias("occurred_at"), "price", outcome.alias("outcome"))
+        .join(held.withColumn("was_held", F.lit(True)), held.columns, "left")
+        .select(*held.columns, F.col("timestamp").alias("occurred_at"), "price", outcome.alias("outcome"))
     )
 
 

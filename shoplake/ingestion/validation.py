@@ -64,8 +64,8 @@ def judge_text(rows: DataFrame) -> DataFrame:
     return (
         with_object_fields(rows, "_fields", text, ("event_id", "event_type", "timestamp"))
         .withColumn("_moment", parse_iso(timestamp))
-        .select("*", evaluated_once(verdict=verdict))
-        .withColumns({name: F.when(has_verdict(ACCEPTED), value) for name, value in address.items()})
+        .select("*", evaluated_once(verdict=verdict, **address))
+        .withColumns({name: F.when(has_verdict(ACCEPTED), F.col(name)) for name in address})
         .drop("_fields", "_moment")
     )
 
@@ -98,8 +98,8 @@ def as_raw_tables(messages: DataFrame) -> RawTables:
     """The accepted deliveries as raw tables with an extra ``message_id``, for jobs that cannot wait for the lake."""
     events = accepted_events(judge_messages(messages))
     kept = (F.col("event_type").alias("judged_type"), "folder_date", "stored_at", "message_id")
-    # Taking the type from the verdict lets a filter on it run before the bodies are parsed in full.
-    rows = parse_bodies(events, "text", *kept).withColumns(
-        {"event_type": F.col("judged_type"), **date_parts("folder_date")}
-    )
+    bodies = parse_bodies(events, "text", *kept).withColumns(date_parts("folder_date"))
+    # Taking the type from the verdict lets a filter on it, but no other, run before the bodies are parsed in full.
+    others = evaluated_once(**{name: F.col(name) for name in RAW_COLUMNS if name != "event_type"})
+    rows = bodies.select(F.col("judged_type").alias("event_type"), "message_id", others)
     return MixedRawTables(rows.select(*RAW_COLUMNS, "message_id"))

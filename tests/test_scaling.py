@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplake.catalog import QUERIES
 from shoplake.functions.times import epoch_micros
+from shoplake.ingestion.validation import as_raw_tables
 from shoplake.models import marts
 from shoplake.operators.joins import lookup, split_lookup
 from shoplake.operators.ranking import greatest_per_key
@@ -82,6 +83,11 @@ def test_copies_of_a_key_are_dropped_before_the_shuffle(skewed, capsys):
     assert re.search(r"row_number\(\), 1, Partial", plan_of(greatest_per_key(skewed, ["key"], ["value"]), capsys))
 
 
+def test_a_filter_on_the_type_does_not_decode_messages_again(spark, snapshots, capsys):
+    purchases = as_raw_tables(snapshot.topic_messages(spark, snapshots["small"])).purchases
+    assert plan_of(purchases, capsys).count("unbase64") == 1
+
+
 @pytest.mark.parametrize("mart", marts.MARTS, ids=lambda mart: mart.name)
 def test_an_incremental_load_pushes_its_start_into_one_narrow_scan_per_table(spark, snapshots, capsys, mart):
     recent = snapshot.raw_tables(spark, snapshots["small"]).since(epoch_micros(date(2026, 1, 19)))
