@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.operators.joins import lookup
-from shoplake.sources.scratch import materialize
+from shoplake.sources.scratch import materialize, release, superseding
 
 # A task merges this many Arrow batches at a time: a million edges at Spark's default batch size.
 _BATCHES_PER_CHUNK = 100
@@ -24,22 +24,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the nodes, and a finished component has no edges left. Even a long chain thus needs only
     logarithmically many steps, each on a smaller graph. A node linked only to itself is left out.
     """
-    edges = _without_loops_or_repeats(edges)
+    edges = materialize(_without_loops_or_repeats(edges), "edges")
     contractions = []
     while not edges.isEmpty():
         names = _new_names(edges, seed=len(contractions))
         contractions.append(names)
-        edges = _without_loops_or_repeats(_renamed(_renamed(edges, "a", names), "b", names))
+        contracted = _renamed(_renamed(edges, "a", names), "b", names)
+        edges = superseding(edges, _without_loops_or_repeats(contracted), "edges")
 
-    labels = contractions.pop() if contractions else edges.toDF("node", "label")
+    if not contractions:
+        return edges.toDF("node", "label")
+    release(edges)
+    labels = contractions.pop()
     for names in reversed(contractions):
         labels = _renamed(names, "label", labels)
     return labels
 
 
+def least_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """Within one task: for each of the nodes, numbered from 0, the least one that the edges ``(a, b)`` lead to."""
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _without_loops_or_repeats(edges: DataFrame) -> DataFrame:
     ends = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(edges.where(F.col("a") != F.col("b")).select(*ends).distinct(), "edges")
+    return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
 def _new_names(edges: DataFrame, seed: int) -> DataFrame:
@@ -49,12 +63,7 @@ def _new_names(edges: DataFrame, seed: int) -> DataFrame:
             ends = pa.concat_tables(pa.table({"node": table[end], "hash": table[f"{end}_hash"]}) for end in "ab")
             nodes = ends.sort_by("hash")["node"].unique()
             a, b = (pc.index_in(table[end], nodes).to_numpy() for end in "ab")
-            root = np.arange(len(nodes))
-            while (root[a] != root[b]).any():
-                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-                while (root != root[root]).any():
-                    root = root[root]
-            yield pa.record_batch({"node": nodes, "name": nodes.take(root)})
+            yield pa.record_batch({"node": nodes, "name": nodes.take(least_connected(a, b, len(nodes)))})
 
     hashed = edges.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in "ab"})
     offers = hashed.mapInArrow(offer_names, edges.toDF("node", "name").schema)

@@ -6,15 +6,21 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager, suppress
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplake.session import preferring
 from shoplake.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Spark otherwise keeps a query's shuffle files until its plan happens to be garbage collected.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _intermediate_tables = ExitStack()
+_removals: WeakKeyDictionary[DataFrame, ExitStack] = WeakKeyDictionary()
 
 
 @atexit.register
@@ -57,12 +63,30 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, by writing them to the shared folder.
 
     Unlike a cache, the files survive the loss of executors, and later joins see their true size.
+    Nothing needs the shuffles that led to them any more, so their disk space is freed at once.
     """
     spark = rows.sparkSession
-    folder = _intermediate_tables.enter_context((_application_folder(spark) / "intermediate").new_subfolder())
+    removal = _intermediate_tables.enter_context(ExitStack())
+    folder = removal.enter_context((_application_folder(spark) / "intermediate").new_subfolder())
     path = (folder / purpose).path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with preferring(spark, _DROP_SHUFFLE_FILES):
+        rows.write.parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _removals[table] = removal
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned, once nothing that is built on them will be read again."""
+    for table in tables:
+        _removals.pop(table).close()
+
+
+def superseding(table: DataFrame, rows: DataFrame, purpose: str) -> DataFrame:
+    """Materialize the next state of an iteration, then release ``table``, the state that it was computed from."""
+    successor = materialize(rows, purpose)
+    release(table)
+    return successor
 
 
 @contextmanager
