@@ -14,6 +14,7 @@ from shoplake.sources.scratch import materialize, release, superseding
 
 # A task merges this many Arrow batches at a time: a million edges at Spark's default batch size.
 _BATCHES_PER_CHUNK = 100
+_EDGES_PER_TASK = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,8 +27,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(_without_loops_or_repeats(edges), "edges")
     contractions = []
-    while not edges.isEmpty():
-        names = _new_names(edges, seed=len(contractions))
+    while count := edges.count():
+        # The fuller a chunk, the more it merges, so a graph that has shrunk is not left spread over many tasks.
+        names = _new_names(edges.coalesce(-(-count // _EDGES_PER_TASK)), seed=len(contractions))
         contractions.append(names)
         contracted = _renamed(_renamed(edges, "a", names), "b", names)
         edges = superseding(edges, _without_loops_or_repeats(contracted), "edges")
