@@ -66,7 +66,8 @@ def scrambled(values: np.ndarray) -> np.ndarray:
 
 def hashes_of(values: pa.Array) -> np.ndarray:
     """A 64-bit hash of the bytes of each value."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, values.cast(pa.large_binary()).tolist()), np.uint64, len(values))
+    contents = values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(values))
 
 
 class Words(NamedTuple):

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.operators.joins import lookup
 from shoplake.sources.snapshot import table_path
 
 WHITESPACE = " \t\n\v\f\r"
@@ -55,6 +56,14 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Add to each document the one row of ``findings`` with its ``IDENTITY``, if there is one.
+
+    Findings grow with the corpus but are small beside the texts, so they are hashed and no text is sorted.
+    """
+    return lookup(docs, findings.hint("shuffle_hash"), IDENTITY, "left")
+
+
 class Corpus(NamedTuple):
     """Documents as ``rows`` of ``doc_id``, the ``IDENTITY`` and ``text``, their size, and the ``variant`` used."""
 

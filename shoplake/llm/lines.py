@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.columns import evaluated_once
-from shoplake.llm.documents import IDENTITY, WHITESPACE, doc_id, ordinal, variant, whole_text
+from shoplake.llm.documents import IDENTITY, WHITESPACE, doc_id, ordinal, variant, whole_text, with_findings
 from shoplake.llm.expressions import let, positions, window_minima
 from shoplake.operators.joins import lookup
 from shoplake.sources.scratch import materialize, superseding
@@ -47,7 +47,7 @@ def drop_repeated_lines(docs: DataFrame, min_run: int = 2) -> DataFrame:
     removed = F.coalesce("removed_lines", F.array())
     left = F.transform(F.array_except(positions(F.col("lines")), removed), lambda number: F.get("lines", number))
     return (
-        lookup(docs, superseding(matches, later, "removed-lines"), IDENTITY, "left")
+        with_findings(docs, superseding(matches, later, "removed-lines"))
         .select("doc_id", "removed_lines", evaluated_once(lines=lines))
         .select(
             "doc_id",

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.columns import evaluated_once
 from shoplake.llm.arrays import run_starts, scrambled
-from shoplake.llm.documents import IDENTITY
+from shoplake.llm.documents import IDENTITY, with_findings
 from shoplake.llm.expressions import let
-from shoplake.operators.joins import lookup
 from shoplake.sources.scratch import materialize
 
 SPAN_COLUMNS = [*IDENTITY, "start", "length"]
@@ -111,7 +110,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame, min_bytes: int = 1) -> DataFram
     )
     size, kept = F.octet_length("text").cast("bigint"), F.col("kept")
     return (
-        lookup(docs, materialize(cuts, "repeated-spans"), IDENTITY, "left")
+        with_findings(docs, materialize(cuts, "repeated-spans"))
         .withColumn("spans", F.coalesce("spans", F.array()))
         .select("doc_id", "spans", size.alias("n_bytes"), evaluated_once(kept=_between(F.col("text"), F.col("spans"))))
         .select(
