@@ -14,13 +14,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.arrays import run_starts
 from shoplake.session import shuffle_partitions
 
-_BUNDLE_SCHEMA = "bucket bigint, records binary"
+BUNDLE_SCHEMA = "bucket bigint, records binary"
 
 Step = Callable[[pa.Table], pa.Table]
 
@@ -36,43 +36,49 @@ class Bundling:
     max_fan_out: int = 512
 
 
-def group_records(
-    rows: DataFrame,
-    records_of: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Table]],
-    combine: Step,
-    finish: Step,
-    schema: str,
-    record_bytes: float,
-    key_bits: int = 64,
-    bundling: Bundling = Bundling(),
-) -> DataFrame:
-    """Bring together the records with equal ``key``, a well-spread uint64, and apply ``finish`` to each bucket.
+class Grouping:
+    """Brings together the records with equal ``key``, a well-spread uint64.
 
     ``combine`` pre-aggregates the records that a task holds, before every shuffle, so that a frequent
     key arrives at most once from each of the tasks that feed its bucket. ``record_bytes`` estimates the
     size of all records. Later steps see only the digits of a key that have not chosen its bucket yet, and
-    ``finish`` only ``key_bits`` of them: fewer than 64 save room where it may take unequal keys for equal.
+    the last only ``key_bits`` of them: fewer than 64 save room where it may take unequal keys for equal.
     """
-    tasks = min(4 * shuffle_partitions(rows.sparkSession), bundling.max_fan_out)
-    buckets = max(math.ceil(record_bytes / bundling.bucket_bytes), tasks)
-    shuffles = next(count for count in range(1, 64) if bundling.max_fan_out**count >= buckets)
-    fan_out = math.ceil(buckets ** (1 / shuffles))
-    key_range = fan_out**shuffles << key_bits
-
-    def first_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in map(combine, _gathered(records_of(batches), bundling.bucket_bytes)):
-            if key_range < 2**64:
-                records = _with_keys(records, records["key"].to_numpy() % key_range)
-            yield from _bundled(records, 0, fan_out).to_batches()
-
-    def next_bundles(bundles: pa.Table) -> pa.Table:
-        return _bundled(combine(_unbundled(bundles)), bundles["bucket"][0].as_py(), fan_out)
-
-    bundles = rows.mapInArrow(first_bundles, _BUNDLE_SCHEMA)
-    for remaining in range(shuffles - 1, 0, -1):
-        salt = F.pmod(F.xxhash64("records"), F.lit(fan_out**remaining))
-        bundles = bundles.withColumn("salt", salt).groupBy("bucket", "salt").applyInArrow(next_bundles, _BUNDLE_SCHEMA)
-    return bundles.groupBy("bucket").applyInArrow(lambda bucket: finish(_unbundled(bucket)), schema)
+
+    def __init__(self, spark: SparkSession, bundling: Bundling, combine: Step, record_bytes: float, key_bits: int = 64):
+        tasks = min(4 * shuffle_partitions(spark), bundling.max_fan_out)
+        buckets = max(math.ceil(record_bytes / bundling.bucket_bytes), tasks)
+        self._shuffles = next(count for count in range(1, 64) if bundling.max_fan_out**count >= buckets)
+        self._fan_out = math.ceil(buckets ** (1 / self._shuffles))
+        self._key_range = self._fan_out**self._shuffles << key_bits
+        self._bucket_bytes, self._combine = bundling.bucket_bytes, combine
+
+    def bundle(self, records: pa.Table) -> pa.Table:
+        """Within a task: combine records and turn them into rows of ``BUNDLE_SCHEMA``."""
+        records = self._combine(records)
+        if self._key_range < 2**64:
+            records = _with_keys(records, records["key"].to_numpy() % self._key_range)
+        return _bundled(records, 0, self._fan_out)
+
+    def send(self, rows: DataFrame, records_of: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Table]]) -> DataFrame:
+        """The bundles of the records that ``records_of`` makes from each partition of ``rows``."""
+
+        def bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for records in _gathered(records_of(batches), self._bucket_bytes):
+                yield from self.bundle(records).to_batches()
+
+        return rows.mapInArrow(bundles, BUNDLE_SCHEMA)
+
+    def receive(self, bundles: DataFrame, finish: Step, schema: str) -> DataFrame:
+        """Shuffle bundles until each key's records are in one bucket, and apply ``finish`` to every bucket."""
+
+        def deal_on(held: pa.Table) -> pa.Table:
+            return _bundled(self._combine(_unbundled(held)), held["bucket"][0].as_py(), self._fan_out)
+
+        for remaining in range(self._shuffles - 1, 0, -1):
+            salt = F.pmod(F.xxhash64("records"), F.lit(self._fan_out**remaining))
+            bundles = bundles.withColumn("salt", salt).groupBy("bucket", "salt").applyInArrow(deal_on, BUNDLE_SCHEMA)
+        return bundles.groupBy("bucket").applyInArrow(lambda bucket: finish(_unbundled(bucket)), schema)
 
 
 def _gathered(tables: Iterable[pa.Table], size: int) -> Iterator[pa.Table]:

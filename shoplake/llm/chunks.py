@@ -8,6 +8,7 @@ leaves the partial chunk at either end of a passage.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -16,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from shoplake.llm.arrays import blocks, joined_bytes, scrambled, sliding_minima
-from shoplake.llm.bundles import Bundling, group_records
+from shoplake.llm.bundles import Bundling, Grouping
 from shoplake.llm.documents import IDENTITY, measured
 from shoplake.llm.spans import SPAN_SCHEMA, cut_spans, pieces_of, settle_copies, settled_spans
 
@@ -42,20 +43,10 @@ def remove_repeated_chunks(
     """
     if chunk_bytes < 2:
         raise ValueError("chunk_bytes must be at least 2")
-
-    def settle(chunks: pa.Table) -> pa.Table:
-        return settle_copies(chunks, "key", ["id", "start"])
-
-    corpus = measured(docs)
-    spans = group_records(
-        corpus.rows.select(*IDENTITY, "text"),
-        records_of=lambda batches: _chunks(batches, chunk_bytes),
-        combine=settle,
-        finish=lambda chunks: settled_spans(settle(chunks)),
-        schema=SPAN_SCHEMA,
-        record_bytes=corpus.text_bytes / chunk_bytes * _PIECE_BYTES,
-        bundling=bundling,
-    )
+    corpus, settle = measured(docs), partial(settle_copies, content="key", order=["id", "start"])
+    by_digest = Grouping(docs.sparkSession, bundling, settle, corpus.text_bytes / chunk_bytes * _PIECE_BYTES)
+    bundles = by_digest.send(corpus.rows.select(*IDENTITY, "text"), partial(_chunks, chunk_bytes=chunk_bytes))
+    spans = by_digest.receive(bundles, lambda chunks: settled_spans(settle(chunks)), SPAN_SCHEMA)
     return cut_spans(corpus.rows, spans, min_bytes)
 
 

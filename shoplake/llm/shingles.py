@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.arrays import blocks, hashes_of, ranges, run_starts, scrambled, words_of
-from shoplake.llm.bundles import Bundling, group_records
+from shoplake.llm.bundles import Bundling, Grouping
 from shoplake.llm.documents import IDENTITY, Corpus
 from shoplake.operators.joins import lookup
 from shoplake.sources.scratch import materialize, superseding
@@ -86,16 +86,10 @@ def _unshared_counts(corpus: Corpus, size: int, bundling: Bundling) -> DataFrame
         owners = shingles.select(IDENTITY).filter(shingles["alone"])
         return owners.group_by(IDENTITY, use_threads=False).aggregate([([], "count_all")])
 
-    counts = group_records(
-        corpus.rows.select(*IDENTITY, "text"),
-        records_of=records,
-        combine=_one_per_key,
-        finish=count,
-        schema="id bigint, variant bigint, count_all bigint",
-        record_bytes=corpus.text_bytes * _RECORD_BYTES_PER_TEXT_BYTE,
-        key_bits=_KEY_BITS,
-        bundling=bundling,
-    )
+    record_bytes = corpus.text_bytes * _RECORD_BYTES_PER_TEXT_BYTE
+    by_shingle = Grouping(corpus.rows.sparkSession, bundling, _one_per_key, record_bytes, _KEY_BITS)
+    bundles = by_shingle.send(corpus.rows.select(*IDENTITY, "text"), records)
+    counts = by_shingle.receive(bundles, count, "id bigint, variant bigint, count_all bigint")
     return counts.groupBy(*IDENTITY).agg(F.sum("count_all").alias("unshared"))
 
 

@@ -1,7 +1,7 @@
 """Stretches of text that repeat earlier ones: settling them early within a task, and cutting them out.
 
 A *span* is a document's ``IDENTITY`` with a ``start`` and a ``length`` in UTF-8 bytes. A *piece* is a
-span on its way through :func:`~shoplake.llm.bundles.group_records`, with a ``key`` and the flag
+span on its way through a :class:`~shoplake.llm.bundles.Grouping`, with a ``key`` and the flag
 ``repeats``, which is set once the piece is known to repeat earlier text.
 """
 

@@ -10,6 +10,7 @@ further digits are the bytes themselves, so hashes decide only where the work is
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.arrays import blocks, hashes_of, joined_bytes, ranges, run_starts, scrambled, sliding_minima
-from shoplake.llm.bundles import Bundling, group_records
+from shoplake.llm.bundles import Bundling, Grouping
 from shoplake.llm.documents import IDENTITY, measured
 from shoplake.llm.spans import SPAN_SCHEMA, cut_spans, open_pieces, pieces_of, settle_copies, settled_spans
 
@@ -48,16 +49,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, bundling: Bundling = Bu
     suffixes_per_snippet = (min_bytes - _anchor_bytes(min_bytes)) / 2 + 1
     snippet_bytes = min_bytes + suffixes_per_snippet + _BYTES_BESIDE_SNIPPET
     crowded = _crowded_anchors(texts, min_bytes, bundling.bucket_bytes / snippet_bytes / 4)
-    spans = group_records(
-        texts,
-        records_of=lambda batches: _snippets(batches, min_bytes, crowded),
-        combine=lambda snippets: settle_copies(snippets, "snippet", ["id"]),
-        finish=lambda snippets: _repeated_spans(snippets, min_bytes),
-        schema=SPAN_SCHEMA,
-        record_bytes=corpus.text_bytes / suffixes_per_snippet * snippet_bytes,
-        key_bits=_ANCHOR_BITS,
-        bundling=bundling,
-    )
+    settle = partial(settle_copies, content="snippet", order=["id"])
+    record_bytes = corpus.text_bytes / suffixes_per_snippet * snippet_bytes
+    by_anchor = Grouping(docs.sparkSession, bundling, settle, record_bytes, _ANCHOR_BITS)
+    bundles = by_anchor.send(texts, partial(_snippets, window=min_bytes, crowded=crowded))
+    spans = by_anchor.receive(bundles, partial(_repeated_spans, window=min_bytes), SPAN_SCHEMA)
     return cut_spans(corpus.rows, spans)
 
 
