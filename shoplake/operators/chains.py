@@ -4,76 +4,42 @@ A chain is given as counted steps ``(origin, target, success, steps)``. A null o
 a null target the end, which is a success or not.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.measures import total_if
 from shoplake.operators.joins import lookup
 from shoplake.operators.walks import with_shares
-from shoplake.sources.scratch import materialize
-
-# The matrix of this many states takes 2 MB and is inverted in a moment.
-MAX_DENSE_STATES = 500
+from shoplake.sources.scratch import materialize, superseding
 
 _NEGLIGIBLE = 1e-10
 _STEPS_PER_CHECK = 4
 
 
-def removal_effects(steps: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+def removal_effects(steps: DataFrame) -> DataFrame:
     """Per ``state``: the ``base_probability`` of success, and the ``probability_without`` ever entering it.
 
-    The size of a chain depends on its states, not on the walks behind it. A small one is solved as a
-    matrix; one with more than ``max_dense_states`` is iterated on the cluster.
+    Probability is pushed through the chain once per ``removed`` state (null: none), all side by side,
+    until next to none still moves.
     """
-    steps = materialize(steps, "chain")
-    (states,) = steps.agg(F.count_distinct("target")).first()
-    return _solved(steps) if states <= max_dense_states else _iterated(steps)
-
-
-def _solved(steps: DataFrame) -> DataFrame:
-    """One inverse answers for all states: removing one loses the walks that reach it and then succeed."""
-    edges = steps.collect()
-    states = sorted({edge.target for edge in edges} - {None})
-    index = {state: number for number, state in enumerate([None, *states])}
-    moves, wins, leaving = np.zeros((len(index), len(index))), np.zeros(len(index)), np.zeros(len(index))
-    for edge in edges:
-        origin = index[edge.origin]
-        leaving[origin] += edge.steps
-        if edge.target is not None:
-            moves[origin, index[edge.target]] += edge.steps
-        elif edge.success:
-            wins[origin] += edge.steps
-    leaving = np.maximum(leaving, 1)
-    expected_visits = np.linalg.inv(np.eye(len(index)) - moves / leaving[:, None])
-    success_from = expected_visits @ (wins / leaving)
-    reached = expected_visits[0] / expected_visits.diagonal()
-    effects = {
-        "state": pa.array(states, pa.string()),
-        "base_probability": np.full(len(states), success_from[0]),
-        "probability_without": np.maximum(success_from[0] - reached * success_from, 0)[1:],
-    }
-    return steps.sparkSession.createDataFrame(pa.table(effects))
-
-
-def _iterated(steps: DataFrame) -> DataFrame:
-    """Push probability through the chain once per ``removed`` state (null: none) until next to none still moves."""
     target, won, removed = F.col("target"), F.col("won"), F.col("removed")
-    chain = materialize(with_shares(steps).withColumn("won", F.lit(False)), "chain-shares")
+    steps = materialize(steps, "chain")
+    chain = superseding(steps, with_shares(steps).withColumn("won", F.lit(False)), "chain-shares")
     scenarios = chain.select(target.alias("removed")).distinct()
-    mass = scenarios.withColumns({"origin": F.lit(None).cast("string"), "won": F.lit(False), "mass": F.lit(1.0)})
+    start = scenarios.withColumns({"origin": F.lit(None).cast("string"), "won": F.lit(False), "mass": F.lit(1.0)})
+    mass = materialize(start, "chain-mass")
     survives = won | F.col("success") | (target.isNotNull() & ~target.eqNullSafe(removed))
     moving, base = 1.0, 0.0
     while moving > _NEGLIGIBLE * max(base, _NEGLIGIBLE):
+        stepped = mass
         for _ in range(_STEPS_PER_CHECK):
-            mass = (
-                lookup(mass, chain, ["origin", "won"], "left")
+            stepped = (
+                lookup(stepped, chain, ["origin", "won"], "left")
                 .where(survives)
                 .groupBy(removed, target.alias("origin"), (won | F.col("success")).alias("won"))
                 .agg(F.sum(F.col("mass") * F.coalesce("share", F.lit(1.0))).alias("mass"))
             )
-        mass = materialize(mass, "chain-mass")
+        mass = superseding(mass, stepped, "chain-mass")
         moving, base = mass.where(removed.isNull()).agg(total_if(~won, "mass"), total_if(won, "mass")).first()
     return (
         scenarios.where(removed.isNotNull())

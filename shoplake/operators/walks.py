@@ -1,19 +1,11 @@
 """Random walks on a graph of counted steps ``(origin, target, steps)`` between nodes with text names."""
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.measures import total
 from shoplake.operators.joins import lookup
-from shoplake.sources.scratch import cached, materialize
+from shoplake.sources.scratch import cached, materialize, superseding
 
-# Up to this measured size a graph is solved as a sparse matrix, where a step takes milliseconds, not a shuffle.
-MAX_MATRIX_BYTES = 64 * 2**20
-
-_BYTES_BESIDE_NAMES = 16
 _STEPS_PER_CHECK = 6
 
 
@@ -24,13 +16,7 @@ def with_shares(edges: DataFrame) -> DataFrame:
     return lookup(edges, leaving, ["origin"]).withColumn("share", share).drop("steps", "leaving")
 
 
-def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    relative_error: float = 5e-4,
-    max_matrix_bytes: int = MAX_MATRIX_BYTES,
-) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, relative_error: float = 5e-4) -> DataFrame:
     """The ``score`` of each ``node``: the long-run share of time that a random walker spends there.
 
     The walker follows an edge with probability ``damping`` and otherwise, or at a dead end, jumps
@@ -42,21 +28,19 @@ def page_rank(
     """
     # A loop without steps keeps every node in the result and hands it its own previous weight.
     loops = nodes.select(F.col("node").alias("origin"), F.col("node").alias("target"), F.lit(0).alias("steps"))
-    graph = edges.unionByName(loops)
-    (size,) = graph.agg(total(F.octet_length("origin") + F.octet_length("target") + _BYTES_BESIDE_NAMES)).first()
-    return (_solved if size <= max_matrix_bytes else _iterated)(graph, damping, relative_error)
-
-
-def _solved(graph: DataFrame, damping: float, relative_error: float) -> DataFrame:
-    edges = graph.toArrow()
-    nodes = edges["origin"].unique()
-    origin, target = (pc.index_in(edges[end], nodes).to_numpy() for end in ("origin", "target"))
-    steps = edges["steps"].to_numpy()
-    share = steps / np.maximum(np.bincount(origin, steps), 1)[origin]
-    weights, before = np.ones(len(nodes)), np.zeros(len(nodes))
-    while (weights - before > relative_error).any():
-        weights, before = 1 + damping * np.bincount(target, weights[origin] * share), weights
-    return graph.sparkSession.createDataFrame(pa.table({"node": nodes, "score": weights / weights.sum()}))
+    weights = materialize(loops.select("origin", F.lit(1.0).alias("weight")).distinct(), "walk-weights")
+    jump = 1 - damping
+    progress = (F.min("implied_jump"), F.avg("implied_jump"), F.max("implied_jump"), F.sum("weight"))
+    with cached(with_shares(edges.unionByName(loops)).repartition("origin")) as links:
+        while True:
+            stepped = weights
+            for _ in range(_STEPS_PER_CHECK):
+                stepped = _step(links, stepped, damping, jump)
+            weights = superseding(weights, stepped, "walk-weights")
+            # Going on with the mean implied jump spares the steps that the total would need to settle.
+            least, jump, most, mass = weights.agg(*progress).first()
+            if mass is None or most <= least * (1 + relative_error):
+                return weights.select(F.col("origin").alias("node"), (F.col("weight") / mass).alias("score"))
 
 
 def _step(links: DataFrame, weights: DataFrame, damping: float, jump: float) -> DataFrame:
@@ -69,17 +53,3 @@ def _step(links: DataFrame, weights: DataFrame, damping: float, jump: float) ->
         .agg((inflow + jump).alias("weight"), (own_weight - inflow).alias("implied_jump"))
         .withColumnRenamed("target", "origin")
     )
-
-
-def _iterated(graph: DataFrame, damping: float, relative_error: float) -> DataFrame:
-    """Step on the cluster. Going on with the mean implied jump spares the steps that the total needs to settle."""
-    weights, jump = graph.select("origin", F.lit(1.0).alias("weight")).distinct(), 1 - damping
-    progress = (F.min("implied_jump"), F.avg("implied_jump"), F.max("implied_jump"), F.sum("weight"))
-    with cached(with_shares(graph).repartition("origin")) as links:
-        while True:
-            for _ in range(_STEPS_PER_CHECK):
-                weights = _step(links, weights, damping, jump)
-            weights = materialize(weights, "walk-weights")
-            least, jump, most, mass = weights.agg(*progress).first()
-            if most <= least * (1 + relative_error):
-                return weights.select(F.col("origin").alias("node"), (F.col("weight") / mass).alias("score"))

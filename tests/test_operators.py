@@ -10,13 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake.functions.times import SECOND
-from shoplake.operators.chains import MAX_DENSE_STATES, removal_effects
+from shoplake.operators.chains import removal_effects
 from shoplake.operators.components import connected_components
 from shoplake.operators.cooccurrence import sized_members, top_partners
 from shoplake.operators.itemsets import frequent_sets
 from shoplake.operators.quantiles import exact_quantiles
 from shoplake.operators.timeline import SLOT, running, successions
-from shoplake.operators.walks import MAX_MATRIX_BYTES, page_rank
+from shoplake.operators.walks import page_rank
 from tests.brute_force import chance_of_success, stationary_shares
 from tests.builders import at, frame
 from tests.compare import assert_same_rows, rows_of
@@ -114,21 +114,19 @@ def test_components_follow_long_chains_across_chunks(spark, rng):
     assert sorted(found.values(), key=len) == [{"x", "y"}, set(star), set(chain)]
 
 
-@pytest.mark.parametrize("max_matrix_bytes", [MAX_MATRIX_BYTES, 0], ids=["matrix", "cluster"])
-def test_page_rank_handles_hubs_dead_ends_and_lone_nodes(spark, rng, max_matrix_bytes):
+def test_page_rank_handles_hubs_dead_ends_and_lone_nodes(spark, rng):
     steps = Counter((rng.choice("abcdef"), rng.choice("aaabcdefg")) for _ in range(60))
     nodes = frame(spark, [(node,) for node in "abcdefgh"], "node string")
     edges = frame(spark, [(*edge, count) for edge, count in steps.items()], "origin string, target string, steps int")
-    scores = dict(rows_of(page_rank(nodes, edges, max_matrix_bytes=max_matrix_bytes)))
+    scores = dict(rows_of(page_rank(nodes, edges)))
     assert scores == pytest.approx(stationary_shares(list("abcdefgh"), steps), rel=5e-4)
 
 
-@pytest.mark.parametrize("max_dense_states", [MAX_DENSE_STATES, 0], ids=["matrix", "cluster"])
-def test_removal_effects_follow_cycles(spark, max_dense_states):
+def test_removal_effects_follow_cycles(spark):
     moves = {(None, "a", False): 90, (None, "b", False): 40, ("a", "b", False): 5, ("b", "a", False): 3}
     ends = {("a", None, True): 20, ("a", None, False): 68, ("b", None, True): 41, ("", None, False): 1}
     steps = {**moves, ("b", "", False): 1, **ends}
     rows = [(*step, count) for step, count in steps.items()]
     chain = frame(spark, rows, "origin string, target string, success boolean, steps int")
     expected = [(state, chance_of_success(steps), chance_of_success(steps, without=state)) for state in ("a", "b", "")]
-    assert_same_rows(removal_effects(chain, max_dense_states), expected)
+    assert_same_rows(removal_effects(chain), expected)
