@@ -1,9 +1,12 @@
 """Behaviour segments: k-means on the logarithms of each user's event counts.
 
 Users with equal counts are one weighted point, so the iterations run on far fewer rows than there are
-users. Spark's own k-means ignores weights when it seeds, and would start from the rare extreme users.
+users. Spark's own k-means ignores weights when it seeds, so seeding is a weighted k-means|| (Bahmani,
+Moseley, Vattani, Kumar and Vassilvitskii, VLDB 2012) over all points.
 """
 
+import json
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,18 +18,18 @@ from shoplake.sources.raw import RawTables
 from shoplake.sources.scratch import materialize
 
 COUNTS = {"page_views": PAGE_VIEW, "cart_adds": ADD_TO_CART, "purchases": PURCHASE, "ad_clicks": AD_CLICK}
-SEED_POINTS = 5000
 
+_DRAWS = 4
+_CANDIDATES_PER_SEGMENT = 10
 _RESTARTS = 30
 _MAX_STEPS = 30
 _MIN_GAIN = 1e-3
 
 
-def segment_users(raw: RawTables, segments: int = 5, seed_points: int = SEED_POINTS) -> DataFrame:
+def segment_users(raw: RawTables, segments: int = 5) -> DataFrame:
     """Each user's event counts, ``cluster`` and ``distance`` from that cluster's mean.
 
-    The centers start from the ``seed_points`` most common points and are then moved, on all points,
-    until a step gains next to nothing.
+    After seeding, the centers are moved until a step gains next to nothing.
     """
     users = materialize(
         raw.events()
@@ -36,14 +39,14 @@ def segment_users(raw: RawTables, segments: int = 5, seed_points: int = SEED_POI
         "user-counts",
     )
     points = materialize(users.groupBy(*COUNTS).agg(F.count("*").alias("users")), "distinct-points")
-    common = np.array(points.orderBy("users", *COUNTS, ascending=False).take(seed_points), dtype=float)
-    if not len(common):
+    if points.isEmpty():
         return users.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 
-    centers = _starting_centers(np.log1p(common[:, :-1]), common[:, -1], min(segments, len(common)))
-    means, cost = _cluster_means(points, centers)
+    cells, weights, _ = _cluster_means(points, _candidates(points, _CANDIDATES_PER_SEGMENT * segments))
+    centers = _starting_centers(cells, weights, min(segments, len(cells)))
+    means, _, cost = _cluster_means(points, centers)
     for _ in range(_MAX_STEPS):
-        next_means, next_cost = _cluster_means(points, means)
+        next_means, _, next_cost = _cluster_means(points, means)
         if len(next_means) < len(means) or next_cost >= cost * (1 - _MIN_GAIN):
             break
         centers, means, cost = means, next_means, next_cost
@@ -51,9 +54,26 @@ def segment_users(raw: RawTables, segments: int = 5, seed_points: int = SEED_POI
     return _assigned(users, centers).select(*users.columns, "cluster", distance.alias("distance"))
 
 
+def _candidates(points: DataFrame, per_draw: int) -> np.ndarray:
+    """Draw points several times, with odds of their users times their squared distance from all drawn before.
+
+    A group is thus drawn in proportion to what it would cost to miss it, however rare its users are.
+    """
+    drawn, odds = np.empty((0, len(COUNTS))), F.col("users")
+    for draw in range(_DRAWS):
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(draw), *COUNTS), 12) + 0.5) / 2**52
+        raced = points.withColumn("speed", odds / -F.log(uniform)).where(F.col("speed") > 0)
+        winners = raced.orderBy(F.desc("speed")).select(*COUNTS).take(per_draw)
+        drawn = np.vstack([drawn, *np.log1p(winners)])
+        odds = F.col("users") * F.round(F.array_min(_squared_distances(drawn)), 12)
+    return drawn
+
+
 def _squared_distances(centers: np.ndarray) -> Column:
-    point = [F.log1p(name) for name in COUNTS]
-    return F.array(*(added_up((axis - at) ** 2 for axis, at in zip(point, center)) for center in centers.tolist()))
+    return F.transform(
+        F.from_json(F.lit(json.dumps(centers.tolist())), "array<array<double>>"),
+        lambda center: added_up((F.log1p(name) - center[axis]) ** 2 for axis, name in enumerate(COUNTS)),
+    )
 
 
 def _assigned(rows: DataFrame, centers: np.ndarray) -> DataFrame:
@@ -61,13 +81,13 @@ def _assigned(rows: DataFrame, centers: np.ndarray) -> DataFrame:
     return rows.withColumn("gaps", _squared_distances(centers)).withColumn("cluster", nearest)
 
 
-def _cluster_means(points: DataFrame, centers: np.ndarray) -> tuple[np.ndarray, float]:
-    """One step of Lloyd's algorithm over all points: the mean of each cluster, and the cost before the move."""
+def _cluster_means(points: DataFrame, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """One step of Lloyd's algorithm over all points: each cluster's mean and users, and the cost before the move."""
     users = F.col("users")
     mean = F.array(*(F.sum(users * F.log1p(name)) / F.sum(users) for name in COUNTS))
-    cost = F.sum(users * F.array_min("gaps"))
-    clusters = _assigned(points, centers).groupBy("cluster").agg(mean.alias("mean"), cost.alias("cost")).collect()
-    return np.array([cluster.mean for cluster in sorted(clusters)]), sum(cluster.cost for cluster in clusters)
+    clusters = _assigned(points, centers).groupBy("cluster").agg(mean, F.sum(users), F.sum(users * F.array_min("gaps")))
+    _, means, sizes, costs = zip(*sorted(clusters.collect()))
+    return np.array(means), np.array(sizes, dtype=float), sum(costs)
 
 
 def _starting_centers(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:

@@ -1,17 +1,19 @@
-"""Forecasting a week of hourly page views per location from the weeks before it.
+"""Forecasting a week of hourly page views per location from all history before it.
 
-Past weeks are brought to the coming week's level, and flash sales and outages are clipped. An hour of the
-week is then estimated in two ways: by its own mean, and, more smoothly, by its weekday's level times its
-hour's. Each location blends the two by how much of their difference is more than noise.
+Past weeks are brought to the coming week's level and weighted by their age, and flash sales and outages are
+clipped. An hour of the week is then estimated in two ways: by its own mean, and, more smoothly, by its
+weekday's level times its hour's. Each location blends the two by how much of their difference is more than noise.
 
 ``hour`` counts from the start of the forecast, so the past is negative; ``slot`` is the hour of the week.
 """
 
 import math
+from bisect import bisect_left
+from collections.abc import Collection
 from datetime import datetime
-from statistics import median
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.columns import floor_div
@@ -21,23 +23,24 @@ from shoplake.sources.raw import RawTables
 from shoplake.sources.scratch import materialize
 
 HOURS_PER_WEEK = WEEK // HOUR
-HISTORY_WEEKS = 8
+HALF_LIFE_WEEKS = 8.0
 
-_OLDEST_HOUR = -HISTORY_WEEKS * HOURS_PER_WEEK
 _CLIP_SIGMAS = 3
 _MAX_WEEKLY_GROWTH = 0.2
+# The trend is damped, so that even a day decades back is scaled by no more than this many weeks of growth.
+_TREND_WEEKS = 26
 
 
-def forecast_week(raw: RawTables, start: datetime) -> DataFrame:
+def forecast_week(raw: RawTables, start: datetime, half_life_weeks: float = HALF_LIFE_WEEKS) -> DataFrame:
     """The 168 hours from ``start`` for each location seen before: the forecast, the truth, and the week before.
 
-    After one aggregation of the views, a location has at most one row per hour of nine weeks.
+    Every past view counts, half as much for each ``half_life_weeks`` of its age. A day before the last week
+    on which the whole shop had no view is taken as unobserved, so a wrong clock adds no decades of zeros.
     """
     counts = materialize(_hourly_views(raw, start), "hourly-views")
-    history = counts.where(F.col("hour").between(_OLDEST_HOUR, -1))
-    views_by_day = dict(history.groupBy(floor_div(F.col("hour"), 24)).sum("views").collect())
-    hours = _with_quiet_hours(counts, first_hour=24 * min([*views_by_day, -7]))
-    slots = _slot_means(hours, _weekly_growth(views_by_day))
+    views_by_day = dict(counts.where(F.col("hour") < 0).groupBy(floor_div(F.col("hour"), 24)).sum("views").collect())
+    hours = _with_quiet_hours(counts, days={*views_by_day, *range(-7, 7)})
+    slots = _slot_means(hours, _weekly_growth(views_by_day, half_life_weeks), half_life_weeks)
     return _blended(slots).select(
         "location",
         F.timestamp_micros(F.col("slot") * micros(HOUR) + epoch_micros(start)).alias("hour_start"),
@@ -48,55 +51,70 @@ def forecast_week(raw: RawTables, start: datetime) -> DataFrame:
 
 
 def _hourly_views(raw: RawTables, start: datetime) -> DataFrame:
-    """Anything older than the history is lumped into one hour, where it only makes its location known."""
-    hour = F.greatest(period_number("timestamp", HOUR, origin=start), F.lit(_OLDEST_HOUR - 1))
     return (
         raw.page_views.where(F.col("timestamp") < instant(start + WEEK))
-        .groupBy("location", hour.alias("hour"))
+        .groupBy("location", period_number("timestamp", HOUR, origin=start).alias("hour"))
         .agg(F.count("*").alias("views"))
     )
 
 
-def _with_quiet_hours(counts: DataFrame, first_hour: int) -> DataFrame:
-    """Every hour from ``first_hour`` to the end of the forecast, for the locations that have a past."""
-    return (
-        counts.groupBy("location")
-        .agg(F.min("hour").alias("since"), F.map_from_entries(F.collect_list(F.struct("hour", "views"))).alias("known"))
-        .where(F.col("since") < 0)
-        .withColumn("hour", F.explode(F.sequence(F.lit(first_hour), F.lit(HOURS_PER_WEEK - 1))))
-        .select("location", "hour", F.zeroifnull(F.try_element_at("known", "hour")).alias("views"))
+def _with_quiet_hours(counts: DataFrame, days: Collection[int]) -> DataFrame:
+    """Every hour of the given days, for the locations that have a past."""
+    day = F.col("day")
+    zeros = (
+        counts.where(F.col("hour") < 0)
+        .select("location")
+        .distinct()
+        .withColumn("day", F.explode(F.lit(sorted(days))))
+        .select("location", F.explode(F.sequence(24 * day, 24 * day + 23)).alias("hour"), F.lit(0).alias("views"))
     )
+    hours = zeros.unionByName(counts).groupBy("location", "hour")
+    return hours.agg(F.sum("views").alias("views"), F.min("views").alias("least")).where(F.col("least") == 0)
 
 
-def _weekly_growth(views_by_day: dict[int, int]) -> float:
-    """The log growth per week: the median over pairs of equal weekdays, so that odd days do not count."""
-    slopes = [
-        math.log(views_by_day[day + 7 * weeks] / views) / weeks
+def _weekly_growth(views_by_day: dict[int, int], half_life_weeks: float) -> float:
+    """The log growth per week: the weighted median over pairs of equal weekdays, so that odd days do not count."""
+    distances = [2**power for power in range(len(views_by_day).bit_length())]
+    pairs = sorted(
+        (math.log(views_by_day[day + 7 * weeks] / views) / weeks, 2 ** (day / 7 / half_life_weeks))
         for day, views in views_by_day.items()
-        for weeks in range(1, HISTORY_WEEKS)
+        for weeks in distances
         if day + 7 * weeks in views_by_day
-    ]
-    return max(-_MAX_WEEKLY_GROWTH, min(median(slopes or [0.0]), _MAX_WEEKLY_GROWTH))
+    )
+    slopes, weights = zip(*pairs or [(0.0, 1.0)])
+    so_far = list(accumulate(weights))
+    return max(-_MAX_WEEKLY_GROWTH, min(slopes[bisect_left(so_far, so_far[-1] / 2)], _MAX_WEEKLY_GROWTH))
 
 
-def _slot_means(hours: DataFrame, weekly_growth: float) -> DataFrame:
+def _slot_means(hours: DataFrame, weekly_growth: float, half_life_weeks: float) -> DataFrame:
     """Per hour of the week: the ``mean`` of its past, grown and clipped, and the ``noise`` variance of that mean."""
-    hour, slot, level, usual = F.col("hour"), F.col("slot"), F.col("level"), F.col("usual")
+    hour, slot, level, usual, weight = map(F.col, ("hour", "slot", "level", "usual", "weight"))
+    location, same_slot = Window.partitionBy("location"), Window.partitionBy("location", slot)
+    age = (slot - hour) / HOURS_PER_WEEK
+    growth = F.exp(weekly_growth * _TREND_WEEKS * F.tanh(age / _TREND_WEEKS))
+    in_upper_half = 2 * F.sum(weight).over(same_slot.orderBy(level)) >= F.sum(weight).over(same_slot)
     # Counts vary in proportion to their size, by a factor that is measured over the whole location.
-    dispersion = F.avg((level - usual) ** 2 / (usual + 1)).over(Window.partitionBy("location"))
+    dispersion = F.sum(weight * (level - usual) ** 2 / (usual + 1)).over(location) / F.sum(weight).over(location)
     leeway = F.sqrt((usual + 1) * F.col("dispersion")) * _CLIP_SIGMAS
-    clipped = F.when(hour < 0, F.least(F.greatest(level, usual - leeway), usual + leeway))
+    clipped = F.least(F.greatest(level, usual - leeway), usual + leeway)
+
+    def mean(values: Column) -> Column:
+        return F.sum(weight * values) / F.sum(weight)
+
+    effective_weeks = F.sum(weight) ** 2 / F.sum(weight**2)
+    variance = F.greatest(mean(clipped**2) - mean(clipped) ** 2, F.lit(0))
     return (
         hours.withColumn("slot", F.pmod(hour, F.lit(HOURS_PER_WEEK)))
-        .withColumn("level", F.when(hour < 0, F.col("views") * F.exp((slot - hour) / HOURS_PER_WEEK * weekly_growth)))
-        .withColumn("usual", F.median(level).over(Window.partitionBy("location", slot)))
+        .withColumns({"level": F.col("views") * growth, "weight": F.when(hour < 0, 0.5 ** (age / half_life_weeks))})
+        .withColumn("upper", F.when(in_upper_half, level))
+        .withColumn("usual", F.min("upper").over(same_slot))
         .withColumn("dispersion", dispersion)
         .groupBy("location", slot)
         .agg(
             total_if(hour >= 0, "views").alias("actual_views"),
             total_if(hour.between(-HOURS_PER_WEEK, -1), "views").alias("week_before_views"),
-            F.avg(clipped).alias("mean"),
-            F.try_divide(F.var_samp(clipped), F.count(clipped)).alias("noise"),
+            mean(clipped).alias("mean"),
+            F.try_divide(variance, effective_weeks - 1).alias("noise"),
         )
     )
 

@@ -8,12 +8,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shoplake.expected import expected_sql
-from shoplake.functions.times import MINUTE, SECOND
-from shoplake.learning import bots, propensity, recommendations, traffic, value
+from shoplake.functions.times import DAY, MINUTE, SECOND
+from shoplake.learning import bots, clusters, propensity, recommendations, traffic, value
 from shoplake.learning.clusters import COUNTS
 from shoplake.schema import CATALOG_SCHEMA
+from shoplake.sources.raw import RawTables
 from tests.brute_force import area_under_roc, best_k_means_cost
 from tests.builders import at, event, frame, raw_tables, utc
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -177,3 +179,27 @@ def test_scripts_score_as_bots_and_people_do_not(spark):
 def test_the_shops_busiest_user_is_among_few_suspects(result):
     scores = result.to_pandas()
     assert scores.is_suspect[scores.events.idxmax()] and scores.is_suspect.mean() < 0.01
+
+
+def test_the_forecast_learns_from_old_weeks_but_not_from_the_gap_after_a_wrong_clock(spark):
+    start = at("2026-01-26")
+
+    def forecast(events: list[dict]) -> float:
+        return traffic.forecast_week(raw_tables(spark, events), start).agg(F.sum("predicted_views")).first()[0]
+
+    def views(days_back: range, per_day: int) -> list[dict]:
+        return per_day * [event("page_view", start - days * DAY) for days in days_back]
+
+    assert forecast(views(range(1, 85), 2) + [event("page_view", "2001-01-01")]) == pytest.approx(14)
+    assert forecast(views(range(1, 71), 2) + views(range(71, 85), 3)) > 14.3
+
+
+def test_a_rare_distant_group_gets_a_segment_among_thousands_of_commoner_points(spark):
+    counts = 2 * [tuple(9 + count for count in point) for point in np.ndindex(9, 9, 9, 9)]
+    counts += [(300 + number, 0, 0, 0) for number in range(40)]
+    users = frame(spark, counts, ", ".join(f"{kind} int" for kind in COUNTS.values()))
+    users = users.withColumn("user_id", F.monotonically_increasing_id().cast("string"))
+    raw = RawTables(lambda kind: users.select(F.explode(F.array_repeat("user_id", F.col(kind))).alias("user_id")))
+    found = clusters.segment_users(raw).toArrow().to_pandas()
+    assert set(found.cluster[found.purchases == 0]).isdisjoint(found.cluster[found.purchases > 0])
+    assert (found.distance**2).sum() <= 1.25 * best_k_means_cost(np.log1p(counts), 5)
