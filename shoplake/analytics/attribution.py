@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.columns import as_rows
-from shoplake.functions.measures import share_of, total
+from shoplake.functions.measures import comparable, share_of, total
 from shoplake.functions.times import MICROSECOND, WEEK, period_number, shifted
-from shoplake.models.staging import CAMPAIGN, staged
+from shoplake.models.staging import CAMPAIGN, campaign_with_defaults, staged
 from shoplake.operators.chains import removal_effects
 from shoplake.operators.joins import split_lookup
 from shoplake.operators.skew import busy_keys
@@ -89,6 +89,30 @@ def campaign_returns(raw: RawTables, lookback: timedelta = WEEK) -> DataFrame:
     )
 
 
+def return_on_spend(raw: RawTables, spend: DataFrame, lookback: timedelta = WEEK) -> DataFrame:
+    """Each campaign that was clicked or billed, with what it wins by :func:`last_click` against what it cost."""
+    cost, profit = F.col("total_cost"), F.col("attributed_revenue") - F.col("total_cost")
+    costs = spend.groupBy(*campaign_with_defaults()).agg(F.sum("cost").alias("cost"))
+    return (
+        campaign_returns(raw, lookback)
+        .join(costs, list(CAMPAIGN), "full")
+        .select(
+            *CAMPAIGN,
+            F.zeroifnull("total_clicks").alias("total_clicks"),
+            F.zeroifnull("orders").alias("attributed_orders"),
+            comparable(F.zeroifnull("revenue")).alias("attributed_revenue"),
+            comparable(F.zeroifnull("cost")).alias("total_cost"),
+        )
+        .withColumns(
+            {
+                "profit": profit,
+                "roi": F.when(cost > 0, profit / cost),
+                "cost_per_order": F.try_divide(cost, "attributed_orders"),
+            }
+        )
+    )
+
+
 def linear(raw: RawTables, lookback: timedelta = WEEK) -> DataFrame:
     """Each campaign's credit when a purchase is shared equally among the campaigns clicked before it.
 

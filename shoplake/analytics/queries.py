@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.analytics import attribution, customers, products, sales, sketches, traffic, visits
 from shoplake.models.marts import user_sessions
-from shoplake.sources.snapshot import raw_tables
+from shoplake.sources.snapshot import ad_spend, raw_tables, refunds
 from shoplake.sources.warehouse import Warehouse
 
 
@@ -73,6 +73,11 @@ def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.revenue_trend(raw_tables(spark, data_dir))
 
 
+def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue after refunds, beside the refunds paid each day and those that match no sale."""
+    return sales.revenue_after_refunds(raw_tables(spark, data_dir), refunds(spark, data_dir))
+
+
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by week, category, location and device, with all subtotals."""
     return sales.cube(raw_tables(spark, data_dir))
@@ -98,6 +103,11 @@ def campaign_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.campaign_returns(raw_tables(spark, data_dir))
 
 
+def campaign_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's revenue by last click against what it cost."""
+    return attribution.return_on_spend(raw_tables(spark, data_dir), ad_spend(spark, data_dir))
+
+
 def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's equal share of the purchases that followed its clicks within seven days."""
     return attribution.linear(raw_tables(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.measures import comparable, total
 from shoplake.functions.times import utc_date, utc_week
 from shoplake.operators.joins import lookup
-from shoplake.operators.ranking import top_per_group
+from shoplake.operators.ranking import greatest_per_key, top_per_group
 from shoplake.sources.raw import RawTables
 
 _CUBE_DIMENSIONS = ("sale_week", "category", "location", "device")
@@ -78,3 +78,40 @@ def regional_best_sellers(raw: RawTables, top: int = 5) -> DataFrame:
     markets = sales.groupBy(*market).agg(F.sum("units_sold").alias("all_units"))
     share = (F.col("units_sold") / F.col("all_units")).alias("unit_share")
     return lookup(best, markets, market).select(*market, "sales_rank", "product_id", "units_sold", "revenue", share)
+
+
+def revenue_after_refunds(raw: RawTables, refunds: DataFrame) -> DataFrame:
+    """Per day: its sales less their refunds, whenever paid, beside the refunds paid that day and those without a sale.
+
+    Of the copies of a purchase or a refund the last stored one counts. Refunds are summed per purchase
+    before they meet the sales, so a stock id such as 'unknown' is one row per day, however often it is used.
+    """
+    purchases, has_id = raw.purchases.select("event_id", "stored_at", "timestamp", "price"), F.isnotnull("event_id")
+    last_copies = greatest_per_key(purchases.where(has_id), ["event_id"], ["stored_at", "timestamp", "price"])
+    sales = last_copies.select("event_id", utc_date("timestamp").alias("sold_on"), "price")
+    paid = (
+        greatest_per_key(refunds, ["refund_id"], ["stored_at", "timestamp", "amount", "purchase_event_id"])
+        .groupBy(F.col("purchase_event_id").alias("event_id"), utc_date("timestamp").alias("paid_on"))
+        .agg(total("amount").alias("amount"))
+    )
+    per_purchase = paid.groupBy("event_id").agg(F.sum("amount").alias("refunded"))
+    sales_without_id = purchases.where(~has_id).select(utc_date("timestamp").alias("sold_on"), "price")
+    payments = paid.join(sales, "event_id", "left").select(
+        "paid_on", "amount", F.when(F.isnull("sold_on"), F.col("amount")).alias("unmatched")
+    )
+    gross, refunded = comparable(total("price")), comparable(total("refunded"))
+    return (
+        sales.join(per_purchase, "event_id", "left")
+        .unionByName(sales_without_id, allowMissingColumns=True)
+        .unionByName(payments, allowMissingColumns=True)
+        .groupBy(F.coalesce("sold_on", "paid_on").alias("date_key"))
+        .agg(
+            F.count("sold_on").alias("order_count"),
+            F.count("refunded").alias("refunded_orders"),
+            gross.alias("gross_revenue"),
+            refunded.alias("refunded_amount"),
+            (gross - refunded).alias("net_revenue"),
+            comparable(total("amount")).alias("refunds_paid"),
+            comparable(total("unmatched")).alias("unmatched_amount"),
+        )
+    )

@@ -57,10 +57,11 @@ def reach(summaries: DataFrame) -> DataFrame:
     return days.unionByName(longer_periods).withColumn("users_reached", F.hll_sketch_estimate("users")).drop("users")
 
 
-def audience_overlap(raw: RawTables) -> DataFrame:
+def audience_overlap(raw: RawTables, sources_per_block: int = 64) -> DataFrame:
     """For each pair of ad sources, the estimated users that either and that both reach.
 
-    Clicks are reduced to one theta sketch per source. Only these are paired, one pair per result row.
+    Clicks are reduced to one theta sketch per source. Only these are paired, one pair per result row:
+    sources are hashed into blocks, and each two blocks meet under a join key of their own.
     """
     audiences = materialize(
         staged(raw, AD_CLICK)
@@ -71,16 +72,15 @@ def audience_overlap(raw: RawTables) -> DataFrame:
         .agg(F.theta_union_agg("users", _THETA_LOG_SIZE).alias("users")),
         "audiences",
     )
-    pairs = (
-        audiences.agg(F.collect_list("ad_source").alias("sources"))
-        .select(F.explode("sources").alias("source_a"), "sources")
-        .select("source_a", F.explode("sources").alias("source_b"))
-        .where(F.col("source_a") < F.col("source_b"))
-    )
+    blocks = audiences.count() // sources_per_block + 1
+    own_block = F.pmod(F.hash("ad_source"), F.lit(blocks))
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    a = audiences.select("*", own_block, every_block).toDF("source_a", "users_a", "block_a", "block_b")
+    b = audiences.select("*", every_block, own_block).toDF("source_b", "users_b", "block_a", "block_b")
     both = F.theta_sketch_estimate(F.theta_intersection("users_a", "users_b"))
     return (
-        pairs.join(audiences.toDF("source_a", "users_a"), "source_a")
-        .join(audiences.toDF("source_b", "users_b"), "source_b")
+        a.join(b, ["block_a", "block_b"])
+        .where(F.col("source_a") < F.col("source_b"))
         .withColumn("either_users", F.theta_sketch_estimate(F.theta_union("users_a", "users_b", _THETA_LOG_SIZE)))
         .select("source_a", "source_b", "either_users", F.least(both, "either_users").alias("both_users"))
     )

@@ -11,15 +11,20 @@ from shoplake.catalog import QUERIES, summary, time_parameter
 from shoplake.ingestion import jobs
 from shoplake.ingestion.validation import as_raw_tables
 from shoplake.models import staging
+from shoplake.models.cleaning import CLEAN_EVENTS
+from shoplake.models.dimensions import CURRENT_SALES, USER_PROFILES
 from shoplake.models.marts import MARTS
 from shoplake.models.reports import REPORTS
-from shoplake.plans.daily import LAYERS, run_daily
-from shoplake.plans.incremental import Mode, repair_days
-from shoplake.plans.upserts import merge_sales, merge_users
+from shoplake.plans import revisions
+from shoplake.plans.daily import LAYERS, repair_marts, run_daily
+from shoplake.plans.incremental import Mode, days_of
+from shoplake.plans.names import register_names
+from shoplake.plans.upserts import merge_clean_events, merge_sales, merge_users
 from shoplake.quality.gate import GRAIN_CHECKS, STRICT_CHECKS, GateFailed
 from shoplake.session import build_session
 from shoplake.sources import snapshot, topic
 from shoplake.sources.batches import Batch
+from shoplake.sources.keyed import KeyedTable
 from shoplake.sources.lake import Lake
 from shoplake.sources.quarantine import RETENTION, Quarantine
 from shoplake.sources.raw import RawTables
@@ -36,6 +41,14 @@ _EVENT_STREAMS = {
     "conversions": events.start_conversions,
     "cart-alerts": carts.start_cart_alerts,
 }
+_KEYED_TABLES = (
+    CURRENT_SALES,
+    USER_PROFILES,
+    CLEAN_EVENTS,
+    messages.LIVE_SALES,
+    events.LIVE_USER_SESSIONS,
+    carts.CART_ALERTS,
+)
 
 _OPTIONS = {
     "--lake": {"help": "folder of the JSON lake"},
@@ -45,11 +58,16 @@ _OPTIONS = {
     "--topic": {"help": "folder of Parquet messages"},
     "--envelopes": {"help": "folder of JSON lines, each a pushed message in its envelope"},
     "--kafka": {"nargs": 2, "metavar": ("SERVERS", "TOPIC"), "help": "a Kafka topic; needs Spark's Kafka connector"},
-    "--load": {"default": jobs.DEFAULT_LOAD, "help": "names this input; under a new name it is simply appended"},
+    "--load": {"help": "names this input, so that a retry adds nothing; by default it is named after its content"},
     "--merge": {"action": "store_true", "help": "rewrite the affected folders, dropping overwritten copies at once"},
     "--name": {"default": "topic", "help": "tells apart the checkpoints of several sources that feed one lake"},
     "--every": {"help": 'keep running at this interval, such as "5 minutes"; by default catch up and stop'},
-    "--days": {"nargs": "+", "type": date.fromisoformat, "help": "only these folder dates"},
+    "--batch-bytes": {"type": int, "default": topic.BATCH_BYTES, "help": "of files in one batch; default: %(default)s"},
+    "--batch-messages": {"type": int, "default": 10**8, "help": "from Kafka in one batch; default: %(default)s"},
+    "--database": {"help": "keep the lake's and the warehouse's tables registered by name in this database"},
+    "--catalog": {"help": "Parquet table of the products on sale; with it the clean events are merged too"},
+    "--users": {"help": "Parquet table with the column user_id"},
+    "--days": {"nargs": "+", "type": date.fromisoformat, "help": "only these folder dates; default: all changed"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the time to measure age at; by default now"},
     "--retention-days": {"type": float, "default": RETENTION.days, "help": "default: %(default)s"},
     "--only": {"choices": LAYERS, "help": "build just this layer"},
@@ -63,6 +81,7 @@ _OPTIONS = {
 }
 _EVENT_SOURCES = ("--lake", "--snapshot")
 _MESSAGE_SOURCES = ("--topic", "--envelopes", "--kafka")
+_PACE = ("--every", "--batch-bytes", "--batch-messages")
 
 
 def _existing_lake(spark: SparkSession, args: Namespace) -> Lake:
@@ -78,14 +97,18 @@ def _raw(spark: SparkSession, args: Namespace) -> RawTables:
 
 
 def _messages(spark: SparkSession, args: Namespace, streaming: bool) -> DataFrame:
-    reader = spark.readStream if streaming else spark.read
+    reader = spark.read
+    if streaming:
+        reader = spark.readStream.options(maxBytesPerTrigger=args.batch_bytes, maxOffsetsPerTrigger=args.batch_messages)
     if args.envelopes:
         return topic.from_envelopes(reader.text(args.envelopes, recursiveFileLookup=True))
     if args.kafka:
         servers, name = args.kafka
         options = {"kafka.bootstrap.servers": servers, "subscribe": name, "startingOffsets": "earliest"}
         return topic.from_kafka(reader.load(format="kafka", **options))
-    return topic.stream_folder(spark, args.topic) if streaming else topic.read_folder(spark, args.topic)
+    if streaming:
+        return topic.stream_folder(spark, args.topic, args.batch_bytes)
+    return topic.read_folder(spark, args.topic)
 
 
 def _quarantine(spark: SparkSession, args: Namespace) -> Quarantine | None:
@@ -142,6 +165,13 @@ def _expire(spark: SparkSession, args: Namespace) -> None:
     _quarantine(spark, args).expire(args.as_of or datetime.now(UTC), timedelta(days=args.retention_days))
 
 
+def _upkeep(spark: SparkSession, args: Namespace) -> None:
+    """Ingest a batch of messages, compact the lake folders that changed, and expire the quarantine."""
+    arrived, lake = _messages(spark, args, streaming=False), Lake(spark, args.lake)
+    as_of, retention = args.as_of or datetime.now(UTC), timedelta(days=args.retention_days)
+    jobs.keep_up(arrived, lake, _quarantine(spark, args), as_of, retention)
+
+
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Move the events that can be saved from the quarantine to the lake."""
     jobs.replay_quarantine(_quarantine(spark, args), Lake(spark, args.lake)).groupBy("outcome").count().show()
@@ -154,13 +184,22 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
 
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the days of the daily marts that newly stored events belong to, however old."""
+    """Rebuild the days of all marts that newly stored events belong to, however old."""
     raw, warehouse = _raw(spark, args), Warehouse(spark, args.warehouse)
     new = _existing_lake(spark, args).written_since(args.since) if args.lake else Batch(since=args.since).of(raw)
-    for mart in MARTS:
-        if mart.is_daily:
-            days = repair_days(mart, raw, warehouse, new)
-            _log.info("Rebuilt %d days of %s", len(days), mart.name)
+    repair_marts(raw, warehouse, days_of(_existing_lake(spark, args).copies_at(new) if args.lake else new))
+
+
+def _catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Ingest a batch of messages, redo the mart days that they change, and rebuild the reports if the marts pass."""
+    lake, warehouse = _existing_lake(spark, args), Warehouse(spark, args.warehouse)
+    revisions.catch_up(_messages(spark, args, streaming=False), lake, _quarantine(spark, args), warehouse)
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase users from the lake, the quarantine, the marts and the reports."""
+    lake, warehouse = _existing_lake(spark, args), Warehouse(spark, args.warehouse)
+    revisions.erase(spark.read.parquet(args.users), lake, _quarantine(spark, args), warehouse)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
@@ -168,6 +207,14 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     raw, warehouse, batch = _raw(spark, args), Warehouse(spark, args.warehouse), Batch(args.since, args.until)
     merge_sales(raw, warehouse, batch)
     merge_users(raw, warehouse, batch)
+    if args.catalog:
+        merge_clean_events(raw, spark.read.parquet(args.catalog), warehouse, batch)
+
+
+def _fold(spark: SparkSession, args: Namespace) -> None:
+    """Compact the tables that merges and streams add to, into one row per key."""
+    for spec in _KEYED_TABLES:
+        KeyedTable(Warehouse(spark, args.warehouse), spec).compact()
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
@@ -177,19 +224,22 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
             raise SystemExit(f"{args.table} is built from messages, not from raw tables")
         start, source = _MESSAGE_STREAMS[args.table], _messages(spark, args, streaming=True)
     elif args.snapshot:
-        start, source = _EVENT_STREAMS[args.table], snapshot.raw_streams(spark, args.snapshot)
+        start, source = _EVENT_STREAMS[args.table], snapshot.raw_streams(spark, args.snapshot, args.batch_bytes)
     else:
         start, source = _EVENT_STREAMS[args.table], as_raw_tables(_messages(spark, args, streaming=True))
     start(source, Warehouse(spark, args.warehouse), args.every).awaitTermination()
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Run Spark SQL over the raw tables, the staging views and, with a warehouse, the marts and reports."""
+    """Run SQL over the raw tables, the staging views and, with a warehouse, its marts, reports and keyed tables."""
     raw = _raw(spark, args)
     raw.create_views()
     staging.create_views(raw)
     if args.warehouse:
-        Warehouse(spark, args.warehouse).create_views(*MARTS, *REPORTS)
+        warehouse = Warehouse(spark, args.warehouse)
+        warehouse.create_views(*MARTS, *REPORTS)
+        for spec in _KEYED_TABLES:
+            KeyedTable(warehouse, spec).read().createOrReplaceTempView(spec.name)
     _deliver(spark.sql(args.statement), args)
 
 
@@ -213,7 +263,7 @@ def _parser() -> ArgumentParser:
         optional: Sequence[str] = (),
     ) -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, database=None)
         if one_of:
             sources = command.add_mutually_exclusive_group(required=True)
             for option in one_of:
@@ -227,14 +277,18 @@ def _parser() -> ArgumentParser:
     add("export", _export, required=["--lake", "--snapshot"], optional=["--quarantine"])
     add("publish", _publish, _EVENT_SOURCES, ["--topic"])
     add("ingest", _ingest, _MESSAGE_SOURCES, ["--lake"], ["--quarantine", "--load", "--merge"])
-    add("stream-ingest", _stream_ingest, _MESSAGE_SOURCES, ["--lake"], ["--quarantine", "--name", "--every"])
+    add("stream-ingest", _stream_ingest, _MESSAGE_SOURCES, ["--lake"], ["--quarantine", "--name", *_PACE])
     add("compact", _compact, required=["--lake"], optional=["--days"])
     add("expire", _expire, required=["--quarantine"], optional=["--as-of", "--retention-days"])
+    add("upkeep", _upkeep, _MESSAGE_SOURCES, ["--lake", "--quarantine"], ["--as-of", "--retention-days"])
     add("replay", _replay, required=["--quarantine", "--lake"])
-    add("daily", _daily, _EVENT_SOURCES, ["--warehouse"], ["--only", "--mode", "--late-days", "--strict"])
-    add("repair", _repair, _EVENT_SOURCES, ["--warehouse", "--since"])
-    add("merge", _merge, _EVENT_SOURCES, ["--warehouse", "--until"], ["--since"])
-    follow = add("follow", _follow, [*_MESSAGE_SOURCES, "--snapshot"], ["--warehouse"], ["--every"])
+    add("daily", _daily, _EVENT_SOURCES, ["--warehouse"], ["--only", "--mode", "--late-days", "--strict", "--database"])
+    add("repair", _repair, _EVENT_SOURCES, ["--warehouse", "--since"], ["--database"])
+    add("catch-up", _catch_up, _MESSAGE_SOURCES, ["--lake", "--warehouse"], ["--quarantine", "--database"])
+    add("erase", _erase, required=["--users", "--lake", "--quarantine", "--warehouse"], optional=["--database"])
+    add("merge", _merge, _EVENT_SOURCES, ["--warehouse", "--until"], ["--since", "--catalog"])
+    add("fold", _fold, required=["--warehouse"])
+    follow = add("follow", _follow, [*_MESSAGE_SOURCES, "--snapshot"], ["--warehouse"], _PACE)
     follow.add_argument("table", choices=[*_MESSAGE_STREAMS, *_EVENT_STREAMS])
     sql = add("sql", _sql, _EVENT_SOURCES, optional=["--warehouse", "--output"])
     sql.add_argument("statement")
@@ -253,9 +307,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shoplake").setLevel(logging.INFO)
+    if args.database and not args.lake:
+        raise SystemExit("--database names the tables of a lake, not those of a snapshot")
+    spark, status = build_session(), 0
     try:
-        args.run(build_session(), args)
+        args.run(spark, args)
     except GateFailed as failure:
         _log.error("The reports were not rebuilt. %s", failure)
-        return 1
-    return 0
+        status = 1
+    if args.database:
+        register_names(args.database, Lake(spark, args.lake), Warehouse(spark, args.warehouse))
+    return status

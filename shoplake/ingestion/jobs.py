@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +17,17 @@ from shoplake.ingestion.validation import (
     rejected_records,
 )
 from shoplake.sources.lake import Lake
-from shoplake.sources.quarantine import Quarantine
+from shoplake.sources.quarantine import RETENTION, Quarantine
 from shoplake.sources.scratch import cached, materialize
 
-DEFAULT_LOAD = "backlog"
+# When messages are merged into history, these columns decide between copies that were stored at the same instant.
+BACKLOG_TIES = ("timestamp", "price")
+
+
+def load_name(messages: DataFrame) -> str:
+    """A name that an input gets from its deliveries alone: the same on a retry, and another for any other input."""
+    content = F.sum(F.xxhash64("message_id", "data").cast("decimal(20)"))
+    return "input-{}-{}".format(*messages.agg(F.count("*"), content).first())
 
 
 @contextmanager
@@ -31,24 +39,37 @@ def _sound_events(messages: DataFrame, quarantine: Quarantine | None, load: str)
         yield accepted_events(judged)
 
 
-def ingest(messages: DataFrame, lake: Lake, quarantine: Quarantine | None = None, load: str = DEFAULT_LOAD) -> None:
+def ingest(messages: DataFrame, lake: Lake, quarantine: Quarantine | None = None, load: str | None = None) -> None:
     """Add sound messages to the lake and the others to the quarantine; without one they are skipped.
 
-    ``load`` names this input, so that running it again adds nothing. Give each new input a new name:
-    it is then simply appended, with no look at what is stored.
+    ``load`` names this input, by default after its content. Under a new name it is simply appended, with
+    no look at what is stored. Running it again under the same name adds nothing.
     """
+    load = load_name(messages) if load is None else load
     with _sound_events(messages, quarantine, load) as events:
         lake.add(events, load)
 
 
 def merge_backlog(
-    messages: DataFrame, lake: Lake, quarantine: Quarantine | None = None, load: str = DEFAULT_LOAD
+    messages: DataFrame, lake: Lake, quarantine: Quarantine | None = None, load: str | None = None
 ) -> None:
     """Like :func:`ingest`, but rewrite the affected folders, so that overwritten copies are gone at once."""
-    with _sound_events(messages, quarantine, load) as events:
+    with _sound_events(messages, quarantine, load_name(messages) if load is None else load) as events:
         lake.upsert(events)
 
 
+def keep_up(
+    messages: DataFrame, lake: Lake, quarantine: Quarantine, as_of: datetime, retention: timedelta = RETENTION
+) -> None:
+    """A night's upkeep: ingest, compact the folders that have changed, and expire the quarantine.
+
+    Afterwards any plain JSON reader sees each event once.
+    """
+    ingest(messages, lake, quarantine)
+    lake.compact(ties=BACKLOG_TIES)
+    quarantine.expire(as_of, retention)
+
+
 def judge_again(records: DataFrame) -> DataFrame:
     """Judge quarantined payloads anew and add their ``outcome``: recovered, repaired or still_bad.
 

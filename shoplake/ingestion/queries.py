@@ -1,21 +1,27 @@
 """The ingestion and lake jobs, run on a snapshot into fresh work folders; each returns what it stored."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions.times import utc_date
-from shoplake.ingestion.jobs import ingest, merge_backlog, replay_quarantine
-from shoplake.ingestion.validation import ADDRESS_COLUMNS, judge_messages
+from shoplake.functions.columns import aliased
+from shoplake.functions.measures import total
+from shoplake.functions.times import instant, utc_date
+from shoplake.ingestion.jobs import BACKLOG_TIES, ingest, keep_up, merge_backlog, replay_quarantine
+from shoplake.ingestion.validation import ADDRESS_COLUMNS, accepted_events, judge_messages, rejected_records
 from shoplake.schema import DATE_FOLDERS, EVENT_COLUMNS, RAW_COLUMNS
 from shoplake.sources import snapshot, topic
+from shoplake.sources.folders import date_parts
 from shoplake.sources.lake import Lake, address_id
 from shoplake.sources.quarantine import RETENTION, Quarantine
 from shoplake.sources.raw import RawTables
 from shoplake.sources.scratch import work_folder
 
 EXPIRY_AS_OF = datetime(2026, 2, 2, tzinfo=UTC)
+UPKEEP_NIGHTS = (datetime(2026, 2, 5, 2, tzinfo=UTC), datetime(2026, 2, 9, 2, tzinfo=UTC))
 
 
 def _restored_quarantine(spark: SparkSession, data_dir: str) -> Quarantine:
@@ -37,14 +43,14 @@ def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic and return the quarantine: each rejected delivery with its error and payload."""
     quarantine = Quarantine.fresh(spark)
-    ingest(snapshot.topic_messages(spark, data_dir), Lake.fresh(spark), quarantine)
+    ingest(snapshot.topic_messages(spark, data_dir), Lake.fresh(spark), quarantine, load="topic")
     return quarantine.records().select("message_id", *DATE_FOLDERS, "reason", "error", "payload")
 
 
 def raw_tables_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic and return the four typed raw tables over the resulting lake."""
     lake = Lake.fresh(spark)
-    ingest(snapshot.topic_messages(spark, data_dir), lake)
+    ingest(snapshot.topic_messages(spark, data_dir), lake, load="topic")
     return _exposed_rows(lake.raw_tables())
 
 
@@ -67,7 +73,7 @@ def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_backlog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic into a lake that holds the history; tell per address what the merge did."""
     history, lake = snapshot.raw_tables(spark, data_dir), Lake.fresh(spark)
-    lake.import_history(history, keep_greatest=("stored_at", "timestamp", "price"))
+    lake.import_history(history, keep_greatest=("stored_at", *BACKLOG_TIES))
     merge_backlog(snapshot.topic_messages(spark, data_dir), lake, Quarantine.fresh(spark))
 
     held = history.events().select("event_type", *DATE_FOLDERS, address_id().alias("event_id")).distinct()
@@ -100,3 +106,39 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the quarantined records into a lake and return what became of each."""
     outcomes = replay_quarantine(_restored_quarantine(spark, data_dir), Lake.fresh(spark))
     return outcomes.select("record_id", "outcome", *ADDRESS_COLUMNS)
+
+
+def nightly_lake_upkeep(spark: SparkSession, data_dir: str, nights: Sequence[datetime] = UPKEEP_NIGHTS) -> DataFrame:
+    """The folders of the lake and the quarantine after some nights of ingesting, compacting and expiring."""
+    lake, quarantine = Lake.fresh(spark), _restored_quarantine(spark, data_dir)
+    lake.import_history(snapshot.raw_tables(spark, data_dir))
+    waiting = snapshot.topic_messages(spark, data_dir)
+    for night in nights[:-1]:
+        is_due = F.col("publish_time") < instant(night)
+        keep_up(waiting.where(is_due), lake, quarantine, night)
+        waiting = waiting.where(~is_due)
+    keep_up(waiting, lake, quarantine, nights[-1])
+
+    def filed(rows: DataFrame, area: str, event_type: Column, **measures: Column) -> DataFrame:
+        folder = (F.col(part).cast("int") for part in DATE_FOLDERS)
+        return rows.select(F.lit(area).alias("area"), event_type.alias("event_type"), *folder, *aliased(measures))
+
+    judged, no_type, yes = judge_messages(waiting), F.lit(None).cast("string"), F.lit(True)
+    sound = accepted_events(judged).withColumns(date_parts("folder_date"))
+    rejected = rejected_records(judged).withColumns(date_parts(utc_date("failed_at")))
+    entries = [
+        filed(lake.copies(), "lake", F.col("folder_type"), line=yes, price=F.col("price")),
+        filed(quarantine.records(), "quarantine", no_type, line=yes),
+        filed(sound, "lake", F.col("event_type"), delivery=yes),
+        filed(rejected, "quarantine", no_type, delivery=yes),
+    ]
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
+        .groupBy("area", "event_type", *DATE_FOLDERS)
+        .agg(
+            F.count("line").alias("line_count"),
+            total("price").alias("price_sum"),
+            (F.count("delivery") > 0).alias("received_messages"),
+        )
+        .where(F.col("line_count") > 0)
+    )

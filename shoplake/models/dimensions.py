@@ -67,8 +67,8 @@ PRODUCT_HISTORY = TableSpec(
 )
 
 
-def profile_changes(raw: RawTables) -> DataFrame:
-    """Each event of a known user as the profile that it alone would give."""
+def profile_changes(raw: RawTables, *kept: Column) -> DataFrame:
+    """Each event of a known user as the profile that it alone would give, with any ``kept`` columns."""
     moment, is_order = F.col("timestamp"), is_type(PURCHASE)
     return (
         raw.events()
@@ -84,15 +84,16 @@ def profile_changes(raw: RawTables) -> DataFrame:
             F.col("location").alias("last_location"),
             moment.alias("last_device_at"),
             moment.alias("last_location_at"),
+            *kept,
         )
     )
 
 
-def _combine_profiles() -> list[Column]:
-    """The last device and location keep the time they were seen, so a late event never overwrites newer ones."""
+def combine_profiles(parts: DataFrame, *more_keys: str) -> DataFrame:
+    """Add up partial profiles. The last device and location keep their times, so a late event overwrites neither."""
     device = last_known("last_device", "last_device_at")
     location = last_known("last_location", "last_location_at")
-    return [
+    return parts.groupBy("user_id", *more_keys).agg(
         F.min("first_seen_at").alias("first_seen_at"),
         F.max("last_seen_at").alias("last_seen_at"),
         *(total(name).alias(name) for name in ("event_count", "order_count", "revenue")),
@@ -100,7 +101,7 @@ def _combine_profiles() -> list[Column]:
         location["value"].alias("last_location"),
         device["seen_at"].alias("last_device_at"),
         location["seen_at"].alias("last_location_at"),
-    ]
+    )
 
 
 USER_PROFILES = KeyedSpec(
@@ -108,8 +109,7 @@ USER_PROFILES = KeyedSpec(
     schema="""user_id string, first_seen_at timestamp, last_seen_at timestamp, event_count bigint,
         order_count bigint, revenue double, last_device string, last_location string,
         last_device_at timestamp, last_location_at timestamp""",
-    key="user_id",
-    combine=_combine_profiles,
+    fold=combine_profiles,
 )
 
 
@@ -127,19 +127,20 @@ def sale_versions(raw: RawTables) -> DataFrame:
     )
 
 
-def _combine_versions() -> list[Column]:
+def _combine_versions(versions: DataFrame) -> DataFrame:
     """The last stored version wins. Ties go by content, so the order of input never matters."""
     precedence = ("updated_at", "transaction_time", "revenue", "user_id", "product_name", "location")
     winner = F.max(F.struct(*precedence))
-    return [F.min("first_stored_at").alias("first_stored_at"), *(winner[name].alias(name) for name in precedence)]
+    return versions.groupBy("transaction_id").agg(
+        F.min("first_stored_at").alias("first_stored_at"), *(winner[name].alias(name) for name in precedence)
+    )
 
 
 CURRENT_SALES = KeyedSpec(
     name="current_sales",
     schema="""transaction_id string, user_id string, transaction_time timestamp, product_name string,
         revenue double, location string, first_stored_at timestamp, updated_at timestamp""",
-    key="transaction_id",
-    combine=_combine_versions,
+    fold=_combine_versions,
 )
 SALES_WITHOUT_ID = TableSpec(
     name="sales_without_id", schema=f"{CURRENT_SALES.schema}, load string", partition_by=("load",)

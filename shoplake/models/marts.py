@@ -131,8 +131,8 @@ class Mart(TableSpec):
 
     @property
     def is_daily(self) -> bool:
-        """Whether the table is stored by day, so that days can be replaced. The others only ever grow."""
-        return self.partition_by == (self.time_column,)
+        """Whether a row sums up a day, so that a load has to redo whole days. The other rows are single events."""
+        return self.dated_by is None
 
 
 USER_SESSIONS = Mart(
@@ -164,6 +164,8 @@ SALES_TRANSACTIONS = Mart(
     name="fct_sales_transactions",
     schema="""transaction_id string, user_id string, transaction_time timestamp, product_name string,
         revenue double, location string""",
+    partition_by=("transaction_date",),
+    dated_by="transaction_time",
     build=sales_transactions,
     event_types=(PURCHASE,),
     key=("transaction_id",),

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.times import utc_date
+from shoplake.functions.times import DAY, micros
 from shoplake.schema import AD_CLICK, ADD_TO_CART, EVENT_TYPES, ORGANIC_CAMPAIGN, PAGE_VIEW, PURCHASE, UNKNOWN_SOURCE
 from shoplake.sources.raw import RawTables
 
@@ -19,22 +19,29 @@ CAMPAIGN = ("ad_source", "campaign_id")
 
 _IDS = ("event_id", "session_id", "user_id")
 _PRODUCT = ("product_id", "product_name", "category", "price")
+_UTC_DAY = f"(unix_micros(timestamp) - pmod(unix_micros(timestamp), {micros(DAY)})) div {micros(DAY)}"
+_TIME = ("timestamp AS occurred_at", f"date_from_unix_date(CAST({_UTC_DAY} AS int)) AS date_key")
+_CAMPAIGN_WITH_DEFAULTS = (
+    f"coalesce(ad_source, '{UNKNOWN_SOURCE}') AS ad_source",
+    f"coalesce(campaign_id, '{ORGANIC_CAMPAIGN}') AS campaign_id",
+)
 
 
 def campaign_with_defaults() -> list[Column]:
     """A click's source and campaign. Only nulls are replaced; empty text stays."""
-    return [
-        F.coalesce("ad_source", F.lit(UNKNOWN_SOURCE)).alias("ad_source"),
-        F.coalesce("campaign_id", F.lit(ORGANIC_CAMPAIGN)).alias("campaign_id"),
-    ]
+    return list(map(F.expr, _CAMPAIGN_WITH_DEFAULTS))
+
+
+def staged_columns(event_type: str) -> tuple[str, ...]:
+    """The columns of a staging model as SQL over its raw table, so that a lasting view can be defined by them too."""
+    if event_type == AD_CLICK:
+        return *_IDS, *_TIME, "device", "location", *_CAMPAIGN_WITH_DEFAULTS
+    return *_IDS, *_PRODUCT, "location", "device", *_TIME
 
 
 def staged(raw: RawTables, event_type: str) -> DataFrame:
     """One staged row per raw row. Nothing is cleaned, except that ad clicks get defaults for nulls."""
-    time = (F.col("timestamp").alias("occurred_at"), utc_date("timestamp").alias("date_key"))
-    if event_type == AD_CLICK:
-        return raw.ad_clicks.select(*_IDS, *time, "device", "location", *campaign_with_defaults())
-    return raw[event_type].select(*_IDS, *_PRODUCT, "location", "device", *time)
+    return raw[event_type].selectExpr(*staged_columns(event_type))
 
 
 def staged_together(raw: RawTables, event_types: tuple[str, ...], *columns: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joining rows to a per-key summary when one key may hold a large share of the rows."""
+"""Joining rows to a per-key summary, or to other rows, when one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from shoplake.operators.skew import busy_keys
 
+_SALTS = 256
+
 
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to their ``summary`` in a way that lets Spark split hot keys. Null keys match each other.
@@ -33,3 +35,14 @@ def split_lookup(
     is_busy = busy_keys(rows, *keys) if is_busy is None else is_busy
     busy = rows.where(is_busy).join(F.broadcast(summary.where(is_busy)), list(keys), how)
     return rows.where(~is_busy).join(summary, list(keys), how).unionByName(busy)
+
+
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of many rows to many, in which the pairs of a busy key are made by many tasks.
+
+    The left rows of such a key are dealt over some salts by their content, and its right rows go to every salt.
+    """
+    salts = F.when(busy_keys(left, *keys), _SALTS).otherwise(1)
+    left = left.withColumn("_salt", F.pmod(F.hash(*left.columns), salts))
+    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return left.join(right, [*keys, "_salt"]).drop("_salt")

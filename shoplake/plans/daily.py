@@ -5,17 +5,17 @@ stages; running the job again picks up from whatever was stored.
 """
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from shoplake.ingestion.jobs import DEFAULT_LOAD, ingest
+from shoplake.ingestion.jobs import ingest
 from shoplake.models import staging
 from shoplake.models.marts import MARTS
 from shoplake.models.reports import REPORTS, Report
 from shoplake.plans.hourly import hourly_page_views
-from shoplake.plans.incremental import LoadLog, Mode, load_mart, next_start
+from shoplake.plans.incremental import LoadLog, Mode, load_mart, next_start, repair_days
 from shoplake.quality.gate import GRAIN_CHECKS, Check, enforce
 from shoplake.schema import PAGE_VIEW
 from shoplake.session import concurrently
@@ -34,6 +34,15 @@ def load_marts(raw: RawTables, warehouse: Warehouse, mode: Mode = Mode.REPLACE,
     concurrently(warehouse.spark, [partial(load_mart, mart, raw, warehouse, mode, late_days) for mart in MARTS])
 
 
+def repair_marts(raw: RawTables, warehouse: Warehouse, changed: Mapping[str, Collection[int]]) -> None:
+    """Rebuild, in all marts side by side, the days on which events of each type have ``changed``."""
+    days = {day for of_type in changed.values() for day in of_type}
+    if days:
+        _log.info("Rebuilding up to %d days of each mart", len(days))
+        events = raw.on_days(days).materialized() if raw.in_lake else raw
+        concurrently(warehouse.spark, [partial(repair_days, mart, events, warehouse, changed) for mart in MARTS])
+
+
 def write_report(report: Report, raw: RawTables, warehouse: Warehouse) -> None:
     """Rebuild one report from its stored mart, or from all page views."""
     if report.source:
@@ -86,7 +95,7 @@ def run_daily(
 
 
 def run_from_topic(
-    messages: DataFrame, lake: Lake, quarantine: Quarantine | None, warehouse: Warehouse, load: str = DEFAULT_LOAD
+    messages: DataFrame, lake: Lake, quarantine: Quarantine | None, warehouse: Warehouse, load: str | None = None
 ) -> None:
     """The whole platform in one call: ingest the messages, then run the daily job over the lake."""
     ingest(messages, lake, quarantine, load)

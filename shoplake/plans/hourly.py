@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.times import HOUR, period_start
 from shoplake.schema import DATE_FOLDERS, PAGE_VIEW
 from shoplake.sources.lake import Lake
-from shoplake.sources.table import folders_of
+from shoplake.sources.table import in_folders_of
 from shoplake.sources.warehouse import TableSpec, Warehouse
 
 # The counts for every state that a folder has been seen in; those of its earlier states are never used again.
@@ -31,7 +31,7 @@ def hourly_page_views(lake: Lake, warehouse: Warehouse) -> DataFrame:
 
     table = warehouse[FOLDER_HOURS]
     changed = folders.join(table.read(), folders.columns, "left_anti")
-    new_counts = counts.where(folders_of(changed, DATE_FOLDERS)).join(folders, list(DATE_FOLDERS))
+    new_counts = in_folders_of(counts, changed, DATE_FOLDERS).join(folders, list(DATE_FOLDERS))
     # These few dozen rows per folder go into one file, which appears whole or not at all.
     table.append(new_counts.repartition(1))
     return table.read().join(folders, folders.columns, "left_semi")

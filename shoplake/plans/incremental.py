@@ -1,12 +1,13 @@
 """Keeping the stored marts current without rebuilding their history."""
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from enum import Enum
 
 from pyspark.sql import functions as F
 
-from shoplake.functions.times import DAY, instant, micros, period_number
+from shoplake.functions.times import DAY, micros, period_number
 from shoplake.models.marts import Mart
 from shoplake.sources.raw import RawTables
 from shoplake.sources.warehouse import Warehouse
@@ -70,11 +71,14 @@ def next_start(mart: Mart, warehouse: Warehouse, mode: Mode = Mode.REPLACE, late
         return None
     if log.was_stopped():
         return log.stopped_start()
+    newest_day = table.newest_day()
+    if newest_day is None:
+        return None
     if mart.is_daily:
-        newest_day = table.newest_day()
-        return None if newest_day is None else (newest_day - late_days) * micros(DAY)
-    (newest,) = table.read().select(F.unix_micros(F.max(mart.time_column))).first()
-    return None if newest is None else newest + 1 - late_days * micros(DAY)
+        return (newest_day - late_days) * micros(DAY)
+    that_day = table.read(F.unix_date(*mart.partition_by) == newest_day)
+    (newest,) = that_day.select(F.unix_micros(F.max(mart.time_column))).first()
+    return newest + 1 - late_days * micros(DAY)
 
 
 def load_mart(mart: Mart, raw: RawTables, warehouse: Warehouse, mode: Mode = Mode.REPLACE, late_days: int = 0) -> None:
@@ -92,20 +96,26 @@ def load_mart(mart: Mart, raw: RawTables, warehouse: Warehouse, mode: Mode = Mod
         elif mart.is_daily and (mode is Mode.REPLACE or log.was_stopped()):
             table.replace_days(rows, lambda day: day * micros(DAY) >= start)
         elif late_days or log.was_stopped():
-            table.append(rows.exceptAll(table.read().where(F.col(mart.time_column) >= instant(start))))
+            table.append(rows.exceptAll(table.read(F.unix_date(*mart.partition_by) >= start // micros(DAY))))
         else:
             table.append(rows)
 
 
-def repair_days(mart: Mart, raw: RawTables, warehouse: Warehouse, new: RawTables) -> list[int]:
-    """Rebuild, from all ``raw`` rows, exactly those days of a daily mart that a ``new`` row belongs to.
+def days_of(events: RawTables) -> dict[str, set[int]]:
+    """The UTC days, counted from the epoch, on which events of each type happened."""
+    days = defaultdict(set)
+    dated = events.events().select("event_type", period_number("timestamp", DAY)).dropna()
+    for kind, day in dated.distinct().collect():
+        days[kind].add(day)
+    return days
+
+
+def repair_days(mart: Mart, raw: RawTables, warehouse: Warehouse, changed: Mapping[str, Collection[int]]) -> list[int]:
+    """Rebuild, from all ``raw`` rows, exactly those days of a mart on which one of its event types has ``changed``.
 
     Returns the rebuilt days, counted from the epoch.
     """
-    if not mart.is_daily:
-        raise ValueError(f"{mart.name} is not stored by day")
-    touched = new.events(*mart.event_types).select(period_number("timestamp", DAY)).dropna().distinct()
-    days = {day for (day,) in touched.collect()}
+    days = {day for kind in mart.event_types for day in changed.get(kind, ())}
     if days:
         warehouse[mart].replace_days(mart.build(raw.on_days(days)), lambda day: day in days)
     return sorted(days)

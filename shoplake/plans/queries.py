@@ -6,28 +6,38 @@ series of runs leaves behind.
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.functions.measures import total_if
+from shoplake.functions.times import instant
 from shoplake.ingestion.jobs import ingest
+from shoplake.models.cleaning import CLEAN_EVENTS
 from shoplake.models.dimensions import CURRENT_SALES, USER_PROFILES
 from shoplake.models.marts import AD_CAMPAIGNS, PRODUCT_PERFORMANCE, SALES_TRANSACTIONS, USER_SESSIONS, Mart
 from shoplake.models.reports import PEAK_TRAFFIC_HOURS, TOP_PRODUCTS
 from shoplake.plans.daily import load_marts, run_daily, run_from_topic, write_report
-from shoplake.plans.incremental import Mode, load_mart, repair_days
-from shoplake.plans.upserts import merge_sales, merge_users
+from shoplake.plans.incremental import Mode, days_of, load_mart, repair_days
+from shoplake.plans.names import register_names
+from shoplake.plans.revisions import catch_up, erase
+from shoplake.plans.upserts import merge_clean_events, merge_sales, merge_users
 from shoplake.quality.gate import GATE_RESULTS, STRICT_CHECKS, GateFailed
-from shoplake.quality.tables import control_totals, grain_report
+from shoplake.quality.tables import control_totals, control_totals_by_day, control_totals_by_name, grain_report
 from shoplake.sources.batches import Batch, cut_at, then_and_now
 from shoplake.sources.keyed import KeyedTable
 from shoplake.sources.lake import Lake
 from shoplake.sources.quarantine import Quarantine
-from shoplake.sources.snapshot import raw_tables, topic_messages
+from shoplake.sources.scratch import materialize
+from shoplake.sources.snapshot import product_catalog, quarantine_records, raw_tables, topic_messages
 from shoplake.sources.warehouse import Warehouse
 
 FIRST_RUN = datetime(2026, 1, 19, 12, tzinfo=UTC)
 RUN_BEFORE_REPAIR = datetime(2026, 1, 26, tzinfo=UTC)
+CLEANING_BORDER = datetime(2026, 1, 26, tzinfo=UTC)
+DORMANT_BEFORE = datetime(2025, 12, 22, tzinfo=UTC)
 BATCH_BORDERS = (datetime(2026, 1, 5, tzinfo=UTC), datetime(2026, 1, 19, tzinfo=UTC))
 
 
@@ -80,7 +90,7 @@ def late_day_repair(spark: SparkSession, data_dir: str, first_run: datetime = RU
     warehouse = Warehouse.fresh(spark)
     then, now = then_and_now(raw_tables(spark, data_dir), first_run)
     load_mart(PRODUCT_PERFORMANCE, then, warehouse)
-    days = repair_days(PRODUCT_PERFORMANCE, now, warehouse, Batch(since=first_run).of(now))
+    days = repair_days(PRODUCT_PERFORMANCE, now, warehouse, days_of(Batch(since=first_run).of(now)))
     return warehouse[PRODUCT_PERFORMANCE].read().withColumn("rebuilt", F.unix_date("date_key").isin(days))
 
 
@@ -148,3 +158,65 @@ def dim_user_upsert(spark: SparkSession, data_dir: str, borders: Sequence[dateti
     for batch in cut_at(borders):
         merge_users(raw, warehouse, batch)
     return KeyedTable(warehouse, USER_PROFILES).read().drop("last_device_at", "last_location_at")
+
+
+def clean_events(spark: SparkSession, data_dir: str, border: datetime = CLEANING_BORDER) -> DataFrame:
+    """Each identified event once and cleaned, after merging the raw tables in two batches."""
+    raw, warehouse = raw_tables(spark, data_dir), Warehouse.fresh(spark)
+    for batch in cut_at([border]):
+        merge_clean_events(raw, product_catalog(spark, data_dir), warehouse, batch)
+    table = KeyedTable(warehouse, CLEAN_EVENTS)
+    table.compact()
+    return table.read().drop("stored_at")
+
+
+def warehouse_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of each mart day and report, before and after catching up with the topic's messages."""
+    lake, warehouse = Lake.fresh(spark), Warehouse.fresh(spark)
+    lake.import_history(raw_tables(spark, data_dir), keep_greatest=["stored_at"])
+    run_daily(lake.raw_tables(), warehouse)
+    before = materialize(control_totals_by_day(warehouse).withColumn("is_new", F.lit(False)), "totals-before")
+    catch_up(topic_messages(spark, data_dir), lake, Quarantine.fresh(spark), warehouse)
+    is_new = F.col("is_new")
+    return (
+        before.union(control_totals_by_day(warehouse).withColumn("is_new", F.lit(True)))
+        .groupBy("table_name", "date_key")
+        .agg(
+            total_if(~is_new, "row_count").alias("rows_before"),
+            total_if(is_new, "row_count").alias("rows_after"),
+            total_if(~is_new, "control_sum").alias("sum_before"),
+            total_if(is_new, "control_sum").alias("sum_after"),
+        )
+    )
+
+
+def erase_users(spark: SparkSession, data_dir: str, dormant_before: datetime = DORMANT_BEFORE) -> DataFrame:
+    """The rows of every stored table before and after erasing the users of whom nothing has arrived for long."""
+    lake, quarantine, warehouse = Lake.fresh(spark), Quarantine.fresh(spark), Warehouse.fresh(spark)
+    history = raw_tables(spark, data_dir)
+    lake.import_history(history)
+    quarantine.add(quarantine_records(spark, data_dir), load="snapshot")
+    run_daily(history, warehouse)
+
+    def totals() -> DataFrame:
+        return control_totals(warehouse, lake.raw_tables(every_copy=True), quarantine)
+
+    before = materialize(totals().select("table_name", F.col("row_count").alias("rows_before")), "totals-before")
+    users = history.events().where(F.col("user_id") != "").groupBy("user_id").agg(F.max("stored_at").alias("last"))
+    erase(users.where(F.col("last") < instant(dormant_before)), lake, quarantine, warehouse, every_copy=True)
+    return before.join(totals().withColumnRenamed("row_count", "rows_after"), "table_name")
+
+
+def named_tables(
+    spark: SparkSession, data_dir: str, first_run: datetime = FIRST_RUN, database: str | None = None
+) -> DataFrame:
+    """Control totals of all tables and views after each of two loads, as another session reads them by name."""
+    lake, warehouse, database = Lake.fresh(spark), Warehouse.fresh(spark), database or f"shop_{uuid4().hex}"
+    seen = []
+    for number, batch in enumerate(cut_at([first_run]), 1):
+        lake.import_history(batch.of(raw_tables(spark, data_dir)))
+        run_daily(lake.raw_tables(every_copy=True), warehouse)
+        register_names(database, lake, warehouse)
+        totals = control_totals_by_name(spark.newSession(), database)
+        seen.append(totals.select(F.lit(number).alias("load_number"), "*").toArrow())
+    return spark.createDataFrame(pa.concat_tables(seen))

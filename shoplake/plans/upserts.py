@@ -2,12 +2,17 @@
 
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.models.dimensions import CURRENT_SALES, SALES_WITHOUT_ID, USER_PROFILES, profile_changes, sale_versions
+from shoplake.models import dimensions
+from shoplake.models.cleaning import CLEAN_EVENTS, EVENTS_WITHOUT_ID, cleaned, has_id
+from shoplake.models.dimensions import CURRENT_SALES, SALES_WITHOUT_ID, USER_PROFILES
+from shoplake.schema import DATE_FOLDERS
 from shoplake.session import concurrently
 from shoplake.sources.batches import Batch
-from shoplake.sources.keyed import KeyedTable
+from shoplake.sources.keyed import LOAD, KeyedSpec, KeyedTable
+from shoplake.sources.lake import LakeTables
 from shoplake.sources.raw import RawTables
 from shoplake.sources.warehouse import Warehouse
 
@@ -18,7 +23,7 @@ def merge_sales(raw: RawTables, warehouse: Warehouse, batch: Batch) -> None:
     Purchases without an id cannot be merged and go to the table ``sales_without_id``. Merging a
     version twice changes nothing, so batches may be replayed.
     """
-    versions = sale_versions(batch.of(raw))
+    versions = dimensions.sale_versions(_arrivals(raw, batch))
     has_id = F.col("transaction_id").isNotNull()
     set_aside = versions.where(~has_id).withColumn("load", F.lit(batch.name))
     concurrently(
@@ -31,11 +36,38 @@ def merge_sales(raw: RawTables, warehouse: Warehouse, batch: Batch) -> None:
 
 
 def merge_users(raw: RawTables, warehouse: Warehouse, batch: Batch) -> None:
-    """Add a batch of events to the user profiles, without reading earlier events again.
+    """Bring the user profiles up to date with a batch of events, so that they equal a single load.
 
-    Counts add up, so a batch that was merged before is skipped, and one that overlaps an earlier one is refused.
+    Rows of a snapshot add up: a batch that was merged before is skipped, and one that overlaps an earlier one
+    is refused. In a lake an event that is sent again replaces its earlier copy, which lies in a folder of
+    the same date. There each folder date contributes on its own, and those of the batch are counted anew.
     """
-    profiles = KeyedTable(warehouse, USER_PROFILES)
-    if any(map(batch.partly_repeats, profiles.applied_loads())):
-        raise ValueError(f"some events of {batch} are already in {USER_PROFILES.name}")
-    profiles.upsert(profile_changes(batch.of(raw)), batch.name, exactly_once=True)
+    if not isinstance(raw, LakeTables):
+        _add_once(USER_PROFILES, dimensions.profile_changes(batch.of(raw)), warehouse, batch)
+        return
+    load = F.concat_ws("-", *DATE_FOLDERS).alias(LOAD)
+    loads = [name for (name,) in _arrivals(raw, batch).events().select(load).distinct().collect()]
+    changes = dimensions.profile_changes(raw.where(load.isin(loads)), load)
+    KeyedTable(warehouse, USER_PROFILES).restate(dimensions.combine_profiles(changes, LOAD), loads)
+
+
+def merge_clean_events(raw: RawTables, catalog: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
+    """Merge a batch into the clean events, once. Rows without an id go to the table ``events_without_id``."""
+    arrivals = _arrivals(raw, batch)
+    _add_once(CLEAN_EVENTS, cleaned(arrivals, catalog), warehouse, batch)
+    set_aside = arrivals.events().where(~has_id()).withColumn("load", F.lit(batch.name))
+    warehouse[EVENTS_WITHOUT_ID].replace_partitions(set_aside)
+
+
+def _arrivals(raw: RawTables, batch: Batch) -> RawTables:
+    """Every copy that was stored in the time of the batch. A lake's older files are not opened."""
+    if isinstance(raw, LakeTables):
+        raw = raw.lake.written_since(batch.since) if batch.since else raw.lake.raw_tables(every_copy=True)
+    return batch.of(raw)
+
+
+def _add_once(spec: KeyedSpec, changes: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
+    table = KeyedTable(warehouse, spec)
+    if any(map(batch.partly_repeats, table.applied_loads())):
+        raise ValueError(f"some events of {batch} are already in {spec.name}")
+    table.upsert(changes, batch.name, exactly_once=True)

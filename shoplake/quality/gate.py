@@ -3,16 +3,21 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from hashlib import sha256
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.models.marts import AD_CAMPAIGNS, PRODUCT_PERFORMANCE, SALES_TRANSACTIONS, USER_SESSIONS, Mart
 from shoplake.quality.tables import key_repeats
+from shoplake.sources.table import NULL_FOLDER
 from shoplake.sources.warehouse import TableSpec, Warehouse
 
 # The outcome of the latest run of the gate.
 GATE_RESULTS = TableSpec(name="gate_results", schema="check_name string, failed_rows bigint, passed boolean")
+# Each day of a mart that has passed a check, with a digest of the names that its files had then.
+PASSED_DAYS = TableSpec(name="gate_passed_days", schema="check_name string, day string, files string")
 
 
 class GateFailed(Exception):
@@ -25,11 +30,15 @@ class GateFailed(Exception):
 
 @dataclass(frozen=True)
 class Check:
-    """A test of one mart. ``measure`` reduces the mart to one row with a column ``failed_rows``."""
+    """A test of one mart. ``measure`` reduces its rows to one with a column ``failed_rows``.
+
+    A check that can judge the mart ``day_by_day`` is not repeated on days that have passed it.
+    """
 
     name: str
     mart: Mart
     measure: Callable[[DataFrame], DataFrame]
+    day_by_day: bool = False
 
 
 def unique_key(name: str, mart: Mart, ignore_nulls: bool = False) -> Check:
@@ -38,12 +47,12 @@ def unique_key(name: str, mart: Mart, ignore_nulls: bool = False) -> Check:
     def measure(rows: DataFrame) -> DataFrame:
         return key_repeats(rows.dropna(subset=list(mart.key)) if ignore_nulls else rows, mart.key)
 
-    return Check(name, mart, measure)
+    return Check(name, mart, measure, day_by_day=mart.time_column in mart.key)
 
 
 def not_null(name: str, mart: Mart, column: str) -> Check:
     """Fails every row without a value in ``column``."""
-    return Check(name, mart, lambda rows: rows.agg(F.count_if(F.isnull(column)).alias("failed_rows")))
+    return Check(name, mart, lambda rows: rows.agg(F.count_if(F.isnull(column)).alias("failed_rows")), day_by_day=True)
 
 
 GRAIN_CHECKS = (
@@ -60,14 +69,29 @@ STRICT_CHECKS = (
 
 
 def enforce(warehouse: Warehouse, checks: Sequence[Check]) -> None:
-    """Run all checks as one Spark query, store their results, and raise :class:`GateFailed` if any failed."""
+    """Run all checks as one Spark query, store their results, and raise :class:`GateFailed` if any failed.
+
+    Only the days written since the gate last passed are read, so a bad day keeps failing until it is mended.
+    """
     if not checks:
         return
-    stored = {mart: warehouse[mart].read() for mart in {check.mart for check in checks}}
-    measured = [
-        check.measure(stored[check.mart]).select(F.lit(check.name).alias("check_name"), "failed_rows")
+    files = {mart: warehouse[mart].files_by_folder() for mart in {check.mart for check in checks}}
+    states = {
+        (check.name, day, sha256("/".join(names).encode()).hexdigest())
         for check in checks
-    ]
-    results = reduce(DataFrame.unionByName, measured).withColumn("passed", F.col("failed_rows") == 0)
+        for day, names in files[check.mart].items()
+        if check.day_by_day
+    }
+    passed = warehouse[PASSED_DAYS]
+    unchanged = states & set(map(tuple, passed.read().collect()))
+
+    def measured(check: Check) -> DataFrame:
+        day = F.coalesce(F.col(*check.mart.partition_by).cast("string"), F.lit(NULL_FOLDER))
+        rows = warehouse[check.mart].read(~day.isin([day for name, day, _ in unchanged if name == check.name]))
+        return check.measure(rows).select(F.lit(check.name).alias("check_name"), "failed_rows")
+
+    results = reduce(DataFrame.unionByName, map(measured, checks)).withColumn("passed", F.col("failed_rows") == 0)
     if failed := warehouse.store(GATE_RESULTS, results).where(~F.col("passed")).collect():
         raise GateFailed({row.check_name: row.failed_rows for row in failed})
+    if states != unchanged:
+        passed.overwrite(warehouse.spark.createDataFrame(pa.table(list(zip(*states)), passed.columns)).coalesce(1))

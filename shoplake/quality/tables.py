@@ -1,14 +1,20 @@
 """Measurements of the stored warehouse tables."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.measures import total, total_if
+from shoplake.functions.times import utc_date
 from shoplake.models.marts import MARTS, Mart
 from shoplake.models.reports import REPORTS, Report
+from shoplake.models.staging import VIEW_NAMES
+from shoplake.schema import EVENT_TYPES
+from shoplake.sources.quarantine import Quarantine
+from shoplake.sources.raw import RawTables, table_name
+from shoplake.sources.snapshot import QUARANTINE_TABLE
 from shoplake.sources.warehouse import Warehouse
 
 
@@ -37,15 +43,40 @@ def grain_report(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, map(of_mart, MARTS)).withColumn("passed", F.col("repeated_keys") == 0)
 
 
-def control_totals(warehouse: Warehouse) -> DataFrame:
-    """Each stored mart and report with its row count and the sum of one telling column, to compare runs by."""
+def control_totals(
+    warehouse: Warehouse, raw: RawTables | None = None, quarantine: Quarantine | None = None
+) -> DataFrame:
+    """The row count and the sum of one telling column of each mart and report, to compare runs by.
+
+    Raw tables and a quarantine are included if they are given.
+    """
+    totals = [_totals(model.name, warehouse[model].read(), model.control_column) for model in (*MARTS, *REPORTS)]
+    if raw:
+        totals += [_totals(table_name(kind), raw[kind]) for kind in EVENT_TYPES]
+    if quarantine:
+        totals.append(_totals(QUARANTINE_TABLE, quarantine.records()))
+    return reduce(DataFrame.unionByName, totals)
+
+
+def control_totals_by_day(warehouse: Warehouse) -> DataFrame:
+    """Like :func:`control_totals`, per ``date_key`` of each mart. That of a report is null."""
+
+    def of_model(model: Mart | Report, day: Column) -> DataFrame:
+        return _totals(model.name, warehouse[model].read(), model.control_column, day.alias("date_key"))
+
+    marts = [of_model(mart, F.col(mart.time_column) if mart.is_daily else utc_date(mart.time_column)) for mart in MARTS]
+    reports = [_totals(report.name, warehouse[report].read(), report.control_column) for report in REPORTS]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marts + reports)
+
+
+def control_totals_by_name(spark: SparkSession, database: str) -> DataFrame:
+    """Like :func:`control_totals`, for all tables and staging views as they are registered in a database."""
+    columns = dict.fromkeys((*map(table_name, EVENT_TYPES), *VIEW_NAMES.values()), "price")
+    columns |= {model.name: model.control_column for model in (*MARTS, *REPORTS)}
+    totals = (_totals(name, spark.table(f"{database}.{name}"), column) for name, column in columns.items())
+    return reduce(DataFrame.unionByName, totals)
 
-    def of_table(model: Mart | Report) -> DataFrame:
-        rows = warehouse[model].read()
-        return rows.agg(
-            F.lit(model.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            total(model.control_column).cast("double").alias("control_sum"),
-        )
 
-    return reduce(DataFrame.unionByName, map(of_table, (*MARTS, *REPORTS)))
+def _totals(name: str, rows: DataFrame, column: str = "price", *keys: Column) -> DataFrame:
+    control_sum = total(column if column in rows.columns else F.lit(0)).cast("double").alias("control_sum")
+    return rows.groupBy(*keys).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), control_sum)

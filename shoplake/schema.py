@@ -51,3 +51,5 @@ RAW_SCHEMA = ddl(RAW_FIELDS)
 MESSAGE_SCHEMA = "message_id bigint, publish_time timestamp, data string"
 QUARANTINE_RECORD_SCHEMA = "record_id bigint, failed_at timestamp, error string, payload string"
 CATALOG_SCHEMA = "product_id string, product_name string, category string, price double"
+AD_SPEND_SCHEMA = "spend_id bigint, spend_date date, ad_source string, campaign_id string, cost double"
+REFUND_SCHEMA = "refund_id bigint, purchase_event_id string, timestamp timestamp, amount double, stored_at timestamp"

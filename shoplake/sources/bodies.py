@@ -17,6 +17,8 @@ from shoplake.schema import DATE_FOLDERS, EVENT_FIELDS, ddl
 # The two fields that the lake adds to each body: when it arrived, and in which message if any.
 STORED_AT = "_stored_at"
 MESSAGE_ID = "_message_id"
+# Among lines without a message: whether a price that is spelled as a string was imported as a double.
+IMPORTED = "_imported"
 
 _WHOLE_IF_MISTYPED = "_whole_if_mistyped"
 _FIELDS = {
@@ -24,6 +26,7 @@ _FIELDS = {
     "timestamp": "string",
     STORED_AT: "bigint",
     MESSAGE_ID: "bigint",
+    IMPORTED: "boolean",
     _WHOLE_IF_MISTYPED: "string",
 }
 _OPTIONS = {**STRICT_JSON, "columnNameOfCorruptRecord": _WHOLE_IF_MISTYPED}
@@ -35,14 +38,14 @@ _NOT_FINITE = ('"NaN"', '"Infinity"', '"-Infinity"')
 def _typed(fields: DataFrame) -> DataFrame:
     # After a mistyped value the parser keeps an earlier one of the same name, so such prices are read again.
     written = field_json(F.col(_WHOLE_IF_MISTYPED), "price")
-    is_imported_double = F.col(MESSAGE_ID).isNull() & F.col(STORED_AT).isNotNull() & written.isin(*_NOT_FINITE)
+    is_imported_double = F.col(MESSAGE_ID).isNull() & F.col(IMPORTED) & written.isin(*_NOT_FINITE)
     doubtful_price = F.when(is_imported_double, F.btrim(written, F.lit('"'))).otherwise(written).try_cast("double")
     return fields.withColumns(
         {
             "timestamp": parse_iso(F.col("timestamp")),
             "price": F.when(F.col(_WHOLE_IF_MISTYPED).isNull(), F.col("price")).otherwise(doubtful_price),
         }
-    ).drop(_WHOLE_IF_MISTYPED)
+    ).drop(_WHOLE_IF_MISTYPED, IMPORTED)
 
 
 def parse_bodies(rows: DataFrame, body: str, *kept: Column | str) -> DataFrame:
@@ -54,7 +57,8 @@ def parse_bodies(rows: DataFrame, body: str, *kept: Column | str) -> DataFrame:
 def read_bodies(spark: SparkSession, folder: str, written_since: datetime | None = None) -> DataFrame:
     """Like :func:`parse_bodies`, straight from date folders of JSON lines. Only the fields in use are decoded."""
     schema = ddl({**_FIELDS, **dict.fromkeys(DATE_FOLDERS, "string")})
-    fields = spark.read.schema(schema).options(**_OPTIONS).json(folder)
+    # Given an encoding, the file reader parses characters as from_json does, and so spells an id like 1.10 as it does.
+    fields = spark.read.schema(schema).options(**_OPTIONS).json(folder, encoding="UTF-8")
     if written_since is not None:
         fields = fields.where(F.col("_metadata.file_modification_time") >= instant(written_since))
     return _typed(fields)

@@ -8,6 +8,9 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The folders that this process has made. Nothing outside them is ever removed.
+_own_folders: set[str] = set()
+
 
 class Location:
     """A path on any Hadoop-compatible file system: HDFS, an object store or a local disk."""
@@ -31,6 +34,14 @@ class Location:
     def _file_system(self) -> JavaObject:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path in full, with its file system."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
+    def make_folder(self) -> None:
+        """Create this folder and its parents, unless they exist."""
+        self._file_system.mkdirs(self._hadoop_path)
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._hadoop_path)
@@ -55,10 +66,28 @@ class Location:
         """
         return self._file_system.createNewFile(self._hadoop_path)
 
+    def unused_subfolder(self, prefix: str = "") -> "Location":
+        """A uniquely named subfolder that does not exist yet, so that all it will hold is this process's own."""
+        folder = self / f"{prefix}{uuid4().hex}"
+        _own_folders.add(folder.path)
+        return folder
+
+    def is_own(self) -> bool:
+        """Whether this is, or lies in, a folder that this process has made."""
+        parts = self.path.split("/")
+        return ".." not in parts and any("/".join(parts[:depth]) in _own_folders for depth in range(1, len(parts) + 1))
+
+    def remove(self) -> None:
+        """Remove a folder of this process's own, with all that it holds."""
+        if self.path not in _own_folders and not self.is_own():
+            raise PermissionError(f"{self.path} was not made by this process")
+        self._file_system.delete(self._hadoop_path, True)
+        _own_folders.discard(self.path)
+
     @contextmanager
     def new_subfolder(self, prefix: str = "") -> Iterator["Location"]:
         """Make a uniquely named subfolder, and remove it again if the block ends without an error."""
-        folder = self / f"{prefix}{uuid4().hex}"
-        folder._file_system.mkdirs(folder._hadoop_path)
+        folder = self.unused_subfolder(prefix)
+        folder.make_folder()
         yield folder
-        folder._file_system.delete(folder._hadoop_path, True)
+        folder.remove()

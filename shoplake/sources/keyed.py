@@ -1,61 +1,67 @@
-"""Warehouse tables with one row per key, whose key says nothing about where the row is stored."""
+"""Warehouse tables with one row per key, at a cost per merge that depends only on what is merged."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.sources.warehouse import TableSpec, Warehouse
 
-_FIRST_LOAD = "first_load"
+LOAD = "load"
+
+_COMPACTED = "compacted"
 
 
 @dataclass(frozen=True, kw_only=True)
-class KeyedSpec:
-    """A keyed table. ``combine`` gives the aggregates that fold several rows of a key into one."""
+class KeyedSpec(TableSpec):
+    """A keyed table. ``fold`` reduces any rows to one per key, with the same result however it is applied in parts."""
 
-    name: str
-    schema: str
-    key: str
-    combine: Callable[[], list[Column]]
+    fold: Callable[[DataFrame], DataFrame]
 
 
 class KeyedTable:
     """A table that takes upserts by key.
 
-    A key stays in the partition of the load that first brought it. So an upsert scans only the key
-    column of the table, and rewrites the current load's partition and those that hold a changed key.
+    Each load is folded and stored as a partition of its own, so earlier files are neither read nor touched.
+    Readers fold the loads together, and :meth:`compact` stores that result in their place.
     """
 
     def __init__(self, warehouse: Warehouse, spec: KeyedSpec):
-        layout = TableSpec(name=spec.name, schema=f"{spec.schema}, {_FIRST_LOAD} string", partition_by=(_FIRST_LOAD,))
-        self._spec = spec
+        partition_by = (*spec.partition_by, LOAD)
+        layout = TableSpec(name=spec.name, schema=f"{spec.schema}, {LOAD} string", partition_by=partition_by)
+        self._fold = spec.fold
         self._table = warehouse[layout]
-        self.location = self._table.location
+        self.notes = self._table.notes
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._table.read().drop(_FIRST_LOAD)
+        """The current row of every key. A load shows wholly or not at all."""
+        finished = self._table.read(~F.col(LOAD).isin(self._table.unfinished_loads())).drop(LOAD)
+        return self._fold(finished).select(*finished.columns)
 
     def applied_loads(self) -> list[str]:
-        """The names of the loads that were applied ``exactly_once``."""
-        return self._table.applied_batches()
+        """The names of the loads that :meth:`upsert` has stored."""
+        return self._table.finished_loads()
 
     def upsert(self, changes: DataFrame, load: str, exactly_once: bool = False) -> None:
-        """Fold in ``changes``, any number of rows per non-null key. New keys are filed under ``load``.
+        """Fold in ``changes``, any number of rows per key, as the named load. A stopped load can be repeated.
 
-        Where combining adds things up, ask for ``exactly_once``: a load that was applied before is then skipped.
+        Where folding adds things up, ask for ``exactly_once``: a load that was applied before is then skipped.
         """
-        table, key = self._table, self._spec.key
-        batch = load if exactly_once else ""
-        table.recover()
-        if table.has_applied(batch):
+        if exactly_once and self._table.has_applied(load):
             return
-        rows = changes.withColumn(_FIRST_LOAD, F.lit(None).cast("string"))
-        if table.has_files():
-            stored = table.read()
-            holds_a_change = table.partitions_of(stored.join(changes.select(key).distinct(), key, "left_semi"))
-            rows = stored.where(holds_a_change | (F.col(_FIRST_LOAD) == load)).unionByName(rows)
-        filed_under = F.coalesce(F.max(_FIRST_LOAD), F.lit(load)).alias(_FIRST_LOAD)
-        table.rewrite(rows.groupBy(key).agg(*self._spec.combine(), filed_under), batch)
+        self._table.begin_load(load)
+        self._table.replace_partitions(self._fold(changes).withColumn(LOAD, F.lit(load)))
+        self._table.finish_load(load)
+
+    def restate(self, rows: DataFrame, loads: Collection[str]) -> None:
+        """Replace all that some loads contribute by ``rows``, which name their ``load``, instead of upserting."""
+        if self.applied_loads():
+            raise ValueError(f"{self._table.location.path} holds upserts, which cannot be taken back")
+        self._table.replace_folders(rows, loads)
+
+    def compact(self) -> None:
+        """Store one row per key, so that reading is cheap again and plain Parquet readers see the current rows."""
+        self._table.recover()
+        if self.applied_loads():
+            self._table.rewrite_all(self.read().withColumn(LOAD, F.lit(_COMPACTED)))

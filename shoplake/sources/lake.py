@@ -9,18 +9,22 @@ ingestion just appends the new copy, readers take the latest one, and compaction
 
 from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
+from itertools import compress
+from math import inf
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.jsontext import extended, json_object
-from shoplake.functions.times import instant
+from shoplake.functions.times import DAY, instant, period_number
+from shoplake.operators.joins import lookup
 from shoplake.operators.ranking import greatest_per_key
 from shoplake.schema import DATE_FOLDERS, EVENT_COLUMNS, EVENT_FIELDS, EVENT_TYPES, RAW_COLUMNS, UNKNOWN_EVENT_ID
-from shoplake.sources.bodies import MESSAGE_ID, STORED_AT, parse_bodies, read_bodies
+from shoplake.sources.bodies import IMPORTED, MESSAGE_ID, STORED_AT, parse_bodies, read_bodies
 from shoplake.sources.files import Location
 from shoplake.sources.folders import date_parts, folder_date, folder_names
-from shoplake.sources.raw import RawTables
+from shoplake.sources.lines import JsonLines
+from shoplake.sources.raw import MixedRawTables, RawTables
 from shoplake.sources.scratch import work_folder
 from shoplake.sources.table import NULL_FOLDER, StoredTable
 
@@ -36,7 +40,11 @@ PLACEHOLDER = {
 
 # Any text can be a type, but not any text is a folder name. Other types than these are filed under their hash.
 _HASHED = "~"
-_NAMEABLE_TYPE = rf"^(?!{_HASHED}|{NULL_FOLDER})[ -~]{{1,80}}\z"
+_NAMEABLE_TYPE = rf"^(?!{_HASHED}|{NULL_FOLDER}|.*\._COPYING_\z)[ -~]{{1,80}}\z"
+
+_FOLDERS = ("event_type", *DATE_FOLDERS)
+# A folder whose files are smaller than this on average is worth compacting even without surplus copies.
+_SMALL_FILE_BYTES = 16 * 2**20
 
 
 def address_id() -> Column:
@@ -54,12 +62,10 @@ class Lake:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.location = Location(spark, path)
-        self._lines = StoredTable(
-            self.location,
-            "value string, event_type string, year string, month string, day string",
-            partition_by=("event_type", *DATE_FOLDERS),
-            file_format="text",
-        )
+        self._lines = JsonLines(self.location, _FOLDERS)
+        # Set if history was imported into folders far off its dates. Filters on time then cannot skip folders.
+        self._misfiled = self.location / "_misfiled"
+        self._not_finite = self.location / "_not_finite"
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Lake":
@@ -87,6 +93,10 @@ class Lake:
         All copies are written, unless ``keep_greatest`` lists the columns that pick one per address.
         """
         rows = raw.events(type_column="folder_type")
+        is_near_its_date = F.abs(F.unix_date(folder_date()) - period_number("timestamp", DAY)) <= 1
+        oddities = {self._misfiled: ~is_near_its_date.eqNullSafe(True), self._not_finite: F.abs("price") >= inf}
+        for marker in compress(oddities, rows.agg(*map(F.bool_or, oddities.values())).first()):
+            marker.mark()
         if keep_greatest:
             rows = greatest_per_key(rows, _address(), [*keep_greatest, *EVENT_COLUMNS])
         self._add_rows(rows)
@@ -105,15 +115,47 @@ class Lake:
         """Merge events in, leaving one per address in the folders that they fall in. Others stay untouched."""
         self._lines.merge(_message_lines(events), _latest_lines)
 
-    def compact(self, days: Collection[date] | None = None) -> None:
-        """Rewrite the folders of some days (default: all) into few files with one copy per address."""
+    def compact(self, days: Collection[date] | None = None, ties: Sequence[str] = ()) -> None:
+        """Rewrite folders into few files with one copy per address: those of some ``days``, or else all that need it.
+
+        Without ``days``, only the folders written since the last such compaction are read, however old their
+        date. A folder that has neither surplus copies nor several small files keeps its files. Imported copies
+        that were stored at the same instant are compared by the columns ``ties``, then by all.
+        """
+        self._lines.recover()
+        schema = "event_type string, year string, month string, day string, fingerprint bigint"
+        tidy = StoredTable(self.location / "_compacted" / "folders", schema, notes=self.location / "_compacted")
+        folders = self._lines.folders()
+        if days is None:
+            folders = folders.join(tidy.read(), tidy.columns, "left_anti")
+        else:
+            folders = folders.where(folder_date().isin(list(days)))
+        copies = _copies(self._lines.in_partitions_of(folders)).groupBy(*_address()).count()
+        repeated = copies.where(F.col("count") > 1).select("folder_type", *DATE_FOLDERS)
+        scattered = folders.where((F.col("files") > 1) & (F.col("bytes") < F.col("files") * _SMALL_FILE_BYTES))
+        untidy = self._lines.in_partitions_of(scattered.select(*_FOLDERS).union(repeated))
+        self._lines.rewrite(_latest_lines(untidy, ties))
+        if days is None and self._lines.has_files():
+            tidy.overwrite(self._lines.folders())
+
+    def erase(self, users: DataFrame) -> None:
+        """Rewrite the folders that hold copies of ``users``, distinct values of ``user_id``, without those."""
         self._lines.recover()
-        self._lines.rewrite(_latest_lines(self._lines.read() if days is None else self._lines_on(days)))
+        lines = _copies(self._lines.read()).withColumn("event_type", F.col("folder_type"))
+        marked = lookup(lines, users.withColumn("is_erased", F.lit(True)), ["user_id"], "left")
+        self._lines.drop(marked, F.col("is_erased"))
 
     def copies(self) -> DataFrame:
         """Every stored copy of any type: ``folder_type``, the raw columns, ``message_id`` and the JSON ``body``."""
         return _described(_copies(self._lines.read()))
 
+    def copies_at(self, raw: RawTables) -> RawTables:
+        """Every stored copy at the addresses of some raw rows. Only the folders of these are read."""
+        addresses = raw.events().select(address_id().alias("address_id"), *_FOLDERS).distinct()
+        copies = _copies(self._lines.in_partitions_of(addresses)).withColumn("event_type", F.col("folder_type"))
+        stored = _raw_rows(copies).withColumn("address_id", address_id())
+        return MixedRawTables(lookup(stored, addresses, addresses.columns, "left_semi").drop("address_id"))
+
     def events(self) -> DataFrame:
         """The latest copy at each address, with the columns of :meth:`copies`."""
         return _described(_latest(_copies(self._lines.read())))
@@ -123,9 +165,18 @@ class Lake:
 
         ``every_copy`` skips that choice and its shuffle; on a compacted lake the rows are the same.
         """
+        in_order = not self._misfiled.exists()
         if every_copy:
-            return RawTables(lambda kind: _raw_rows(self._copies_of(kind)), in_lake=True)
-        return LakeTables(self, lambda kind: _raw_rows(_latest(self._copies_of(kind))))
+            return RawTables(lambda kind: _raw_rows(self._copies_of(kind)), in_order)
+        return LakeTables(self, lambda kind: _raw_rows(_latest(self._copies_of(kind))), in_order)
+
+    def has_spelled_prices(self) -> bool:
+        """Whether history was imported with prices that are NaN or infinite, which JSON can only spell as strings."""
+        return self._not_finite.exists()
+
+    def folder_of(self, event_type: str) -> Location:
+        """The folder that holds one of the four raw tables."""
+        return self._lines.partition(event_type)
 
     def written_since(self, moment: datetime) -> RawTables:
         """At least the copies in the files written from ``moment`` on. Older files are normally not opened."""
@@ -147,7 +198,7 @@ class Lake:
         self._lines.append(rows.select(event, "stored_at", event_type, *folder_names()), encode=_history_lines)
 
     def _settled_folder(self, event_type: str) -> Location | None:
-        folder = self._lines.partition(event_type)
+        folder = self.folder_of(event_type)
         return folder if folder.exists() and self._lines.is_settled() else None
 
     def _copies_of(self, event_type: str, written_since: datetime | None = None) -> DataFrame:
@@ -162,8 +213,8 @@ class Lake:
 class LakeTables(RawTables):
     """The raw tables over all current events of a ``lake``, so that what is known of its folders holds for them."""
 
-    def __init__(self, lake: Lake, load: Callable[[str], DataFrame]):
-        super().__init__(load, in_lake=True)
+    def __init__(self, lake: Lake, load: Callable[[str], DataFrame], in_lake: bool):
+        super().__init__(load, in_lake)
         self.lake = lake
 
 
@@ -174,7 +225,7 @@ def _arrival() -> Column:
         F.lit(f'{{"{STORED_AT}":'),
         stored_at,
         F.lit(f',"{MESSAGE_ID}":'),
-        F.coalesce(message_id, F.lit("null")),
+        F.coalesce(message_id, F.lit(f'null,"{IMPORTED}":false')),
         F.lit("}"),
     )
 
@@ -197,7 +248,8 @@ def _message_lines(events: DataFrame) -> DataFrame:
 
 
 def _history_lines(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("value", json_object("event.*", F.unix_micros("stored_at").alias(STORED_AT)))
+    imported = F.when(F.abs("event.price") >= inf, True).alias(IMPORTED)
+    return rows.withColumn("value", json_object("event.*", F.unix_micros("stored_at").alias(STORED_AT), imported))
 
 
 def _copies(lines: DataFrame) -> DataFrame:
@@ -208,15 +260,15 @@ def _address() -> list[Column | str]:
     return [address_id(), "folder_type", *DATE_FOLDERS]
 
 
-def _latest(copies: DataFrame) -> DataFrame:
+def _latest(copies: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
     """A message outranks imported history, and a later copy an earlier one. History that still ties goes by content."""
     from_message = F.col(MESSAGE_ID).isNotNull()
-    content = F.when(~from_message, F.struct(*EVENT_COLUMNS))
+    content = F.when(~from_message, F.struct(*dict.fromkeys((*ties, *EVENT_COLUMNS))))
     return greatest_per_key(copies, _address(), [from_message, STORED_AT, MESSAGE_ID, content])
 
 
-def _latest_lines(lines: DataFrame) -> DataFrame:
-    return _latest(_copies(lines)).select("value", F.col("folder_type").alias("event_type"), *DATE_FOLDERS)
+def _latest_lines(lines: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
+    return _latest(_copies(lines), ties).select("value", F.col("folder_type").alias("event_type"), *DATE_FOLDERS)
 
 
 def _folder_numbers() -> dict[str, Column]:

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from shoplake.functions.columns import evaluated_once
 from shoplake.functions.jsontext import json_object
 from shoplake.functions.times import instant, utc_date, utc_midnight
+from shoplake.operators.joins import lookup
 from shoplake.schema import DATE_FOLDERS, ddl
 from shoplake.sources.files import Location
 from shoplake.sources.folders import date_parts, folder_date, folder_names
-from shoplake.sources.scratch import work_folder
-from shoplake.sources.table import StoredTable
+from shoplake.sources.lines import JsonLines
+from shoplake.sources.scratch import materialize, release, work_folder
+from shoplake.sources.table import in_folders_of
 
 RETENTION = timedelta(days=14)
 
@@ -32,12 +34,7 @@ class Quarantine:
     """The quarantine under one path. Records are filed by the UTC date of ``failed_at``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._lines = StoredTable(
-            Location(spark, path) / "failed",
-            "value string, year string, month string, day string",
-            partition_by=DATE_FOLDERS,
-            file_format="text",
-        )
+        self._lines = JsonLines(Location(spark, path) / "failed", DATE_FOLDERS)
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Quarantine":
@@ -51,7 +48,6 @@ class Quarantine:
         """
         return (
             self._lines.read()
-            .where(F.col("value") != "")
             .select("*", evaluated_once(record=F.from_json("value", ddl(_FIELDS))))
             .select("value", *DATE_FOLDERS, "record.*")
             .withColumn("failed_at", F.coalesce(F.col("failed_at").try_cast("timestamp"), utc_midnight(folder_date())))
@@ -72,23 +68,33 @@ class Quarantine:
         fields = [name for name in _FIELDS if name in records.columns]
         lines = records.select(json_object(*fields).alias("value"), *folder_names())
         if not self._lines.begin_load(load):
-            written = self.records_for_update().where(self._lines.partitions_of(lines) & (F.col("load") == load))
+            written = in_folders_of(self.records_for_update(), lines, DATE_FOLDERS).where(F.col("load") == load)
             lines = lines.exceptAll(written.select(*lines.columns))
         self._lines.append(lines)
 
     def expire(self, as_of: datetime, retention: timedelta = RETENTION) -> None:
-        """Drop the records that are at least ``retention`` old. Younger days are not even read."""
+        """Drop the records that are at least ``retention`` old. Only the day on the border is read."""
         limit = instant(as_of - retention)
-        self.drop(self.records_for_update().where(folder_date() <= utc_date(limit)), F.col("failed_at") <= limit)
+        border_day = self.records_for_update().where(folder_date() == utc_date(limit))
+        older_days = self._lines.folders().where(folder_date() < utc_date(limit))
+        self._lines.drop(border_day, F.col("failed_at") <= limit, older_days)
+
+    def payloads_naming(self, users: DataFrame) -> DataFrame:
+        """The ``digest`` of each payload, JSON or not, that has a ``user_id`` of ``users`` between quote marks."""
+        pieces = self.records().select(_digest(), F.explode(F.split("payload", "[\"']")).alias("user_id"))
+        return pieces.join(users, "user_id", "left_semi").select("digest").distinct()
+
+    def erase(self, users: DataFrame) -> None:
+        """Drop the records whose payload names one of the ``users``."""
+        records = self.records_for_update().select("*", _digest())
+        naming = materialize(self.payloads_naming(users).withColumn("is_erased", F.lit(True)), "erased-payloads")
+        self.drop(lookup(records, naming, ["digest"], "left"), F.col("is_erased"))
+        release(naming)
 
     def drop(self, records: DataFrame, condition: Column) -> None:
-        """Rewrite the days that have a record which meets ``condition`` without those records.
+        """Drop those of ``records``, whole days of :meth:`records_for_update`, that meet ``condition``."""
+        self._lines.drop(records, condition)
 
-        ``records`` are whole days of :meth:`records_for_update`, with any further columns. A day that
-        loses all its records is overwritten with one blank line, which JSON readers skip.
-        """
-        is_dropped = F.coalesce(condition, F.lit(False))
-        dropped = records.where(is_dropped)
-        kept = records.where(~is_dropped & self._lines.partitions_of(dropped)).select("value", *DATE_FOLDERS)
-        blank_lines = dropped.select(F.lit("").alias("value"), *DATE_FOLDERS).distinct()
-        self._lines.rewrite(kept.unionByName(blank_lines))
+
+def _digest() -> Column:
+    return F.sha2("payload", 256).alias("digest")

@@ -5,7 +5,6 @@ import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager, suppress
-from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JError
@@ -56,7 +55,7 @@ def _application_folder(spark: SparkSession) -> Location:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet, in this application's part of the shared folder."""
-    return (_application_folder(spark) / f"{purpose}-{uuid4().hex}").path
+    return _application_folder(spark).unused_subfolder(f"{purpose}-").path
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -6,7 +6,14 @@ Schemas are always given, so opening a table starts no Spark job.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.schema import CATALOG_SCHEMA, EVENT_TYPES, QUARANTINE_RECORD_SCHEMA, RAW_SCHEMA
+from shoplake.schema import (
+    AD_SPEND_SCHEMA,
+    CATALOG_SCHEMA,
+    EVENT_TYPES,
+    QUARANTINE_RECORD_SCHEMA,
+    RAW_SCHEMA,
+    REFUND_SCHEMA,
+)
 from shoplake.sources import topic
 from shoplake.sources.quarantine import Quarantine
 from shoplake.sources.raw import RawTables, table_name
@@ -29,12 +36,12 @@ def raw_tables(spark: SparkSession, folder: str) -> RawTables:
     return RawTables(lambda kind: _read(spark, folder, table_name(kind), RAW_SCHEMA))
 
 
-def raw_streams(spark: SparkSession, folder: str) -> RawTables:
-    """The raw tables as streams of the files that are added anywhere below their folders."""
+def raw_streams(spark: SparkSession, folder: str, batch_bytes: int = topic.BATCH_BYTES) -> RawTables:
+    """The raw tables as streams of the files that are added below their folders, ``batch_bytes`` at a time."""
 
     def follow(event_type: str) -> DataFrame:
-        path = table_path(folder, table_name(event_type))
-        return spark.readStream.schema(RAW_SCHEMA).parquet(path, recursiveFileLookup=True)
+        reader = spark.readStream.schema(RAW_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
+        return reader.parquet(table_path(folder, table_name(event_type)), recursiveFileLookup=True)
 
     return RawTables(follow)
 
@@ -54,6 +61,16 @@ def product_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, "product_catalog", CATALOG_SCHEMA)
 
 
+def ad_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """The billing lines of the ad channels."""
+    return _read(spark, folder, "ad_spend", AD_SPEND_SCHEMA)
+
+
+def refunds(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored copy of every refund that the payment desk reported."""
+    return _read(spark, folder, "raw_refund", REFUND_SCHEMA)
+
+
 def write(folder: str, raw: RawTables, quarantine: Quarantine | None = None) -> None:
     """Write the raw tables, and a quarantine's records under new numbers, to a folder that does not hold them yet."""
     for event_type in EVENT_TYPES:

@@ -1,6 +1,7 @@
 """A table kept as plain files in Hive-style folders, with writes that can be repeated after a stop."""
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 from secrets import randbits
 
 import numpy as np
@@ -8,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoplake.functions.times import utc_date
+from shoplake.operators.joins import lookup
 from shoplake.session import preferring
 from shoplake.sources.files import Location
 from shoplake.sources.scratch import cached
@@ -15,7 +18,11 @@ from shoplake.sources.scratch import cached
 # What Spark writes in the name of a partition folder for a null value.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# Up to this many folders are named in a filter that prunes the scan. More of them are matched by a join.
+MAX_NAMED_FOLDERS = 10_000
+
 _READY = "+ready+"
+_WHOLE_TABLE = "+whole"
 _PUBLISHED = "published"
 
 # The most shuffle partitions that Spark keeps exact sizes for, and the settings under which empty ones cost no task.
@@ -35,10 +42,15 @@ _FILE_SETTINGS = {
 }
 
 
-def folders_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
-    """A filter that prunes a scan to the folders that ``rows`` belong in. Collects one name per folder."""
+def in_folders_of(rows: DataFrame, others: DataFrame, partition_by: Sequence[str], inside: bool = True) -> DataFrame:
+    """The ``rows`` in the folders that ``others`` belong in, or else those outside them."""
     folder = F.concat_ws("/", *partition_by)
-    return folder.isin([name for (name,) in rows.select(folder).distinct().collect()])
+    folders = others.select(folder.alias("_folder")).distinct()
+    names = [name for (name,) in folders.orderBy("_folder").take(MAX_NAMED_FOLDERS + 1)]
+    if len(names) <= MAX_NAMED_FOLDERS:
+        return rows.where(folder.isin(names) if inside else ~folder.isin(names))
+    how = "left_semi" if inside else "left_anti"
+    return lookup(rows.withColumn("_folder", folder), folders, ["_folder"], how).drop("_folder")
 
 
 def _by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -57,29 +69,47 @@ class StoredTable:
     Spark swaps overwritten partitions in one by one, so a stop in the middle leaves a mix. That is
     harmless for rows that can be computed again. Rows that derive from the table itself go through
     :meth:`rewrite`, which saves them under ``_staged`` first; whoever writes next finishes the swap.
+
+    Stages and markers are kept in the folder ``notes``, by default the table's own. A table that is
+    ``dated_by`` a timestamp column is stored by that column's UTC date, which its rows do not carry.
     """
 
-    def __init__(self, location: Location, schema: str, partition_by: Sequence[str] = (), file_format: str = "parquet"):
+    def __init__(
+        self,
+        location: Location,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+        notes: Location | None = None,
+        dated_by: str | None = None,
+    ):
         self.spark = location.spark
         self.location = location
-        self.schema = StructType.fromDDL(schema)
-        self.columns = self.schema.names
+        self.notes = notes or location
         self.partition_by = tuple(partition_by)
         self.file_format = file_format
-        self._stages = location / "_staged"
-        self._receipts = location / "_applied"
+        self.schema = StructType.fromDDL(f"{schema}, {partition_by[0]} date" if dated_by else schema)
+        self.columns = self.schema.names[:-1] if dated_by else self.schema.names
+        self._dated_by = dated_by
+        self._stages = self.notes / "_staged"
+        self._receipts = self.notes / "_applied"
+        self._loads = self.notes / "_loads"
 
-    def read(self) -> DataFrame:
-        """The stored rows; none if nothing was written yet. A stopped rewrite shows as complete."""
-        if self.has_files():
+    def read(self, folders: Column | None = None) -> DataFrame:
+        """The stored rows, or those in the ``folders`` that meet a condition on the partition columns.
+
+        There are none if nothing was written yet. A stopped rewrite shows as complete.
+        """
+        stages = self._unpublished()
+        if self.has_files() and not any(batch == _WHOLE_TABLE for _, batch in stages):
             with preferring(self.spark, _FILE_SETTINGS):
-                rows = self.spark.read.load(self.location.path, self.file_format, self.schema).select(*self.columns)
+                rows = self.spark.read.load(self.location.path, self.file_format, self.schema)
         else:
             rows = self._no_rows()
-        for stage, _ in self._unpublished():
+        for stage, _ in stages:
             staged = self._staged_rows(stage)
-            rows = rows.where(~self.partitions_of(staged)).unionByName(staged)
-        return rows
+            rows = in_folders_of(rows, staged, self.partition_by, inside=False).unionByName(staged)
+        return (rows if folders is None else rows.where(folders)).select(*self.columns)
 
     def has_files(self) -> bool:
         """Whether anything has been written yet."""
@@ -95,18 +125,32 @@ class StoredTable:
 
     def newest_day(self) -> int | None:
         """For a table stored by date: its last day with a row, counted from the epoch. Older days are not read."""
-        for day, folder in sorted(self._day_folders().items(), reverse=True):
-            if not self.spark.read.load(folder.path, self.file_format, self.schema).isEmpty():
+        for day, value in sorted(self._days().items(), reverse=True):
+            if not self.spark.read.load(self.partition(value).path, self.file_format, self.schema).isEmpty():
                 return day
         return None
 
-    def partitions_of(self, rows: DataFrame) -> Column:
-        """A filter that prunes a scan to the partitions that ``rows`` belong in."""
-        return folders_of(rows, self.partition_by)
+    def files_by_folder(self) -> dict[str, list[str]]:
+        """For a table with one partition column: the sorted names of the files under each of its values."""
+        files = defaultdict(list)
+        for path in sorted(self.read().inputFiles()):
+            *_, folder, name = path.split("/")
+            files[folder.partition("=")[2]].append(name)
+        return files
+
+    def in_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` belong in."""
+        return in_folders_of(self.read(), rows, self.partition_by)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace everything that the table holds."""
-        self._save(rows, "overwrite", "static")
+        """Replace everything that the table holds. Its old rows stay readable until all new ones are written."""
+        self.recover()
+        if not self.has_files():
+            self._save(rows, "append", "static")
+        elif len(self.partition_by) == 1:
+            self.replace_folders(rows, self._folder_values())
+        else:
+            self.rewrite_all(rows)
 
     def append(self, rows: DataFrame, encode: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Add rows in new files.
@@ -121,15 +165,19 @@ class StoredTable:
         self.recover()
         self._save(rows, "overwrite", "dynamic")
 
-    def replace_days(self, rows: DataFrame, is_recomputed: Callable[[int], bool]) -> None:
-        """Like :meth:`replace_partitions`, but a recomputed day that no row falls in any more is emptied."""
+    def replace_folders(self, rows: DataFrame, values: Collection[str]) -> None:
+        """Like :meth:`replace_partitions`, but the partitions of ``values`` are emptied if no row falls in them."""
         self.recover()
-        before = [(folder, folder.names()) for day, folder in self._day_folders().items() if is_recomputed(day)]
+        before = [(folder, folder.names()) for folder in map(self.partition, values)]
         self._save(rows, "overwrite", "dynamic")
         for folder, files in before:
-            if files == folder.names():
+            if files and files == folder.names():
                 self._no_rows().drop(*self.partition_by).write.save(folder.path, self.file_format, "overwrite")
 
+    def replace_days(self, rows: DataFrame, is_recomputed: Callable[[int], bool]) -> None:
+        """:meth:`replace_folders` for a table stored by date, with the days counted from the epoch."""
+        self.replace_folders(rows, [value for day, value in self._days().items() if is_recomputed(day)])
+
     def rewrite(self, rows: DataFrame, batch: str = "") -> None:
         """Replace partitions by rows that were computed from them, all or nothing.
 
@@ -138,11 +186,22 @@ class StoredTable:
         if not batch and not self.has_files():
             self._save(rows, "append", "static")
             return
-        with self._stages.new_subfolder() as stage:
-            rows.select(*self.columns).write.parquet((stage / "rows").path)
-            # The sign that the rows are complete goes before they do, so a half-removed stage is never published.
-            with stage.new_subfolder(prefix=f"{batch}{_READY}"):
-                self._publish(stage, batch)
+        stage = self._stages.unused_subfolder()
+        try:
+            self._as_stored(rows).write.parquet((stage / "rows").path)
+        except Exception:
+            stage.remove()
+            raise
+        # The sign that the rows are complete goes before they do, so a half-removed stage is never published.
+        with stage.new_subfolder(prefix=f"{batch}{_READY}"):
+            self._publish(stage, batch)
+        stage.remove()
+
+    def rewrite_all(self, rows: DataFrame) -> None:
+        """Like :meth:`rewrite`, for the whole table, whose ``notes`` must lie outside it."""
+        if self.notes is self.location:
+            raise ValueError(f"replacing all of {self.location.path} would lose its stages and markers")
+        self.rewrite(rows, _WHOLE_TABLE)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str = "") -> bool:
         """Upsert: fold ``changes`` into the partitions that they fall in.
@@ -156,23 +215,30 @@ class StoredTable:
             return False
         if self.has_files():
             with cached(changes):
-                affected = self.read().where(self.partitions_of(changes))
-                self.rewrite(combine(affected.unionByName(changes)), batch)
+                self.rewrite(combine(self.in_partitions_of(changes).unionByName(changes)), batch)
         else:
             self.rewrite(combine(changes), batch)
         return True
 
     def has_applied(self, batch: str) -> bool:
-        """Whether a rewrite under this batch name has been completed."""
+        """Whether a rewrite or a load of this name has been completed."""
         return bool(batch) and (self._receipts / batch).exists()
 
-    def applied_batches(self) -> list[str]:
-        """The names of all batches that readers see, including one that is still to be swapped in."""
-        return self._receipts.names() + [batch for _, batch in self._unpublished() if batch]
-
     def begin_load(self, load: str) -> bool:
         """Note that the named load is about to write, and tell whether this is its first attempt."""
-        return (self.location / "_loads" / load).mark()
+        return (self._loads / load).mark()
+
+    def finish_load(self, load: str) -> None:
+        """Note that the named load has written all its rows."""
+        (self._receipts / load).mark()
+
+    def finished_loads(self) -> list[str]:
+        """The names of the loads and rewrites that were completed."""
+        return self._receipts.names()
+
+    def unfinished_loads(self) -> set[str]:
+        """The names of the loads that began but did not finish."""
+        return set(self._loads.names()) - set(self.finished_loads())
 
     def recover(self) -> None:
         """Finish a rewrite that an earlier run staged but did not get to swap in."""
@@ -180,9 +246,9 @@ class StoredTable:
             self._publish(stage, batch)
 
     def _publish(self, stage: Location, batch: str) -> None:
-        self._save(self._staged_rows(stage), "overwrite", "dynamic")
-        if batch:
-            (self._receipts / batch).mark()
+        self._save(self._staged_rows(stage), "overwrite", "static" if batch == _WHOLE_TABLE else "dynamic")
+        if batch not in ("", _WHOLE_TABLE):
+            self.finish_load(batch)
         (stage / _PUBLISHED).mark()
 
     def _unpublished(self) -> list[tuple[Location, str]]:
@@ -197,11 +263,19 @@ class StoredTable:
     def _staged_rows(self, stage: Location) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet((stage / "rows").path)
 
-    def _day_folders(self) -> dict[int, Location]:
+    def _folder_values(self) -> list[str]:
         prefix = f"{self.partition_by[0]}="
-        days = [name.removeprefix(prefix) for name in self.location.names() if name.startswith(prefix)]
+        return [name.removeprefix(prefix) for name in self.location.names() if name.startswith(prefix)]
+
+    def _days(self) -> dict[int, str]:
         # NumPy also reads the years outside 1 to 9999 that a wrong clock can bring about.
-        return {int(np.datetime64(day, "D").astype(int)): self.partition(day) for day in days if day != NULL_FOLDER}
+        return {int(np.datetime64(day, "D").astype(int)): day for day in self._folder_values() if day != NULL_FOLDER}
+
+    def _with_date(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.partition_by[0], utc_date(self._dated_by)) if self._dated_by else rows
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return self._with_date(rows).select(*self.schema.names)
 
     def _no_rows(self) -> DataFrame:
         return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)).limit(0)
@@ -210,8 +284,8 @@ class StoredTable:
         self, rows: DataFrame, mode: str, overwrite_scope: str, encode: Callable[[DataFrame], DataFrame] | None = None
     ) -> None:
         if self.partition_by:
-            rows = _by_folder(rows, self.partition_by)
-        rows = (encode(rows) if encode else rows).select(*self.columns)
+            rows = _by_folder(self._with_date(rows), self.partition_by)
+        rows = self._as_stored(encode(rows) if encode else rows)
         writer = rows.write.partitionBy(*self.partition_by).option("partitionOverwriteMode", overwrite_scope)
         # Hadoop commits all task output that it finds under this number, even what a killed job left behind.
         writer = writer.option("mapreduce.job.application.attempt.id", randbits(31))

@@ -8,6 +8,9 @@ from shoplake.functions.times import parse_iso
 from shoplake.schema import EVENT_COLUMNS, MESSAGE_SCHEMA
 from shoplake.sources.raw import RawTables
 
+# How much of its input a stream takes into one batch by default. The rest waits for the next.
+BATCH_BYTES = 16 * 2**30
+
 _ENVELOPE_SCHEMA = "message struct<data: string, messageId: string, publishTime: string>"
 _KAFKA_PARTITION_BITS = 16
 _ENOUGH_FILES = 16
@@ -50,10 +53,13 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     return _on_every_core(spark.read.schema(MESSAGE_SCHEMA).parquet(folder, recursiveFileLookup=True))
 
 
-def stream_folder(spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """The messages in a folder, as a stream of the Parquet files that are added anywhere below it."""
-    options = {"maxBytesPerTrigger": max_bytes_per_batch} if max_bytes_per_batch else {}
-    return spark.readStream.schema(MESSAGE_SCHEMA).options(**options).parquet(folder, recursiveFileLookup=True)
+def stream_folder(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The messages in a folder, as a stream of the Parquet files that are added anywhere below it.
+
+    A backlog comes in several batches of at most ``batch_bytes`` of files, or of one larger file.
+    """
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def from_envelopes(lines: DataFrame) -> DataFrame:

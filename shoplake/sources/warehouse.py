@@ -11,15 +11,16 @@ from shoplake.sources.table import StoredTable
 
 @dataclass(frozen=True, kw_only=True)
 class TableSpec:
-    """The name, columns and layout of a warehouse table."""
+    """The name, columns and layout of a warehouse table; see :class:`StoredTable`."""
 
     name: str
     schema: str
     partition_by: tuple[str, ...] = ()
+    dated_by: str | None = None
 
 
 class Warehouse:
-    """The tables under one path. Jobs write only to a table's own subfolder."""
+    """The tables under one path, each in its own subfolder. Folders that begin with ``_`` hold the jobs' notes."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -31,7 +32,8 @@ class Warehouse:
         return cls(spark, work_folder(spark, "warehouse"))
 
     def __getitem__(self, spec: TableSpec) -> StoredTable:
-        return StoredTable(self.location / spec.name, spec.schema, spec.partition_by)
+        folder, notes = self.location / spec.name, self.location / "_tables" / spec.name
+        return StoredTable(folder, spec.schema, spec.partition_by, notes=notes, dated_by=spec.dated_by)
 
     def store(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a table, and read it back."""

@@ -75,7 +75,7 @@ def backfill_from_messages(
 def _borders(tables: Collection[DataFrame], arrival: str, slices: int | None) -> list[int]:
     """Full hours, in microseconds, that enclose all arrivals and cut them into slices of similar size.
 
-    Without a given number of ``slices``, it grows with the history, which keeps each batch and its state bounded.
+    Without a given number of ``slices``, it grows with the history, which keeps each slice bounded.
     """
     arrivals = reduce(DataFrame.union, (table.select(period_number(arrival, HOUR).alias("hour")) for table in tables))
     hours, counts = zip(*sorted(arrivals.groupBy("hour").count().collect()) or [(0, 0)])

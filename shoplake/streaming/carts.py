@@ -12,92 +12,67 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.functions.measures import is_type
-from shoplake.functions.times import DAY, HOUR, instant, period_number, shifted, utc_date
+from shoplake.functions.times import HOUR, instant, shifted
 from shoplake.operators.joins import lookup
 from shoplake.schema import ADD_TO_CART, PURCHASE
+from shoplake.sources.keyed import KeyedSpec, KeyedTable
 from shoplake.sources.raw import RawTables
-from shoplake.sources.warehouse import TableSpec, Warehouse
-from shoplake.streaming.lateness import is_too_late
+from shoplake.sources.scratch import materialize, release
+from shoplake.sources.warehouse import Warehouse
+from shoplake.streaming.lateness import EventLog, event_hour, in_hours_around, is_too_late
 from shoplake.streaming.runner import start_batches
 
-PATIENCE = HOUR
+_ITEM = ["user_id", "product_id"]
+_LOG_SCHEMA = "user_id string, product_id string, timestamp timestamp, event_type string"
 
-CART_EVENTS = TableSpec(
-    name="cart_events",
-    schema="user_id string, product_id string, timestamp timestamp, event_type string, date date",
-    partition_by=("date",),
-)
-CART_ALERTS = TableSpec(
+CART_ALERTS = KeyedSpec(
     name="cart_alerts",
-    schema="user_id string, product_id string, added_at timestamp, due_at timestamp, date date",
-    partition_by=("date",),
+    schema="user_id string, product_id string, added_at timestamp, withdrawn boolean",
+    fold=lambda alerts: alerts.groupBy(*_ITEM, "added_at").agg(F.bool_or("withdrawn").alias("withdrawn")),
 )
 
 
-def unanswered_adds(events: DataFrame) -> DataFrame:
-    """The distinct cart adds among ``events`` that no purchase follows within ``PATIENCE``.
+def judge_adds(events: DataFrame) -> DataFrame:
+    """The cart adds among ``events``, each ``withdrawn`` if a purchase among them follows within an hour.
 
-    Time is cut into periods of that length. Such a purchase exists exactly if the last one in the add's
-    period, or the first one in the next, is such a purchase. So adds and purchases are never paired up.
+    Such a purchase exists exactly if the last one in the add's own hour, or the first one in the next, is
+    such a purchase. So adds and purchases are never paired up.
     """
-    key = ["user_id", "product_id", "period"]
-    moment, own_period = F.col("timestamp"), period_number("timestamp", PATIENCE)
+    moment, hour = F.col("timestamp"), F.col("hour")
+    is_own_hour = moment < shifted(hour, HOUR)
     purchases = (
         events.where(is_type(PURCHASE))
-        .withColumn("period", F.explode(F.array(own_period, own_period - 1)))
-        .groupBy(*key)
-        .agg(
-            F.max(F.when(F.col("period") == own_period, moment)).alias("last_in_period"),
-            F.min(F.when(F.col("period") < own_period, moment)).alias("first_in_next"),
-        )
-    )
-    adds = events.where(is_type(ADD_TO_CART)).select(
-        "user_id",
-        "product_id",
-        own_period.alias("period"),
-        moment.alias("added_at"),
-        shifted(moment, PATIENCE).alias("due_at"),
+        .withColumn("hour", F.explode(F.array(hour, shifted(hour, -HOUR))))
+        .groupBy(*_ITEM, hour)
+        .agg(F.max(F.when(is_own_hour, moment)).alias("last"), F.min(F.when(~is_own_hour, moment)).alias("next"))
     )
-    is_answered = (F.col("last_in_period") >= F.col("added_at")) | (F.col("first_in_next") <= F.col("due_at"))
-    return (
-        lookup(adds.distinct(), purchases, key, "left")
-        .where(~F.coalesce(is_answered, F.lit(False)))
-        .select("user_id", "product_id", "added_at", "due_at")
+    is_answered = (F.col("last") >= moment) | (F.col("next") <= shifted(moment, HOUR))
+    return lookup(events.where(is_type(ADD_TO_CART)), purchases, [*_ITEM, "hour"], "left").select(
+        *_ITEM, moment.alias("added_at"), F.coalesce(is_answered, F.lit(False)).alias("withdrawn")
     )
 
 
-def _days_decided_by(events: DataFrame) -> set[int]:
-    """The days, counted from the epoch, of the adds among ``events`` and of those that the purchases may answer."""
-    earliest_add = F.when(is_type(PURCHASE), shifted("timestamp", -PATIENCE)).otherwise(F.col("timestamp"))
-    days = events.select(F.explode(F.sequence(period_number(earliest_add, DAY), period_number("timestamp", DAY))))
-    return {day for (day,) in days.distinct().collect()}
-
-
 def start_cart_alerts(raw: RawTables, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Follow cart adds and purchases, and keep the alerts current.
 
-    Each batch is added to a log, from which the days that it bears on are computed anew. A batch that
-    comes twice is in the log twice, which changes no alert.
+    A batch judges only its own users and products, together with their earlier events of the hours around.
     """
-    log, alerts = warehouse[CART_EVENTS], warehouse[CART_ALERTS]
-    events = (
-        raw.events(ADD_TO_CART, PURCHASE)
-        .where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & ~is_too_late())
-        .withColumn("date", utc_date("timestamp"))
-        .select(*log.columns)
-    )
+    alerts = KeyedTable(warehouse, CART_ALERTS)
+    log = EventLog(warehouse, "cart_events", _LOG_SCHEMA)
+    timely = raw.events(ADD_TO_CART, PURCHASE).where(~is_too_late()).dropna(subset=_ITEM)
 
-    def store(batch: DataFrame, _number: int) -> None:
-        log.append(batch)
-        days = _days_decided_by(batch)
-        nearby = log.read().where(F.unix_date("date").isin(days | {day + 1 for day in days}))
-        unanswered = unanswered_adds(nearby).withColumn("date", utc_date("added_at"))
-        alerts.replace_days(unanswered.where(F.unix_date("date").isin(days)), lambda day: day in days)
+    def store(batch: DataFrame, number: int) -> None:
+        new = materialize(batch.distinct(), "cart-events")
+        earlier = log.before(number, in_hours_around(new), _ITEM)
+        alerts.upsert(judge_adds(new.unionByName(earlier)), f"batch-{number}")
+        log.add(new, number)
+        release(new)
 
-    return start_batches(events, store, alerts.location, every)
+    return start_batches(timely.select(*_ITEM, "timestamp", "event_type", event_hour()), store, alerts.notes, every)
 
 
 def standing_alerts(warehouse: Warehouse, as_of: datetime | None = None) -> DataFrame:
     """The alerts that are due by ``as_of``. Without a time, no more events will come and so all of them are."""
-    alerts = warehouse[CART_ALERTS].read().drop("date")
+    adds = KeyedTable(warehouse, CART_ALERTS).read().where(~F.col("withdrawn"))
+    alerts = adds.select(*_ITEM, "added_at", shifted("added_at", HOUR).alias("due_at"))
     return alerts if as_of is None else alerts.where(F.col("due_at") <= instant(as_of))

@@ -4,21 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplake.functions.measures import count_of, purchase_revenue
-from shoplake.functions.times import HOUR, period_number, period_start, utc_month, utc_week
+from shoplake.functions.measures import count_of, is_type, purchase_revenue
+from shoplake.functions.times import HOUR, period_start, shifted, utc_month, utc_week
 from shoplake.models.marts import USER_SESSIONS, combine_user_days, user_days
 from shoplake.models.staging import CAMPAIGN, campaign_with_defaults, user_activity
+from shoplake.operators.joins import salted_join
 from shoplake.operators.ranking import top_per_group
-from shoplake.schema import AD_CLICK, ADD_TO_CART, PAGE_VIEW, PURCHASE, RAW_SCHEMA
+from shoplake.schema import AD_CLICK, ADD_TO_CART, EVENT_FIELDS, PAGE_VIEW, PURCHASE, RAW_SCHEMA, ddl
+from shoplake.sources.keyed import KeyedSpec, KeyedTable
 from shoplake.sources.raw import RawTables
+from shoplake.sources.scratch import materialize, release
 from shoplake.sources.warehouse import TableSpec, Warehouse
-from shoplake.streaming.lateness import first_sightings, is_too_late, on_time
-from shoplake.streaming.runner import start_appending, start_batches
+from shoplake.streaming.lateness import EventLog, event_hour, in_hours_around, is_too_late
+from shoplake.streaming.runner import start_batches
 
-CONVERSION_WINDOW = HOUR
-
-LIVE_USER_SESSIONS = TableSpec(
-    name="live_user_sessions", schema=USER_SESSIONS.schema, partition_by=USER_SESSIONS.partition_by
+LIVE_USER_SESSIONS = KeyedSpec(
+    name="live_user_sessions", schema=USER_SESSIONS.schema, partition_by=("session_date",), fold=combine_user_days
 )
 HOURLY_TRAFFIC = TableSpec(
     name="hourly_traffic",
@@ -35,7 +36,8 @@ PRODUCT_WINDOWS = TableSpec(
 CONVERSIONS = TableSpec(
     name="click_conversions",
     schema="""session_id string, click_id string, clicked_at timestamp, ad_source string, campaign_id string,
-        transaction_id string, purchased_at timestamp, revenue double""",
+        transaction_id string, purchased_at timestamp, revenue double, batch bigint""",
+    partition_by=("batch",),
 )
 
 _HOURLY_COUNTS = {"page_views": PAGE_VIEW, "cart_adds": ADD_TO_CART, "purchases": PURCHASE, "ad_clicks": AD_CLICK}
@@ -44,14 +46,14 @@ _HOURLY_COUNTS = {"page_views": PAGE_VIEW, "cart_adds": ADD_TO_CART, "purchases"
 def start_user_sessions(raw: RawTables, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep user-days current with every event, however late.
 
-    Stream state for that could never be dropped, so each batch is summarized and added to the stored days.
+    Stream state for that could never be dropped, so each batch is summarized and stored beside the earlier ones.
     """
-    table = warehouse[LIVE_USER_SESSIONS]
+    table = KeyedTable(warehouse, LIVE_USER_SESSIONS)
 
     def store(batch: DataFrame, number: int) -> None:
-        table.merge(user_days(batch), combine_user_days, f"batch-{number}")
+        table.upsert(user_days(batch), f"batch-{number}", exactly_once=True)
 
-    return start_batches(user_activity(raw), store, table.location, every)
+    return start_batches(user_activity(raw), store, table.notes, every)
 
 
 def _count_hours(events: DataFrame) -> DataFrame:
@@ -71,8 +73,7 @@ def _add_up_hours(parts: DataFrame) -> DataFrame:
 def start_hourly_traffic(raw: RawTables, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Count events and revenue per hour and location, and set aside those that come too late.
 
-    A watermark would drop late rows unseen, and which ones would depend on where batches end. Here
-    each row is judged by its own two times, and the stored hours are the only state.
+    Each row is judged by its own two times, and the stored hours are the only state.
     """
     hours, late_events = warehouse[HOURLY_TRAFFIC], warehouse[LATE_EVENTS]
 
@@ -80,7 +81,7 @@ def start_hourly_traffic(raw: RawTables, warehouse: Warehouse, every: str | None
         late_events.replace_partitions(batch.where(is_too_late()).withColumn("batch", F.lit(number)))
         hours.merge(_count_hours(batch.where(~is_too_late())), _add_up_hours, f"batch-{number}")
 
-    return start_batches(raw.events(), store, hours.location, every)
+    return start_batches(raw.events(), store, hours.notes, every)
 
 
 def _add_up_windows(parts: DataFrame) -> DataFrame:
@@ -93,17 +94,19 @@ def _add_up_windows(parts: DataFrame) -> DataFrame:
 
 def start_product_windows(raw: RawTables, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Count each product's views, without repeats, in 24-hour windows that start every 6 hours."""
-    table = warehouse[PRODUCT_WINDOWS]
-    identified = raw.page_views.where(F.col("event_id").isNotNull() & F.col("product_id").isNotNull())
+    table, view = warehouse[PRODUCT_WINDOWS], ["event_id", "product_id", "timestamp"]
+    log = EventLog(warehouse, "seen_views", "event_id string, product_id string, timestamp timestamp")
+    timely = raw.page_views.where(~is_too_late()).dropna(subset=view).select(*view, event_hour())
 
     def store(batch: DataFrame, number: int) -> None:
+        unseen = materialize(batch.distinct().join(log.before(number, batch, view), view, "left_anti"), "new-views")
+        log.add(unseen, number)
         window_start = F.window("timestamp", "24 hours", "6 hours")["start"]
-        views = batch.select(window_start.alias("window_start"), "product_id", F.lit(1).alias("view_count"))
-        if not table.merge(_add_up_windows(views), _add_up_windows, f"batch-{number}"):
-            # The table has this batch already, but the stream saves its state only when the batch is read.
-            batch.count()
+        views = unseen.select(window_start.alias("window_start"), "product_id", F.lit(1).alias("view_count"))
+        table.merge(_add_up_windows(views), _add_up_windows, f"batch-{number}")
+        release(unseen)
 
-    return start_batches(first_sightings(on_time(identified, "event_id", "product_id")), store, table.location, every)
+    return start_batches(timely, store, table.notes, every)
 
 
 def trending_products(warehouse: Warehouse, top: int = 5) -> DataFrame:
@@ -116,26 +119,49 @@ def trending_products(warehouse: Warehouse, top: int = 5) -> DataFrame:
 def start_conversions(raw: RawTables, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Match each ad click with the purchases of its visit in the following hour, whichever arrives first.
 
-    The hour is part of the join key, and a purchase is entered under its own and the one before. So an
-    endless scripted visit spreads over many tasks, and its events meet only those that are close in time.
+    A batch pairs its clicks with its own and earlier purchases, and its purchases with earlier clicks.
+    Copies of an event are counted first and paired once.
     """
     table = warehouse[CONVERSIONS]
-    in_visits = raw.where(F.col("session_id").isNotNull())
-    period = period_number("timestamp", CONVERSION_WINDOW)
-    clicks = on_time(in_visits.ad_clicks, "session_id", "event_id", *CAMPAIGN).select(
+    columns = ("event_type", "session_id", "event_id", "timestamp", *CAMPAIGN, "price")
+    log = EventLog(warehouse, "visit_events", ddl({name: EVENT_FIELDS[name] for name in columns} | {"count": "bigint"}))
+    timely = raw.events(AD_CLICK, PURCHASE).where(F.col("session_id").isNotNull() & ~is_too_late())
+
+    def store(batch: DataFrame, number: int) -> None:
+        new = materialize(batch.groupBy(*batch.columns).count(), "visit-events")
+        earlier = materialize(log.before(number, in_hours_around(new), ["session_id"]), "earlier-visit-events")
+        matches = _conversions(new, new.unionByName(earlier)).unionByName(_conversions(earlier, new))
+        table.replace_partitions(matches.withColumn("batch", F.lit(number)))
+        log.add(new, number)
+        release(new, earlier)
+
+    return start_batches(timely.select(*columns, event_hour()), store, table.notes, every)
+
+
+def _conversions(clicks: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Pair the clicks among some counted events with the purchases among others.
+
+    The hour is part of the join key, and a purchase is entered under its own and the one before. So the events
+    of an endless scripted visit meet only those that are close in time, and a busy hour is salted besides.
+    """
+    clicks = clicks.where(is_type(AD_CLICK)).select(
         "session_id",
-        period.alias("period"),
+        "hour",
         F.col("event_id").alias("click_id"),
         F.col("timestamp").alias("clicked_at"),
         *campaign_with_defaults(),
+        F.col("count").alias("click_copies"),
     )
-    purchases = on_time(in_visits.purchases, "session_id", "event_id", "price").select(
+    purchases = purchases.where(is_type(PURCHASE)).select(
         "session_id",
-        F.explode(F.array(period, period - 1)).alias("period"),
+        F.explode(F.array("hour", shifted("hour", -HOUR))).alias("hour"),
         F.col("event_id").alias("transaction_id"),
         F.col("timestamp").alias("purchased_at"),
         F.col("price").alias("revenue"),
+        F.col("count").alias("purchase_copies"),
     )
-    follows_in_time = F.col("purchased_at").between(F.col("clicked_at"), F.col("clicked_at") + F.lit(CONVERSION_WINDOW))
-    matches = clicks.join(purchases, ["session_id", "period"]).where(follows_in_time)
-    return start_appending(matches.select(*table.columns), table.location, every)
+    pairs = salted_join(clicks, purchases, ["session_id", "hour"])
+    pairs = pairs.where(F.col("purchased_at").between(F.col("clicked_at"), shifted("clicked_at", HOUR)))
+    for copies in ("click_copies", "purchase_copies"):
+        pairs = pairs.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
+    return pairs

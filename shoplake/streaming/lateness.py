@@ -1,45 +1,54 @@
-"""The rule on late events, and what lets stateful streams forget their past without breaking it."""
+"""The rule on late events, and the memory by which a stream matches events however they are ordered.
+
+No stream uses a watermark. It would drop a timely event whose file comes out of order, without a trace,
+and one clock set to next year would push it past every honest event.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.times import DAY, HOUR, SECOND, shifted
+from shoplake.functions.times import DAY, HOUR, period_start, shifted, utc_date
+from shoplake.operators.joins import lookup
+from shoplake.sources.table import in_folders_of
+from shoplake.sources.warehouse import TableSpec, Warehouse
 
 MAX_LATENESS = DAY
 
-# How far a stream may deviate from the order of `stored_at` before stateful jobs lose rows.
-MAX_DISORDER = HOUR
-
 
 def is_too_late() -> Column:
     """Whether the lake got a raw event more than ``MAX_LATENESS`` after it happened."""
     return F.col("stored_at") > shifted("timestamp", MAX_LATENESS)
 
 
-def on_time(events: DataFrame, *columns: str) -> DataFrame:
-    """``timestamp`` and ``columns`` of the raw events that are not too late, with a watermark that drops none.
+def event_hour() -> Column:
+    """The beginning of the ``hour`` in which an event happened."""
+    return period_start("timestamp", HOUR).alias("hour")
 
-    Event times come from clients' clocks, and one clock set to next year would push a plain watermark
-    past every honest event. So a second branch, which yields no rows, follows ``stored_at``. Spark
-    goes by the earliest of a query's watermarks, which thus never runs ahead of the lake's own clock.
-    """
-    delay = f"{(MAX_LATENESS + MAX_DISORDER) // SECOND} seconds"
-    kept = events.where(~is_too_late()).select("timestamp", *columns).withWatermark("timestamp", delay)
-    # With nulls for its columns, a later filter on them would be pushed down and starve this watermark.
-    lake_clock = events.select(F.col("stored_at").alias("timestamp"), *columns).withWatermark("timestamp", delay)
-    return kept.unionByName(lake_clock.where(F.col("timestamp").isNull()))
 
+def in_hours_around(events: DataFrame) -> DataFrame:
+    """Each event under its own ``hour``, the one before and the one after."""
+    return events.withColumn("hour", F.explode(F.array(shifted("hour", -HOUR), "hour", shifted("hour", HOUR))))
 
-def first_sightings(events: DataFrame) -> DataFrame:
-    """Each distinct row of a watermarked stream once, in the batch that first brings it. Needs update mode.
 
-    Unlike ``dropDuplicates``, an aggregation collapses copies before the shuffle, so a flood of one
-    event does not land on one task. A row is new if no batch with another time has seen it.
+class EventLog:
+    """What a stream has seen: some columns of its events with their ``hour``, stored by date and batch.
+
+    A batch only appends, and looks up only its own keys in its own dates. Older dates are therefore read
+    just when a straggler comes, and can go to cold storage.
     """
-    return (
-        events.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*events.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+
+    def __init__(self, warehouse: Warehouse, name: str, schema: str):
+        schema = f"{schema}, hour timestamp, date date, batch bigint"
+        self._table = warehouse[TableSpec(name=name, schema=schema, partition_by=("date", "batch"))]
+
+    def add(self, events: DataFrame, batch: int) -> None:
+        """Remember the events of a batch. If it comes again, it replaces itself."""
+        self._table.replace_partitions(events.withColumns({"date": utc_date("hour"), "batch": F.lit(batch)}))
+
+    def before(self, batch: int, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The events of earlier batches that equal a ``wanted`` row in ``hour`` and ``keys``."""
+        wanted = wanted.select("hour", *keys).distinct().withColumn("date", utc_date("hour"))
+        logged = in_folders_of(self._table.read(F.col("batch") < batch), wanted, ["date"])
+        return lookup(logged, wanted, wanted.columns, "left_semi").drop("date", "batch")

@@ -3,7 +3,7 @@
 No message is too late for these, so they keep their state in their tables, not behind a watermark.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +14,6 @@ from shoplake.ingestion.validation import REJECTIONS, as_raw_tables, has_verdict
 from shoplake.sources.keyed import KeyedSpec, KeyedTable
 from shoplake.sources.lake import Lake, address_id
 from shoplake.sources.quarantine import Quarantine
-from shoplake.sources.scratch import cached
 from shoplake.sources.warehouse import TableSpec, Warehouse
 from shoplake.streaming.runner import start_batches
 
@@ -22,8 +21,6 @@ from shoplake.streaming.runner import start_batches
 ALERT_MIN_REJECTS = 3
 ALERT_PERCENT = 5
 
-_BATCHES_PER_SALES_PARTITION = 50
-
 
 def start_ingest(
     messages: DataFrame, lake: Lake, quarantine: Quarantine | None = None, every: str | None = None, name: str = "topic"
@@ -40,18 +37,17 @@ def start_ingest(
     return start_batches(messages, store, lake.location, every, name)
 
 
-def _last_published() -> list[Column]:
+def _last_published(versions: DataFrame) -> DataFrame:
     columns = ("publish_time", "message_id", "user_id", "transaction_time", "product_name", "revenue", "location")
     winner = F.max(F.struct(*columns))
-    return [winner[name].alias(name) for name in columns]
+    return versions.groupBy("transaction_id").agg(*(winner[name].alias(name) for name in columns))
 
 
 LIVE_SALES = KeyedSpec(
     name="live_sales",
     schema="""transaction_id string, user_id string, transaction_time timestamp, product_name string,
         revenue double, location string, message_id bigint, publish_time timestamp""",
-    key="transaction_id",
-    combine=_last_published,
+    fold=_last_published,
 )
 
 
@@ -70,10 +66,9 @@ def start_live_sales(messages: DataFrame, warehouse: Warehouse, every: str | Non
     )
 
     def store(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            table.upsert(batch, load=str(number // _BATCHES_PER_SALES_PARTITION))
+        table.upsert(batch, f"batch-{number}")
 
-    return start_batches(sales, store, table.location, every)
+    return start_batches(sales, store, table.notes, every)
 
 
 REJECT_ALERTS = TableSpec(
@@ -106,4 +101,4 @@ def start_reject_alerts(messages: DataFrame, warehouse: Warehouse, every: str |
     def store(batch: DataFrame, number: int) -> None:
         table.merge(_add_up_hours(batch), _add_up_hours, f"batch-{number}")
 
-    return start_batches(verdicts, store, table.location, every)
+    return start_batches(verdicts, store, table.notes, every)

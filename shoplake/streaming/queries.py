@@ -63,7 +63,7 @@ def stream_reject_alerts(spark: SparkSession, data_dir: str, slices: int | None
 
 def stream_user_sessions(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """The user-day table kept by the stream, late events included."""
-    return _streamed(backfill.USER_SESSIONS, spark, data_dir, slices)[events.LIVE_USER_SESSIONS].read()
+    return KeyedTable(_streamed(backfill.USER_SESSIONS, spark, data_dir, slices), events.LIVE_USER_SESSIONS).read()
 
 
 def stream_hourly_traffic(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
@@ -78,7 +78,7 @@ def stream_trending_products(spark: SparkSession, data_dir: str, slices: int | N
 
 def stream_click_to_purchase(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """Every ad click with each purchase of its visit in the following hour."""
-    return _streamed(backfill.CONVERSIONS, spark, data_dir, slices)[events.CONVERSIONS].read()
+    return _streamed(backfill.CONVERSIONS, spark, data_dir, slices)[events.CONVERSIONS].read().drop("batch")
 
 
 def stream_cart_abandonment(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:

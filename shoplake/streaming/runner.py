@@ -1,52 +1,21 @@
-"""Starting streams, with a checkpoint beside the table that they write."""
+"""Starting streams, with a checkpoint among the notes of the table that they write."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from shoplake.session import preferring
 from shoplake.sources.files import Location
 
-_SETTINGS = {
-    # State grows with traffic, so it is kept off the heap and checkpointed by its changes.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the rows in the state would cost a read for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No output waits for a watermark, so old state can be dropped along with the next batch of data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
-
-def _state_partitions(spark: SparkSession) -> dict[str, str]:
-    """One per core, where the cores are known. They are never merged, and each is a store to commit in every batch."""
-    context = spark.sparkContext
-    is_local = context.master.startswith("local")
-    return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)} if is_local else {}
-
-
-def _start(writer: DataStreamWriter, checkpoint: Location, every: str | None) -> StreamingQuery:
-    triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with preferring(checkpoint.spark, _SETTINGS | _state_partitions(checkpoint.spark)):
-        return triggered.option("checkpointLocation", checkpoint.path).start()
-
 
 def start_batches(
-    rows: DataFrame, store: Callable[[DataFrame, int], None], output: Location, every: str | None, name: str = "stream"
+    rows: DataFrame, store: Callable[[DataFrame, int], None], notes: Location, every: str | None, name: str = "stream"
 ) -> StreamingQuery:
-    """Hand each batch of new or changed rows, with its number, to ``store``.
+    """Hand each batch of new rows, with its number, to ``store``.
 
     The stream runs ``every`` so often, such as "5 minutes", or else ends when it has caught up. After a
     stop, the batch that was under way comes again with the same number and rows. Streams that write
-    the same ``output`` need different names.
+    the same table need different names.
     """
-    return _start(rows.writeStream.outputMode("update").foreachBatch(store), output / "_checkpoints" / name, every)
-
-
-def start_appending(rows: DataFrame, output: Location, every: str | None) -> StreamingQuery:
-    """Append a stream to a Parquet table. Spark's file sink logs what it commits, so no row comes twice."""
-    writer = rows.writeStream.format("parquet").option("path", output.path)
-    return _start(writer, output / "_checkpoints" / "stream", every)
+    writer = rows.writeStream.foreachBatch(store).option("checkpointLocation", (notes / "_checkpoints" / name).path)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

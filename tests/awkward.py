@@ -180,4 +180,12 @@ def write_awkward_snapshot(folder: Path) -> str:
         (f"p{i}", rng.choice(_NAMES), rng.choice(["Bath", "Toys", None]), rng.choice([9.5, 0.0, None]))
         for i in range(2, 15)
     ]
-    return write_snapshot(folder, events, messages, records, catalog)
+    amounts = [0.1, 0.2, -0.3, 25.0, 0.0, None]
+    campaigns = [(source, name) for source in ("search", "Search", "unknown", None) for name in ("c1", "c9", "", None)]
+    spend = [(i, at("2026-01-05").date(), *rng.choice(campaigns), rng.choice(amounts)) for i in range(40)]
+    sold = [row["event_id"] for row in events[:300] if row["kind"] == "purchase"] + 5 * ["unknown", "never-sold", None]
+    refunds = [
+        (rng.randrange(80), rng.choice(sold), rng.choice(failures), rng.choice(amounts), rng.choice(failures[:2]))
+        for _ in range(200)
+    ]
+    return write_snapshot(folder, events, messages, records, catalog, spend, refunds)

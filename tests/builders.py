@@ -10,7 +10,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.schema import CATALOG_SCHEMA, EVENT_TYPES, MESSAGE_SCHEMA, QUARANTINE_RECORD_SCHEMA, RAW_SCHEMA
+from shoplake.schema import (
+    AD_SPEND_SCHEMA,
+    CATALOG_SCHEMA,
+    EVENT_TYPES,
+    MESSAGE_SCHEMA,
+    QUARANTINE_RECORD_SCHEMA,
+    RAW_SCHEMA,
+    REFUND_SCHEMA,
+)
 from shoplake.sources.raw import RawTables
 
 _ARROW_TYPES = {
@@ -63,12 +71,14 @@ def topic_frame(spark: SparkSession, messages: list[dict]) -> DataFrame:
     return frame(spark, messages, MESSAGE_SCHEMA)
 
 
-def write_snapshot(folder: Path, events=(), messages=(), records=(), catalog=()) -> str:
+def write_snapshot(folder: Path, events=(), messages=(), records=(), catalog=(), spend=(), refunds=()) -> str:
     tables = {
         **{f"raw_{kind}": ([row for row in events if row["kind"] == kind], RAW_SCHEMA) for kind in EVENT_TYPES},
         "topic_messages": (messages, MESSAGE_SCHEMA),
         "quarantine_records": (records, QUARANTINE_RECORD_SCHEMA),
         "product_catalog": (catalog, CATALOG_SCHEMA),
+        "ad_spend": (spend, AD_SPEND_SCHEMA),
+        "raw_refund": (refunds, REFUND_SCHEMA),
     }
     folder.mkdir(parents=True, exist_ok=True)
     for name, (rows, schema) in tables.items():
@@ -87,7 +97,7 @@ def utc(moment: str) -> datetime:
 
 def data_files(folder: Path) -> dict[str, int]:
     """The data files below a folder with their modification times, to tell which ones a job touched."""
-    files = (path for path in folder.rglob("part-*") if "_staged" not in path.parts)
+    files = (path for path in folder.rglob("part-*") if "/_" not in f"/{path.relative_to(folder)}")
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in files}
 
 

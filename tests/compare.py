@@ -17,13 +17,15 @@ TABLES = (
     "topic_messages",
     "quarantine_records",
     "product_catalog",
+    "ad_spend",
+    "raw_refund",
 )
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, tables: Sequence[str] = TABLES) -> pa.Table:
     """Run SQL in DuckDB over the tables of a snapshot."""
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in tables:
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return connection.sql(sql).to_arrow_table()
 

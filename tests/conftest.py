@@ -25,6 +25,7 @@ _SETTINGS = {
     # A zone far from UTC and with daylight saving, so that any use of it shows in a result.
     "spark.sql.session.timeZone": "America/Los_Angeles",
 }
+_SHOP_SIZES = {"small": "sf0.001", "medium": "sf0.01", "large": "sf0.1"}
 
 
 @pytest.fixture(scope="session")
@@ -35,17 +36,18 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+class _Snapshots(dict):
+    """Looks for the shop's data only when a test asks for it."""
+
+    def __missing__(self, size: str) -> str:
+        return f"{os.environ['TEST_DATA_DIR']}/{_SHOP_SIZES[size]}"
+
+
 @pytest.fixture(scope="session")
 def snapshots(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """The folders of the shop's data in three sizes, of an awkward snapshot and of an empty one."""
-    shop = os.environ["TEST_DATA_DIR"]
-    return {
-        "small": f"{shop}/sf0.001",
-        "medium": f"{shop}/sf0.01",
-        "large": f"{shop}/sf0.1",
-        "awkward": write_awkward_snapshot(tmp_path_factory.mktemp("awkward")),
-        "empty": write_snapshot(tmp_path_factory.mktemp("empty")),
-    }
+    awkward, empty = map(tmp_path_factory.mktemp, ("awkward", "empty"))
+    return _Snapshots(awkward=write_awkward_snapshot(awkward), empty=write_snapshot(empty))
 
 
 @pytest.fixture(scope="module")

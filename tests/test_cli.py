@@ -63,7 +63,9 @@ def test_history_is_published_ingested_and_followed(run, tmp_path):
     run("follow sales --topic @topic --warehouse @warehouse")
     run("merge --lake @lake --warehouse @warehouse --until 2026-01-20")
     run("repair --lake @lake --warehouse @warehouse --since 2026-01-01")
-    revenues = {"live_sales": "revenue", "current_sales": "revenue", "fct_user_sessions": "total_session_revenue"}
+    run("fold --warehouse @warehouse")
+    revenues = dict.fromkeys(("live_sales", "current_sales", "dim_user", "fct_sales_transactions"), "revenue")
+    revenues["fct_user_sessions"] = "total_session_revenue"
     for table, column in revenues.items():
         assert rows_of(pq.read_table(tmp_path / "warehouse" / table, columns=[column])) == [(5.0,)]
 

@@ -1,13 +1,17 @@
 """The lake and the quarantine as files: layout, overwriting, upkeep and stops. All messages are made up."""
 
 import json
+import math
+import os
 import shutil
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
 from shoplake.ingestion.jobs import ingest, merge_backlog, replay_quarantine
 from shoplake.schema import EVENT_TYPES, QUARANTINE_RECORD_SCHEMA
+from shoplake.sources.files import Location
 from shoplake.sources.lake import Lake
 from shoplake.sources.quarantine import Quarantine
 from shoplake.sources.table import StoredTable
@@ -60,7 +64,7 @@ def test_the_last_arrival_at_an_address_wins_whatever_the_load(spark, lake):
 
 
 def test_any_type_is_stored_inside_the_lake_but_only_four_have_tables(spark, lake, tmp_path):
-    types = ["refund", "Purchase", "../../outside", "a=b%2F", "購入", "x" * 300]
+    types = ["refund", "Purchase", "../../outside", "a=b%2F", "購入", "x" * 300, "upload._COPYING_"]
     ingest(topic_frame(spark, [message(n, body("e", event_type=kind)) for n, kind in enumerate(types)]), lake)
     assert_same_rows(lake.events().select("folder_type"), [(kind,) for kind in types])
     assert lake.raw_tables().events().isEmpty()
@@ -161,3 +165,69 @@ def test_replay_saves_what_it_can_even_across_a_stop(spark, lake, quarantine, tm
 def test_a_load_name_cannot_point_outside_the_lake(spark, lake, load):
     with pytest.raises(ValueError):
         ingest(topic_frame(spark, [message(1, body("a"))]), lake, load=load)
+
+
+def test_all_readers_agree_on_unquoted_ids_before_and_after_compaction(spark, lake):
+    ids = ["1.10", "1.1", "1e3", "20260119.1234567890123", "20260119.1234567890124", '{"a": [1, 2]}']
+    texts = [json.dumps(body("ID", user_id="ID", price="12.5")).replace('"ID"', value) for value in ids]
+    ingest(topic_frame(spark, [message(number, text) for number, text in enumerate(texts)]), lake)
+    expected = [(value, value, None) for value in ("1.1", "1000.0", "2.0260119123456787E7", '{"a":[1,2]}')]
+    for _ in range(2):
+        for events in (lake.events(), lake.raw_tables().purchases):
+            assert_same_rows(events.select("event_id", "user_id", "price"), expected)
+        lake.compact()
+
+
+def test_a_price_spelled_as_a_string_is_a_double_only_in_imported_history(spark, lake, quarantine):
+    record = (1, at("2026-01-20"), "error", json.dumps(body("replayed", price="NaN", _imported=True)))
+    quarantine.add(frame(spark, [record], QUARANTINE_RECORD_SCHEMA), load="old")
+    replay_quarantine(quarantine, lake)
+    lake.import_history(raw_tables(spark, [event("purchase", "2026-01-19", event_id="imported", price=math.nan)]))
+    for events in (lake.events(), lake.raw_tables().purchases):
+        assert_same_rows(events.select("event_id", "price"), [("replayed", None), ("imported", math.nan)])
+
+
+def test_a_second_input_is_appended_and_keeps_a_reject_that_comes_again(spark, lake, quarantine, tmp_path):
+    ingest(topic_frame(spark, [message(1, body("a")), message(2, "torn")]), lake, quarantine)
+    first_files = data_files(tmp_path)
+    ingest(topic_frame(spark, [message(3, body("b")), message(2, "torn")]), lake, quarantine)
+    assert first_files.items() < data_files(tmp_path).items()
+    assert len(json_lines(tmp_path / "lake")) == len(json_lines(tmp_path / "quarantine")) == 2
+
+
+@pytest.mark.parametrize("named_folders", [1, 10])
+def test_compaction_rewrites_only_folders_with_surplus_copies(spark, filled_lake, tmp_path, monkeypatch, named_folders):
+    monkeypatch.setattr("shoplake.sources.table.MAX_NAMED_FOLDERS", named_folders)
+    filled_lake.import_history(raw_tables(spark, [event("purchase", "2026-01-07", event_id="a", price=4.0)]))
+    clean_day = data_files(tmp_path / JANUARY / "day=07")
+    filled_lake.compact()
+    assert stored_prices(tmp_path / "lake") == [2.0, 3.0, 4.0]
+    assert data_files(tmp_path / JANUARY / "day=07") == clean_day
+
+
+def test_compaction_finds_a_late_folder_without_reading_the_others(spark, filled_lake, tmp_path):
+    filled_lake.compact()
+    # Corrupted for the test, with size and time kept: opening the file would fail its checksum.
+    (untouched,) = (tmp_path / JANUARY / "day=06").glob("part-*")
+    stamp = untouched.stat()
+    untouched.write_bytes(b"?" * stamp.st_size)
+    os.utime(untouched, ns=(stamp.st_atime_ns, stamp.st_mtime_ns))
+    ingest(topic_frame(spark, [message(1, body("a", "2026-01-05", price=9))]), filled_lake)
+    filled_lake.compact()
+    assert stored_prices(tmp_path / JANUARY / "day=05") == [9]
+
+
+@pytest.mark.parametrize("own", [True, False])
+def test_expired_days_go_unread_and_only_own_folders_are_removed(spark, tmp_path, own):
+    root = Location(spark, str(tmp_path))
+    folder = Path((root.unused_subfolder() if own else root / "given").path)
+    quarantine = Quarantine(spark, str(folder))
+    records = [(1, at("2025-12-30"), "error", "old"), (2, at("2026-01-25"), "error", "young")]
+    quarantine.add(frame(spark, records, QUARANTINE_RECORD_SCHEMA), load="old")
+    (expired,) = folder.glob("failed/year=2025/*/*/part-*")
+    expired.write_text("deliberately corrupted for the test")
+    quarantine.expire(utc("2026-02-02"))
+    assert [record["payload"] for record in json_lines(folder)] == ["young"]
+    assert (folder / "failed/year=2025").exists() != own
+    with pytest.raises(PermissionError):
+        root.remove()

@@ -3,19 +3,23 @@
 import shutil
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from shoplake.ingestion.jobs import ingest
 from shoplake.models.dimensions import CURRENT_SALES, SALES_WITHOUT_ID, USER_PROFILES
 from shoplake.models.marts import MARTS, SALES_TRANSACTIONS, USER_SESSIONS
 from shoplake.models.reports import CUSTOMER_LTV, REPORTS
-from shoplake.plans.daily import run_daily
-from shoplake.plans.incremental import Mode, load_mart, repair_days
+from shoplake.plans.daily import repair_marts, run_daily
+from shoplake.plans.incremental import Mode, days_of, load_mart, repair_days
 from shoplake.plans.upserts import merge_sales, merge_users
 from shoplake.quality.gate import GATE_RESULTS, STRICT_CHECKS, GateFailed
 from shoplake.sources.batches import Batch, cut_at
 from shoplake.sources.keyed import KeyedTable
 from shoplake.sources.table import StoredTable
-from tests.builders import at, data_files, event, raw_tables, utc
+from tests.builders import at, body, data_files, event, message, raw_tables, topic_frame, utc
 from tests.compare import assert_same_rows, rows_of
 from tests.running import stopped_at
 
@@ -112,7 +116,7 @@ def test_a_repair_rebuilds_only_days_with_new_rows(spark, warehouse, tmp_path):
     quiet_day = tmp_path / "warehouse/fct_user_sessions/session_date=2026-01-03"
     untouched = data_files(quiet_day)
     raw = raw_tables(spark, FIRST + LATE[:1])
-    days = repair_days(USER_SESSIONS, raw, warehouse, new=Batch(since=utc("2026-01-06")).of(raw))
+    days = repair_days(USER_SESSIONS, raw, warehouse, days_of(Batch(since=utc("2026-01-06")).of(raw)))
     assert days == [(date(2026, 1, 1) - date(1970, 1, 1)).days]
     assert purchases_by_day(warehouse) == [(1, 2), (3, 1), (5, 1)]
     assert data_files(quiet_day) == untouched
@@ -137,23 +141,85 @@ def test_merged_sales_take_corrections_in_any_order_of_batches(spark, warehouse)
     assert rows_of(warehouse[SALES_WITHOUT_ID].read().select("transaction_time")) == [(at("2026-01-02"),)]
 
 
-@pytest.mark.parametrize("after_the_swap", [False, True])
-def test_a_batch_of_profile_changes_counts_once_across_a_stop(spark, warehouse, after_the_swap):
+@pytest.mark.parametrize("step", ["begin_load", "_save", "finish_load"])
+def test_a_batch_of_profile_changes_counts_once_across_a_stop(spark, warehouse, step):
     raw = raw_tables(spark, [sale("2026-01-03", device="tablet"), sale("2026-01-02", "2026-01-09", device="mobile")])
     early, late = cut_at([utc("2026-01-05")])
     merge_users(raw, warehouse, early)
-    with stopped_at(StoredTable, "_save", after=after_the_swap):
+    with stopped_at(StoredTable, step, after=True):
         merge_users(raw, warehouse, late)
 
     def profiles() -> list[tuple]:
         return rows_of(KeyedTable(warehouse, USER_PROFILES).read().select("order_count", "revenue", "last_device"))
 
+    assert profiles() == [(2, 20.0, "tablet") if step == "finish_load" else (1, 10.0, "tablet")]
+    for batch in (late, early, late):
+        merge_users(raw, warehouse, batch)
     assert profiles() == [(2, 20.0, "tablet")]
     with pytest.raises(ValueError, match="already in dim_user"):
         merge_users(raw, warehouse, Batch(since=utc("2026-01-08")))
-    for batch in (late, early):
-        merge_users(raw, warehouse, batch)
-    assert profiles() == [(2, 20.0, "tablet")]
+
+
+def test_a_merge_leaves_earlier_files_alone_and_compaction_changes_no_row(spark, warehouse, tmp_path):
+    raw, (early, late) = raw_tables(spark, FIRST), cut_at([utc("2026-01-05")])
+    profiles, folder = KeyedTable(warehouse, USER_PROFILES), tmp_path / "warehouse/dim_user"
+    merge_users(raw, warehouse, early)
+    earlier_files = data_files(folder)
+    merge_users(raw, warehouse, late)
+    assert earlier_files and earlier_files.items() < data_files(folder).items()
+
+    with stopped_at(StoredTable, "_publish"):
+        profiles.compact()
+    assert rows_of(profiles.read().select("order_count")) == [(3,)]
+    profiles.compact()
+    merge_users(raw, warehouse, late)
+    assert rows_of(pq.read_table(folder, columns=["order_count"])) == [(3,)]
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+def test_an_event_that_reaches_a_lake_again_counts_once_in_the_profiles(spark, lake, warehouse, compacted):
+    for batch, published in zip(cut_at([utc("2026-01-20")]), ("2026-01-19 13:00", "2026-01-21")):
+        ingest(topic_frame(spark, [message(1, body("a", user_id="u", price=10), published)]), lake, load=batch.name)
+        if compacted:
+            lake.compact()
+        merge_users(lake.raw_tables(), warehouse, batch)
+    assert rows_of(KeyedTable(warehouse, USER_PROFILES).read().select("order_count", "revenue")) == [(1, 10.0)]
+
+
+@pytest.mark.parametrize("model", [USER_SESSIONS, SALES_TRANSACTIONS, CUSTOMER_LTV], ids=lambda model: model.name)
+def test_a_rebuild_that_fails_midway_leaves_the_old_rows_and_can_be_repeated(spark, warehouse, tmp_path, model):
+    def built(events: list[dict]):
+        raw = raw_tables(spark, events)
+        return model.build(USER_SESSIONS.build(raw) if model is CUSTOMER_LTV else raw)
+
+    warehouse.store(model, built(FIRST))
+    old_files = set(tmp_path.rglob("part-*"))
+    failing = spark.range(1).select(*(F.raise_error("made up").cast(field.dataType) for field in built(NEWER).schema))
+    with pytest.raises(PySparkException, match="made up"):
+        warehouse.store(model, built(NEWER).union(failing))
+    assert_same_rows(warehouse[model].read(), built(FIRST))
+    assert set(tmp_path.rglob("part-*")) == old_files
+    assert_same_rows(warehouse.store(model, built(NEWER)), built(NEWER))
+
+
+def test_a_nightly_load_and_its_gate_open_no_old_day(spark, warehouse, tmp_path):
+    run_daily(raw_tables(spark, FIRST), warehouse, layers=["marts"])
+    old_files = list(tmp_path.glob("warehouse/fct_*/*=2026-01-0[13]/part-*"))
+    assert len(old_files) == 4
+    for file in old_files:
+        file.write_text("deliberately corrupted for the test")
+    run_daily(raw_tables(spark, FIRST + NEWER), warehouse, layers=["marts"])
+
+
+def test_a_day_that_failed_the_gate_keeps_failing_until_it_is_repaired(spark, warehouse):
+    everything = raw_tables(spark, FIRST + NEWER + LATE)
+    run_daily(raw_tables(spark, FIRST), warehouse, layers=["marts"])
+    for mode in (Mode.INSERT_ONLY, Mode.REPLACE):
+        with pytest.raises(GateFailed, match="sessions_grain: 2"):
+            run_daily(everything, warehouse, ["marts"], mode)
+    repair_marts(everything, warehouse, days_of(raw_tables(spark, [*LATE, NEWER[0]])))
+    run_daily(everything, warehouse, layers=["marts"])
+    assert warehouse[SALES_TRANSACTIONS].read().count() == len(FIRST + NEWER + LATE)
 
 
 def test_the_daily_job_runs_by_layer_and_a_failed_gate_withholds_the_reports(spark, warehouse, tmp_path):

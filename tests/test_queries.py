@@ -19,5 +19,11 @@ def test_query_without_sql_returns_nothing_from_nothing(result):
     assert result.num_rows == 0
 
 
+@of_queries("rpt_top_products", "rpt_regional_performance", on=("small",))
+def test_reports_list_the_highest_revenue_first(result):
+    revenues = result["total_revenue"].to_pylist()
+    assert len(set(revenues)) > 3 and revenues == sorted(revenues, reverse=True)
+
+
 def test_every_query_says_what_it_returns():
     assert all(summary(name).endswith(".") for name in QUERIES)

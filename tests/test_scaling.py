@@ -3,17 +3,19 @@
 import os
 import re
 from datetime import date
+from itertools import combinations
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.analytics.sketches import audience_overlap
 from shoplake.catalog import QUERIES
 from shoplake.functions.times import epoch_micros
 from shoplake.ingestion.validation import as_raw_tables
 from shoplake.models import marts
-from shoplake.operators.joins import lookup, split_lookup
+from shoplake.operators.joins import lookup, salted_join, split_lookup
 from shoplake.operators.ranking import greatest_per_key
 from shoplake.operators.skew import busy_keys
 from shoplake.plans.hourly import FOLDER_HOURS, hourly_page_views
@@ -64,6 +66,26 @@ def test_the_rows_of_a_busy_key_are_joined_without_leaving_their_tasks(skewed):
     assert min(tasks) == (0, 16, copies.where(F.col("key") == 0).count())
 
 
+def test_the_pairs_of_a_busy_key_are_made_by_many_tasks(skewed):
+    skewed.sparkSession.conf.set("spark.sql.adaptive.enabled", False)
+    others = skewed.sparkSession.range(2000).select((F.col("id") % 1000).alias("key"))
+    joined = salted_join(skewed, others, ["key"]).withColumn("task", F.spark_partition_id())
+    tasks = joined.groupBy("key").agg(F.size(F.collect_set("task")), F.count("*")).collect()
+    assert sum(rows for _, _, rows in tasks) == 2 * ROWS
+    assert min(tasks)[1] >= 30 and max(tasks)[1] == 1
+
+
+def test_ad_sources_are_paired_once_and_in_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    clicks = [event("ad_click", "2026-01-19", user_id="u", ad_source=source) for source in "abcdefghi"]
+    pairs = audience_overlap(raw_tables(session, clicks), sources_per_block=2)
+    found = pairs.select("source_a", "source_b", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in found) == list(combinations("abcdefghi", 2))
+    assert len({task for _, _, task in found}) > 3
+
+
 @pytest.mark.parametrize(
     "name", ["last_click_attribution", "linear_attribution", "journey_paths", "ordered_funnel", "abandoned_carts"]
 )

@@ -16,7 +16,7 @@ from shoplake.sources.keyed import KeyedTable
 from shoplake.sources.raw import RawTables
 from shoplake.sources.warehouse import Warehouse
 from shoplake.streaming import backfill, carts, events, messages
-from tests.builders import at, data_files, event, raw_tables, utc
+from tests.builders import at, body, data_files, event, message, raw_tables, topic_frame, utc, write_snapshot
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.running import of_queries, run_ahead, stopped_at
 
@@ -34,10 +34,10 @@ TOPIC_STREAMS = {
     "stream_reject_alerts": messages.start_reject_alerts,
 }
 READERS = {
-    "stream_user_sessions": lambda warehouse: warehouse[events.LIVE_USER_SESSIONS].read(),
+    "stream_user_sessions": lambda warehouse: KeyedTable(warehouse, events.LIVE_USER_SESSIONS).read(),
     "stream_hourly_traffic": lambda warehouse: warehouse[events.HOURLY_TRAFFIC].read().drop("month"),
     "stream_trending_products": events.trending_products,
-    "stream_click_to_purchase": lambda warehouse: warehouse[events.CONVERSIONS].read(),
+    "stream_click_to_purchase": lambda warehouse: warehouse[events.CONVERSIONS].read().drop("batch"),
     "stream_cart_abandonment": carts.standing_alerts,
     "stream_sales_transactions": lambda store: KeyedTable(store, messages.LIVE_SALES).read().drop("publish_time"),
     "stream_reject_alerts": lambda warehouse: warehouse[messages.REJECT_ALERTS].read().drop("month"),
@@ -123,7 +123,7 @@ def test_a_stopped_backfill_goes_on_but_not_in_other_slices(spark, warehouse, tm
     with pytest.raises(ValueError, match="other slices"):
         run(slices=4)
     run(slices=2)
-    assert rows_of(warehouse[events.LIVE_USER_SESSIONS].read().select("total_page_views")) == [(4,)]
+    assert rows_of(READERS["stream_user_sessions"](warehouse).select("total_page_views")) == [(4,)]
 
 
 def test_events_over_a_day_late_are_set_aside(spark, warehouse, tmp_path):
@@ -147,20 +147,31 @@ def test_an_alert_stands_from_its_due_time_until_a_late_purchase_withdraws_it(sp
     assert carts.standing_alerts(warehouse).isEmpty()
 
 
-@pytest.mark.parametrize("stream", [backfill.CONVERSIONS, backfill.PRODUCT_WINDOWS], ids=["join", "repeats"])
-def test_a_running_stream_forgets_old_events_but_ignores_a_clock_set_to_next_year(spark, warehouse, tmp_path, stream):
-    def arrive(moment: str, stored: str) -> RawTables:
-        ids = {"event_id": "e", "session_id": "s", "product_id": "p"}
-        return deliver(spark, tmp_path, stream, [event(kind, moment, stored, **ids) for kind in stream.event_types])
-
-    query = stream.start(arrive("2027-01-01", stored="2026-01-01"), warehouse, every="100 milliseconds")
-    try:
-        query.processAllAvailable()
-        for day in ("2026-01-02", "2026-01-05", "2026-01-06", "2026-01-07"):
-            arrive(day, stored=day)
-            query.processAllAvailable()
-    finally:
-        query.stop()
-    states = [state for batch in query.recentProgress for state in batch.stateOperators]
-    assert sum(state.numRowsRemoved for state in states) > 0
-    assert sum(state.numRowsDroppedByWatermark for state in states) == 0
+@pytest.mark.parametrize("name", ["stream_click_to_purchase", "stream_trending_products", "stream_cart_abandonment"])
+def test_timely_events_count_in_any_order_of_files_and_old_days_stay_unread(spark, warehouse, tmp_path, name):
+    stream, ids = EVENT_STREAMS[name], {"event_id": "e", "session_id": "s", "user_id": "u", "product_id": "p"}
+    first, *_, last = 2 * stream.event_types
+
+    def arrive(arrivals: list[dict]) -> None:
+        stream.start(deliver(spark, tmp_path, stream, arrivals), warehouse).awaitTermination()
+
+    in_order = [event(first, moment, "2026-01-02", **ids) for moment in ("2026-01-01 10:00", "2027-01-01")]
+    in_order += [event(kind, "2026-01-09", **ids) for kind in stream.event_types]
+    stragglers = [event(last, moment, "2026-01-02 09:30", **ids) for moment in ("2026-01-01 10:00", "2026-01-01 11:00")]
+    arrive(in_order)
+    arrive(stragglers)
+    assert_matches_sql(READERS[name](warehouse), name, write_snapshot(tmp_path / "all", in_order + stragglers))
+
+    old_log = list(tmp_path.glob("warehouse/*/date=2026-01-01/*/part-*"))
+    assert old_log
+    for file in old_log:
+        file.write_text("deliberately corrupted for the test")
+    arrive([event(kind, "2026-01-09 00:30", **ids) for kind in stream.event_types])
+
+
+def test_a_backlog_is_ingested_in_batches_of_bounded_size(spark, lake, tmp_path):
+    for number in range(3):
+        topic_frame(spark, [message(number, body(f"e{number}"))]).write.parquet(f"{tmp_path}/topic", mode="append")
+    query = messages.start_ingest(topic.stream_folder(spark, f"{tmp_path}/topic", batch_bytes=1), lake)
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 2 and lake.events().count() == 3
