@@ -4,6 +4,9 @@ Texts turn into a record every few bytes: a shingle, a chunk, a run of suffixes.
 the records that it has for one bucket into one row, a *bundle* of compressed Arrow columns, and Spark
 groups those rows. Bundles stay large only while a task feeds a few hundred buckets. More buckets are
 reached in several shuffles, each by the next digit of the key: three reach over a hundred million.
+
+What a task combines decides where its records go. Every task therefore takes its input in a fixed
+order, so that one which is repeated after the loss of an executor makes exactly the same bundles.
 """
 
 import math
@@ -14,10 +17,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.arrays import run_starts
+from shoplake.llm.documents import IDENTITY
 from shoplake.session import shuffle_partitions
 
 BUNDLE_SCHEMA = "bucket bigint, records binary"
@@ -61,13 +66,13 @@ class Grouping:
         return _bundled(records, 0, self._fan_out)
 
     def send(self, rows: DataFrame, records_of: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Table]]) -> DataFrame:
-        """The bundles of the records that ``records_of`` makes from each partition of ``rows``."""
+        """The bundles of the records that ``records_of`` makes from each partition of a corpus's ``rows``."""
 
         def bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for records in _gathered(records_of(batches), self._bucket_bytes):
                 yield from self.bundle(records).to_batches()
 
-        return rows.mapInArrow(bundles, BUNDLE_SCHEMA)
+        return rows.sortWithinPartitions(*IDENTITY).mapInArrow(bundles, BUNDLE_SCHEMA)
 
     def receive(self, bundles: DataFrame, finish: Step, schema: str) -> DataFrame:
         """Shuffle bundles until each key's records are in one bucket, and apply ``finish`` to every bucket."""
@@ -116,4 +121,5 @@ def _serialized(records: pa.Table) -> bytes:
 
 def _unbundled(bundles: pa.Table) -> pa.Table:
     opened = partial(pa.ipc.open_stream, options=pa.ipc.IpcReadOptions(use_threads=False))
-    return pa.concat_tables(opened(bundle.as_buffer()).read_all() for bundle in bundles["records"]).combine_chunks()
+    in_order = (bundles["records"][position].as_buffer() for position in pc.sort_indices(bundles["records"]).to_numpy())
+    return pa.concat_tables(opened(bundle).read_all() for bundle in in_order).combine_chunks()
