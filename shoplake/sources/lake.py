@@ -152,7 +152,8 @@ class Lake:
     def copies_at(self, raw: RawTables) -> RawTables:
         """Every stored copy at the addresses of some raw rows. Only the folders of these are read."""
         addresses = raw.events().select(address_id().alias("address_id"), *_FOLDERS).distinct()
-        copies = _copies(self._lines.in_partitions_of(addresses)).withColumn("event_type", F.col("folder_type"))
+        lines = self._lines.in_partitions_of(addresses.select("event_type", *folder_names()))
+        copies = _copies(lines).withColumn("event_type", F.col("folder_type"))
         stored = _raw_rows(copies).withColumn("address_id", address_id())
         return MixedRawTables(lookup(stored, addresses, addresses.columns, "left_semi").drop("address_id"))
 
