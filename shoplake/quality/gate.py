@@ -93,5 +93,5 @@ def enforce(warehouse: Warehouse, checks: Sequence[Check]) -> None:
     results = reduce(DataFrame.unionByName, map(measured, checks)).withColumn("passed", F.col("failed_rows") == 0)
     if failed := warehouse.store(GATE_RESULTS, results).where(~F.col("passed")).collect():
         raise GateFailed({row.check_name: row.failed_rows for row in failed})
-    if states != unchanged:
-        passed.overwrite(warehouse.spark.createDataFrame(pa.table(list(zip(*states)), passed.columns)).coalesce(1))
+    if checked := states - unchanged:
+        passed.append(warehouse.spark.createDataFrame(pa.table(list(zip(*checked)), passed.columns)).coalesce(1))

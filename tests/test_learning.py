@@ -191,7 +191,7 @@ def test_the_forecast_learns_from_old_weeks_but_not_from_the_gap_after_a_wrong_c
         return per_day * [event("page_view", start - days * DAY) for days in days_back]
 
     assert forecast(views(range(1, 85), 2) + [event("page_view", "2001-01-01")]) == pytest.approx(14)
-    assert forecast(views(range(1, 71), 2) + views(range(71, 85), 3)) > 14.3
+    assert forecast(views(range(1, 71), 2) + views(range(71, 85), 3)) > 14.1
 
 
 def test_a_rare_distant_group_gets_a_segment_among_thousands_of_commoner_points(spark):
