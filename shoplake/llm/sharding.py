@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.columns import as_rows
 from shoplake.functions.measures import total, total_if
-from shoplake.llm.documents import doc_id, whole_text
+from shoplake.llm.documents import doc_id, whole_row, whole_text
 from shoplake.llm.expressions import count_below
 from shoplake.llm.ordering import block_count, with_sum_before
 from shoplake.operators.joins import lookup
 from shoplake.sources.scratch import materialize, release, superseding
 
+_DESCRIPTION = ["doc_id", "size", "text_crc32"]
+
 
 def equal_text_links(docs: DataFrame) -> DataFrame:
     """Links ``(a, b)`` from the first document of each text to its copies, a null text being the empty one."""
@@ -44,8 +46,7 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
-    size = (F.octet_length(whole_text()).cast("bigint") + 1).alias("size")
-    rows = materialize(docs.select(doc_id(), size, F.crc32(whole_text()).alias("text_crc32")), "sizes")
+    rows = materialize(docs.select(_described()), "sizes")
     both_ways = links.where(F.col("a") != F.col("b")).select(as_rows({"x": "a", "y": "b"}, {"x": "b", "y": "a"}))
     edges = materialize(both_ways.toDF("doc_id", "neighbour").distinct(), "edges")
     degrees = edges.groupBy("doc_id").agg(F.count("*").alias("degree"))
@@ -69,12 +70,30 @@ def assign_shards(
     rows_placed = lookup(rows, placed.select("doc_id", "shard"), ["doc_id"], "left")
     rows = superseding(rows, rows_placed, "sizes")
     rooms = _rooms(_loads(placed, shards), all_bytes - linked_bytes)
-    identity = ["doc_id", "size", "text_crc32"]
-    filling = _dealt(rows.where(F.col("shard").isNull()), identity, rooms)
+    filling = _dealt(rows.where(F.col("shard").isNull()), _DESCRIPTION, rooms)
     sharded = superseding(rows, rows.where(F.col("shard").isNotNull()).unionByName(filling), "shards")
     release(edges, placed)
-    slots = with_sum_before(sharded, "slot", F.lit(1), ["shard"], *_random_order(sharded, identity, "slot"))
-    return slots.select(*identity, "shard", "slot")
+    slots = with_sum_before(sharded, "slot", F.lit(1), ["shard"], *_random_order(sharded, _DESCRIPTION, "slot"))
+    return slots.select(*_DESCRIPTION, "shard", "slot")
+
+
+def write_shards(docs: DataFrame, places: DataFrame, folder: str) -> None:
+    """Write each row to ``shard=N`` in a new folder, by the ``places`` that :func:`assign_shards` gave.
+
+    A shard may be many Parquet files, which hold its slots in the order of their names. All columns are
+    kept, except that ``shard`` and ``slot`` replace any of those names.
+    """
+    listing = F.row_number().over(Window.partitionBy(*_DESCRIPTION).orderBy("size"))
+    rows = docs.select(whole_row(), *_described()).withColumn("listing", listing)
+    placed = lookup(rows, places.withColumn("listing", listing), [*_DESCRIPTION, "listing"])
+    row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
+    in_order = placed.select(row.alias("row")).select("row.*").orderBy("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(folder)
+
+
+def _described() -> list[Column]:
+    size = F.octet_length(whole_text()).cast("bigint") + 1
+    return [doc_id(), size.alias("size"), F.crc32(whole_text()).alias("text_crc32")]
 
 
 def _random_order(rows: DataFrame, identity: Sequence[str], purpose: str) -> tuple[Column, list]:

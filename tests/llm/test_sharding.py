@@ -4,6 +4,8 @@ import random
 import zlib
 from collections import defaultdict
 
+import pyarrow.parquet as pq
+
 from shoplake.llm import sharding
 from tests.compare import assert_same_rows
 from tests.llm.corpora import frame, odd_docs, prose
@@ -40,15 +42,22 @@ def test_communities_gather_in_a_graph_without_unlinked_documents(spark):
     assert max(loads) <= 1.02 * sum(loads) / 2
 
 
-def test_odd_rows_and_links_each_get_one_slot_whatever_the_partitioning(spark):
+def test_odd_rows_and_links_each_get_one_slot_whatever_the_partitioning(spark, tmp_path):
     docs = frame(spark, odd_docs())
     links = spark.createDataFrame([(5, 6), (6, 5), (4, 4), (None, 1), (2, 999)], "a bigint, b bigint")
-    rows = sharding.assign_shards(docs, links, max_rounds=1).collect()
+    places = sharding.assign_shards(docs, links, max_rounds=1)
+    rows = places.collect()
     texts = [(doc_id, (text or "").encode()) for doc_id, text in odd_docs()]
     assert_same_rows([row[:3] for row in rows], [(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts])
     assert loads_of(rows) and all(0 <= row.shard < 16 for row in rows)
     assert_same_rows(sharding.assign_shards(docs.repartition(7), links, max_rounds=1), rows)
 
+    sharding.write_shards(docs, places, f"{tmp_path}/shards")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/shards").drop("shard", "slot"), docs.drop("shard"))
+    for shard in tmp_path.glob("shards/shard=*"):
+        slots = [slot for file in sorted(shard.glob("part-*")) for slot in pq.read_table(file)["slot"].to_pylist()]
+        assert slots == list(range(len(slots)))
+
 
 def test_no_rows_give_no_rows(spark):
     docs = frame(spark, [])
