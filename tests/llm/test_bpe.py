@@ -8,20 +8,16 @@ from pathlib import Path
 
 import pytest
 import regex
-import tiktoken
 from pyspark.sql import functions as F
 
 from shoplake.llm import bpe
 from tests.compare import assert_same_rows
+from tests.llm.brute_force import library_encoding
 from tests.llm.corpora import frame, odd_docs
 
 TINY = bpe.Vocabulary({bytes([byte]): byte for byte in range(256)} | {b"aa": 256, b"ab": 257, b"aaab": 258})
 
 
-def library_encoding(ranks, pattern) -> tiktoken.Encoding:
-    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=dict(ranks), special_tokens={})
-
-
 @pytest.mark.parametrize("file", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, file):
     vocabulary = bpe.Vocabulary.load(Path(os.environ["TOKENIZER_DIR"], file))

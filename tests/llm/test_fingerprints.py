@@ -48,7 +48,8 @@ def test_a_shared_stretch_of_the_guaranteed_length_is_found_where_it_stands(spar
 
 def test_likeness_runs_from_unrelated_to_equal(spark):
     text, half = prose(1, 400), f"{prose(1, 200)} {prose(2, 200)}"
-    pairs = [(text, text.upper()), (text, half), (text, prose(2, 400)), (None, " "), ("", "x"), ("数据" * 9, "数据" * 8)]
+    pairs = [(text, text.upper()), (text, half), (text, prose(2, 400)), (None, " "), ("", "x")]
+    pairs.append(("数据" * 9, "数据" * 8))
     a, b = (fingerprints.fingerprint(F.col(name)) for name in "ab")
     found = spark.createDataFrame(pairs, "a string, b string").select(fingerprints.likeness(a, b))
     assert [likeness for (likeness,) in rows_of(found)] == [1, pytest.approx(1 / 3, abs=0.05), 0, 1, 0, 1]

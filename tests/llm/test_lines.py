@@ -4,29 +4,10 @@ import random
 
 import pytest
 
-from shoplake.llm.documents import WHITESPACE
 from shoplake.llm.lines import drop_repeated_lines
 from tests.compare import assert_same_rows
-from tests.llm.corpora import frame, odd_docs, order_of
-
-
-def runs_of(text: str | None, min_run: int):
-    lines = [(number, line.strip(WHITESPACE)) for number, line in enumerate((text or "").split("\n"))]
-    filled = [(number, line) for number, line in lines if line]
-    return (tuple(zip(*filled[start : start + min_run])) for start in range(len(filled) - min_run + 1))
-
-
-def brute_force(docs, min_run: int):
-    first = {}
-    for doc_id, text in docs:
-        for numbers, run in runs_of(text, min_run):
-            place = (order_of(doc_id), numbers[0])
-            first[run] = min(first.get(run, place), place)
-    for doc_id, text in docs:
-        later = (numbers for numbers, run in runs_of(text, min_run) if (order_of(doc_id), numbers[0]) > first[run])
-        removed, lines = set().union(*later), text.split("\n") if text else []
-        left = "\n".join(line for number, line in enumerate(lines) if number not in removed)
-        yield doc_id, len(lines), len(removed), sorted(removed), left
+from tests.llm.brute_force import without_later_runs
+from tests.llm.corpora import frame, odd_docs
 
 
 @pytest.mark.parametrize("min_run", [1, 2, 3, 5])
@@ -34,7 +15,7 @@ def test_exactly_the_later_runs_go(spark, min_run):
     draw = random.Random(min_run)
     texts = ("\n".join(draw.choices(["a", "b", " b\r", "c", "d", ""], k=draw.randrange(25))) for _ in range(40))
     docs = [*odd_docs(), *enumerate(texts, 100)]
-    assert_same_rows(drop_repeated_lines(frame(spark, docs), min_run), list(brute_force(docs, min_run)))
+    assert_same_rows(drop_repeated_lines(frame(spark, docs), min_run), list(without_later_runs(docs, min_run)))
 
 
 def test_a_run_is_found_though_its_lines_first_occur_apart(spark):

@@ -1,7 +1,7 @@
 """Removing repeated text, by suffix sort and by chunks, against plain dictionaries."""
 
 import random
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -10,37 +10,13 @@ from shoplake.llm import chunks, suffixes
 from shoplake.llm.bundles import Bundling
 from shoplake.llm.documents import measured
 from tests.compare import assert_same_rows
+from tests.llm.brute_force import without_later_pieces, without_later_windows
 from tests.llm.corpora import frame, odd_docs, order_of, prose
 
 # Small enough for the tests' records to need several shuffles.
 SMALL_BUNDLES = Bundling(bucket_bytes=2**15, max_fan_out=6)
 
 
-def without_later_pieces(docs, pieces_of, place_of, min_bytes: int = 1):
-    """Cut from each text the ``(start, stop)`` pieces whose bytes also stand at an earlier place."""
-    texts, first = [(doc_id, (text or "").encode()) for doc_id, text in docs], {}
-    for doc_id, data in texts:
-        for start, stop in pieces_of(data):
-            first[data[start:stop]] = min(first.get(data[start:stop], place_of(doc_id, start)), place_of(doc_id, start))
-    for doc_id, data in texts:
-        covered = np.zeros(len(data), bool)
-        for start, stop in pieces_of(data):
-            if place_of(doc_id, start) > first[data[start:stop]]:
-                covered[start:stop] = True
-        runs = (list(run) for inside, run in groupby(range(len(data)), covered.tolist().__getitem__) if inside)
-        runs = [run for run in runs if len(run) >= min_bytes]
-        kept = np.delete(np.frombuffer(data, np.uint8), [place for run in runs for place in run]).tobytes()
-        spans = [{"start": run[0], "stop": run[-1] + 1} for run in runs]
-        yield doc_id, len(data), len(data) - len(kept), len(runs), spans, kept, kept.decode(errors="replace")
-
-
-def without_later_windows(docs, window: int):
-    def windows(data: bytes):
-        return ((start, start + window) for start in range(len(data) - window + 1))
-
-    return list(without_later_pieces(docs, windows, lambda doc_id, _: order_of(doc_id)))
-
-
 def chunk_borders(data: bytes):
     return pairwise([*chunks.chunk_starts(np.frombuffer(data, np.uint8), 32).tolist(), len(data)])
 

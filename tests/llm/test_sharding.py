@@ -8,18 +8,10 @@ import pyarrow.parquet as pq
 
 from shoplake.llm import sharding
 from tests.compare import assert_same_rows
+from tests.llm.brute_force import loads_of
 from tests.llm.corpora import frame, odd_docs, prose
 
 
-def loads_of(rows) -> list[int]:
-    """The bytes of each shard that has rows, after checking its slots."""
-    shards = defaultdict(list)
-    for row in rows:
-        shards[row.shard].append(row)
-    assert all(sorted(row.slot for row in held) == list(range(len(held))) for held in shards.values())
-    return [sum(row.size for row in held) for held in shards.values()]
-
-
 def test_copies_gather_and_a_group_larger_than_a_shard_is_split(spark):
     seeds = [-1] * 1000 + list(range(2, 102)) * 5 + list(range(1000, 2500))
     docs = frame(spark, enumerate(prose(seed, 10) for seed in seeds))
