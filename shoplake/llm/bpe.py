@@ -2,7 +2,8 @@
 
 A task splits a block of documents into words and keeps each distinct word once. A fold then merges the
 bytes of these words by rank, looking pairs up in a literal map, and each document gathers the ids of its
-words. Nothing is shuffled, so neither frequent words nor the size of the corpus matter.
+words. No text is shuffled, so neither frequent words nor the size of the corpus matter. The words that
+most blocks have in common are folded once beforehand, and a bounded table of them is sent to all tasks.
 
 During the fold a word is a string with one *symbol* per token: the code point that lies ``rank`` past
 U+10000. All symbols take four bytes and sort by rank, and ``replace`` applies a merge to a whole word.
@@ -16,12 +17,13 @@ from dataclasses import dataclass
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.arrays import blocks
-from shoplake.llm.documents import doc_id, whole_text
+from shoplake.llm.documents import IDENTITY, measured
 from shoplake.llm.expressions import let
 
 # How GPT-2 and the vocabularies after its model split a text into words.
@@ -32,6 +34,9 @@ _SYMBOL_BYTES = 4
 # Spark searches a map from its first key on, so the rank map is an array of this many tiny maps.
 _MAP_BUCKETS = 2**15
 _BLOCK_BYTES = 8 * 2**20
+# Common words are looked for in a sample of about this size, and are at most this long.
+_SAMPLE_BYTES = 128 * 2**20
+_COMMON_WORD_BYTES = 24
 
 
 @dataclass(frozen=True)
@@ -56,17 +61,26 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, max_common_words: int = 2**20) -> DataFrame:
     """One row per input row: ``doc_id`` and the ``token_ids`` of its whole text.
 
     There are no special tokens. A null or empty text has no ids, repeated rows are encoded each, and
     bytes that are not UTF-8 are encoded as U+FFFD. Words may have any length; of overlapping pairs with
     the same rank the leftmost merges. Other columns are ignored, and no rows give no rows.
+    ``max_common_words`` bounds the broadcast table, and affects only speed.
     """
-    pattern = vocabulary.pattern
+    corpus, pattern, rank_map = measured(docs), vocabulary.pattern, _rank_map(vocabulary)
+    texts = corpus.rows.withColumn("text", F.make_valid_utf8("text"))
+    sample = texts.where(F.pmod(F.xxhash64(*IDENTITY), F.lit(corpus.text_bytes + 1)) < _SAMPLE_BYTES)
+    words = _common_words(sample, pattern, max_common_words)
+    folded = words.withColumn("ids", _ids(F.col("word"), vocabulary, rank_map))
+    common = docs.sparkSession.sparkContext.broadcast(folded.toArrow().combine_chunks())
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_distinct_words(block, pattern) for block in blocks(batches, _BLOCK_BYTES))
+        return (_block_row(block, pattern, common.value) for block in blocks(batches, _BLOCK_BYTES))
+
+    def ids_of(word: Column, known: Column) -> Column:
+        return F.coalesce(known, _ids(word, vocabulary, rank_map))
 
     def documents(word_ids: Column) -> Column:
         def gather(identifier: Column, codes: Column) -> Column:
@@ -75,9 +89,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
         return F.zip_with("doc_ids", "codes", gather)
 
-    texts = docs.select(doc_id(), F.make_valid_utf8(whole_text()).alias("text"))
-    split_blocks = texts.mapInArrow(split, "doc_ids array<bigint>, codes array<array<int>>, words array<binary>")
-    return split_blocks.select(F.inline(let(F.transform("words", lambda word: _ids(word, vocabulary)), documents)))
+    schema = "doc_ids array<bigint>, codes array<array<int>>, words array<binary>, known array<array<int>>"
+    return texts.mapInArrow(split, schema).select(F.inline(let(F.zip_with("words", "known", ids_of), documents)))
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -87,16 +100,30 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     return F.array_join(F.transform(token_ids, lambda token: F.get(pieces, token)), "", "�").cast("binary")
 
 
-def _distinct_words(block: pa.RecordBatch, pattern: str) -> pa.RecordBatch:
-    """One row for a block: its distinct ``words``, and for each document the ``codes`` that point to them."""
+def _split(texts: pa.Array, pattern: str) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct words of some texts, and for each text the codes that point to its words."""
     find_words = regex.compile(pattern).findall
-    words = pa.array((find_words(text.as_py()) for text in block["text"]), pa.list_(pa.string()), size=len(block))
+    words = pa.array((find_words(text.as_py()) for text in texts), pa.list_(pa.string()), size=len(texts))
     encoded = words.values.dictionary_encode()
-    columns = {
-        "doc_ids": block["doc_id"],
-        "codes": pa.ListArray.from_arrays(words.offsets, encoded.indices),
-        "words": encoded.dictionary.cast(pa.binary()),
-    }
+    return encoded.dictionary.cast(pa.binary()), pa.ListArray.from_arrays(words.offsets, encoded.indices)
+
+
+def _common_words(sample: DataFrame, pattern: str, count: int) -> DataFrame:
+    """The ``count`` short words that the most blocks of a sample have."""
+
+    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"word": _split(block["text"], pattern)[0]}) for block in blocks(batches, _BLOCK_BYTES))
+
+    words = sample.mapInArrow(distinct_words, "word binary").where(F.length("word") <= _COMMON_WORD_BYTES)
+    most_common = words.groupBy("word").count().orderBy(F.desc("count")).limit(count)
+    return most_common.select("word").repartition(sample.sparkSession.sparkContext.defaultParallelism)
+
+
+def _block_row(block: pa.RecordBatch, pattern: str, common: pa.Table) -> pa.RecordBatch:
+    """One row for a block: its distinct ``words``, their ids where ``known``, and the ``codes`` of each document."""
+    words, codes = _split(block["text"], pattern)
+    known = common["ids"].take(pc.index_in(words, common["word"].combine_chunks())).combine_chunks()
+    columns = {"doc_ids": block["doc_id"], "codes": codes, "words": words, "known": known}
     return pa.record_batch({name: pa.ListArray.from_arrays([0, len(cells)], cells) for name, cells in columns.items()})
 
 
@@ -121,9 +148,8 @@ def _rank_map(vocabulary: Vocabulary) -> Column:
     return _literal(buckets, "array<map<string, string>>")
 
 
-def _ids(word: Column, vocabulary: Vocabulary) -> Column:
+def _ids(word: Column, vocabulary: Vocabulary, rank_map: Column) -> Column:
     """Fold merges over the bytes of a word, the least rank first, until no two neighbours spell a token."""
-    rank_map = _rank_map(vocabulary)
 
     def runs(symbols: Column, count: int) -> Column:
         width = count * _SYMBOL_BYTES

@@ -31,7 +31,7 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, file):
         "<|endoftext|>",
     ]
     docs = [*odd_docs(), *enumerate(texts, 100)]
-    encoded = bpe.encode(frame(spark, docs), vocabulary)
+    encoded = bpe.encode(frame(spark, docs), vocabulary, max_common_words=20_000)
     reference = library_encoding(vocabulary.ranks, vocabulary.pattern)
     assert_same_rows(
         encoded.select("*", bpe.decode(F.col("token_ids"), vocabulary).alias("decoded")),
