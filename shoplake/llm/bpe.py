@@ -14,6 +14,7 @@ import json
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from shoplake.llm.arrays import blocks
 from shoplake.llm.documents import IDENTITY, measured
 from shoplake.llm.expressions import let
+from shoplake.sources.scratch import materialize, release
 
 # How GPT-2 and the vocabularies after its model split a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,7 +34,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES = 4
 # Spark searches a map from its first key on, so the rank map is an array of this many tiny maps.
-_MAP_BUCKETS = 2**15
+_MAP_BUCKETS = 2**14
 _BLOCK_BYTES = 8 * 2**20
 # Common words are looked for in a sample of about this size, and are at most this long.
 _SAMPLE_BYTES = 128 * 2**20
@@ -72,15 +74,18 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, max_common_words: int = 2**2
     corpus, pattern, rank_map = measured(docs), vocabulary.pattern, _rank_map(vocabulary)
     texts = corpus.rows.withColumn("text", F.make_valid_utf8("text"))
     sample = texts.where(F.pmod(F.xxhash64(*IDENTITY), F.lit(corpus.text_bytes + 1)) < _SAMPLE_BYTES)
-    words = _common_words(sample, pattern, max_common_words)
-    folded = words.withColumn("ids", _ids(F.col("word"), vocabulary, rank_map))
-    common = docs.sparkSession.sparkContext.broadcast(folded.toArrow().combine_chunks())
+    words = materialize(_common_words(sample, pattern, max_common_words), "common-words")
+    # Spark prints a literal again at each level above it and after each shuffle, so the map is bound outermost.
+    folded = words.withColumn("ids", let(rank_map, partial(_ids, F.col("word"), vocabulary)))
+    common = docs.sparkSession.sparkContext.broadcast(folded.toArrow())
+    release(words)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_block_row(block, pattern, common.value) for block in blocks(batches, _BLOCK_BYTES))
+        table = common.value.combine_chunks()
+        return (_block_row(block, pattern, table) for block in blocks(batches, _BLOCK_BYTES))
 
-    def ids_of(word: Column, known: Column) -> Column:
-        return F.coalesce(known, _ids(word, vocabulary, rank_map))
+    def ids_of_words(rank_map: Column) -> Column:
+        return F.zip_with("words", "known", lambda word, known: F.coalesce(known, _ids(word, vocabulary, rank_map)))
 
     def documents(word_ids: Column) -> Column:
         def gather(identifier: Column, codes: Column) -> Column:
@@ -90,7 +95,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, max_common_words: int = 2**2
         return F.zip_with("doc_ids", "codes", gather)
 
     schema = "doc_ids array<bigint>, codes array<array<int>>, words array<binary>, known array<array<int>>"
-    return texts.mapInArrow(split, schema).select(F.inline(let(F.zip_with("words", "known", ids_of), documents)))
+    return texts.mapInArrow(split, schema).select(F.inline(let(let(rank_map, ids_of_words), documents)))
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -129,7 +134,7 @@ def _block_row(block: pa.RecordBatch, pattern: str, common: pa.Table) -> pa.Reco
 
 def _literal(value: list, data_type: str) -> Column:
     """A large constant, handed over as one JSON text that the optimizer folds into a literal."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return F.from_json(F.lit(json.dumps(value, ensure_ascii=False, separators=(",", ":"))), data_type)
 
 
 def _symbol(rank: int) -> str:
@@ -137,12 +142,12 @@ def _symbol(rank: int) -> str:
 
 
 def _rank_map(vocabulary: Vocabulary) -> Column:
-    """For every two symbols that spell a token, their *merge*: the token's symbol followed by the two."""
+    """For every two symbols that spell a later token, their *merge*: the token's symbol followed by the two."""
     ranks = vocabulary.ranks
     buckets = [{} for _ in range(_MAP_BUCKETS)]
     for token, rank in ranks.items():
         for cut in range(1, len(token)):
-            if token[:cut] in ranks and token[cut:] in ranks:
+            if ranks.get(token[:cut], rank) < rank and ranks.get(token[cut:], rank) < rank:
                 pair = _symbol(ranks[token[:cut]]) + _symbol(ranks[token[cut:]])
                 buckets[zlib.crc32(pair.encode()) % _MAP_BUCKETS][pair] = _symbol(rank) + pair
     return _literal(buckets, "array<map<string, string>>")
