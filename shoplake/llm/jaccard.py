@@ -4,9 +4,10 @@
    equal sets are joined as one.
 2. Two similar sets must share one of their rarest shingles, their *prefix* (Chaudhuri, Ganti and Kaushik,
    ICDE 2006). Each set is filed under the prefix shingle that most sets have, which gathers near copies
-   into a *family*. Candidates are pairs of families that share a prefix shingle, never pairs of sets.
-3. Families are cut into chunks of bounded size, and the overlaps between chunks are counted fragment by
-   fragment and summed (``overlaps``).
+   into a *family*. Of two families that share a prefix shingle, the smaller is a *guest* of the larger.
+   No pairs of sets are ever listed as candidates.
+3. Each family, and all its guests together, are cut into chunks of bounded size. The overlaps between
+   chunks are counted fragment by fragment and summed (``overlaps``).
 
 Nothing is capped or sampled, so every link is found. Null, empty and blank texts link with nothing,
 repeated rows link with each other, other columns are ignored, and no rows give no rows.
@@ -19,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions.columns import aliased, floor_div
+from shoplake.functions.columns import floor_div
 from shoplake.llm.bundles import Bundling
 from shoplake.llm.documents import IDENTITY, Corpus, measured, ordinal, whole_row
 from shoplake.llm.overlaps import tile_links
@@ -27,7 +28,10 @@ from shoplake.llm.shingles import sifted_sets
 from shoplake.operators.components import connected_components
 from shoplake.operators.joins import lookup
 from shoplake.operators.ranking import top_per_group
-from shoplake.sources.scratch import materialize, release, superseding
+from shoplake.sources.scratch import materialize, release
+
+# Up to this many chunks, holding each against each costs less than a first pass that might spare it.
+_FEW_CHUNKS = 8
 
 
 class Links(NamedTuple):
@@ -94,10 +98,10 @@ class JaccardJoin:
         sifted, sets = self._distinct_sets(measured(docs))
         prefixes = self._prefixes(sets)
         filed = self._chunked(_filed(prefixes))
-        pairs = self._compared(sets, filed, _tiles(self._facing_families(prefixes, filed)), spanning=False)
-        members = _with_first(lookup(sifted.drop("shingles"), sets.select("digest", "set"), ["digest"], "left"), "set")
-        members = materialize(members.withColumn("class_id", F.col("first.doc_id")), "set-members")
-        classes = members.select("set", "class_id").where(F.col("set").isNotNull()).distinct()
+        pairs = self._compared(sets, self._seated(prefixes, filed), spanning=False)
+        members = _with_first(sifted, sets.select("digest", F.col("set").alias("group")))
+        members = members.withColumn("class_id", F.col("first.doc_id"))
+        classes = members.select("group", "class_id").where(F.col("group").isNotNull()).distinct()
         for end in "ab":
             pairs = lookup(pairs, classes.toDF(end, f"{end}_id"), [end])
         ends = F.array_sort(F.array("a_id", "b_id"))
@@ -111,14 +115,13 @@ class JaccardJoin:
         prefixes = self._prefixes(sets)
         filed = self._with_crowds_connected(sets, self._chunked(_filed(prefixes)))
         known = filed.where("family.connected").select(F.col("family.name").alias("a"), F.col("set").alias("b"))
-        found = self._compared(sets, filed, _tiles(self._facing_families(prefixes, filed)), spanning=True)
+        found = self._compared(sets, self._seated(prefixes, filed), spanning=True)
         labels = connected_components(found.select("a", "b").union(known)).toDF("set", "label")
 
         groups = lookup(sets.select("digest", "set"), labels, ["set"], "left")
-        groups = groups.select("digest", F.coalesce("label", "set").alias("group"))
-        rows = materialize(lookup(sifted.drop("shingles"), groups, ["digest"], "left").drop("digest"), "components")
+        rows = _with_first(sifted, groups.select("digest", F.coalesce("label", "set").alias("group")))
         release(sifted, sets, prefixes, filed)
-        return _with_first(rows, "group")
+        return rows
 
     def _distinct_sets(self, corpus: Corpus) -> tuple[DataFrame, DataFrame]:
         """The sifted rows, and each set that may have a match once, under a number ``set``."""
@@ -140,25 +143,27 @@ class JaccardJoin:
         return materialize(ranked.where(F.col("rank") >= least_overlap).select("set", size, "shingle"), "prefixes")
 
     def _chunked(self, filed: DataFrame) -> DataFrame:
-        """Give each set its family's number of ``chunks`` and one ``chunk`` of these."""
-        load = F.greatest(F.col("size") / self.chunk_shingles, F.lit(1 / self.chunk_sets))
-        counts = filed.groupBy("family").agg(F.least(F.ceil(F.sum(load)), F.count("*")).alias("chunks"))
-        chunk = F.pmod(F.xxhash64("set"), F.col("chunks"))
-        return materialize(lookup(filed, counts, ["family"]).withColumn("chunk", chunk), "families")
+        """Give each set its family's number of ``sets``, ``load`` and ``chunks``, and one ``chunk`` of these."""
+        load = F.sum(F.greatest("size", F.lit(self.chunk_shingles // self.chunk_sets)))
+        families = filed.groupBy("family").agg(F.count("*").alias("sets"), load.alias("load"))
+        families = families.withColumn("chunks", self._chunks(F.col("sets"), F.col("load")))
+        return materialize(lookup(filed, families, ["family"]).withColumn("chunk", _one_of("chunks")), "families")
+
+    def _chunks(self, sets: Column, load: Column) -> Column:
+        return F.least(sets, F.ceil(load / self.chunk_shingles))
 
     def _with_crowds_connected(self, sets: DataFrame, filed: DataFrame) -> DataFrame:
         """Spare large groups of near copies the comparison of all with all.
 
-        A family of several chunks is held against its first chunk, a random sample of it, which connects
+        A family of many chunks is held against its first chunk, a random sample of it, which connects
         most of such a group at linear cost. Each large component that results becomes a ``connected``
         family, inside which nothing is left to compare.
         """
-        crowds = filed.where(F.col("chunks") > 1)
+        crowds = filed.where(F.col("chunks") > _FEW_CHUNKS)
         if crowds.isEmpty():
             return filed
-        family = F.col("family")
-        sides = (family.alias("a"), F.lit(0).cast("bigint").alias("i"), family.alias("b"), F.col("chunk").alias("j"))
-        found = self._compared(sets, crowds, crowds.select(*sides).distinct(), spanning=True)
+        family, last = F.col("family"), F.when(F.col("chunk") == 0, F.col("chunks") - 1).otherwise(0)
+        found = self._compared(sets, crowds.withColumns({"first": F.lit(0), "last": last}), spanning=True)
         labels = connected_components(found.select("a", "b")).toDF("set", "label")
         large = labels.groupBy("label").count().where(F.col("count") > self.chunk_sets // 2).select("label")
         labelled = lookup(filed, lookup(labels, large, ["label"]), ["set"], "left")
@@ -167,32 +172,49 @@ class JaccardJoin:
         release(filed)
         return refiled
 
-    def _facing_families(self, prefixes: DataFrame, filed: DataFrame) -> DataFrame:
-        """The families ``a <= b`` that share a prefix shingle, in sets whose sizes are close enough to link."""
-        ratio = self._ratio
-        postings = (
-            prefixes.join(filed.drop("size"), "set")
-            .groupBy("shingle", "family", "chunks")
-            .agg(F.min("size"), F.max("size"), F.count("*"))
-        )
-        a, b = (postings.toDF("shingle", x, f"{x}_chunks", f"{x}_least", f"{x}_most", f"{x}_sets") for x in "ab")
+    def _visits(self, prefixes: DataFrame, filed: DataFrame) -> DataFrame:
+        """Each ``guest`` and larger ``host`` that share a prefix shingle, in sets of sizes close enough to link."""
+        family = F.struct("load", "family", "sets", "chunks").alias("party")
+        postings = prefixes.join(filed.drop("size"), "set").groupBy("shingle", family).agg(F.min("size"), F.max("size"))
+        guests, hosts = (postings.toDF("shingle", role, f"{role}_least", f"{role}_most") for role in ("guest", "host"))
+
+        def reaches(one: str, other: str) -> Column:
+            return F.col(f"{one}_most") * self._ratio.denominator >= F.col(f"{other}_least") * self._ratio.numerator
+
+        may_link = (F.col("guest") < F.col("host")) & reaches("guest", "host") & reaches("host", "guest")
+        return lookup(guests, hosts, ["shingle"]).where(may_link).select("guest", "host").distinct()
 
-        def fits(smaller: str, larger: str) -> Column:
-            return F.col(f"{smaller}_most") * ratio.denominator >= F.col(f"{larger}_least") * ratio.numerator
+    def _seated(self, prefixes: DataFrame, filed: DataFrame) -> DataFrame:
+        """Each ``set`` in a ``chunk`` of its own ``family`` and of each host, facing the chunks ``first`` to ``last``.
+
+        The chunks of guests are numbered after the host's own, and face only those.
+        """
+        chunks, guest_chunks = F.col("chunks"), F.col("guest_chunks")
+        visits = materialize(self._visits(prefixes, filed).select("guest", "host.family", "host.chunks"), "visits")
+        needed = self._chunks(F.sum("guest.sets"), F.sum("guest.load"))
+        rooms = visits.groupBy("family").agg(needed.alias("guest_chunks"))
+        visits = lookup(visits.withColumn("guest", F.col("guest.family")), rooms, ["family"])
+        guests = lookup(filed.select("set", F.col("family").alias("guest")), visits, ["guest"])
+        guests = guests.select("set", "family", chunks + _one_of("guest_chunks"), F.lit(0), chunks - 1)
+        hosts = lookup(filed, rooms, ["family"], "left")
+        first = F.when(F.col("family.connected") | (F.col("sets") == 1), chunks).otherwise(0)
+        last = chunks + F.zeroifnull(guest_chunks) - 1
+        return hosts.select("set", "family", "chunk", first.alias("first"), last.alias("last")).union(guests)
+
+    def _compared(self, sets: DataFrame, seats: DataFrame, spanning: bool) -> DataFrame:
+        """The links between the sets of all chunks that face each other."""
+        chunk, facing = F.col("chunk"), F.col("facing")
+        tile = F.struct("family", F.least(chunk, facing), F.greatest(chunk, facing)).cast("string")
+        members = (
+            lookup(seats.where(F.col("first") <= F.col("last")), sets.select("set", "shingles"), ["set"])
+            .withColumn("facing", F.explode(F.sequence("first", "last")))
+            .withColumns({"tile": tile, "left": chunk <= facing, "right": chunk >= facing})
+        )
+        return tile_links(members, self._ratio, self.fragments, spanning)
 
-        faces_itself = (F.col("a") == F.col("b")) & (F.col("a_sets") > 1) & ~F.col("a.connected")
-        facing = lookup(a, b, ["shingle"]).where((F.col("a") < F.col("b")) | faces_itself)
-        return facing.where(fits("a", "b") & fits("b", "a")).select("a", "a_chunks", "b", "b_chunks").distinct()
 
-    def _compared(self, sets: DataFrame, filed: DataFrame, tiles: DataFrame, spanning: bool) -> DataFrame:
-        """The links in ``tiles``, each of which holds chunk ``i`` of family ``a`` against chunk ``j`` of ``b``."""
-        same = (F.col("a") == F.col("b")) & (F.col("i") == F.col("j"))
-        left = F.struct(*aliased({"family": "a", "chunk": "i", "left": F.lit(True), "right": same}))
-        right = F.struct(*aliased({"family": "b", "chunk": "j", "left": same, "right": F.lit(True)}))
-        sides = F.array_distinct(F.array(left, right))
-        name = F.struct("a", "i", "b", "j").cast("string").alias("tile")
-        members = lookup(tiles.select(name, F.inline(sides)), filed.drop("size", "chunks"), ["family", "chunk"])
-        return tile_links(members.join(sets.select("set", "shingles"), "set"), self._ratio, self.fragments, spanning)
+def _one_of(chunks: str) -> Column:
+    return F.pmod(F.xxhash64("set"), F.col(chunks))
 
 
 def _family(name: Column, connected: bool) -> Column:
@@ -207,15 +229,16 @@ def _filed(prefixes: DataFrame) -> DataFrame:
     return filed.agg(_family(widest, connected=False).alias("family"))
 
 
-def _tiles(facing: DataFrame) -> DataFrame:
-    """Every chunk ``i`` of family ``a`` against every chunk ``j`` of ``b``; within one family, each two once."""
-    first = F.when(F.col("a") == F.col("b"), F.col("i")).otherwise(0)
-    rows = facing.withColumn("i", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("a_chunks") - 1)))
-    return rows.select("a", "i", "b", F.explode(F.sequence(first, F.col("b_chunks") - 1)).alias("j"))
+def _with_first(sifted: DataFrame, groups: DataFrame) -> DataFrame:
+    """Give each row the ``group`` of its digest, and the identity and ``doc_id`` of that group's ``first`` row.
 
-
-def _with_first(rows: DataFrame, group: str) -> DataFrame:
-    """Add the identity and ``doc_id`` of the ``first`` row of each row's group. A row without a group is its own."""
-    own, grouped = F.struct(*IDENTITY, "doc_id"), rows.where(F.col(group).isNotNull())
-    firsts = grouped.groupBy(group).agg(F.min(own).alias("first"))
-    return lookup(grouped, firsts, [group]).unionByName(rows.where(F.col(group).isNull()).withColumn("first", own))
+    A row that was sifted out has no group, and is its own first.
+    """
+    rows, is_sifted_out = sifted.drop("shingles"), F.col("digest").isNull()
+    rows = lookup(rows.where(~is_sifted_out), groups, ["digest"]).unionByName(
+        rows.where(is_sifted_out), allowMissingColumns=True
+    )
+    rows = materialize(rows.drop("digest"), "groups")
+    own, grouped = F.struct(*IDENTITY, "doc_id"), rows.where(F.col("group").isNotNull())
+    firsts = grouped.groupBy("group").agg(F.min(own).alias("first"))
+    return lookup(grouped, firsts, ["group"]).unionByName(rows.where(F.col("group").isNull()).withColumn("first", own))

@@ -47,7 +47,7 @@ def edited_copies(count: int, originals: int, words: int, most_edits: int) -> li
     "join",
     [
         JaccardJoin(3, 0.9),
-        JaccardJoin(5, 0.8, fragments=3, chunk_sets=8, bundling=Bundling(2**16, 4)),
+        JaccardJoin(5, 0.8, fragments=3, chunk_sets=2, bundling=Bundling(2**16, 4)),
         JaccardJoin(1, 0.95, fragments=1, chunk_shingles=200),
     ],
 )
