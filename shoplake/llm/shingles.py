@@ -14,12 +14,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shoplake.llm.arrays import blocks, hashes_of, ranges, run_starts, scrambled, words_of
-from shoplake.llm.bundles import Bundling, Grouping
-from shoplake.llm.documents import IDENTITY, Corpus
-from shoplake.operators.joins import lookup
+from shoplake.llm.bundles import BUNDLE_SCHEMA, Bundling, Grouping
+from shoplake.llm.documents import IDENTITY, Corpus, with_findings
 from shoplake.sources.scratch import materialize, superseding
 
 _RECORD_BYTES_PER_TEXT_BYTE = 4
@@ -68,7 +66,7 @@ def sifted_sets(corpus: Corpus, size: int, threshold: Fraction, bundling: Bundli
 
     unshared = materialize(_unshared_counts(corpus, size, bundling), "unshared-shingles")
     schema = "doc_id bigint, id bigint, variant bigint, n_shingles bigint, shingles array<bigint>, digest binary"
-    return superseding(unshared, lookup(corpus.rows, unshared, IDENTITY, "left").mapInArrow(sift, schema), "shingles")
+    return superseding(unshared, with_findings(corpus.rows, unshared).mapInArrow(sift, schema), "shingles")
 
 
 def _unshared_counts(corpus: Corpus, size: int, bundling: Bundling) -> DataFrame:
@@ -81,16 +79,26 @@ def _unshared_counts(corpus: Corpus, size: int, bundling: Bundling) -> DataFrame
             shingles = {"key": sets.values.view(pa.uint64()), "alone": np.ones(len(owners), bool)}
             yield pa.table({name: block[name].take(owners) for name in IDENTITY} | shingles)
 
-    def count(shingles: pa.Table) -> pa.Table:
+    spark, record_bytes = corpus.rows.sparkSession, corpus.text_bytes * _RECORD_BYTES_PER_TEXT_BYTE
+    by_shingle = Grouping(spark, bundling, _one_per_key, record_bytes, _KEY_BITS)
+    by_document = Grouping(spark, bundling, _added_up, record_bytes / 2, key_bits=0)
+
+    def reply(shingles: pa.Table) -> pa.Table:
         shingles = _one_per_key(shingles)
         owners = shingles.select(IDENTITY).filter(shingles["alone"])
-        return owners.group_by(IDENTITY, use_threads=False).aggregate([([], "count_all")])
+        keys = scrambled(owners["id"].to_numpy() ^ owners["variant"].to_numpy())
+        ones = pa.repeat(1, len(owners))
+        return by_document.bundle(owners.append_column("key", pa.array(keys)).append_column("unshared", ones))
+
+    shingles = by_shingle.send(corpus.rows.select(*IDENTITY, "text"), records)
+    replies = by_shingle.receive(shingles, reply, BUNDLE_SCHEMA)
+    schema = "id bigint, variant bigint, unshared bigint"
+    return by_document.receive(replies, lambda counts: _added_up(counts).drop_columns("key"), schema)
+
 
-    record_bytes = corpus.text_bytes * _RECORD_BYTES_PER_TEXT_BYTE
-    by_shingle = Grouping(corpus.rows.sparkSession, bundling, _one_per_key, record_bytes, _KEY_BITS)
-    bundles = by_shingle.send(corpus.rows.select(*IDENTITY, "text"), records)
-    counts = by_shingle.receive(bundles, count, "id bigint, variant bigint, count_all bigint")
-    return counts.groupBy(*IDENTITY).agg(F.sum("count_all").alias("unshared"))
+def _added_up(counts: pa.Table) -> pa.Table:
+    sums = counts.group_by([*IDENTITY, "key"], use_threads=False).aggregate([("unshared", "sum")])
+    return sums.rename_columns({"unshared_sum": "unshared"})
 
 
 def _one_per_key(shingles: pa.Table) -> pa.Table:
