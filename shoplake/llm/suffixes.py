@@ -73,12 +73,9 @@ def repeated_suffixes(
         keys = (groups << 8 * width) | (words[starts[suffixes] + sorted_bytes] >> 64 - 8 * width)
         # After the first pass most groups stay whole, and the stable sort is quick on what is already in order.
         order = np.argsort(keys, stable=sorted_bytes > 0)
-        suffixes, firsts = suffixes[order], run_starts(keys[order])
-        sizes, owners = np.diff(firsts, append=len(suffixes)), ids[suffixes]
-        groups = np.repeat(np.arange(len(firsts)), sizes)
-        mixed = np.zeros(len(firsts), bool)
-        mixed[groups[owners != owners[firsts][groups]]] = True
-        suffixes, groups = suffixes[mixed[groups]], groups[mixed[groups]].astype(np.uint64)
+        suffixes = suffixes[order]
+        groups, is_mixed = _groups(keys[order], ids[suffixes])
+        suffixes, groups = suffixes[is_mixed], groups[is_mixed].astype(np.uint64)
         sorted_bytes += width
     if not len(suffixes):
         return suffixes
@@ -87,6 +84,15 @@ def repeated_suffixes(
     return np.sort(suffixes[ids[suffixes] > least])
 
 
+def _groups(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each of some sorted keys: the number of its group of equal keys, and whether that has more than one id."""
+    firsts = run_starts(keys)
+    groups = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(keys)))
+    mixed = np.zeros(len(firsts), bool)
+    mixed[groups[ids != ids[firsts][groups]]] = True
+    return groups, mixed[groups]
+
+
 def _anchor_bytes(window: int) -> int:
     """Shorter anchors give fewer snippets, longer ones spread them more evenly."""
     return max(window // 3, 1)
@@ -166,8 +172,8 @@ def _repeated_spans(pieces: pa.Table, window: int) -> pa.Table:
     found, snippets = [settled_spans(pieces)], open_pieces(pieces)
     keys = snippets["key"].to_numpy()
     order = np.argsort(keys)
-    sizes = np.diff(run_starts(keys[order]), append=len(keys))
-    snippets = snippets.take(order[np.repeat(sizes > 1, sizes)])
+    _, is_mixed = _groups(keys[order], snippets["id"].to_numpy()[order])
+    snippets = snippets.take(order[is_mixed])
 
     firsts = run_starts(snippets["key"].to_numpy())
     suffixes_so_far = np.cumsum(snippets["length"].to_numpy() - (window - 1), dtype=np.int64)

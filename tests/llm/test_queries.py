@@ -33,10 +33,10 @@ def test_query_matches_its_sql(spark, snapshots, query):
 
 def test_token_digests(spark, folder, docs):
     vocabulary = queries.load_vocabulary()
-    reference = library_encoding(vocabulary.ranks, vocabulary.pattern)
+    library = library_encoding(vocabulary.ranks, vocabulary.pattern)
     expected = [
         (doc_id, len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest(), sha256(text.encode()).hexdigest())
-        for (doc_id, text), ids in zip(docs, reference.encode_ordinary_batch([text for _, text in docs]))
+        for (doc_id, text), ids in zip(docs, library.encode_ordinary_batch([text for _, text in docs]))
     ]
     assert_same_rows(queries.token_digests(spark, folder), expected)
 
