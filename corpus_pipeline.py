@@ -2,6 +2,11 @@
 
 Each stage takes the session, what the stage before it kept, and the folder of the snapshot. All but the
 last return rows of documents. To run it: ``spark-submit corpus_pipeline.py SNAPSHOT OUTPUT``.
+
+Texts of any length are taken whole, and a null text counts as empty. Repeated rows and all blank texts
+are copies, of which one stays: ties go to the longest text, then to the smallest id, with null last. A null
+source is a source of its own, and mixing lists a document once per use. Other columns, whatever their
+names, pass unchanged up to the last stage. No documents give no tokens.
 """
 
 import argparse
