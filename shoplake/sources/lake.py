@@ -188,11 +188,10 @@ class Lake:
 
         None if there are no folders to go by: before the first event, or while a rewrite is half done.
         """
-        if (folder := self._settled_folder(event_type)) is None:
+        if self._settled_folder(event_type) is None:
             return None
-        files = self.spark.read.load(folder.path, "binaryFile").withColumns(_folder_numbers())
-        fingerprint = F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("fingerprint")
-        return files.groupBy(*DATE_FOLDERS).agg(fingerprint)
+        folders = self._lines.folders().where(F.col("event_type") == event_type)
+        return folders.withColumns(_folder_numbers()).select(*DATE_FOLDERS, "fingerprint")
 
     def _add_rows(self, rows: DataFrame) -> None:
         event, event_type = F.struct(*EVENT_COLUMNS).alias("event"), F.col("folder_type").alias("event_type")
