@@ -8,18 +8,30 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 4 * 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # 2^64 divided by the golden ratio, the usual multiplier for hashing integers.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand over texts a block at a time, unless the session says otherwise.
+
+    Its default batch is far larger, and is held several times over outside the heap. The setting stays,
+    because a result is computed only after its operator has returned.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BLOCK_BYTES)
+
+
 def blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that each block holds about ``block_bytes`` of ``text``, or one longer text."""
+    """Cut batches between rows, so that each block holds about ``block_bytes`` of ``text``. No text is cut."""
     for batch in filter(len, batches):
-        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
-        for start, stop in pairwise([*run_starts(ends // block_bytes), len(batch)]):
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)
+        for start, stop in pairwise([*run_starts((np.cumsum(sizes) - sizes) // block_bytes), len(batch)]):
             yield batch.slice(start, stop - start)
 
 

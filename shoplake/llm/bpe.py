@@ -35,7 +35,6 @@ _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES = 4
 # Spark searches a map from its first key on, so the rank map is an array of this many tiny maps.
 _MAP_BUCKETS = 2**14
-_BLOCK_BYTES = 8 * 2**20
 # Common words are looked for in a sample of about this size, and are at most this long.
 _SAMPLE_BYTES = 128 * 2**20
 _COMMON_WORD_BYTES = 24
@@ -81,8 +80,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, max_common_words: int = 2**2
     release(words)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = common.value.combine_chunks()
-        return (_block_row(block, pattern, table) for block in blocks(batches, _BLOCK_BYTES))
+        return (_block_row(block, pattern, common.value) for block in blocks(batches))
 
     def ids_of_words(rank_map: Column) -> Column:
         return F.zip_with("words", "known", lambda word, known: F.coalesce(known, _ids(word, vocabulary, rank_map)))
@@ -117,7 +115,7 @@ def _common_words(sample: DataFrame, pattern: str, count: int) -> DataFrame:
     """The ``count`` short words that the most blocks of a sample have."""
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch({"word": _split(block["text"], pattern)[0]}) for block in blocks(batches, _BLOCK_BYTES))
+        return (pa.record_batch({"word": _split(block["text"], pattern)[0]}) for block in blocks(batches))
 
     words = sample.mapInArrow(distinct_words, "word binary").where(F.length("word") <= _COMMON_WORD_BYTES)
     most_common = words.groupBy("word").count().orderBy(F.desc("count")).limit(count)
@@ -127,7 +125,10 @@ def _common_words(sample: DataFrame, pattern: str, count: int) -> DataFrame:
 def _block_row(block: pa.RecordBatch, pattern: str, common: pa.Table) -> pa.RecordBatch:
     """One row for a block: its distinct ``words``, their ids where ``known``, and the ``codes`` of each document."""
     words, codes = _split(block["text"], pattern)
-    known = common["ids"].take(pc.index_in(words, common["word"].combine_chunks())).combine_chunks()
+    # The block's words are hashed and the common ones probe them, since these are several times as many.
+    places = pc.index_in(common["word"], words)
+    known = common["ids"].filter(places.is_valid()).combine_chunks()
+    known = known.take(pc.index_in(pa.array(range(len(words)), pa.int32()), places.drop_null().combine_chunks()))
     columns = {"doc_ids": block["doc_id"], "codes": codes, "words": words, "known": known}
     return pa.record_batch({name: pa.ListArray.from_arrays([0, len(cells)], cells) for name, cells in columns.items()})
 

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.llm.arrays import prefer_small_batches
 from shoplake.operators.joins import lookup
 from shoplake.sources.snapshot import table_path
 
@@ -73,10 +74,11 @@ class Corpus(NamedTuple):
 
 
 def measured(docs: DataFrame) -> Corpus:
-    """Size up the documents in one pass.
+    """Size up the documents in one pass, for an operator that goes on to work on their texts in Python.
 
     Where ids are unique, as they should be, ``variant`` is a constant and so takes no room in a shuffle.
     """
+    prefer_small_batches(docs.sparkSession)
     per_id = docs.groupBy(ordinal()).agg(F.count("*").alias("rows"), F.sum(F.octet_length(whole_text())).alias("bytes"))
     ids_repeat, text_bytes = per_id.agg(F.max("rows") > 1, F.sum("bytes")).first()
     told_apart = variant() if ids_repeat else F.lit(0).cast("bigint").alias("variant")

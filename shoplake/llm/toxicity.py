@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm import factorization
-from shoplake.llm.arrays import blocks, hashes_of, ranges, words_of
+from shoplake.llm.arrays import blocks, hashes_of, prefer_small_batches, ranges, words_of
 from shoplake.llm.documents import doc_id, whole_row, whole_text
 from shoplake.operators.ranking import top_per_group
 from shoplake.sources.scratch import materialize, release
@@ -61,6 +61,7 @@ def train(
     bits. Labels or ids that are null are ignored. Copies of a text are one example, toxic if any of its
     labels says so. Without any example, every text scores 0.
     """
+    prefer_small_batches(docs.sparkSession)
     chosen = (
         labels.where(doc_id().isNotNull() & F.col("toxic").isNotNull())
         .groupBy(doc_id())
