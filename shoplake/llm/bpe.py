@@ -15,22 +15,20 @@ import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.arrays import blocks
 from shoplake.llm.documents import IDENTITY, measured
 from shoplake.llm.expressions import let
+from shoplake.llm.splitting import SPLIT_PATTERN, split_words
 from shoplake.sources.scratch import materialize, release
 
-# How GPT-2 and the vocabularies after its model split a text into words.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES = 4
 # Spark searches a map from its first key on, so the rank map is an array of this many tiny maps.
@@ -103,19 +101,11 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     return F.array_join(F.transform(token_ids, lambda token: F.get(pieces, token)), "", "�").cast("binary")
 
 
-def _split(texts: pa.Array, pattern: str) -> tuple[pa.Array, pa.ListArray]:
-    """The distinct words of some texts, and for each text the codes that point to its words."""
-    find_words = regex.compile(pattern).findall
-    words = pa.array((find_words(text.as_py()) for text in texts), pa.list_(pa.string()), size=len(texts))
-    encoded = words.values.dictionary_encode()
-    return encoded.dictionary.cast(pa.binary()), pa.ListArray.from_arrays(words.offsets, encoded.indices)
-
-
 def _common_words(sample: DataFrame, pattern: str, count: int) -> DataFrame:
     """The ``count`` short words that the most blocks of a sample have."""
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch({"word": _split(block["text"], pattern)[0]}) for block in blocks(batches))
+        return (pa.record_batch({"word": split_words(block["text"], pattern)[0]}) for block in blocks(batches))
 
     words = sample.mapInArrow(distinct_words, "word binary").where(F.length("word") <= _COMMON_WORD_BYTES)
     most_common = words.groupBy("word").count().orderBy(F.desc("count")).limit(count)
@@ -124,7 +114,7 @@ def _common_words(sample: DataFrame, pattern: str, count: int) -> DataFrame:
 
 def _block_row(block: pa.RecordBatch, pattern: str, common: pa.Table) -> pa.RecordBatch:
     """One row for a block: its distinct ``words``, their ids where ``known``, and the ``codes`` of each document."""
-    words, codes = _split(block["text"], pattern)
+    words, codes = split_words(block["text"], pattern)
     # The block's words are hashed and the common ones probe them, since these are several times as many.
     places = pc.index_in(common["word"], words)
     known = common["ids"].filter(places.is_valid()).combine_chunks()
@@ -143,15 +133,23 @@ def _symbol(rank: int) -> str:
 
 
 def _rank_map(vocabulary: Vocabulary) -> Column:
-    """For every two symbols that spell a later token, their *merge*: the token's symbol followed by the two."""
+    """For the two symbols that each token is merged from, their *merge*: the token's symbol followed by the two."""
     ranks = vocabulary.ranks
     buckets = [{} for _ in range(_MAP_BUCKETS)]
     for token, rank in ranks.items():
-        for cut in range(1, len(token)):
-            if ranks.get(token[:cut], rank) < rank and ranks.get(token[cut:], rank) < rank:
-                pair = _symbol(ranks[token[:cut]]) + _symbol(ranks[token[cut:]])
-                buckets[zlib.crc32(pair.encode()) % _MAP_BUCKETS][pair] = _symbol(rank) + pair
-    return _literal(buckets, "array<map<string, string>>")
+        if len(parts := _parts(token, ranks)) == 2:
+            pair = "".join(_symbol(ranks[part]) for part in parts)
+            buckets[zlib.crc32(pair.encode()) % _MAP_BUCKETS][pair] = _symbol(rank) + pair
+    return _literal(buckets, "array<map<string, string>>").cast("array<map<binary, binary>>")
+
+
+def _parts(token: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
+    """What the merges before a token make of its bytes. A file of ranks lists no merges, but this recovers them."""
+    parts, own = [token[start : start + 1] for start in range(len(token))], ranks[token]
+    while (least := min(found := [ranks.get(a + b, own) for a, b in pairwise(parts)], default=own)) < own:
+        at = found.index(least)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts
 
 
 def _ids(word: Column, vocabulary: Vocabulary, rank_map: Column) -> Column:
@@ -160,7 +158,7 @@ def _ids(word: Column, vocabulary: Vocabulary, rank_map: Column) -> Column:
     def runs(symbols: Column, count: int) -> Column:
         width = count * _SYMBOL_BYTES
         starts = F.sequence(F.lit(1), F.length(symbols) - (width - 1), F.lit(_SYMBOL_BYTES))
-        return F.transform(starts, lambda start: F.substring(symbols, start, width).cast("string"))
+        return F.transform(starts, lambda start: F.substring(symbols, start, width))
 
     def state(symbols: Column, merging: bool) -> Column:
         return F.struct(symbols.cast("binary").alias("symbols"), F.lit(merging).alias("merging"))
@@ -172,7 +170,8 @@ def _ids(word: Column, vocabulary: Vocabulary, rank_map: Column) -> Column:
         symbols = before["symbols"]
 
         def apply(merge: Column) -> Column:
-            replaced = F.replace(symbols.cast("string"), F.substring(merge, 2, 2), F.substring(merge, 1, 1))
+            token, pair = F.substring(merge, 1, _SYMBOL_BYTES), F.substring(merge, _SYMBOL_BYTES + 1, 2 * _SYMBOL_BYTES)
+            replaced = F.replace(*(part.cast("string") for part in (symbols, pair, token)))
             return F.when(merge.isNull(), state(symbols, False)).otherwise(state(replaced, True))
 
         least_merge = F.array_min(F.transform(runs(symbols, 2), merge_of))
@@ -180,7 +179,7 @@ def _ids(word: Column, vocabulary: Vocabulary, rank_map: Column) -> Column:
         return F.when(has_pairs, let(least_merge, apply)).otherwise(before)
 
     def finish(last: Column) -> Column:
-        return F.transform(runs(last["symbols"], 1), lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL)
+        return F.transform(runs(last["symbols"], 1), lambda symbol: F.ascii(symbol.cast("string")) - _FIRST_SYMBOL)
 
     byte_symbols = "".join(_symbol(vocabulary.ranks[bytes([byte])]) for byte in range(256))
     spelled = F.translate(F.decode(word, "ISO-8859-1"), bytes(range(256)).decode("latin-1"), byte_symbols)

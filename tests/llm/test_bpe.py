@@ -6,11 +6,15 @@ import sys
 import unicodedata
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import regex
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shoplake.llm import bpe
+from shoplake.llm.splitting import SPLIT_PATTERN, split_words
 from tests.compare import assert_same_rows
 from tests.llm.brute_force import library_encoding
 from tests.llm.corpora import frame, odd_docs
@@ -32,22 +36,30 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, file):
     ]
     docs = [*odd_docs(), *enumerate(texts, 100)]
     encoded = bpe.encode(frame(spark, docs), vocabulary, max_common_words=20_000)
-    reference = library_encoding(vocabulary.ranks, vocabulary.pattern)
+    library = library_encoding(vocabulary.ranks, vocabulary.pattern)
     assert_same_rows(
         encoded.select("*", bpe.decode(F.col("token_ids"), vocabulary).alias("decoded")),
-        [(doc_id, reference.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in docs],
+        [(doc_id, library.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in docs],
     )
 
 
 @pytest.mark.parametrize("character_class", [r"\p{L}", r"\p{N}", r"\s"])
 def test_every_assigned_character_is_classed_as_tiktoken_classes_it(character_class):
     characters = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) not in ("Cn", "Cs"))
-    reference = library_encoding(TINY.ranks, character_class)
-    expected = set(reference.decode(reference.encode_ordinary(characters)))
+    library = library_encoding(TINY.ranks, character_class)
+    expected = set(library.decode(library.encode_ordinary(characters)))
     differing = set(regex.findall(character_class, characters)) ^ expected
     assert not len(differing)
 
 
+@settings(max_examples=1000, deadline=None)
+@given(st.lists(st.text("   \n\u00a0as'é1.", max_size=8), min_size=1), st.sampled_from([SPLIT_PATTERN, r"\w+|\W"]))
+def test_words_are_the_matches_of_the_pattern(texts, pattern):
+    words, codes = split_words(pa.array(["before", *texts])[1:], pattern)
+    found = [[words[code].as_py().decode() for code in own] for own in codes.to_pylist()]
+    assert found == [regex.findall(pattern, text) for text in texts]
+
+
 def test_lower_ranks_merge_first_and_ties_merge_from_the_left(spark):
     encoded = bpe.encode(frame(spark, [(1, "aaa"), (2, "aab"), (3, "aaab")]), TINY)
     assert_same_rows(encoded, [(1, [256, 97]), (2, [256, 98]), (3, [258])])
