@@ -130,10 +130,10 @@ class Lake:
             folders = folders.join(tidy.read(), tidy.columns, "left_anti")
         else:
             folders = folders.where(folder_date().isin(list(days)))
-        copies = _copies(self._lines.in_partitions_of(folders)).groupBy(*_address()).count()
+        is_scattered = (F.col("files") > 1) & (F.col("bytes") < F.col("files") * _SMALL_FILE_BYTES)
+        copies = _copies(self._lines.in_partitions_of(folders.where(~is_scattered))).groupBy(*_address()).count()
         repeated = copies.where(F.col("count") > 1).select("folder_type", *DATE_FOLDERS)
-        scattered = folders.where((F.col("files") > 1) & (F.col("bytes") < F.col("files") * _SMALL_FILE_BYTES))
-        untidy = self._lines.in_partitions_of(scattered.select(*_FOLDERS).union(repeated))
+        untidy = self._lines.in_partitions_of(folders.where(is_scattered).select(*_FOLDERS).union(repeated))
         self._lines.rewrite(_latest_lines(untidy, ties))
         if days is None and self._lines.has_files():
             tidy.overwrite(self._lines.folders())
