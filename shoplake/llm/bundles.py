@@ -51,8 +51,10 @@ class Grouping:
     """
 
     def __init__(self, spark: SparkSession, bundling: Bundling, combine: Step, record_bytes: float, key_bits: int = 64):
-        tasks = min(4 * shuffle_partitions(spark), bundling.max_fan_out)
-        buckets = max(math.ceil(record_bytes / bundling.bucket_bytes), tasks)
+        full_buckets = record_bytes / bundling.bucket_bytes
+        # Buckets shrink to give each task a few, but only so far, or a bundle would be mostly overhead.
+        spread = min(4 * shuffle_partitions(spark), bundling.max_fan_out, 16 * full_buckets)
+        buckets = math.ceil(max(full_buckets, spread, 1))
         self._shuffles = next(count for count in range(1, 64) if bundling.max_fan_out**count >= buckets)
         self._fan_out = math.ceil(buckets ** (1 / self._shuffles))
         self._key_range = self._fan_out**self._shuffles << key_bits
