@@ -14,7 +14,6 @@ import json
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -27,15 +26,16 @@ from shoplake.llm.arrays import blocks
 from shoplake.llm.documents import IDENTITY, measured
 from shoplake.llm.expressions import let
 from shoplake.llm.splitting import SPLIT_PATTERN, split_words
-from shoplake.sources.scratch import materialize, release
 
 _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES = 4
 # Spark searches a map from its first key on, so the rank map is an array of this many tiny maps.
 _MAP_BUCKETS = 2**14
+_BUCKETS_PER_PAGE = 32
 # Common words are looked for in a sample of about this size, and are at most this long.
 _SAMPLE_BYTES = 128 * 2**20
 _COMMON_WORD_BYTES = 24
+_COMMON_WORD_PARTS = 32
 
 
 @dataclass(frozen=True)
@@ -71,11 +71,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, max_common_words: int = 2**2
     corpus, pattern, rank_map = measured(docs), vocabulary.pattern, _rank_map(vocabulary)
     texts = corpus.rows.withColumn("text", F.make_valid_utf8("text"))
     sample = texts.where(F.pmod(F.xxhash64(*IDENTITY), F.lit(corpus.text_bytes + 1)) < _SAMPLE_BYTES)
-    words = materialize(_common_words(sample, pattern, max_common_words), "common-words")
-    # Spark prints a literal again at each level above it and after each shuffle, so the map is bound outermost.
-    folded = words.withColumn("ids", let(rank_map, partial(_ids, F.col("word"), vocabulary)))
-    common = docs.sparkSession.sparkContext.broadcast(folded.toArrow())
-    release(words)
+
+    def with_ids(rank_map: Column) -> Column:
+        return F.transform("words", lambda word: F.struct(word, _ids(word, vocabulary, rank_map)))
+
+    folded = _common_words(sample, pattern, max_common_words).select(F.inline(let(rank_map, with_ids)))
+    common = docs.sparkSession.sparkContext.broadcast(folded.toDF("word", "ids").toArrow())
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_block_row(block, pattern, common.value) for block in blocks(batches))
@@ -97,19 +98,21 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, max_common_words: int = 2**2
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of ids stands for. Null gives null; an id without a token gives those of U+FFFD."""
     encoded = {rank: base64.b64encode(token).decode() for token, rank in vocabulary.ranks.items()}
-    pieces = _literal([encoded.get(rank) for rank in range(max(encoded) + 1)], "array<binary>").cast("array<string>")
+    pieces = _json([encoded.get(rank) for rank in range(max(encoded) + 1)])
+    pieces = F.from_json(pieces, "array<binary>").cast("array<string>")
     return F.array_join(F.transform(token_ids, lambda token: F.get(pieces, token)), "", "�").cast("binary")
 
 
 def _common_words(sample: DataFrame, pattern: str, count: int) -> DataFrame:
-    """The ``count`` short words that the most blocks of a sample have."""
+    """The ``count`` short ``words`` that the most blocks of a sample have, as a few arrays."""
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch({"word": split_words(block["text"], pattern)[0]}) for block in blocks(batches))
 
     words = sample.mapInArrow(distinct_words, "word binary").where(F.length("word") <= _COMMON_WORD_BYTES)
     most_common = words.groupBy("word").count().orderBy(F.desc("count")).limit(count)
-    return most_common.select("word").repartition(sample.sparkSession.sparkContext.defaultParallelism)
+    parts = most_common.withColumn("part", F.pmod(F.hash("word"), F.lit(_COMMON_WORD_PARTS)))
+    return parts.repartition(_COMMON_WORD_PARTS, "part").groupBy("part").agg(F.collect_list("word").alias("words"))
 
 
 def _block_row(block: pa.RecordBatch, pattern: str, common: pa.Table) -> pa.RecordBatch:
@@ -123,9 +126,8 @@ def _block_row(block: pa.RecordBatch, pattern: str, common: pa.Table) -> pa.Reco
     return pa.record_batch({name: pa.ListArray.from_arrays([0, len(cells)], cells) for name, cells in columns.items()})
 
 
-def _literal(value: list, data_type: str) -> Column:
-    """A large constant, handed over as one JSON text that the optimizer folds into a literal."""
-    return F.from_json(F.lit(json.dumps(value, ensure_ascii=False, separators=(",", ":"))), data_type)
+def _json(value: list) -> Column:
+    return F.lit(json.dumps(value, ensure_ascii=False, separators=(",", ":")))
 
 
 def _symbol(rank: int) -> str:
@@ -140,7 +142,11 @@ def _rank_map(vocabulary: Vocabulary) -> Column:
         if len(parts := _parts(token, ranks)) == 2:
             pair = "".join(_symbol(ranks[part]) for part in parts)
             buckets[zlib.crc32(pair.encode()) % _MAP_BUCKETS][pair] = _symbol(rank) + pair
-    return _literal(buckets, "array<map<string, string>>").cast("array<map<binary, binary>>")
+    # Spark keeps the text of every plan, with a single literal in full but only the first few of a long list.
+    pages = [_json(buckets[first : first + _BUCKETS_PER_PAGE]) for first in range(0, _MAP_BUCKETS, _BUCKETS_PER_PAGE)]
+    numbers = F.sequence(F.lit(1), F.lit(len(pages)))
+    parsed = F.transform(numbers, lambda page: F.from_json(F.elt(page, *pages), "array<map<string, string>>"))
+    return F.flatten(parsed).cast("array<map<binary, binary>>")
 
 
 def _parts(token: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
