@@ -33,6 +33,8 @@ def blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) ->
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)
         for start, stop in pairwise([*run_starts((np.cumsum(sizes) - sizes) // block_bytes), len(batch)]):
             yield batch.slice(start, stop - start)
+        # A worker outlives its task, and Arrow would keep its greatest need beside that of NumPy.
+        pa.default_memory_pool().release_unused()
 
 
 def joined_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

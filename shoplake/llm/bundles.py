@@ -91,11 +91,11 @@ class Grouping:
 def _gathered(tables: Iterable[pa.Table], size: int) -> Iterator[pa.Table]:
     held, held_bytes = [], 0
     for table in filter(len, tables):
-        held.append(table)
-        held_bytes += table.nbytes
-        if held_bytes >= size:
+        if held and held_bytes + table.nbytes > size:
             yield pa.concat_tables(held)
             held, held_bytes = [], 0
+        held.append(table)
+        held_bytes += table.nbytes
     if held:
         yield pa.concat_tables(held)
 
