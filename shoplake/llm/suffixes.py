@@ -10,7 +10,7 @@ further digits are the bytes themselves, so hashes decide only where the work is
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -22,6 +22,7 @@ from shoplake.llm.arrays import blocks, hashes_of, joined_bytes, ranges, run_sta
 from shoplake.llm.bundles import Bundling, Grouping
 from shoplake.llm.documents import IDENTITY, measured
 from shoplake.llm.spans import SPAN_SCHEMA, cut_spans, open_pieces, pieces_of, settle_copies, settled_spans
+from shoplake.sources.scratch import materialize, release
 
 # How many suffixes a task cuts into snippets, or sorts, at a time, so that its arrays fit a processor's cache.
 _SUFFIXES_AT_ONCE = 2**17
@@ -34,27 +35,36 @@ _SAMPLE_STEP = 32
 _MAX_CROWDED_ANCHORS = 2**20
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 50, bundling: Bundling = Bundling()) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 50, bundling: Bundling = Bundling(), waves: int = 2) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` that also starts in a document with a smaller ``doc_id``.
 
     Texts are taken as UTF-8 and judged on the input. Matches never cross documents, and repeats within
     one document, or among rows with the same ``doc_id``, stay. A null text is empty, and one that is
     shorter than ``min_bytes`` stays whole. Returns for each row what :func:`~shoplake.llm.spans.cut_spans`
     does. Other columns are ignored, and no rows give no rows.
+
+    All snippets together take over twice the room of the texts. Anchors are therefore sorted in some
+    ``waves``, each of which reads the texts again and frees its shuffle before the next begins.
     """
-    if min_bytes < 2:
-        raise ValueError("min_bytes must be at least 2")
+    if min_bytes < 2 or waves < 1:
+        raise ValueError("min_bytes must be at least 2, and waves at least 1")
     corpus = measured(docs)
     texts = corpus.rows.select(*IDENTITY, "text")
     suffixes_per_snippet = (min_bytes - _anchor_bytes(min_bytes)) / 2 + 1
     snippet_bytes = min_bytes + suffixes_per_snippet + _BYTES_BESIDE_SNIPPET
     crowded = _crowded_anchors(texts, min_bytes, bundling.bucket_bytes / snippet_bytes / 4)
     settle = partial(settle_copies, content="snippet", order=["id"])
-    record_bytes = corpus.text_bytes / suffixes_per_snippet * snippet_bytes
+    record_bytes = corpus.text_bytes / suffixes_per_snippet * snippet_bytes / waves
     by_anchor = Grouping(docs.sparkSession, bundling, settle, record_bytes, _ANCHOR_BITS)
-    bundles = by_anchor.send(texts, partial(_snippets, window=min_bytes, crowded=crowded))
-    spans = by_anchor.receive(bundles, partial(_repeated_spans, window=min_bytes), SPAN_SCHEMA)
-    return cut_spans(corpus.rows, spans)
+
+    def spans_of(wave: int) -> DataFrame:
+        bundles = by_anchor.send(texts, partial(_snippets, window=min_bytes, crowded=crowded, wave=wave, waves=waves))
+        return by_anchor.receive(bundles, partial(_repeated_spans, window=min_bytes), SPAN_SCHEMA)
+
+    found = [materialize(spans_of(wave), "repeated-windows") for wave in range(waves)]
+    cut = cut_spans(corpus.rows, reduce(DataFrame.union, found))
+    release(*found)
+    return cut
 
 
 def repeated_suffixes(
@@ -114,8 +124,10 @@ def _anchors(data: np.ndarray, window: int) -> np.ndarray:
     return sliding_minima(hashes, window - length + 1)
 
 
-def _snippets(batches: Iterator[pa.RecordBatch], window: int, crowded: np.ndarray) -> Iterator[pa.Table]:
-    """Cut texts into pieces whose ``snippet`` holds a run of windows with one anchor.
+def _snippets(
+    batches: Iterator[pa.RecordBatch], window: int, crowded: np.ndarray, wave: int = 0, waves: int = 1
+) -> Iterator[pa.Table]:
+    """Cut texts into pieces whose ``snippet`` holds a run of windows with one anchor, for the anchors of one wave.
 
     A window with a ``crowded`` anchor travels alone and is keyed by all its bytes, which spreads it.
     """
@@ -130,9 +142,9 @@ def _snippets(batches: Iterator[pa.RecordBatch], window: int, crowded: np.ndarra
             anchors = _anchors(part, window)
             whole = is_whole[base : base + len(anchors)]
             starts = run_starts(anchors, whole)
-            counts = np.diff(starts, append=len(anchors))[whole[starts]]
-            starts = starts[whole[starts]]
-            keys = scrambled(anchors[starts])
+            counts, keys = np.diff(starts, append=len(anchors)), scrambled(anchors[starts])
+            wanted = whole[starts] & ((keys >> 48) % waves == wave)
+            starts, counts, keys = starts[wanted], counts[wanted], keys[wanted]
 
             alone = np.searchsorted(crowded, keys, "right") > np.searchsorted(crowded, keys, "left")
             singles = ranges(starts[alone], counts[alone])
