@@ -59,8 +59,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each text without the runs of lines that came earlier in the corpus."""
-    return lines.drop_repeated_lines(read_documents(spark, sf_dir))
+    """Each text without the lines that came earlier in the corpus, whether alone or in a run."""
+    return lines.drop_repeated_lines(read_documents(spark, sf_dir), min_run=1)
 
 
 def near_copy_components(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from shoplake.llm import queries
 from tests.brute_force import area_under_roc
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.llm.brute_force import library_encoding, loads_of, without_later_runs, without_later_windows
+from tests.llm.corpora import frame, prose
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +62,15 @@ def test_toxicity_scores(spark, snapshots):
 
 
 def test_repeated_lines(spark, folder, docs):
-    assert_same_rows(queries.repeated_lines(spark, folder), list(without_later_runs(docs, 2)))
+    assert_same_rows(queries.repeated_lines(spark, folder), list(without_later_runs(docs, 1)))
+
+
+def test_a_repeated_line_goes_between_other_neighbours_and_as_a_whole_text(spark, tmp_path):
+    line = prose(1, 60)
+    docs = [(1, f"a\n{line}\nb"), (2, f"c\n{line}\nd"), (3, line), (4, "e\nf\ne"), (5, "g"), (6, "g")]
+    frame(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
+    left = queries.repeated_lines(spark, str(tmp_path)).select("doc_id", "text")
+    assert_same_rows(left, [docs[0], (2, "c\nd"), (3, ""), (4, "e\nf"), (5, "g"), (6, "")])
 
 
 def test_repeated_windows(spark, folder, docs):
