@@ -1,10 +1,13 @@
 """Removing repeated passages by content-defined chunking.
 
-A gear hash rolls over each text, and a chunk begins wherever it is lower than at all positions nearby.
+A gear hash rolls over each text, and a chunk begins wherever no position nearby has a lower one.
 A border thus depends only on the few dozen bytes around it. The copies of a passage are cut alike
 wherever they stand, and an insertion disturbs only the chunks that it touches. Chunks are then
 deduplicated by digest. Unlike a suffix sort this shuffles no text to find the repeats, and in return
 leaves the partial chunk at either end of a passage.
+
+Where text repeats with a short period, as one word over and over does, the least hash recurs once a period.
+Such a stretch is cut at every few of these ties, which gives equal chunks at whatever phase it begins.
 """
 
 from collections.abc import Iterator
@@ -60,7 +63,7 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def chunk_starts(data: np.ndarray, chunk_bytes: int) -> np.ndarray:
-    """Where the chunks of one UTF-8 text begin: at 0, and at each character whose hash is the least around it."""
+    """Where the chunks of one UTF-8 text begin: at 0, and at characters whose hash is the least around them."""
     if not len(data):
         return np.empty(0, np.int64)
     reach = chunk_bytes // 2
@@ -68,9 +71,20 @@ def chunk_starts(data: np.ndarray, chunk_bytes: int) -> np.ndarray:
     own = hashes[reach:-reach]
     np.copyto(own, gear_hashes(data), where=(data & 0xC0) != 0x80)
     nearby = sliding_minima(hashes, reach)
-    is_start = (own < nearby[: len(data)]) & (own <= nearby[reach + 1 :])
-    is_start[0] = True
-    return np.flatnonzero(is_start)
+    is_least = (own <= nearby[: len(data)]) & (own <= nearby[reach + 1 :]) & (own != _NO_BORDER)
+    borders = _spaced(np.flatnonzero(is_least), reach)
+    return np.append(0, borders[borders > 0])
+
+
+def _spaced(minima: np.ndarray, reach: int) -> np.ndarray:
+    """Thin each chain of tied minima to steps of the fewest periods that exceed ``reach``.
+
+    A chain keeps its first and its last, so that the chunks beside it do not depend on its length.
+    """
+    gaps, numbers = np.diff(minima, prepend=-reach - 1), np.arange(len(minima))
+    is_first = gaps > reach
+    periods = numbers - np.maximum.accumulate(numbers * is_first)
+    return minima[(periods % (reach // gaps + 1) == 0) | np.roll(is_first, -1)]
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.Table]:

@@ -15,6 +15,8 @@ from tests.llm.corpora import frame, odd_docs, order_of, prose
 
 # Small enough for the tests' records to need several shuffles.
 SMALL_BUNDLES = Bundling(bucket_bytes=2**15, max_fan_out=6)
+# Made-up units of junk, from 1 to 16 bytes long.
+SHORT_PERIODS = ["a", "de ", "数据 ", "buy now ", "sixteen letters "]
 
 
 def chunk_borders(data: bytes):
@@ -88,6 +90,22 @@ def test_chunks_find_passages_of_fifty_words_at_any_shift_and_spare_their_first_
     assert {row.doc_id for row in rows if row.n_removed} == set(range(200, 400))
 
 
+@pytest.mark.parametrize("unit", SHORT_PERIODS)
+def test_periodic_text_is_cut_into_equal_chunks_at_any_phase(unit):
+    texts = [(prose(phase, 9) + (unit * 300)[phase:]).encode() for phase in range(20)]
+    inner = {data[a:b] for data in texts for a, b in chunk_borders(data) if a > 100 and b < len(data) - 50}
+    assert len(inner) == 1 and all(16 < len(chunk) <= 32 and chunk.decode() for chunk in inner)
+
+
+def test_a_periodic_stretch_goes_whatever_its_length_and_surroundings(spark):
+    stretches = [unit * (size // len(unit.encode())) for size in (900, 400) for unit in SHORT_PERIODS]
+    docs = [(i, f"{prose(i, 30)} {stretch} {prose(100 + i, 30)}") for i, stretch in enumerate(stretches)]
+    rows = sorted(chunks.remove_repeated_chunks(frame(spark, docs)).collect())
+    assert all(row.n_removed >= 300 for row in rows[len(SHORT_PERIODS) :])
+    assert all(unit in row.text for unit, row in zip(SHORT_PERIODS, rows))
+    assert all(prose(row.doc_id, 30) in row.text and prose(100 + row.doc_id, 30) in row.text for row in rows)
+
+
 @pytest.mark.parametrize("remove", [suffixes.remove_repeats, chunks.remove_repeated_chunks])
 def test_no_rows_give_no_rows_and_empty_texts_lose_nothing(spark, remove):
     assert remove(frame(spark, [])).isEmpty()
