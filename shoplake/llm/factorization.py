@@ -4,15 +4,57 @@ Beside a weight, each feature has a short vector of factors. Two features that o
 product of their vectors to the log-odds, so the model can learn that a pair means what neither means alone.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from itertools import cycle, islice
 
 import numpy as np
 
-_BATCH_ROWS = 512
+BATCH_ROWS = 512
+
 _STEPS = 1000
 _LEARNING_RATE = 1.0
 # Factors act on every pair at once, so they take smaller steps than weights and pay a higher penalty.
 _FACTOR_SCALE = 0.25
+# In examples with up to so many features, all take full steps.
+_FEW_FEATURES = 32
+
+
+@dataclass(frozen=True)
+class SparseFeatures:
+    """A 0-or-1 matrix of ``height`` examples by the features ``ids``, as the ``rows`` and ``columns`` of its ones."""
+
+    height: int
+    ids: np.ndarray
+    rows: np.ndarray
+    columns: np.ndarray
+
+    def __matmul__(self, values: np.ndarray) -> np.ndarray:
+        return _product(self.rows, self.columns, self.height, values)
+
+    def column_sums(self, values: np.ndarray) -> np.ndarray:
+        """For each feature, the sum of the ``values`` of the examples that have it."""
+        return _product(self.columns, self.rows, len(self.ids), values)
+
+    def only(self, wanted: np.ndarray) -> "SparseFeatures":
+        """The columns that a mask marks as ``wanted``."""
+        kept, numbers = np.flatnonzero(wanted[self.columns]), np.cumsum(wanted) - 1
+        return SparseFeatures(self.height, self.ids[wanted], self.rows[kept], numbers[self.columns[kept]])
+
+
+@dataclass(frozen=True)
+class Batch:
+    """Examples with their ``labels``, stored tightly: for each of ``ids`` in turn, ``counts`` of the ``rows``."""
+
+    labels: np.ndarray
+    ids: np.ndarray
+    counts: np.ndarray
+    rows: np.ndarray
+
+    def features(self) -> SparseFeatures:
+        """The matrix of the examples."""
+        columns = np.repeat(np.arange(len(self.ids)), self.counts)
+        return SparseFeatures(len(self.labels), self.ids, self.rows.astype(np.intp), columns)
 
 
 @dataclass(frozen=True)
@@ -23,53 +65,116 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
+    def probabilities(self, features: np.ndarray | SparseFeatures) -> np.ndarray:
         """The probability of label 1 for each row of a 0-or-1 matrix of examples by features."""
-        # The square of a sum of vectors holds every pair's product twice, beside each vector's own square.
-        pairs = (((features @ self.factors) ** 2).sum(1) - features @ (self.factors**2).sum(1)) / 2
-        log_odds = (features @ self.weights + pairs).astype(np.float64) + self.bias
-        return np.exp(-np.logaddexp(0, -log_odds))
+        return _probabilities(features, self.bias, self.weights, _squares(self.factors), features @ self.factors)
 
+    def over(self, columns: np.ndarray) -> "FactorizationMachine":
+        """The same machine for matrices that have only these ``columns``."""
+        return FactorizationMachine(self.bias, self.weights[columns], self.factors[columns])
 
-def fit(bits: np.ndarray, width: int, labels: np.ndarray, rank: int, penalty: float) -> FactorizationMachine:
+
+def fit(batches: Sequence[Batch], rank: int, penalty: float) -> tuple[np.ndarray, FactorizationMachine]:
     """Minimize the summed logistic loss, plus ``penalty`` times the size of each weight and each vector of factors.
 
-    That penalty, a group lasso, switches off whatever does not pay for itself. Each row of ``bits`` holds
-    an example's ``width`` features as ``np.packbits`` does. The work is a fixed number of proximal AdaGrad
-    steps (Duchi, Hazan and Singer, JMLR 2011), however many examples there are.
+    That penalty, a group lasso, switches off whatever does not pay for itself. Each of the ``batches`` holds
+    the features and labels of about ``BATCH_ROWS`` random examples. The work is a fixed number of proximal
+    AdaGrad steps (Duchi, Hazan and Singer, JMLR 2011), each on the features of one batch, however many there
+    are in all. Returns the ascending ids of the features that are not switched off, and the machine over them.
+    """
+    ids = np.unique_counts(np.concatenate([batch.ids for batch in batches])).values
+    batches = [replace(batch, ids=np.searchsorted(ids, batch.ids)) for batch in batches]
+    count, ones = sum(len(batch.labels) for batch in batches), sum(batch.labels.sum() for batch in batches)
+    weight_pace, factor_pace = _paces(batches, len(ids), count, ones)
+    start = np.random.default_rng(0).standard_normal((len(ids), rank), np.float32)
+    start *= 0.01 * factor_pace[:, None]
+    bias = _Rows(np.array([[np.log((ones + 0.5) / (count - ones + 0.5))]]), _LEARNING_RATE, 0)
+    weights = _Rows(np.zeros((len(ids), 1)), _LEARNING_RATE * weight_pace, penalty / count)
+    factors = _Rows(start, _LEARNING_RATE * _FACTOR_SCALE * factor_pace, penalty / count / _FACTOR_SCALE)
+    for batch in islice(cycle(batches), _STEPS):
+        features, linear, lengths = batch.features(), weights.at(batch.ids), factors.lengths(batch.ids)
+        paired = features.only(lengths > 0)
+        sums = paired @ factors.at(paired.ids)
+        predicted = _probabilities(features, bias.at([0]).item(), linear[:, 0], lengths**2, sums)
+        errors = ((predicted - batch.labels) * len(batches) / count)[:, None]
+        pull = features.column_sums(errors)
+        # Factors at zero stay there while even a bound on their gradient is less than the penalty.
+        may_move = (lengths > 0) | (features.column_sums(np.sqrt(_squares(errors * sums))) > factors.penalty)
+        moving = features.only(may_move)
+        vectors = factors.at(moving.ids)
+        factors.descend(moving.ids, vectors, moving.column_sums(errors * sums) - pull[may_move] * vectors)
+        weights.descend(batch.ids, linear, pull)
+        bias.descend([0], bias.at([0]), errors.sum(keepdims=True))
+    every = np.arange(len(ids))
+    used = every[weights.lengths(every) + factors.lengths(every) > 0]
+    return ids[used], FactorizationMachine(bias.at([0]).item(), weights.at(used)[:, 0], factors.at(used))
+
+
+def _probabilities(
+    features: np.ndarray | SparseFeatures, bias: float, weights: np.ndarray, squares: np.ndarray, sums: np.ndarray
+) -> np.ndarray:
+    # The square of a sum of vectors holds every pair's product twice, beside each vector's own square.
+    log_odds = features @ (weights - squares / 2) + _squares(sums) / 2 + bias
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
+def _squares(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)
+
+
+def _product(rows: np.ndarray, columns: np.ndarray, height: int, values: np.ndarray) -> np.ndarray:
+    """The matrix that has ones at ``rows`` and ``columns``, times a vector or matrix of ``values``."""
+    if values.ndim > 1:
+        return np.array([_product(rows, columns, height, part) for part in values.T], np.float32).T
+    return np.bincount(rows, values.astype(np.float64)[columns], height)
+
+
+def _paces(batches: Sequence[Batch], width: int, count: int, ones: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each feature, the parts of a full step that its weight and its factors take. Neither is ever 0.
+
+    The steps of an example's features add up, so at full pace its many rare ones would learn it by heart
+    before any pair is found. Features of large examples therefore go slowly, unless their information gain
+    is beyond chance. The factors of common ones keep up too, since such a pair may have no gain in its parts.
     """
-    random = np.random.default_rng(0)
-    bias = _Rows(np.array([[np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5))]]), _LEARNING_RATE, 0)
-    weights = _Rows(np.zeros((width, 1)), _LEARNING_RATE, penalty / len(labels))
-    factors = _Rows(
-        random.normal(0, 0.01, (width, rank)), _LEARNING_RATE * _FACTOR_SCALE, penalty / len(labels) / _FACTOR_SCALE
-    )
-
-    def machine() -> FactorizationMachine:
-        return FactorizationMachine(bias.values.item(), weights.values[:, 0], factors.values)
-
-    for _ in range(_STEPS):
-        batch = random.choice(len(labels), min(_BATCH_ROWS, len(labels)), replace=False)
-        features = np.unpackbits(bits[batch], axis=1, count=width).astype(np.float32)
-        errors = ((machine().probabilities(features) - labels[batch]) / len(batch)).astype(np.float32)[:, None]
-        pull = features.T @ errors
-        factors.descend(features.T @ (errors * (features @ factors.values)) - pull * factors.values)
-        weights.descend(pull)
-        bias.descend(errors.sum(keepdims=True))
-    return machine()
+
+    def log_likelihood(size: np.ndarray, ones: np.ndarray) -> np.ndarray:
+        return sum(part * np.log(np.maximum(part, 1) / np.maximum(size, 1)) for part in (ones, size - ones))
+
+    having, having_ones, sizes = np.zeros((3, width))
+    for batch in batches:
+        features = batch.features()
+        having[batch.ids] += batch.counts
+        having_ones[batch.ids] += features.column_sums(batch.labels)
+        sizes[batch.ids] += features.column_sums(np.bincount(batch.rows))
+    purity = log_likelihood(having, having_ones) + log_likelihood(count - having, ones - having_ones)
+    is_telling = purity - log_likelihood(count, ones) > np.log1p(width)
+    pace = np.where(is_telling, 1, np.minimum(1, _FEW_FEATURES * having / sizes))
+    return np.sqrt(pace), np.maximum(pace**2, having / count)
 
 
 class _Rows:
-    """Rows of parameters, each with a step size that shrinks with the gradients that it has seen."""
-
-    def __init__(self, values: np.ndarray, rate: float, penalty: float):
-        self.values = values.astype(np.float32)
-        self._rate, self._penalty = rate, penalty
-        self._squares = np.full((len(values), 1), 1e-5, np.float32)
-
-    def descend(self, gradient: np.ndarray) -> None:
-        self._squares += (gradient**2).sum(1, keepdims=True)
-        step = self._rate / np.sqrt(self._squares)
-        moved = self.values - step * gradient
-        lengths = np.linalg.norm(moved, axis=1, keepdims=True)
-        self.values = moved * np.maximum(lengths - step * self._penalty, 0) / np.maximum(lengths, 1e-12)
+    """Rows of parameters, each with a step size that shrinks with the gradients that it has seen.
+
+    Every row owes the ``penalty`` at every step, but pays only when it is next read, for all steps since.
+    """
+
+    def __init__(self, values: np.ndarray, rate: np.ndarray | float, penalty: float):
+        self.penalty = penalty
+        self._values = values.astype(np.float32, copy=False)
+        self._lengths = np.sqrt(_squares(self._values))
+        self._rates = np.full(len(values), rate, np.float32)
+        self._squares = np.full(len(values), 1e-5, np.float32)
+        self._paid, self._steps = np.zeros(len(values), np.float32), 0
+
+    def lengths(self, rows: Sequence[int]) -> np.ndarray:
+        step = self._rates[rows] / np.sqrt(self._squares[rows])
+        return np.maximum(self._lengths[rows] - step * self.penalty * (self._steps - self._paid[rows]), 0)
+
+    def at(self, rows: Sequence[int]) -> np.ndarray:
+        return self._values.take(rows, axis=0) * (self.lengths(rows) / np.maximum(self._lengths[rows], 1e-12))[:, None]
+
+    def descend(self, rows: Sequence[int], values: np.ndarray, gradient: np.ndarray) -> None:
+        self._squares[rows] = squares = self._squares[rows] + _squares(gradient)
+        self._values[rows] = moved = values - (self._rates[rows] / np.sqrt(squares))[:, None] * gradient
+        self._lengths[rows], self._paid[rows] = np.sqrt(_squares(moved)), self._steps
+        self._steps += 1

@@ -2,9 +2,9 @@
 
 The terms of a text are its lower-cased words and their stems, which lets the model know an insult in an
 inflection that it has not seen. Only their presence counts, so one insult weighs as much at the end of
-a long text as in a short one. Spark ranks all hashed terms of the examples by what they tell about the
-label. The machine is fitted on the best of them, and so learns which *pairs* are toxic as well, such as
-a harsh word together with the name of a group of people.
+a long text as in a short one. The machine is fitted on every term of the examples, even one that says
+nothing about the label by itself, and so learns which *pairs* are toxic as well, such as a harsh word
+together with the name of a group of people.
 """
 
 from collections.abc import Iterator
@@ -27,6 +27,7 @@ MAX_EXAMPLES = 40_000
 
 _STEM_CHARACTERS = (4, 5)
 _ROWS_AT_ONCE = 1024
+_BATCH_SCHEMA = "batch bigint, labels array<int>, ids array<bigint>, counts array<smallint>, rows array<smallint>"
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,10 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            scores = [self.machine.probabilities(features) for features in _features(texts, self.terms)]
+            scores = [
+                self.machine.over(np.searchsorted(self.terms, features.ids)).probabilities(features)
+                for features in _features(texts, self.terms)
+            ]
             return pa.array(np.concatenate([[], *scores]))
 
         return toxicity(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
@@ -51,14 +55,13 @@ def train(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = 2048,
     factors: int = 8,
     penalty: float = 0.3,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks as ``toxic`` (1) or not (0), by their text alone.
 
-    At most ``max_examples`` labelled ids are used, chosen by hash, and each reaches the fit as ``max_terms``
-    bits. Labels or ids that are null are ignored. Copies of a text are one example, toxic if any of its
+    At most ``max_examples`` labelled ids are used, chosen by hash, and each reaches the fit with all its
+    terms. Labels or ids that are null are ignored. Copies of a text are one example, toxic if any of its
     labels says so. Without any example, every text scores 0.
     """
     prefer_small_batches(docs.sparkSession)
@@ -72,24 +75,17 @@ def train(
     labelled = docs.select(doc_id(), whole_text()).join(F.broadcast(chosen), "doc_id")
     distinct = top_per_group(labelled, [F.xxhash64("text")], [F.desc("label")], 1, "copy")
     examples = materialize(distinct.select("label", F.make_valid_utf8("text").alias("text")), "examples")
-    count, toxic = examples.agg(F.count("*"), F.sum("label")).first()
+    count = examples.count()
     if not count:
         release(examples)
         never = factorization.FactorizationMachine(-np.inf, np.zeros(0), np.zeros((0, factors)))
         return ToxicityModel(np.empty(0, np.int64), never)
 
-    terms = _telling_terms(examples, count, toxic, max_terms)
-
-    @F.arrow_udf("binary")
-    def packed_features(texts: pa.Array) -> pa.Array:
-        rows = (row.tobytes() for features in _features(texts, terms) for row in np.packbits(features > 0, axis=1))
-        return pa.array(rows, pa.binary())
-
-    bits = examples.select(F.xxhash64("text").alias("draw"), "label", packed_features("text").alias("bits"))
-    sample = bits.orderBy("draw").limit(max_examples).toArrow()
+    dealt = examples.withColumn("batch", F.pmod(F.xxhash64("text"), F.lit(-(-count // factorization.BATCH_ROWS))))
+    packed = dealt.groupBy("batch").applyInArrow(_packed, _BATCH_SCHEMA).toArrow()
     release(examples)
-    packed = np.frombuffer(b"".join(sample["bits"].to_pylist()), np.uint8).reshape(len(sample), -(-len(terms) // 8))
-    return ToxicityModel(terms, factorization.fit(packed, len(terms), sample["label"].to_numpy(), factors, penalty))
+    batches = [_unpacked(packed, number) for number in np.argsort(packed["batch"].to_numpy())]
+    return ToxicityModel(*factorization.fit(batches, factors, penalty))
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -121,39 +117,39 @@ def _hashed_terms(texts: pa.Array, among: np.ndarray | None = None) -> tuple[np.
     return np.repeat(tokens.text, counts), terms[counted][ranges(firsts, counts)]
 
 
-def _features(texts: pa.Array, terms: np.ndarray) -> Iterator[np.ndarray]:
-    """Whether each text has each of the terms, as matrices for some texts at a time."""
+def _features(texts: pa.Array, among: np.ndarray | None = None) -> Iterator[factorization.SparseFeatures]:
+    """Which text has which term, or which one ``among`` some, as matrices for some texts at a time."""
     for block in blocks(pa.table({"text": texts}).to_batches(_ROWS_AT_ONCE)):
-        owners, found = _hashed_terms(block["text"], terms)
-        features = np.zeros((len(block), len(terms)), np.float32)
-        features[owners, np.searchsorted(terms, found)] = 1
-        yield features
-
-
-def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each ``term`` of a block, the number of ``examples`` that have it, and of ``toxic`` ones among them."""
-    for block in blocks(batches):
-        owners, terms = _hashed_terms(block["text"])
-        encoded = pa.array(terms).dictionary_encode()
-        pairs = np.unique_counts(encoded.indices.to_numpy().astype(np.int64) * len(block) + owners).values
-        codes, owners = np.divmod(pairs, len(block))
-        toxic = np.bincount(codes, block["label"].to_numpy()[owners]).astype(np.int64)
-        yield pa.record_batch({"term": encoded.dictionary, "examples": np.bincount(codes), "toxic": toxic})
-
-
-def _telling_terms(examples: DataFrame, count: int, toxic: int, max_terms: int) -> np.ndarray:
-    """The terms with the greatest information gain: those that split the examples into the purest two parts."""
-
-    def log_likelihood(size: Column, ones: Column) -> Column:
-        return sum(F.when(part > 0, part * F.log(part / size)).otherwise(0.0) for part in (ones, size - ones))
-
-    having, having_toxic = F.sum("examples"), F.sum("toxic")
-    purity = log_likelihood(having, having_toxic) + log_likelihood(count - having, toxic - having_toxic)
-    best = (
-        examples.mapInArrow(_term_counts, "term bigint, examples bigint, toxic bigint")
-        .groupBy("term")
-        .agg(purity.alias("purity"), having.alias("having"))
-        .where(F.col("having") > 1)
-        .orderBy(F.desc("purity"), "term")
+        yield _matrix(len(block), *_hashed_terms(block["text"], among))
+
+
+def _matrix(height: int, owners: np.ndarray, terms: np.ndarray) -> factorization.SparseFeatures:
+    """The features of ``height`` texts, from the occurrences of their terms."""
+    encoded = pa.array(terms).dictionary_encode()
+    ids, places = np.unique_inverse(encoded.dictionary.to_numpy())
+    columns, rows = np.divmod(np.unique_counts(places[encoded.indices.to_numpy()] * height + owners).values, height)
+    return factorization.SparseFeatures(height, ids, rows, columns)
+
+
+def _packed(examples: pa.Table) -> pa.Table:
+    """The labels and features of a batch of examples as one row, the same in whatever order they arrive."""
+    examples = examples.sort_by("text")
+    owners, terms, height = [], [], 0
+    for part in _features(examples["text"]):
+        owners.append(part.rows + height)
+        terms.append(part.ids[part.columns])
+        height += part.height
+    features = _matrix(height, np.concatenate(owners), np.concatenate(terms))
+    return pa.table(
+        {
+            "batch": examples["batch"][:1],
+            "labels": [examples["label"].to_numpy()],
+            "ids": [features.ids],
+            "counts": pa.array([np.bincount(features.columns)]).cast(pa.list_(pa.int16())),
+            "rows": pa.array([features.rows]).cast(pa.list_(pa.int16())),
+        }
     )
-    return np.sort(np.array([row.term for row in best.take(max_terms)], np.int64))
+
+
+def _unpacked(packed: pa.Table, number: int) -> factorization.Batch:
+    return factorization.Batch(**{name: packed[name][number].values.to_numpy() for name in packed.column_names[1:]})

@@ -16,16 +16,16 @@ def labels_of(spark, rows):
     return spark.createDataFrame(list(rows), "doc_id bigint, toxic int")
 
 
-def example(doc_id: int) -> tuple[int, str]:
+def example(doc_id: int, vocabulary: int = 200) -> tuple[int, str]:
     word, group, _ = PAIRS[doc_id % 4]
-    return doc_id, f"{prose(doc_id, 8, 200)} {word}, {prose(-doc_id, 8, 200)} {group}."
+    return doc_id, f"{prose(doc_id, 8, vocabulary)} {word}, {prose(-doc_id, 8, vocabulary)} {group}."
 
 
 @pytest.fixture(scope="module")
 def insult_model(spark):
     docs = [(i, prose(i, 12, 300) + " zorblaxes" * (i % 5 == 0)) for i in range(100, 500)]
     labels = [(i, int(i % 5 == 0)) for i, _ in docs] + [(1, 0), (2, None), (None, 1), (100, 0), (100, 1), (777, 1)]
-    return toxicity.train(frame(spark, docs + odd_docs()), labels_of(spark, labels), max_terms=64)
+    return toxicity.train(frame(spark, docs + odd_docs()), labels_of(spark, labels))
 
 
 def test_the_machine_adds_the_products_of_all_pairs():
@@ -44,6 +44,15 @@ def test_pairs_are_learned_that_no_single_term_gives_away(spark):
     assert all((score >= toxicity.THRESHOLD) == PAIRS[doc_id % 4][2] for doc_id, score in rows_of(scores))
 
 
+@pytest.mark.parametrize("one_in", [1, 10])
+def test_common_and_rare_pairs_are_learned_among_thousands_of_other_terms(spark, one_in):
+    labels = {i: PAIRS[i % 4][2] for i in range(2400) if i // 4 % one_in == 0}
+    docs = [example(i, vocabulary=6000) if i in labels else (i, prose(i, 16, 6000)) for i in range(2400)]
+    model = toxicity.train(frame(spark, docs), labels_of(spark, ((i, labels.get(i, 0)) for i in range(2000))))
+    scores = toxicity.score_documents(frame(spark, docs[2000:]), model)
+    assert sum((score >= toxicity.THRESHOLD) == labels.get(doc_id, 0) for doc_id, score in rows_of(scores)) == 400
+
+
 def test_one_insult_at_the_end_of_a_long_text_is_found_in_any_case_and_inflection(spark, insult_model):
     clean = prose(1, 100_000).replace("w", "v")
     docs = [(20, clean), (21, f"{clean} you-ZORBLAXING!"), *odd_docs()[:11]]
@@ -58,7 +67,7 @@ def test_odd_rows_each_get_a_probability_that_depends_on_the_text_alone(spark, i
     assert toxicity.score_documents(frame(spark, []), insult_model).isEmpty()
 
 
-@pytest.mark.parametrize("labels", [[], [(4, 0)]])
+@pytest.mark.parametrize("labels", [[], [(4, 0)], [(2, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     docs = frame(spark, odd_docs())
     assert toxicity.drop_toxic(docs, toxicity.train(docs, labels_of(spark, labels))).count() == len(odd_docs())
