@@ -54,6 +54,11 @@ def parse_bodies(rows: DataFrame, body: str, *kept: Column | str) -> DataFrame:
     return _typed(parsed.select("*", "_body.*").drop("_body"))
 
 
+def parse_id(body: str) -> Column:
+    """The ``event_id`` of :func:`parse_bodies`, without decoding the other fields."""
+    return F.from_json(body, "event_id string", STRICT_JSON)["event_id"]
+
+
 def read_bodies(spark: SparkSession, folder: str, written_since: datetime | None = None) -> DataFrame:
     """Like :func:`parse_bodies`, straight from date folders of JSON lines. Only the fields in use are decoded."""
     schema = ddl({**_FIELDS, **dict.fromkeys(DATE_FOLDERS, "string")})

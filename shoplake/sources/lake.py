@@ -19,14 +19,15 @@ from shoplake.functions.jsontext import extended, json_object
 from shoplake.functions.times import DAY, instant, period_number
 from shoplake.operators.joins import lookup
 from shoplake.operators.ranking import greatest_per_key
+from shoplake.operators.repeats import split_repeated
 from shoplake.schema import DATE_FOLDERS, EVENT_COLUMNS, EVENT_FIELDS, EVENT_TYPES, RAW_COLUMNS, UNKNOWN_EVENT_ID
-from shoplake.sources.bodies import IMPORTED, MESSAGE_ID, STORED_AT, parse_bodies, read_bodies
+from shoplake.sources.bodies import IMPORTED, MESSAGE_ID, STORED_AT, parse_bodies, parse_id, read_bodies
 from shoplake.sources.files import Location
 from shoplake.sources.folders import date_parts, folder_date, folder_names
 from shoplake.sources.lines import JsonLines
 from shoplake.sources.raw import MixedRawTables, RawTables
 from shoplake.sources.scratch import work_folder
-from shoplake.sources.table import NULL_FOLDER, StoredTable
+from shoplake.sources.table import NULL_FOLDER, SMALL_FILE_BYTES, TINY_FILE_BYTES, StoredTable
 
 # The event that a new lake holds for each type, so that every raw table has a folder to read.
 PLACEHOLDER_DATE = date(2000, 1, 1)
@@ -43,8 +44,6 @@ _HASHED = "~"
 _NAMEABLE_TYPE = rf"^(?!{_HASHED}|{NULL_FOLDER}|.*\._COPYING_\z)[ -~]{{1,80}}\z"
 
 _FOLDERS = ("event_type", *DATE_FOLDERS)
-# A folder whose files are smaller than this on average is worth compacting even without surplus copies.
-_SMALL_FILE_BYTES = 16 * 2**20
 
 
 def address_id() -> Column:
@@ -69,8 +68,14 @@ class Lake:
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Lake":
-        """An empty lake in a new work folder."""
-        return cls(spark, work_folder(spark, "lake"))
+        """An empty lake of compressed files in a new work folder."""
+        lake = cls(spark, work_folder(spark, "lake"))
+        lake.use_gzip()
+        return lake
+
+    def use_gzip(self) -> None:
+        """Compress all files that any job writes to this lake from now on. JSON readers tell them by their names."""
+        self._lines.use_gzip()
 
     def initialize(self) -> None:
         """Write the placeholder event of each type that has none yet."""
@@ -130,11 +135,13 @@ class Lake:
             folders = folders.join(tidy.read(), tidy.columns, "left_anti")
         else:
             folders = folders.where(folder_date().isin(list(days)))
-        is_scattered = (F.col("files") > 1) & (F.col("bytes") < F.col("files") * _SMALL_FILE_BYTES)
+        few_files = F.when(F.col("bytes") < TINY_FILE_BYTES, 1).otherwise(2)
+        is_scattered = (F.col("files") > few_files) & (F.col("bytes") < F.col("files") * SMALL_FILE_BYTES)
         copies = _copies(self._lines.in_partitions_of(folders.where(~is_scattered))).groupBy(*_address()).count()
         repeated = copies.where(F.col("count") > 1).select("folder_type", *DATE_FOLDERS)
         untidy = self._lines.in_partitions_of(folders.where(is_scattered).select(*_FOLDERS).union(repeated))
-        self._lines.rewrite(_latest_lines(untidy, ties))
+        lone, contested = split_repeated(untidy, _line_address())
+        self._lines.rewrite(_latest_lines(contested, ties), kept=lone)
         if days is None and self._lines.has_files():
             tidy.overwrite(self._lines.folders())
 
@@ -260,6 +267,10 @@ def _address() -> list[Column | str]:
     return [address_id(), "folder_type", *DATE_FOLDERS]
 
 
+def _line_address() -> list[Column | str]:
+    return [F.coalesce(parse_id("value"), F.lit(UNKNOWN_EVENT_ID)), *_FOLDERS]
+
+
 def _latest(copies: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
     """A message outranks imported history, and a later copy an earlier one. History that still ties goes by content."""
     from_message = F.col(MESSAGE_ID).isNotNull()

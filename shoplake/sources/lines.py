@@ -12,6 +12,7 @@ from shoplake.sources.files import Location
 from shoplake.sources.table import StoredTable, in_folders_of
 
 _BLANK_FILE_BYTES = 1
+_BLANK_GZIP_BYTES = 21
 
 
 class JsonLines(StoredTable):
@@ -19,6 +20,11 @@ class JsonLines(StoredTable):
 
     def __init__(self, location: Location, partition_by: Sequence[str]):
         super().__init__(location, ddl(dict.fromkeys(("value", *partition_by), "string")), partition_by, "text")
+        self._gzip = location / "_gzip"
+
+    def use_gzip(self) -> None:
+        """Have every writer compress the files that it adds from now on. Both kinds can share a folder."""
+        self._gzip.mark()
 
     def read(self, folders: Column | None = None) -> DataFrame:
         """The lines that are not blank."""
@@ -30,7 +36,7 @@ class JsonLines(StoredTable):
         No file is opened. Call :meth:`recover` first.
         """
         fingerprint = F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("fingerprint")
-        files = self._files().where(F.col("length") > _BLANK_FILE_BYTES).groupBy(*self.partition_by)
+        files = self._files().where(~_is_blank()).groupBy(*self.partition_by)
         return files.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"), fingerprint)
 
     def drop(self, lines: DataFrame, condition: Column, whole_folders: DataFrame | None = None) -> None:
@@ -50,6 +56,9 @@ class JsonLines(StoredTable):
         if self.location.is_own():
             self._remove_blank_folders()
 
+    def _format_options(self) -> dict[str, str]:
+        return {"compression": "gzip"} if self._gzip.exists() else {}
+
     def _files(self) -> DataFrame:
         columns = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
         schema = ddl(columns | dict.fromkeys(self.partition_by, "string"))
@@ -60,10 +69,14 @@ class JsonLines(StoredTable):
     def _remove_blank_folders(self) -> None:
         depth = len(self.partition_by)
         folder = F.slice(F.split("path", "/"), -depth - 1, depth)
-        sizes = self._files().groupBy(folder).agg(F.max("length").alias("length"))
-        for names, _ in sizes.where(F.col("length") <= _BLANK_FILE_BYTES).toLocalIterator():
+        folders = self._files().groupBy(folder).agg(F.bool_and(_is_blank()).alias("is_blank"))
+        for names, _ in folders.where("is_blank").toLocalIterator():
             chain = [reduce(truediv, names[:level], self.location) for level in range(depth, 0, -1)]
             chain[0].remove()
             for parent in chain[1:]:
                 if not parent.names():
                     parent.remove()
+
+
+def _is_blank() -> Column:
+    return F.col("length") <= F.when(F.col("path").endswith(".gz"), _BLANK_GZIP_BYTES).otherwise(_BLANK_FILE_BYTES)

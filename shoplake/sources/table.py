@@ -21,6 +21,10 @@ NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # Up to this many folders are named in a filter that prunes the scan. More of them are matched by a join.
 MAX_NAMED_FOLDERS = 10_000
 
+# Files below this size are worth merging. A rewrite spares the largest of a folder, unless even that one is tiny.
+SMALL_FILE_BYTES = 16 * 2**20
+TINY_FILE_BYTES = 128 * 2**10
+
 _READY = "+ready+"
 _WHOLE_TABLE = "+whole"
 _PUBLISHED = "published"
@@ -63,6 +67,16 @@ def _by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *([_FOLDER_PARTITIONS] if merges else []), *partition_by)
 
 
+def _split_off_bulk(scan: DataFrame, partition_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the files that are worth merging, and those of the files that can be copied one by one."""
+    path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
+    files = scan.select(*partition_by, size, path).distinct()
+    largest = files.groupBy(*partition_by).agg(F.max(F.struct("file_size", "file_path")).alias("file")).select("file.*")
+    spared = largest.where(F.col("file_size").between(TINY_FILE_BYTES, SMALL_FILE_BYTES)).orderBy(F.desc("file_size"))
+    is_bulk = (size >= SMALL_FILE_BYTES) | path.isin([name for _, name in spared.take(MAX_NAMED_FOLDERS)])
+    return scan.where(~is_bulk), scan.where(is_bulk)
+
+
 class StoredTable:
     """Files with a fixed schema in one folder. A table takes one writer at a time.
 
@@ -178,17 +192,18 @@ class StoredTable:
         """:meth:`replace_folders` for a table stored by date, with the days counted from the epoch."""
         self.replace_folders(rows, [value for day, value in self._days().items() if is_recomputed(day)])
 
-    def rewrite(self, rows: DataFrame, batch: str = "") -> None:
+    def rewrite(self, rows: DataFrame, batch: str = "", kept: DataFrame | None = None) -> None:
         """Replace partitions by rows that were computed from them, all or nothing.
 
         Call :meth:`recover` before reading those partitions. A named ``batch`` counts as applied from then on.
+        ``kept`` are further rows that come straight from the table's files, so that their bulk needs no shuffle.
         """
         if not batch and not self.has_files():
             self._save(rows, "append", "static")
             return
         stage = self._stages.unused_subfolder()
         try:
-            self._as_stored(rows).write.parquet((stage / "rows").path)
+            self._stage(stage, rows, kept)
         except Exception:
             stage.remove()
             raise
@@ -245,8 +260,20 @@ class StoredTable:
         for stage, batch in self._unpublished():
             self._publish(stage, batch)
 
+    def _stage(self, stage: Location, rows: DataFrame, kept: DataFrame | None) -> None:
+        rows, path = self._as_stored(rows), (stage / "rows").path
+        if kept is None:
+            rows.write.parquet(path, compression="zstd")
+            return
+        rows = self._as_stored(kept).union(_by_folder(rows, self.partition_by))
+        with preferring(rows.sparkSession, _FILE_SETTINGS):
+            rows.write.parquet(path, partitionBy=list(self.partition_by), compression="zstd")
+
     def _publish(self, stage: Location, batch: str) -> None:
-        self._save(self._staged_rows(stage), "overwrite", "static" if batch == _WHOLE_TABLE else "dynamic")
+        rows, bulk = self._staged_rows(stage), None
+        if self.partition_by and (stage / "rows").has_entry(f"{self.partition_by[0]}="):
+            rows, bulk = _split_off_bulk(rows, self.partition_by)
+        self._save(rows, "overwrite", "static" if batch == _WHOLE_TABLE else "dynamic", bulk=bulk)
         if batch not in ("", _WHOLE_TABLE):
             self.finish_load(batch)
         (stage / _PUBLISHED).mark()
@@ -261,7 +288,8 @@ class StoredTable:
         return found
 
     def _staged_rows(self, stage: Location) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet((stage / "rows").path)
+        with preferring(self.spark, _FILE_SETTINGS):
+            return self.spark.read.schema(self.schema).parquet((stage / "rows").path)
 
     def _folder_values(self) -> list[str]:
         prefix = f"{self.partition_by[0]}="
@@ -280,14 +308,24 @@ class StoredTable:
     def _no_rows(self) -> DataFrame:
         return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)).limit(0)
 
+    def _format_options(self) -> dict[str, str]:
+        return {}
+
     def _save(
-        self, rows: DataFrame, mode: str, overwrite_scope: str, encode: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        rows: DataFrame,
+        mode: str,
+        overwrite_scope: str,
+        encode: Callable[[DataFrame], DataFrame] | None = None,
+        bulk: DataFrame | None = None,
     ) -> None:
         if self.partition_by:
             rows = _by_folder(self._with_date(rows), self.partition_by)
         rows = self._as_stored(encode(rows) if encode else rows)
+        if bulk is not None:
+            rows = rows.unionByName(bulk)
         writer = rows.write.partitionBy(*self.partition_by).option("partitionOverwriteMode", overwrite_scope)
         # Hadoop commits all task output that it finds under this number, even what a killed job left behind.
         writer = writer.option("mapreduce.job.application.attempt.id", randbits(31))
         with preferring(rows.sparkSession, _FILE_SETTINGS):
-            writer.save(self.location.path, self.file_format, mode)
+            writer.save(self.location.path, self.file_format, mode, **self._format_options())
