@@ -24,14 +24,18 @@ def hourly_page_views(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """The ``views`` per lake folder and hour, which begins at ``occurred_at``. Only changed folders are read."""
     # Fingerprints come first, so a file that arrives in between makes the next run count its folder again.
     folders = lake.fingerprints(PAGE_VIEW)
-    hour = period_start("timestamp", HOUR).alias("occurred_at")
-    counts = lake.raw_tables().page_views.groupBy(*DATE_FOLDERS, hour).agg(F.count("*").alias("views"))
     if folders is None:
-        return counts
+        return _count_by_hour(lake.raw_tables().page_views)
 
     table = warehouse[FOLDER_HOURS]
     changed = folders.join(table.read(), folders.columns, "left_anti")
-    new_counts = in_folders_of(counts, changed, DATE_FOLDERS).join(folders, list(DATE_FOLDERS))
+    views = lake.latest_in(PAGE_VIEW, lambda copies: in_folders_of(copies, changed, DATE_FOLDERS))
+    new_counts = _count_by_hour(views).join(folders, list(DATE_FOLDERS))
     # These few dozen rows per folder go into one file, which appears whole or not at all.
     table.append(new_counts.repartition(1))
     return table.read().join(folders, folders.columns, "left_semi")
+
+
+def _count_by_hour(views: DataFrame) -> DataFrame:
+    hour = period_start("timestamp", HOUR).alias("occurred_at")
+    return views.groupBy(*DATE_FOLDERS, hour).agg(F.count("*").alias("views"))

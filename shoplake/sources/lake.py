@@ -9,6 +9,7 @@ ingestion just appends the new copy, readers take the latest one, and compaction
 
 from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
+from functools import partial
 from itertools import compress
 from math import inf
 
@@ -19,7 +20,7 @@ from shoplake.functions.jsontext import extended, json_object
 from shoplake.functions.times import DAY, instant, period_number
 from shoplake.operators.joins import lookup
 from shoplake.operators.ranking import greatest_per_key
-from shoplake.operators.repeats import split_repeated
+from shoplake.operators.repeats import fold_repeated, split_repeated
 from shoplake.schema import DATE_FOLDERS, EVENT_COLUMNS, EVENT_FIELDS, EVENT_TYPES, RAW_COLUMNS, UNKNOWN_EVENT_ID
 from shoplake.sources.bodies import IMPORTED, MESSAGE_ID, STORED_AT, parse_bodies, parse_id, read_bodies
 from shoplake.sources.files import Location
@@ -103,7 +104,8 @@ class Lake:
         for marker in compress(oddities, rows.agg(*map(F.bool_or, oddities.values())).first()):
             marker.mark()
         if keep_greatest:
-            rows = greatest_per_key(rows, _address(), [*keep_greatest, *EVENT_COLUMNS])
+            greatest = partial(greatest_per_key, keys=_address(), by=[*keep_greatest, *EVENT_COLUMNS])
+            rows = fold_repeated(rows, _address(), greatest)
         self._add_rows(rows)
 
     def add(self, events: DataFrame, load: str) -> None:
@@ -178,6 +180,11 @@ class Lake:
             return RawTables(lambda kind: _raw_rows(self._copies_of(kind)), in_order)
         return LakeTables(self, lambda kind: _raw_rows(_latest(self._copies_of(kind))), in_order)
 
+    def latest_in(self, event_type: str, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows of a raw table in the folders that ``pick`` keeps. Only events with several copies are shuffled."""
+        copies = pick(self._copies_of(event_type).withColumns(_folder_numbers()))
+        return _raw_rows(fold_repeated(copies, _address(), _latest))
+
     def has_spelled_prices(self) -> bool:
         """Whether history was imported with prices that are NaN or infinite, which JSON can only spell as strings."""
         return self._not_finite.exists()
@@ -224,6 +231,12 @@ class LakeTables(RawTables):
         super().__init__(load, in_lake)
         self.lake = lake
 
+    def in_folders(self, pick: Callable[[DataFrame], DataFrame]) -> RawTables:
+        return RawTables(partial(self.lake.latest_in, pick=pick), self.in_lake)
+
+    def materialized(self) -> RawTables:
+        return self.in_folders(lambda rows: rows).materialized()
+
 
 def _arrival() -> Column:
     """A message's arrival as a JSON object. Its fields go last in the line, so no client can supply its own."""
@@ -274,8 +287,8 @@ def _line_address() -> list[Column | str]:
 def _latest(copies: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
     """A message outranks imported history, and a later copy an earlier one. History that still ties goes by content."""
     from_message = F.col(MESSAGE_ID).isNotNull()
-    content = F.when(~from_message, F.struct(*dict.fromkeys((*ties, *EVENT_COLUMNS))))
-    return greatest_per_key(copies, _address(), [from_message, STORED_AT, MESSAGE_ID, content])
+    content = dict.fromkeys((*ties, *EVENT_COLUMNS))
+    return greatest_per_key(copies, _address(), [from_message, STORED_AT, MESSAGE_ID, *content])
 
 
 def _latest_lines(lines: DataFrame, ties: Sequence[str] = ()) -> DataFrame:

@@ -57,19 +57,19 @@ class RawTables:
         """The rows of each table that meet ``condition``."""
         return RawTables(lambda kind: self[kind].where(condition), self.in_lake)
 
+    def in_folders(self, pick: Callable[[DataFrame], DataFrame]) -> "RawTables":
+        """The rows that ``pick`` keeps of each table, going by ``year``, ``month`` and ``day`` alone."""
+        return RawTables(lambda kind: pick(self[kind]), self.in_lake)
+
     def since(self, start: int) -> "RawTables":
         """The events that happened at or after ``start``, in microseconds since the epoch."""
-        condition = F.col("timestamp") >= instant(start)
-        if self.in_lake:
-            condition &= F.unix_date(folder_date()) >= start // micros(DAY) - 1
-        return self.where(condition)
+        near = self._near(F.unix_date(folder_date()) >= start // micros(DAY) - 1)
+        return near.where(F.col("timestamp") >= instant(start))
 
     def on_days(self, days: Collection[int]) -> "RawTables":
         """The events of one or more UTC dates, given as days since the epoch."""
-        condition = period_number("timestamp", DAY).isin(list(days))
-        if self.in_lake:
-            condition &= F.unix_date(folder_date()).isin({day + offset for day in days for offset in (-1, 0, 1)})
-        return self.since(min(days) * micros(DAY)).where(condition)
+        near = self._near(F.unix_date(folder_date()).isin({day + offset for day in days for offset in (-1, 0, 1)}))
+        return near.since(min(days) * micros(DAY)).where(period_number("timestamp", DAY).isin(list(days)))
 
     def materialized(self) -> "RawTables":
         """The same rows in Parquet files, for several jobs that would each parse and deduplicate the JSON."""
@@ -82,6 +82,9 @@ class RawTables:
         for kind in EVENT_TYPES:
             self[kind].createOrReplaceTempView(table_name(kind))
 
+    def _near(self, folders: Column) -> "RawTables":
+        return self.in_folders(lambda rows: rows.where(folders)) if self.in_lake else self
+
 
 class MixedRawTables(RawTables):
     """Raw tables over one DataFrame that holds all types, which is read once however many are asked for."""

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from shoplake.ingestion.jobs import keep_up
 from shoplake.operators.ranking import greatest_per_key
 from shoplake.operators.repeats import fold_repeated
+from shoplake.plans.hourly import hourly_page_views
+from shoplake.plans.incremental import days_of
 from shoplake.sources.lake import Lake
 from tests.builders import body, data_files, event, frame, message, raw_tables, topic_frame, utc
 from tests.compare import assert_same_rows
@@ -68,3 +70,13 @@ def test_an_emptied_folder_of_compressed_files_is_removed(spark):
     lake.import_history(raw_tables(spark, HISTORY[:1]))
     lake.erase(frame(spark, [("u",)], "user_id string"))
     assert not files_of(lake)
+
+
+def test_loading_a_lake_and_reading_it_for_the_warehouse_rank_only_copies(spark, lake, warehouse, ranked):
+    history = raw_tables(spark, HISTORY)
+    lake.import_history(history, keep_greatest=["stored_at"])
+    lake.import_history(raw_tables(spark, HISTORY[:1]))
+    for raw in (lake.raw_tables().materialized(), lake.raw_tables().on_days(days_of(history)["page_view"])):
+        assert_same_rows(raw.page_views.select("event_id", "price"), list(PRICES.items()))
+    assert_same_rows(hourly_page_views(lake, warehouse).select("views"), [(EVENTS - 1,), (1,)])
+    assert max(ranked) == 2
