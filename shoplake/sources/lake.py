@@ -139,8 +139,9 @@ class Lake:
             folders = folders.where(folder_date().isin(list(days)))
         few_files = F.when(F.col("bytes") < TINY_FILE_BYTES, 1).otherwise(2)
         is_scattered = (F.col("files") > few_files) & (F.col("bytes") < F.col("files") * SMALL_FILE_BYTES)
-        copies = _copies(self._lines.in_partitions_of(folders.where(~is_scattered))).groupBy(*_address()).count()
-        repeated = copies.where(F.col("count") > 1).select("folder_type", *DATE_FOLDERS)
+        lines = self._lines.in_partitions_of(folders.where(~is_scattered))
+        copies = lines.groupBy(*_FOLDERS, F.xxhash64(*_line_address())).count()
+        repeated = copies.where(F.col("count") > 1).select(*_FOLDERS)
         untidy = self._lines.in_partitions_of(folders.where(is_scattered).select(*_FOLDERS).union(repeated))
         lone, contested = split_repeated(untidy, _line_address())
         self._lines.rewrite(_latest_lines(contested, ties), kept=lone)

@@ -1,5 +1,6 @@
 """Rewrites and reads move only the rows that have copies. All events and messages are made up for the tests."""
 
+from datetime import date
 from hashlib import sha256
 from pathlib import Path
 from urllib.parse import urlparse
@@ -7,7 +8,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.ingestion.jobs import keep_up
+from shoplake.ingestion.jobs import ingest, keep_up
 from shoplake.operators.ranking import greatest_per_key
 from shoplake.operators.repeats import fold_repeated
 from shoplake.plans.hourly import hourly_page_views
@@ -80,3 +81,16 @@ def test_loading_a_lake_and_reading_it_for_the_warehouse_rank_only_copies(spark,
         assert_same_rows(raw.page_views.select("event_id", "price"), list(PRICES.items()))
     assert_same_rows(hourly_page_views(lake, warehouse).select("views"), [(EVENTS - 1,), (1,)])
     assert max(ranked) == 2
+
+
+def test_compacting_an_oddly_named_folder_ranks_only_copies_and_needs_no_second_rewrite(spark, lake, ranked):
+    bodies = [body(name, "2026-01-05", "a=b %2F+", price=1) for name in IDS]
+    bodies.append({**bodies[0], "price": 2})
+    ingest(topic_frame(spark, [message(number, content) for number, content in enumerate(bodies)]), lake)
+    lake.compact([date(2026, 1, 5)])
+    assert_same_rows(lake.copies().select("event_id", "price"), list(PRICES.items()))
+    assert ranked == [2]
+
+    compacted = files_of(lake)
+    lake.compact([date(2026, 1, 5)])
+    assert len(compacted) == 2 and files_of(lake) == compacted
