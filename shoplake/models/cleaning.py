@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.columns import aliased
 from shoplake.functions.times import utc_date
+from shoplake.operators.repeats import fold_repeated
 from shoplake.schema import DEVICES, LOCATIONS, RAW_COLUMNS, RAW_SCHEMA
 from shoplake.sources.keyed import KeyedSpec
 from shoplake.sources.raw import RawTables
@@ -28,14 +29,8 @@ def cleaned(raw: RawTables, catalog: DataFrame) -> DataFrame:
     Ids and codes are trimmed and put in one case. Unlisted devices and countries and prices that are not
     positive become null, and a listed product gets its name and category from the catalog.
     """
-    last_copy = F.max(F.struct(*dict.fromkeys(("stored_at", *RAW_COLUMNS))))
-    winners = (
-        raw.events(type_column="table_type")
-        .where(has_id())
-        .groupBy("table_type", "event_id")
-        .agg(last_copy.alias("winner"), F.count("*").alias("copies"))
-        .select("table_type", "winner.*", "copies")
-    )
+    rows = raw.events(type_column="table_type").where(has_id()).select("table_type", *RAW_COLUMNS)
+    winners = fold_repeated(rows.withColumn("copies", F.lit(1)), ["table_type", "event_id"], _last_copies)
     price = F.col("price")
     events = winners.withColumns(
         {
@@ -54,6 +49,15 @@ def cleaned(raw: RawTables, catalog: DataFrame) -> DataFrame:
     return renamed.drop("entry", "table_type", "timestamp", "year", "month", "day")
 
 
+def _last_copies(rows: DataFrame) -> DataFrame:
+    last_copy = F.max(F.struct(*dict.fromkeys(("stored_at", *RAW_COLUMNS))))
+    return (
+        rows.groupBy("table_type", "event_id")
+        .agg(last_copy.alias("winner"), F.count("*").alias("copies"))
+        .select("table_type", "winner.*", "copies")
+    )
+
+
 def _in_case(column: str, letters: str) -> Column:
     return F.nullif(F.translate(F.trim(column), letters.swapcase(), letters), F.lit(""))
 
@@ -76,5 +80,6 @@ CLEAN_EVENTS = KeyedSpec(
         price double, ad_source string, campaign_id string, copies bigint, stored_at timestamp""",
     partition_by=("date_key",),
     fold=_last_stored,
+    key=_KEY,
 )
 EVENTS_WITHOUT_ID = TableSpec(name="events_without_id", schema=f"{RAW_SCHEMA}, load string", partition_by=("load",))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.operators.repeats import fold_repeated, split_repeated
 from shoplake.sources.warehouse import TableSpec, Warehouse
 
 LOAD = "load"
@@ -15,9 +16,13 @@ _COMPACTED = "compacted"
 
 @dataclass(frozen=True, kw_only=True)
 class KeyedSpec(TableSpec):
-    """A keyed table. ``fold`` reduces any rows to one per key, with the same result however it is applied in parts."""
+    """A keyed table. ``fold`` reduces any rows to one per key, with the same result however it is applied in parts.
+
+    If most keys have one row, which ``fold`` leaves as it is, name the ``key``: only the others are then shuffled.
+    """
 
     fold: Callable[[DataFrame], DataFrame]
+    key: tuple[str, ...] = ()
 
 
 class KeyedTable:
@@ -30,13 +35,13 @@ class KeyedTable:
     def __init__(self, warehouse: Warehouse, spec: KeyedSpec):
         partition_by = (*spec.partition_by, LOAD)
         layout = TableSpec(name=spec.name, schema=f"{spec.schema}, {LOAD} string", partition_by=partition_by)
-        self._fold = spec.fold
+        self._spec = spec
         self._table = warehouse[layout]
         self.notes = self._table.notes
 
     def read(self) -> DataFrame:
         """The current row of every key. A load shows wholly or not at all."""
-        finished = self._table.read(~F.col(LOAD).isin(self._table.unfinished_loads())).drop(LOAD)
+        finished = self._finished_rows()
         return self._fold(finished).select(*finished.columns)
 
     def applied_loads(self) -> list[str]:
@@ -63,5 +68,16 @@ class KeyedTable:
     def compact(self) -> None:
         """Store one row per key, so that reading is cheap again and plain Parquet readers see the current rows."""
         self._table.recover()
-        if self.applied_loads():
-            self._table.rewrite_all(self.read().withColumn(LOAD, F.lit(_COMPACTED)))
+        if not self.applied_loads():
+            return
+        rows, kept, load = self._finished_rows(), None, F.lit(_COMPACTED)
+        if self._spec.key:
+            lone, rows = split_repeated(rows, self._spec.key)
+            kept = lone.withColumn(LOAD, load)
+        self._table.rewrite_all(self._spec.fold(rows).withColumn(LOAD, load), kept)
+
+    def _finished_rows(self) -> DataFrame:
+        return self._table.read(~F.col(LOAD).isin(self._table.unfinished_loads())).drop(LOAD)
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        return fold_repeated(rows, self._spec.key, self._spec.fold) if self._spec.key else self._spec.fold(rows)

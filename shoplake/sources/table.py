@@ -212,11 +212,11 @@ class StoredTable:
             self._publish(stage, batch)
         stage.remove()
 
-    def rewrite_all(self, rows: DataFrame) -> None:
+    def rewrite_all(self, rows: DataFrame, kept: DataFrame | None = None) -> None:
         """Like :meth:`rewrite`, for the whole table, whose ``notes`` must lie outside it."""
         if self.notes is self.location:
             raise ValueError(f"replacing all of {self.location.path} would lose its stages and markers")
-        self.rewrite(rows, _WHOLE_TABLE)
+        self.rewrite(rows, _WHOLE_TABLE, kept)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str = "") -> bool:
         """Upsert: fold ``changes`` into the partitions that they fall in.

@@ -1,5 +1,6 @@
 """Rewrites and reads move only the rows that have copies. All events and messages are made up for the tests."""
 
+from dataclasses import replace
 from datetime import date
 from hashlib import sha256
 from pathlib import Path
@@ -9,10 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake.ingestion.jobs import ingest, keep_up
+from shoplake.models.cleaning import CLEAN_EVENTS, cleaned
 from shoplake.operators.ranking import greatest_per_key
 from shoplake.operators.repeats import fold_repeated
 from shoplake.plans.hourly import hourly_page_views
 from shoplake.plans.incremental import days_of
+from shoplake.schema import CATALOG_SCHEMA
+from shoplake.sources.keyed import KeyedTable
 from shoplake.sources.lake import Lake
 from tests.builders import body, data_files, event, frame, message, raw_tables, topic_frame, utc
 from tests.compare import assert_same_rows
@@ -94,3 +98,20 @@ def test_compacting_an_oddly_named_folder_ranks_only_copies_and_needs_no_second_
     compacted = files_of(lake)
     lake.compact([date(2026, 1, 5)])
     assert len(compacted) == 2 and files_of(lake) == compacted
+
+
+def test_clean_events_are_folded_only_where_they_have_copies(spark, warehouse):
+    folded = []
+
+    def counting(rows):
+        folded.append(rows.count())
+        return CLEAN_EVENTS.fold(rows)
+
+    table = KeyedTable(warehouse, replace(CLEAN_EVENTS, fold=counting))
+    moved = event("page_view", "2026-01-09", event_id=IDS[0])
+    for load, events in {"first": HISTORY, "second": [moved]}.items():
+        table.upsert(cleaned(raw_tables(spark, events), frame(spark, [], CATALOG_SCHEMA)), load)
+    table.compact()
+    expected = [(IDS[0], date(2026, 1, 9), 3), *((name, date(2026, 1, 5), 1) for name in IDS[1:])]
+    assert_same_rows(table.read().select("event_id", "date_key", "copies"), expected)
+    assert max(folded) == 2
