@@ -120,7 +120,7 @@ class Lake:
 
     def upsert(self, events: DataFrame) -> None:
         """Merge events in, leaving one per address in the folders that they fall in. Others stay untouched."""
-        self._lines.merge(_message_lines(events), _latest_lines)
+        self._lines.merge(_message_lines(events), _latest_lines, key=_line_address())
 
     def compact(self, days: Collection[date] | None = None, ties: Sequence[str] = ()) -> None:
         """Rewrite folders into few files with one copy per address: those of some ``days``, or else all that need it.

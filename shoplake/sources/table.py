@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoplake.functions.columns import ColumnOrName
 from shoplake.functions.times import utc_date
 from shoplake.operators.joins import lookup
+from shoplake.operators.repeats import split_repeated
 from shoplake.session import preferring
 from shoplake.sources.files import Location
 from shoplake.sources.scratch import cached
@@ -218,19 +220,28 @@ class StoredTable:
             raise ValueError(f"replacing all of {self.location.path} would lose its stages and markers")
         self.rewrite(rows, _WHOLE_TABLE, kept)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str = "") -> bool:
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        batch: str = "",
+        key: Sequence[ColumnOrName] = (),
+    ) -> bool:
         """Upsert: fold ``changes`` into the partitions that they fall in.
 
         ``combine`` gets those partitions' rows together with the changes and returns one row per key.
         If it adds things up, name the ``batch``: it is then applied exactly once, and sending it
-        again only returns False.
+        again only returns False. Given the ``key``, stored rows that are alone with theirs are kept as they are.
         """
         self.recover()
         if self.has_applied(batch):
             return False
         if self.has_files():
             with cached(changes):
-                self.rewrite(combine(self.in_partitions_of(changes).unionByName(changes)), batch)
+                stored, kept = self.in_partitions_of(changes), None
+                if key:
+                    kept, stored = split_repeated(stored, key, among=stored.unionByName(changes))
+                self.rewrite(combine(stored.unionByName(changes)), batch, kept)
         else:
             self.rewrite(combine(changes), batch)
         return True

@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.ingestion.jobs import ingest, keep_up
+from shoplake.ingestion.jobs import ingest, keep_up, merge_backlog
 from shoplake.models.cleaning import CLEAN_EVENTS, cleaned
 from shoplake.operators.ranking import greatest_per_key
 from shoplake.operators.repeats import fold_repeated
@@ -115,3 +115,10 @@ def test_clean_events_are_folded_only_where_they_have_copies(spark, warehouse):
     expected = [(IDS[0], date(2026, 1, 9), 3), *((name, date(2026, 1, 5), 1) for name in IDS[1:])]
     assert_same_rows(table.read().select("event_id", "date_key", "copies"), expected)
     assert max(folded) == 2
+
+
+def test_a_backlog_is_ranked_only_against_the_events_that_have_copies(spark, lake, ranked):
+    lake.import_history(raw_tables(spark, HISTORY))
+    merge_backlog(topic_frame(spark, [CORRECTION, message(2, body("new", "2026-01-05", "page_view", price=5))]), lake)
+    assert_same_rows(lake.copies().select("event_id", "price"), list({**PRICES, IDS[1]: 9.0, "new": 5.0}.items()))
+    assert ranked == [5] and len(files_of(lake)) == 2
