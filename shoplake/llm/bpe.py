@@ -4,6 +4,7 @@ A task splits a block of documents into words and keeps each distinct word once.
 bytes of these words by rank, looking pairs up in a literal map, and each document gathers the ids of its
 words. No text is shuffled, so neither frequent words nor the size of the corpus matter. The words that
 most blocks have in common are folded once beforehand, and a bounded table of them is sent to all tasks.
+The ids of consecutive common words reach Spark as one *run*, so its lambdas are called only around rare words.
 
 During the fold a word is a string with one *symbol* per token: the code point that lies ``rank`` past
 U+10000. All symbols take four bytes and sort by rank, and ``replace`` applies a merge to a whole word.
@@ -17,18 +18,21 @@ from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.arrays import blocks
+from shoplake.llm.arrays import blocks, joined_bytes
 from shoplake.llm.documents import IDENTITY, measured
 from shoplake.llm.expressions import let
 from shoplake.llm.splitting import SPLIT_PATTERN, split_words
 
 _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES = 4
+# Follows the symbols of a word that has no merge left. It is too short to be read as a symbol.
+_FINISHED = b"."
 # Spark searches a map from its first key on, so the rank map is an array of this many tiny maps.
 _MAP_BUCKETS = 2**14
 _BUCKETS_PER_PAGE = 32
@@ -69,63 +73,95 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, max_common_words: int = 2**2
     ``max_common_words`` bounds the broadcast table, and affects only speed.
     """
     corpus, pattern, rank_map = measured(docs), vocabulary.pattern, _rank_map(vocabulary)
+    alphabet = _alphabet(vocabulary)
     texts = corpus.rows.withColumn("text", F.make_valid_utf8("text"))
     sample = texts.where(F.pmod(F.xxhash64(*IDENTITY), F.lit(corpus.text_bytes + 1)) < _SAMPLE_BYTES)
 
     def with_ids(rank_map: Column) -> Column:
-        return F.transform("words", lambda word: F.struct(word, _ids(word, vocabulary, rank_map)))
+        return F.zip_with("words", "spelled", lambda word, spelled: F.struct(word, _ids(spelled, rank_map)))
 
-    folded = _common_words(sample, pattern, max_common_words).select(F.inline(let(rank_map, with_ids)))
-    common = docs.sparkSession.sparkContext.broadcast(folded.toDF("word", "ids").toArrow())
+    folded = _common_words(sample, pattern, alphabet, max_common_words).select(F.inline(let(rank_map, with_ids)))
+    common = docs.sparkSession.sparkContext.broadcast(folded.toDF("word", "ids").toArrow().combine_chunks())
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_block_row(block, pattern, common.value) for block in blocks(batches))
+        return (_block_row(block, pattern, alphabet, common.value) for block in blocks(batches))
 
-    def ids_of_words(rank_map: Column) -> Column:
-        return F.zip_with("words", "known", lambda word, known: F.coalesce(known, _ids(word, vocabulary, rank_map)))
+    def ids_of_pieces(rank_map: Column) -> Column:
+        return F.concat(F.transform("words", lambda word: _ids(word, rank_map)), "runs")
 
-    def documents(word_ids: Column) -> Column:
+    def documents(piece_ids: Column) -> Column:
         def gather(identifier: Column, codes: Column) -> Column:
-            ids = F.flatten(F.transform(codes, lambda code: F.get(word_ids, code)))
-            return F.struct(identifier.alias("doc_id"), ids.alias("token_ids"))
+            pieces = F.transform(codes, lambda code: F.get(piece_ids, code))
+            return F.struct(identifier.alias("doc_id"), pieces.alias("pieces"))
 
         return F.zip_with("doc_ids", "codes", gather)
 
-    schema = "doc_ids array<bigint>, codes array<array<int>>, words array<binary>, known array<array<int>>"
-    return texts.mapInArrow(split, schema).select(F.inline(let(let(rank_map, ids_of_words), documents)))
+    schema = "doc_ids array<bigint>, codes array<array<int>>, words array<binary>, runs array<array<int>>"
+    gathered = texts.mapInArrow(split, schema).select(F.inline(let(let(rank_map, ids_of_pieces), documents)))
+    # Outside a lambda this is generated code, which makes no object for each id.
+    return gathered.select("doc_id", F.flatten("pieces").alias("token_ids"))
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of ids stands for. Null gives null; an id without a token gives those of U+FFFD."""
     encoded = {rank: base64.b64encode(token).decode() for token, rank in vocabulary.ranks.items()}
     pieces = _json([encoded.get(rank) for rank in range(max(encoded) + 1)])
-    pieces = F.from_json(pieces, "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(token_ids, lambda token: F.get(pieces, token)), "", "�").cast("binary")
+    pieces = F.from_json(pieces, "array<binary>")
+    # Spark copies each string that a lambda returns, but no binary value.
+    found = F.transform(token_ids, lambda token: F.get(pieces, token)).cast("array<string>")
+    return F.array_join(found, "", "�").cast("binary")
 
 
-def _common_words(sample: DataFrame, pattern: str, count: int) -> DataFrame:
-    """The ``count`` short ``words`` that the most blocks of a sample have, as a few arrays."""
+def _common_words(sample: DataFrame, pattern: str, alphabet: np.ndarray, count: int) -> DataFrame:
+    """The ``count`` short ``words`` that the most blocks of a sample have, as a few arrays, also ``spelled``."""
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch({"word": split_words(block["text"], pattern)[0]}) for block in blocks(batches))
 
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lists in (batch["words"] for batch in batches):
+            spelled = pa.ListArray.from_arrays(lists.offsets, _spelled(lists.values, alphabet))
+            yield pa.record_batch({"words": lists.cast(spelled.type), "spelled": spelled})
+
     words = sample.mapInArrow(distinct_words, "word binary").where(F.length("word") <= _COMMON_WORD_BYTES)
     most_common = words.groupBy("word").count().orderBy(F.desc("count")).limit(count)
     parts = most_common.withColumn("part", F.pmod(F.hash("word"), F.lit(_COMMON_WORD_PARTS)))
-    return parts.repartition(_COMMON_WORD_PARTS, "part").groupBy("part").agg(F.collect_list("word").alias("words"))
+    arrays = parts.repartition(_COMMON_WORD_PARTS, "part").groupBy("part").agg(F.collect_list("word").alias("words"))
+    return arrays.mapInArrow(spell, "words array<binary>, spelled array<binary>")
+
 
+def _block_row(block: pa.RecordBatch, pattern: str, alphabet: np.ndarray, common: pa.Table) -> pa.RecordBatch:
+    """One row for a block: its distinct rare ``words`` in symbols, and the ids of its ``runs`` of common words.
 
-def _block_row(block: pa.RecordBatch, pattern: str, common: pa.Table) -> pa.RecordBatch:
-    """One row for a block: its distinct ``words``, their ids where ``known``, and the ``codes`` of each document."""
+    The ``codes`` of a document point to its pieces, counting first through the words and then through the runs.
+    """
     words, codes = split_words(block["text"], pattern)
     # The block's words are hashed and the common ones probe them, since these are several times as many.
     places = pc.index_in(common["word"], words)
-    known = common["ids"].filter(places.is_valid()).combine_chunks()
-    known = known.take(pc.index_in(pa.array(range(len(words)), pa.int32()), places.drop_null().combine_chunks()))
-    columns = {"doc_ids": block["doc_id"], "codes": codes, "words": words, "known": known}
+    rows = np.full(len(words), -1)
+    rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid().to_numpy())
+    is_rare = rows < 0
+    codes, runs = _joined_runs(codes, common["ids"].take(pa.array(rows, mask=is_rare)).combine_chunks(), is_rare)
+    rare = _spelled(words.filter(is_rare), alphabet)
+    columns = {"doc_ids": block["doc_id"], "codes": codes, "words": rare, "runs": runs}
     return pa.record_batch({name: pa.ListArray.from_arrays([0, len(cells)], cells) for name, cells in columns.items()})
 
 
+def _joined_runs(codes: pa.ListArray, known: pa.ListArray, is_rare: np.ndarray) -> tuple[pa.ListArray, pa.ListArray]:
+    """Turn the codes of words into those of pieces, and give the ids of the pieces that are runs of common words."""
+    words, borders = codes.values.to_numpy(), codes.offsets.to_numpy()
+    rare_at = np.flatnonzero(is_rare[words])
+    is_cut = np.zeros(len(words) + 1, bool)
+    is_cut[borders] = is_cut[rare_at] = is_cut[rare_at + 1] = True
+    starts = np.flatnonzero(is_cut[:-1])
+    firsts = words[starts]
+    is_run = ~is_rare[firsts]
+    pieces = np.where(is_run, is_rare.sum() + np.cumsum(is_run), np.cumsum(is_rare)[firsts]) - 1
+    ids = known.take(words)
+    runs = pa.ListArray.from_arrays(ids.offsets.take(np.append(starts[is_run], len(words))), ids.values)
+    return pa.ListArray.from_arrays(np.searchsorted(starts, borders).astype(np.int32), pieces.astype(np.int32)), runs
+
+
 def _json(value: list) -> Column:
     return F.lit(json.dumps(value, ensure_ascii=False, separators=(",", ":")))
 
@@ -134,6 +170,18 @@ def _symbol(rank: int) -> str:
     return chr(_FIRST_SYMBOL + rank)
 
 
+def _alphabet(vocabulary: Vocabulary) -> np.ndarray:
+    """For each byte, the four bytes of its symbol as one integer."""
+    return np.frombuffer("".join(_symbol(vocabulary.ranks[bytes([byte])]) for byte in range(256)).encode(), np.uint32)
+
+
+def _spelled(words: pa.Array, alphabet: np.ndarray) -> pa.Array:
+    """Words as the fold starts on them, with a symbol for each byte."""
+    data, offsets = joined_bytes(words)
+    buffers = [None, pa.py_buffer(offsets * _SYMBOL_BYTES), pa.py_buffer(alphabet[data])]
+    return pa.Array.from_buffers(pa.large_binary(), len(words), buffers).cast(pa.binary())
+
+
 def _rank_map(vocabulary: Vocabulary) -> Column:
     """For the two symbols that each token is merged from, their *merge*: the token's symbol followed by the two."""
     ranks = vocabulary.ranks
@@ -158,35 +206,29 @@ def _parts(token: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
     return parts
 
 
-def _ids(word: Column, vocabulary: Vocabulary, rank_map: Column) -> Column:
-    """Fold merges over the bytes of a word, the least rank first, until no two neighbours spell a token."""
+def _ids(word: Column, rank_map: Column) -> Column:
+    """Fold merges over the symbols of a word, the least rank first, until no two neighbours spell a token."""
 
     def runs(symbols: Column, count: int) -> Column:
         width = count * _SYMBOL_BYTES
         starts = F.sequence(F.lit(1), F.length(symbols) - (width - 1), F.lit(_SYMBOL_BYTES))
         return F.transform(starts, lambda start: F.substring(symbols, start, width))
 
-    def state(symbols: Column, merging: bool) -> Column:
-        return F.struct(symbols.cast("binary").alias("symbols"), F.lit(merging).alias("merging"))
-
-    def merge_of(pair: Column) -> Column:
-        return F.get(rank_map, F.crc32(pair).bitwiseAND(_MAP_BUCKETS - 1))[pair]
-
-    def step(before: Column, _: Column) -> Column:
-        symbols = before["symbols"]
+    def lesser_merge(least: Column, pair: Column) -> Column:
+        return F.least(least, F.get(rank_map, F.crc32(pair).bitwiseAND(_MAP_BUCKETS - 1))[pair])
 
+    def step(symbols: Column, _: Column) -> Column:
         def apply(merge: Column) -> Column:
             token, pair = F.substring(merge, 1, _SYMBOL_BYTES), F.substring(merge, _SYMBOL_BYTES + 1, 2 * _SYMBOL_BYTES)
             replaced = F.replace(*(part.cast("string") for part in (symbols, pair, token)))
-            return F.when(merge.isNull(), state(symbols, False)).otherwise(state(replaced, True))
+            return F.when(merge.isNull(), F.concat(symbols, F.lit(_FINISHED))).otherwise(replaced.cast("binary"))
 
-        least_merge = F.array_min(F.transform(runs(symbols, 2), merge_of))
-        has_pairs = before["merging"] & (F.length(symbols) > _SYMBOL_BYTES)
-        return F.when(has_pairs, let(least_merge, apply)).otherwise(before)
+        size = F.length(symbols)
+        has_pairs = (size.bitwiseAND(_SYMBOL_BYTES - 1) == 0) & (size > _SYMBOL_BYTES)
+        merged = F.aggregate(runs(symbols, 2), F.lit(None).cast("binary"), lesser_merge, apply)
+        return F.when(has_pairs, merged).otherwise(symbols)
 
-    def finish(last: Column) -> Column:
-        return F.transform(runs(last["symbols"], 1), lambda symbol: F.ascii(symbol.cast("string")) - _FIRST_SYMBOL)
+    def finish(symbols: Column) -> Column:
+        return F.transform(runs(symbols, 1), lambda symbol: F.ascii(symbol.cast("string")) - _FIRST_SYMBOL)
 
-    byte_symbols = "".join(_symbol(vocabulary.ranks[bytes([byte])]) for byte in range(256))
-    spelled = F.translate(F.decode(word, "ISO-8859-1"), bytes(range(256)).decode("latin-1"), byte_symbols)
-    return F.aggregate(F.sequence(F.lit(1), F.length(word)), state(spelled, True), step, finish)
+    return F.aggregate(F.sequence(F.lit(1), F.length(word), F.lit(_SYMBOL_BYTES)), word, step, finish)

@@ -41,13 +41,19 @@ def _matches(texts: pa.Array, pattern: str) -> pa.ListArray:
 
 
 def _stretches(texts: pa.Array) -> pa.ListArray:
-    """Cut texts before each space beside a printable ASCII character, where ``SPLIT_PATTERN`` always cuts too."""
+    """Cut texts where ``SPLIT_PATTERN`` always cuts too.
+
+    That is before each space beside a printable ASCII character, and between an ASCII letter and
+    a following ASCII character that is no letter.
+    """
     data, offsets = joined_bytes(texts)
     is_printable = (data > ord(" ")) & (data <= ord("~"))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-2] = (data[1:-1] == ord(" ")) & (is_printable[:-2] | is_printable[2:])
     # What follows the last space of a text belongs to another text, and says nothing about that space.
     is_cut[offsets[1:] - 1] = False
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     stretches = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))

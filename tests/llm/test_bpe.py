@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shoplake.llm import bpe
+from shoplake.llm import bpe, splitting
 from shoplake.llm.splitting import SPLIT_PATTERN, split_words
 from tests.compare import assert_same_rows
 from tests.llm.brute_force import library_encoding
@@ -60,11 +60,42 @@ def test_words_are_the_matches_of_the_pattern(texts, pattern):
     assert found == [regex.findall(pattern, text) for text in texts]
 
 
+def test_the_pattern_runs_on_punctuation_once_and_not_for_each_word_before_it(monkeypatch):
+    seen, matches = [], splitting._matches
+
+    def recording(texts: pa.Array, pattern: str) -> pa.ListArray:
+        seen.extend(texts.to_pylist())
+        return matches(texts, pattern)
+
+    monkeypatch.setattr(splitting, "_matches", recording)
+    split_words(pa.array(["One, two, three. Four, five."]), SPLIT_PATTERN)
+    assert seen == [",", "."]
+
+
 def test_lower_ranks_merge_first_and_ties_merge_from_the_left(spark):
     encoded = bpe.encode(frame(spark, [(1, "aaa"), (2, "aab"), (3, "aaab")]), TINY)
     assert_same_rows(encoded, [(1, [256, 97]), (2, [256, 98]), (3, [258])])
 
 
+def test_consecutive_common_words_are_one_piece_however_many_they_are():
+    texts = [" ab" * 1000 + " aaab" + " aa" * 1000, "", " aa ab", " aaab aaab"]
+    common = pa.table({"word": [b" ab", b" aa"], "ids": pa.array([[32, 257], [32, 256]], pa.list_(pa.int32()))})
+    block, alphabet = pa.record_batch({"doc_id": [1, 2, 3, 4], "text": texts}), bpe._alphabet(TINY)
+    (row,) = bpe._block_row(block, SPLIT_PATTERN, alphabet, common).to_pylist()
+    assert [len(codes) for codes in row["codes"]] == [3, 0, 1, 2]
+    assert row["words"] == ["".join(map(bpe._symbol, b" aaab")).encode()]
+    assert row["runs"] == [[32, 257] * 1000, [32, 256] * 1000, [32, 256, 32, 257]]
+
+
+@pytest.mark.parametrize("max_common_words", [0, 5, 10_000])
+def test_ids_do_not_depend_on_which_words_are_common(spark, max_common_words):
+    draw = random.Random(2)
+    docs = [(doc_id, "".join(draw.choices("aab  .", k=draw.randrange(20)))) for doc_id in range(300)]
+    library = library_encoding(TINY.ranks, TINY.pattern)
+    encoded = bpe.encode(frame(spark, docs), TINY, max_common_words)
+    assert_same_rows(encoded, [(doc_id, library.encode_ordinary(text)) for doc_id, text in docs])
+
+
 def test_unknown_ids_decode_to_the_replacement_character(spark):
     ids = spark.sql("VALUES (array(257, 999, -1, NULL)), (NULL), (array()) AS ids(ids)")
     assert_same_rows(ids.select(bpe.decode(F.col("ids"), TINY)), [(f"ab{'�' * 3}".encode(),), (None,), (b"",)])
