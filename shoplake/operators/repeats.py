@@ -6,21 +6,56 @@ A row whose bit is clear has no copy. The fuller the bitmap, the more lone rows
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.columns import ColumnOrName
+from shoplake.session import preferring
 
 # The size of the bitmap in words of 64 bits; a power of two.
 BITMAP_WORDS = 2**20
 
+_IS_LONE = "_is_lone"
+
+# A task writes its lone rows and its others side by side, instead of sorting them first.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
+
+class SplitFiles:
+    """A new Parquet folder that takes the lone rows and the others in one pass, for a result that is stored anyway.
+
+    The lone rows go straight to their final place, where the others join them once they are folded.
+    The result holds only the rows that are ``wanted``, but all rows take part in the fold.
+    """
+
+    RESULT = f"{_IS_LONE}=true"
+
+    def __init__(self, path: str, partition_by: Sequence[str], wanted: Column | None = None):
+        self._path = path
+        self._partition_by = list(partition_by)
+        self._wanted = F.lit(True) if wanted is None else wanted
+
+    def store(self, flagged: DataFrame) -> DataFrame:
+        """Write both parts, and read them back."""
+        return self._append(flagged.where(~F.col(_IS_LONE) | self._wanted), self._path, [_IS_LONE, *self._partition_by])
+
+    def complete(self, folded: DataFrame) -> DataFrame:
+        """Write the ``folded`` rows beside the lone ones, and read the result."""
+        return self._append(folded.where(self._wanted), f"{self._path}/{self.RESULT}", self._partition_by)
+
+    def _append(self, rows: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
+        with preferring(rows.sparkSession, _UNSORTED_WRITES):
+            rows.write.parquet(path, "append", partition_by)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
 
 def split_repeated(
-    rows: DataFrame, keys: Sequence[ColumnOrName], among: DataFrame | None = None
+    rows: DataFrame, keys: Sequence[ColumnOrName], among: DataFrame | None = None, into: SplitFiles | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The ``rows`` whose key certainly occurs once, and all others. Both parts stay in the tasks that read them.
 
     Keys are counted ``among`` a superset of the rows, if given. All are read more than once and must not vary.
+    Each part reads all rows, unless they are split ``into`` files.
     """
     digest, hashed = F.col("_digest"), F.xxhash64(*keys).alias("_digest")
     word = F.shiftright(digest, 6).bitwiseAND(BITMAP_WORDS - 1)
@@ -29,10 +64,18 @@ def split_repeated(
     bitmap = repeats.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     probed = rows.select("*", hashed).join(F.broadcast(bitmap), word == F.col("_word"), "left")
     is_lone = F.zeroifnull("_bits").bitwiseAND(bit) == 0
-    return probed.where(is_lone).select(*rows.columns), probed.where(~is_lone).select(*rows.columns)
+    flagged = probed.select(*rows.columns, is_lone.alias(_IS_LONE))
+    if into:
+        flagged = into.store(flagged)
+    return flagged.where(F.col(_IS_LONE)).drop(_IS_LONE), flagged.where(~F.col(_IS_LONE)).drop(_IS_LONE)
 
 
-def fold_repeated(rows: DataFrame, keys: Sequence[ColumnOrName], fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def fold_repeated(
+    rows: DataFrame,
+    keys: Sequence[ColumnOrName],
+    fold: Callable[[DataFrame], DataFrame],
+    into: SplitFiles | None = None,
+) -> DataFrame:
     """The same rows as ``fold(rows)``, for a fold to one row per key that leaves a lone row as it is."""
-    lone, others = split_repeated(rows, keys)
-    return lone.unionByName(fold(others))
+    lone, others = split_repeated(rows, keys, into=into)
+    return into.complete(fold(others)) if into else lone.unionByName(fold(others))

@@ -14,12 +14,12 @@ from shoplake.ingestion.jobs import ingest
 from shoplake.models import staging
 from shoplake.models.marts import MARTS
 from shoplake.models.reports import REPORTS, Report
-from shoplake.plans.hourly import hourly_page_views
+from shoplake.plans.hourly import hourly_page_views, record_hourly_page_views
 from shoplake.plans.incremental import LoadLog, Mode, load_mart, next_start, repair_days
 from shoplake.quality.gate import GRAIN_CHECKS, Check, enforce
 from shoplake.schema import PAGE_VIEW
 from shoplake.session import concurrently
-from shoplake.sources.lake import Lake, LakeTables
+from shoplake.sources.lake import Lake, LakeTables, ParsedLake
 from shoplake.sources.quarantine import Quarantine
 from shoplake.sources.raw import RawTables
 from shoplake.sources.warehouse import Warehouse
@@ -49,6 +49,8 @@ def write_report(report: Report, raw: RawTables, warehouse: Warehouse) -> None:
         rows = report.build(warehouse[report.source].read())
     elif isinstance(raw, LakeTables):
         rows = report.build(hourly_page_views(raw.lake, warehouse), weight="views")
+    elif isinstance(raw, ParsedLake):
+        rows = report.build(record_hourly_page_views(raw, warehouse), weight="views")
     else:
         rows = report.build(staging.staged(raw, PAGE_VIEW))
     warehouse[report].overwrite(rows)

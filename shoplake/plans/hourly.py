@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.times import HOUR, period_start
 from shoplake.schema import DATE_FOLDERS, PAGE_VIEW
-from shoplake.sources.lake import Lake
+from shoplake.sources.lake import Lake, ParsedLake
+from shoplake.sources.scratch import materialize
 from shoplake.sources.table import in_folders_of
 from shoplake.sources.warehouse import TableSpec, Warehouse
 
@@ -29,13 +30,22 @@ def hourly_page_views(lake: Lake, warehouse: Warehouse) -> DataFrame:
 
     table = warehouse[FOLDER_HOURS]
     changed = folders.join(table.read(), folders.columns, "left_anti")
-    views = lake.latest_in(PAGE_VIEW, lambda copies: in_folders_of(copies, changed, DATE_FOLDERS))
+    views = lake.latest_in([PAGE_VIEW], lambda copies: in_folders_of(copies, changed, DATE_FOLDERS))[PAGE_VIEW]
     new_counts = _count_by_hour(views).join(folders, list(DATE_FOLDERS))
     # These few dozen rows per folder go into one file, which appears whole or not at all.
     table.append(new_counts.repartition(1))
     return table.read().join(folders, folders.columns, "left_semi")
 
 
+def record_hourly_page_views(parsed: ParsedLake, warehouse: Warehouse) -> DataFrame:
+    """Count all folders of a lake that is parsed anyway, so that :func:`hourly_page_views` need not read them again."""
+    table, folders = warehouse[FOLDER_HOURS], parsed.view_folders
+    counts = materialize(_count_by_hour(parsed.page_views), "hourly-page-views")
+    changed = folders.join(table.read(), folders.columns, "left_anti")
+    table.append(counts.join(changed, list(DATE_FOLDERS)).repartition(1))
+    return counts
+
+
 def _count_by_hour(views: DataFrame) -> DataFrame:
     hour = period_start("timestamp", HOUR).alias("occurred_at")
     return views.groupBy(*DATE_FOLDERS, hour).agg(F.count("*").alias("views"))

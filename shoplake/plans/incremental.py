@@ -104,9 +104,11 @@ def load_mart(mart: Mart, raw: RawTables, warehouse: Warehouse, mode: Mode = Mod
 def days_of(events: RawTables) -> dict[str, set[int]]:
     """The UTC days, counted from the epoch, on which events of each type happened."""
     days = defaultdict(set)
-    dated = events.events().select("event_type", period_number("timestamp", DAY)).dropna()
+    dated = events.events().select("event_type", period_number("timestamp", DAY))
     for kind, day in dated.distinct().collect():
-        days[kind].add(day)
+        # As a Spark filter, this test would have a lake's lines parsed a second time.
+        if day is not None:
+            days[kind].add(day)
     return days
 
 

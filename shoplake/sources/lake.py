@@ -9,7 +9,7 @@ ingestion just appends the new copy, readers take the latest one, and compaction
 
 from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
-from functools import partial
+from functools import partial, reduce
 from itertools import compress
 from math import inf
 
@@ -20,14 +20,22 @@ from shoplake.functions.jsontext import extended, json_object
 from shoplake.functions.times import DAY, instant, period_number
 from shoplake.operators.joins import lookup
 from shoplake.operators.ranking import greatest_per_key
-from shoplake.operators.repeats import fold_repeated, split_repeated
-from shoplake.schema import DATE_FOLDERS, EVENT_COLUMNS, EVENT_FIELDS, EVENT_TYPES, RAW_COLUMNS, UNKNOWN_EVENT_ID
+from shoplake.operators.repeats import SplitFiles, fold_repeated, split_repeated
+from shoplake.schema import (
+    DATE_FOLDERS,
+    EVENT_COLUMNS,
+    EVENT_FIELDS,
+    EVENT_TYPES,
+    PAGE_VIEW,
+    RAW_COLUMNS,
+    UNKNOWN_EVENT_ID,
+)
 from shoplake.sources.bodies import IMPORTED, MESSAGE_ID, STORED_AT, parse_bodies, parse_id, read_bodies
 from shoplake.sources.files import Location
 from shoplake.sources.folders import date_parts, folder_date, folder_names
 from shoplake.sources.lines import JsonLines
 from shoplake.sources.raw import MixedRawTables, RawTables
-from shoplake.sources.scratch import work_folder
+from shoplake.sources.scratch import intermediate_path, work_folder
 from shoplake.sources.table import NULL_FOLDER, SMALL_FILE_BYTES, TINY_FILE_BYTES, StoredTable
 
 # The event that a new lake holds for each type, so that every raw table has a folder to read.
@@ -181,10 +189,17 @@ class Lake:
             return RawTables(lambda kind: _raw_rows(self._copies_of(kind)), in_order)
         return LakeTables(self, lambda kind: _raw_rows(_latest(self._copies_of(kind))), in_order)
 
-    def latest_in(self, event_type: str, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The rows of a raw table in the folders that ``pick`` keeps. Only events with several copies are shuffled."""
-        copies = pick(self._copies_of(event_type).withColumns(_folder_numbers()))
-        return _raw_rows(fold_repeated(copies, _address(), _latest))
+    def latest_in(
+        self, event_types: Sequence[str], pick: Callable[[DataFrame], DataFrame], into: SplitFiles | None = None
+    ) -> dict[str, DataFrame]:
+        """The rows of some raw tables in the folders that ``pick`` keeps. Only events with several copies are shuffled.
+
+        Parsed ``into`` files, each line is decoded in full only once, after a pass that decodes just its id.
+        """
+        copies = reduce(DataFrame.unionByName, (self._copies_of(kind).drop("value") for kind in event_types))
+        copies = pick(_with_raw_types(copies).drop(STORED_AT))
+        latest = fold_repeated(copies, _address(), partial(_latest, stored_at="stored_at"), into)
+        return {kind: latest.where(F.col("folder_type") == kind).select(*RAW_COLUMNS) for kind in event_types}
 
     def has_spelled_prices(self) -> bool:
         """Whether history was imported with prices that are NaN or infinite, which JSON can only spell as strings."""
@@ -233,10 +248,42 @@ class LakeTables(RawTables):
         self.lake = lake
 
     def in_folders(self, pick: Callable[[DataFrame], DataFrame]) -> RawTables:
-        return RawTables(partial(self.lake.latest_in, pick=pick), self.in_lake)
+        return _LakeExcerpt(self.lake, pick, F.lit(True), self.in_lake)
+
+    def materialized(self) -> RawTables:
+        # Fingerprints come first, so a folder that gets a file in between counts as changed afterwards.
+        view_folders = self.lake.fingerprints(PAGE_VIEW)
+        tables = self.in_folders(lambda rows: rows).materialized()
+        return tables if view_folders is None else ParsedLake(tables, view_folders)
+
+
+class ParsedLake(RawTables):
+    """All current events of a lake in Parquet files, with the fingerprints that its ``view_folders`` had then."""
+
+    def __init__(self, tables: RawTables, view_folders: DataFrame):
+        super().__init__(lambda kind: tables[kind])
+        self.view_folders = view_folders
+
+
+class _LakeExcerpt(RawTables):
+    """The current events that lie in the folders which ``pick`` keeps, and that meet a ``condition``."""
+
+    def __init__(self, lake: Lake, pick: Callable[[DataFrame], DataFrame], condition: Column, in_lake: bool):
+        super().__init__(lambda kind: lake.latest_in([kind], pick)[kind].where(condition), in_lake)
+        self._lake = lake
+        self._pick = pick
+        self._condition = condition
+
+    def where(self, condition: Column) -> RawTables:
+        return _LakeExcerpt(self._lake, self._pick, self._condition & condition, self.in_lake)
+
+    def in_folders(self, pick: Callable[[DataFrame], DataFrame]) -> RawTables:
+        return _LakeExcerpt(self._lake, lambda rows: pick(self._pick(rows)), self._condition, self.in_lake)
 
     def materialized(self) -> RawTables:
-        return self.in_folders(lambda rows: rows).materialized()
+        with intermediate_path(self._lake.spark, "raw-tables") as path:
+            files = SplitFiles(path, ["folder_type"], self._condition)
+            return RawTables(self._lake.latest_in(EVENT_TYPES, self._pick, files).get)
 
 
 def _arrival() -> Column:
@@ -285,11 +332,11 @@ def _line_address() -> list[Column | str]:
     return [F.coalesce(parse_id("value"), F.lit(UNKNOWN_EVENT_ID)), *_FOLDERS]
 
 
-def _latest(copies: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
+def _latest(copies: DataFrame, ties: Sequence[str] = (), stored_at: str = STORED_AT) -> DataFrame:
     """A message outranks imported history, and a later copy an earlier one. History that still ties goes by content."""
     from_message = F.col(MESSAGE_ID).isNotNull()
     content = dict.fromkeys((*ties, *EVENT_COLUMNS))
-    return greatest_per_key(copies, _address(), [from_message, STORED_AT, MESSAGE_ID, *content])
+    return greatest_per_key(copies, _address(), [from_message, stored_at, MESSAGE_ID, *content])
 
 
 def _latest_lines(lines: DataFrame, ties: Sequence[str] = ()) -> DataFrame:

@@ -75,6 +75,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return table
 
 
+@contextmanager
+def intermediate_path(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Like :func:`materialize`, for a table that the block writes in several steps. It lasts as long as the others."""
+    folder = _intermediate_tables.enter_context((_application_folder(spark) / "intermediate").new_subfolder())
+    with preferring(spark, _DROP_SHUFFLE_FILES):
+        yield (folder / purpose).path
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that :func:`materialize` returned, once nothing that is built on them will be read again."""
     for table in tables:

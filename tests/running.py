@@ -1,12 +1,14 @@
-"""Running jobs under test: several at a time, or with a stop in the middle."""
+"""Running jobs under test: several at a time, with a stop in the middle, or counting what they read."""
 
 import inspect
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import product
+from uuid import uuid4
 
 import pytest
+from pyspark.sql import SparkSession
 
 
 def of_queries(*names: str, on: tuple[str, ...] = ("large", "awkward")) -> pytest.MarkDecorator:
@@ -44,3 +46,18 @@ def stopped_at(owner: type, method: str, after: bool = False) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(owner, method, stop)
         yield
+
+
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job and tell how many rows its tasks have read from storage."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
+    # Spark forgets skipped stages first, and those have read nothing.
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
