erase_users: search the lake for the erased users only once

Symptom: An erasure parsed the whole lake and joined it to the users again and again, even where few folders held them.
Evidence: At ten times sf0.1 all 1.3 million events were read and joined three times, to find the days, the changed folders and the emptied folders, and the changed folders were read twice more.
Fix: One search over each user's distinct folders and days gives both the days to redo and the folders to rewrite, and emptied folders are told from the rows that the rewrite has already staged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1847 -> 1525 s, shuffle 4.04 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 10.39 -> 7.88 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 8487 -> 6720 s, shuffle 39.02 -> 31.91 GB, spill 0.50 -> 0.18 GB, read 62.09 -> 46.99 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1866 -> 1593 s, shuffle 4.06 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 10.42 -> 7.92 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -49,8 +49,10 @@ def erase(users: DataFrame, lake: Lake, quarantine: Quarantine, warehouse: Wareh
     def of_erased(rows: DataFrame) -> DataFrame:
         return rows.join(users, "user_id", "left_semi")
 
-    with _revising(of_erased(lake.raw_tables(every_copy=True).events()), lake, warehouse, every_copy):
-        lake.erase(users)
+    found = materialize(lake.find(users), "erased-days")
+    # Where only the latest copy counts, an erased one may uncover an older copy, which is found by its address.
+    with _revising(found if every_copy else of_erased(lake.copies_in(found)), lake, warehouse, every_copy):
+        lake.erase(users, found)
         quarantine.erase(users)
 
     stored = {model.name: warehouse[model].read() for model in (USER_SESSIONS, SALES_TRANSACTIONS, CUSTOMER_LTV)}
@@ -58,16 +60,20 @@ def erase(users: DataFrame, lake: Lake, quarantine: Quarantine, warehouse: Wareh
     left["the quarantine"] = quarantine.payloads_naming(users)
     if places := [name for name, rows in left.items() if rows.count()]:
         raise RuntimeError(f"erased users remain in {', '.join(places)}; a full refresh rebuilds marts and reports")
-    release(users)
+    release(users, found)
 
 
 @contextmanager
 def _revising(events: DataFrame, lake: Lake, warehouse: Warehouse, every_copy: bool) -> Iterator[None]:
-    """Let the block change the lake at the addresses of ``events``, and then redo the days that this bears on."""
+    """Let the block change the lake at the addresses of ``events``, and then redo the days that this bears on.
+
+    If ``every_copy`` counts, these are just the days of the ``events``, which then need no ids.
+    """
     revisions = warehouse.location / "_revisions"
     number = sum(name.endswith(_DONE) for name in revisions.names())
     notes = revisions / f"{number:09d}"
-    events = materialize(events.select("event_id", "event_type", "timestamp", *DATE_FOLDERS), "revised-events")
+    ids = () if every_copy else ("event_id",)
+    events = materialize(events.select(*ids, "event_type", "timestamp", *DATE_FOLDERS), "revised-events")
     changing = MixedRawTables(events)
     for rows in (changing,) if every_copy else (changing, lake.copies_at(changing)):
         for kind, days in days_of(rows).items():

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.jsontext import extended, json_object
-from shoplake.functions.times import DAY, instant, period_number
+from shoplake.functions.times import DAY, instant, period_number, period_start
 from shoplake.operators.joins import lookup
 from shoplake.operators.ranking import greatest_per_key
 from shoplake.operators.repeats import SplitFiles, fold_repeated, split_repeated
@@ -36,7 +36,7 @@ from shoplake.sources.folders import date_parts, folder_date, folder_names
 from shoplake.sources.lines import JsonLines
 from shoplake.sources.raw import MixedRawTables, RawTables
 from shoplake.sources.scratch import intermediate_path, work_folder
-from shoplake.sources.table import NULL_FOLDER, SMALL_FILE_BYTES, TINY_FILE_BYTES, StoredTable
+from shoplake.sources.table import NULL_FOLDER, SMALL_FILE_BYTES, TINY_FILE_BYTES, StoredTable, in_folders_of
 
 # The event that a new lake holds for each type, so that every raw table has a folder to read.
 PLACEHOLDER_DATE = date(2000, 1, 1)
@@ -156,12 +156,27 @@ class Lake:
         if days is None and self._lines.has_files():
             tidy.overwrite(self._lines.folders())
 
-    def erase(self, users: DataFrame) -> None:
-        """Rewrite the folders that hold copies of ``users``, distinct values of ``user_id``, without those."""
+    def erase(self, users: DataFrame, found: DataFrame | None = None) -> None:
+        """Rewrite the folders that hold copies of ``users``, distinct values of ``user_id``, without those.
+
+        Given what :meth:`find` has ``found`` of these users, no other folder is read.
+        """
         self._lines.recover()
-        lines = _copies(self._lines.read()).withColumn("event_type", F.col("folder_type"))
-        marked = lookup(lines, users.withColumn("is_erased", F.lit(True)), ["user_id"], "left")
-        self._lines.drop(marked, F.col("is_erased"))
+        marked = lookup(self._filed_copies(), users.withColumn("is_erased", F.lit(True)), ["user_id"], "left")
+        self._lines.drop(marked, F.col("is_erased"), found=found)
+
+    def find(self, users: DataFrame) -> DataFrame:
+        """The folders of any type that hold copies of ``users``, with the start of each UTC day as ``timestamp``.
+
+        Only a user's distinct folders and days are joined, so a busy user costs no more than another.
+        """
+        days = self._filed_copies().select("user_id", *_FOLDERS, period_start("timestamp", DAY).alias("timestamp"))
+        return lookup(days.distinct(), users, ["user_id"], "left_semi").drop("user_id").distinct()
+
+    def copies_in(self, folders: DataFrame) -> DataFrame:
+        """Every stored copy in the four raw tables that lies in one of the ``folders``. No others are read."""
+        copies = self.raw_tables(every_copy=True).events()
+        return in_folders_of(copies, folders.withColumns(_folder_numbers()), _FOLDERS)
 
     def copies(self) -> DataFrame:
         """Every stored copy of any type: ``folder_type``, the raw columns, ``message_id`` and the JSON ``body``."""
@@ -236,6 +251,9 @@ class Lake:
             return _copies(self._lines.read().where(F.col("event_type") == event_type))
         return read_bodies(self.spark, folder.path, written_since).withColumn("folder_type", F.lit(event_type))
 
+    def _filed_copies(self) -> DataFrame:
+        return _copies(self._lines.read()).withColumn("event_type", F.col("folder_type"))
+
     def _lines_on(self, days: Collection[date]) -> DataFrame:
         return self._lines.read().where(folder_date().isin(list(days)))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplake.schema import ddl
 from shoplake.sources.files import Location
+from shoplake.sources.scratch import materialize, release
 from shoplake.sources.table import StoredTable, in_folders_of
 
 _BLANK_FILE_BYTES = 1
@@ -39,20 +40,33 @@ class JsonLines(StoredTable):
         files = self._files().where(~_is_blank()).groupBy(*self.partition_by)
         return files.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"), fingerprint)
 
-    def drop(self, lines: DataFrame, condition: Column, whole_folders: DataFrame | None = None) -> None:
+    def drop(
+        self,
+        lines: DataFrame,
+        condition: Column,
+        whole_folders: DataFrame | None = None,
+        found: DataFrame | None = None,
+    ) -> None:
         """Rewrite the folders that have a line which meets ``condition`` without those, and empty ``whole_folders``.
 
         ``lines`` are all lines of some folders, read after :meth:`recover`, with any further columns. A folder
         that loses all its lines is overwritten with a blank one, which JSON readers skip. The folder itself
         goes only if this process made it; any other is left to the storage's own rules.
+        A caller that has ``found`` the lines to drop can pass their folders, and so spares the search.
         """
         is_dropped = F.coalesce(condition, F.lit(False))
-        changed = lines.where(is_dropped).select(*self.partition_by)
+        found = lines.where(is_dropped) if found is None else found
+        changed = materialize(found.select(*self.partition_by).distinct(), "changed-folders")
         kept = in_folders_of(lines, changed, self.partition_by).where(~is_dropped).select(*self.columns)
-        emptied = changed.subtract(kept.select(*self.partition_by))
-        if whole_folders is not None:
-            emptied = emptied.union(whole_folders.select(*self.partition_by))
-        self.rewrite(kept.unionByName(emptied.withColumn("value", F.lit(""))))
+
+        def blank_lines(saved: DataFrame) -> DataFrame:
+            emptied = changed.subtract(saved.select(*self.partition_by).distinct())
+            if whole_folders is not None:
+                emptied = emptied.union(whole_folders.select(*self.partition_by))
+            return emptied.withColumn("value", F.lit(""))
+
+        self.rewrite(kept, more=blank_lines)
+        release(changed)
         if self.location.is_own():
             self._remove_blank_folders()
 

@@ -194,18 +194,27 @@ class StoredTable:
         """:meth:`replace_folders` for a table stored by date, with the days counted from the epoch."""
         self.replace_folders(rows, [value for day, value in self._days().items() if is_recomputed(day)])
 
-    def rewrite(self, rows: DataFrame, batch: str = "", kept: DataFrame | None = None) -> None:
+    def rewrite(
+        self,
+        rows: DataFrame,
+        batch: str = "",
+        kept: DataFrame | None = None,
+        more: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
         """Replace partitions by rows that were computed from them, all or nothing.
 
         Call :meth:`recover` before reading those partitions. A named ``batch`` counts as applied from then on.
         ``kept`` are further rows that come straight from the table's files, so that their bulk needs no shuffle.
+        ``more`` derives further rows from the saved ones, which spares computing those a second time.
         """
-        if not batch and not self.has_files():
+        if not batch and not more and not self.has_files():
             self._save(rows, "append", "static")
             return
         stage = self._stages.unused_subfolder()
         try:
             self._stage(stage, rows, kept)
+            if more:
+                self._stage(stage, more(self._staged_rows(stage)), None if kept is None else self._no_rows())
         except Exception:
             stage.remove()
             raise
@@ -274,11 +283,11 @@ class StoredTable:
     def _stage(self, stage: Location, rows: DataFrame, kept: DataFrame | None) -> None:
         rows, path = self._as_stored(rows), (stage / "rows").path
         if kept is None:
-            rows.write.parquet(path, compression="zstd")
+            rows.write.parquet(path, "append", compression="zstd")
             return
         rows = self._as_stored(kept).union(_by_folder(rows, self.partition_by))
         with preferring(rows.sparkSession, _FILE_SETTINGS):
-            rows.write.parquet(path, partitionBy=list(self.partition_by), compression="zstd")
+            rows.write.parquet(path, "append", partitionBy=list(self.partition_by), compression="zstd")
 
     def _publish(self, stage: Location, batch: str) -> None:
         rows, bulk = self._staged_rows(stage), None

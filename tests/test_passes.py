@@ -3,11 +3,12 @@
 import pytest
 
 from shoplake.ingestion.jobs import ingest
+from shoplake.models.marts import SALES_TRANSACTIONS
 from shoplake.models.reports import PEAK_TRAFFIC_HOURS
 from shoplake.plans import revisions
-from shoplake.plans.daily import write_report
+from shoplake.plans.daily import load_marts, write_report
 from shoplake.plans.incremental import days_of
-from tests.builders import body, event, message, raw_tables, topic_frame
+from tests.builders import body, event, frame, message, raw_tables, topic_frame
 from tests.compare import assert_same_rows
 from tests.running import rows_read
 
@@ -56,3 +57,36 @@ def test_catching_up_reads_messages_once_to_name_the_load_and_once_to_judge_them
     topic_frame(spark, [message(number, "torn") for number in range(EVENTS)]).write.parquet(f"{tmp_path}/topic")
     messages = spark.read.parquet(f"{tmp_path}/topic")
     assert EVENTS < rows_read(spark, lambda: revisions.catch_up(messages, lake, None, warehouse)) < 2.1 * EVENTS
+
+
+def test_an_erasure_passes_over_other_folders_only_to_search_and_to_verify(spark, lake, quarantine, warehouse):
+    clicks = [{**row, "kind": "ad_click"} for row in BUSY_DAY]
+    lake.import_history(raw_tables(spark, [*clicks, event("ad_click", "2026-01-19", user_id="leaves")]))
+    users = frame(spark, [("leaves",)], "user_id string")
+    assert 2 * EVENTS < rows_read(spark, lambda: revisions.erase(users, lake, quarantine, warehouse)) < 2.1 * EVENTS
+    assert lake.copies().count() == EVENTS
+
+
+def test_a_folder_that_loses_lines_is_read_once_more_to_rewrite_it(spark, lake):
+    lake.import_history(raw_tables(spark, [*BUSY_DAY, {**BUSY_DAY[0], "user_id": "leaves"}]))
+    users = frame(spark, [("leaves",)], "user_id string")
+    # Two passes over the JSON, and two over the staged rows: for their folder names, and to copy them into place.
+    assert rows_read(spark, lambda: lake.erase(users)) < 4.1 * EVENTS
+    assert lake.copies().count() == EVENTS
+
+
+def test_an_erasure_reaches_odd_folders_spares_nulls_and_uncovers_an_older_copy(spark, lake, quarantine, warehouse):
+    events = [
+        event("purchase", "2026-01-05 23:00", event_id="shared", user_id="stays"),
+        *2 * [event("purchase", "2026-01-06 01:00", event_id="shared", user_id="leaves", day=5)],
+        event("purchase", "2026-01-06 02:00", day=5),
+        event("purchase", "2026-01-06 03:00", event_id="blank", user_id="", day=5),
+    ]
+    lake.import_history(raw_tables(spark, events))
+    others = [body("other", event_type=kind, user_id="leaves") for kind in ("refund", "a=b %2F+", "購入")]
+    ingest(topic_frame(spark, [message(number, content) for number, content in enumerate(others)]), lake)
+    load_marts(lake.raw_tables(), warehouse)
+    revisions.erase(frame(spark, 2 * [("leaves",), (None,)], "user_id string"), lake, quarantine, warehouse)
+    expected = [("shared", "stays"), (None, None), ("blank", "")]
+    assert_same_rows(lake.copies().select("event_id", "user_id"), expected)
+    assert_same_rows(warehouse[SALES_TRANSACTIONS].read().select("transaction_id", "user_id"), expected)
