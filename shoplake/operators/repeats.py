nightly_lake_upkeep: compact a folder in three passes instead of six

Symptom: Compaction read every line of a changed folder up to six times to drop the few surplus copies.
Evidence: At ten times sf0.1 the first night hashed 1.4 million addresses twice, scanned them separately for lone and for repeated lines, and read all staged rows just to list their files.
Fix: The repeats found by the search are reused, lone and repeated lines are staged in one pass, and staged files are listed without being opened.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1902 -> 1670 s, shuffle 3.07 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 12.60 -> 9.75 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 638 -> 352 MB; at 6 GB of input CPU 9409 -> 7332 s, shuffle 20.97 -> 19.76 GB, spill 0.71 -> 0.00 GB, read 79.21 -> 60.41 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 906 -> 772 MB; with hot keys, at 1 GB of input CPU 1952 -> 1689 s, shuffle 3.06 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 12.62 -> 9.76 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 638 -> 352 MB.

@@ -30,10 +30,13 @@ class SplitFiles:
 
     RESULT = f"{_IS_LONE}=true"
 
-    def __init__(self, path: str, partition_by: Sequence[str], wanted: Column | None = None):
+    def __init__(
+        self, path: str, partition_by: Sequence[str], wanted: Column | None = None, compression: str | None = None
+    ):
         self._path = path
         self._partition_by = list(partition_by)
         self._wanted = F.lit(True) if wanted is None else wanted
+        self._compression = compression
 
     def store(self, flagged: DataFrame) -> DataFrame:
         """Write both parts, and read them back."""
@@ -45,22 +48,34 @@ class SplitFiles:
 
     def _append(self, rows: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
         with preferring(rows.sparkSession, _UNSORTED_WRITES):
-            rows.write.parquet(path, "append", partition_by)
+            rows.write.parquet(path, "append", partition_by, self._compression)
         return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def find_repeats(rows: DataFrame, keys: Sequence[ColumnOrName], *labels: Column) -> DataFrame:
+    """The hashes of the keys that occur more than once, with any ``labels`` that follow from the key."""
+    hashes = rows.select(F.xxhash64(*keys).alias("_digest"), *labels)
+    return hashes.groupBy(*hashes.columns).count().where(F.col("count") > 1).drop("count")
+
+
 def split_repeated(
-    rows: DataFrame, keys: Sequence[ColumnOrName], among: DataFrame | None = None, into: SplitFiles | None = None
+    rows: DataFrame,
+    keys: Sequence[ColumnOrName],
+    among: DataFrame | None = None,
+    into: SplitFiles | None = None,
+    repeats: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The ``rows`` whose key certainly occurs once, and all others. Both parts stay in the tasks that read them.
 
     Keys are counted ``among`` a superset of the rows, if given. All are read more than once and must not vary.
-    Each part reads all rows, unless they are split ``into`` files.
+    Each part reads all rows, unless they are split ``into`` files. Given the ``repeats`` that
+    :func:`find_repeats` has found, the keys are not counted again.
     """
     digest, hashed = F.col("_digest"), F.xxhash64(*keys).alias("_digest")
     word = F.shiftright(digest, 6).bitwiseAND(BITMAP_WORDS - 1)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), digest.bitwiseAND(63).cast("int"))
-    repeats = (rows if among is None else among).select(hashed).groupBy(digest).count().where(F.col("count") > 1)
+    if repeats is None:
+        repeats = find_repeats(rows if among is None else among, keys)
     bitmap = repeats.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     probed = rows.select("*", hashed).join(F.broadcast(bitmap), word == F.col("_word"), "left")
     is_lone = F.zeroifnull("_bits").bitwiseAND(bit) == 0
@@ -75,7 +90,8 @@ def fold_repeated(
     keys: Sequence[ColumnOrName],
     fold: Callable[[DataFrame], DataFrame],
     into: SplitFiles | None = None,
+    repeats: DataFrame | None = None,
 ) -> DataFrame:
     """The same rows as ``fold(rows)``, for a fold to one row per key that leaves a lone row as it is."""
-    lone, others = split_repeated(rows, keys, into=into)
+    lone, others = split_repeated(rows, keys, into=into, repeats=repeats)
     return into.complete(fold(others)) if into else lone.unionByName(fold(others))

@@ -20,7 +20,7 @@ from shoplake.functions.jsontext import extended, json_object
 from shoplake.functions.times import DAY, instant, period_number, period_start
 from shoplake.operators.joins import lookup
 from shoplake.operators.ranking import greatest_per_key
-from shoplake.operators.repeats import SplitFiles, fold_repeated, split_repeated
+from shoplake.operators.repeats import SplitFiles, find_repeats, fold_repeated
 from shoplake.schema import (
     DATE_FOLDERS,
     EVENT_COLUMNS,
@@ -35,7 +35,7 @@ from shoplake.sources.files import Location
 from shoplake.sources.folders import date_parts, folder_date, folder_names
 from shoplake.sources.lines import JsonLines
 from shoplake.sources.raw import MixedRawTables, RawTables
-from shoplake.sources.scratch import intermediate_path, work_folder
+from shoplake.sources.scratch import intermediate_path, materialize, release, work_folder
 from shoplake.sources.table import NULL_FOLDER, SMALL_FILE_BYTES, TINY_FILE_BYTES, StoredTable, in_folders_of
 
 # The event that a new lake holds for each type, so that every raw table has a folder to read.
@@ -147,12 +147,13 @@ class Lake:
             folders = folders.where(folder_date().isin(list(days)))
         few_files = F.when(F.col("bytes") < TINY_FILE_BYTES, 1).otherwise(2)
         is_scattered = (F.col("files") > few_files) & (F.col("bytes") < F.col("files") * SMALL_FILE_BYTES)
-        lines = self._lines.in_partitions_of(folders.where(~is_scattered))
-        copies = lines.groupBy(*_FOLDERS, F.xxhash64(*_line_address())).count()
-        repeated = copies.where(F.col("count") > 1).select(*_FOLDERS)
-        untidy = self._lines.in_partitions_of(folders.where(is_scattered).select(*_FOLDERS).union(repeated))
-        lone, contested = split_repeated(untidy, _line_address())
-        self._lines.rewrite(_latest_lines(contested, ties), kept=lone)
+        lines, folder_hash = self._lines.in_partitions_of(folders), F.xxhash64(*_FOLDERS).alias("folder_hash")
+        repeats = materialize(find_repeats(lines, _line_address(), folder_hash), "repeated-addresses")
+        repeated = repeats.select("folder_hash", F.lit(True).alias("has_repeats")).distinct()
+        folders = folders.select("*", folder_hash).join(repeated, "folder_hash", "left")
+        untidy = self._lines.in_partitions_of(folders.where(is_scattered | F.col("has_repeats")))
+        self._lines.fold(untidy, _line_address(), partial(_latest_lines, ties=ties), repeats)
+        release(repeats)
         if days is None and self._lines.has_files():
             tidy.overwrite(self._lines.folders())
 

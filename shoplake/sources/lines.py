@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoplake.schema import ddl
 from shoplake.sources.files import Location
 from shoplake.sources.scratch import materialize, release
-from shoplake.sources.table import StoredTable, in_folders_of
+from shoplake.sources.table import FILE_LISTING_SCHEMA, StoredTable, in_folders_of
 
 _BLANK_FILE_BYTES = 1
 _BLANK_GZIP_BYTES = 21
@@ -74,8 +74,7 @@ class JsonLines(StoredTable):
         return {"compression": "gzip"} if self._gzip.exists() else {}
 
     def _files(self) -> DataFrame:
-        columns = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
-        schema = ddl(columns | dict.fromkeys(self.partition_by, "string"))
+        schema = f"{FILE_LISTING_SCHEMA}, {ddl(dict.fromkeys(self.partition_by, 'string'))}"
         if not self.has_files():
             return self.spark.range(0).select(F.inline(F.from_json(F.lit("[]"), f"array<struct<{schema}>>")))
         return self.spark.read.load(self.location.path, "binaryFile", schema)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from shoplake.functions.columns import ColumnOrName
 from shoplake.functions.times import utc_date
 from shoplake.operators.joins import lookup
-from shoplake.operators.repeats import split_repeated
+from shoplake.operators.repeats import SplitFiles, fold_repeated, split_repeated
 from shoplake.session import preferring
 from shoplake.sources.files import Location
 from shoplake.sources.scratch import cached
@@ -27,6 +27,9 @@ MAX_NAMED_FOLDERS = 10_000
 SMALL_FILE_BYTES = 16 * 2**20
 TINY_FILE_BYTES = 128 * 2**10
 
+# The columns of Spark's binaryFile source, which opens no file unless its content is asked for.
+FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 _READY = "+ready+"
 _WHOLE_TABLE = "+whole"
 _PUBLISHED = "published"
@@ -69,16 +72,24 @@ def _by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *([_FOLDER_PARTITIONS] if merges else []), *partition_by)
 
 
-def _split_off_bulk(scan: DataFrame, partition_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _split_off_bulk(scan: DataFrame, folder: Location, partition_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows of the files that are worth merging, and those of the files that can be copied one by one."""
     path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
-    files = scan.select(*partition_by, size, path).distinct()
+    schema = StructType([*StructType.fromDDL(FILE_LISTING_SCHEMA), *(scan.schema[name] for name in partition_by)])
+    with preferring(folder.spark, _FILE_SETTINGS):
+        files = folder.spark.read.load(folder.path, "binaryFile", schema).select(*partition_by, size, path)
     largest = files.groupBy(*partition_by).agg(F.max(F.struct("file_size", "file_path")).alias("file")).select("file.*")
     spared = largest.where(F.col("file_size").between(TINY_FILE_BYTES, SMALL_FILE_BYTES)).orderBy(F.desc("file_size"))
     is_bulk = (size >= SMALL_FILE_BYTES) | path.isin([name for _, name in spared.take(MAX_NAMED_FOLDERS)])
     return scan.where(~is_bulk), scan.where(is_bulk)
 
 
+def _rows_folder(stage: Location) -> Location:
+    """Where a stage holds its new rows. A fold leaves the copies that it has set aside next to them."""
+    folded = stage / "rows" / SplitFiles.RESULT
+    return folded if folded.exists() else stage / "rows"
+
+
 class StoredTable:
     """Files with a fixed schema in one folder. A table takes one writer at a time.
 
@@ -196,7 +207,7 @@ class StoredTable:
 
     def rewrite(
         self,
-        rows: DataFrame,
+        rows: DataFrame | Callable[[SplitFiles], DataFrame],
         batch: str = "",
         kept: DataFrame | None = None,
         more: Callable[[DataFrame], DataFrame] | None = None,
@@ -206,8 +217,9 @@ class StoredTable:
         Call :meth:`recover` before reading those partitions. A named ``batch`` counts as applied from then on.
         ``kept`` are further rows that come straight from the table's files, so that their bulk needs no shuffle.
         ``more`` derives further rows from the saved ones, which spares computing those a second time.
+        Instead of ``rows``, :meth:`fold` passes a function that saves them into the files that it is given.
         """
-        if not batch and not more and not self.has_files():
+        if not (batch or more or callable(rows) or self.has_files()):
             self._save(rows, "append", "static")
             return
         stage = self._stages.unused_subfolder()
@@ -229,6 +241,21 @@ class StoredTable:
             raise ValueError(f"replacing all of {self.location.path} would lose its stages and markers")
         self.rewrite(rows, _WHOLE_TABLE, kept)
 
+    def fold(
+        self,
+        rows: DataFrame,
+        key: Sequence[ColumnOrName],
+        combine: Callable[[DataFrame], DataFrame],
+        repeats: DataFrame,
+    ) -> None:
+        """Rewrite the partitions that hold ``rows`` with one row per ``key``, given its ``repeats``, in one pass."""
+
+        def folded(copies: DataFrame) -> DataFrame:
+            return _by_folder(combine(copies), self.partition_by)
+
+        with preferring(self.spark, _FILE_SETTINGS):
+            self.rewrite(lambda files: fold_repeated(rows, key, folded, files, repeats))
+
     def merge(
         self,
         changes: DataFrame,
@@ -280,8 +307,12 @@ class StoredTable:
         for stage, batch in self._unpublished():
             self._publish(stage, batch)
 
-    def _stage(self, stage: Location, rows: DataFrame, kept: DataFrame | None) -> None:
-        rows, path = self._as_stored(rows), (stage / "rows").path
+    def _stage(self, stage: Location, rows: DataFrame | Callable, kept: DataFrame | None) -> None:
+        path = (stage / "rows").path
+        if callable(rows):
+            rows(SplitFiles(path, self.partition_by, compression="zstd"))
+            return
+        rows = self._as_stored(rows)
         if kept is None:
             rows.write.parquet(path, "append", compression="zstd")
             return
@@ -290,9 +321,9 @@ class StoredTable:
             rows.write.parquet(path, "append", partitionBy=list(self.partition_by), compression="zstd")
 
     def _publish(self, stage: Location, batch: str) -> None:
-        rows, bulk = self._staged_rows(stage), None
-        if self.partition_by and (stage / "rows").has_entry(f"{self.partition_by[0]}="):
-            rows, bulk = _split_off_bulk(rows, self.partition_by)
+        rows, bulk, folder = self._staged_rows(stage), None, _rows_folder(stage)
+        if self.partition_by and folder.has_entry(f"{self.partition_by[0]}="):
+            rows, bulk = _split_off_bulk(rows, folder, self.partition_by)
         self._save(rows, "overwrite", "static" if batch == _WHOLE_TABLE else "dynamic", bulk=bulk)
         if batch not in ("", _WHOLE_TABLE):
             self.finish_load(batch)
@@ -309,7 +340,7 @@ class StoredTable:
 
     def _staged_rows(self, stage: Location) -> DataFrame:
         with preferring(self.spark, _FILE_SETTINGS):
-            return self.spark.read.schema(self.schema).parquet((stage / "rows").path)
+            return self.spark.read.schema(self.schema).parquet(_rows_folder(stage).path)
 
     def _folder_values(self) -> list[str]:
         prefix = f"{self.partition_by[0]}="

@@ -9,7 +9,7 @@ from shoplake.plans import revisions
 from shoplake.plans.daily import load_marts, write_report
 from shoplake.plans.incremental import days_of
 from tests.builders import body, event, frame, message, raw_tables, topic_frame
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 from tests.running import rows_read
 
 EVENTS = 4000
@@ -90,3 +90,16 @@ def test_an_erasure_reaches_odd_folders_spares_nulls_and_uncovers_an_older_copy(
     expected = [("shared", "stays"), (None, None), ("blank", "")]
     assert_same_rows(lake.copies().select("event_id", "user_id"), expected)
     assert_same_rows(warehouse[SALES_TRANSACTIONS].read().select("transaction_id", "user_id"), expected)
+
+
+def test_compaction_passes_over_a_folder_to_search_to_stage_and_to_publish(spark, lake):
+    lake.import_history(raw_tables(spark, BUSY_DAY + ODD_EVENTS))
+    assert 2 * EVENTS < rows_read(spark, lake.compact) < 3.1 * EVENTS
+
+
+@pytest.mark.parametrize("events", [ODD_EVENTS, ODD_EVENTS[:2], []], ids=["odd", "only copies", "none"])
+def test_compaction_leaves_just_the_copies_that_readers_saw_before(spark, lake, events):
+    lake.import_history(raw_tables(spark, events))
+    latest = rows_of(lake.events())
+    lake.compact()
+    assert_same_rows(lake.copies(), latest)
